@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from trolleyline.operators.runs import newest_runs
 from trolleyline.operators.uploads import audit_uploads, bad_records, good_records, parse_uploads, with_key_status
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.exports import dated_key, known_format, read_export, save_snapshots, write_export
+from trolleyline.sources.files import SOURCE_FOLDER
 from trolleyline.sources.lake import RUN_PARTITIONS, store
 from trolleyline.sources.tables import read_table, spread
 from trolleyline.workspace import concurrently, materialize
@@ -42,21 +44,24 @@ def _export_days(snapshots: DataFrame, days: list[tuple], target: str, folder: s
     locations = save_snapshots(snapshots, columns, target, keys, file_format)
     counts = (
         read_export(spark, locations, snapshots.select(*columns).schema, file_format)
-        .groupBy(F.expr("url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B')) AS location"))
+        .groupBy(F.expr(f"{SOURCE_FOLDER} AS location"))
         .agg(*exprs("count(*) AS records", "count(DISTINCT nullif(category, '')) AS categories"))
     )
     saved = spark.createDataFrame(
-        [(location, key, *run, file_format) for location, (run, key) in zip(locations, keys.items())],
-        "location string, object_key string, retailer string, scrape_date date, file_format string",
+        pa.table({"object_key": list(keys.values()), "retailer": [run[0] for run in keys], "scrape_date": [run[1] for run in keys]}),
+        "object_key string, retailer string, scrape_date date",
+    )
+    is_at = "substring_index(location, '/', -1) = substring_index(object_key, '/', -1) AND endswith(location, '/' || object_key)"
+    return saved.join(counts, F.expr(is_at)).selectExpr(
+        *saved.columns, f"'{file_format}' AS file_format", "records", "categories"
     )
-    return saved.join(counts, "location").drop("location")
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all raw records with their unit price to products.csv, and return what a reader gets back."""
     records = read_table(spark, data_dir, "raw_products").drop("run_at")
     records = spread(records).withColumn("price_per_unit", price_per_unit(plain_price("price"), plain_quantity("weight")))
-    return read_export(spark, write_export(records, f"{output_folder(spark, target)}/products.csv"), records.schema)
+    return read_export(spark, [write_export(records, f"{output_folder(spark, target)}/products.csv")], records.schema)
 
 
 def csv_exports_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +77,7 @@ def csv_exports_ingest(spark: SparkSession, data_dir: str, target: str | None =
     bad_files = files.where("status NOT IN ('loaded', 'replaced')").selectExpr("file_id", "object_key", "status AS reason")
     lake, *_ = concurrently(
         spark,
-        lambda: store(good_records(files), f"{target}/products", RUN_PARTITIONS),
+        lambda: store(good_records(files), f"{target}/products", RUN_PARTITIONS, covering=files),
         lambda: store(bad_files, f"{target}/bad_files"),
         lambda: store(bad_records(files), f"{target}/bad_records"),
     )

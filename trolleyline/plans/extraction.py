@@ -133,7 +133,7 @@ def pages_to_clean_products(
     pages = materialize(intake.used_pages())
     brands = store(facet_dictionary(pages, panel).where("kind = 'brand'").selectExpr("label AS brand"), f"{target}/brands")
     clean = clean_records(records_of(intake, pages).drop("retailer"), BrandDictionary(brands.read()))
-    return store(clean, f"{target}/clean_products", ["scrape_date"]).read()
+    return store(clean, f"{target}/clean_products", ["scrape_date"], covering=intake.fetches).read()
 
 
 def all_retailers_to_lake(
@@ -152,8 +152,8 @@ def all_retailers_to_lake(
     pages = materialize(intake.used_pages())
     lake, _ = concurrently(
         spark,
-        lambda: store(records_of(intake, pages), f"{target}/products", RUN_PARTITIONS),
-        lambda: store(failed_pages(pages, intake.specs), f"{target}/page_errors", RUN_PARTITIONS),
+        lambda: store(records_of(intake, pages), f"{target}/products", RUN_PARTITIONS, covering=intake.runs()),
+        lambda: store(failed_pages(pages, intake.specs), f"{target}/page_errors", RUN_PARTITIONS, covering=intake.runs()),
     )
     return lake.read()
 
@@ -171,7 +171,8 @@ def category_error_policy(spark: SparkSession, data_dir: str, target: str | None
         lambda: materialize(run_statuses(intake)),
         lambda: store(intake.crawls().where("broken").select(*CRAWL), f"{target}/broken_categories"),
     )
-    published = store(records.join(statuses.where("status != 'failed'"), run, "semi"), f"{target}/products", run).read()
+    sound = records.join(statuses.where("status != 'failed'"), run, "semi")
+    published = store(sound, f"{target}/products", run, covering=statuses).read()
     return (
         statuses.join(records.groupBy(*run).count().toDF(*run, "extracted"), run, "left")
         .join(published.groupBy(*run).count().toDF(*run, "published"), run, "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trolleyline.sources.files import Files
+from trolleyline.sources.files import Files, literal_path
 from trolleyline.workspace import concurrently
 
 # By default Spark trims values, escapes with backslashes and guesses line ends; each of these changes data.
@@ -19,6 +19,7 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -41,12 +42,10 @@ def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> str:
     return path
 
 
-def read_export(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, file_format: str = "csv"
-) -> DataFrame:
+def read_export(spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str = "csv") -> DataFrame:
     """Read exports back. CSV keeps every character, but gives null for empty text."""
     file_format = known_format(file_format)
-    return spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format])
+    return spark.read.load([literal_path(path) for path in paths], file_format, schema, **FORMAT_OPTIONS[file_format])
 
 
 def dated_key(prefix: str, day: dt.date, folder: str | None = None, file_format: str = "csv") -> str:
@@ -96,7 +95,7 @@ def save_snapshots(
             if not files.exists(staged):
                 write_export(snapshot.limit(0), location, file_format)
             elif files.exists(location):
-                write_export(read_export(spark, staged, snapshot.schema, file_format), location, file_format)
+                write_export(read_export(spark, [staged], snapshot.schema, file_format), location, file_format)
             else:
                 files.move(staged, location)
             return location

@@ -1,11 +1,20 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The SQL for the address of the folder that a row was read from. Spark gives it percent-encoded.
+SOURCE_FOLDER = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B'))"
+
+
+def literal_path(address: str) -> str:
+    """The address for a Spark reader, which would take some of its signs for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", address)
+
 
 class Files:
     """The file system that holds `address`, such as `file:`, `hdfs:` or `s3a:`."""

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trolleyline.sources.files import Files
+from trolleyline.sources.files import SOURCE_FOLDER, Files, literal_path
 
 RUN_PARTITIONS = ("retailer", "scrape_date")
 
@@ -37,30 +37,27 @@ class LakeTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none, but with all columns, before the first write."""
-        if not self.exists():
-            return self.spark.range(0).selectExpr(f"inline(cast(NULL AS array<{self.schema.simpleString()}>))").limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if self.partition_by:
-            # A folder name cannot tell empty text from null, and partition values are never null here.
-            rows = rows.fillna("", list(self.partition_by)).selectExpr(*self.schema.names)
-        return rows
+        return self._scan().selectExpr(*self.schema.names) if self.exists() else self._no_rows()
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that `rows` fall into.
-
-        One name is collected for each such folder, which is less than Spark lists to read it.
-        """
-        if not self.exists():
-            return self.read()
-        folder = F.concat_ws("/", *(name for name in self.partition_by if name in rows.columns))
-        return self.read().where(folder.isin([name for (name,) in rows.select(folder).distinct().collect()]))
+        """The stored rows of just those partitions that `rows` fall into."""
+        return self.read().where(self._in_partitions_of(rows)) if self.exists() else self._no_rows()
 
     def register(self, view: str) -> None:
         """Make the table available to SQL. Filters on partition columns skip whole folders."""
         self.read().createOrReplaceTempView(view)
 
-    def replace(self, rows: DataFrame) -> "LakeTable":
-        """Replace the partitions that `rows` fall into and touch no other; without partitions, the table."""
+    def replace(self, rows: DataFrame, covering: DataFrame | None = None) -> "LakeTable":
+        """Replace the partitions that `rows` fall into and touch no other; without partitions, the table.
+
+        A rerun may find nothing where the last run found rows. Such partitions are emptied if the
+        run's input is passed as `covering`, to say which partitions it answers for.
+        """
+        if covering is not None and self.exists():
+            stored = self._scan(f"{SOURCE_FOLDER} AS folder").where(self._in_partitions_of(covering))
+            folders = stored.select(*self.partition_by, "folder").distinct()
+            for stale in folders.join(rows.select(*self.partition_by).distinct(), list(self.partition_by), "anti").collect():
+                self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(stale.folder)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return self
 
@@ -75,18 +72,33 @@ class LakeTable:
         Those contents cannot be computed again once some partitions are replaced, so they are saved in
         full first. A merge that stopped while replacing is finished from that copy by the next one.
         """
-        files, saved, unfinished = Files(self.spark, self.path), f"{self.path}.merged", f"{self.path}.unfinished"
+        files, unfinished = Files(self.spark, self.path), f"{self.path}.unfinished"
+        saved = LakeTable(self.spark, f"{self.path}.merged", self.schema)
 
         def finish() -> None:
-            self.replace(self.spark.read.schema(self.schema).parquet(saved))
+            self.replace(saved.read())
             files.write_text(unfinished, "")
 
         if files.has_content(unfinished):
             finish()
-        merged_partitions(self).write.mode("overwrite").parquet(saved)
-        files.write_text(unfinished, saved)
+        merged_partitions(self).write.mode("overwrite").parquet(saved.path)
+        files.write_text(unfinished, saved.path)
         finish()
 
+    def _scan(self, *more: str) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(literal_path(self.path)).selectExpr("*", *more)
+        # A folder name cannot tell empty text from null, and partition values are never null here.
+        return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
+
+    def _no_rows(self) -> DataFrame:
+        columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        return self.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        """Collects one name for each folder, which is less than Spark itself lists to read them."""
+        folder = F.concat_ws("/", *(name for name in self.partition_by if name in rows.columns))
+        return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names)
         if not self.partition_by:
@@ -95,6 +107,6 @@ class LakeTable:
         return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> LakeTable:
-    """Write `rows` as a table, replacing what an earlier run wrote to the same partitions."""
-    return LakeTable.like(rows, path, partition_by).replace(rows)
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), covering: DataFrame | None = None) -> LakeTable:
+    """Write `rows` as a table, replacing what an earlier run wrote; see `LakeTable.replace`."""
+    return LakeTable.like(rows, path, partition_by).replace(rows, covering)
