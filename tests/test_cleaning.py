@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, day, frame, instant, tuples
 from trolleyline.functions.prices import plain_price
 from trolleyline.functions.sizes import name_before_digits, plain_quantity, plain_unit
 from trolleyline.functions.text import WHITE_SPACE, collapse, composed, trigram_set, trim
-from trolleyline.operators.brands import MAX_PATTERN_BRAND_LENGTH, BrandDictionary, attribute_brands, prefix_tree_pattern
+from trolleyline.operators.brands import MAX_PATTERN_BRAND_LENGTH, BrandDictionary, attribute_brands, dictionary_pattern
 from trolleyline.operators.cleaning import clean_records, with_pack_price, with_pack_size
 from trolleyline.plans.cleaning import clean_products_strict
 
@@ -64,7 +64,7 @@ def test_an_empty_brand_list_removes_nothing(spark, brands):
 @settings(max_examples=300, deadline=None, database=None)
 def test_prefix_tree_takes_the_longest_entry(entries, name):
     expected = max((entry for entry in entries if name.startswith(entry)), key=len, default=None)
-    found = re.match(prefix_tree_pattern(sorted(entries)), name)
+    found = re.match(dictionary_pattern(sorted(entries)), name)
     assert (found and found[0]) == expected
 
 

@@ -8,6 +8,7 @@ of its name and all inside it, a stray one is ignored, and the rest stay open to
 import re
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from html import unescape
 
@@ -18,14 +19,14 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 # Every alternative also ends at the end of the page, so no text is scanned twice.
 _MARKUP = re.compile(
     r"""<(?:
-        /([a-z][^\s/>]*+)[^>]*+>?                                   # end tag
-      | ((script|style)(?=[\s/>])|[a-z][^\s/>]*+)                   # start tag: its name,
-        ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+>?)     # its attributes and bracket,
-        (?(3)(?:(?<=/>)|.*?(?=</\3[\s/>]|\Z)))                      # and a script's or style's body
-      | !--.*?(?:-->|\Z)                                            # comment
-      | [!?/][^>]*+>?                                               # declaration
+        /([a-zA-Z][^\s/>]*+)[^>]*+>?                                    # end tag
+      | ((?i:(script|style))(?=[\s/>])|[a-zA-Z][^\s/>]*+)               # start tag: its name,
+        ([^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>?)   # its attributes and bracket,
+        (?(3)(?:(?<=/>)|.*?(?=</(?i:\3)[\s/>]|\Z)))                     # and a script's or style's body
+      | !--.*?(?:-->|\Z)                                                # comment
+      | [!?/][^>]*+>?                                                   # declaration
     )""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""", re.ASCII)
 _CLASS_WORD = re.compile(f"[^{WHITE_SPACE}]+")
@@ -72,38 +73,42 @@ class Page:
 
     def __init__(self, html: str):
         parts = _MARKUP.split(html)
-        self.html, self._texts = html, parts[0::5]
-        self._attribute_texts, self._text_from, self._text_to = [], [], {}
-        self._by_tag = defaultdict(list)
-        self.tags, self.parents, self.last_descendants = [], [], {}
-
-        open_nodes, open_tags = [], defaultdict(int)
+        tags, parents, attribute_texts, text_from, text_to, last_descendants = [], [], [], [], {}, {}
+        by_tag, open_tags, current, node = defaultdict(list), defaultdict(int), None, -1
         for text_no, (ended, started, rest) in enumerate(zip(parts[1::5], parts[2::5], parts[4::5]), 1):
             if started and rest.endswith(">"):
-                tag, node = started.lower(), len(self.tags)
-                self.tags.append(tag)
-                self.parents.append(open_nodes[-1] if open_nodes else None)
-                self._attribute_texts.append(rest)
-                self._text_from.append(text_no)
-                self._by_tag[tag].append(node)
-                open_nodes.append(node)
-                open_tags[tag] += 1
+                tag, node = started.lower(), node + 1
+                tags.append(tag)
+                parents.append(current)
+                attribute_texts.append(rest)
+                text_from.append(text_no)
+                by_tag[tag].append(node)
                 if tag in VOID_TAGS or (rest.endswith("/>") and _ATTRIBUTE.sub(" ", rest).endswith("/>")):
-                    ended = tag
-            if ended and open_tags[ended := ended.lower()]:
+                    last_descendants[node], text_to[node] = node, text_no
+                else:
+                    current = node
+                    open_tags[tag] += 1
+            elif ended and open_tags[ended := ended.lower()]:
                 closed = None
                 while closed != ended:
-                    node = open_nodes.pop()
-                    closed = self.tags[node]
+                    last_descendants[current], text_to[current] = node, text_no
+                    closed, current = tags[current], parents[current]
                     open_tags[closed] -= 1
-                    self.last_descendants[node], self._text_to[node] = len(self.tags) - 1, text_no
-        for node in open_nodes:
-            self.last_descendants[node], self._text_to[node] = len(self.tags) - 1, len(self._texts)
+        while current is not None:
+            last_descendants[current], text_to[current] = node, len(parts)
+            current = parents[current]
+
+        self.html, self.tags, self.parents, self.last_descendants = html, tags, parents, last_descendants
+        self._texts, self._text_from, self._text_to = parts[0::5], text_from, text_to
+        self._by_tag, self._attribute_texts, self._attributes = by_tag, attribute_texts, {}
 
-    def attributes(self, node: int) -> dict[str, str]:
+    def attributes(self, node: int) -> Mapping[str, str]:
         """The element's decoded attributes by lower-case name; the last repeat wins."""
-        found = _ATTRIBUTE.findall(self._attribute_texts[node])
-        return {name.lower(): decode(double or single or bare) for name, double, single, bare in found}
+        text = self._attribute_texts[node]
+        if text not in self._attributes:
+            found = _ATTRIBUTE.findall(text)
+            self._attributes[text] = {name.lower(): decode(double or single or bare) for name, double, single, bare in found}
+        return self._attributes[text]
 
     def text(self, node: int) -> str:
         """All text inside the element."""
@@ -111,18 +116,18 @@ class Page:
 
     def own_text(self, node: int) -> str:
         """The text directly inside the element, outside its children."""
-        pieces, start, child = [], self._text_from[node], node + 1
+        text, start, child = "", self._text_from[node], node + 1
         while child <= self.last_descendants[node]:
-            pieces.append(self._join(start, self._text_from[child]))
+            text += self._join(start, self._text_from[child])
             start, child = self._text_to[child], self.last_descendants[child] + 1
-        return "".join(pieces) + self._join(start, self._text_to[node])
+        return text + self._join(start, self._text_to[node])
 
     def find(self, selector: Selector) -> list[int]:
         """The matching elements, in document order."""
         candidates = self._by_tag[selector.tag.lower()]
-        samples = {self._attribute_texts[node]: node for node in candidates}
-        accepted = {text for text, node in samples.items() if selector.accepts(self.attributes(node).get("class"))}
-        return [node for node in candidates if self._attribute_texts[node] in accepted]
+        classes = [self.attributes(node).get("class") for node in candidates]
+        accepted = set(filter(selector.accepts, set(classes)))
+        return [node for node, class_attr in zip(candidates, classes) if class_attr in accepted]
 
     def first_inside(self, scopes: list[int], selector: Selector) -> list[int | None]:
         """For each of the elements `scopes`, its first matching descendant."""
@@ -137,4 +142,4 @@ class Page:
         return self.text(node) if selector.attr_name is None else self.attributes(node).get(selector.attr_name.lower())
 
     def _join(self, start: int, stop: int) -> str:
-        return "".join(map(decode, self._texts[start:stop]))
+        return decode(self._texts[start]) if stop == start + 1 else "".join(map(decode, self._texts[start:stop]))

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trolleyline.functions.text import SPACE, first_match, trim
+from trolleyline.functions.text import SPACE
 
-DECIMAL = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 AMOUNT = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
 
 # The forms that price text can take once its white space is gone. ASCII case does not matter.
@@ -26,7 +26,7 @@ IS_PRICED = "(price > 0 AND price < double('Infinity'))"
 
 def plain_price(text: Column | str) -> Column:
     """The finite decimal number that remains without pound signs and padding, else null."""
-    number = first_match(trim(F.replace(text, F.lit("£"))), DECIMAL).cast("double")
+    number = F.regexp_extract(F.replace(text, F.lit("£")), rf"^{SPACE}*+({DECIMAL}){SPACE}*+\z", 1).try_cast("double")
     return F.when(F.abs(number) < math.inf, number)
 
 

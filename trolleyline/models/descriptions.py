@@ -19,6 +19,7 @@ BASE_UNITS = ("g", "ml", "item")
 # The price model is solved exactly over its commonest terms; the department model hashes all words.
 PRICE_TERMS = 800
 HASHED_WORDS = 2**15
+MAX_DEPARTMENTS = 2_000
 
 
 def describe(catalog: DataFrame) -> DataFrame:
@@ -86,7 +87,9 @@ def department_inputs(catalog: DataFrame) -> DataFrame:
 
 def train_department_model(catalog: DataFrame) -> Trained | None:
     """A naive Bayes model of the department, to apply to `department_inputs`; none without any label."""
-    departments = sorted(name for (name,) in catalog.select("department").dropna().distinct().collect())
+    departments = sorted(name for (name,) in catalog.select("department").dropna().distinct().take(MAX_DEPARTMENTS + 1))
+    if len(departments) > MAX_DEPARTMENTS:
+        raise ValueError(f"Over {MAX_DEPARTMENTS} different departments: the column does not hold a set of labels")
     if not departments:
         return None
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_WORDS, binary=True)

@@ -14,22 +14,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.functions.text import collapse, first_word
+from trolleyline.operators.joins import join_totals
 from trolleyline.workspace import materialize
 
 MAX_PATTERN_BRANDS = 20_000
 MAX_PATTERN_BRAND_LENGTH = 100
 
 
-def prefix_tree_pattern(entries: Sequence[str]) -> str:
-    """A pattern for the longest of the sorted, distinct `entries` that tests a shared prefix only once."""
+def _escaped(character: str) -> str:
+    return character if character.isalnum() or not character.isascii() else "\\" + character
+
+
+def dictionary_pattern(entries: Sequence[str]) -> str:
+    """A pattern for the longest of the `entries`. Most positions fail its first test, of one character."""
+    first_characters = "".join(sorted({_escaped(entry[0]) for entry in entries}))
+    return f"(?=[{first_characters}]){_prefix_tree(sorted(set(entries)))}" if entries else "(?!)"
+
+
+def _prefix_tree(entries: Sequence[str]) -> str:
+    """The sorted, distinct `entries` as nested alternatives, so that a shared prefix is tested only once."""
     branches = [
-        (first if first.isalnum() or not first.isascii() else "\\" + first)
-        + prefix_tree_pattern([entry[1:] for entry in group])
+        _escaped(first) + _prefix_tree([entry[1:] for entry in group])
         for first, group in groupby(filter(None, entries), key=lambda entry: entry[0])
     ]
     if "" in entries:
         return f"(?:{'|'.join(branches)})?" if branches else ""
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 class BrandDictionary:
@@ -38,9 +48,9 @@ class BrandDictionary:
     def __init__(self, brands: DataFrame, max_pattern_brands: int = MAX_PATTERN_BRANDS):
         self._entries = brands.select("brand").where("brand != ''")
         short = self._entries.selectExpr(f"if(length(brand) <= {MAX_PATTERN_BRAND_LENGTH}, brand, NULL)")
-        sample = [brand for (brand,) in short.take(max_pattern_brands + 1)]
-        is_whole = len(sample) <= max_pattern_brands and None not in sample
-        self._pattern = prefix_tree_pattern(sorted(set(sample))) if is_whole else None
+        entries = [brand for (brand,) in short.take(max_pattern_brands + 1)]
+        fits = len(entries) <= max_pattern_brands and None not in entries
+        self._pattern = dictionary_pattern(entries) if fits else None
 
     def remove_from(self, rows: DataFrame, column: str = "product_name") -> DataFrame:
         """Take the brands out of a column and tidy the white space that remains."""
@@ -51,10 +61,11 @@ class BrandDictionary:
     def split(self, rows: DataFrame, column: str = "product_name") -> DataFrame:
         """Add the `brands` found in a column, in order, and the `gaps` before, between and after them."""
         if self._pattern:
-            pattern = F.lit(self._pattern)
-            return rows.withColumns({"brands": F.regexp_extract_all(column, pattern, 0), "gaps": F.split(column, pattern)})
+            # Not `split`, which compiles its pattern again for every row.
+            gaps = F.regexp_extract_all(column, F.lit(rf"(?s)(.*?)(?:{self._pattern}|\z)"), 1)
+            return rows.withColumns({"brands": F.regexp_extract_all(column, F.lit(self._pattern), 0), "gaps": gaps})
         names = materialize(rows.select(F.col(column).alias("name")).where("name IS NOT NULL").distinct())
-        return rows.join(self._split_by_join(names).withColumnRenamed("name", column), column, "left")
+        return join_totals(rows, self._split_by_join(names).withColumnRenamed("name", column), column, "left")
 
     def _split_by_join(self, names: DataFrame) -> DataFrame:
         """Match each position of each name with the entries that share their first characters with it.

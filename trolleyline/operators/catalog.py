@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions.text import collapse, is_missing
 from trolleyline.operators.cleaning import with_pack_price
+from trolleyline.operators.joins import join_totals
+from trolleyline.workspace import materialize
 
 # New products are numbered in this many interleaved sequences, so that no task numbers them all.
 ID_SEQUENCES = 4_096
@@ -32,12 +34,8 @@ def upsert_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
     New ids go on from the greatest one, or down from the smallest if there is more room there. They
     depend only on the inputs, so a retried task gives the same ones.
     """
-    newest = (
-        with_identity(records)
-        .groupBy("identity")
-        .agg(F.expr("max_by(category, struct(scrape_date, run_at, record_id)) AS seen_in"))
-        .where(~is_missing("identity.product_name"))
-    )
+    seen_in = F.expr("max_by(category, struct(scrape_date, run_at, record_id)) AS seen_in")
+    newest = materialize(with_identity(records).groupBy("identity").agg(seen_in)).where(~is_missing("identity.product_name"))
     catalog = with_identity(catalog)
     kept = catalog.join(newest, "identity", "left").selectExpr(
         "product_id",
@@ -63,14 +61,11 @@ def upsert_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
 
 def match_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each record's price in `pounds` and its `product_id`, or the `reason` why it gives no sighting."""
-    products = with_identity(catalog).groupBy("identity").agg(F.expr("max(product_id) AS product_id"))
-    return (
-        with_identity(with_pack_price(records))
-        .join(products.where("identity.product_name IS NOT NULL"), "identity", "left")
-        .selectExpr(
-            *records.columns,
-            "pounds",
-            "product_id",
-            "CASE WHEN (pounds > 0) IS NOT TRUE THEN 'unpriced' WHEN product_id IS NULL THEN 'unmatched' END AS reason",
-        )
+    named = with_identity(catalog.where("product_name IS NOT NULL"))
+    products = named.groupBy("identity").agg(F.expr("max(product_id) AS product_id"))
+    return join_totals(with_identity(with_pack_price(records)), products, "identity", "left").selectExpr(
+        *records.columns,
+        "pounds",
+        "product_id",
+        "CASE WHEN (pounds > 0) IS NOT TRUE THEN 'unpriced' WHEN product_id IS NULL THEN 'unmatched' END AS reason",
     )

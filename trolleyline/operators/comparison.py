@@ -17,7 +17,7 @@ from trolleyline.operators.history import (
     price_ends,
     with_previous_price,
 )
-from trolleyline.operators.joins import sliced_join
+from trolleyline.operators.joins import join_totals, sliced_join
 from trolleyline.workspace import materialize
 
 GOODS = ["match_name", "base_unit"]
@@ -172,7 +172,7 @@ def closest_categories(keys: DataFrame, widespread: int = WIDESPREAD_GOODS) -> D
     """
     stocked = materialize(keys.selectExpr(*AISLE, "concat_ws('/', match_name, base_unit) AS item").distinct())
     staple_items = stocked.groupBy("item").count().where(f"count > {widespread:d}")
-    stocked = stocked.join(staple_items.selectExpr("item", "item AS staple"), "item", "left")
+    stocked = join_totals(stocked, staple_items.selectExpr("item", "item AS staple"), "item", "left")
     aisles = materialize(stocked.groupBy(*AISLE).agg(*exprs("count(*) AS goods", "sort_array(collect_list(staple)) AS staples")))
     rival_aisles = aisles.toDF("rival", "rival_category", "rival_goods", "rival_staples")
 
@@ -211,9 +211,9 @@ def _closest_by_staples(aisles: DataFrame) -> DataFrame:
         .selectExpr("retailer", "staples", "smallest")
     )
     members = sets.selectExpr("explode(staples) AS item", "retailer", "smallest")
+    rivals = members.toDF("item", "rival", "rival_smallest")
     best = (
-        members.join(members.toDF("item", "rival", "rival_smallest"), "item")
-        .where("rival != retailer")
+        sliced_join(members, rivals, ["item"], "rival_smallest", ["rival"], "rival != retailer")
         .groupBy("retailer", "smallest", "rival", "rival_smallest")
         .count()
         .groupBy("retailer", "smallest", "rival")

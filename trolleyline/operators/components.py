@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
+from trolleyline.operators.joins import join_totals
 from trolleyline.workspace import materialize
 
 # A task merges up to this many links in memory at a time, which saves most of the steps.
@@ -39,13 +40,15 @@ def _large_stars(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the smallest of its neighbourhood."""
     neighbours = _both_ways(links)
     smallest = neighbours.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS parent"))
-    return neighbours.where("neighbour > node").join(smallest, "node").selectExpr("neighbour AS node", "parent").distinct()
+    relinked = join_totals(neighbours.where("neighbour > node"), smallest, "node")
+    return relinked.selectExpr("neighbour AS node", "parent").distinct()
 
 
 def _small_stars(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.expr("min(parent) AS smallest"))
-    return links.join(smallest, "node").selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
+    relinked = join_totals(links, smallest, "node")
+    return relinked.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -56,7 +56,7 @@ def chained_index(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each department's index, chained from month to month over the products priced in both."""
     by_month = "PARTITION BY department ORDER BY month_start"
     links = (
-        with_department(with_price_months_before(period_prices(sightings, "month"), 1), catalog)
+        with_price_months_before(with_department(period_prices(sightings, "month"), catalog), 1)
         .groupBy("department", "month_start")
         .agg(*exprs("count(previous_price) AS matched", "coalesce(avg(ln(price) - ln(previous_price)), 0) AS log_link"))
     )
@@ -77,9 +77,9 @@ def chained_index(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def annual_inflation(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly prices against those a year earlier, by retailer and department, by each alone, and overall."""
-    matched = with_price_months_before(period_prices(sightings, "month"), 12).where("previous_price IS NOT NULL")
     cells = (
-        with_department(matched, catalog)
+        with_price_months_before(with_department(period_prices(sightings, "month"), catalog), 12)
+        .where("previous_price IS NOT NULL")
         .groupBy("month_start", "retailer", "department")
         .agg(
             *exprs(

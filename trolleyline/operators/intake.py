@@ -15,6 +15,7 @@ from trolleyline.functions.counts import first_count, whole_count
 from trolleyline.functions.markup import Page
 from trolleyline.functions.urls import page_url, url_category, url_page_no
 from trolleyline.operators.elements import PageColumn, read_pages
+from trolleyline.operators.joins import join_totals
 from trolleyline.sources.specs import RetailerSpec, Specs
 from trolleyline.workspace import materialize
 
@@ -105,24 +106,21 @@ class Intake:
 
     def used_pages(self) -> DataFrame:
         """The fetches that runs use: the newest landed one of each declared page of a requested crawl."""
-        used = self._newest_fetches().join(self.crawls(), CRAWL).where("page_no BETWEEN 1 AND last_page")
+        used = join_totals(self._newest_fetches(), self.crawls(), CRAWL).where("page_no BETWEEN 1 AND last_page")
         return self.fetches.join(used, "page_id", "semi")
 
     def statuses(self) -> DataFrame:
         """Every fetch with the first reason to leave it out, or `used`."""
-        return (
-            self.fetches.join(self._newest_fetches().selectExpr("page_id", "true AS newest"), "page_id", "left")
-            .join(self.crawls().select(*CRAWL, "last_page"), CRAWL, "left")
-            .selectExpr(
-                "page_id",
-                *PAGE,
-                """CASE WHEN category IS NULL THEN 'bad_url'
-                        WHEN last_page IS NULL THEN 'not_requested'
-                        WHEN NOT landed THEN 'failed'
-                        WHEN newest IS NULL THEN 'superseded'
-                        WHEN page_no NOT BETWEEN 1 AND last_page THEN 'out_of_range'
-                        ELSE 'used' END AS status""",
-            )
+        fetches = self.fetches.join(self._newest_fetches().selectExpr("page_id", "true AS newest"), "page_id", "left")
+        return join_totals(fetches, self.crawls().select(*CRAWL, "last_page"), CRAWL, "left").selectExpr(
+            "page_id",
+            *PAGE,
+            """CASE WHEN category IS NULL THEN 'bad_url'
+                    WHEN last_page IS NULL THEN 'not_requested'
+                    WHEN NOT landed THEN 'failed'
+                    WHEN newest IS NULL THEN 'superseded'
+                    WHEN page_no NOT BETWEEN 1 AND last_page THEN 'out_of_range'
+                    ELSE 'used' END AS status""",
         )
 
     def runs(self) -> DataFrame:

@@ -1,13 +1,36 @@
-"""A many-to-many join that stays spread out when one key holds much of both sides."""
+"""Joins that stay spread out when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trolleyline.workspace import materialize
+
+MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SLICE = 1_000
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a narrow table once, and broadcast it if its count allows; otherwise joins shuffle as usual.
+
+    Spark guesses that an aggregate of a large table is large, and starts shuffling the other side of a
+    join before it learns better.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate on its grouping key, such that the rows of a hot key are split over tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate on the join key is used where it lies. Coalescing to more partitions than there are
+    changes nothing, except that the aggregate gets that shuffle.
+    """
+    return rows.join(totals.coalesce(2**31 - 1), on if isinstance(on, str) else list(on), how)
+
+
 def sliced_join(
     left: DataFrame,
     right: DataFrame,
@@ -17,7 +40,7 @@ def sliced_join(
     group_condition: str = "true",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """The inner join on the columns `on`, restricted by `group_condition`.
+    """The many-to-many inner join on the columns `on`, restricted by `group_condition`.
 
     Spark splits a skewed join by the size of its input, which misses keys whose input is modest and
     whose output is huge. Here the right rows of a key are cut into slices of about `rows_per_slice`,
@@ -27,7 +50,7 @@ def sliced_join(
     each such group of right rows, so pairs that it rules out are never formed. `right` is read twice.
     """
     group = [*on, *group_by]
-    groups = right.groupBy(*group).agg(F.expr(f"ceil(count(*) / {rows_per_slice}) AS slices"))
+    groups = materialize(right.groupBy(*group).agg(F.expr(f"ceil(count(*) / {rows_per_slice}) AS slices")))
     sliced = right.join(groups.where("slices > 1"), group, "left").selectExpr(
         *right.columns, f"pmod(xxhash64({right_id}), coalesce(slices, 1)) AS slice"
     )
@@ -36,6 +59,6 @@ def sliced_join(
         .where(group_condition)
         .selectExpr(*left.columns, *group_by, "explode(sequence(0, slices - 1)) AS slice")
     )
-    # With a fixed number of partitions, small inputs are not merged back into one task.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return addressed.repartition(partitions, *group, "slice").join(sliced, [*group, "slice"]).drop("slice")
+    # If the right side turns out small enough to broadcast, the left side's partitions are all the parallelism.
+    addressed = addressed.repartition(left.sparkSession.sparkContext.defaultParallelism)
+    return addressed.join(sliced, [*group, "slice"]).drop("slice")

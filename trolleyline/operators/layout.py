@@ -3,7 +3,7 @@
 A signature is an element's tag together with the words of its class attribute.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
@@ -11,7 +11,7 @@ from trolleyline.functions.markup import Page
 from trolleyline.functions.prices import AMOUNT
 from trolleyline.functions.selectors import selector_accepts
 from trolleyline.functions.sizes import SIZE
-from trolleyline.functions.text import collapse
+from trolleyline.functions.text import SPACE, collapse
 from trolleyline.operators.elements import PageColumn, read_pages
 from trolleyline.sources.specs import RetailerSpec, Specs
 from trolleyline.workspace import materialize
@@ -20,9 +20,9 @@ DRIFT_THRESHOLD = 0.3
 
 # What the values of each field look like, tried in this order. A name is two words or more.
 FIELD_LOOKS = {
-    "price": rf"^(?:£ ?{AMOUNT}|[0-9]+\.[0-9]{{2}}|[0-9]+p)\z",
-    "weight": rf"^(?:{SIZE}|(?i:each|x[0-9]+)\z)",
-    "name": r"\p{L}{2}\S* \p{L}{2}",
+    "price": rf"^{SPACE}*+(?:£{SPACE}?{AMOUNT}|[0-9]++\.[0-9]{{2}}|[0-9]++p){SPACE}*+\z",
+    "weight": rf"^{SPACE}*+(?:{SIZE}|(?i:each|x[0-9]++){SPACE}*+\z)",
+    "name": rf"\p{{L}}{{2}}{SPACE}++\p{{L}}{{2}}",
 }
 
 
@@ -100,7 +100,7 @@ def _classed_elements(page: Page, _: RetailerSpec | None) -> list[tuple]:
         texts[node] = [] if "class" in attributes else texts[parent]
         texts[node].append(page.own_text(node))
         if "class" in attributes:
-            elements.append((node, page.last_descendants[node], tag, attributes.pop("class"), attributes, texts[node]))
+            elements.append((node, page.last_descendants[node], tag, attributes["class"], attributes, texts[node]))
     return elements
 
 
@@ -114,36 +114,31 @@ CLASSED_ELEMENTS = PageColumn(
 def _sightings_of_fields(pages: DataFrame) -> DataFrame:
     """Each text and attribute of each classed element, with the `role` that it plays in a product box, if any.
 
-    A product box is an innermost element that holds both a name and a price. It gets a row of its own
-    with the role `tile`; `of_element` tells such rows from those of values.
+    A product box is an innermost element that holds both a name and a price. Its class attribute,
+    which is no value of any field, stands for the element itself and gets the role `tile`.
     """
-    pages = pages.select("page_id", "retailer", "scrape_date", "html")
-    value = F.col("value")
-    after = "PARTITION BY page_id ORDER BY node DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    before = "PARTITION BY page_id ORDER BY node RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    after = "PARTITION BY page_id ORDER BY node DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = "PARTITION BY page_id ORDER BY node ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
     def holds(condition: str) -> str:
         return f"coalesce(min(if({condition}, node, NULL)) OVER ({after}) <= last, false)"
 
-    holds_name, holds_price = holds("look = 'name'"), holds("look = 'price'")
+    def judged(entry: Column) -> Column:
+        looks = (F.when(entry["value"].rlike(pattern), role) for role, pattern in FIELD_LOOKS.items())
+        look = F.when(~entry["key"].eqNullSafe("class"), F.coalesce(*looks))
+        return F.struct(entry["key"].alias("attr_name"), entry["value"].alias("value"), look.alias("look"))
+
+    entries = F.expr("array_append(map_entries(attrs), struct(string(NULL) AS key, array_join(texts, '') AS value))")
+    holds_name, holds_price = (holds(f"array_contains(entries.look, '{role}')") for role in ("name", "price"))
     return (
-        read_pages(pages, None, CLASSED_ELEMENTS)
+        read_pages(pages.select("page_id", "retailer", "scrape_date", "html"), None, CLASSED_ELEMENTS)
         .selectExpr("* EXCEPT (elements)", "inline(elements)")
-        .selectExpr(
-            "* EXCEPT (attrs, texts)",
-            """inline(concat(array(struct(true AS of_element, string(NULL) AS attr_name, string(NULL) AS value),
-                                   struct(false AS of_element, NULL AS attr_name, array_join(texts, '') AS value)),
-                             transform(map_entries(attrs), a -> struct(false AS of_element, a.key AS attr_name, a.value))))""",
-        )
-        .withColumn("value", collapse(value))
-        .withColumn("look", F.coalesce(*(F.when(value.rlike(pattern), role) for role, pattern in FIELD_LOOKS.items())))
-        .selectExpr("*", f"{holds_name} AND {holds_price} AS holds_product")
+        .withColumn("entries", F.transform(entries, judged))
+        .selectExpr("* EXCEPT (attrs, texts)", f"{holds_name} AND {holds_price} AS holds_product")
         .selectExpr("*", f"holds_product AND NOT {holds('holds_product')} AS is_box")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN of_element AND is_box THEN 'tile'
-                     WHEN max(if(is_box, last, NULL)) OVER ({before}) >= node THEN look END AS role""",
-        )
+        .selectExpr("*", f"max(if(is_box, last, NULL)) OVER ({before}) >= node AS in_box")
+        .selectExpr("* EXCEPT (entries)", "inline(entries)")
+        .selectExpr("*", "CASE WHEN is_box AND attr_name = 'class' THEN 'tile' WHEN in_box THEN look END AS role")
     )
 
 
@@ -156,7 +151,7 @@ def propose_selectors(pages: DataFrame, specs: Specs) -> DataFrame:
     tile repeats and texts that are cut short. Among equals the stricter kind of match wins.
     `spec_agreement` is the share of its hits that the retailer's present selector finds too.
     """
-    kinds = ["retailer", "scrape_date", "tag", "class_attr", "of_element", "attr_name"]
+    kinds = ["retailer", "scrape_date", "tag", "class_attr", "attr_name"]
     counted = (
         _sightings_of_fields(pages)
         .groupBy("page_id", *kinds, "role", F.expr("if(role = 'name', value, NULL) AS name"))
@@ -170,8 +165,8 @@ def propose_selectors(pages: DataFrame, specs: Specs) -> DataFrame:
         transform(array_distinct(regexp_extract_all(class_words, '(?:^| )([^ -]+-)')),
                   stem -> struct(3 AS looseness, 'contains' AS match_kind, stem AS class_value))))"""
     present = " ".join(f"WHEN '{role}' THEN spec.{role}_sel" for role in ("tile", *FIELD_LOOKS))
-    agrees = selector_accepts(*exprs("present", "tag", "class_attr")) & F.expr("lower(present.attr_name) <=> attr_name")
-    candidate = ["retailer", "scrape_date", "tag", "looseness", "match_kind", "class_value", "of_element", "attr_name"]
+    agrees = selector_accepts(*exprs("present", "tag", "class_attr")) & F.expr("lower(present.attr_name) <=> nullif(attr_name, 'class')")
+    candidate = ["retailer", "scrape_date", "tag", "looseness", "match_kind", "class_value", "attr_name"]
     best_first = """PARTITION BY retailer, scrape_date, role
                     ORDER BY evidence * precision DESC, looseness, tag, class_value, attr_name"""
     return (
@@ -188,7 +183,7 @@ def propose_selectors(pages: DataFrame, specs: Specs) -> DataFrame:
         .selectExpr("*", f"row_number() OVER ({best_first}) AS place")
         .where("place = 1")
         .selectExpr(
-            "retailer", "scrape_date", "role AS selector", "tag", "match_kind", "class_value", "attr_name",
-            "hits", "precision", "agreeing / hits AS spec_agreement",
+            "retailer", "scrape_date", "role AS selector", "tag", "match_kind", "class_value",
+            "nullif(attr_name, 'class') AS attr_name", "hits", "precision", "agreeing / hits AS spec_agreement",
         )
     )

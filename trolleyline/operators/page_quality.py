@@ -8,6 +8,7 @@ from trolleyline.functions.counts import grouped_count
 from trolleyline.functions.text import NOT_AVAILABLE, collapse, is_missing
 from trolleyline.operators.elements import PageColumn
 from trolleyline.operators.intake import CRAWL, PAGE, Intake
+from trolleyline.operators.joins import join_totals
 from trolleyline.operators.records import with_record_count
 from trolleyline.sources.specs import Specs
 from trolleyline.workspace import materialize
@@ -109,7 +110,7 @@ def repeated_pages(records: DataFrame) -> DataFrame:
     mentions = sets.selectExpr("page_id", *PAGE, "needed", "explode(name_set) AS name")
     names = mentions.groupBy(*CRAWL, "name").agg(*exprs("min(page_no) AS first_page_no", "count(*) AS pages"))
     suspects = (
-        mentions.join(names, [*CRAWL, "name"])
+        join_totals(mentions, names, [*CRAWL, "name"])
         .groupBy("page_id", *PAGE, "needed")
         .agg(
             *exprs(
@@ -138,7 +139,7 @@ def _search_originals(pages: DataFrame, originals: DataFrame) -> DataFrame:
     page_columns = ["page_id", *PAGE, "needed", "rarest_first"]
     probes = pages.selectExpr(*page_columns, "explode(slice(rarest_first, 1, size(rarest_first) - needed + 1)) AS name")
     first_of_each_set = (
-        originals.join(pages.select(*CRAWL), CRAWL, "semi")
+        join_totals(originals, pages.select(*CRAWL).distinct(), CRAWL, "semi")
         .groupBy(*CRAWL, "name_set")
         .agg(F.expr("min(struct(original_page_no, original_page_id)) AS original"))
         .selectExpr(*CRAWL, "original.*", "name_set", "explode(name_set) AS name")

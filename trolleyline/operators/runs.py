@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trolleyline.functions import exprs
 from trolleyline.functions.text import collapse, is_missing
 from trolleyline.operators.cleaning import BATCH, RUN, with_pack_price
+from trolleyline.operators.joins import broadcast_if_small
 from trolleyline.workspace import materialize
 
 
@@ -16,7 +17,7 @@ def newest_runs(records: DataFrame) -> DataFrame:
 
 def of_newest_runs(records: DataFrame) -> DataFrame:
     """The records of each retailer's last run of each day, however small that run was."""
-    return records.join(newest_runs(records), RUN, "semi").select(*records.columns)
+    return records.join(broadcast_if_small(newest_runs(records)), RUN, "semi").select(*records.columns)
 
 
 def summarize_runs(records: DataFrame, requested: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from trolleyline.functions import exprs
 from trolleyline.functions.text import collapse, trigram_set, word_set
 from trolleyline.operators.cleaning import with_pack_size
 from trolleyline.operators.components import connected_components
-from trolleyline.operators.joins import sliced_join
+from trolleyline.operators.joins import join_totals, sliced_join
 from trolleyline.workspace import materialize
 
 WORD_SIMILARITY = Fraction(7, 10)
@@ -73,7 +73,7 @@ def _prefix_candidates(listings: DataFrame, threshold: Fraction, block: Sequence
         raise ValueError("The similarity threshold must be above one half and at most one")
     words = listings.selectExpr("listing", "retailer", *block, "explode(tokens) AS word")
     ordered = materialize(
-        words.join(words.groupBy("word").count(), "word")
+        join_totals(words, words.groupBy("word").count(), "word")
         .groupBy("listing", "retailer")
         .agg(F.expr(f"sort_array(collect_list(struct(count, xxhash64({', '.join([*block, 'word'])}) AS id))).id AS ids"))
         .selectExpr("*", "size(ids) AS words")
@@ -158,9 +158,9 @@ def match_clusters(catalog: DataFrame, labels: DataFrame, threshold: Fraction =
         .join(products.selectExpr("product_id AS right_id"), "right_id", "semi")
         .select("left_id", "right_id")
     )
-    components = connected_components(similar.union(members.join(linked, "listing", "semi")).union(confirmed))
+    components = connected_components(similar.union(join_totals(members, linked, "listing", "semi")).union(confirmed))
     clustered = products.join(components.toDF("product_id", "cluster_id"), "product_id", "left").withColumn(
         "cluster_id", F.coalesce("cluster_id", "product_id")
     )
     clusters = clustered.groupBy("cluster_id").agg(*exprs("count(*) AS cluster_size", "count(DISTINCT retailer) AS retailers"))
-    return clustered.join(clusters, "cluster_id").select("product_id", "cluster_id", "cluster_size", "retailers")
+    return join_totals(clustered, clusters, "cluster_id").select("product_id", "cluster_id", "cluster_size", "retailers")

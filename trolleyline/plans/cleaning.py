@@ -37,7 +37,7 @@ def clean_products_strict(
     The records that blocked the others go to `quarantine`. With `fail_on_bad_price` the first of them
     fails the job instead, before anything is written.
     """
-    target, records = output_folder(spark, target), read_table(spark, data_dir, "raw_products")
+    target, records = output_folder(spark, target), spread(read_table(spark, data_dir, "raw_products"))
     batches = materialize(check_batches(records))
     if fail_on_bad_price and (first := batches.where("NOT accepted").orderBy("first_bad_id").first()):
         raise ValueError(f"Record {first.first_bad_id} has the bad price {first.first_bad_price!r}")
@@ -58,13 +58,13 @@ def price_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_size_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog product's size in grams, millilitres or items, with decimals and multipacks read too."""
-    sized = with_pack_size(read_table(spark, data_dir, "product_catalog"))
+    sized = with_pack_size(spread(read_table(spark, data_dir, "product_catalog")))
     return sized.select("product_id", "packs", "quantity", "base_unit", "found_in")
 
 
 def brand_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog product's brand, and its name without brands."""
-    attributed = attribute_brands(read_table(spark, data_dir, "product_catalog"), read_brands(spark, data_dir))
+    attributed = attribute_brands(spread(read_table(spark, data_dir, "product_catalog")), read_brands(spark, data_dir))
     return attributed.select("product_id", "brand", "removals", "inside_word", "plain_name")
 
 
@@ -85,4 +85,4 @@ def field_error_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each day's scrape added, removed or repriced."""
-    return diff_snapshots(read_table(spark, data_dir, "raw_products"))
+    return diff_snapshots(spread(read_table(spark, data_dir, "raw_products")))

@@ -9,6 +9,7 @@ from trolleyline.operators.brands import BrandDictionary
 from trolleyline.operators.cleaning import RAW_FIELDS, clean_records
 from trolleyline.operators.facets import FacetPanel, facet_dictionary, facet_rows, pages_without_marker
 from trolleyline.operators.intake import CRAWL, Intake
+from trolleyline.operators.joins import broadcast_if_small
 from trolleyline.operators.page_quality import completeness, failed_pages, run_statuses
 from trolleyline.operators.records import FIELDS, assemble_records
 from trolleyline.plans.crawls import read_intake
@@ -168,7 +169,7 @@ def category_error_policy(spark: SparkSession, data_dir: str, target: str | None
     records, statuses, _ = concurrently(
         spark,
         lambda: materialize(records_of(intake)),
-        lambda: materialize(run_statuses(intake)),
+        lambda: broadcast_if_small(run_statuses(intake)),
         lambda: store(intake.crawls().where("broken").select(*CRAWL), f"{target}/broken_categories"),
     )
     sound = records.join(statuses.where("status != 'failed'"), run, "semi")

@@ -9,11 +9,12 @@ from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.catalog import nameless_records, upsert_catalog
 from trolleyline.operators.cleaning import RUN, clean_records
 from trolleyline.operators.history import PRODUCT, PRODUCT_DAY, price_periods
+from trolleyline.operators.joins import broadcast_if_small, join_totals
 from trolleyline.operators.runs import newest_runs, of_newest_runs
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable, store
-from trolleyline.sources.tables import read_table
+from trolleyline.sources.tables import read_table, spread
 from trolleyline.streaming.backfill import INCREMENTS, in_increments
 from trolleyline.workspace import concurrently, materialize
 
@@ -35,14 +36,14 @@ def load_runs(records: DataFrame, target: str) -> DataFrame:
     """Let each run replace its partition of `products` unless a later run is there, and return the lake."""
     lake = LakeTable.like(records, f"{target}/products", RUN_PARTITIONS)
     offered = materialize(newest_runs(records))
-    winners = materialize(newest_runs(lake.read_partitions_of(offered).select(*RUN).union(offered)))
+    winners = broadcast_if_small(newest_runs(lake.read_partitions_of(offered).select(*RUN).union(offered)))
     return lake.replace(records.join(winners, RUN, "semi")).read()
 
 
 def lake_partition_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load each day's first runs into the lake, then the reruns, which replace their own partitions only."""
     target, records = output_folder(spark, target), read_table(spark, data_dir, "raw_products")
-    first_runs = materialize(records.groupBy(*RUN_PARTITIONS).agg(F.expr("min(run_at) AS run_at")))
+    first_runs = broadcast_if_small(records.groupBy(*RUN_PARTITIONS).agg(F.expr("min(run_at) AS run_at")))
     load_runs(records.join(first_runs, RUN, "semi"), target)
     return load_runs(records.join(first_runs, RUN, "anti"), target).select(*records.columns)
 
@@ -50,7 +51,7 @@ def lake_partition_reload(spark: SparkSession, data_dir: str, target: str | None
 def lake_sql_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the clean lake, register it as the view `clean_lake`, and report on its last seven days in SQL."""
     records = read_table(spark, data_dir, "raw_products")
-    clean = clean_records(of_newest_runs(records), read_brands(spark, data_dir))
+    clean = clean_records(of_newest_runs(spread(records)), read_brands(spark, data_dir))
     store(clean, f"{output_folder(spark, target)}/clean_products", RUN_PARTITIONS).register("clean_lake")
     return spark.sql(LAST_WEEK_REPORT, {"last_day": records.selectExpr("max(scrape_date)").first()[0]})
 
@@ -75,8 +76,7 @@ def merge_sightings(increment: DataFrame, target: str) -> DataFrame:
         stored = table.read_partitions_of(increment)
         counted = stored.groupBy(*month).agg(F.expr("max(landed_at) AS counted_until"))
         fresh = (
-            increment.distinct()
-            .join(F.broadcast(counted), month, "left")
+            join_totals(increment.distinct(), counted, month, "left")
             .where("counted_until IS NULL OR landed_at > counted_until")
             .withColumn("landed_date", utc_date("landed_at"))
             .selectExpr(

@@ -40,10 +40,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is about to be parsed.
+    """Give every core a share of a scan that is about to be parsed, by the id in its first column.
 
     Text compresses so well that minutes of parsing can sit in one file split. A scan that already
-    has a split for each core is returned as it is, so large inputs are never shuffled for this.
+    keeps most cores busy is returned as it is, so large inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, scan.columns[0])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trolleyline.operators.brands import BrandDictionary
 from trolleyline.operators.cleaning import triage_records
 from trolleyline.sources.lake import RUN_PARTITIONS
+from trolleyline.sources.tables import spread
 from trolleyline.streaming.batches import BatchLog, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
 
@@ -23,7 +24,7 @@ def clean_landed_records(
     quarantine = BatchLog(spark, f"{target}/quarantine", QUARANTINE_COLUMNS)
 
     def route(records: DataFrame, batch_id: int) -> None:
-        triaged = materialize(triage_records(records, brands))
+        triaged = materialize(triage_records(spread(records), brands))
         concurrently(
             spark,
             lambda: clean.add(triaged.where("reason IS NULL"), batch_id),
