@@ -60,6 +60,27 @@ def test_a_failed_write_fails_the_job(spark, target):
         save_snapshot(spark.range(1), target, "shop")
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "prices.txt").write_text("not written by a job")
+    with pytest.raises(FileExistsError):
+        write_export(spark.range(1), str(tmp_path))
+    assert (tmp_path / "prices.txt").exists()
+
+
+def test_files_with_and_without_weights_are_loaded_straight_from_a_folder(spark, empty_dir, tmp_path, target):
+    files = {
+        "one/a b%_20240101.csv": "product_name,price,weight,category\nTea,£1,1g,tea\n".encode(),
+        "two/deep/c_20240102.csv": "product_name,price,category\r\nJam,£2,jam\r\n".encode(),
+        "c_20240103.csv": "product_name,price,category\nJam,£2,jam\n".encode("latin-1"),
+    }
+    for name, content in files.items():
+        (tmp_path / "uploads" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "uploads" / name).write_bytes(content)
+    lake = csv_exports_ingest(spark, empty_dir, target, uploads_dir=str(tmp_path / "uploads")).drop("file_id")
+    assert_same_rows(lake, [("a b%", day(0), "Tea", "£1", "1g", "tea"), ("c", day(1), "Jam", "£2", None, "jam")])
+    assert tuples(spark.read.parquet(f"{target}/bad_files").select("reason")) == [("unreadable",)]
+
+
 def test_exporting_again_after_a_rerun_replaces_the_keys(spark, tables, target):
     first_run = [(number, "shop", day(0), instant(), "tea", "A", "£1", None) for number in range(3)]
     dated_snapshot_export(spark, tables(raw_products=first_run), target)

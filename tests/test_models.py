@@ -81,7 +81,7 @@ def test_shelf_prices_are_explained_by_descriptions(spark, data_dir, sample_dir,
     assert data_dir != sample_dir or np.mean((predicted - actual) ** 2) <= 0.4 * actual.var()
 
     listing = price_inputs(frame(spark, "product_catalog", [(1, "newshop", "tea", None, None, None)]))
-    assert np.isfinite(PipelineModel.load(f"{target}/model").transform(listing).first().prediction)
+    assert np.isfinite(PipelineModel.load(reported(target)["model"]).transform(listing).first().prediction)
 
 
 def test_departments_are_learnt_from_descriptions(spark, data_dir, sample_dir, target):
@@ -95,7 +95,7 @@ def test_departments_are_learnt_from_descriptions(spark, data_dir, sample_dir, t
     assert data_dir != sample_dir or 3 * wrong <= labels.total() - max(labels.values())
 
     listing = department_inputs(frame(spark, "product_catalog", [(1, "newshop", "tea", None, None, None)]))
-    assert PipelineModel.load(f"{target}/model").transform(listing).first().predicted_department in labels
+    assert PipelineModel.load(reported(target)["model"]).transform(listing).first().predicted_department in labels
 
 
 def test_a_label_cannot_be_learnt_from_its_own_row(spark, tables):
@@ -117,7 +117,7 @@ def test_matches_are_learnt_and_a_pair_has_one_score(spark, data_dir, sample_dir
     assert_same_rows([row[:4] for row in result], labels)
     assert all(0 <= row[4] <= 1 for row in result)
     assert all(len({row[4] for row in rows}) == 1 for rows in group(result, lambda row: frozenset(row[1:3])).values())
-    assert Path(target, "model").is_dir()
+    assert Path(reported(target)["model"]).is_dir()
     assert data_dir != sample_dir or exact_area_under_curve([row[3:] for row in result]) >= 0.9
 
 

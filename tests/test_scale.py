@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, day, frame, run_sql, tuples
 from trolleyline.operators.brands import BrandDictionary
 from trolleyline.operators.comparison import closest_categories, goods_keys
 from trolleyline.operators.components import connected_components
-from trolleyline.operators.joins import sliced_join
+from trolleyline.operators.joins import broadcast_if_small, join_totals, sliced_join
 from trolleyline.operators.page_quality import repeated_pages
 from trolleyline.operators.similarity import MAX_PAIRED_WORDS, match_clusters, similar_by_words
 from trolleyline.plans import cleaning, history, inflation, lake, statements
@@ -37,6 +37,31 @@ def test_a_sliced_join_equals_the_plain_one_and_spreads_a_hot_key(spark):
     assert sliced.selectExpr("key", "spark_partition_id()").distinct().where("key = 0").count() > 1
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """A session that broadcasts nothing by itself and takes a few kilobytes for a skewed partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+def test_a_key_with_a_third_of_the_rows_is_split_when_joined_with_its_total(as_if_large, plan_of):
+    rows = as_if_large.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "hash(id)")
+    joined = join_totals(rows, rows.groupBy("key").count(), "key")
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_table_is_broadcast_only_if_it_is_small(as_if_large, plan_of, monkeypatch):
+    monkeypatch.setattr("trolleyline.operators.joins.MAX_BROADCAST_ROWS", 5)
+    for size in (5, 6):
+        joined = as_if_large.range(100).join(broadcast_if_small(as_if_large.range(size)), "id")
+        assert ("Broadcast" in plan_of(joined)) == (size == 5)
+
+
 def test_components_of_long_chains_and_hubs_without_merging_in_tasks(spark):
     nodes = random.Random(4).sample(range(-500, 500), 120)
     chain, hub = nodes[:40], nodes[40:]

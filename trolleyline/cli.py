@@ -22,6 +22,7 @@ OPTIONS = {
     "dates": {"nargs": "+", "type": dt.date.fromisoformat, "help": "only the runs of these days"},
     "until": {"type": dt.date.fromisoformat, "help": "the last day to run"},
     "folder": {"help": "folder of the dated keys; may hold {retailer}"},
+    "uploads_dir": {"help": "folder of CSV files to read in place of the export_files table"},
     "formats": {"nargs": "+", "help": "csv, parquet or both"},
     "threshold": {"type": float, "help": "the smallest change that is reported"},
     "places": {"type": int, "help": "the length of each list"},

@@ -94,7 +94,7 @@ def train_department_model(catalog: DataFrame) -> Trained | None:
         return None
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
     label = F.array_position(F.lit(departments), F.col("department")) - 1.0
-    products = materialize(department_inputs(catalog).withColumn("label", label).selectExpr("*", fold_of("product_id")))
+    products = materialize(department_inputs(catalog).withColumn("label", label).selectExpr("*", fold_of("terms")))
     # One wordless product of each department gives every fold's model the same classes.
     blanks = catalog.sparkSession.range(len(departments), numPartitions=1)
     prior = hashing.transform(blanks.selectExpr("cast(array() AS array<string>) AS terms", "double(id) AS label"))

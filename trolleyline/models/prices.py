@@ -11,6 +11,8 @@ from trolleyline.operators.history import BY_DATE, PRODUCT, PRODUCT_DAY, daily_p
 from trolleyline.workspace import materialize
 
 HELD_OUT_DAYS = 56
+# Offers pull the median down, so the usual price is taken a little above it.
+USUAL_QUANTILE = 0.6
 
 # `gap` is ln(usual price / last price). Offers end, rises stay, and a gap beyond 1 is a misread price.
 FORECAST_FEATURES = {
@@ -43,6 +45,22 @@ def days_from_cutoff(sightings: DataFrame) -> DataFrame:
     return daily_prices(sightings).withColumn("day", F.datediff("scrape_date", cutoff))
 
 
+def _price_blocks(sightings: DataFrame) -> DataFrame:
+    """Each product's `days` in blocks of eight weeks, the held-out weeks being block 1.
+
+    `middle` is a block's median log price and `dip` the mean distance from it, misread prices aside.
+    """
+    distances = "aggregate(days.log, 0d, (sum, log) -> sum + if(abs(log - middle) < 1, log - middle, 0))"
+    return (
+        days_from_cutoff(sightings)
+        .repartition(*PRODUCT)
+        .groupBy(*PRODUCT, F.expr(f"ceil(day / {HELD_OUT_DAYS}) AS block"))
+        .agg(F.expr("sort_array(collect_list(struct(day, scrape_date, price, ln(price) AS log))) AS days"))
+        .selectExpr("*", "sort_array(days.log)[int(size(days) / 2)] AS middle")
+        .selectExpr("*", f"{distances} / size(days) AS dip")
+    )
+
+
 def forecast_examples(sightings: DataFrame) -> DataFrame:
     """Every daily price with what was known of its product when its block of eight weeks began.
 
@@ -50,14 +68,9 @@ def forecast_examples(sightings: DataFrame) -> DataFrame:
     The `anchor` is the last log price, or the usual one if that was misread; `label` is the move from it.
     """
     by_block = "PARTITION BY retailer, product_id ORDER BY block"
-    blocks = (
-        days_from_cutoff(sightings)
-        .groupBy(*PRODUCT, F.expr(f"ceil(day / {HELD_OUT_DAYS}) AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(day, scrape_date, price, ln(price) AS log))) AS days"))
-        .selectExpr("*", "sort_array(days.log)[int(size(days) / 2)] AS middle")
-        .selectExpr(
-            "*", "aggregate(days.log, 0d, (sum, log) -> sum + if(abs(log - middle) < 1, log - middle, 0)) / size(days) AS dip"
-        )
+    last_two_blocks = f"concat(lag(days.log) OVER ({by_block}), lag(days.log, 2, array()) OVER ({by_block}))"
+    blocks = materialize(
+        _price_blocks(sightings)
         .selectExpr(
             *PRODUCT,
             "block",
@@ -65,12 +78,13 @@ def forecast_examples(sightings: DataFrame) -> DataFrame:
             f"lag(element_at(days, -1).price) OVER ({by_block}) AS last_price",
             f"lag(middle + dip) OVER ({by_block}) AS recent_mean",
             f"avg(dip) OVER ({by_block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS discount_habit",
-            f"sort_array(concat(lag(days.log) OVER ({by_block}), lag(days.log, 2, array()) OVER ({by_block}))) AS recent",
+            f"sort_array({last_two_blocks}) AS recent",
         )
         .where("last_price IS NOT NULL")
-        .selectExpr("* EXCEPT (recent)", "recent[int(size(recent) * 0.6)] AS usual")
+        .selectExpr("* EXCEPT (recent)", f"recent[int(size(recent) * {USUAL_QUANTILE})] AS usual")
         .selectExpr("*", "if(abs(usual - ln(last_price)) > 1, usual, ln(last_price)) AS anchor")
-        .selectExpr("*", "usual - anchor AS gap", "if(abs(recent_mean - anchor) < 1, recent_mean - anchor, 0) AS mean_gap")
+        .selectExpr("*", "usual - anchor AS gap")
+        .selectExpr("*", "if(abs(recent_mean - anchor) < 1, recent_mean - anchor, 0) AS mean_gap")
     )
     return (
         blocks.selectExpr("* EXCEPT (days)", "inline(days)")

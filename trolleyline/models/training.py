@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,6 @@ from trolleyline.functions import exprs
 from trolleyline.workspace import concurrently
 
 FOLDS = 3
-# Scores are counted in this many steps to find the area under the curve without sorting them all.
-SCORE_STEPS = 100_000
 
 
 class Trained(NamedTuple):
@@ -71,11 +70,7 @@ def after(stages: Sequence[Transformer], model: PipelineModel) -> PipelineModel:
 
 def area_under_curve(scored: DataFrame, score: str, outcome: str) -> float | None:
     """The chance that a true outcome scores above a false one, ties counting half; none without both."""
-    steps = (
-        scored.groupBy(F.expr(f"floor({score} * {SCORE_STEPS}) AS step"))
-        .agg(*exprs(f"double(count_if({outcome})) AS hits", f"double(count_if(NOT {outcome})) AS misses"))
-        .selectExpr("sort_array(collect_list(struct(step, hits, misses))) AS steps", "sum(hits) * sum(misses) AS pairs")
-    )
-    won = """aggregate(steps, struct(0d AS below, 0d AS won), (sums, step) ->
-                       struct(sums.below + step.misses AS below, sums.won + step.hits * (sums.below + step.misses / 2) AS won))"""
-    return steps.selectExpr(f"try_divide({won}.won, pairs)").first()[0]
+    judged = scored.selectExpr(score, f"double({outcome}) AS label").dropna()
+    if judged.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(judged)

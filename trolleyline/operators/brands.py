@@ -13,6 +13,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trolleyline.functions import exprs
 from trolleyline.functions.text import collapse, first_word
 from trolleyline.operators.joins import join_totals
 from trolleyline.workspace import materialize
@@ -20,6 +21,12 @@ from trolleyline.workspace import materialize
 MAX_PATTERN_BRANDS = 20_000
 MAX_PATTERN_BRAND_LENGTH = 100
 
+# For each of a name's `brands`, whether a letter stands directly before or after it. Where a gap is
+# empty, that neighbour belongs to the next brand.
+_TOUCHES_LETTER = r"""transform(brands, (brand, i) -> concat(
+    right(concat_ws('', get(brands, i - 1), gaps[i]), 1),
+    left(concat_ws('', gaps[i + 1], get(brands, i + 1)), 1)) RLIKE r'\p{L}')"""
+
 
 def _escaped(character: str) -> str:
     return character if character.isalnum() or not character.isascii() else "\\" + character
@@ -64,56 +71,57 @@ class BrandDictionary:
             # Not `split`, which compiles its pattern again for every row.
             gaps = F.regexp_extract_all(column, F.lit(rf"(?s)(.*?)(?:{self._pattern}|\z)"), 1)
             return rows.withColumns({"brands": F.regexp_extract_all(column, F.lit(self._pattern), 0), "gaps": gaps})
-        names = materialize(rows.select(F.col(column).alias("name")).where("name IS NOT NULL").distinct())
-        return join_totals(rows, self._split_by_join(names).withColumnRenamed("name", column), column, "left")
+        names = rows.selectExpr(f"{column} AS name").where("name IS NOT NULL").distinct()
+        names = materialize(names.selectExpr("name", "unhex(sha2(name, 256)) AS name_id"))
+        split = _split_at_hits(names.join(self._hits(names), "name_id", "left"))
+        return join_totals(rows, split.withColumnRenamed("name", column), column, "left")
 
-    def _split_by_join(self, names: DataFrame) -> DataFrame:
-        """Match each position of each name with the entries that share their first characters with it.
+    def _hits(self, names: DataFrame) -> DataFrame:
+        """For each name, the `start` and `width` of the longest entry at each position that has one.
 
-        An entry's key is its longest prefix whose length is a power of two. That is at least half of
-        it, so keys are selective, and a position has only a few keys to try.
+        An entry's key is its longest prefix whose length is a power of two, so a position has only a few
+        keys to try. A key tells which widths are worth looking up in full.
         """
-        entries = self._entries.distinct().selectExpr(
-            "brand", "left(brand, shiftleft(1, length(bin(length(brand))) - 1)) AS key"
-        )
-        key_lengths = [length for (length,) in entries.selectExpr("length(key)").distinct().collect()]
-        longest = (
-            names.selectExpr("name", "explode(sequence(1, greatest(length(name), 1))) AS start")
+        entries = self._entries.distinct()
+        widths = self._entries.selectExpr(
+            "left(brand, shiftleft(1, length(bin(length(brand))) - 1)) AS key", "length(brand) AS width"
+        ).distinct()
+        key_lengths = [length for (length,) in widths.selectExpr("length(key)").distinct().collect()]
+        guesses = (
+            names.selectExpr("*", "explode(sequence(1, greatest(length(name), 1))) AS start")
             .withColumn("key_length", F.explode(F.lit(key_lengths)))
-            .where("start + key_length - 1 <= length(name)")
-            .selectExpr("name", "start", "substr(name, start, key_length) AS key")
-            .join(entries, "key")
-            .where("substr(name, start, length(brand)) = brand")
-            .groupBy("name", "start")
-            .agg(F.expr("max(length(brand)) AS width"))
+            .selectExpr("name_id", "start", "substr(name, start, 2 * key_length) AS text", "left(text, key_length) AS key")
+            .join(widths, "key")
+            .selectExpr("name_id", "start", "left(text, width) AS brand")
         )
-        scan = """aggregate(
-            hits,
-            struct(1 AS next, cast(array() AS array<string>) AS brands, cast(array() AS array<string>) AS gaps),
-            (done, hit) -> if(hit.start < done.next, done, struct(
-                hit.start + hit.width AS next,
-                array_append(done.brands, substr(name, hit.start, hit.width)) AS brands,
-                array_append(done.gaps, substr(name, done.next, hit.start - done.next)) AS gaps)))"""
-        hits = longest.groupBy("name").agg(F.expr("sort_array(collect_list(struct(start, width))) AS hits"))
         return (
-            names.join(hits, "name", "left")
-            .selectExpr("name", f"{scan} AS scan")
-            .selectExpr(
-                "name",
-                "coalesce(scan.brands, array()) AS brands",
-                "coalesce(array_append(scan.gaps, substr(name, scan.next)), array(name)) AS gaps",
-            )
+            join_totals(guesses, entries, "brand", "semi")
+            .groupBy("name_id", "start")
+            .agg(F.expr("max(length(brand)) AS width"))
+            .groupBy("name_id")
+            .agg(F.expr("sort_array(collect_list(struct(start, width))) AS hits"))
         )
 
 
+def _split_at_hits(names: DataFrame) -> DataFrame:
+    """Take a name's hits from left to right, passing over those that start inside one already taken."""
+    scan = """aggregate(
+        coalesce(hits, array()),
+        struct(1 AS next, cast(array() AS array<string>) AS brands, cast(array() AS array<string>) AS gaps),
+        (done, hit) -> if(hit.start < done.next, done, struct(
+            hit.start + hit.width AS next,
+            array_append(done.brands, substr(name, hit.start, hit.width)) AS brands,
+            array_append(done.gaps, substr(name, done.next, hit.start - done.next)) AS gaps)))"""
+    return names.selectExpr("name", f"{scan} AS scan").selectExpr(
+        "name", "scan.brands", "array_append(scan.gaps, substr(name, scan.next)) AS gaps"
+    )
+
+
 def attribute_brands(products: DataFrame, dictionary: BrandDictionary) -> DataFrame:
     """Add each name's first `brand`, the number of `removals`, and the `plain_name` that remains.
 
     `inside_word` warns of a removal that touched a letter, which is likely no brand at all.
     """
-    touches_letter = r"""exists(transform(brands, (brand, i) ->
-        concat(right(concat_ws('', get(brands, i - 1), gaps[i]), 1), left(concat_ws('', gaps[i + 1], get(brands, i + 1)), 1))
-    ), neighbours -> neighbours RLIKE r'\p{L}')"""
     return (
         dictionary.split(products)
         .withColumn("plain_name", collapse(F.array_join("gaps", "")))
@@ -121,12 +129,37 @@ def attribute_brands(products: DataFrame, dictionary: BrandDictionary) -> DataFr
             *products.columns,
             "get(brands, 0) AS brand",
             "coalesce(array_size(brands), 0) AS removals",
-            f"coalesce({touches_letter}, false) AS inside_word",
+            f"coalesce(array_contains({_TOUCHES_LETTER}, true), false) AS inside_word",
             "plain_name",
         )
     )
 
 
+def audit_dictionary(products: DataFrame, brands: DataFrame) -> DataFrame:
+    """For each entry of a brand list: how often it is listed, removed and cut out of a word, and a `verdict`."""
+    uses = (
+        BrandDictionary(brands)
+        .split(products)
+        .selectExpr(f"inline(arrays_zip(brands, {_TOUCHES_LETTER})) AS (brand, inside_word)")
+    )
+    return (
+        uses.unionByName(brands.where("brand != ''"), allowMissingColumns=True)
+        .groupBy("brand")
+        .agg(
+            *exprs(
+                "count_if(inside_word IS NULL) AS listed",
+                "count(inside_word) AS removals",
+                "count_if(inside_word) AS inside_words",
+            )
+        )
+        .selectExpr(
+            "*",
+            "CASE WHEN removals = 0 THEN 'unused' WHEN 2 * inside_words > removals THEN 'cuts_words' ELSE 'sound' END"
+            " AS verdict",
+        )
+    )
+
+
 def brand_candidates(records: DataFrame, brands: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """First words that lead at least `min_share` of the names whose first word begins no known brand.
 

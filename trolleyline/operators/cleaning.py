@@ -129,6 +129,32 @@ def with_pack_size(products: DataFrame) -> DataFrame:
     )
 
 
+def with_shelf_unit_price(records: DataFrame) -> DataFrame:
+    """Add the `unit_price` per kilogram, litre or item from the fuller readings of price and size.
+
+    `plain_reading` says how the plain rules of `clean_records` fare on a record that has a unit price:
+    they find `no_price` or `no_size`, take a `wrong_size`, as for "1.5L" and "6x330ml", or are `right`.
+    """
+    plain_size = F.concat(F.lit("1"), plain_unit("weight"))
+    plain = {"plain_price": plain_price("price"), "plain_size": plain_quantity("weight") * size_unit(plain_size).factor}
+    return (
+        with_pack_size(with_pack_price(records))
+        .withColumns(plain)
+        .selectExpr(
+            *records.columns,
+            "pounds",
+            "quantity",
+            "base_unit",
+            "pounds / quantity * if(base_unit = 'item', 1, 1000) AS unit_price",
+            """CASE WHEN pounds IS NULL OR quantity IS NULL THEN NULL
+                    WHEN plain_price IS NULL THEN 'no_price'
+                    WHEN plain_size IS NULL THEN 'no_size'
+                    WHEN plain_size != quantity THEN 'wrong_size'
+                    ELSE 'right' END AS plain_reading""",
+        )
+    )
+
+
 def _once(value: Column) -> Column:
     """The value as a one-row generator. Later filters then test the result instead of repeating the work."""
     return F.explode(F.array(value))

@@ -17,16 +17,18 @@ from trolleyline.operators.history import (
     price_ends,
     with_previous_price,
 )
-from trolleyline.operators.joins import join_totals, sliced_join
-from trolleyline.workspace import materialize
+from trolleyline.operators.joins import sliced_join
+from trolleyline.workspace import concurrently, materialize
 
 GOODS = ["match_name", "base_unit"]
 AISLE = ["retailer", "category"]
 
 # Unit prices closer than this share are level: they differ only by floating-point division.
 TIE = "1e-9"
-# Goods found in more categories than this are not used to pair categories one by one.
+# Staples are the most widespread goods, if they are in more categories than this. Which goods count as
+# staples decides only how the closest categories are found, never which they are.
 WIDESPREAD_GOODS = 50
+MAX_STAPLES = 1_000
 
 
 def goods_keys(catalog: DataFrame, brands: BrandDictionary) -> DataFrame:
@@ -103,26 +105,40 @@ def rival_prices(
 ) -> DataFrame:
     """Each price alert with what every rival last charged for the same goods.
 
-    An offer holds until the rival's next one or until it is too old. Alerts meet offers on goods and a
-    span of days as long as that, so an alert sees only a few offers of each rival, not their history.
+    The question is asked once for each goods and date, however many alerts share it. Questions meet daily
+    prices on goods and a span of days, so a price is tried against a few dates, not against all history.
     """
-    daily = materialize(with_previous_price(daily_prices(sightings)).withColumn("is_alert", moved_by(threshold)))
-    daily = _with_goods(daily, materialize(keys)).selectExpr("*", "price / quantity AS unit_price")
+    keys, daily = concurrently(
+        sightings.sparkSession, lambda: materialize(keys), lambda: materialize(daily_prices(sightings))
+    )
 
     def span(day: str) -> str:
         return f"floor(unix_date({day}) / {max_age_days + 1:d})"
 
-    next_offer = "lead(rival_date) OVER (PARTITION BY match_name, base_unit, rival ORDER BY rival_date)"
-    offers = (
-        daily.groupBy(*GOODS, *exprs("retailer AS rival", "scrape_date AS rival_date"))
-        .agg(F.expr("min(unit_price) AS rival_unit_price"))
-        .selectExpr("*", f"least(date_add(rival_date, {max_age_days:d}), date_sub({next_offer}, 1)) AS holds_until")
-        .selectExpr("*", f"explode(sequence({span('rival_date')}, {span('holds_until')})) AS span")
+    alerts = _with_goods(with_previous_price(daily).where(moved_by(threshold)), keys)
+    alerts = materialize(alerts.selectExpr(*PRODUCT_DAY, *GOODS, "price / quantity AS unit_price"))
+    questions = alerts.selectExpr(
+        *GOODS, "scrape_date", f"explode(array({span('scrape_date')} - 1, {span('scrape_date')})) AS span"
+    )
+    offers = _with_goods(daily, keys).selectExpr(
+        *GOODS,
+        "retailer AS rival",
+        "scrape_date AS rival_date",
+        "price / quantity AS rival_unit_price",
+        f"{span('scrape_date')} AS span",
+    )
+    answers = (
+        offers.join(questions.distinct(), [*GOODS, "span"])
+        .where(f"datediff(scrape_date, rival_date) BETWEEN 0 AND {max_age_days:d}")
+        .groupBy(*GOODS, "scrape_date", "rival")
+        .agg(
+            F.expr("max(rival_date) AS rival_date"),
+            F.expr("max_by(rival_unit_price, struct(rival_date, -rival_unit_price)) AS rival_unit_price"),
+        )
     )
-    alerts = daily.where("is_alert").selectExpr(*PRODUCT_DAY, *GOODS, "unit_price", f"{span('scrape_date')} AS span")
     return (
-        alerts.join(offers, [*GOODS, "span"])
-        .where("rival != retailer AND scrape_date BETWEEN rival_date AND holds_until")
+        alerts.join(answers, [*GOODS, "scrape_date"])
+        .where("rival != retailer")
         .selectExpr(
             *PRODUCT_DAY,
             "rival",
@@ -171,16 +187,24 @@ def closest_categories(keys: DataFrame, widespread: int = WIDESPREAD_GOODS) -> D
     anyway, so that one stands for them all. Both kinds of candidates are then scored exactly.
     """
     stocked = materialize(keys.selectExpr(*AISLE, "concat_ws('/', match_name, base_unit) AS item").distinct())
-    staple_items = stocked.groupBy("item").count().where(f"count > {widespread:d}")
-    stocked = join_totals(stocked, staple_items.selectExpr("item", "item AS staple"), "item", "left")
-    aisles = materialize(stocked.groupBy(*AISLE).agg(*exprs("count(*) AS goods", "sort_array(collect_list(staple)) AS staples")))
+    staples = (
+        stocked.groupBy("item")
+        .count()
+        .where(f"count > {widespread:d}")
+        .orderBy(F.desc("count"), "item")
+        .limit(MAX_STAPLES)
+        .selectExpr("item", "item AS staple")
+    )
+    stocked = stocked.join(F.broadcast(staples), "item", "left")
+    aisles = materialize(
+        stocked.groupBy(*AISLE).agg(*exprs("count(*) AS goods", "sort_array(collect_list(staple)) AS staples"))
+    )
     rival_aisles = aisles.toDF("rival", "rival_category", "rival_goods", "rival_staples")
 
     rare = stocked.where("staple IS NULL").select("item", *AISLE)
-    by_rare_goods = (
-        rare.join(rare.toDF("item", "rival", "rival_category"), "item")
-        .where("rival != retailer")
-        .selectExpr(*AISLE, "rival", "rival_category", "1 AS rare_goods")
+    rivals = rare.toDF("item", "rival", "rival_category")
+    by_rare_goods = sliced_join(rare, rivals, ["item"], "rival_category", ["rival"], "rival != retailer").selectExpr(
+        *AISLE, "rival", "rival_category", "1 AS rare_goods"
     )
     by_staples = _closest_by_staples(aisles.where("size(staples) > 0")).selectExpr("*", "0 AS rare_goods")
     return (

@@ -5,6 +5,7 @@ join, so a node with millions of links is never gathered in one task.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
 from trolleyline.operators.joins import join_totals
-from trolleyline.workspace import materialize
+from trolleyline.sources.files import Files
+from trolleyline.sources.lake import store
+from trolleyline.workspace import materialize, shared_folder
 
 # A task merges up to this many links in memory at a time, which saves most of the steps.
 LINKS_PER_MERGE = 2_000_000
@@ -22,14 +25,17 @@ LINKS_PER_MERGE = 2_000_000
 def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERGE) -> DataFrame:
     """From two columns of linked ids to each `node` and its `parent`, the smallest id of its component.
 
-    The smallest node of a component has no row.
+    The smallest node of a component has no row. Steps are written as tables, not checkpoints: a checkpoint
+    inherits the size estimate of its plan, and through repeated joins that number grows until planning stalls.
     """
+    spark = links.sparkSession
     links = links.toDF("node", "parent").selectExpr("bigint(node) AS node", "bigint(parent) AS parent")
-    while True:
-        links = materialize(_merge_locally(links.distinct(), links_per_merge))
-        if _is_star_forest(links):
-            return links
-        links = _small_stars(_large_stars(links))
+    with Files(spark, shared_folder(spark)).staging_folder(shared_folder(spark)) as steps:
+        for step in count():
+            links = store(_merge_locally(links.distinct(), links_per_merge), f"{steps}/{step}").read()
+            if _is_star_forest(links):
+                return materialize(links)
+            links = _small_stars(_large_stars(links))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -61,14 +67,14 @@ def _merge_locally(links: DataFrame, links_per_merge: int) -> DataFrame:
     """Replace the links that a task holds by fewer that connect the same nodes, each to a smaller parent."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
+        held, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, links_per_merge):
                 held.append(np.stack([column.to_numpy() for column in batch.slice(start, links_per_merge).columns]))
-                count += held[-1].shape[1]
-                if count >= links_per_merge:
+                size += held[-1].shape[1]
+                if size >= links_per_merge:
                     yield _stars(np.hstack(held))
-                    held, count = [], 0
+                    held, size = [], 0
         if held:
             yield _stars(np.hstack(held))
 

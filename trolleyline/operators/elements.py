@@ -47,7 +47,7 @@ def read_pages(pages: DataFrame, specs: Specs | None, *columns: PageColumn) -> D
                 part = part.drop_columns("html")
                 yield pa.record_batch(part.columns + found.flatten(), part.schema.names + added.names)
 
-    return pages.mapInArrow(read_batches, StructType(kept + added.fields))
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(read_batches, StructType(kept + added.fields))
 
 
 def _elements(page: Page, spec: RetailerSpec | None) -> list[tuple]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
 from trolleyline.functions.prices import IS_PRICED
-from trolleyline.operators.joins import sliced_join
+from trolleyline.operators.joins import join_totals, sliced_join
 from trolleyline.workspace import materialize
 
 PRODUCT = ["retailer", "product_id"]
@@ -233,7 +233,7 @@ def suspect_sightings(sightings: DataFrame, factor: float = 5.0) -> DataFrame:
     sightings = sightings.where("price IS NOT NULL").select("sighting_id", *PRODUCT_DAY, "price")
     counts = materialize(sightings.groupBy(*PRODUCT, "price").agg(F.expr("count(DISTINCT sighting_id) AS count")))
     suspect_prices = (
-        counts.join(median_prices(counts), PRODUCT, "left")
+        join_totals(counts, median_prices(counts), PRODUCT, "left")
         .selectExpr(
             "* EXCEPT (count)",
             f"""CASE WHEN NOT {IS_PRICED} THEN 'invalid'

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trolleyline.operators.brands import BrandDictionary, attribute_brands, brand_candidates
+from trolleyline.operators.brands import BrandDictionary, attribute_brands, audit_dictionary, brand_candidates
 from trolleyline.operators.cleaning import (
     BATCH,
     check_batches,
@@ -11,6 +11,7 @@ from trolleyline.operators.cleaning import (
     tally_field_errors,
     with_pack_price,
     with_pack_size,
+    with_shelf_unit_price,
 )
 from trolleyline.operators.runs import diff_snapshots, summarize_runs
 from trolleyline.plans.outputs import output_folder
@@ -62,6 +63,18 @@ def pack_size_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("product_id", "packs", "quantity", "base_unit", "found_in")
 
 
+def corrected_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's price per kilogram, litre or item, and whether plain cleaning gets its price and size right."""
+    priced = with_shelf_unit_price(spread(read_table(spark, data_dir, "raw_products")))
+    return priced.select("record_id", "pounds", "quantity", "base_unit", "unit_price", "plain_reading")
+
+
+def brand_dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entries of the brand list are never used on the catalog, and which mostly cut ordinary words apart."""
+    catalog = spread(read_table(spark, data_dir, "product_catalog"))
+    return audit_dictionary(catalog, read_table(spark, data_dir, "brand_names"))
+
+
 def brand_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog product's brand, and its name without brands."""
     attributed = attribute_brands(spread(read_table(spark, data_dir, "product_catalog")), read_brands(spark, data_dir))

@@ -15,7 +15,14 @@ from trolleyline.operators.joins import broadcast_if_small
 from trolleyline.operators.runs import newest_runs
 from trolleyline.operators.uploads import audit_uploads, bad_records, good_records, parse_uploads, with_key_status
 from trolleyline.plans.outputs import output_folder
-from trolleyline.sources.exports import dated_key, known_format, read_export, save_snapshots, write_export
+from trolleyline.sources.exports import (
+    dated_key,
+    known_format,
+    read_export,
+    read_uploaded_files,
+    save_snapshots,
+    write_export,
+)
 from trolleyline.sources.files import SOURCE_FOLDER
 from trolleyline.sources.lake import RUN_PARTITIONS, store
 from trolleyline.sources.tables import read_table, spread
@@ -65,21 +72,33 @@ def csv_round_trip(spark: SparkSession, data_dir: str, target: str | None = None
     return read_export(spark, [write_export(records, f"{output_folder(spark, target)}/products.csv")], records.schema)
 
 
-def csv_exports_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every uploaded CSV object: its dated name, whether it was replaced, its header and its records."""
-    uploads = read_table(spark, data_dir, "export_files")
+def _uploads(spark: SparkSession, data_dir: str, uploads_dir: str | None) -> DataFrame:
+    return read_uploaded_files(spark, uploads_dir) if uploads_dir else read_table(spark, data_dir, "export_files")
+
+
+def csv_exports_audit(spark: SparkSession, data_dir: str, uploads_dir: str | None = None) -> DataFrame:
+    """Check every uploaded CSV object: its dated name, whether it was replaced, its header and its records.
+
+    The objects are the rows of `export_files`, or the files under `uploads_dir` if that is given.
+    """
+    uploads = _uploads(spark, data_dir, uploads_dir)
     return audit_uploads(parse_uploads(spread(uploads)), uploads)
 
 
-def csv_exports_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the uploaded CSV objects into the lake `products`; what is bad goes to `bad_files` and `bad_records`."""
-    target, uploads = output_folder(spark, target), read_table(spark, data_dir, "export_files")
+def csv_exports_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None, uploads_dir: str | None = None
+) -> DataFrame:
+    """Load uploaded CSV objects into the lake `products`; what is bad goes to `bad_files` and `bad_records`.
+
+    The objects are the rows of `export_files`, or the files under `uploads_dir` if that is given.
+    """
+    target, uploads = output_folder(spark, target), _uploads(spark, data_dir, uploads_dir)
     files = materialize(with_key_status(parse_uploads(spread(uploads)), uploads))
-    bad_files = files.where("status NOT IN ('loaded', 'replaced')").selectExpr("file_id", "object_key", "status AS reason")
+    unusable = files.where("status NOT IN ('loaded', 'replaced')")
     lake, *_ = concurrently(
         spark,
         lambda: store(good_records(files), f"{target}/products", RUN_PARTITIONS, covering=files),
-        lambda: store(bad_files, f"{target}/bad_files"),
+        lambda: store(unusable.selectExpr("file_id", "object_key", "status AS reason"), f"{target}/bad_files"),
         lambda: store(bad_records(files), f"{target}/bad_records"),
     )
     return lake.read()

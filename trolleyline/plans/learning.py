@@ -1,4 +1,9 @@
-"""Jobs that train a model, save it as `model`, report how it does on unseen rows, and return those predictions."""
+"""Jobs that train a model, report how it does on rows that it did not see, and return those predictions.
+
+Each run saves its model to a new folder under `models`, which report.json names. Earlier models stay.
+"""
+
+import datetime as dt
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,68 +17,79 @@ from trolleyline.workspace import concurrently, materialize
 
 
 def _save(model: PipelineModel, target: str) -> str:
-    model.write().overwrite().save(f"{target}/model")
-    return f"{target}/model"
+    location = f"{target}/models/{dt.datetime.now(dt.UTC):%Y%m%d-%H%M%S-%f}"
+    model.save(location)
+    return location
 
 
-def _keep(trained: Trained, target: str) -> DataFrame:
-    """Save the model while its predictions are computed."""
+def _keep(trained: Trained, target: str) -> tuple[str, DataFrame]:
+    """Save the model while its predictions are computed, and return its location with them."""
     model, predictions = trained
-    return concurrently(predictions.sparkSession, lambda: materialize(predictions), lambda: _save(model, target))[0]
+    return tuple(concurrently(predictions.sparkSession, lambda: _save(model, target), lambda: materialize(predictions)))
 
 
-def _report_figures(rows: DataFrame, target: str, *figures: str) -> None:
-    report(rows.sparkSession, target, **rows.selectExpr(*figures).first().asDict())
+def _figures(rows: DataFrame, *aggregates: str) -> dict[str, object]:
+    return rows.selectExpr(*aggregates).first().asDict()
 
 
 def next_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Forecast every price of the last eight weeks with one saved model that was trained on the time before."""
     target = output_folder(spark, target)
-    examples = materialize(prices.forecast_examples(read_table(spark, data_dir, "price_history")))
-    saved = PipelineModel.load(_save(prices.fit_forecast(examples), target))
-    forecasts = prices.forecast(saved, examples.where("held_out"))
-    losses = (f"avg(least(pow(ln({name}) - ln(actual_price), 2), 1)) AS {name}_loss" for name in ("predicted_price", "last_price"))
-    _report_figures(forecasts, target, "count(*) AS forecasts", *losses)
+    examples = prices.forecast_examples(read_table(spark, data_dir, "price_history"))
+    location = _save(prices.fit_forecast(examples), target)
+    forecasts = prices.forecast(PipelineModel.load(location), examples.where("held_out"))
+    figures = _figures(
+        forecasts,
+        "count(*) AS forecasts",
+        "avg(least(pow(ln(predicted_price) - ln(actual_price), 2), 1)) AS predicted_price_loss",
+        "avg(least(pow(ln(last_price) - ln(actual_price), 2), 1)) AS last_price_loss",
+    )
+    report(spark, target, model=location, **figures)
     return forecasts
 
 
 def price_change_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The chance that each product shows another price at its next sighting, over the last eight weeks."""
     target = output_folder(spark, target)
-    scored = _keep(prices.train_change_model(read_table(spark, data_dir, "price_history")), target)
-    report(spark, target, area_under_curve=area_under_curve(scored, "probability", "changed"))
+    location, scored = _keep(prices.train_change_model(read_table(spark, data_dir, "price_history")), target)
+    report(spark, target, model=location, area_under_curve=area_under_curve(scored, "probability", "changed"))
     return scored
 
 
 def shelf_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """What each product should cost by its description alone, beside what it typically does cost."""
     target, catalog = output_folder(spark, target), spread(read_table(spark, data_dir, "product_catalog"))
-    priced = _keep(descriptions.train_shelf_price_model(read_table(spark, data_dir, "price_history"), catalog), target)
-    _report_figures(
+    sightings = read_table(spark, data_dir, "price_history")
+    location, priced = _keep(descriptions.train_shelf_price_model(sightings, catalog), target)
+    figures = _figures(
         priced,
-        target,
         "avg(pow(ln(predicted_price) - ln(typical_price), 2)) AS mean_squared_log_error",
         "var_pop(ln(typical_price)) AS log_price_variance",
     )
+    report(spark, target, model=location, **figures)
     return priced
 
 
 def department_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each product's department by its name and size, to place unlabelled products and flag wrong labels."""
     target, catalog = output_folder(spark, target), spread(read_table(spark, data_dir, "product_catalog"))
-    if trained := descriptions.train_department_model(catalog):
-        placed = _keep(trained, target)
-    else:
-        placed = catalog.selectExpr("product_id", "department", "string(NULL) AS predicted_department", "double(NULL) AS confidence")
-    _report_figures(placed, target, "count(department) AS labelled", "avg(int(predicted_department = department)) AS accuracy")
+    trained = descriptions.train_department_model(catalog)
+    if trained is None:
+        return catalog.selectExpr(
+            "product_id", "department", "string(NULL) AS predicted_department", "double(NULL) AS confidence"
+        )
+    location, placed = _keep(trained, target)
+    figures = _figures(placed, "count(department) AS labelled", "avg(int(predicted_department = department)) AS accuracy")
+    report(spark, target, model=location, **figures)
     return placed
 
 
 def product_match_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The chance that each hand-checked pair of listings is the same product, learnt from the other pairs."""
     target, catalog = output_folder(spark, target), spread(read_table(spark, data_dir, "product_catalog"))
-    scored = _keep(descriptions.train_match_model(read_table(spark, data_dir, "match_labels"), catalog), target)
-    report(spark, target, area_under_curve=area_under_curve(scored, "score", "same_product"))
+    labels = read_table(spark, data_dir, "match_labels")
+    location, scored = _keep(descriptions.train_match_model(labels, catalog), target)
+    report(spark, target, model=location, area_under_curve=area_under_curve(scored, "score", "same_product"))
     return scored
 
 

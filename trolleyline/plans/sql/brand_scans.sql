@@ -12,16 +12,17 @@ contained AS (
     GROUP BY name
 ),
 scan AS (
-    SELECT name, brands, 1::BIGINT AS place, '' AS kept, []::VARCHAR[] AS removed, '' AS neighbours FROM contained
+    SELECT name, brands, 1::BIGINT AS place, '' AS kept, []::VARCHAR[] AS removed, []::BOOLEAN[] AS in_word
+    FROM contained
     UNION ALL
     SELECT name, brands, place + coalesce(length(brand), 1),
            if(brand IS NULL, kept || name[place], kept),
            if(brand IS NULL, removed, list_append(removed, brand)),
-           if(brand IS NULL, neighbours, neighbours || (' ' || name)[place] || name[place + length(brand)])
+           if(brand IS NULL, in_word,
+              list_append(in_word, regexp_matches((' ' || name)[place] || name[place + length(brand)], '\pL')))
     FROM (SELECT *, list_filter(brands, lambda entry: starts_with(name[place:], entry))[1] AS brand FROM scan)
     WHERE place <= length(name)
 )
-SELECT name, removed[1] AS brand, len(removed)::INT AS removals, regexp_matches(neighbours, '\pL') AS inside_word,
-       trim(regexp_replace(kept, '[\t-\r\x{85}\pZ]+', ' ', 'g')) AS plain_name
+SELECT name, removed, in_word, trim(regexp_replace(kept, '[\t-\r\x{85}\pZ]+', ' ', 'g')) AS plain_name
 FROM scan
 WHERE place > length(name)

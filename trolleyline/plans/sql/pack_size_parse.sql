@@ -1,29 +1,3 @@
-WITH sources AS (
-    SELECT product_id, 1 AS preference, weight AS text FROM product_catalog
-    UNION ALL
-    SELECT product_id, 2, '1pk' FROM product_catalog
-    WHERE regexp_full_match(weight, '(?i)[\t-\r\x{85}\pZ]*each[\t-\r\x{85}\pZ]*')
-    UNION ALL
-    SELECT product_id, 3, product_name FROM product_catalog
-),
-sizes AS (
-    SELECT product_id, preference, unnest(regexp_extract(
-        lower(text),
-        '(?:(\d+)[\t-\r\x{85}\pZ]*[x×][\t-\r\x{85}\pZ]*)?(\d+(?:,\d{3})*(?:\.\d+)?)[\t-\r\x{85}\pZ]*'
-            || '(kg|g|ml|cl|litres|litre|l|pack|pk|per pack)(?:\PL|$)',
-        ['multiplier', 'number', 'unit']))
-    FROM sources
-),
-readings AS (
-    SELECT product_id, coalesce(try_cast(multiplier AS BIGINT), 1) AS packs,
-           round(packs * replace(number, ',', '')::DOUBLE
-                 * CASE WHEN unit = 'cl' THEN 10 WHEN unit IN ('kg', 'l', 'litre', 'litres') THEN 1000 ELSE 1 END,
-                 6) AS quantity,
-           CASE WHEN unit LIKE '%g' THEN 'g' WHEN unit LIKE 'p%' THEN 'item' ELSE 'ml' END AS base_unit,
-           if(preference = 3, 'name', 'weight') AS found_in
-    FROM sizes
-    WHERE number <> ''
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY preference) = 1
-)
+-- uses: pack_sizes
 SELECT product_id, packs, quantity, base_unit, found_in
-FROM product_catalog LEFT JOIN (FROM readings WHERE quantity > 0) USING (product_id)
+FROM product_catalog LEFT JOIN pack_sizes ON description = [product_name, weight]

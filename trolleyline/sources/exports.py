@@ -38,6 +38,7 @@ def known_format(file_format: str) -> str:
 def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> str:
     """Write `rows`, replacing an earlier export, and return the path. No rows still leave the columns."""
     file_format = known_format(file_format)
+    Files(rows.sparkSession, path).check_replaceable(path)
     rows.write.save(path, file_format, "overwrite", **FORMAT_OPTIONS[file_format])
     return path
 
@@ -48,6 +49,17 @@ def read_export(spark: SparkSession, paths: Sequence[str], schema: StructType |
     return spark.read.load([literal_path(path) for path in paths], file_format, schema, **FORMAT_OPTIONS[file_format])
 
 
+def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under a folder, at any depth, as rows of the `export_files` table."""
+    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup="true")
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "path AS object_key",
+        "modificationTime AS uploaded_at",
+        "try_validate_utf8(string(content)) AS csv_text",
+    )
+
+
 def dated_key(prefix: str, day: dt.date, folder: str | None = None, file_format: str = "csv") -> str:
     """The key `folder/prefix_YYYYMMDD.format`. It cannot lead out of the target that it is put under."""
     name = f"{prefix}_{day.isoformat().replace('-', '')}.{known_format(file_format)}"

@@ -26,6 +26,15 @@ class Files:
     def exists(self, address: str) -> bool:
         return self._system.exists(self._path(address))
 
+    def check_replaceable(self, address: str) -> None:
+        """Refuse to let a write replace a folder that holds anything but the part files of an earlier write."""
+        everything, parts = (
+            len(self._system.globStatus(self._path(f"{literal_path(address)}/{names}")) or ())
+            for names in ("*", "{part-,_SUCCESS,_temporary,.spark-staging-}*")
+        )
+        if parts < everything:
+            raise FileExistsError(f"{address} holds files that are no output of a job")
+
     def make_folder(self, address: str) -> None:
         self._system.mkdirs(self._path(address))
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trolleyline.sources.exports import write_export
 from trolleyline.sources.files import SOURCE_FOLDER, Files, literal_path
 
 RUN_PARTITIONS = ("retailer", "scrape_date")
@@ -53,11 +54,10 @@ class LakeTable:
         A rerun may find nothing where the last run found rows. Such partitions are emptied if the
         run's input is passed as `covering`, to say which partitions it answers for.
         """
-        if covering is not None and self.exists():
-            stored = self._scan(f"{SOURCE_FOLDER} AS folder").where(self._in_partitions_of(covering))
-            folders = stored.select(*self.partition_by, "folder").distinct()
-            for stale in folders.join(rows.select(*self.partition_by).distinct(), list(self.partition_by), "anti").collect():
-                self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(stale.folder)
+        if not self.partition_by:
+            Files(self.spark, self.path).check_replaceable(self.path)
+        elif covering is not None and self.exists():
+            self._empty_partitions_without(rows, covering)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return self
 
@@ -81,7 +81,7 @@ class LakeTable:
 
         if files.has_content(unfinished):
             finish()
-        merged_partitions(self).write.mode("overwrite").parquet(saved.path)
+        saved.replace(merged_partitions(self))
         files.write_text(unfinished, saved.path)
         finish()
 
@@ -99,6 +99,13 @@ class LakeTable:
         folder = F.concat_ws("/", *(name for name in self.partition_by if name in rows.columns))
         return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])
 
+    def _empty_partitions_without(self, rows: DataFrame, covering: DataFrame) -> None:
+        partition = list(self.partition_by)
+        stored = self._scan(f"{SOURCE_FOLDER} AS folder").where(self._in_partitions_of(covering))
+        stale = stored.select(*partition, "folder").distinct().join(rows.select(partition).distinct(), partition, "anti")
+        for (folder,) in stale.select("folder").collect():
+            write_export(self._no_rows().drop(*partition), folder, "parquet")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names)
         if not self.partition_by:

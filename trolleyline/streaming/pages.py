@@ -7,10 +7,10 @@ from trolleyline.functions import exprs
 from trolleyline.functions.dates import utc_date
 from trolleyline.operators.elements import PageColumn, read_pages
 from trolleyline.operators.intake import COUNT_TEXT, CRAWL, PAGE, only_requested, read_fetches, with_declared_count
+from trolleyline.operators.joins import join_totals
 from trolleyline.operators.records import FIELDS, assemble_records, with_record_count
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable
 from trolleyline.sources.specs import Specs
-from trolleyline.sources.tables import spread
 from trolleyline.streaming.batches import BatchLog, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
 
@@ -37,7 +37,7 @@ def load_pages(spark: SparkSession, landing: str, target: str, specs: Specs) ->
                       WHEN records = 0 THEN 'no_records' END AS problem"""
 
     def load(pages: DataFrame, batch_id: int) -> None:
-        fetches = materialize(read_fetches(spread(pages), specs, FIELDS))
+        fetches = materialize(read_fetches(pages, specs, FIELDS))
         unusable = with_record_count(fetches, specs).selectExpr("*", problem).where("problem IS NOT NULL")
         records = assemble_records(fetches, specs)
         concurrently(spark, lambda: lake.add(records, batch_id), lambda: errors.add(unusable, batch_id))
@@ -92,7 +92,7 @@ def crawl_progress(fetches: DataFrame, specs: Specs) -> DataFrame:
     )
     crawls = with_declared_count(pages.groupBy(*CRAWL).agg(F.expr("max(count_text) AS count_text")), specs)
     return (
-        pages.join(crawls.select(*CRAWL, "last_page"), CRAWL)
+        join_totals(pages, crawls.select(*CRAWL, "last_page"), CRAWL)
         .selectExpr("*", "if(page_no BETWEEN 1 AND last_page, landed_at, NULL) AS in_at")
         .groupBy(*CRAWL, "last_page")
         .agg(
@@ -128,7 +128,7 @@ def follow_crawls(spark: SparkSession, landing: str, target: str, specs: Specs,
     )
 
     def follow(pages: DataFrame, batch_id: int) -> None:
-        log.add(read_fetches(spread(pages), specs, COUNT_TEXT, first_pages_only=True), batch_id)
+        log.add(read_fetches(pages, specs, COUNT_TEXT, first_pages_only=True), batch_id)
         progress.replace(crawl_progress(only_requested(log.table.read_partitions_of(pages), specs, requested), specs))
 
     run_batches(landed(spark, landing, "listing_pages"), target, follow)
