@@ -49,14 +49,38 @@ WORDS = [
     "Oak", "Oak Farm", "OOakak", "M&S (UK)", "A+|B.", "Hill", "Tea", "tea", "Green", "Mint", "Café",
     "Cafe\N{COMBINING ACUTE ACCENT}", "🌶", "7Up", "３", '"Best"', "a,b", "back\\", "x\r\ny", "z\rz", "#1",
 ]
-NAMES = ["Green Tea", "Oak Green Tea", f" Green{NBSP} Tea\n", "tea green", "Mint", "Oak Mint 250g", "N/A", " N/A ", "", " "]
+NAMES = [
+    "Green Tea", "Oak Green Tea", f" Green{NBSP} Tea\n", "tea green", "Mint", "Oak Mint 250g", "N/A", " N/A ", "", " "
+]
 PRICES = [
     "£1.00", "£0.90", "£1.10", "1.29", "£2", "89p", "2 for £3", "0 for £3", "Now £1.50 each", "£1,299.00", "£0.00",
-    "-£1.00", "££1.00", f"£1.25{NBSP}", "\n £ 3.10\n", "£2.10/kg", "1,29", "1e2", "1e999", ".5", "5.", "NaN", "Infinity",
+    "-£1.00",
+    "££1.00",
+    f"£1.25{NBSP}",
+    "\n £ 3.10\n",
+    "£2.10/kg",
+    "1,29",
+    "1e2",
+    "1e999",
+    ".5",
+    "5.",
+    "NaN",
+    "Infinity",
     "1.0f", "0x10", "١٢", "N/A", "n/a", "Out of Stock", " Out of Stock ", "",
 ]
 WEIGHTS = [
-    "500g", "500g", "400g", "250 G", "0.5kg", "1.5L", "75cl", "2 litres", "6 x 330ml", "6×330ML", "1,000g", "4 per pack",
+    "500g",
+    "500g",
+    "400g",
+    "250 G",
+    "0.5kg",
+    "1.5L",
+    "75cl",
+    "2 litres",
+    "6 x 330ml",
+    "6×330ML",
+    "1,000g",
+    "4 per pack",
     "4pk", " Each ", "per kg", "x2", "0g", "70gé", "12 large", "1.2.5kg", "400g (£2.10 per 100g)", "N/A", "",
 ]
 
@@ -74,7 +98,8 @@ def listing(*tiles, count="1"):
 
 
 def fetch(page_id, retailer, html, category="tea", page_no=1, on=0):
-    return page_id, retailer, day(on), instant(on, minutes=page_id), f"https://x.example/en/{category}?page={page_no}", html
+    url = f"https://x.example/en/{category}?page={page_no}"
+    return page_id, retailer, day(on), instant(on, minutes=page_id), url, html
 
 
 def _name(draw):
@@ -84,9 +109,13 @@ def _name(draw):
 def _damaged(draw, html):
     damages = [
         ("</li>", ""), ("</span>", ""), ("title=", "alt="), ("title=", "title=x TITLE="), ("big price", "Price"),
-        ("p name", "name p"), ("p name", " p\n name"), ('<div class="size">', "<DIV CLASS=size>"), ("</a>", "</em><br></a>"),
+        ("p name", "name p"),
+        ("p name", " p\n name"),
+        ('<div class="size">', "<DIV CLASS=size>"),
+        ("</a>", "</em><br></a>"),
         ("<span", '<span class="price"/><span'), ("<span", '<!-- <span class="price">£9</span> --><span'),
-        ("</div>", '<script>"</div><li class=tile-x>"</script> &amp; 1 < 2</div>'), ("<a ", "<a data-x='a>b' href=/p/ hidden "),
+        ("</div>", '<script>"</div><li class=tile-x>"</script> &amp; 1 < 2</div>'),
+        ("<a ", "<a data-x='a>b' href=/p/ hidden "),
         ("tile-box", "tile-offer"),
     ]
     return html.replace(*draw.choice(damages), 1) if draw.random() < 0.2 else html
@@ -95,7 +124,10 @@ def _damaged(draw, html):
 def _html(draw):
     if draw.random() < 0.2:
         return draw.choice([None, None, None, "", "busy"])
-    facets = [f'<h6 class="facet-checkbox">{text}</h6>' for text in (" Oak (3) ", "Vegan (1)", "Te(2)a (1234567890)", "(4)", "Mint")]
+    facets = [
+        f'<h6 class="facet-checkbox">{text}</h6>'
+        for text in (" Oak (3) ", "Vegan (1)", "Te(2)a (1234567890)", "(4)", "Mint")
+    ]
     facets.append(f'<span class="align-left text-capitalize">{draw.choice([" Brand", " Brand", "Brand"])}</span>')
     tiles = [
         _damaged(draw, tile(draw.choice(NAMES), draw.choice(PRICES), draw.choice(WEIGHTS[: draw.choice([3, 99])])))
@@ -108,8 +140,19 @@ def _html(draw):
 
 def _url(draw):
     address = f"https://x.example/en/{draw.choice([*CATEGORIES, 'tea', 'tea', 'tea', 'unasked'])}"
-    endings = ["", "/all?perpage=3", "?page=0", "?page=x&page=2", "?page&page=2", "#?page=2", "?&page=02#top", "?page=1234567890"]
-    odd = [address + ending for ending in endings] + ["about:blank", "https://x.example/en", "https://x.example/en//a", address + "#a b"]
+    endings = [
+        "",
+        "/all?perpage=3",
+        "?page=0",
+        "?page=x&page=2",
+        "?page&page=2",
+        "#?page=2",
+        "?&page=02#top",
+        "?page=1234567890",
+    ]
+    odd = [address + ending for ending in endings] + [
+        "about:blank", "https://x.example/en", "https://x.example/en//a", address + "#a b"
+    ]
     return draw.choice(odd) if draw.random() < 0.3 else f"{address}?page={draw.randint(1, 7)}"
 
 
@@ -121,7 +164,11 @@ def _fetch(draw, page_id):
 
 
 def _csv(draw):
-    headers = ["product_name,price,weight,category", 'category,"price",product_name', "\N{BYTE ORDER MARK}price,product_name,category"]
+    headers = [
+        "product_name,price,weight,category",
+        'category,"price",product_name',
+        "\N{BYTE ORDER MARK}price,product_name,category",
+    ]
     header = draw.choice([*headers * 3, "product_name,price,price,category", "name,price,category", ""])
     fields = ["Tea", " Tea ", "", '""', '"a,b"', '"a""b"', '"a\r\n\nb"', '"a"b"c', 'a"b', "a\rb", "N/A", "£1", '""""']
     lines = [",".join(draw.choices(fields, k=draw.choice([0, 1, 3, 3, 3, 4, 4, 5]))) for _ in range(draw.randint(0, 8))]
@@ -136,7 +183,9 @@ def _sightings(draw):
             on = draw.choice([0, 0, 35, 70, 105, 366])
             for _ in range(draw.choice([1, 2, 6, 30])):
                 landed_at = instant(on + draw.choice([0] * 8 + [1, 14, 60]), microseconds=draw.choice([0, 0, 0, 1, -1]))
-                rows += [(len(rows) * 7919 % 10007, retailer, product_id, day(on), draw.choice(prices), landed_at)] * draw.choice([1, 1, 2])
+                rows += [
+                    (len(rows) * 7919 % 10007, retailer, product_id, day(on), draw.choice(prices), landed_at)
+                ] * draw.choice([1, 1, 2])
                 on += draw.choice([0, 1, 7, 7, 7, 14, 15, 28, 28, 42, 100])
     return rows
 
@@ -147,35 +196,80 @@ def awkward_tables(seed):
     def maybe(value):
         return None if draw.random() < 0.08 else value
 
-    keys = ["a/{}_20240101.csv", "{}_20240102.csv", "b/c/{}_x_20240229.csv", "{}_20230229.csv", "{}/_20240101.csv", "{}_20240101.CSV"]
+    keys = [
+        "a/{}_20240101.csv",
+        "{}_20240102.csv",
+        "b/c/{}_x_20240229.csv",
+        "{}_20230229.csv",
+        "{}/_20240101.csv",
+        "{}_20240101.CSV",
+    ]
     return {
         "retailer_specs": SPECS,
         "brand_names": [(brand,) for brand in BRANDS],
-        "requested_categories": [(shop, category) for shop in RETAILERS[:3] for category in (*CATEGORIES, "tea", "never")],
+        "requested_categories": [
+            (shop, category) for shop in RETAILERS[:3] for category in (*CATEGORIES, "tea", "never")
+        ],
         "listing_pages": [_fetch(draw, number) for number in range(400)],
         "pages": [
             (1, None, None),
-            (2, "u", "<nav><a href>x</a><nav></nav><a href='/a?b=1&amp;c'> A\n<b>B</nav><a>no</a><a href=c>C<h1>One <i>h</h1><h1>Two"),
+            (
+                2,
+                "u",
+                "<nav><a href>x</a><nav></nav><a href='/a?b=1&amp;c'> A\n<b>B</nav>"
+                "<a>no</a><a href=c>C<h1>One <i>h</h1><h1>Two",
+            ),
         ],
         "export_files": [
-            (number, f"{draw.randint(0, 9)}/" + draw.choice(keys[:3] * 3 + keys).format(draw.choice(RETAILERS)), instant(draw.randint(0, 1)), maybe(_csv(draw)))
+            (
+                number,
+                f"{draw.randint(0, 9)}/" + draw.choice(keys[:3] * 3 + keys).format(draw.choice(RETAILERS)),
+                instant(draw.randint(0, 1)),
+                maybe(_csv(draw)),
+            )
             for number in range(120)
         ],
         "raw_products": [
-            (number, draw.choice(RETAILERS), day(draw.choice([0, 1, 7])), instant(draw.randint(0, 1)), draw.choice([*CATEGORIES, ""]))
-            + (maybe(_name(draw)), maybe(draw.choice(PRICES[: draw.choice([4, 99])])), maybe(draw.choice(WEIGHTS[: draw.choice([2, 99])])))
+            (
+                number,
+                draw.choice(RETAILERS),
+                day(draw.choice([0, 1, 7])),
+                instant(draw.randint(0, 1)),
+                draw.choice([*CATEGORIES, ""]),
+            )
+            + (
+                maybe(_name(draw)),
+                maybe(draw.choice(PRICES[: draw.choice([4, 99])])),
+                maybe(draw.choice(WEIGHTS[: draw.choice([2, 99])])),
+            )
             for number in range(600)
         ],
         "product_catalog": [
-            (number, draw.choice(RETAILERS), draw.choice(CATEGORIES), maybe(_name(draw) if number > 70 else draw.choice(NAMES[:6])))
-            + (maybe(draw.choice(WEIGHTS[: 5 if number < 70 else 99])), maybe(draw.choice(["drinks", "pantry", "unknown"])))
+            (
+                number,
+                draw.choice(RETAILERS),
+                draw.choice(CATEGORIES),
+                maybe(_name(draw) if number > 70 else draw.choice(NAMES[:6])),
+            )
+            + (
+                maybe(draw.choice(WEIGHTS[: 5 if number < 70 else 99])),
+                maybe(draw.choice(["drinks", "pantry", "unknown"])),
+            )
             for number in range(3, 250)
         ],
         "price_history": _sightings(draw),
         "price_watches": [
-            (number, draw.randint(1, 3), draw.randint(0, 40), draw.choice([None, math.nan, 0.0, -1.0, 0.1, 0.5, math.inf]))
+            (
+                number,
+                draw.randint(1, 3),
+                draw.randint(0, 40),
+                draw.choice([None, math.nan, 0.0, -1.0, 0.1, 0.5, math.inf]),
+            )
             + (day(draw.choice([0, 70, 400])), draw.choice([None, day(70), day(500)]))
             for number in range(150)
         ],
-        "match_labels": [(number, draw.randint(0, 250), draw.randint(0, 250), draw.choice([True, False, None])) for number in range(90)],
+        "match_labels": [
+            (number, draw.randint(0, 250), draw.randint(0, 250), draw.choice([True, False, None]))
+            for number in range(90)
+        ],
     }

@@ -42,7 +42,11 @@ class Element:
         if not selector or self.tag != selector["tag"] or "class" not in self.attrs:
             return False
         classes, wanted = self.attrs["class"], selector["class_value"]
-        kinds = {"exact": classes.split() == wanted.split(), "token": wanted in classes.split(), "contains": wanted in classes}
+        kinds = {
+            "exact": classes.split() == wanted.split(),
+            "token": wanted in classes.split(),
+            "contains": wanted in classes,
+        }
         return kinds[selector["match_kind"]]
 
     def find(self, selector):
@@ -68,7 +72,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.count += 1
-        self.current.content.append(Element(self.count, tag, {name: value or "" for name, value in attrs}, self.current))
+        self.current.content.append(
+            Element(self.count, tag, {name: value or "" for name, value in attrs}, self.current)
+        )
 
     def handle_endtag(self, tag):
         self.current = next((element.parent for element in self.current.lineage() if element.tag == tag), self.current)
@@ -83,7 +89,8 @@ def address(url):
         return None, 1
     path, _, query = url.partition("#")[0].partition("?")
     pages = [parameter.partition("=")[2] for parameter in query.split("&") if parameter.partition("=")[0] == "page"]
-    return (path.split("/") + ["", ""])[4] or None, int(pages[0]) if pages and re.fullmatch("[0-9]{1,9}", pages[0]) else 1
+    page_no = int(pages[0]) if pages and re.fullmatch("[0-9]{1,9}", pages[0]) else 1
+    return (path.split("/") + ["", ""])[4] or None, page_no
 
 
 def small_number(digits):
@@ -190,7 +197,8 @@ class BruteForce:
                 crawl = (retailer, date, category)
                 last_page = self._declared[crawl].last_page if crawl in self._declared else 1
                 for page_no in range(1, last_page + 1):
-                    yield *crawl, page_no, last_page, self._specs[retailer]["url_template"].format(category=category, page=page_no)
+                    url = self._specs[retailer]["url_template"].format(category=category, page=page_no)
+                    yield *crawl, page_no, last_page, url
 
     def missing_pages(self):
         attempts = Counter((*page.crawl, page.page_no) for page in self._pages)
@@ -200,7 +208,11 @@ class BruteForce:
                 yield *row, "failed" if attempts[row[:4]] else "not_fetched", attempts[row[:4]]
 
     def all_retailers_to_lake(self):
-        return [(page.page_id, number, *page.crawl, *fields) for page in self._used for number, *fields in self._records(page)]
+        return [
+            (page.page_id, number, *page.crawl, *fields)
+            for page in self._used
+            for number, *fields in self._records(page)
+        ]
 
     def _records_of(self, retailer):
         return [row[:2] + row[3:] for row in self.all_retailers_to_lake() if row[2] == retailer]
@@ -216,9 +228,13 @@ class BruteForce:
 
     def facet_counts(self):
         for page in (page for page in self._used if page.retailer == "ashvane" and page.page_no == 1):
-            headings = page.root.find({"tag": "span", "match_kind": "exact", "class_value": "align-left text-capitalize"})
+            headings = page.root.find(
+                {"tag": "span", "match_kind": "exact", "class_value": "align-left text-capitalize"}
+            )
             markers = [heading.number for heading in headings if heading.text() == " Brand"]
-            facets = page.root.find({"tag": "h6", "match_kind": "token", "class_value": "facet-checkbox"}) if markers else []
+            facets = page.root.find(
+                {"tag": "h6", "match_kind": "token", "class_value": "facet-checkbox"}
+            ) if markers else []
             for number, facet in enumerate(facets, 1):
                 label = re.sub(r"\([0-9]+\)", "", facet.text())
                 kind = ("sub_category", label.strip()) if facet.number < markers[0] else ("brand", label.rstrip())
@@ -238,7 +254,9 @@ class BruteForce:
                 cut = max((len(brand) for brand in brands if rest.startswith(brand)), default=0)
                 kept, rest = (kept, rest[cut:]) if cut else (kept + rest[0], rest[1:])
             number = price.replace("£", "").strip()
-            price = float(number) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", number) else None
+            price = float(number) if re.fullmatch(
+                r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", number
+            ) else None
             price = None if price in (float("inf"), float("-inf")) else price
             quantity = next(map(float, re.findall("[0-9]+", weight)), None)
             unit = next(iter(re.findall(r"[a-zA-Z]+(?!\w)", weight)), None)
@@ -251,7 +269,9 @@ class BruteForce:
     def html_elements(self):
         for page in self._pages:
             for element in page.root.descendants() if page.root else []:
-                tiles = (above.number for above in element.lineage() if page.spec and above.matches(page.spec["tile_sel"]))
+                tiles = (
+                    above.number for above in element.lineage() if page.spec and above.matches(page.spec["tile_sel"])
+                )
                 yield (
                     page.page_id,
                     element.number,
@@ -267,14 +287,20 @@ class BruteForce:
     def selector_matches(self):
         for page in (page for page in self._pages if page.root and page.spec):
             for role in (role for role in ROLES if page.spec[f"{role}_sel"]):
-                values = [element.value(page.spec[f"{role}_sel"]) for element in page.root.find(page.spec[f"{role}_sel"])]
-                yield page.page_id, role, len(values), values.count(None), *((values[0], values[-1]) if values else (None, None))
+                values = [
+                    element.value(page.spec[f"{role}_sel"]) for element in page.root.find(page.spec[f"{role}_sel"])
+                ]
+                yield page.page_id, role, len(values), values.count(None), *(
+                    (values[0], values[-1]) if values else (None, None)
+                )
 
     def selector_coverage(self):
         found = defaultdict(list)
         for page in (page for page in self._pages if page.root and page.spec):
             for tile in page.root.find(page.spec["tile_sel"]):
-                nested = {element for inner in tile.find(page.spec["tile_sel"]) for element in (inner, *inner.descendants())}
+                nested = {
+                    element for inner in tile.find(page.spec["tile_sel"]) for element in (inner, *inner.descendants())
+                }
                 for role in (role for role in ROLES[1:4] if page.spec[f"{role}_sel"]):
                     selector = page.spec[f"{role}_sel"]
                     values = [element.value(selector) for element in tile.find(selector) if element not in nested]
@@ -295,7 +321,9 @@ class BruteForce:
         for crawl, said in self._declared.items():
             if not self._specs[crawl[0]]["paged"]:
                 scraped, named = len(records[crawl]), sum(row[5] != "N/A" for row in records[crawl])
-                full = None if said.defaulted else small_number(re.search("[0-9]+(,[0-9]{3})*", said.text)[0].replace(",", ""))
+                full = None if said.defaulted else small_number(
+                    re.search("[0-9]+(,[0-9]{3})*", said.text)[0].replace(",", "")
+                )
                 share = scraped / said.count if said.count else None
                 yield *crawl, scraped, named, said.count, share, full, named / full if full else None
 
@@ -324,10 +352,14 @@ class BruteForce:
 
     def layout_drift(self):
         shares, previous_dates = {}, {}
-        for run, pages in sorted(group((page for page in self._pages if page.root), lambda page: page.crawl[:2]).items()):
+        for run, pages in sorted(
+            group((page for page in self._pages if page.root), lambda page: page.crawl[:2]).items()
+        ):
             held = Counter()
             for page in pages:
-                held.update({(element.tag, tidy(element.attrs.get("class", ""))) for element in page.root.descendants()})
+                held.update(
+                    {(element.tag, tidy(element.attrs.get("class", ""))) for element in page.root.descendants()}
+                )
             shares[run] = {signature: count / len(pages) for signature, count in held.items() if signature[1]}
             before, previous_dates[run[0]] = previous_dates.get(run[0]), run[1]
             for signature in {*shares[run], *shares[run[0], before]} if before else ():
@@ -342,7 +374,8 @@ class BruteForce:
                 own = names[page.page_id]
                 for earlier in pages[:place] if len(own) >= 2 else ():
                     if 4 * (shared := len(own & names[earlier.page_id])) >= 3 * len(own):
-                        yield page.page_id, *page.crawl, page.page_no, earlier.page_id, earlier.page_no, len(own), shared
+                        original = earlier.page_id, earlier.page_no
+                        yield page.page_id, *page.crawl, page.page_no, *original, len(own), shared
                         break
 
     def daily_run_to_alerts(self):
@@ -392,14 +425,18 @@ class BruteForce:
     def stream_crawl_progress(self):
         for crawl, fetches in self._crawls.items():
             last_page = self._declared[crawl].last_page
-            landed = group((page for page in fetches if page.root and 1 <= page.page_no <= last_page), lambda page: page.page_no)
+            landed = group(
+                (page for page in fetches if page.root and 1 <= page.page_no <= last_page), lambda page: page.page_no
+            )
             completed_at = max((pages[0].fetched_at for pages in landed.values()), default=None)
             is_complete = len(landed) == last_page
             yield *crawl, last_page, len(landed), len(fetches), is_complete, completed_at if is_complete else None
 
     @cached_property
     def _uploads(self):
-        uploads = sorted(read_rows(self._data_dir, "export_files"), key=lambda row: (row["uploaded_at"], row["file_id"]))
+        uploads = sorted(
+            read_rows(self._data_dir, "export_files"), key=lambda row: (row["uploaded_at"], row["file_id"])
+        )
         newest, judged = {row["object_key"]: row for row in uploads}, []
         for row in uploads:
             name = re.fullmatch(r"(.+)_([0-9]{8})\.csv", row["object_key"].split("/")[-1])

@@ -105,7 +105,9 @@ def stopping_at(output: str, after_writing: bool = False) -> Iterator[None]:
 
 def _order(row: tuple) -> tuple:
     """Sorts by the exact values first, so that rounding cannot move a row."""
-    exact = [value.timestamp() if isinstance(value, dt.datetime) else value for value in row if not isinstance(value, float)]
+    exact = [
+        value.timestamp() if isinstance(value, dt.datetime) else value for value in row if not isinstance(value, float)
+    ]
     return str(exact), [f"{value:.6g}" for value in row if isinstance(value, float)]
 
 

@@ -26,11 +26,20 @@ def dictionary(spark, brands, **options):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (plain_price, {"£1.29": 1.29, f"££ -1e2{NBSP}\n": -100.0, ".5": 0.5, "89p": None, "1,299.00": None, "NaN": None}),
+        (
+            plain_price,
+            {"£1.29": 1.29, f"££ -1e2{NBSP}\n": -100.0, ".5": 0.5, "89p": None, "1,299.00": None, "NaN": None},
+        ),
         (plain_price, {"1.0f": None, "1_000": None, "1e999": None, "Out of Stock": None, "": None, None: None}),
-        (plain_unit, {"500g": "g", "1.5L": "L", "6x330ml": "ml", "x2": None, "per 100g": "per", "70gé": None, "N/A": "N"}),
+        (
+            plain_unit,
+            {"500g": "g", "1.5L": "L", "6x330ml": "ml", "x2": None, "per 100g": "per", "70gé": None, "N/A": "N"},
+        ),
         (plain_quantity, {"500g": 500.0, "1.5L": 1.0, "0.5kg": 0.0, "6x330ml": 6.0, "each": None, "３": None}),
-        (name_before_digits, {"Peas 500g": "Peas ", "7UP": None, "Tea ３": "Tea ", "½ Loaf\nCut": "½ Loaf\nCut", "": None}),
+        (
+            name_before_digits,
+            {"Peas 500g": "Peas ", "7UP": None, "Tea ３": "Tea ", "½ Loaf\nCut": "½ Loaf\nCut", "": None},
+        ),
         (trim, {f"{WHITE_SPACE}a  b{WHITE_SPACE}": "a  b", "\x1fa": "\x1fa", None: None}),
         (collapse, {f"{WHITE_SPACE}a{WHITE_SPACE}b{WHITE_SPACE}": "a b", NBSP: "", None: None}),
         (composed, {"Cafe\N{COMBINING ACUTE ACCENT}": "Café", "½ ﬁ 🌶": "½ ﬁ 🌶", None: ""}),
@@ -92,7 +101,9 @@ def test_strict_cleaning_names_the_bad_price(spark):
 
 def test_strict_job_quarantines_or_fails(spark, tables, target):
     prices = [("tea", "£1"), ("tea", None), ("jam", "£2"), ("jam", "Out of Stock")]
-    data_dir = tables(raw_products=[(n, "a", day(0), instant(), aisle, "Tea", price, "1g") for n, (aisle, price) in enumerate(prices)])
+    data_dir = tables(
+        raw_products=[(n, "a", day(0), instant(), aisle, "Tea", price, "1g") for n, (aisle, price) in enumerate(prices)]
+    )
     with pytest.raises(ValueError, match="Record 3 .*Out of Stock"):
         clean_products_strict(spark, data_dir, target, fail_on_bad_price=True)
     clean_products_strict(spark, data_dir, target)
@@ -102,9 +113,18 @@ def test_strict_job_quarantines_or_fails(spark, tables, target):
 
 def test_pack_prices(spark):
     cases = [
-        ("Now £1,299.50 EACH", "pounds", 1299.5), ("89P", "pence", 0.89), ("4 for £3", "multibuy", 0.75), ("£0", "pounds", 0.0),
-        ("£2/kg", "per_kg", None), ("out of stock", "out_of_stock", None), (" n/a", "missing", None), (None, "missing", None),
-        ("0 for £3", "unreadable", None), ("-£1.00", "unreadable", None), ("££1", "unreadable", None), ("1,29", "unreadable", None),
+        ("Now £1,299.50 EACH", "pounds", 1299.5),
+        ("89P", "pence", 0.89),
+        ("4 for £3", "multibuy", 0.75),
+        ("£0", "pounds", 0.0),
+        ("£2/kg", "per_kg", None),
+        ("out of stock", "out_of_stock", None),
+        (" n/a", "missing", None),
+        (None, "missing", None),
+        ("0 for £3", "unreadable", None),
+        ("-£1.00", "unreadable", None),
+        ("££1", "unreadable", None),
+        ("1,29", "unreadable", None),
     ]
     assert_same_rows(with_pack_price(frame(spark, "price string", [case[:1] for case in cases])), cases)
 
@@ -118,4 +138,6 @@ def test_pack_sizes(spark):
         ("Rice 1kg", "0g", None, None, None, None),
         ("12 large eggs", None, None, None, None, None),
     ]
-    assert_same_rows(with_pack_size(frame(spark, "product_name string, weight string", [case[:2] for case in cases])), cases)
+    assert_same_rows(
+        with_pack_size(frame(spark, "product_name string, weight string", [case[:2] for case in cases])), cases
+    )

@@ -9,12 +9,26 @@ from trolleyline.cli import build_parser, jobs, main
 def test_a_job_runs_with_its_options(spark, tables, target, monkeypatch):
     monkeypatch.setattr("trolleyline.cli.build_session", lambda: spark)
     data_dir = tables(price_history=[(on, "a", 1, day(on), price, instant()) for on, price in enumerate([1.0, 1.05])])
-    main(["price_change_alerts", "--data", data_dir, "--target", target, "--threshold", "0.01", "--result", f"{target}/result"])
+    main(
+        [
+            "price_change_alerts",
+            "--data",
+            data_dir,
+            "--target",
+            target,
+            "--threshold",
+            "0.01",
+            "--result",
+            f"{target}/result",
+        ]
+    )
     assert tuples(spark.read.parquet(f"{target}/result").select("direction")) == [("up",)]
 
 
 def test_a_job_offers_only_its_own_options():
-    assert build_parser().parse_args(["all_retailers_to_lake", "--data", "d", "--dates", "2024-01-01"]).dates == [day(0)]
+    assert build_parser().parse_args(
+        ["all_retailers_to_lake", "--data", "d", "--dates", "2024-01-01"]
+    ).dates == [day(0)]
     with pytest.raises(SystemExit):
         build_parser().parse_args(["clean_products", "--data", "d", "--dates", "2024-01-01"])
 

@@ -26,7 +26,9 @@ def test_csv_keeps_every_character(spark, target):
 
 
 def test_uploaded_csv_is_split_like_a_character_by_character_reader(spark):
-    texts = all_texts(['"', ",", "\n", "\r", "a"], 6) + ["\N{BYTE ORDER MARK}a\n\N{BYTE ORDER MARK}b", '"' + '""x' * 50_000 + '",b']
+    texts = all_texts(['"', ",", "\n", "\r", "a"], 6) + [
+        "\N{BYTE ORDER MARK}a\n\N{BYTE ORDER MARK}b", '"' + '""x' * 50_000 + '",b'
+    ]
     records = F.transform(csv_records("text"), lambda record: F.when(quotes_closed(record), csv_fields(record)))
     split = frame(spark, "text string", [(text,) for text in texts]).select("text", records)
     assert dict(tuples(split)) == {text: split_csv(text) for text in texts}
@@ -51,7 +53,9 @@ def test_a_later_snapshot_replaces_the_one_of_the_same_day(spark, target):
         location = save_snapshot(spark.range(count), Path(target).as_uri(), "shop", day=day(0))
     assert location == f"{Path(target).as_uri()}/shop_20240101.csv"
     assert csv_lines(f"{target}/shop_20240101.csv") == [["id"], ["0"]]
-    assert save_snapshot(spark.range(1), target, "shop") in {f"{target}/{dated_key('shop', on)}" for on in (started, dt.date.today())}
+    assert save_snapshot(spark.range(1), target, "shop") in {
+        f"{target}/{dated_key('shop', on)}" for on in (started, dt.date.today())
+    }
 
 
 def test_a_failed_write_fails_the_job(spark, target):
@@ -86,7 +90,9 @@ def test_exporting_again_after_a_rerun_replaces_the_keys(spark, tables, target):
     dated_snapshot_export(spark, tables(raw_products=first_run), target)
     rerun = [(9, "shop", day(0), instant(hours=1), "jam", 'B,\n"b"', "£2", None)]
     saved = dated_snapshot_export(spark, tables(raw_products=first_run + rerun), target)
-    assert_same_rows(saved, [(f"shop/raw/shop_20240101.{form}", "shop", day(0), form, 1, 1) for form in ("csv", "parquet")])
+    assert_same_rows(
+        saved, [(f"shop/raw/shop_20240101.{form}", "shop", day(0), form, 1, 1) for form in ("csv", "parquet")]
+    )
     assert csv_lines(f"{target}/shop/raw/shop_20240101.csv")[1:] == [['B,\n"b"', "£2", "", "jam"]]
 
 
@@ -102,11 +108,14 @@ def test_ingest_quarantines_with_reasons_and_a_rerun_adds_nothing(spark, tables,
     assert tuples(lake) == [(1, "shop", day(0), "A", "£1", None, "tea")]
     assert_same_rows(spark.read.parquet(f"{target}/bad_files").drop("object_key"), [(2, "bad_key"), (3, "bad_header")])
     assert_same_rows(
-        spark.read.parquet(f"{target}/bad_records"), [(1, 2, "field_count", "short"), (1, 3, "unclosed_quote", '£2,tea,"open')]
+        spark.read.parquet(f"{target}/bad_records"),
+        [(1, 2, "field_count", "short"), (1, 3, "unclosed_quote", '£2,tea,"open')],
     )
 
 
 def test_an_unreadable_newer_upload_takes_the_older_one_out_of_the_lake(spark, tables, target):
     upload = (1, "a/50%=x_20240101.csv", instant(), "price,category,product_name\n£1,tea,A")
     assert csv_exports_ingest(spark, tables(export_files=[upload]), target).count() == 1
-    assert csv_exports_ingest(spark, tables(export_files=[upload, (2, upload[1], instant(1), None)]), target).count() == 0
+    assert csv_exports_ingest(
+        spark, tables(export_files=[upload, (2, upload[1], instant(1), None)]), target
+    ).count() == 0

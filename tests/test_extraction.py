@@ -32,11 +32,15 @@ def test_an_address_made_from_a_template_reads_back(spark):
 
 def test_each_day_is_saved_as_dated_csv_and_a_rerun_replaces_only_its_day(spark, shop, target):
     other_days = [fetch(2, "ashvane", listing(tile(" Mint, fresh")), on=1), fetch(3, "ashvane", "busy", on=2)]
-    extraction.positional_pages_to_dated_csv(spark, shop(fetch(1, "ashvane", listing(tile("Old"))), *other_days), target)
+    extraction.positional_pages_to_dated_csv(
+        spark, shop(fetch(1, "ashvane", listing(tile("Old"))), *other_days), target
+    )
     untouched = data_files(f"{target}/ashvane/ashvane_20240102.csv")
 
     rerun = [fetch(4, "ashvane", listing(tile("New"))), fetch(5, "ashvane", listing(tile("Plum")), category="jam")]
-    extraction.positional_pages_to_dated_csv(spark, shop(*rerun, *other_days), target, categories=["tea"], dates=[day(0)])
+    extraction.positional_pages_to_dated_csv(
+        spark, shop(*rerun, *other_days), target, categories=["tea"], dates=[day(0)]
+    )
 
     assert csv_lines(f"{target}/ashvane/ashvane_20240101.csv") == [HEADER, ["New", "£1.00", "500g", "tea"]]
     assert csv_lines(f"{target}/ashvane/ashvane_20240102.csv") == [HEADER, [" Mint, fresh", "£1.00", "500g", "tea"]]
@@ -59,8 +63,12 @@ def test_a_whole_category_of_unclosed_tiles_on_one_page(spark, shop, target):
     tiles = [tile(f"Tea {number}").removesuffix("</li>") for number in range(1, 2401)]
     data_dir = shop(fetch(1, "corvelle", listing(*tiles, count="2,400 products")), fetch(2, "corvelle", None, "jam"))
     records = extraction.long_pages_to_csv(spark, data_dir, target)
-    assert_same_rows(records.select("record_no", "product_name"), [(number, f"Tea {number}") for number in range(1, 2401)])
-    completeness = spark.read.parquet(f"{target}/completeness").select("category", "scraped", "declared_count", "full_completeness")
+    assert_same_rows(
+        records.select("record_no", "product_name"), [(number, f"Tea {number}") for number in range(1, 2401)]
+    )
+    completeness = spark.read.parquet(f"{target}/completeness").select(
+        "category", "scraped", "declared_count", "full_completeness"
+    )
     assert_same_rows(completeness, [("tea", 2400, 2, 1.0), ("jam", 0, 1, None)])
 
 
@@ -69,7 +77,9 @@ def test_facet_lists_are_written_and_pages_without_a_marker_reported(spark, shop
         '<h6 class="facet-checkbox"> Herbal (2) </h6><span class="align-left text-capitalize"> Brand</span>'
         '<h6 class="facet-checkbox"> Oak (12) </h6><h6 class="facet-checkbox">Vegan (1)</h6>'
     )
-    extraction.facet_dictionary_build(spark, shop(fetch(1, "ashvane", panel), fetch(2, "ashvane", "busy", "jam")), target)
+    extraction.facet_dictionary_build(
+        spark, shop(fetch(1, "ashvane", panel), fetch(2, "ashvane", "busy", "jam")), target
+    )
     assert_same_rows(spark.read.parquet(f"{target}/brands"), [(" Oak",), ("Gianni's",)])
     assert tuples(spark.read.parquet(f"{target}/sub_categories")) == [("Herbal",)]
     assert tuples(spark.read.parquet(f"{target}/pages_without_marker").select("page_id")) == [(2,)]
@@ -89,9 +99,13 @@ def test_a_new_retailer_needs_only_a_spec_and_touches_only_its_partitions(spark,
     before = data_files(f"{target}/products")
     data_dir = shop(*pages, specs=[*SPECS, spec], requested=[("newshop", "tea")])
     lake = extraction.all_retailers_to_lake(spark, data_dir, target, retailers=["newshop"])
-    assert_same_rows(lake.select("retailer", *HEADER[:3]), [("ashvane", "A", "£1.00", "500g"), ("newshop", "Tea", "2", None)])
+    assert_same_rows(
+        lake.select("retailer", *HEADER[:3]), [("ashvane", "A", "£1.00", "500g"), ("newshop", "Tea", "2", None)]
+    )
     assert before < data_files(f"{target}/products")
-    assert tuples(spark.read.parquet(f"{target}/page_errors").select("page_id", "problem")) == [(2, "missing_attribute")]
+    assert tuples(
+        spark.read.parquet(f"{target}/page_errors").select("page_id", "problem")
+    ) == [(2, "missing_attribute")]
 
 
 def test_a_rerun_that_finds_nothing_empties_its_partitions(spark, shop, target):
@@ -103,7 +117,17 @@ def test_a_rerun_that_finds_nothing_empties_its_partitions(spark, shop, target):
 
 
 def test_all_faults_of_the_specs_are_reported_together(spark):
-    faulty = ("shop", "https://s.example/{category}", "tile", True, "guess", "skip", None, selector("a", "like", "x"), *SPECS[0][8:])
+    faulty = (
+        "shop",
+        "https://s.example/{category}",
+        "tile",
+        True,
+        "guess",
+        "skip",
+        None,
+        selector("a", "like", "x"),
+        *SPECS[0][8:],
+    )
     with pytest.raises(ValueError, match=r"count_rule must.*lacks \{page\}.*tile_sel is missing.*name_sel.match_kind"):
         Specs.from_table(frame(spark, "retailer_specs", [faulty]))
 
@@ -115,19 +139,25 @@ def test_a_broken_category_fails_or_is_skipped_by_the_retailers_rule(spark, shop
         for broken in (0, 1)
     ]
     runs = extraction.category_error_policy(spark, shop(*pages), target)
-    assert_same_rows(runs.select("retailer", "status", "published"), [("brackmoor", "failed", 0), ("corvelle", "partial", 1)])
+    assert_same_rows(
+        runs.select("retailer", "status", "published"), [("brackmoor", "failed", 0), ("corvelle", "partial", 1)]
+    )
     assert tuples(spark.read.parquet(f"{target}/products").select("retailer")) == [("corvelle",)]
     assert tuples(spark.read.parquet(f"{target}/broken_categories").select("category")) == [("jam",)] * 2
 
 
 def test_quarantined_pages_keep_their_html(spark, shop, target):
-    page_checks.page_errors(spark, shop(fetch(1, "corvelle", tile("A")), fetch(2, "corvelle", listing(tile("A")), "jam")), target)
+    page_checks.page_errors(
+        spark, shop(fetch(1, "corvelle", tile("A")), fetch(2, "corvelle", listing(tile("A")), "jam")), target
+    )
     assert tuples(spark.read.parquet(f"{target}/quarantine").select("problem", "html")) == [("cut_short", tile("A"))]
 
 
 def test_a_huge_page_count_is_planned_in_full(spark, shop):
     last_page = 2 * PAGES_PER_BLOCK + 1
-    plan = crawls.crawl_url_plan(spark, shop(fetch(1, "ashvane", listing(count=last_page)), requested=[("ashvane", "tea")]))
+    plan = crawls.crawl_url_plan(
+        spark, shop(fetch(1, "ashvane", listing(count=last_page)), requested=[("ashvane", "tea")])
+    )
     assert tuples(plan.selectExpr("count(*)", "count(DISTINCT url)", "max(page_no)")) == [(last_page,) * 3]
 
 
@@ -146,7 +176,9 @@ def test_selectors_are_proposed_for_a_shop_without_a_spec(spark, shop):
         f'<b class="pay" data-gbp="{number}.50">Add to basket</b><u class="net">{number}00g</u></div>'
         for number in range(1, 9)
     )
-    proposals = page_checks.selector_induction(spark, shop(fetch(1, "newshop", f'<main class="grid">{"".join(boxes)}</main>')))
+    proposals = page_checks.selector_induction(
+        spark, shop(fetch(1, "newshop", f'<main class="grid">{"".join(boxes)}</main>'))
+    )
     assert_same_rows(
         proposals.select("selector", "tag", "match_kind", "class_value", "attr_name", "hits", "spec_agreement"),
         [

@@ -26,7 +26,9 @@ def sightings(spark, *days_and_prices, landed=0):
 
 def test_a_run_replaces_its_own_partition_unless_a_later_run_is_there(spark, target):
     def load(*records):
-        return sorted(tuples(lake.load_runs(frame(spark, "raw_products", records), target).select("record_id", "retailer")))
+        return sorted(
+            tuples(lake.load_runs(frame(spark, "raw_products", records), target).select("record_id", "retailer"))
+        )
 
     load(record(1, "007"), record(2, "007", category="jam"), record(3, ""))
     others = data_files(target) - data_files(f"{target}/products/retailer=007")
@@ -41,12 +43,16 @@ def test_late_sightings_update_their_day_and_leave_other_months_alone(spark, tar
     for _ in range(2):
         table = lake.merge_sightings(sightings(spark, (0, 1.0), (0, 1.0), (1, None), landed=50), target)
     assert_same_rows(
-        table.drop("retailer", "product_id"), [(day(0), 1.0, 2.0, 2, 2), (day(1), None, None, 1, 1), (day(40), 2.0, 2.0, 1, 0)]
+        table.drop("retailer", "product_id"),
+        [(day(0), 1.0, 2.0, 2, 2), (day(1), None, None, 1, 1), (day(40), 2.0, 2.0, 1, 0)],
     )
     assert february and february < data_files(f"{target}/daily_prices")
 
 
-@pytest.mark.parametrize(("merge", "name"), [(lake.merge_sightings, "late_sightings_merge"), (lake.merge_price_periods, "price_periods_merge")])
+@pytest.mark.parametrize(
+    ("merge", "name"),
+    [(lake.merge_sightings, "late_sightings_merge"), (lake.merge_price_periods, "price_periods_merge")],
+)
 def test_merging_again_with_other_increments_leaves_no_trace(spark, awkward_dir, target, merge, name):
     everything = read_table(spark, awkward_dir, "price_history")
     merge(in_increments(everything, "landed_at", 2)[0], target)
@@ -55,7 +61,9 @@ def test_merging_again_with_other_increments_leaves_no_trace(spark, awkward_dir,
 
 def test_late_prices_join_and_split_periods(spark, target):
     def merge(*days_and_prices):
-        return lake.merge_price_periods(sightings(spark, *days_and_prices), target).select("valid_from", "valid_to", "priced_days")
+        return lake.merge_price_periods(
+            sightings(spark, *days_and_prices), target
+        ).select("valid_from", "valid_to", "priced_days")
 
     assert merge((0, 1.0), (100, 2.0), (200, 1.0)).count() == 3
     assert tuples(merge((100, 1.0))) == [(day(0), None, 3)]
@@ -81,10 +89,16 @@ def test_a_merge_that_stopped_while_replacing_is_finished_by_the_next(spark, tar
 
 
 def test_catalog_upsert_gives_lasting_ids(spark, tables, target):
-    catalog = [(7, "a", "tea", " Green  Tea", None, "drinks"), (8, "a", "jam", "Green Tea", None, None), (9, "a", "tea", None, None, None)]
+    catalog = [
+        (7, "a", "tea", " Green  Tea", None, "drinks"),
+        (8, "a", "jam", "Green Tea", None, None),
+        (9, "a", "tea", None, None, None),
+    ]
     records = [
         record(1, hour=1, category="jam", name="Green Tea\n"), record(2, name="Green Tea"), record(3, name=" N/A"),
-        record(4, name="Green Tea ", weight=" 1  kg"), record(5, "b", name="Green Tea"), record(6, "b", category="jam", name="Green Tea"),
+        record(4, name="Green Tea ", weight=" 1  kg"),
+        record(5, "b", name="Green Tea"),
+        record(6, "b", category="jam", name="Green Tea"),
     ]
     merged = tuples(lake.catalog_upsert(spark, tables(product_catalog=catalog, raw_products=records), target))
     assert_same_rows(
@@ -99,7 +113,11 @@ def test_catalog_upsert_gives_lasting_ids(spark, tables, target):
     )
     assert tuples(spark.read.parquet(f"{target}/set_aside").select("record_id")) == [(3,)]
 
-    again = tuples(lake.catalog_upsert(spark, tables(product_catalog=catalog, raw_products=[*records, record(7, name="New")]), target))
+    again = tuples(
+        lake.catalog_upsert(
+            spark, tables(product_catalog=catalog, raw_products=[*records, record(7, name="New")]), target
+        )
+    )
     assert [row[4] for row in again if row[-1] != "unchanged"] == ["New"]
     assert {row[:1] + row[2:7] for row in merged} < {row[:1] + row[2:7] for row in again}
     assert len({row[0] for row in again}) == 6
@@ -114,7 +132,9 @@ def test_new_ids_are_unique_and_unused(spark, taken):
 
 
 def test_daily_runs_with_a_stop_give_the_same_alerts_as_one_run(spark, awkward_dir, target):
-    assert {row.scrape_date for row in daily_run_to_alerts(spark, awkward_dir, target, until=day(900)).collect()} == {day(900)}
+    assert {
+        row.scrape_date for row in daily_run_to_alerts(spark, awkward_dir, target, until=day(900)).collect()
+    } == {day(900)}
     with stopping_at("/outbox"):
         daily_run_to_alerts(spark, awkward_dir, target)
     assert_same_rows(daily_run_to_alerts(spark, awkward_dir, target), BruteForce(awkward_dir).daily_run_to_alerts())
@@ -124,7 +144,9 @@ def test_daily_runs_with_a_stop_give_the_same_alerts_as_one_run(spark, awkward_d
     assert data_files(target) == written
     prices = spark.read.parquet(f"{target}/daily_prices").drop("price")
     assert prices.count() == prices.distinct().count()
-    assert_same_rows(spark.read.parquet(f"{target}/set_aside").select("reason").distinct(), [("unmatched",), ("unpriced",)])
+    assert_same_rows(
+        spark.read.parquet(f"{target}/set_aside").select("reason").distinct(), [("unmatched",), ("unpriced",)]
+    )
 
 
 def test_notifications_enter_the_outbox_once(spark, tables, target):
@@ -136,7 +158,9 @@ def test_notifications_enter_the_outbox_once(spark, tables, target):
 
 
 def test_alert_threshold_is_a_parameter(spark, tables, target):
-    data_dir = tables(price_history=[(on, "a", 1, day(on), price, instant(on)) for on, price in enumerate([1.0, 0.9, None, 1.8])])
+    data_dir = tables(
+        price_history=[(on, "a", 1, day(on), price, instant(on)) for on, price in enumerate([1.0, 0.9, None, 1.8])]
+    )
     assert history.price_change_alerts(spark, data_dir, target).count() == 2
     history.price_change_alerts(spark, data_dir, target, threshold=0.5)
     assert tuples(spark.read.parquet(f"{target}/alerts")) == [("a", 1, day(3), 1.8, day(1), 0.9, 1.0, "up")]
@@ -144,5 +168,7 @@ def test_alert_threshold_is_a_parameter(spark, tables, target):
 
 def test_the_cube_can_be_read_in_sql(spark, tables, target):
     dashboard_price_cube(spark, tables(price_history=[(on, "a", 1, day(on), 2.0, instant()) for on in (0, 40)]), target)
-    total = spark.sql("SELECT products, product_days FROM price_cube WHERE concat_ws('', retailer, department, month_start) = ''")
+    total = spark.sql(
+        "SELECT products, product_days FROM price_cube WHERE concat_ws('', retailer, department, month_start) = ''"
+    )
     assert tuples(total) == [(1, 2)]

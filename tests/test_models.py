@@ -35,7 +35,9 @@ def test_price_forecast_beats_the_last_price(spark, data_dir, sample_dir, target
     steps, cutoff = price_steps(data_dir)
     last = {row[:2]: row[3] for row in steps if row[2] <= cutoff}
     result = tuples(learning.next_price_model(spark, data_dir, target))
-    assert_same_rows([row[:5] for row in result], [(*row[:4], last[row[:2]]) for row in steps if row[2] > cutoff and row[:2] in last])
+    assert_same_rows(
+        [row[:5] for row in result], [(*row[:4], last[row[:2]]) for row in steps if row[2] > cutoff and row[:2] in last]
+    )
     actual, last_price, predicted = np.log([row[3:] for row in result]).T
     model_loss, naive_loss = (np.minimum((forecast - actual) ** 2, 1).mean() for forecast in (predicted, last_price))
     assert np.isfinite(predicted).all()
@@ -46,7 +48,9 @@ def test_price_forecast_beats_the_last_price(spark, data_dir, sample_dir, target
 def test_price_changes_are_ranked_well(spark, data_dir, sample_dir, target):
     steps, cutoff = price_steps(data_dir)
     result = tuples(learning.price_change_model(spark, data_dir, target))
-    assert_same_rows([row[:4] for row in result], [(*row[:3], row[3] != row[5]) for row in steps if row[2] > cutoff and row[4]])
+    assert_same_rows(
+        [row[:4] for row in result], [(*row[:3], row[3] != row[5]) for row in steps if row[2] > cutoff and row[4]]
+    )
     assert all(0 <= row[4] <= 1 for row in result)
     area = exact_area_under_curve([row[3:] for row in result])
     assert reported(target)["area_under_curve"] == pytest.approx(area, abs=1e-3)
@@ -69,7 +73,12 @@ def test_predictions_do_not_depend_on_the_prices_that_they_predict(spark, tables
 def test_shelf_prices_are_explained_by_descriptions(spark, data_dir, sample_dir, target):
     listed = {row["product_id"] for row in read_rows(data_dir, "product_catalog")}
     typical = [
-        (product_id, float(np.median([min(row[3] for row in same_day) for same_day in group(rows, lambda row: row[2]).values()])))
+        (
+            product_id,
+            float(
+                np.median([min(row[3] for row in same_day) for same_day in group(rows, lambda row: row[2]).values()])
+            ),
+        )
         for product_id, rows in group(price_steps(data_dir)[0], lambda row: row[1]).items()
         if product_id in listed
     ]
@@ -100,7 +109,9 @@ def test_departments_are_learnt_from_descriptions(spark, data_dir, sample_dir, t
 
 def test_a_label_cannot_be_learnt_from_its_own_row(spark, tables):
     catalog = [(n, "a", "tea", "x" * (n + 1), None, f"department {n}") for n in range(12)]
-    assert learning.department_model(spark, tables(product_catalog=catalog)).where("department = predicted_department").isEmpty()
+    assert learning.department_model(
+        spark, tables(product_catalog=catalog)
+    ).where("department = predicted_department").isEmpty()
 
 
 @pytest.mark.parametrize("department", [None, "drinks"])
@@ -112,7 +123,11 @@ def test_departments_with_at_most_one_label(spark, tables, department):
 
 def test_matches_are_learnt_and_a_pair_has_one_score(spark, data_dir, sample_dir, target):
     listed = {row["product_id"] for row in read_rows(data_dir, "product_catalog")}
-    labels = [tuple(row.values()) for row in read_rows(data_dir, "match_labels") if {row["left_id"], row["right_id"]} <= listed]
+    labels = [
+        tuple(row.values())
+        for row in read_rows(data_dir, "match_labels")
+        if {row["left_id"], row["right_id"]} <= listed
+    ]
     result = tuples(learning.product_match_model(spark, data_dir, target))
     assert_same_rows([row[:4] for row in result], labels)
     assert all(0 <= row[4] <= 1 for row in result)
@@ -122,12 +137,19 @@ def test_matches_are_learnt_and_a_pair_has_one_score(spark, data_dir, sample_dir
 
 
 def test_every_product_is_in_the_segment_with_the_nearest_centre(spark, data_dir, target):
-    seen = Counter(key[:2] for key in {(row["retailer"], row["product_id"], row["scrape_date"]) for row in read_rows(data_dir, "price_history")})
+    seen = Counter(
+        key[:2]
+        for key in {
+            (row["retailer"], row["product_id"], row["scrape_date"]) for row in read_rows(data_dir, "price_history")
+        }
+    )
     expected = []
     for product, rows in group(price_steps(data_dir)[0], lambda row: row[:2]).items():
         if len(prices := np.array([row[3] for row in rows])) >= 8:
             discounted = np.round(prices / np.median(prices), 6) <= 0.9
-            expected.append((*product, np.mean(np.diff(prices) != 0), discounted.mean(), 1 - len(prices) / seen[product]))
+            expected.append(
+                (*product, np.mean(np.diff(prices) != 0), discounted.mean(), 1 - len(prices) / seen[product])
+            )
     result = tuples(learning.pricing_style_clusters(spark, data_dir, target))
     assert_same_rows([row[:5] for row in result], expected)
 
@@ -136,7 +158,9 @@ def test_every_product_is_in_the_segment_with_the_nearest_centre(spark, data_dir
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert (distances[np.arange(len(points)), segments] <= distances.min(axis=1) + 0.01).all()
-    assert_same_rows(spark.read.parquet(f"{target}/centres"), [(n, int(sum(segments == n)), *centres[n]) for n in range(4)])
+    assert_same_rows(
+        spark.read.parquet(f"{target}/centres"), [(n, int(sum(segments == n)), *centres[n]) for n in range(4)]
+    )
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])

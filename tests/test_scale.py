@@ -33,7 +33,10 @@ def test_a_sliced_join_equals_the_plain_one_and_spreads_a_hot_key(spark):
     left = spark.range(90).selectExpr("if(id < 60, 0, id % 7) AS key", "id AS left_id", "id % 3 AS shop")
     right = left.toDF("key", "right_id", "rival")
     sliced = sliced_join(left, right, ["key"], "right_id", ["rival"], "rival != shop", rows_per_slice=4)
-    assert_same_rows(sliced.select("left_id", "right_id"), left.join(right, "key").where("rival != shop").select("left_id", "right_id"))
+    assert_same_rows(
+        sliced.select("left_id", "right_id"),
+        left.join(right, "key").where("rival != shop").select("left_id", "right_id"),
+    )
     assert sliced.selectExpr("key", "spark_partition_id()").distinct().where("key = 0").count() > 1
 
 
@@ -76,8 +79,15 @@ def test_prefix_filtering_misses_no_pair_of_any_length(spark, threshold):
     for size in (1, 2, 3, 4, 7, 10, MAX_PAIRED_WORDS - 2, MAX_PAIRED_WORDS + 3, 2 * MAX_PAIRED_WORDS):
         base = draw.sample(range(90), size)
         for _ in range(25):
-            sets.append({*draw.sample(base, size - draw.randint(0, size // 3)), *draw.sample(range(90), draw.randint(0, 1 + size // 5))})
-    catalog = [(n, f"shop {n % 3}", "tea", " ".join(f"w{word}" for word in words), None, None) for n, words in enumerate(sets)]
+            sets.append(
+                {
+                    *draw.sample(base, size - draw.randint(0, size // 3)),
+                    *draw.sample(range(90), draw.randint(0, 1 + size // 5)),
+                }
+            )
+    catalog = [
+        (n, f"shop {n % 3}", "tea", " ".join(f"w{word}" for word in words), None, None) for n, words in enumerate(sets)
+    ]
     expected = [
         (i, j, len(a & b), len(a & b) / len(a | b))
         for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
@@ -87,7 +97,9 @@ def test_prefix_filtering_misses_no_pair_of_any_length(spark, threshold):
 
 
 def test_a_name_copied_all_over_the_catalog_is_clustered_without_its_pairs(spark):
-    catalog = spark.range(60_000).selectExpr("id AS product_id", "string(id % 5) AS retailer", "'Tea' AS product_name", "'1g' AS weight")
+    catalog = spark.range(60_000).selectExpr(
+        "id AS product_id", "string(id % 5) AS retailer", "'Tea' AS product_name", "'1g' AS weight"
+    )
     clusters = match_clusters(catalog, frame(spark, "match_labels", []))
     assert tuples(clusters.groupBy("cluster_id", "cluster_size", "retailers").count()) == [(0, 60_000, 5, 60_000)]
 
@@ -96,8 +108,14 @@ def test_a_name_copied_all_over_the_catalog_is_clustered_without_its_pairs(spark
 def test_widespread_goods_do_not_change_the_closest_categories(spark, tables, widespread):
     draw = random.Random(6)
     names = ["x" * int(draw.paretovariate(0.5) % 40 + 1) for _ in range(250)]
-    data_dir = tables(product_catalog=[(n, draw.choice("abc"), f"c{draw.randint(0, 20)}", name, "1g", None) for n, name in enumerate(names)])
-    keys = goods_keys(read_table(spark, data_dir, "product_catalog"), BrandDictionary(read_table(spark, data_dir, "brand_names")))
+    data_dir = tables(
+        product_catalog=[
+            (n, draw.choice("abc"), f"c{draw.randint(0, 20)}", name, "1g", None) for n, name in enumerate(names)
+        ]
+    )
+    keys = goods_keys(
+        read_table(spark, data_dir, "product_catalog"), BrandDictionary(read_table(spark, data_dir, "brand_names"))
+    )
     assert_same_rows(closest_categories(keys, widespread), run_sql(data_dir, statements.statement("category_mapping")))
 
 
@@ -131,7 +149,9 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, sample_dir, plan_of):
 
 
 def test_the_weekly_report_prunes_partitions(spark, awkward_dir, target, plan_of):
-    assert re.search(r"PartitionFilters: .*scrape_date.* >= 2024-01-02", plan_of(lake.lake_sql_report(spark, awkward_dir, target)))
+    assert re.search(
+        r"PartitionFilters: .*scrape_date.* >= 2024-01-02", plan_of(lake.lake_sql_report(spark, awkward_dir, target))
+    )
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

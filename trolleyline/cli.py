@@ -58,7 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="new folder to write the result to as Parquet; otherwise some is shown")
         for parameter in inspect.signature(job).parameters:
             if parameter in OPTIONS:
-                command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[parameter])
+                command.add_argument(
+                    f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[parameter]
+                )
     return parser
 
 

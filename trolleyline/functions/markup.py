@@ -107,7 +107,9 @@ class Page:
         text = self._attribute_texts[node]
         if text not in self._attributes:
             found = _ATTRIBUTE.findall(text)
-            self._attributes[text] = {name.lower(): decode(double or single or bare) for name, double, single, bare in found}
+            self._attributes[text] = {
+                name.lower(): decode(double or single or bare) for name, double, single, bare in found
+            }
         return self._attributes[text]
 
     def text(self, node: int) -> str:

@@ -22,6 +22,21 @@ HASHED_WORDS = 2**15
 MAX_DEPARTMENTS = 2_000
 
 
+def _shared(column: str) -> str:
+    return f"size(array_intersect(a.{column}, b.{column}))"
+
+
+# Each feature is the same with the products `a` and `b` swapped. Where it is undefined it counts as 0.
+MATCH_FEATURES = {
+    "shared_words": f"try_divide({_shared('words')}, size(array_union(a.words, b.words)))",
+    "shared_trigrams": f"try_divide({_shared('trigrams')}, size(array_union(a.trigrams, b.trigrams)))",
+    "contained_trigrams": f"try_divide({_shared('trigrams')}, least(size(a.trigrams), size(b.trigrams)))",
+    "same_size": "int(a.quantity = b.quantity AND a.base_unit = b.base_unit)",
+    "other_size": "int(a.quantity != b.quantity OR a.base_unit != b.base_unit)",
+    "nameless": "int(least(size(a.words), size(b.words)) = 0)",
+}
+
+
 def describe(catalog: DataFrame) -> DataFrame:
     """Add the pack size, and the `words` of the name without it."""
     unsized_name = F.regexp_replace(F.expr("coalesce(product_name, '')"), SIZE, " ")
@@ -29,33 +44,41 @@ def describe(catalog: DataFrame) -> DataFrame:
 
 
 def price_inputs(catalog: DataFrame) -> DataFrame:
-    """What the shelf price model reads: `terms` from every text column, and the log quantity per base unit."""
-    terms = """concat(words, transform(aisle_words, word -> 'aisle:' || word), transform(size_words, word -> 'size:' || word),
+    """What the shelf price model reads: `terms` from every text column, and the log quantity per base unit.
+
+    Where no size could be read, words with digits, such as "x6", stand in for it.
+    """
+    unread = F.expr("if(quantity IS NULL, concat_ws(' ', product_name, weight), '')")
+    terms = """concat(words,
+                      transform(aisle_words, word -> 'aisle:' || word),
+                      transform(size_words, word -> 'size:' || word),
                       array_compact(array('shop:' || retailer, 'department:' || department, 'unit:' || base_unit)))"""
     return (
         describe(catalog)
-        .withColumn("aisle_words", word_set("category", r"\p{L}+"))
-        .withColumn("size_words", word_set(F.expr("if(quantity IS NULL, concat_ws(' ', product_name, weight), '')"), r"\w*\d\w*"))
+        .withColumns({"aisle_words": word_set("category", r"\p{L}+"), "size_words": word_set(unread, r"\b\w*\d\w*")})
         .selectExpr(
             *catalog.columns,
             f"{terms} AS terms",
-            *(f"if(base_unit = '{unit}', ln(quantity), 0) AS log_{unit}" for unit in BASE_UNITS),
+            *(f"if(base_unit = '{unit}', least(ln(quantity), 20), 0) AS log_{unit}" for unit in BASE_UNITS),
         )
     )
 
 
-def train_shelf_price_model(sightings: DataFrame, catalog: DataFrame) -> Trained:
-    """A ridge regression of each product's log median price on its description; apply it to `price_inputs`."""
-    typical = (
+def typical_prices(sightings: DataFrame) -> DataFrame:
+    """Each product_id's `typical_price`: the median over its days of the day's lowest price."""
+    return (
         sightings.where(IS_PRICED)
         .groupBy("product_id", "scrape_date")
         .agg(F.expr("min(price) AS price"))
         .groupBy("product_id")
         .agg(F.expr("median(price) AS typical_price"))
     )
-    products = materialize(
-        price_inputs(catalog).join(typical, "product_id").selectExpr("*", "ln(typical_price) AS label", fold_of("product_id"))
-    )
+
+
+def train_shelf_price_model(sightings: DataFrame, catalog: DataFrame) -> Trained:
+    """A ridge regression of each product's log median price on its description; apply it to `price_inputs`."""
+    products = price_inputs(catalog).join(typical_prices(sightings), "product_id")
+    products = materialize(products.selectExpr("*", "ln(typical_price) AS label", fold_of("product_id")))
     counts = products.selectExpr("explode(terms) AS term").groupBy("term").count()
     vocabulary = [term for term, _ in counts.orderBy(F.desc("count"), "term").take(PRICE_TERMS)]
     sizes = [f"log_{unit}" for unit in BASE_UNITS]
@@ -82,12 +105,17 @@ def train_shelf_price_model(sightings: DataFrame, catalog: DataFrame) -> Trained
 
 def department_inputs(catalog: DataFrame) -> DataFrame:
     """What the department model reads: the `terms` of the name and the kind of unit in the size."""
-    return describe(catalog).selectExpr(*catalog.columns, "array_append(words, concat_ws(':', 'unit', base_unit)) AS terms")
+    terms = "array_append(words, concat_ws(':', 'unit', base_unit)) AS terms"
+    return describe(catalog).selectExpr(*catalog.columns, terms)
 
 
 def train_department_model(catalog: DataFrame) -> Trained | None:
-    """A naive Bayes model of the department, to apply to `department_inputs`; none without any label."""
-    departments = sorted(name for (name,) in catalog.select("department").dropna().distinct().take(MAX_DEPARTMENTS + 1))
+    """A naive Bayes model of the department, to apply to `department_inputs`; none without any label.
+
+    Products with the same terms share a fold, so a copy of a listing cannot give its label away.
+    """
+    labels = catalog.select("department").dropna().distinct()
+    departments = sorted(name for (name,) in labels.take(MAX_DEPARTMENTS + 1))
     if len(departments) > MAX_DEPARTMENTS:
         raise ValueError(f"Over {MAX_DEPARTMENTS} different departments: the column does not hold a set of labels")
     if not departments:
@@ -105,24 +133,9 @@ def train_department_model(catalog: DataFrame) -> Trained | None:
         return PipelineModel([NaiveBayes(smoothing=0.02).fit(training), namer])
 
     model, predictions = cross_fit(hashing.transform(products), fit)
-    predictions = predictions.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
-    return Trained(after([hashing], model), predictions.select("product_id", "department", "predicted_department", "confidence"))
-
-
-def _jaccard(column: str) -> str:
-    return f"coalesce(try_divide(size(array_intersect(a.{column}, b.{column})), size(array_union(a.{column}, b.{column}))), 0)"
-
-
-# Each feature is the same with the products `a` and `b` swapped.
-MATCH_FEATURES = {
-    "shared_words": _jaccard("words"),
-    "shared_trigrams": _jaccard("trigrams"),
-    "contained_trigrams": """coalesce(try_divide(size(array_intersect(a.trigrams, b.trigrams)),
-                                                 least(size(a.trigrams), size(b.trigrams))), 0)""",
-    "same_size": "coalesce(int(a.quantity = b.quantity AND a.base_unit = b.base_unit), 0)",
-    "other_size": "coalesce(int(a.quantity != b.quantity OR a.base_unit != b.base_unit), 0)",
-    "nameless": "int(least(size(a.words), size(b.words)) = 0)",
-}
+    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    placed = predictions.select("product_id", "department", "predicted_department", confidence)
+    return Trained(after([hashing], model), placed)
 
 
 def match_inputs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -135,7 +148,7 @@ def match_inputs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         pairs.join(products.toDF("left_id", "a"), "left_id")
         .join(products.toDF("right_id", "b"), "right_id")
-        .selectExpr(*pairs.columns, *(f"{expression} AS {name}" for name, expression in MATCH_FEATURES.items()))
+        .selectExpr(*pairs.columns, *(f"coalesce({sql}, 0) AS {name}" for name, sql in MATCH_FEATURES.items()))
     )
 
 

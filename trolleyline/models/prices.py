@@ -105,7 +105,8 @@ def fit_forecast(examples: DataFrame) -> PipelineModel:
     """One linear model for all products, solved in a single pass. Misread prices are not trained on."""
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
     training = with_prior(examples.where("NOT held_out AND abs(label) < 1"), list(FORECAST_FEATURES), [0.0])
-    return PipelineModel([assembler, LinearRegression(solver="normal", regParam=1e-4).fit(assembler.transform(training))])
+    regression = LinearRegression(solver="normal", regParam=1e-4)
+    return PipelineModel([assembler, regression.fit(assembler.transform(training))])
 
 
 def forecast(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ SEEDS_TO_TRY = 20
 
 def pricing_styles(sightings: DataFrame) -> DataFrame:
     """How often each product changes price, is a tenth or more below its median, and shows no price."""
+    discounted = "filter(prices, price -> price < median AND round(price / median, 6) <= 0.9)"
     return (
         product_days(sightings)
         .selectExpr("*", f"price != lag(price) IGNORE NULLS OVER ({BY_DATE}) AS changed")
@@ -25,7 +26,7 @@ def pricing_styles(sightings: DataFrame) -> DataFrame:
         .selectExpr(
             *PRODUCT,
             "changes / (size(prices) - 1) AS change_rate",
-            "size(filter(prices, price -> price < median AND round(price / median, 6) <= 0.9)) / size(prices) AS discount_share",
+            f"size({discounted}) / size(prices) AS discount_share",
             "(days - size(prices)) / days AS unpriced_share",
         )
     )
@@ -39,7 +40,8 @@ def segment_styles(styles: DataFrame, segments: int = 4) -> DataFrame:
         return styles.selectExpr("*", "0 AS segment")
     points = VectorAssembler(inputCols=STYLE, outputCol="features").transform(styles)
     for seed in range(SEEDS_TO_TRY):
-        model = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-4, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-4, predictionCol="segment")
+        model = k_means.fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means found no {segments} non-empty segments")
@@ -47,4 +49,6 @@ def segment_styles(styles: DataFrame, segments: int = 4) -> DataFrame:
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """Each segment's number of products and mean style."""
-    return segmented.groupBy("segment").agg(*exprs("count(*) AS products", *(f"avg({name}) AS {name}" for name in STYLE)))
+    return segmented.groupBy("segment").agg(
+        *exprs("count(*) AS products", *(f"avg({name}) AS {name}" for name in STYLE))
+    )

@@ -34,7 +34,9 @@ def cross_fit(examples: DataFrame, fit: Callable[[DataFrame], PipelineModel]) ->
     """Fit one model without each fold, to predict that fold, and one on everything."""
     folds = range(FOLDS)
     *held_out, model = concurrently(
-        examples.sparkSession, *(partial(fit, examples.where(f"fold != {fold}")) for fold in folds), partial(fit, examples)
+        examples.sparkSession,
+        *(partial(fit, examples.where(f"fold != {fold}")) for fold in folds),
+        partial(fit, examples),
     )
     predictions = (held_out[fold].transform(examples.where(f"fold = {fold}")) for fold in folds)
     return Trained(model, reduce(DataFrame.unionByName, predictions))

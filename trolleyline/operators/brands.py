@@ -90,7 +90,9 @@ class BrandDictionary:
         guesses = (
             names.selectExpr("*", "explode(sequence(1, greatest(length(name), 1))) AS start")
             .withColumn("key_length", F.explode(F.lit(key_lengths)))
-            .selectExpr("name_id", "start", "substr(name, start, 2 * key_length) AS text", "left(text, key_length) AS key")
+            .selectExpr(
+                "name_id", "start", "substr(name, start, 2 * key_length) AS text", "left(text, key_length) AS key"
+            )
             .join(widths, "key")
             .selectExpr("name_id", "start", "left(text, width) AS brand")
         )

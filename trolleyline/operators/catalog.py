@@ -35,7 +35,8 @@ def upsert_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
     depend only on the inputs, so a retried task gives the same ones.
     """
     seen_in = F.expr("max_by(category, struct(scrape_date, run_at, record_id)) AS seen_in")
-    newest = materialize(with_identity(records).groupBy("identity").agg(seen_in)).where(~is_missing("identity.product_name"))
+    newest = materialize(with_identity(records).groupBy("identity").agg(seen_in))
+    newest = newest.where(~is_missing("identity.product_name"))
     catalog = with_identity(catalog)
     kept = catalog.join(newest, "identity", "left").selectExpr(
         "product_id",

@@ -163,7 +163,9 @@ def shrunk_packs(sightings: DataFrame, keys: DataFrame, within_days: int = 35) -
         names = {"product_id": "product_id", "quantity": "quantity", f"{end}_date": "date", f"{end}_price": "price"}
         return ["retailer", "line", *(f"{column} AS {age}_{name}" for column, name in names.items())]
 
-    old = products.selectExpr(*pack("old", "last"), f"explode(array({span('last_date')}, {span('last_date')} + 1)) AS span")
+    old = products.selectExpr(
+        *pack("old", "last"), f"explode(array({span('last_date')}, {span('last_date')} + 1)) AS span"
+    )
     new = products.selectExpr(*pack("new", "first"), f"{span('first_date')} AS span")
     follows = f"""new_quantity < old_quantity AND 2 * new_quantity >= old_quantity
                   AND datediff(new_date, old_date) BETWEEN 1 AND {within_days:d}"""

@@ -59,7 +59,9 @@ def backtest_forecasts(sightings: DataFrame, horizon_weeks: int = 8) -> DataFram
         )
         .where(f"points >= 2 AND day - quarter < {7 * horizon_weeks:d}")
     )
-    horizon = exprs("retailer", "date_from_unix_date(quarter) AS origin", "int((day - quarter) / 7) + 1 AS horizon_week")
+    horizon = exprs(
+        "retailer", "date_from_unix_date(quarter) AS origin", "int((day - quarter) / 7) + 1 AS horizon_week"
+    )
     return cases.groupBy(*horizon).agg(
         F.expr("count(*) AS cases"),
         F.expr(f"{_denoised('avg(abs(price - trend_price))')} AS trend_mae"),

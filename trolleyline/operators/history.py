@@ -56,7 +56,9 @@ def price_alerts(sightings: DataFrame, threshold: float = ALERT_THRESHOLD) -> Da
         with_previous_price(daily_prices(sightings))
         .where(moved_by(threshold))
         .selectExpr(
-            "*", "price / previous_price - 1 AS relative_change", "if(price > previous_price, 'up', 'down') AS direction"
+            "*",
+            "price / previous_price - 1 AS relative_change",
+            "if(price > previous_price, 'up', 'down') AS direction",
         )
     )
 
@@ -184,7 +186,9 @@ def promotions(sightings: DataFrame, drop_to: float = 0.9, back_to: float = 0.95
     )
     return (
         changes.where(f"round(price / regular_price, 6) <= {drop_to:f}")
-        .selectExpr("*", f"array_min(filter(coming, day -> round(day.price / regular_price, 6) >= {back_to:f})) AS back")
+        .selectExpr(
+            "*", f"array_min(filter(coming, day -> round(day.price / regular_price, 6) >= {back_to:f})) AS back"
+        )
         .where("back IS NOT NULL")
         .selectExpr("*", "array_min(filter(coming, day -> day.day_no < back.day_no).price) AS low_price")
         .selectExpr(
@@ -261,7 +265,9 @@ def weekly_panel(sightings: DataFrame, max_age_weeks: int = 4) -> DataFrame:
             f"if(age_weeks <= {max_age_weeks:d}, price, NULL) AS price",
             "age_weeks",
         )
-        .selectExpr("*", f"min(price) OVER ({quarter}) AS low_13_weeks", f"avg(price) OVER ({quarter}) AS mean_13_weeks")
+        .selectExpr(
+            "*", f"min(price) OVER ({quarter}) AS low_13_weeks", f"avg(price) OVER ({quarter}) AS mean_13_weeks"
+        )
     )
 
 

@@ -38,6 +38,7 @@ def fixed_base_index(sightings: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS products", "sum(log_ratio) AS log_ratios"))
         .selectExpr("*", "first_month = min(first_month) OVER (PARTITION BY retailer) AS matched")
     )
+    previous_index = "lag(price_index) OVER (PARTITION BY retailer ORDER BY month_start)"
     return (
         cohorts.groupBy("retailer", "month_start")
         .agg(
@@ -46,9 +47,7 @@ def fixed_base_index(sightings: DataFrame) -> DataFrame:
                 "max(100 * exp(log_ratios / products)) FILTER (WHERE matched) AS price_index",
             )
         )
-        .selectExpr(
-            "*", "try_divide(price_index, lag(price_index) OVER (PARTITION BY retailer ORDER BY month_start)) AS month_ratio"
-        )
+        .selectExpr("*", f"try_divide(price_index, {previous_index}) AS month_ratio")
     )
 
 
@@ -61,7 +60,9 @@ def chained_index(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(*exprs("count(previous_price) AS matched", "coalesce(avg(ln(price) - ln(previous_price)), 0) AS log_link"))
     )
     every_month = (
-        links.selectExpr("*", f"int(months_between(lead(month_start) OVER ({by_month}), month_start)) AS months_to_next")
+        links.selectExpr(
+            "*", f"int(months_between(lead(month_start) OVER ({by_month}), month_start)) AS months_to_next"
+        )
         .selectExpr("*", "explode(sequence(0, coalesce(months_to_next, 1) - 1)) AS months_on")
         .selectExpr(
             "department",
@@ -71,7 +72,9 @@ def chained_index(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     return every_month.selectExpr(
-        "* EXCEPT (log_link)", "exp(log_link) AS link_ratio", f"100 * exp(sum(log_link) OVER ({by_month})) AS price_index"
+        "* EXCEPT (log_link)",
+        "exp(log_link) AS link_ratio",
+        f"100 * exp(sum(log_link) OVER ({by_month})) AS price_index",
     )
 
 
@@ -101,6 +104,19 @@ def annual_inflation(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _overlap_sums(products: pd.DataFrame, periods: np.ndarray, share_weight: bool) -> np.ndarray:
+    """The three sums of `period_overlaps` over some products, each as a matrix of `periods` by `periods`."""
+    lengths = products["periods"].map(len).to_numpy()
+    rows = np.repeat(np.arange(len(products)), lengths)
+    columns = np.searchsorted(periods, np.concatenate(products["periods"].to_numpy()))
+    priced, logs = np.zeros((2, len(products), len(periods)))
+    priced[rows, columns] = 1
+    logs[rows, columns] = np.concatenate(products["logs"].to_numpy())
+    weighted = priced / lengths[:, None] if share_weight else priced
+    logs_in_b = weighted.T @ logs
+    return np.stack([priced.T @ priced, weighted.T @ priced, logs_in_b - logs_in_b.T])
+
+
 def period_overlaps(sightings: DataFrame, period: str, share_weight: bool) -> DataFrame:
     """For each retailer and two periods `a` and `b`, sums over the `products` priced in both.
 
@@ -115,16 +131,10 @@ def period_overlaps(sightings: DataFrame, period: str, share_weight: bool) -> Da
         totals = defaultdict(lambda: (np.empty(0, np.int32), np.zeros((3, 0, 0))))
         for batch in batches:
             for retailer, products in batch.groupby("retailer"):
-                seen, (known, earlier) = np.concatenate(products["periods"].to_numpy()), totals[retailer]
-                periods, lengths = np.union1d(known, seen), products["periods"].map(len).to_numpy()
-                cells = np.repeat(np.arange(len(products)), lengths), np.searchsorted(periods, seen)
-                priced, logs = np.zeros((2, len(products), len(periods)))
-                priced[cells], logs[cells] = 1, np.concatenate(products["logs"].to_numpy())
-                weighted = priced / lengths[:, None] if share_weight else priced
-                towards = weighted.T @ logs
-                sums = np.stack([priced.T @ priced, weighted.T @ priced, towards - towards.T])
-                at = np.searchsorted(periods, known)
-                sums[:, at[:, None], at] += earlier
+                earlier_periods, earlier_sums = totals[retailer]
+                periods = np.union1d(earlier_periods, np.concatenate(products["periods"].to_numpy()))
+                sums, at = _overlap_sums(products, periods, share_weight), np.searchsorted(periods, earlier_periods)
+                sums[:, at[:, None], at] += earlier_sums
                 totals[retailer] = periods, sums
         for retailer, (periods, sums) in totals.items():
             a, b = np.nonzero(sums[0])

@@ -1,4 +1,4 @@
-"""The layout of a shop's pages: noticing when it changes, and proposing selectors for it.
+"""Noticing when the layout of a shop's pages changes.
 
 A signature is an element's tag together with the words of its class attribute.
 """
@@ -8,23 +8,14 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
 from trolleyline.functions.markup import Page
-from trolleyline.functions.prices import AMOUNT
 from trolleyline.functions.selectors import selector_accepts
-from trolleyline.functions.sizes import SIZE
-from trolleyline.functions.text import SPACE, collapse
+from trolleyline.functions.text import collapse
 from trolleyline.operators.elements import PageColumn, read_pages
 from trolleyline.sources.specs import RetailerSpec, Specs
 from trolleyline.workspace import materialize
 
 DRIFT_THRESHOLD = 0.3
 
-# What the values of each field look like, tried in this order. A name is two words or more.
-FIELD_LOOKS = {
-    "price": rf"^{SPACE}*+(?:£{SPACE}?{AMOUNT}|[0-9]++\.[0-9]{{2}}|[0-9]++p){SPACE}*+\z",
-    "weight": rf"^{SPACE}*+(?:{SIZE}|(?i:each|x[0-9]++){SPACE}*+\z)",
-    "name": rf"\p{{L}}{{2}}{SPACE}++\p{{L}}{{2}}",
-}
-
 
 def _classed_tags(page: Page, _: RetailerSpec | None) -> list[tuple]:
     return list({(tag, page.attributes(node).get("class", "")) for node, tag in enumerate(page.tags)})
@@ -36,7 +27,7 @@ CLASSED_TAGS = PageColumn("tags array<struct<tag: string, class_attr: string>>",
 def layout_changes(pages: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Signatures whose share of a retailer's pages moved by at least `threshold` since its previous day."""
 
-    def signature(element):
+    def signature(element: Column) -> Column:
         return F.struct(element["tag"].alias("tag"), collapse(element["class_attr"]).alias("class_words"))
 
     # Each page also holds the null signature once, so that the same aggregate counts the pages.
@@ -90,100 +81,3 @@ def tile_coverage(elements: DataFrame, specs: Specs) -> DataFrame:
         .groupBy("retailer", "scrape_date", "selector")
         .agg(*exprs("count(*) AS tiles", "count_if(found) AS tiles_with_field", "avg(int(found)) AS coverage"))
     )
-
-
-def _classed_elements(page: Page, _: RetailerSpec | None) -> list[tuple]:
-    """Only elements with a class can be selected, so each takes the text of its unclassed descendants."""
-    elements, texts = [], {None: []}
-    for node, (tag, parent) in enumerate(zip(page.tags, page.parents)):
-        attributes = page.attributes(node)
-        texts[node] = [] if "class" in attributes else texts[parent]
-        texts[node].append(page.own_text(node))
-        if "class" in attributes:
-            elements.append((node, page.last_descendants[node], tag, attributes["class"], attributes, texts[node]))
-    return elements
-
-
-CLASSED_ELEMENTS = PageColumn(
-    "elements array<struct<node: int, last: int, tag: string, class_attr: string, attrs: map<string, string>, "
-    "texts: array<string>>>",
-    _classed_elements,
-)
-
-
-def _sightings_of_fields(pages: DataFrame) -> DataFrame:
-    """Each text and attribute of each classed element, with the `role` that it plays in a product box, if any.
-
-    A product box is an innermost element that holds both a name and a price. Its class attribute,
-    which is no value of any field, stands for the element itself and gets the role `tile`.
-    """
-    after = "PARTITION BY page_id ORDER BY node DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    before = "PARTITION BY page_id ORDER BY node ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def holds(condition: str) -> str:
-        return f"coalesce(min(if({condition}, node, NULL)) OVER ({after}) <= last, false)"
-
-    def judged(entry: Column) -> Column:
-        looks = (F.when(entry["value"].rlike(pattern), role) for role, pattern in FIELD_LOOKS.items())
-        look = F.when(~entry["key"].eqNullSafe("class"), F.coalesce(*looks))
-        return F.struct(entry["key"].alias("attr_name"), entry["value"].alias("value"), look.alias("look"))
-
-    entries = F.expr("array_append(map_entries(attrs), struct(string(NULL) AS key, array_join(texts, '') AS value))")
-    holds_name, holds_price = (holds(f"array_contains(entries.look, '{role}')") for role in ("name", "price"))
-    return (
-        read_pages(pages.select("page_id", "retailer", "scrape_date", "html"), None, CLASSED_ELEMENTS)
-        .selectExpr("* EXCEPT (elements)", "inline(elements)")
-        .withColumn("entries", F.transform(entries, judged))
-        .selectExpr("* EXCEPT (attrs, texts)", f"{holds_name} AND {holds_price} AS holds_product")
-        .selectExpr("*", f"holds_product AND NOT {holds('holds_product')} AS is_box")
-        .selectExpr("*", f"max(if(is_box, last, NULL)) OVER ({before}) >= node AS in_box")
-        .selectExpr("* EXCEPT (entries)", "inline(entries)")
-        .selectExpr("*", "CASE WHEN is_box AND attr_name = 'class' THEN 'tile' WHEN in_box THEN look END AS role")
-    )
-
-
-def propose_selectors(pages: DataFrame, specs: Specs) -> DataFrame:
-    """The best tile, name, price and weight selector for each retailer and day, from its pages alone.
-
-    Each class attribute suggests selectors: all its words, each word, and each word's stem up to a
-    hyphen. The best one has the greatest product of `hits` (matches that play the role) and `precision`
-    (their share of its matches). Names count by their distinct text, which rules out labels that every
-    tile repeats and texts that are cut short. Among equals the stricter kind of match wins.
-    `spec_agreement` is the share of its hits that the retailer's present selector finds too.
-    """
-    kinds = ["retailer", "scrape_date", "tag", "class_attr", "attr_name"]
-    counted = (
-        _sightings_of_fields(pages)
-        .groupBy("page_id", *kinds, "role", F.expr("if(role = 'name', value, NULL) AS name"))
-        .count()
-        .groupBy(*kinds, "role")
-        .agg(*exprs("sum(count) AS count", "sum(coalesce(length(name), count)) AS evidence"))
-    )
-    suggestions = """inline(concat(
-        transform(words, word -> struct(1 AS looseness, 'token' AS match_kind, word AS class_value)),
-        array(struct(2 AS looseness, 'exact' AS match_kind, class_words AS class_value)),
-        transform(array_distinct(regexp_extract_all(class_words, '(?:^| )([^ -]+-)')),
-                  stem -> struct(3 AS looseness, 'contains' AS match_kind, stem AS class_value))))"""
-    present = " ".join(f"WHEN '{role}' THEN spec.{role}_sel" for role in ("tile", *FIELD_LOOKS))
-    agrees = selector_accepts(*exprs("present", "tag", "class_attr")) & F.expr("lower(present.attr_name) <=> nullif(attr_name, 'class')")
-    candidate = ["retailer", "scrape_date", "tag", "looseness", "match_kind", "class_value", "attr_name"]
-    best_first = """PARTITION BY retailer, scrape_date, role
-                    ORDER BY evidence * precision DESC, looseness, tag, class_value, attr_name"""
-    return (
-        specs.attach(counted)
-        .selectExpr("* EXCEPT (spec)", f"CASE role {present} END AS present")
-        .withColumns({"agrees": F.when(F.isnotnull("present"), agrees), "class_words": collapse("class_attr")})
-        .where("class_words != ''")
-        .selectExpr("*", "array_distinct(split(class_words, ' ')) AS words")
-        .selectExpr("*", suggestions)
-        .groupBy(*candidate, "role")
-        .agg(*exprs("sum(count) AS hits", "sum(evidence) AS evidence", "sum(int(agrees) * count) AS agreeing"))
-        .selectExpr("*", f"hits / sum(hits) OVER (PARTITION BY {', '.join(candidate)}) AS precision")
-        .where("role IS NOT NULL AND precision > 0.5")
-        .selectExpr("*", f"row_number() OVER ({best_first}) AS place")
-        .where("place = 1")
-        .selectExpr(
-            "retailer", "scrape_date", "role AS selector", "tag", "match_kind", "class_value",
-            "nullif(attr_name, 'class') AS attr_name", "hits", "precision", "agreeing / hits AS spec_agreement",
-        )
-    )

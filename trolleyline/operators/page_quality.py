@@ -20,7 +20,9 @@ IS_WHOLE = PageColumn("is_whole boolean", lambda page, _: "</html>" in page.html
 
 
 def _pages_with_problem(pages: DataFrame, specs: Specs, otherwise: str) -> DataFrame:
-    problem = f"CASE WHEN missing_attribute THEN 'missing_attribute' WHEN records = 0 THEN 'no_records' ELSE {otherwise} END"
+    problem = f"""CASE WHEN missing_attribute THEN 'missing_attribute'
+                       WHEN records = 0 THEN 'no_records'
+                       ELSE {otherwise} END"""
     return (
         with_record_count(pages, specs)
         .selectExpr("page_id", *PAGE, f"{problem} AS problem", "bigint(records) AS records")
@@ -79,7 +81,9 @@ def completeness(intake: Intake, records: DataFrame) -> DataFrame:
 def run_statuses(intake: Intake) -> DataFrame:
     """Each run as `ok`, or, with broken crawls, as `failed` or `partial` by its retailer's rule."""
     tally = intake.crawls().groupBy("retailer", "scrape_date").agg(
-        *exprs("count(*) AS crawls", "count_if(broken) AS broken", "min(category) FILTER (WHERE broken) AS first_broken")
+        *exprs(
+            "count(*) AS crawls", "count_if(broken) AS broken", "min(category) FILTER (WHERE broken) AS first_broken"
+        )
     )
     return (
         intake.runs()
@@ -122,7 +126,9 @@ def repeated_pages(records: DataFrame) -> DataFrame:
     )
     originals = sets.selectExpr(*CRAWL, "page_id AS original_page_id", "page_no AS original_page_no", "name_set")
     shared = "bigint(size(array_intersect(rarest_first, name_set))) AS shared_names"
-    tried = materialize(suspects.join(originals, [*CRAWL, "original_page_no"]).selectExpr("* EXCEPT (name_set)", shared))
+    tried = materialize(
+        suspects.join(originals, [*CRAWL, "original_page_no"]).selectExpr("* EXCEPT (name_set)", shared)
+    )
     searched = _search_originals(tried.where("shared_names < needed"), originals)
     return (
         tried.where("shared_names >= needed")

@@ -1,10 +1,10 @@
 """From the field lists of a page to product records, by the retailer's spec and without a shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
-from trolleyline.functions.markup import Page
+from trolleyline.functions.markup import Page, Selector
 from trolleyline.functions.text import respace
 from trolleyline.operators.elements import PageColumn
 from trolleyline.sources.specs import RetailerSpec, Specs
@@ -16,7 +16,7 @@ FIELD_ROLES = {"product_name": "name", "price": "price", "weight": "weight"}
 def _field_lists(page: Page, spec: RetailerSpec) -> tuple:
     tiles = page.find(spec.tile_sel) if spec.assembly == "tile" else None
 
-    def values(selector):
+    def values(selector: Selector) -> list[str | None]:
         nodes = page.find(selector) if tiles is None else page.first_inside(tiles, selector)
         return [page.value(node, selector) for node in nodes]
 
@@ -47,7 +47,7 @@ def assemble_records(pages: DataFrame, specs: Specs) -> DataFrame:
     entries = "arrays_zip(fields.name, fields.price, coalesce(fields.weight, array()))"
     named_entries = f"cast({entries} AS array<struct<name: string, price: string, weight: string>>)"
 
-    def field(role: str):
+    def field(role: str) -> Column:
         value, spacing, fallback = exprs(f"entry.{role}", f"spec.{role}_sel.spacing", f"spec.{role}_sel.fallback")
         return F.coalesce(respace(value, spacing), fallback)
 

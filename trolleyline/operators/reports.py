@@ -66,7 +66,11 @@ def price_cube(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*PRODUCT, F.expr("trunc(scrape_date, 'month') AS month_start"))
         .agg(
             *exprs(
-                "count(*) AS days", "count(price) AS priced", "sum(price) AS total", "min(price) AS low", "max(price) AS high"
+                "count(*) AS days",
+                "count(price) AS priced",
+                "sum(price) AS total",
+                "min(price) AS low",
+                "max(price) AS high",
             )
         )
     )
@@ -97,7 +101,11 @@ def price_quantiles(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         with_department(daily_prices(sightings), catalog)
         .groupBy("retailer", "department", F.expr("trunc(scrape_date, 'month') AS month_start"))
-        .agg(*exprs("count(*) AS prices", f"approx_percentile(price, array(0.1, 0.5, 0.9), {QUANTILE_ACCURACY}) AS points"))
+        .agg(
+            *exprs(
+                "count(*) AS prices", f"approx_percentile(price, array(0.1, 0.5, 0.9), {QUANTILE_ACCURACY}) AS points"
+            )
+        )
         .selectExpr("* EXCEPT (points)", "points[0] AS p10", "points[1] AS p50", "points[2] AS p90")
     )
 

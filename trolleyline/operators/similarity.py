@@ -47,7 +47,9 @@ def _similar_listings(candidates: DataFrame, listings: DataFrame, threshold: Fra
         .distinct()
         .join(tokens, "listing")
         .join(tokens.toDF("rival_listing", "rival_tokens"), "rival_listing")
-        .selectExpr("*", "size(array_intersect(tokens, rival_tokens)) AS shared", "size(tokens) + size(rival_tokens) AS both")
+        .selectExpr(
+            "*", "size(array_intersect(tokens, rival_tokens)) AS shared", "size(tokens) + size(rival_tokens) AS both"
+        )
         .where(f"{threshold.numerator + threshold.denominator}L * shared >= {threshold.numerator}L * both")
         .selectExpr("listing", "rival_listing", "shared", "shared / (both - shared) AS similarity")
     )
@@ -67,15 +69,17 @@ def _prefix_candidates(listings: DataFrame, threshold: Fraction, block: Sequence
     With words ordered from rare to common, two sets that must share k words have their first shared
     word among the first size - k + 1 of each, and their first two among the first size - k + 2. The
     smaller set of a pair must share more of its words, so it files itself under a shorter prefix than
-    the larger one searches with. Equal sets of one word meet on that word.
+    the larger one searches with. Equal sets of one word meet on that word. Listings that differ in the
+    columns `block` get different signatures.
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("The similarity threshold must be above one half and at most one")
     words = listings.selectExpr("listing", "retailer", *block, "explode(tokens) AS word")
+    word_id = f"xxhash64({', '.join([*block, 'word'])})"
     ordered = materialize(
         join_totals(words, words.groupBy("word").count(), "word")
         .groupBy("listing", "retailer")
-        .agg(F.expr(f"sort_array(collect_list(struct(count, xxhash64({', '.join([*block, 'word'])}) AS id))).id AS ids"))
+        .agg(F.expr(f"sort_array(collect_list(struct(count, {word_id} AS id))).id AS ids"))
         .selectExpr("*", "size(ids) AS words")
     )
 
@@ -84,7 +88,7 @@ def _prefix_candidates(listings: DataFrame, threshold: Fraction, block: Sequence
 
     def signatures(share: Fraction, paired: str) -> str:
         singles, prefix = (f"slice(ids, 1, words - {needed(share)} + {extra})" for extra in (1, 2))
-        pairs = f"flatten(transform({prefix}, (second, i) -> transform(slice(ids, 1, i), first -> xxhash64(first, second))))"
+        pairs = f"flatten(transform({prefix}, (b, i) -> transform(slice(ids, 1, i), a -> xxhash64(a, b))))"
         return f"""explode(concat(if({paired}, {pairs}, array()),
                                   if(words = 1 OR words > {MAX_PAIRED_WORDS}, {singles}, array()))) AS signature"""
 
@@ -125,7 +129,8 @@ def similar_by_trigrams(catalog: DataFrame) -> DataFrame:
 
     MinHash bands (Broder 1997) propose the pairs. Equal texts always meet, and the seeds are fixed.
     """
-    listings, members = _listings(catalog.withColumn("tokens", F.sort_array(trigram_set(collapse(F.lower("product_name"))))))
+    trigrams = F.sort_array(trigram_set(collapse(F.lower("product_name"))))
+    listings, members = _listings(catalog.withColumn("tokens", trigrams))
     bands = F.arrow_udf(_minhash_bands, "array<bigint>")(F.expr("transform(tokens, token -> xxhash64(token))"))
     signed = materialize(listings.select("listing", "retailer", bands.alias("bands")))
     signed = signed.selectExpr("listing", "retailer", "explode(bands) AS signature")
@@ -162,5 +167,9 @@ def match_clusters(catalog: DataFrame, labels: DataFrame, threshold: Fraction =
     clustered = products.join(components.toDF("product_id", "cluster_id"), "product_id", "left").withColumn(
         "cluster_id", F.coalesce("cluster_id", "product_id")
     )
-    clusters = clustered.groupBy("cluster_id").agg(*exprs("count(*) AS cluster_size", "count(DISTINCT retailer) AS retailers"))
-    return join_totals(clustered, clusters, "cluster_id").select("product_id", "cluster_id", "cluster_size", "retailers")
+    clusters = clustered.groupBy("cluster_id").agg(
+        *exprs("count(*) AS cluster_size", "count(DISTINCT retailer) AS retailers")
+    )
+    return join_totals(clustered, clusters, "cluster_id").select(
+        "product_id", "cluster_id", "cluster_size", "retailers"
+    )

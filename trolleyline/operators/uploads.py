@@ -1,6 +1,6 @@
 """Checking and reading the dated CSV objects that runs upload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.functions.csv_text import csv_fields, csv_records, quotes_closed
@@ -15,7 +15,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     A record has its `fields`, or, if it is bad, its `fault` and its `text`.
     """
 
-    def parse(text):
+    def parse(text: Column) -> Column:
         return F.struct(text.alias("text"), F.when(quotes_closed(text), csv_fields(text)).alias("fields"))
 
     judged = """transform(slice(lines, 2, greatest(size(lines), 0)), line ->
@@ -81,7 +81,9 @@ def audit_uploads(files: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def good_records(files: DataFrame) -> DataFrame:
     """The good records of loaded files, their fields placed by header name; empty and absent fields are null."""
-    by_name = (f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in UPLOAD_COLUMNS)
+    by_name = (
+        f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in UPLOAD_COLUMNS
+    )
     return (
         files.where("status = 'loaded'")
         .selectExpr("file_id", "retailer", "scrape_date", "header", "inline(records)")

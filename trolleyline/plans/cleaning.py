@@ -27,7 +27,8 @@ def read_brands(spark: SparkSession, data_dir: str) -> BrandDictionary:
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records with typed price, weight, unit and price per unit, and names without size or brand."""
-    return clean_records(spread(read_table(spark, data_dir, "raw_products").drop("run_at")), read_brands(spark, data_dir))
+    records = spread(read_table(spark, data_dir, "raw_products").drop("run_at"))
+    return clean_records(records, read_brands(spark, data_dir))
 
 
 def clean_products_strict(
@@ -88,7 +89,9 @@ def approx_brand_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products each run scraped, across how many of its requested categories."""
-    return summarize_runs(read_table(spark, data_dir, "raw_products"), read_table(spark, data_dir, "requested_categories"))
+    return summarize_runs(
+        read_table(spark, data_dir, "raw_products"), read_table(spark, data_dir, "requested_categories")
+    )
 
 
 def field_error_tally(spark: SparkSession, data_dir: str) -> DataFrame:

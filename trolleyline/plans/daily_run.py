@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from trolleyline.operators.catalog import match_records
 from trolleyline.operators.history import ALERT_THRESHOLD, PRODUCT_DAY, alerts_on_new_prices
-from trolleyline.operators.intake import Intake
 from trolleyline.operators.records import FIELDS
+from trolleyline.plans.crawls import read_intake
 from trolleyline.plans.extraction import records_of
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.lake import LakeTable, store
-from trolleyline.sources.specs import read_specs
-from trolleyline.sources.tables import read_table, spread
+from trolleyline.sources.tables import read_table
 from trolleyline.workspace import concurrently, materialize
 
-DAILY_PRICE = "retailer string, product_id bigint, scrape_date date, price double"
+PRICE_COLUMNS = "retailer string, product_id bigint, scrape_date date, price double"
+ALERT_COLUMNS = f"{PRICE_COLUMNS}, previous_date date, previous_price double"
+BY_DAY = ["scrape_date"]
 
 
 def daily_run_to_alerts(
@@ -32,28 +33,28 @@ def daily_run_to_alerts(
     the others go to `set_aside`. Each output is replaced date by date, and a date enters `finished_dates`
     last, so a run that stopped anywhere is simply started again.
     """
-    target, by_date = output_folder(spark, target), ["scrape_date"]
-    stored_prices = LakeTable.declare(spark, f"{target}/daily_prices", DAILY_PRICE, by_date)
-    outbox = LakeTable.declare(spark, f"{target}/outbox", f"{DAILY_PRICE}, previous_date date, previous_price double", by_date)
+    target = output_folder(spark, target)
+    stored_prices = LakeTable.declare(spark, f"{target}/daily_prices", PRICE_COLUMNS, BY_DAY)
+    outbox = LakeTable.declare(spark, f"{target}/outbox", ALERT_COLUMNS, BY_DAY)
     finished = LakeTable.declare(spark, f"{target}/finished_dates", "scrape_date date")
 
-    pages = read_table(spark, data_dir, "listing_pages")
-    unfinished = pages.select("scrape_date").subtract(finished.read()).collect()
-    dates = [day for (day,) in unfinished if until is None or day <= until]
+    unfinished = read_table(spark, data_dir, "listing_pages").select(BY_DAY).distinct().subtract(finished.read())
+    dates = [day for (day,) in unfinished.collect() if until is None or day <= until]
     if not dates:
         return outbox.read()
 
-    is_due = F.col("scrape_date").isin(dates)
-    requested = read_table(spark, data_dir, "requested_categories")
-    intake = Intake.of(spread(pages.where(is_due)), read_specs(spark, data_dir), requested, FIELDS)
+    intake = read_intake(spark, data_dir, FIELDS, dates=dates)
     records = materialize(match_records(records_of(intake), read_table(spark, data_dir, "product_catalog")))
     prices = materialize(records.where("reason IS NULL").groupBy(*PRODUCT_DAY).agg(F.expr("min(pounds) AS price")))
-    known = read_table(spark, data_dir, "price_history").select(*prices.columns).union(stored_prices.read().where(~is_due))
+    of_other_runs = stored_prices.read().where(~F.col("scrape_date").isin(dates))
+    known = read_table(spark, data_dir, "price_history").select(*prices.columns).union(of_other_runs)
+    alerts = alerts_on_new_prices(prices, known, min(dates), threshold)
+    days = intake.fetches.select(BY_DAY).distinct()
     concurrently(
         spark,
-        lambda: store(records.where("reason IS NOT NULL"), f"{target}/set_aside", by_date),
-        lambda: stored_prices.replace(prices),
-        lambda: outbox.replace(alerts_on_new_prices(prices, known, min(dates), threshold)),
+        lambda: store(records.where("reason IS NOT NULL"), f"{target}/set_aside", BY_DAY, covering=days),
+        lambda: stored_prices.replace(prices, covering=days),
+        lambda: outbox.replace(alerts, covering=days),
     )
-    finished.append_new(intake.fetches.select("scrape_date").distinct(), by_date)
+    finished.append_new(days, BY_DAY)
     return outbox.read()

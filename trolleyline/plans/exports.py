@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from trolleyline.sources.exports import (
     save_snapshots,
     write_export,
 )
-from trolleyline.sources.files import SOURCE_FOLDER
+from trolleyline.sources.files import folder_of
 from trolleyline.sources.lake import RUN_PARTITIONS, store
 from trolleyline.sources.tables import read_table, spread
 from trolleyline.workspace import concurrently, materialize
@@ -50,25 +49,25 @@ def _export_days(snapshots: DataFrame, days: list[tuple], target: str, folder: s
     spark, columns = snapshots.sparkSession, [*RAW_FIELDS, "category"]
     keys = {(shop, day): dated_key(shop, day, folder.format(retailer=shop), file_format) for shop, day in days}
     locations = save_snapshots(snapshots, columns, target, keys, file_format)
-    counts = (
-        read_export(spark, locations, snapshots.select(*columns).schema, file_format)
-        .groupBy(F.expr(f"{SOURCE_FOLDER} AS location"))
-        .agg(*exprs("count(*) AS records", "count(DISTINCT nullif(category, '')) AS categories"))
-    )
     saved = spark.createDataFrame(
-        pa.table({"object_key": list(keys.values()), "retailer": [run[0] for run in keys], "scrape_date": [run[1] for run in keys]}),
-        "object_key string, retailer string, scrape_date date",
+        [(key, *run, file_format) for run, key in keys.items()],
+        "object_key string, retailer string, scrape_date date, file_format string",
     )
-    is_at = "substring_index(location, '/', -1) = substring_index(object_key, '/', -1) AND endswith(location, '/' || object_key)"
-    return saved.join(counts, F.expr(is_at)).selectExpr(
-        *saved.columns, f"'{file_format}' AS file_format", "records", "categories"
+    counts = (
+        read_export(spark, locations, snapshots.select(*columns).schema, file_format)
+        .groupBy("_metadata.file_path", "category")
+        .count()
+        .groupBy(folder_of("file_path").alias("location"))
+        .agg(*exprs("sum(count) AS records", "count(DISTINCT nullif(category, '')) AS categories"))
     )
+    same_name = F.substring_index("location", "/", -1) == F.substring_index("object_key", "/", -1)
+    return saved.join(counts, same_name & F.expr("endswith(location, '/' || object_key)")).drop("location")
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all raw records with their unit price to products.csv, and return what a reader gets back."""
-    records = read_table(spark, data_dir, "raw_products").drop("run_at")
-    records = spread(records).withColumn("price_per_unit", price_per_unit(plain_price("price"), plain_quantity("weight")))
+    records = spread(read_table(spark, data_dir, "raw_products").drop("run_at"))
+    records = records.withColumn("price_per_unit", price_per_unit(plain_price("price"), plain_quantity("weight")))
     return read_export(spark, [write_export(records, f"{output_folder(spark, target)}/products.csv")], records.schema)
 
 

@@ -68,7 +68,8 @@ def tile_pages_to_csv(
 ) -> DataFrame:
     """Take name and price from every tile of a paged shop, write products.csv, and report the counts."""
     intake = read_intake(spark, data_dir, FIELDS, retailers=[retailer], categories=categories)
-    return _export_all_categories(intake, ["product_name", "price"], output_folder(spark, target)).drop("retailer", "weight")
+    records = _export_all_categories(intake, ["product_name", "price"], output_folder(spark, target))
+    return records.drop("retailer", "weight")
 
 
 def long_pages_to_csv(
@@ -90,7 +91,8 @@ def facet_counts(
     spark: SparkSession, data_dir: str, retailer: str = "ashvane", panel: FacetPanel = FacetPanel()
 ) -> DataFrame:
     """How many products the shop's filter panels list per brand and sub-category, by category and day."""
-    return facet_rows(read_intake(spark, data_dir, panel.column(), retailers=[retailer], first_pages_only=True).used_pages())
+    intake = read_intake(spark, data_dir, panel.column(), retailers=[retailer], first_pages_only=True)
+    return facet_rows(intake.used_pages())
 
 
 def facet_dictionary_build(
@@ -132,8 +134,9 @@ def pages_to_clean_products(
     target = output_folder(spark, target)
     intake = read_intake(spark, data_dir, FIELDS, panel.column(), retailers=[retailer], dates=dates)
     pages = materialize(intake.used_pages())
-    brands = store(facet_dictionary(pages, panel).where("kind = 'brand'").selectExpr("label AS brand"), f"{target}/brands")
-    clean = clean_records(records_of(intake, pages).drop("retailer"), BrandDictionary(brands.read()))
+    brands = facet_dictionary(pages, panel).where("kind = 'brand'").selectExpr("label AS brand")
+    dictionary = BrandDictionary(store(brands, f"{target}/brands").read())
+    clean = clean_records(records_of(intake, pages).drop("retailer"), dictionary)
     return store(clean, f"{target}/clean_products", ["scrape_date"], covering=intake.fetches).read()
 
 
@@ -150,11 +153,11 @@ def all_retailers_to_lake(
     """
     target = output_folder(spark, target)
     intake = read_intake(spark, data_dir, FIELDS, retailers=retailers, dates=dates)
-    pages = materialize(intake.used_pages())
+    pages, runs = materialize(intake.used_pages()), intake.runs()
     lake, _ = concurrently(
         spark,
-        lambda: store(records_of(intake, pages), f"{target}/products", RUN_PARTITIONS, covering=intake.runs()),
-        lambda: store(failed_pages(pages, intake.specs), f"{target}/page_errors", RUN_PARTITIONS, covering=intake.runs()),
+        lambda: store(records_of(intake, pages), f"{target}/products", RUN_PARTITIONS, covering=runs),
+        lambda: store(failed_pages(pages, intake.specs), f"{target}/page_errors", RUN_PARTITIONS, covering=runs),
     )
     return lake.read()
 

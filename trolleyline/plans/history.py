@@ -29,7 +29,8 @@ def price_change_alerts(
 
 def watch_notifications(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add a notification to `outbox` for each subscriber and price change that they watch, once."""
-    due = history.notifications(read_table(spark, data_dir, "price_history"), read_table(spark, data_dir, "price_watches"))
+    sightings, watches = (read_table(spark, data_dir, name) for name in ("price_history", "price_watches"))
+    due = history.notifications(sightings, watches)
     outbox = LakeTable.like(due, f"{output_folder(spark, target)}/outbox")
     return outbox.append_new(due, ["subscriber_id", *PRODUCT_DAY]).read()
 

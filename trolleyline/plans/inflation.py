@@ -49,9 +49,10 @@ def cheapest_per_unit(spark: SparkSession, data_dir: str, places: int = 10) -> D
 
 def dashboard_price_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write range, availability and price level by retailer, department and month, as the view `price_cube`."""
-    cube = store(reports.price_cube(*_history_and_catalog(spark, data_dir)), f"{output_folder(spark, target)}/price_cube")
-    cube.register("price_cube")
-    return cube.read()
+    cube = reports.price_cube(*_history_and_catalog(spark, data_dir))
+    table = store(cube, f"{output_folder(spark, target)}/price_cube")
+    table.register("price_cube")
+    return table.read()
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None
     )
 
     def merged(table: LakeTable) -> DataFrame:
-        return upsert_catalog(table.read() if table.exists() else read_table(spark, data_dir, "product_catalog"), records)
+        catalog = table.read() if table.exists() else read_table(spark, data_dir, "product_catalog")
+        return upsert_catalog(catalog, records)
 
     concurrently(spark, lambda: table.merge(merged), lambda: store(nameless_records(records), f"{target}/set_aside"))
     return table.read()

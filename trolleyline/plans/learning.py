@@ -79,7 +79,9 @@ def department_model(spark: SparkSession, data_dir: str, target: str | None = No
             "product_id", "department", "string(NULL) AS predicted_department", "double(NULL) AS confidence"
         )
     location, placed = _keep(trained, target)
-    figures = _figures(placed, "count(department) AS labelled", "avg(int(predicted_department = department)) AS accuracy")
+    figures = _figures(
+        placed, "count(department) AS labelled", "avg(int(predicted_department = department)) AS accuracy"
+    )
     report(spark, target, model=location, **figures)
     return placed
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trolleyline.operators.elements import element_table, headings_and_links, try_selectors
-from trolleyline.operators.layout import DRIFT_THRESHOLD, layout_changes, propose_selectors, tile_coverage
+from trolleyline.operators.induction import propose_selectors
+from trolleyline.operators.layout import DRIFT_THRESHOLD, layout_changes, tile_coverage
 from trolleyline.operators.page_quality import IS_WHOLE, completeness, misaligned_pages, problem_pages, repeated_pages
 from trolleyline.operators.records import FIELDS, assemble_records
 from trolleyline.plans.crawls import read_intake

@@ -11,4 +11,6 @@ SELECT a.retailer, a.category, b.retailer AS rival, b.category AS rival_category
 FROM stocked a JOIN stocked b USING (match_name, base_unit)
 WHERE a.retailer <> b.retailer
 GROUP BY a.retailer, a.category, a.goods, b.retailer, b.category, b.goods
-QUALIFY row_number() OVER (PARTITION BY a.retailer, a.category, b.retailer ORDER BY count(*) DESC, b.goods, b.category) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY a.retailer, a.category, b.retailer ORDER BY count(*) DESC, b.goods, b.category
+) = 1

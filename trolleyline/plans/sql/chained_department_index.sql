@@ -7,7 +7,8 @@ WITH ratios AS (
                                 AND was.month_start = now.month_start - INTERVAL 1 MONTH
 ),
 months AS (
-    SELECT department, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT department, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+        AS month_start
     FROM ratios GROUP BY department
 ),
 links AS (

@@ -8,7 +8,8 @@ WITH unsized AS (
     FROM brand_attribution
 )
 SELECT product_id, retailer,
-       array_to_string(list_sort(list_distinct(regexp_extract_all(lower(nfc_normalize(text)), '\pL+'))), ' ') AS match_name,
+       array_to_string(list_sort(list_distinct(regexp_extract_all(lower(nfc_normalize(text)), '\pL+'))), ' ')
+           AS match_name,
        base_unit, quantity
 FROM product_catalog JOIN unsized USING (product_id) JOIN pack_size_parse USING (product_id)
 WHERE match_name <> '' AND quantity IS NOT NULL

@@ -19,6 +19,7 @@ reachable AS (
     UNION
     SELECT product_id, right_id FROM reachable JOIN links ON left_id = other_id
 )
-SELECT reachable.product_id, min(other_id) AS cluster_id, count(*) AS cluster_size, count(DISTINCT retailer) AS retailers
+SELECT reachable.product_id, min(other_id) AS cluster_id, count(*) AS cluster_size,
+       count(DISTINCT retailer) AS retailers
 FROM reachable JOIN product_catalog other ON other.product_id = other_id
 GROUP BY ALL

@@ -23,7 +23,8 @@ yesterday AS (
     FROM tidy JOIN compared USING (retailer, category) WHERE tidy.scrape_date = previous_date GROUP BY ALL
 )
 SELECT retailer, scrape_date, product_name, weight, previous_date,
-       CASE WHEN was_listed IS NULL THEN 'added' WHEN is_listed IS NULL THEN 'removed' ELSE 'repriced' END AS change_kind,
+       CASE WHEN was_listed IS NULL THEN 'added' WHEN is_listed IS NULL THEN 'removed' ELSE 'repriced' END
+           AS change_kind,
        price, previous_price
 FROM today FULL JOIN yesterday USING (retailer, scrape_date, product_name, weight, previous_date)
 WHERE product_name NOT IN ('', 'N/A') AND (change_kind <> 'repriced' OR price <> previous_price)

@@ -5,6 +5,7 @@ SELECT now.retailer, now.month_start, if(now.price > was.price, 'up', 'down') AS
            ORDER BY sign(was.price - now.price) * (now.price / was.price), product_id
        )::INT AS place,
        product_id, product_name, now.price, was.price AS previous_price, now.price / was.price AS price_ratio
-FROM monthly_prices now JOIN monthly_prices was USING (retailer, product_id) LEFT JOIN product_catalog USING (product_id)
+FROM monthly_prices now JOIN monthly_prices was USING (retailer, product_id)
+LEFT JOIN product_catalog USING (product_id)
 WHERE was.month_start = now.month_start - INTERVAL 1 MONTH AND now.price <> was.price
 QUALIFY place <= 10

@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trolleyline.sources.files import Files, literal_path
@@ -43,7 +42,9 @@ def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> str:
     return path
 
 
-def read_export(spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str = "csv") -> DataFrame:
+def read_export(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str = "csv"
+) -> DataFrame:
     """Read exports back. CSV keeps every character, but gives null for empty text."""
     file_format = known_format(file_format)
     return spark.read.load([literal_path(path) for path in paths], file_format, schema, **FORMAT_OPTIONS[file_format])

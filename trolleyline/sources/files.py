@@ -5,10 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-# The SQL for the address of the folder that a row was read from. Spark gives it percent-encoded.
-SOURCE_FOLDER = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B'))"
+
+def folder_of(file_path: Column | str) -> Column:
+    """The address of the folder in a `_metadata.file_path`, which Spark gives percent-encoded."""
+    return F.url_decode(F.replace(F.regexp_replace(file_path, "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
 
 
 def literal_path(address: str) -> str:

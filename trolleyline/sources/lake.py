@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trolleyline.sources.exports import write_export
-from trolleyline.sources.files import SOURCE_FOLDER, Files, literal_path
+from trolleyline.sources.files import Files, folder_of, literal_path
 
 RUN_PARTITIONS = ("retailer", "scrape_date")
 
@@ -101,9 +101,10 @@ class LakeTable:
 
     def _empty_partitions_without(self, rows: DataFrame, covering: DataFrame) -> None:
         partition = list(self.partition_by)
-        stored = self._scan(f"{SOURCE_FOLDER} AS folder").where(self._in_partitions_of(covering))
-        stale = stored.select(*partition, "folder").distinct().join(rows.select(partition).distinct(), partition, "anti")
-        for (folder,) in stale.select("folder").collect():
+        stored = self._scan("_metadata.file_path").where(self._in_partitions_of(covering))
+        refilled = rows.select(partition).distinct()
+        stale = stored.select(*partition, "file_path").distinct().join(refilled, partition, "anti")
+        for (folder,) in stale.select(folder_of("file_path")).distinct().collect():
             write_export(self._no_rows().drop(*partition), folder, "parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

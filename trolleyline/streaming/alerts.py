@@ -32,11 +32,13 @@ class Arrivals:
 
     @classmethod
     def of(cls, sightings: DataFrame, last_prices: DataFrame) -> "Arrivals":
-        """Only a date's first arrival can be accepted, so the windows need not see the others."""
-
-        def preceding(order: str) -> str:
-            return f"PARTITION BY retailer, product_id ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        """Reduce each date to its `first` and `last` arrival: only the first can be accepted.
 
+        `previous` is the newest price known when the first came. `overtaken` is the first arrival of any
+        later date, after which all arrivals of this date are late.
+        """
+        by_product = "PARTITION BY retailer, product_id"
+        preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         # A remembered price has no instant of arrival, which orders it before everything in the batch.
         remembered = last_prices.selectExpr("*", "timestamp(NULL) AS landed_at", "bigint(NULL) AS sighting_id")
         days = (
@@ -46,8 +48,8 @@ class Arrivals:
             .agg(*exprs(f"min({ARRIVAL}) AS first", f"max({ARRIVAL}) AS last"))
             .selectExpr(
                 "*",
-                f"max(struct(scrape_date, first.price)) OVER ({preceding('first')}) AS previous",
-                f"min(first) OVER ({preceding('scrape_date DESC')}) AS overtaken",
+                f"max(struct(scrape_date, first.price)) OVER ({by_product} ORDER BY first {preceding}) AS previous",
+                f"min(first) OVER ({by_product} ORDER BY scrape_date DESC {preceding}) AS overtaken",
             )
             .selectExpr("*", "previous IS NULL OR scrape_date > previous.scrape_date AS is_accepted")
         )
@@ -66,7 +68,8 @@ class Arrivals:
     def late(self) -> DataFrame:
         """The sightings that arrived after one of a later date, redeliveries included."""
         overtaken = self.days.where("last > overtaken").select(*PRODUCT_DAY, "overtaken")
-        return self.sightings.where(IS_PRICED).join(overtaken, PRODUCT_DAY).where(f"{ARRIVAL} > overtaken").drop("overtaken")
+        priced = self.sightings.where(IS_PRICED)
+        return priced.join(overtaken, PRODUCT_DAY).where(f"{ARRIVAL} > overtaken").drop("overtaken")
 
     def lateness(self) -> DataFrame:
         """Each late sighting with its `deliveries`, and the `days_behind` its product's newest date when it came."""
@@ -121,7 +124,9 @@ def tally_verdicts(spark: SparkSession, landing: str, target: str) -> DataFrame:
 
     def tally(sightings: DataFrame, batch_id: int) -> None:
         arrivals = Arrivals.of(sightings, state.before(batch_id))
-        landings = by_day(sightings, f"count_if({IS_PRICED}) AS priced", f"count_if({IS_PRICED} IS NOT TRUE) AS unpriced")
+        landings = by_day(
+            sightings, f"count_if({IS_PRICED}) AS priced", f"count_if({IS_PRICED} IS NOT TRUE) AS unpriced"
+        )
         accepted = by_day(arrivals.accepted(), "count(*) AS accepted")
         concurrently(
             spark,

@@ -65,15 +65,23 @@ def watch_fetch_health(spark: SparkSession, landing: str, target: str, specs: Sp
         read_pages(pages, specs, HAS_NAMES)
         .withWatermark("fetched_at", "1 hour")
         .groupBy("retailer", F.window("fetched_at", "60 minutes", "15 minutes"))
-        .agg(*exprs("count(*) AS fetches", "count_if(has_names IS NULL) AS failed", "count_if(NOT has_names) AS nameless"))
-        .selectExpr("* EXCEPT (window)", "window.start AS window_start", "5 * (failed + nameless) >= fetches AS unhealthy")
+        .agg(
+            *exprs(
+                "count(*) AS fetches", "count_if(has_names IS NULL) AS failed", "count_if(NOT has_names) AS nameless"
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (window)", "window.start AS window_start", "5 * (failed + nameless) >= fetches AS unhealthy"
+        )
         .withColumn("window_date", utc_date("window_start"))
     )
 
     def upsert(changed: DataFrame, _: int) -> None:
         changed = materialize(changed)
         if not changed.isEmpty():
-            health.merge(lambda table: table.read_partitions_of(changed).join(changed, key, "anti").unionByName(changed))
+            health.merge(
+                lambda table: table.read_partitions_of(changed).join(changed, key, "anti").unionByName(changed)
+            )
 
     run_batches(windows, target, upsert, mode="update")
     return health.read().drop("window_date")
