@@ -85,6 +85,14 @@ def test_files_with_and_without_weights_are_loaded_straight_from_a_folder(spark,
     assert tuples(spark.read.parquet(f"{target}/bad_files").select("reason")) == [("unreadable",)]
 
 
+def test_dated_snapshots_can_be_ingested_again(spark, awkward_dir, tmp_path, target):
+    saved = dated_snapshot_export(spark, awkward_dir, str(tmp_path / "exports"), formats=["csv"])
+    lake = csv_exports_ingest(spark, awkward_dir, target, uploads_dir=str(tmp_path / "exports"))
+    assert_same_rows(
+        lake.groupBy("retailer", "scrape_date").count(), saved.select("retailer", "scrape_date", "records")
+    )
+
+
 def test_exporting_again_after_a_rerun_replaces_the_keys(spark, tables, target):
     first_run = [(number, "shop", day(0), instant(), "tea", "A", "£1", None) for number in range(3)]
     dated_snapshot_export(spark, tables(raw_products=first_run), target)

@@ -79,6 +79,8 @@ def test_a_merge_that_stopped_while_replacing_is_finished_by_the_next(spark, tar
     replace = LakeTable.replace
 
     def replace_half(self, rows):
+        if self is not table:
+            return replace(self, rows)
         replace(self, rows.where("part = 'a'"))
         raise Stop
 

@@ -132,8 +132,10 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert spread(wide) is wide
 
 
-def test_cleaning_stays_in_the_jvm_and_joins_nothing(spark, sample_dir, plan_of):
-    assert not re.search("Python|Arrow|Join|hashpartitioning", plan_of(cleaning.clean_products(spark, sample_dir)))
+def test_cleaning_a_table_of_many_files_stays_in_the_jvm_and_shuffles_nothing(spark, sample_dir, tmp_path, plan_of):
+    for name in ("raw_products", "brand_names"):
+        read_table(spark, sample_dir, name).repartition(8).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert not re.search("Python|Arrow|Join|Exchange", plan_of(cleaning.clean_products(spark, str(tmp_path))))
 
 
 def test_history_is_filtered_pruned_and_combined_before_it_is_shuffled(spark, sample_dir, plan_of):

@@ -18,7 +18,7 @@ OPTIONS = {
     "target": {"help": "folder for the job's outputs"},
     "retailer": {"help": "the retailer whose pages are read"},
     "retailers": {"nargs": "+", "help": "only these retailers"},
-    "categories": {"nargs": "+", "help": "only these of the requested categories"},
+    "categories": {"nargs": "+", "help": "these categories in place of the requested ones"},
     "dates": {"nargs": "+", "type": dt.date.fromisoformat, "help": "only the runs of these days"},
     "until": {"type": dt.date.fromisoformat, "help": "the last day to run"},
     "folder": {"help": "folder of the dated keys; may hold {retailer}"},

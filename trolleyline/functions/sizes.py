@@ -1,5 +1,7 @@
 """Reading pack sizes: the plain rule that cleaning uses, and a fuller one that converts units."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,4 +54,5 @@ def size_number(size: Column | str) -> Column:
 def size_unit(size: Column | str) -> Column:
     """A size expression's unit, as a struct of `base_unit` and `factor`."""
     entries = (f"'{unit}', struct('{base}' AS base_unit, {factor} AS factor)" for unit, (base, factor) in UNITS.items())
-    return F.try_element_at(F.expr(f"map({', '.join(entries)})"), F.lower(F.regexp_extract(size, SIZE, 3)))
+    unit = F.translate(F.regexp_extract(size, SIZE, 3), ascii_uppercase, ascii_lowercase)
+    return F.try_element_at(F.expr(f"map({', '.join(entries)})"), unit)

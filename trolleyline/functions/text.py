@@ -20,6 +20,11 @@ def trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def trim_end(text: Column | str) -> Column:
+    """The text without white space at its end."""
+    return F.regexp_replace(text, rf"(?<!{SPACE}){SPACE}++\z", "")
+
+
 def collapse(text: Column | str) -> Column:
     """The trimmed text with each run of white space made one space."""
     return F.trim(F.regexp_replace(text, SPACE + "+", " "))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions.counts import BRACKETED_COUNT, last_bracketed_count
 from trolleyline.functions.markup import Page, Selector
-from trolleyline.functions.text import WHITE_SPACE, trim
+from trolleyline.functions.text import trim, trim_end
 from trolleyline.operators.elements import PageColumn
 from trolleyline.sources.specs import RetailerSpec
 
@@ -39,12 +39,11 @@ class FacetPanel:
 def facet_rows(pages: DataFrame) -> DataFrame:
     """One row per facet of each first page that has a brand heading: its kind, label and product count."""
     label = F.regexp_replace("facet.text", BRACKETED_COUNT, "")
-    brand_label = F.rtrim(label, F.lit(WHITE_SPACE))
     return (
         pages.where("page_no = 1 AND panel.marker IS NOT NULL")
         .selectExpr("*", "posexplode(panel.facets) AS (position, facet)")
         .selectExpr("*", "if(facet.node < panel.marker, 'sub_category', 'brand') AS kind")
-        .withColumn("label", F.when(F.expr("kind = 'brand'"), brand_label).otherwise(trim(label)))
+        .withColumn("label", F.when(F.expr("kind = 'brand'"), trim_end(label)).otherwise(trim(label)))
         .withColumn("product_count", last_bracketed_count("facet.text"))
         .selectExpr("page_id", "position + 1 AS facet_no", "scrape_date", "category", "kind", "label", "product_count")
     )

@@ -76,7 +76,11 @@ def alerts_on_new_prices(new: DataFrame, known: DataFrame, since: dt.date, thres
 
 def notifications(sightings: DataFrame, watches: DataFrame) -> DataFrame:
     """One row per subscriber and price change on which any of their watches fires."""
-    watches = watches.where("active_to IS NULL OR active_to >= active_from").fillna(ALERT_THRESHOLD, ["threshold"])
+    watches = materialize(
+        watches.fillna(ALERT_THRESHOLD, ["threshold"])
+        .groupBy("subscriber_id", "product_id", "threshold", "active_from", "active_to")
+        .agg(*exprs("count(*) AS copies", "min(watch_id) AS watch_id"))
+    )
     watched = daily_prices(sightings).join(watches.select("product_id").distinct(), "product_id", "semi")
     changes = with_previous_price(watched).where("price != previous_price")
     return (
@@ -84,7 +88,7 @@ def notifications(sightings: DataFrame, watches: DataFrame) -> DataFrame:
         .where("scrape_date BETWEEN active_from AND coalesce(active_to, scrape_date)")
         .where(moved_by(F.col("threshold")))
         .groupBy("subscriber_id", *PRODUCT_DAY, "price", "previous_price")
-        .agg(*exprs("count(*) AS watches", "min(watch_id) AS first_watch_id"))
+        .agg(*exprs("sum(copies) AS watches", "min(watch_id) AS first_watch_id"))
     )
 
 
@@ -291,3 +295,14 @@ def price_periods(sightings: DataFrame) -> DataFrame:
             "days",
         )
     )
+
+
+def update_price_periods(periods: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The periods after more sightings. Those that ended before a product's first new date stay as they are."""
+    prices = sightings.where(IS_PRICED).select(*PRODUCT_DAY, "price")
+    first_dates = prices.groupBy(*PRODUCT).agg(F.expr("min(scrape_date) AS first_date"))
+    judged = periods.join(first_dates, PRODUCT, "left").selectExpr(
+        *periods.columns, "(coalesce(valid_to, first_date) >= first_date) IS TRUE AS reopened"
+    )
+    reopened_days = judged.where("reopened").selectExpr(*PRODUCT, "explode(days) AS scrape_date", "price")
+    return price_periods(reopened_days.union(prices)).unionByName(judged.where("NOT reopened").drop("reopened"))

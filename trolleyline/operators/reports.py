@@ -59,10 +59,12 @@ def price_cube(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Range, availability and price level for every combination of retailer, department and month.
 
     Across months a product is counted in its first one. So exact distinct counts become sums, and the
-    cube is taken over the few finest cells instead of over the history.
+    cube is taken over the few finest cells instead of over the history. One partitioning by product serves
+    the months, the catalog join and the window.
     """
     product_months = (
         product_days(sightings)
+        .repartition("product_id")
         .groupBy(*PRODUCT, F.expr("trunc(scrape_date, 'month') AS month_start"))
         .agg(
             *exprs(

@@ -10,7 +10,7 @@ from trolleyline.functions.urls import url_category
 from trolleyline.operators.elements import PageColumn
 from trolleyline.operators.intake import CRAWL, Intake, with_address
 from trolleyline.sources.specs import read_specs
-from trolleyline.sources.tables import read_table, spread
+from trolleyline.sources.tables import SCHEMAS, read_table, spread
 
 
 def read_intake(
@@ -24,17 +24,19 @@ def read_intake(
 ) -> Intake:
     """The intake of the landed pages, with the given columns read off them.
 
-    `retailers`, `categories` and `dates` narrow the run to some of what was requested and landed.
+    `retailers` and `dates` narrow the run. `categories` are read in place of the requested ones.
     """
-    pages, requested = (read_table(spark, data_dir, name) for name in ("listing_pages", "requested_categories"))
-    if retailers is not None:
-        pages, requested = (rows.where(F.col("retailer").isin(*retailers)) for rows in (pages, requested))
-    if categories is not None:
+    specs, pages = read_specs(spark, data_dir, retailers), read_table(spark, data_dir, "listing_pages")
+    if categories is None:
+        requested = read_table(spark, data_dir, "requested_categories")
+    else:
+        rows = [(spec.retailer, category) for spec in specs for category in categories]
+        requested = spark.createDataFrame(rows, SCHEMAS["requested_categories"])
         pages = pages.where(url_category("url").isin(*categories))
-        requested = requested.where(F.col("category").isin(*categories))
+    if retailers is not None:
+        pages, requested = (table.where(F.col("retailer").isin(*retailers)) for table in (pages, requested))
     if dates is not None:
         pages = pages.where(F.col("scrape_date").isin(*dates))
-    specs = read_specs(spark, data_dir, retailers)
     return Intake.of(spread(pages), specs, requested, *columns, first_pages_only=first_pages_only)
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from trolleyline.functions import exprs
 from trolleyline.functions.prices import plain_price, price_per_unit
 from trolleyline.functions.sizes import plain_quantity
-from trolleyline.operators.cleaning import RAW_FIELDS, RUN
-from trolleyline.operators.joins import broadcast_if_small
-from trolleyline.operators.runs import newest_runs
+from trolleyline.operators.cleaning import RAW_FIELDS
+from trolleyline.operators.runs import of_newest_runs
 from trolleyline.operators.uploads import audit_uploads, bad_records, good_records, parse_uploads, with_key_status
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.exports import (
@@ -38,9 +37,8 @@ def dated_snapshot_export(
     """Save each retailer's last run of each day under a dated key in each format, and count what is read back."""
     formats = list(dict.fromkeys(map(known_format, formats)))
     target, records = output_folder(spark, target), read_table(spark, data_dir, "raw_products")
-    runs = broadcast_if_small(newest_runs(records))
-    days = [(run.retailer, run.scrape_date) for run in runs.collect()]
-    snapshots = records.join(runs, RUN, "semi")
+    days = [tuple(day) for day in records.select(*RUN_PARTITIONS).distinct().collect()]
+    snapshots = of_newest_runs(records)
     exports = (partial(_export_days, snapshots, days, target, folder, file_format) for file_format in formats)
     return reduce(DataFrame.unionByName, concurrently(spark, *exports))
 

@@ -172,10 +172,10 @@ def category_error_policy(spark: SparkSession, data_dir: str, target: str | None
     records, statuses, _ = concurrently(
         spark,
         lambda: materialize(records_of(intake)),
-        lambda: broadcast_if_small(run_statuses(intake)),
+        lambda: materialize(run_statuses(intake)),
         lambda: store(intake.crawls().where("broken").select(*CRAWL), f"{target}/broken_categories"),
     )
-    sound = records.join(statuses.where("status != 'failed'"), run, "semi")
+    sound = records.join(broadcast_if_small(statuses.where("status = 'failed'").select(run)), run, "anti")
     published = store(sound, f"{target}/products", run, covering=statuses).read()
     return (
         statuses.join(records.groupBy(*run).count().toDF(*run, "extracted"), run, "left")

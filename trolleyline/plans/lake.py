@@ -8,7 +8,7 @@ from trolleyline.functions.dates import utc_date
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.catalog import nameless_records, upsert_catalog
 from trolleyline.operators.cleaning import RUN, clean_records
-from trolleyline.operators.history import PRODUCT, PRODUCT_DAY, price_periods
+from trolleyline.operators.history import PRODUCT_DAY, update_price_periods
 from trolleyline.operators.joins import broadcast_if_small, join_totals
 from trolleyline.operators.runs import newest_runs, of_newest_runs
 from trolleyline.plans.cleaning import read_brands
@@ -125,12 +125,12 @@ def merge_price_periods(increment: DataFrame, target: str) -> DataFrame:
     first_quarter = prices.selectExpr("trunc(min(scrape_date), 'quarter')").first()[0]
 
     def merged(table: LakeTable) -> DataFrame:
-        reopened = table.read().where(F.col("ends_in") >= first_quarter)
-        periods = price_periods(reopened.selectExpr(*PRODUCT, "explode(days) AS scrape_date", "price").union(prices))
+        stored = table.read().where(F.col("ends_in") >= first_quarter)
+        periods = update_price_periods(stored.where("product_id IS NOT NULL").drop("ends_in"), prices)
+        ends_in = "trunc(coalesce(valid_to, DATE'9999-12-31'), 'quarter') AS ends_in"
         # A quarter whose periods were all joined to later ones is still replaced, by a row without a product.
-        return periods.selectExpr("*", "trunc(coalesce(valid_to, DATE'9999-12-31'), 'quarter') AS ends_in").unionByName(
-            reopened.select("ends_in").distinct(), allowMissingColumns=True
-        )
+        quarters = stored.select("ends_in").distinct()
+        return periods.selectExpr("*", ends_in).unionByName(quarters, allowMissingColumns=True)
 
     if first_quarter:
         table.merge(merged)

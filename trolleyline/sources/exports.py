@@ -51,11 +51,14 @@ def read_export(
 
 
 def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, at any depth, as rows of the `export_files` table."""
+    """The files under a folder, at any depth, as rows of the `export_files` table.
+
+    Each part of a dated snapshot is an object of its own, whose key ends in the snapshot's name.
+    """
     files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup="true")
     return files.selectExpr(
         "xxhash64(path) AS file_id",
-        "path AS object_key",
+        "regexp_replace(path, '([^/]+[.]csv)/(part-[^/]+)$', '$2/$1') AS object_key",
         "modificationTime AS uploaded_at",
         "try_validate_utf8(string(content)) AS csv_text",
     )

@@ -31,11 +31,12 @@ class Arrivals:
     days: DataFrame
 
     @classmethod
-    def of(cls, sightings: DataFrame, last_prices: DataFrame) -> "Arrivals":
+    def of(cls, sightings: DataFrame, last_prices: DataFrame, changes_only: bool = False) -> "Arrivals":
         """Reduce each date to its `first` and `last` arrival: only the first can be accepted.
 
         `previous` is the newest price known when the first came. `overtaken` is the first arrival of any
-        later date, after which all arrivals of this date are late.
+        later date, after which all arrivals of this date are late. Most dates bring no new price and no
+        late arrival; `changes_only` leaves those out, for callers that do not count accepted sightings.
         """
         by_product = "PARTITION BY retailer, product_id"
         preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -53,6 +54,8 @@ class Arrivals:
             )
             .selectExpr("*", "previous IS NULL OR scrape_date > previous.scrape_date AS is_accepted")
         )
+        if changes_only:
+            days = days.where("first.price != previous.price OR overtaken IS NULL OR last > overtaken")
         return cls(sightings, materialize(days))
 
     def last_prices(self) -> DataFrame:
@@ -98,7 +101,7 @@ def raise_alerts(spark: SparkSession, landing: str, target: str, threshold: floa
     )
 
     def alert(sightings: DataFrame, batch_id: int) -> None:
-        arrivals = Arrivals.of(sightings, state.before(batch_id))
+        arrivals = Arrivals.of(sightings, state.before(batch_id), changes_only=True)
         alerts = arrivals.accepted().where(moved_by(threshold))
         concurrently(
             spark,
