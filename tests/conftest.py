@@ -13,9 +13,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        # Test data is tiny, so neither large memory pages nor compiling the same code twice would pay.
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # Far from UTC and not a whole hour from it, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

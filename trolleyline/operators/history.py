@@ -20,6 +20,8 @@ PRODUCT_DAY = [*PRODUCT, "scrape_date"]
 BY_DATE = "PARTITION BY retailer, product_id ORDER BY scrape_date"
 
 ALERT_THRESHOLD = 0.1
+# The relative width of the bands in which prices are counted on the way to their median.
+PRICE_BAND = 0.0005
 
 
 def product_days(sightings: DataFrame) -> DataFrame:
@@ -213,7 +215,7 @@ def median_prices(price_counts: DataFrame) -> DataFrame:
     No task sorts all prices of a product. They are counted in narrow bands first, and only the one or
     two bands that hold the middle are ranked.
     """
-    banded = price_counts.where(IS_PRICED).selectExpr("*", "floor(ln(price) * 65536) AS band")
+    banded = price_counts.where(IS_PRICED).selectExpr("*", f"floor(ln(price) / {PRICE_BAND}) AS band")
     holds_middle = "2 * before <= total AND 2 * (before + count) >= total"
     middle_bands = (
         banded.groupBy(*PRODUCT, "band")

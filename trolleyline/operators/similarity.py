@@ -57,6 +57,7 @@ def _similar_listings(candidates: DataFrame, listings: DataFrame, threshold: Fra
 
 def _product_pairs(listing_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Every pair of products that a pair of listings stands for, the smaller id first."""
+    members = materialize(members)
     rivals = members.toDF("rival_id", "rival_listing")
     return sliced_join(listing_pairs.join(members, "listing"), rivals, ["rival_listing"], "rival_id").selectExpr(
         "least(product_id, rival_id) AS left_id", "greatest(product_id, rival_id) AS right_id", "shared", "similarity"

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs that run batch after batch reuse their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Intermediate results are let go once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line of every column expression makes plans several times slower to build.

@@ -137,7 +137,8 @@ def follow_crawls(spark: SparkSession, landing: str, target: str, specs: Specs,
 
     def follow(pages: DataFrame, batch_id: int) -> None:
         log.add(read_fetches(pages, specs, COUNT_TEXT, first_pages_only=True), batch_id)
-        progress.replace(crawl_progress(only_requested(log.table.read_partitions_of(pages), specs, requested), specs))
+        crawls = crawl_progress(log.table.read_partitions_of(pages), specs)
+        progress.replace(only_requested(crawls, specs, requested))
 
     run_batches(landed(spark, landing, "listing_pages"), target, follow)
     return progress.read()
