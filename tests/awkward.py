@@ -54,34 +54,13 @@ NAMES = [
 ]
 PRICES = [
     "£1.00", "£0.90", "£1.10", "1.29", "£2", "89p", "2 for £3", "0 for £3", "Now £1.50 each", "£1,299.00", "£0.00",
-    "-£1.00",
-    "££1.00",
-    f"£1.25{NBSP}",
-    "\n £ 3.10\n",
-    "£2.10/kg",
-    "1,29",
-    "1e2",
-    "1e999",
-    ".5",
-    "5.",
-    "NaN",
-    "Infinity",
-    "1.0f", "0x10", "١٢", "N/A", "n/a", "Out of Stock", " Out of Stock ", "",
+    "-£1.00", "££1.00", f"£1.25{NBSP}", "\n £ 3.10\n", "£2.10/kg", "1,29", "1e2", "1e999", ".5", "5.", "NaN",
+    "Infinity", "1.0f", "0x10", "١٢", "N/A", "n/a", "Out of Stock", " Out of Stock ", "",
 ]
 WEIGHTS = [
-    "500g",
-    "500g",
-    "400g",
-    "250 G",
-    "0.5kg",
-    "1.5L",
-    "75cl",
-    "2 litres",
-    "6 x 330ml",
-    "6×330ML",
-    "1,000g",
-    "4 per pack",
-    "4pk", " Each ", "per kg", "x2", "0g", "70gé", "12 large", "1.2.5kg", "400g (£2.10 per 100g)", "N/A", "",
+    "500g", "500g", "400g", "250 G", "0.5kg", "1.5L", "75cl", "2 litres", "6 x 330ml", "6×330ML", "1,000g",
+    "4 per pack", "4pk", " Each ", "per kg", "x2", "0g", "70gé", "12 large", "1.2.5kg", "400g (£2.10 per 100g)",
+    "N/A", "",
 ]
 
 
@@ -108,12 +87,17 @@ def _name(draw):
 
 def _damaged(draw, html):
     damages = [
-        ("</li>", ""), ("</span>", ""), ("title=", "alt="), ("title=", "title=x TITLE="), ("big price", "Price"),
+        ("</li>", ""),
+        ("</span>", ""),
+        ("title=", "alt="),
+        ("title=", "title=x TITLE="),
+        ("big price", "Price"),
         ("p name", "name p"),
         ("p name", " p\n name"),
         ('<div class="size">', "<DIV CLASS=size>"),
         ("</a>", "</em><br></a>"),
-        ("<span", '<span class="price"/><span'), ("<span", '<!-- <span class="price">£9</span> --><span'),
+        ("<span", '<span class="price"/><span'),
+        ("<span", '<!-- <span class="price">£9</span> --><span'),
         ("</div>", '<script>"</div><li class=tile-x>"</script> &amp; 1 < 2</div>'),
         ("<a ", "<a data-x='a>b' href=/p/ hidden "),
         ("tile-box", "tile-offer"),
@@ -183,9 +167,9 @@ def _sightings(draw):
             on = draw.choice([0, 0, 35, 70, 105, 366])
             for _ in range(draw.choice([1, 2, 6, 30])):
                 landed_at = instant(on + draw.choice([0] * 8 + [1, 14, 60]), microseconds=draw.choice([0, 0, 0, 1, -1]))
-                rows += [
-                    (len(rows) * 7919 % 10007, retailer, product_id, day(on), draw.choice(prices), landed_at)
-                ] * draw.choice([1, 1, 2])
+                sighting_id = len(rows) * 7919 % 10007
+                sighting = sighting_id, retailer, product_id, day(on), draw.choice(prices), landed_at
+                rows += [sighting] * draw.choice([1, 1, 2])
                 on += draw.choice([0, 1, 7, 7, 7, 14, 15, 28, 28, 42, 100])
     return rows
 

@@ -10,7 +10,8 @@ import pytest
 
 from tests.support import assert_same_rows, day, frame, run_sql, tuples
 from trolleyline.operators.brands import BrandDictionary
-from trolleyline.operators.comparison import closest_categories, goods_keys
+from trolleyline.operators.categories import closest_categories
+from trolleyline.operators.comparison import goods_keys
 from trolleyline.operators.components import connected_components
 from trolleyline.operators.joins import broadcast_if_small, join_totals, sliced_join
 from trolleyline.operators.page_quality import repeated_pages

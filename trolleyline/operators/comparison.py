@@ -6,29 +6,17 @@ from pyspark.sql import functions as F
 from trolleyline.functions import exprs
 from trolleyline.functions.sizes import SIZE
 from trolleyline.functions.text import composed, word_set
+from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.brands import BrandDictionary, attribute_brands
 from trolleyline.operators.cleaning import with_pack_size
-from trolleyline.operators.history import (
-    ALERT_THRESHOLD,
-    PRODUCT_DAY,
-    daily_prices,
-    moved_by,
-    period_prices,
-    price_ends,
-    with_previous_price,
-)
+from trolleyline.operators.history import PRODUCT_DAY, daily_prices, period_prices, price_ends, with_previous_price
 from trolleyline.operators.joins import sliced_join
 from trolleyline.workspace import concurrently, materialize
 
 GOODS = ["match_name", "base_unit"]
-AISLE = ["retailer", "category"]
 
 # Unit prices closer than this share are level: they differ only by floating-point division.
 TIE = "1e-9"
-# Staples are the most widespread goods, if they are in more categories than this. Which goods count as
-# staples decides only how the closest categories are found, never which they are.
-WIDESPREAD_GOODS = 50
-MAX_STAPLES = 1_000
 
 
 def goods_keys(catalog: DataFrame, brands: BrandDictionary) -> DataFrame:
@@ -41,7 +29,7 @@ def goods_keys(catalog: DataFrame, brands: BrandDictionary) -> DataFrame:
         attribute_brands(with_pack_size(catalog).where("quantity IS NOT NULL"), brands)
         .withColumn("match_name", F.array_join(words, " "))
         .where("match_name != ''")
-        .select("product_id", *AISLE, *GOODS, "quantity", "brand")
+        .select("product_id", "retailer", "category", *GOODS, "quantity", "brand")
     )
 
 
@@ -49,6 +37,11 @@ def _with_goods(prices: DataFrame, keys: DataFrame) -> DataFrame:
     return prices.join(keys.select("product_id", *GOODS, "quantity", "brand"), "product_id")
 
 
+def _span(day: str, days: int) -> str:
+    """The SQL for the number of the span of so many days that a date falls into."""
+    return f"floor(unix_date({day}) / {days:d})"
+
+
 def _monthly_offers(sightings: DataFrame, keys: DataFrame) -> DataFrame:
     """For each month and goods sold by several retailers, their `offers`: one lowest unit price each."""
     return (
@@ -111,21 +104,16 @@ def rival_prices(
     keys, daily = concurrently(
         sightings.sparkSession, lambda: materialize(keys), lambda: materialize(daily_prices(sightings))
     )
-
-    def span(day: str) -> str:
-        return f"floor(unix_date({day}) / {max_age_days + 1:d})"
-
+    span = _span("scrape_date", max_age_days + 1)
     alerts = _with_goods(with_previous_price(daily).where(moved_by(threshold)), keys)
     alerts = materialize(alerts.selectExpr(*PRODUCT_DAY, *GOODS, "price / quantity AS unit_price"))
-    questions = alerts.selectExpr(
-        *GOODS, "scrape_date", f"explode(array({span('scrape_date')} - 1, {span('scrape_date')})) AS span"
-    )
+    questions = alerts.selectExpr(*GOODS, "scrape_date", f"explode(array({span} - 1, {span})) AS span")
     offers = _with_goods(daily, keys).selectExpr(
         *GOODS,
         "retailer AS rival",
         "scrape_date AS rival_date",
         "price / quantity AS rival_unit_price",
-        f"{span('scrape_date')} AS span",
+        f"{span} AS span",
     )
     answers = (
         offers.join(questions.distinct(), [*GOODS, "span"])
@@ -151,22 +139,33 @@ def rival_prices(
 
 
 def shrunk_packs(sightings: DataFrame, keys: DataFrame, within_days: int = 35) -> DataFrame:
-    """Products followed, soon after their last price, by a smaller pack of the same brand at a higher unit price."""
+    """Products followed, soon after their last price, by a smaller pack of the same brand at a higher unit price.
+
+    Packs meet on their product line and a span of days. Dates and sizes are compared once for all new packs
+    that share them, so copies of a product that cannot follow each other are never paired.
+    """
     products = materialize(
         _with_goods(price_ends(sightings), keys).selectExpr("*", "struct(match_name, base_unit, brand) AS line")
     )
-
-    def span(day: str) -> str:
-        return f"floor(unix_date({day}) / {within_days:d})"
-
-    def pack(age: str, end: str) -> list[str]:
-        names = {"product_id": "product_id", "quantity": "quantity", f"{end}_date": "date", f"{end}_price": "price"}
-        return ["retailer", "line", *(f"{column} AS {age}_{name}" for column, name in names.items())]
-
+    last_span = _span("last_date", within_days)
     old = products.selectExpr(
-        *pack("old", "last"), f"explode(array({span('last_date')}, {span('last_date')} + 1)) AS span"
+        "retailer",
+        "line",
+        f"explode(array({last_span}, {last_span} + 1)) AS span",
+        "product_id AS old_product_id",
+        "last_date AS old_date",
+        "quantity AS old_quantity",
+        "last_price AS old_price",
+    )
+    new = products.selectExpr(
+        "retailer",
+        "line",
+        f"{_span('first_date', within_days)} AS span",
+        "product_id AS new_product_id",
+        "first_date AS new_date",
+        "quantity AS new_quantity",
+        "first_price AS new_price",
     )
-    new = products.selectExpr(*pack("new", "first"), f"{span('first_date')} AS span")
     follows = f"""new_quantity < old_quantity AND 2 * new_quantity >= old_quantity
                   AND datediff(new_date, old_date) BETWEEN 1 AND {within_days:d}"""
     return (
@@ -178,72 +177,3 @@ def shrunk_packs(sightings: DataFrame, keys: DataFrame, within_days: int = 35) -
         )
         .where("round(unit_price_ratio, 6) > 1")
     )
-
-
-def closest_categories(keys: DataFrame, widespread: int = WIDESPREAD_GOODS) -> DataFrame:
-    """For each category and rival, the rival's category that shares the most goods with it.
-
-    Pairing categories through each of their goods would pair all with all through goods that are
-    everywhere. So only rare goods pair categories. The widespread goods of a category are its `staples`.
-    Among a rival's categories with the same staples and no rare goods in common, the smallest wins
-    anyway, so that one stands for them all. Both kinds of candidates are then scored exactly.
-    """
-    stocked = materialize(keys.selectExpr(*AISLE, "concat_ws('/', match_name, base_unit) AS item").distinct())
-    staples = (
-        stocked.groupBy("item")
-        .count()
-        .where(f"count > {widespread:d}")
-        .orderBy(F.desc("count"), "item")
-        .limit(MAX_STAPLES)
-        .selectExpr("item", "item AS staple")
-    )
-    stocked = stocked.join(F.broadcast(staples), "item", "left")
-    aisles = materialize(
-        stocked.groupBy(*AISLE).agg(*exprs("count(*) AS goods", "sort_array(collect_list(staple)) AS staples"))
-    )
-    rival_aisles = aisles.toDF("rival", "rival_category", "rival_goods", "rival_staples")
-
-    rare = stocked.where("staple IS NULL").select("item", *AISLE)
-    rivals = rare.toDF("item", "rival", "rival_category")
-    by_rare_goods = sliced_join(rare, rivals, ["item"], "rival_category", ["rival"], "rival != retailer").selectExpr(
-        *AISLE, "rival", "rival_category", "1 AS rare_goods"
-    )
-    by_staples = _closest_by_staples(aisles.where("size(staples) > 0")).selectExpr("*", "0 AS rare_goods")
-    return (
-        by_rare_goods.unionByName(by_staples)
-        .groupBy(*AISLE, "rival", "rival_category")
-        .agg(F.expr("sum(rare_goods) AS rare_goods"))
-        .join(aisles, AISLE)
-        .join(rival_aisles, ["rival", "rival_category"])
-        .selectExpr("*", "rare_goods + size(array_intersect(staples, rival_staples)) AS shared_goods")
-        .groupBy(*AISLE, "rival", "goods")
-        .agg(F.expr("min(struct(-shared_goods, rival_goods, rival_category, shared_goods)) AS best"))
-        .selectExpr(
-            *AISLE,
-            "rival",
-            "best.rival_category",
-            "goods",
-            "best.shared_goods",
-            "best.shared_goods / (goods + best.rival_goods - best.shared_goods) AS overlap",
-        )
-    )
-
-
-def _closest_by_staples(aisles: DataFrame) -> DataFrame:
-    """Each category's best partner at each rival if only staples counted, found once per distinct set of them."""
-    sets = (
-        aisles.groupBy("retailer", "staples")
-        .agg(F.expr("min(struct(goods, category)) AS smallest"))
-        .selectExpr("retailer", "staples", "smallest")
-    )
-    members = sets.selectExpr("explode(staples) AS item", "retailer", "smallest")
-    rivals = members.toDF("item", "rival", "rival_smallest")
-    best = (
-        sliced_join(members, rivals, ["item"], "rival_smallest", ["rival"], "rival != retailer")
-        .groupBy("retailer", "smallest", "rival", "rival_smallest")
-        .count()
-        .groupBy("retailer", "smallest", "rival")
-        .agg(F.expr("min(struct(-count, rival_smallest)).rival_smallest.category AS rival_category"))
-    )
-    partners = sets.join(best, ["retailer", "smallest"])
-    return aisles.join(partners, ["retailer", "staples"]).select(*AISLE, "rival", "rival_category")

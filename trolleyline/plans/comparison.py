@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trolleyline.operators import comparison, similarity
+from trolleyline.operators import categories, comparison, similarity
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.sources.tables import read_table, spread
 
@@ -37,7 +37,7 @@ def product_match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest category at every rival for each of a retailer's categories."""
-    return comparison.closest_categories(_keys(spark, data_dir))
+    return categories.closest_categories(_keys(spark, data_dir))
 
 
 def retailer_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

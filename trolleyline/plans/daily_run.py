@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trolleyline.operators.alerts import ALERT_THRESHOLD, alerts_on_new_prices
 from trolleyline.operators.catalog import match_records
-from trolleyline.operators.history import ALERT_THRESHOLD, PRODUCT_DAY, alerts_on_new_prices
+from trolleyline.operators.history import PRODUCT_DAY
 from trolleyline.operators.records import FIELDS
 from trolleyline.plans.crawls import read_intake
 from trolleyline.plans.extraction import records_of

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trolleyline.operators import forecasts, history
-from trolleyline.operators.history import ALERT_THRESHOLD, PRODUCT_DAY
+from trolleyline.operators import alerts, forecasts, history, outliers
+from trolleyline.operators.alerts import ALERT_THRESHOLD
+from trolleyline.operators.history import PRODUCT_DAY
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.lake import LakeTable, store
 from trolleyline.sources.tables import read_table
@@ -23,14 +24,14 @@ def price_change_alerts(
     spark: SparkSession, data_dir: str, target: str | None = None, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """Write every move of at least `threshold` from a product's last known price to `alerts`."""
-    alerts = history.price_alerts(read_table(spark, data_dir, "price_history"), threshold)
-    return store(alerts, f"{output_folder(spark, target)}/alerts").read()
+    moves = alerts.price_alerts(read_table(spark, data_dir, "price_history"), threshold)
+    return store(moves, f"{output_folder(spark, target)}/alerts").read()
 
 
 def watch_notifications(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add a notification to `outbox` for each subscriber and price change that they watch, once."""
     sightings, watches = (read_table(spark, data_dir, name) for name in ("price_history", "price_watches"))
-    due = history.notifications(sightings, watches)
+    due = alerts.notifications(sightings, watches)
     outbox = LakeTable.like(due, f"{output_folder(spark, target)}/outbox")
     return outbox.append_new(due, ["subscriber_id", *PRODUCT_DAY]).read()
 
@@ -47,7 +48,7 @@ def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misread prices: impossible ones, and those five times above or below the product's median."""
-    return history.suspect_sightings(read_table(spark, data_dir, "price_history"))
+    return outliers.suspect_sightings(read_table(spark, data_dir, "price_history"))
 
 
 def weekly_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:

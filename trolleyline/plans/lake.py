@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trolleyline.functions import exprs
-from trolleyline.functions.dates import utc_date
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.catalog import nameless_records, upsert_catalog
 from trolleyline.operators.cleaning import RUN, clean_records
-from trolleyline.operators.history import PRODUCT_DAY, update_price_periods
-from trolleyline.operators.joins import broadcast_if_small, join_totals
+from trolleyline.operators.increments import update_daily_table, update_price_periods
+from trolleyline.operators.joins import broadcast_if_small
 from trolleyline.operators.runs import newest_runs, of_newest_runs
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.plans.outputs import output_folder
@@ -59,41 +57,17 @@ def lake_sql_report(spark: SparkSession, data_dir: str, target: str | None = Non
 def merge_sightings(increment: DataFrame, target: str) -> DataFrame:
     """Merge sightings into the months of `daily_prices` that they belong to, and return the table.
 
-    Increments come in the order of `landed_at`. Each row remembers when its last sighting landed, so
-    whatever landed no later than the last one of its partition has been counted and is passed over.
+    Increments must come in the order of `landed_at`. They may overlap or come again.
     """
-    month = ["retailer", "month"]
     table = LakeTable.declare(
         increment.sparkSession,
         f"{target}/daily_prices",
         "retailer string, product_id bigint, scrape_date date, price double, high_price double, sightings bigint, "
         "late_sightings bigint, landed_at timestamp, month date",
-        month,
+        ["retailer", "month"],
     )
     increment = increment.selectExpr("*", "trunc(scrape_date, 'month') AS month")
-
-    def merged(table: LakeTable) -> DataFrame:
-        stored = table.read_partitions_of(increment)
-        counted = stored.groupBy(*month).agg(F.expr("max(landed_at) AS counted_until"))
-        fresh = (
-            join_totals(increment.distinct(), counted, month, "left")
-            .where("counted_until IS NULL OR landed_at > counted_until")
-            .withColumn("landed_date", utc_date("landed_at"))
-            .selectExpr(
-                *PRODUCT_DAY,
-                f"if({IS_PRICED}, price, NULL) AS price",
-                f"if({IS_PRICED}, price, NULL) AS high_price",
-                "1L AS sightings",
-                "bigint(landed_date > scrape_date) AS late_sightings",
-                "landed_at",
-                "month",
-            )
-        )
-        totals = {"price": "min", "high_price": "max", "sightings": "sum", "late_sightings": "sum", "landed_at": "max"}
-        aggregates = (f"{total}({name}) AS {name}" for name, total in totals.items())
-        return stored.unionByName(fresh).groupBy(*PRODUCT_DAY, "month").agg(*exprs(*aggregates))
-
-    table.merge(merged)
+    table.merge(lambda stored: update_daily_table(stored.read_partitions_of(increment), increment))
     return table.read().drop("landed_at", "month")
 
 
@@ -121,7 +95,7 @@ def merge_price_periods(increment: DataFrame, target: str) -> DataFrame:
         "priced_days bigint, is_current boolean, days array<date>, ends_in date",
         ["ends_in"],
     )
-    prices = increment.where(IS_PRICED).select(*PRODUCT_DAY, "price")
+    prices = increment.where(IS_PRICED)
     first_quarter = prices.selectExpr("trunc(min(scrape_date), 'quarter')").first()[0]
 
     def merged(table: LakeTable) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from trolleyline.functions import exprs
 from trolleyline.functions.dates import utc_date
 from trolleyline.functions.prices import IS_PRICED
-from trolleyline.operators.history import ALERT_THRESHOLD, PRODUCT, PRODUCT_DAY, moved_by
+from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
+from trolleyline.operators.history import PRODUCT, PRODUCT_DAY
 from trolleyline.sources.tables import SCHEMAS
 from trolleyline.streaming.batches import BatchLog, CarriedState, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
