@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, day, frame, run_sql, tuples
+from trolleyline.cli import jobs
 from trolleyline.operators.brands import BrandDictionary
 from trolleyline.operators.categories import closest_categories
 from trolleyline.operators.comparison import goods_keys
@@ -30,7 +31,11 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_sliced_join_equals_the_plain_one_and_spreads_a_hot_key(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_a_sliced_join_equals_the_plain_one_and_spreads_a_hot_key(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("trolleyline.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     left = spark.range(90).selectExpr("if(id < 60, 0, id % 7) AS key", "id AS left_id", "id % 3 AS shop")
     right = left.toDF("key", "right_id", "rival")
     sliced = sliced_join(left, right, ["key"], "right_id", ["rival"], "rival != shop", rows_per_slice=4)
@@ -66,6 +71,24 @@ def test_a_table_is_broadcast_only_if_it_is_small(as_if_large, plan_of, monkeypa
         assert ("Broadcast" in plan_of(joined)) == (size == 5)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_mapping",
+        "lake_partition_reload",
+        "price_outliers",
+        "product_match_clusters",
+        "shrinkflation_cases",
+        "similar_product_pairs",
+        "stream_late_tally",
+        "watch_notifications",
+    ],
+)
+def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(as_if_large, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("trolleyline.operators.joins.MAX_BROADCAST_ROWS", -1)
+    assert_same_rows(jobs()[name](as_if_large, awkward_dir), run_sql(awkward_dir, statements.statement(name)))
+
+
 def test_components_of_long_chains_and_hubs_without_merging_in_tasks(spark):
     nodes = random.Random(4).sample(range(-500, 500), 120)
     chain, hub = nodes[:40], nodes[40:]

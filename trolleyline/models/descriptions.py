@@ -145,6 +145,8 @@ def match_inputs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("trigrams", trigram_set(F.expr("concat(' ', array_join(words, '  '), ' ')")))
         .selectExpr("product_id", "struct(words, trigrams, quantity, base_unit)")
     )
+    # Trigram arrays are many times the size that Spark estimates, so it must not choose to broadcast them.
+    products = products.hint("merge")
     return (
         pairs.join(products.toDF("left_id", "a"), "left_id")
         .join(products.toDF("right_id", "b"), "right_id")

@@ -10,7 +10,7 @@ from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.brands import BrandDictionary, attribute_brands
 from trolleyline.operators.cleaning import with_pack_size
 from trolleyline.operators.history import PRODUCT_DAY, daily_prices, period_prices, price_ends, with_previous_price
-from trolleyline.operators.joins import sliced_join
+from trolleyline.operators.joins import join_totals, sliced_join
 from trolleyline.workspace import concurrently, materialize
 
 GOODS = ["match_name", "base_unit"]
@@ -98,25 +98,22 @@ def rival_prices(
 ) -> DataFrame:
     """Each price alert with what every rival last charged for the same goods.
 
-    The question is asked once for each goods and date, however many alerts share it. Questions meet daily
-    prices on goods and a span of days, so a price is tried against a few dates, not against all history.
+    The question is answered once for each goods and date, however many alerts ask it. The dates asked
+    about, which the calendar bounds, are handed to the products, so daily prices join on product_id
+    alone and only those that answer a question go on.
     """
     keys, daily = concurrently(
         sightings.sparkSession, lambda: materialize(keys), lambda: materialize(daily_prices(sightings))
     )
-    span = _span("scrape_date", max_age_days + 1)
     alerts = _with_goods(with_previous_price(daily).where(moved_by(threshold)), keys)
     alerts = materialize(alerts.selectExpr(*PRODUCT_DAY, *GOODS, "price / quantity AS unit_price"))
-    questions = alerts.selectExpr(*GOODS, "scrape_date", f"explode(array({span} - 1, {span})) AS span")
-    offers = _with_goods(daily, keys).selectExpr(
-        *GOODS,
-        "retailer AS rival",
-        "scrape_date AS rival_date",
-        "price / quantity AS rival_unit_price",
-        f"{span} AS span",
-    )
+    questions = alerts.groupBy(*GOODS).agg(F.expr("collect_set(scrape_date) AS dates"))
     answers = (
-        offers.join(questions.distinct(), [*GOODS, "span"])
+        daily.toDF("rival", "product_id", "rival_date", "price")
+        .join(join_totals(keys, questions, GOODS).hint("merge"), "product_id")
+        .selectExpr(
+            *GOODS, "rival", "rival_date", "price / quantity AS rival_unit_price", "explode(dates) AS scrape_date"
+        )
         .where(f"datediff(scrape_date, rival_date) BETWEEN 0 AND {max_age_days:d}")
         .groupBy(*GOODS, "scrape_date", "rival")
         .agg(

@@ -12,13 +12,13 @@ ROWS_PER_SLICE = 1_000
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a narrow table once, and broadcast it if its count allows; otherwise joins shuffle as usual.
+    """Compute a narrow table once, and have joins broadcast it if its count allows, or else shuffle it.
 
-    Spark guesses that an aggregate of a large table is large, and starts shuffling the other side of a
-    join before it learns better.
+    Left to itself Spark goes by estimates. It takes an aggregate of a large table for large, and starts
+    shuffling the other side before it learns better.
     """
     table = materialize(table)
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,21 +44,27 @@ def sliced_join(
 
     Spark splits a skewed join by the size of its input, which misses keys whose input is modest and
     whose output is huge. Here the right rows of a key are cut into slices of about `rows_per_slice`,
-    and a left row is sent to each slice, so a hot key's output is made by many tasks.
+    and a left row is sent to each slice, so a hot key's output is made by many tasks. If the right rows
+    prove few enough to broadcast, the left rows are dealt out evenly instead.
 
     `group_condition` may use the left columns and the right columns `group_by`. It is tested once for
     each such group of right rows, so pairs that it rules out are never formed. `right` is read twice.
     """
-    group = [*on, *group_by]
-    groups = materialize(right.groupBy(*group).agg(F.expr(f"ceil(count(*) / {rows_per_slice}) AS slices")))
-    sliced = right.join(groups.where("slices > 1"), group, "left").selectExpr(
+    on, group = list(on), [*on, *group_by]
+    groups = materialize(right.groupBy(*group).agg(F.expr("count(*) AS group_size")))
+    if groups.selectExpr("coalesce(sum(group_size), 0)").first()[0] <= MAX_BROADCAST_ROWS:
+        dealt = left.repartition(left.sparkSession.sparkContext.defaultParallelism)
+        addressed = dealt.join(F.broadcast(groups), on).where(group_condition)
+        return addressed.join(F.broadcast(right), group).drop("group_size")
+
+    groups = groups.selectExpr(*group, f"ceil(group_size / {rows_per_slice}) AS slices")
+    sliced = right.join(broadcast_if_small(groups.where("slices > 1")), group, "left").selectExpr(
         *right.columns, f"pmod(xxhash64({right_id}), coalesce(slices, 1)) AS slice"
     )
-    addressed = (
-        left.join(groups, list(on))
+    return (
+        left.join(groups.hint("merge"), on)
         .where(group_condition)
         .selectExpr(*left.columns, *group_by, "explode(sequence(0, slices - 1)) AS slice")
+        .join(sliced.hint("merge"), [*group, "slice"])
+        .drop("slice")
     )
-    # If the right side turns out small enough to broadcast, the left side's partitions are all the parallelism.
-    addressed = addressed.repartition(left.sparkSession.sparkContext.defaultParallelism)
-    return addressed.join(sliced, [*group, "slice"]).drop("slice")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.history import PRODUCT, PRODUCT_DAY
-from trolleyline.operators.joins import join_totals
+from trolleyline.operators.joins import broadcast_if_small, join_totals
 from trolleyline.workspace import materialize
 
 # The relative width of the bands in which prices are counted on the way to their median.
@@ -55,5 +55,5 @@ def suspect_sightings(sightings: DataFrame, factor: float = 5.0) -> DataFrame:
         )
         .where("reason IS NOT NULL")
     )
-    suspects = sightings.join(suspect_prices, [*PRODUCT, "price"])
+    suspects = sightings.join(broadcast_if_small(suspect_prices), [*PRODUCT, "price"])
     return suspects.select(*sightings.columns, "median_price", "reason").distinct()

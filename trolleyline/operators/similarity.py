@@ -17,7 +17,7 @@ from trolleyline.functions import exprs
 from trolleyline.functions.text import collapse, trigram_set, word_set
 from trolleyline.operators.cleaning import with_pack_size
 from trolleyline.operators.components import connected_components
-from trolleyline.operators.joins import join_totals, sliced_join
+from trolleyline.operators.joins import broadcast_if_small, join_totals, sliced_join
 from trolleyline.workspace import materialize
 
 WORD_SIMILARITY = Fraction(7, 10)
@@ -34,14 +34,17 @@ MINHASH_ROWS = 7
 def _listings(products: DataFrame, block: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The distinct listings among products with `tokens`, and each product with its `listing`."""
     key = ["retailer", "tokens", *block]
-    products = materialize(products.select("product_id", *key)).where("size(tokens) > 0")
-    listings = materialize(products.groupBy(*key).agg(F.expr("min(product_id) AS listing")))
-    return listings, products.join(listings, key).select("product_id", "listing")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*key)), 256)).alias("digest")
+    products = materialize(products.select("product_id", digest, *key)).where("size(tokens) > 0")
+    listings = materialize(products.groupBy("digest", *key).agg(F.expr("min(product_id) AS listing")))
+    members = products.select("product_id", "digest").join(listings.select("digest", "listing"), "digest")
+    return listings.drop("digest"), members.drop("digest")
 
 
 def _similar_listings(candidates: DataFrame, listings: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidate pairs of `listing` and `rival_listing` whose Jaccard similarity reaches the threshold."""
-    tokens = listings.select("listing", "tokens")
+    # Token arrays are many times the size that Spark estimates, so it must not choose to broadcast them.
+    tokens = listings.select("listing", "tokens").hint("merge")
     return (
         candidates.select("listing", "rival_listing")
         .distinct()
@@ -78,7 +81,7 @@ def _prefix_candidates(listings: DataFrame, threshold: Fraction, block: Sequence
     words = listings.selectExpr("listing", "retailer", *block, "explode(tokens) AS word")
     word_id = f"xxhash64({', '.join([*block, 'word'])})"
     ordered = materialize(
-        join_totals(words, words.groupBy("word").count(), "word")
+        words.join(broadcast_if_small(words.groupBy("word").count()), "word")
         .groupBy("listing", "retailer")
         .agg(F.expr(f"sort_array(collect_list(struct(count, {word_id} AS id))).id AS ids"))
         .selectExpr("*", "size(ids) AS words")
@@ -130,9 +133,9 @@ def similar_by_trigrams(catalog: DataFrame) -> DataFrame:
 
     MinHash bands (Broder 1997) propose the pairs. Equal texts always meet, and the seeds are fixed.
     """
-    trigrams = F.sort_array(trigram_set(collapse(F.lower("product_name"))))
-    listings, members = _listings(catalog.withColumn("tokens", trigrams))
-    bands = F.arrow_udf(_minhash_bands, "array<bigint>")(F.expr("transform(tokens, token -> xxhash64(token))"))
+    trigram_hashes = F.transform(trigram_set(collapse(F.lower("product_name"))), lambda trigram: F.xxhash64(trigram))
+    listings, members = _listings(catalog.withColumn("tokens", F.sort_array(trigram_hashes)))
+    bands = F.arrow_udf(_minhash_bands, "array<bigint>")("tokens")
     signed = materialize(listings.select("listing", "retailer", bands.alias("bands")))
     signed = signed.selectExpr("listing", "retailer", "explode(bands) AS signature")
     rivals = signed.toDF("rival_listing", "rival", "signature")

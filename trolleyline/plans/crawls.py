@@ -10,7 +10,7 @@ from trolleyline.functions.urls import url_category
 from trolleyline.operators.elements import PageColumn
 from trolleyline.operators.intake import CRAWL, Intake, with_address
 from trolleyline.sources.specs import read_specs
-from trolleyline.sources.tables import SCHEMAS, read_table, spread
+from trolleyline.sources.tables import SCHEMAS, read_table, small_table, spread
 
 
 def read_intake(
@@ -31,7 +31,7 @@ def read_intake(
         requested = read_table(spark, data_dir, "requested_categories")
     else:
         rows = [(spec.retailer, category) for spec in specs for category in categories]
-        requested = spark.createDataFrame(rows, SCHEMAS["requested_categories"])
+        requested = small_table(spark, rows, SCHEMAS["requested_categories"])
         pages = pages.where(url_category("url").isin(*categories))
     if retailers is not None:
         pages, requested = (table.where(F.col("retailer").isin(*retailers)) for table in (pages, requested))

@@ -23,7 +23,7 @@ from trolleyline.sources.exports import (
 )
 from trolleyline.sources.files import folder_of
 from trolleyline.sources.lake import RUN_PARTITIONS, store
-from trolleyline.sources.tables import read_table, spread
+from trolleyline.sources.tables import read_table, small_table, spread
 from trolleyline.workspace import concurrently, materialize
 
 
@@ -47,7 +47,8 @@ def _export_days(snapshots: DataFrame, days: list[tuple], target: str, folder: s
     spark, columns = snapshots.sparkSession, [*RAW_FIELDS, "category"]
     keys = {(shop, day): dated_key(shop, day, folder.format(retailer=shop), file_format) for shop, day in days}
     locations = save_snapshots(snapshots, columns, target, keys, file_format)
-    saved = spark.createDataFrame(
+    saved = small_table(
+        spark,
         [(key, *run, file_format) for run, key in keys.items()],
         "object_key string, retailer string, scrape_date date, file_format string",
     )

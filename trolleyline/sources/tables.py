@@ -1,6 +1,11 @@
 """The input tables and their declared schemas. A table NAME is the Parquet file or folder NAME.parquet."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SELECTOR = (
     "struct<tag: string, match_kind: string, class_value: string, attr_name: string, spacing: string, fallback: string>"
@@ -39,6 +44,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows as a DataFrame. Sent as Arrow they become part of the plan, and no Python task has to make them."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is about to be parsed, by the id in its first column.
 

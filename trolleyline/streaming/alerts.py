@@ -15,6 +15,7 @@ from trolleyline.functions.dates import utc_date
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.history import PRODUCT, PRODUCT_DAY
+from trolleyline.operators.joins import broadcast_if_small
 from trolleyline.sources.tables import SCHEMAS
 from trolleyline.streaming.batches import BatchLog, CarriedState, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
@@ -71,7 +72,7 @@ class Arrivals:
 
     def late(self) -> DataFrame:
         """The sightings that arrived after one of a later date, redeliveries included."""
-        overtaken = self.days.where("last > overtaken").select(*PRODUCT_DAY, "overtaken")
+        overtaken = broadcast_if_small(self.days.where("last > overtaken").select(*PRODUCT_DAY, "overtaken"))
         priced = self.sightings.where(IS_PRICED)
         return priced.join(overtaken, PRODUCT_DAY).where(f"{ARRIVAL} > overtaken").drop("overtaken")
 
@@ -83,7 +84,7 @@ class Arrivals:
             self.late()
             .groupBy(*columns)
             .agg(F.expr("count(*) AS deliveries"))
-            .join(steps, PRODUCT)
+            .join(steps.hint("merge"), PRODUCT)
             .where(f"newer_date > scrape_date AND first < {ARRIVAL}")
             .groupBy(*columns, "deliveries")
             .agg(F.expr("datediff(max(newer_date), scrape_date) AS days_behind"))
