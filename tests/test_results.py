@@ -1,5 +1,6 @@
 """Every job whose result can be stated exactly, against its SQL statement or its brute-force twin."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -16,23 +17,38 @@ BRUTE_FORCED = sorted(name for name in JOBS if hasattr(BruteForce, name))
 brute_force = cache(BruteForce)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A job's result on a data folder. On small tables jobs mostly wait, so the selected ones run side by side."""
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = sorted((request.getfixturevalue(case.get("data_dir", "empty_dir")), case["name"]) for case in selected)
+    pool = ThreadPoolExecutor(4)
+    running = {(name, folder): pool.submit(run, name, folder) for folder, name in cases}
+    yield lambda name, folder: running.pop((name, folder)).result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, statements.statement(name))
+def test_job_agrees_with_its_sql(result_of, data_dir, name):
+    result, expected = result_of(name, data_dir), run_sql(data_dir, statements.statement(name))
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_job_agrees_with_brute_force(spark, data_dir, name):
+def test_job_agrees_with_brute_force(result_of, data_dir, name):
     expected = list(getattr(brute_force(data_dir), name)())
     assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(result_of(name, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_keeps_its_columns_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert result.columns
+def test_job_keeps_its_columns_on_empty_tables(result_of, empty_dir, name):
+    result = result_of(name, empty_dir)
+    assert result.column_names
     assert_same_rows(result, [("brand", "Gianni's")] if name == "facet_dictionary_build" else [])
