@@ -11,9 +11,12 @@ from trolleyline.operators.joins import join_totals
 from trolleyline.operators.records import FIELDS, assemble_records, with_record_count
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable
 from trolleyline.sources.specs import Specs
-from trolleyline.streaming.batches import BatchLog, landed, run_batches
+from trolleyline.streaming.batches import BatchLog, landed, run_batches, with_state_partitions
 from trolleyline.workspace import concurrently, materialize
 
+# Fetch health keeps a few rows of state per retailer, however many pages there are.
+HEALTH_STATE_PARTITIONS = 4
+
 HAS_NAMES = PageColumn("has_names boolean", lambda page, spec: bool(spec and page.find(spec.name_sel)))
 
 
@@ -60,9 +63,9 @@ def watch_fetch_health(spark: SparkSession, landing: str, target: str, specs: Sp
         "window_date date",
         ["window_date"],
     )
-    pages = landed(spark, landing, "listing_pages").select("retailer", "fetched_at", "html")
+    pages = landed(with_state_partitions(spark, HEALTH_STATE_PARTITIONS), landing, "listing_pages")
     windows = (
-        read_pages(pages, specs, HAS_NAMES)
+        read_pages(pages.select("retailer", "fetched_at", "html"), specs, HAS_NAMES)
         .withWatermark("fetched_at", "1 hour")
         .groupBy("retailer", F.window("fetched_at", "60 minutes", "15 minutes"))
         .agg(
