@@ -10,7 +10,7 @@ from tests.awkward import SPECS, fetch, listing, selector, tile
 from tests.support import assert_same_rows, csv_lines, data_files, day, frame, tuples
 from trolleyline.functions.urls import page_url
 from trolleyline.operators.intake import PAGES_PER_BLOCK, with_address
-from trolleyline.plans import crawls, extraction, page_checks
+from trolleyline.plans import crawls, extraction, inspection
 from trolleyline.sources.specs import Specs
 
 REQUESTED = [(spec[0], category) for spec in SPECS for category in ("tea", "jam", "jam")]
@@ -147,7 +147,7 @@ def test_a_broken_category_fails_or_is_skipped_by_the_retailers_rule(spark, shop
 
 
 def test_quarantined_pages_keep_their_html(spark, shop, target):
-    page_checks.page_errors(
+    inspection.page_errors(
         spark, shop(fetch(1, "corvelle", tile("A")), fetch(2, "corvelle", listing(tile("A")), "jam")), target
     )
     assert tuples(spark.read.parquet(f"{target}/quarantine").select("problem", "html")) == [("cut_short", tile("A"))]
@@ -162,8 +162,8 @@ def test_a_huge_page_count_is_planned_in_full(spark, shop):
 
 
 def test_proposed_selectors_match_the_specs_until_a_shop_is_redesigned(spark, sample_dir):
-    proposals = page_checks.selector_induction(spark, sample_dir).collect()
-    redesigns = page_checks.layout_drift(spark, sample_dir).where("trend = 'rose'").collect()
+    proposals = inspection.selector_induction(spark, sample_dir).collect()
+    redesigns = inspection.layout_drift(spark, sample_dir).where("trend = 'rose'").collect()
     disagreeing = [row for row in proposals if row.spec_agreement is not None and row.spec_agreement < 0.9]
     assert {(row.retailer, row.scrape_date, row.tag) for row in disagreeing} == {row[:3] for row in redesigns}
     for run in {row[:2] for row in proposals}:
@@ -176,7 +176,7 @@ def test_selectors_are_proposed_for_a_shop_without_a_spec(spark, shop):
         f'<b class="pay" data-gbp="{number}.50">Add to basket</b><u class="net">{number}00g</u></div>'
         for number in range(1, 9)
     )
-    proposals = page_checks.selector_induction(
+    proposals = inspection.selector_induction(
         spark, shop(fetch(1, "newshop", f'<main class="grid">{"".join(boxes)}</main>'))
     )
     assert_same_rows(
