@@ -81,13 +81,21 @@ def _merge_locally(links: DataFrame, links_per_merge: int) -> DataFrame:
     return links.mapInArrow(merge, "node bigint, parent bigint")
 
 
-def _stars(links: np.ndarray) -> pa.RecordBatch:
-    """Hook greater roots onto smaller ones and shorten paths, until both ends of every link agree."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    ends, roots = ends.reshape(links.shape), np.arange(len(nodes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+def merge_roots(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The root of each place in an array once the places in the two rows of `links` are connected too.
+
+    Greater roots are hooked onto smaller ones and paths are shortened, until both ends of every link agree.
+    """
+    roots = roots.copy()
+    while (roots[links[0]] != roots[links[1]]).any():
+        np.minimum.at(roots, roots[links].max(axis=0), roots[links].min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
+    return roots
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = merge_roots(np.arange(len(nodes)), ends.reshape(links.shape))
     is_child = nodes != nodes[roots]
     return pa.record_batch([nodes[is_child], nodes[roots][is_child]], ["node", "parent"])
