@@ -39,6 +39,8 @@ LOOK_ALIKES = {
     "€": "e",
     "*": "aeiou",
 }
+# At the end of a word these signs are punctuation.
+CLOSING_SIGNS = "!|+(*"
 
 # The channel: minus the natural logarithm of the chance of each change.
 LOOK_ALIKE_COST = 1.0
@@ -46,7 +48,7 @@ LOOK_ALIKE_COST = 1.0
 LITERAL_SIGN_COST = 5.0
 # The ways in which a character can be noise, and what it costs to leave it out.
 NEEDED, SPELLING_GAP, STRETCH, DOUBLING, WORD_BREAK = range(5)
-DROP_COSTS = (np.inf, 0.2, 0.2, 4.0, 7.0)
+DROP_COSTS = (np.inf, 0.2, 0.2, 9.0, 11.0)
 # The most separators between two letters of a word that is spelled out.
 WIDEST_GAP = 3
 
@@ -69,6 +71,12 @@ def _symbol(character: str) -> int:
 _SYMBOLS = np.array([_symbol(chr(code)) for code in range(1 << 16)], np.uint8)
 _IS_SIGN = np.isin(np.arange(1 << 16), [ord(sign) for sign in LOOK_ALIKES])
 
+# The arcs of the lattice at each sign: what is read, its symbol, and the channel's cost.
+_SIGN_ARCS = {
+    sign: [(sign, BOUNDARY, LITERAL_SIGN_COST), *((letter, _symbol(letter), LOOK_ALIKE_COST) for letter in letters)]
+    for sign, letters in LOOK_ALIKES.items()
+}
+
 
 class Characters:
     """Some texts in lower case and end to end, with a margin of line breaks around each."""
@@ -133,6 +141,8 @@ class Deobfuscator:
         codes, is_letter = characters.codes, characters.symbols != BOUNDARY
         in_word = is_letter | _IS_SIGN.take(codes, mode="clip")
         noise = np.zeros(len(codes), np.uint8)
+        for start, end in _runs_before_no_letter(in_word & ~is_letter, is_letter):
+            in_word[start + len(characters.text[start:end].rstrip(CLOSING_SIGNS)) : end] = False
 
         starts, ends = runs_of(in_word)
         gaps, is_single = starts[1:] - ends[:-1], ends - starts == 1
@@ -144,14 +154,15 @@ class Deobfuscator:
         noise[repeats[~is_letter[repeats]]] = DOUBLING
         thirds = repeats[codes[repeats] == codes[repeats - 2]]
         noise[thirds] = noise[thirds - 1] = STRETCH
-        is_spelled_out = is_single[:-1] & is_single[1:] & (gaps <= WIDEST_GAP)
+        # A word is spelled out if three or more single characters follow each other.
+        parts_singles = np.pad(is_single[:-1] & is_single[1:] & (gaps <= WIDEST_GAP), 1)
+        is_spelled_out = parts_singles[1:-1] & (parts_singles[:-2] | parts_singles[2:])
         for step in range(WIDEST_GAP):
             noise[ends[:-1][is_spelled_out & (gaps > step)] + step] = SPELLING_GAP
         noise[codes == ord("\n")] = NEEDED
 
         # Signs that no letter follows are no noise. If none comes before them either, they are what they seem.
-        starts, ends = runs_of(in_word & ~is_letter | (noise == SPELLING_GAP))
-        for start, end in zip(starts[~is_letter[ends]].tolist(), ends[~is_letter[ends]].tolist()):
+        for start, end in _runs_before_no_letter(in_word & ~is_letter | (noise == SPELLING_GAP), is_letter):
             noise[start:end][in_word[start:end] | ~is_letter[start - 1]] = NEEDED
             in_word[start:end] &= is_letter[start - 1]
         return noise, in_word & ~is_letter
@@ -171,11 +182,7 @@ class Deobfuscator:
         paths = {_grams(symbols[start - _CONTEXT : start]): (0.0, None)}
         for place in range(start, end + _CONTEXT):
             character = characters.text[place]
-            arcs = [(character, symbols[place], 0.0)]
-            if is_disguise[place]:
-                closes_word = not character.isdigit() and symbols[place + 1] == BOUNDARY
-                arcs = [(character, BOUNDARY, 0.0 if closes_word else LITERAL_SIGN_COST)]
-                arcs += [(letter, _symbol(letter), LOOK_ALIKE_COST) for letter in LOOK_ALIKES[character]]
+            arcs = _SIGN_ARCS[character] if is_disguise[place] else [(character, symbols[place], 0.0)]
             extended = {}
             if way := noise[place]:
                 extended = {state: (cost + DROP_COSTS[way], path) for state, (cost, path) in paths.items()}
@@ -194,6 +201,11 @@ class Deobfuscator:
         return "".join(reversed(backwards[_CONTEXT:]))
 
 
+def _runs_before_no_letter(mask: np.ndarray, is_letter: np.ndarray) -> Iterator[tuple[int, int]]:
+    starts, ends = runs_of(mask)
+    return zip(starts[~is_letter[ends]].tolist(), ends[~is_letter[ends]].tolist())
+
+
 def _grams(symbols: Sequence) -> int | np.ndarray:
     """The number of an n-gram from its symbols, or of many from an array for each position."""
     number = 0

@@ -55,7 +55,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, the verdict, and whether its label was held out of training."""
+    """Each document's toxicity score, the verdict, and whether its label was held out of training."""
     score = toxicity_model(spark, data_dir).score(whole_text())
     scores = read_corpus_table(spark, data_dir).select("doc_id", _in_fold(1, of=3).alias("held_out"), score.alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))

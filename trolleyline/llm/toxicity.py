@@ -29,7 +29,7 @@ STEM_LENGTHS = (4, 5, 6)
 # By how many standard errors a term's share of toxic examples must exceed that of all examples.
 MIN_SIGNIFICANCE = 3.0
 
-_PENALTY = 0.1
+_PENALTY = 1.0
 _STEPS = 600
 _INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
@@ -70,7 +70,7 @@ class ToxicityModel:
         return cls(deobfuscator, lexicon, _fit_weights(features, len(terms)))
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text is toxic. A null text is scored as an empty one."""
+        """The chance that a whole text is toxic, were toxic texts as common as clean ones. Null counts as empty."""
 
         def score_all(texts: Sequence[str | None]) -> np.ndarray:
             features = _features(self.deobfuscator.restore_all(texts), self.lexicon)
@@ -176,13 +176,18 @@ class _Design:
 
 
 def _fit_weights(features: pa.Table, n_terms: int) -> np.ndarray:
-    """Ridge logistic regression by accelerated projected gradient steps. No term may make a text less toxic."""
+    """Ridge logistic regression by accelerated projected gradient steps.
+
+    The toxic examples together weigh at least as much as the clean ones, and no term may make a text less toxic.
+    """
     design, toxic = _Design(features, n_terms), features["toxic"].to_numpy()
+    importance = np.where(toxic, max(np.sum(~toxic) / max(np.sum(toxic), 1), 1), 1)
     # A diagonal bound on the curvature gives each weight the longest step that is safe for it.
-    steps = 1 / (design.transposed_times(design.times(np.ones(n_terms + 2))) / 4 + _PENALTY)
+    steps = 1 / (design.transposed_times(importance * design.times(np.ones(n_terms + 2))) / 4 + _PENALTY)
     weights = ahead = np.zeros(n_terms + 2)
     for step in range(_STEPS):
-        moved = ahead - steps * (design.transposed_times(design.chances(ahead) - toxic) + _PENALTY * ahead)
+        errors = importance * (design.chances(ahead) - toxic)
+        moved = ahead - steps * (design.transposed_times(errors) + _PENALTY * ahead)
         moved[:n_terms] = np.maximum(moved[:n_terms], 0)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights
