@@ -95,11 +95,10 @@ def test_revealing_words_are_generalised_or_removed(spark):
     assert sanitised[4:] == texts[4:]
 
 
-def test_a_long_text_full_of_entities(spark):
+def test_copies_of_a_long_text_full_of_entities(spark):
     text = " ".join(f"é user{number}@mail.example" for number in range(20_000)) + " " + "a" * 200_000
-    ((_, spans, sanitised),) = tuples(sanitise(corpus(spark, [(1, text)])))
-    assert len(spans) == 20_000
-    assert sanitised == "é [EMAIL] " * 20_000 + "a" * 200_000
+    result = tuples(sanitise(corpus(spark, [(1, text), (2, text), (3, "é aaa")])).where("doc_id < 3"))
+    assert [(len(spans), sanitised) for _, spans, sanitised in result] == [(20_001, "é [EMAIL] " * 20_000 + "aaa*")] * 2
 
 
 def test_an_empty_corpus(spark):

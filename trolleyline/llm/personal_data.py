@@ -151,7 +151,10 @@ def _revealing_terms(
     """Each `doc` with each `term` of it that discloses too much of one of its entities."""
     n_docs = texts.count()
     holders = mentions.select("doc", "entity").distinct()
-    supported = holders.groupBy("entity").count().where(F.col("count").between(min_support, n_docs - 1))
+    # Entities that are in just the same documents are disclosed alike, so they are counted as one `company`.
+    company = F.expr("struct(count(*), bit_xor(xxhash64(doc)), bit_xor(xxhash64(0, doc))) AS company")
+    counts = holders.groupBy("entity").agg(F.count("*").alias("count"), company)
+    supported = counts.where(F.col("count").between(min_support, n_docs - 1))
     # log p(e | t) - log p(e) >= -share * log p(e) is p(e | t) >= p(e) ** (1 - share).
     entities = supported.withColumn("certainty", F.pow(F.col("count") / max(n_docs, 1), 1 - max_disclosure))
     # A term in more documents than this cannot reach that certainty, even if it stands beside every mention.
@@ -159,7 +162,7 @@ def _revealing_terms(
     protected = written(
         join_totals(holders, entities, "entity")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("entity", "certainty")).alias("entities"), widest.alias("widest"))
+        .agg(F.collect_set(F.struct("company", "certainty")).alias("entities"), widest.alias("widest"))
     )
 
     frequencies = _with_terms(texts).groupBy("term").agg(F.count("*").alias("n_term"))
@@ -169,8 +172,8 @@ def _revealing_terms(
     together = written(rare.select("doc", "term", "n_term").join(entities_of, "doc"))
 
     discloses = F.expr(f"count(*) >= greatest(max(certainty * n_term), {min_support}) AS discloses")
-    counted = together.groupBy("entity", "term").agg(discloses)
-    return join_totals(together, counted.where("discloses"), ["entity", "term"]).select("doc", "term").distinct()
+    counted = together.groupBy("company", "term").agg(discloses)
+    return join_totals(together, counted.where("discloses"), ["company", "term"]).select("doc", "term").distinct()
 
 
 def _term_spans(exposed: DataFrame, revealing: DataFrame) -> DataFrame:
