@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trolleyline.llm.byte_bpe import ByteBpe
 from trolleyline.llm.corpus import keep_only, whole_text, written
 from trolleyline.llm.exact_dedup import exact_duplicates
-from trolleyline.llm.queries import read_corpus_table, standard_mix, toxicity_model
+from trolleyline.llm.queries import spread_documents, standard_mix, toxicity_model
 from trolleyline.llm.simhash import near_duplicates
 from trolleyline.workspace import new_folder
 
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     and read from there by the next stage.
     """
     target = target or new_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir)
+    docs = spread_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"{target}/{name}")
     return docs

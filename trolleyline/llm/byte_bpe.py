@@ -63,13 +63,13 @@ class ByteBpe:
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a text, without special tokens. A null or empty text has none."""
+        """The ids of a text, without special tokens. A null or empty text has none; broken UTF-8 is mended."""
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._encode(texts[rows]) for rows in text_slices(texts, _ENCODED_BYTES)])
 
-        return encode(text)
+        return encode(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that some ids stand for; null if the list is null or holds an id that is no token's."""

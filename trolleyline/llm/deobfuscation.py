@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.llm.arrays import offsets_of, text_slices
-from trolleyline.llm.corpus import whole_text
 
 # The letters that each sign may stand for in leetspeak.
 LOOK_ALIKES = {
@@ -105,7 +104,7 @@ class Deobfuscator:
     @classmethod
     def fit(cls, docs: DataFrame) -> "Deobfuscator":
         """Count the character n-grams of all texts. The alphabet bounds their number, whatever the corpus."""
-        partial_counts = docs.select(whole_text()).mapInArrow(_count_grams, "gram bigint, n bigint")
+        partial_counts = docs.select(F.make_valid_utf8("text")).mapInArrow(_count_grams, "gram bigint, n bigint")
         counted = partial_counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(N_SYMBOLS**ORDER)
         counts[counted["gram"].to_numpy()] = counted["n"].to_numpy()
@@ -119,7 +118,7 @@ class Deobfuscator:
             chunks = (self.restore_all(texts[rows].to_pylist()) for rows in text_slices(texts))
             return pa.concat_arrays([pa.array(chunk, pa.string()) for chunk in chunks])
 
-        return restore(text)
+        return restore(F.make_valid_utf8(text))
 
     def restore_all(self, texts: Sequence[str | None]) -> list[str]:
         """The same for texts that a task holds."""

@@ -21,6 +21,7 @@ from trolleyline.llm.licenses import scan_licenses
 from trolleyline.llm.mixing import Mix, cyclic_weights, mix_sources
 from trolleyline.llm.repeats import remove_repeats
 from trolleyline.llm.simhash import near_duplicates
+from trolleyline.sources.tables import spread
 
 # The weights that the sources get in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -38,10 +39,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out to all cores if they lie in too few files for that."""
+    return spread(read_corpus_table(spark, data_dir))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model of the folder's documents, fitted without the labels of the held-out third."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(1, of=3))
-    return toxicity.ToxicityModel.fit(read_corpus_table(spark, data_dir), labels)
+    return toxicity.ToxicityModel.fit(spread_documents(spark, data_dir), labels)
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -51,19 +57,19 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all that equal it but for white space."""
-    return exact_duplicates(read_corpus_table(spark, data_dir)).drop("text_hash")
+    return exact_duplicates(spread_documents(spark, data_dir)).drop("text_hash")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, the verdict, and whether its label was held out of training."""
-    score = toxicity_model(spark, data_dir).score(whole_text())
-    scores = read_corpus_table(spark, data_dir).select("doc_id", _in_fold(1, of=3).alias("held_out"), score.alias("score"))
+    score = toxicity_model(spark, data_dir).score(whole_text()).alias("score")
+    scores = spread_documents(spark, data_dir).select("doc_id", _in_fold(1, of=3).alias("held_out"), score)
     return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and the digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir)).selectExpr(
+    return remove_repeats(spread_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -80,7 +86,7 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = N
         return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
     tokenizer = ByteBpe.load(ranks_path)
-    encoded = read_corpus_table(spark, data_dir).select("doc_id", tokenizer.encode(whole_text()).alias("ids"))
+    encoded = spread_documents(spark, data_dir).select("doc_id", tokenizer.encode(whole_text()).alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -119,7 +125,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model and under word counts, with a seventh held out."""
-    scored = score_documents(read_corpus_table(spark, data_dir), is_training=~_in_fold(2, of=7))
+    scored = score_documents(spread_documents(spark, data_dir), is_training=~_in_fold(2, of=7))
     return scored.scores.selectExpr(
         "doc_id",
         "NOT is_training AS held_out",
@@ -133,7 +139,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that steps of at most two bits lead to."""
-    return near_duplicates(read_corpus_table(spark, data_dir)).selectExpr(
+    return near_duplicates(spread_documents(spark, data_dir)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
 

@@ -80,7 +80,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             return pa.array(np.concatenate([score_all(texts[rows].to_pylist()) for rows in text_slices(texts)]))
 
-        return toxicity(text)
+        return toxicity(F.make_valid_utf8(text))
 
     def reject_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of `docs` that score below the threshold. Each row is judged on its own, whatever its id."""
