@@ -38,9 +38,9 @@ ODD_ROWS = [
     (1001, None),
     (1002, ""),
     (1003, " \t\r\n\v\f"),
-    (1004, "  \x1c\x85﻿"),
+    (1004, "\u00a0\u2003\x1c\x85\ufeff"),
     (1005, "One"),
-    (1006, "ÉTÉ İ K 🙂 日本語 \x00 end"),
+    (1006, "ÉTÉ İ \u212a 🙂 日本語 \x00 end"),
     (1007, prose(1007, 60_000)),
     (-1008, "two words"),
     (None, prose(1, 120)),

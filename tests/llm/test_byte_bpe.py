@@ -28,7 +28,7 @@ def library_encoder(name=RANKS_FILE):
 
 def hard_texts():
     rng = random.Random(1)
-    alphabet = [*"aeinst AEZ019'.-_=\n\t\r\x0b\x1c\x85  é٣Ⅷ²日́🙂", "'s", "'ll", "  ", "<|endoftext|>"]
+    alphabet = [*"aeinst AEZ019'.-_=\n\t\r\x0b\x1c\x85\u00a0\u2028é٣Ⅷ²日\u0301🙂", "'s", "'ll", "  ", "<|endoftext|>"]
     yield from ("".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(500))
     for length in (*BUCKET_LENGTHS, 5_000):
         for extra in (0, 1):

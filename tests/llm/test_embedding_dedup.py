@@ -29,7 +29,9 @@ def clustered_rows(dimensions):
     return list(zip(rng.permutation(700).tolist(), vectors.tolist(), rng.integers(0, 2, 700).tolist()))
 
 
-@pytest.mark.parametrize("dimensions, block_dimensions, cell_size", [(64, 8, 2_048), (64, 8, 24), (13, 3, 8), (2, 8, 16)])
+@pytest.mark.parametrize(
+    "dimensions, block_dimensions, cell_size", [(64, 8, 2_048), (64, 8, 24), (13, 3, 8), (2, 8, 16)]
+)
 def test_every_link_is_found_and_counted_once(spark, dimensions, block_dimensions, cell_size):
     rows = clustered_rows(dimensions)
     result = near_duplicate_vectors(corpus(spark, rows, COLUMNS), 0.93, block_dimensions, cell_size)
@@ -39,7 +41,7 @@ def test_every_link_is_found_and_counted_once(spark, dimensions, block_dimension
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable, 100)]
-    rows += [(1, [3.0, 4.0], 1), (2, [3e30, 4e30], 1), (2, [3e30, 4e30], 1), (3, [3e-40, 4e-40], 1), (4, [-3.0, -4.0], 1)]
+    rows += [(vec_id, [3 * k, 4 * k], 1) for vec_id, k in [(1, 1.0), (2, 1e30), (2, 1e30), (3, 1e-40), (4, -1.0)]]
     rows += [(5, [3.0, 4.0], 2), (6, [3.0, 4.0], None), (7, [3.0, 4.0], None), (8, [3.0, 4.0, 0.0], 1)]
     rows += [(None, [3.0, 4.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(100, 112), 4, 5, 6, 7, 8, None)]

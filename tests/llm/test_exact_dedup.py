@@ -22,7 +22,7 @@ def brute_force(rows):
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
-    rows = [(1, "ab c"), (2, "a b\tc"), (3, "a\nb c"), (4, "AB c"), (5, "ab c")]
+    rows = [(1, "ab c"), (2, "a b\tc"), (3, "a\nb c"), (4, "AB c"), (5, "ab\u00a0c")]
     result = exact_duplicates(corpus(spark, rows)).select("doc_id", "keep_id", "group_size", "kept")
     assert_same_rows(result, [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True), (5, 5, 1, True)])
 

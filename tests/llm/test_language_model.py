@@ -55,7 +55,10 @@ def test_scores_agree_with_brute_force(spark, order, block_bytes):
     trains = [doc_id is not None and doc_id % 5 != 0 for doc_id, _ in rows]
     scored = score_documents(corpus(spark, rows), F.col("doc_id") % 5 != 0, order, block_bytes)
     plain = PlainModel([text for (_, text), used in zip(rows, trains) if used], order)
-    expected = [(i, used, *plain.word_figures(text), plain.score(text, scored.weights)) for (i, text), used in zip(rows, trains)]
+    expected = [
+        (doc_id, used, *plain.word_figures(text), plain.score(text, scored.weights))
+        for (doc_id, text), used in zip(rows, trains)
+    ]
     assert_same_rows(scored.scores, expected)
 
 
@@ -77,7 +80,8 @@ def test_the_weights_are_the_likeliest_for_the_deleted_part_and_help_on_unseen_t
         shortfall += np.log(estimates @ best).sum() - np.log(estimates @ scored.weights[bucket]).sum()
     assert shortfall / sum(map(len, events.values())) < 0.02
 
-    with_context, without = scored.scores.where("NOT is_training").selectExpr("sum(score)", "sum(unigram_score)").first()
+    unseen = scored.scores.where("NOT is_training")
+    with_context, without = unseen.selectExpr("sum(score)", "sum(unigram_score)").first()
     assert with_context > 0.7 * without
 
     whole = PlainModel(parts[False] + parts[True], 3)

@@ -34,7 +34,7 @@ def test_every_place_of_a_base_phrase_is_found(spark, tmp_path):
         "CC-BY-NC cc cc by nc by nc",
         "Under\nthe (MIT) license; APACHE License, Version 2.0",
         "mit license, license version 2",
-        "under a mit license, under the mit licenseé, apache license version 20, cc by nc, cc by",
+        "under a mit license, under the mit licenseé, apache license version 20, cc by\u00a0nc, cc by",
         "cc by nc " * 5_000 + prose(1, 20_000) + " under the MIT License",
     ]
     rows = [*enumerate(texts), (7, "cc by nc"), (7, "cc by nc"), (None, "a cc_by_nc"), *ODD_ROWS]

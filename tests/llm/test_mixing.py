@@ -45,7 +45,7 @@ def assert_sound(allocation, rows):
 @pytest.fixture(scope="module")
 def skewed_rows():
     rng = random.Random(1)
-    sources = rng.choices(["hot", "B", "a", "é", "￿", "🙂", "", None], [60, 1, 8, 3, 12, 2, 5, 9], k=3_000)
+    sources = rng.choices(["hot", "B", "a", "é", "\uffff", "🙂", "", None], [60, 1, 8, 3, 12, 2, 5, 9], k=3_000)
     rows = [(number + 2_000, prose(number, rng.randint(0, 40)), source) for number, source in enumerate(sources)]
     return [*rows, *((*row, "odd") for row in ODD_ROWS), (1, None, "wordless")]
 

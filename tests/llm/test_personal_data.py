@@ -57,7 +57,8 @@ def plain_term_spans(rows):
 
     def discloses(entity, term):
         mutual_information = math.log(together[entity, term] * len(rows) / (n_term[term] * n_entity[entity]))
-        return together[entity, term] > 1 and mutual_information >= -MAX_DISCLOSURE * math.log(n_entity[entity] / len(rows))
+        information = -math.log(n_entity[entity] / len(rows))
+        return together[entity, term] > 1 and mutual_information >= MAX_DISCLOSURE * information
 
     for (doc_id, text), held in zip(rows, entities):
         masked = [match.span() for _, match in mentions(text)]
@@ -71,7 +72,8 @@ def test_entities_are_those_of_the_plain_patterns(spark, tmp_path):
     rng = random.Random(1)
     parts = [*"ab_%@@..--+ ()é🙂\n0159", "256", "10.0.", "x.org", "4111 1111-1111 1111", "+44 20 7946 0", "1.2.3.4"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1_500)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 400 + ".1.1.1", "1 " * 20_000, "a@b" + ".c" * 9_000]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4"]
+    texts += ["0" * 400 + ".1.1.1", "1 " * 20_000, "a@b" + ".c" * 9_000]
     rows = [*enumerate(texts, 2_000), (1, "x@y.zz"), (1, "x@y.zz"), (None, "at 10.0.0.1"), *ODD_ROWS]
     corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(personal_data_spans(spark, str(tmp_path)).drop("spans"), brute_force(rows))
@@ -79,7 +81,7 @@ def test_entities_are_those_of_the_plain_patterns(spark, tmp_path):
 
 def test_revealing_words_are_generalised_or_removed(spark):
     texts = [
-        "Zbigniew the harpist 🙂 is at zb@mail.example﻿ or 10.0.0.7, once",
+        "Zbigniew the harpist 🙂 is at zb@mail.example\ufeff or 10.0.0.7, once",
         "Ask zb@mail.example for the Harpist, ZBIGNIEW",
         "call +4222222222222 now",
         None,
@@ -87,7 +89,7 @@ def test_revealing_words_are_generalised_or_removed(spark):
     ]
     sanitised = [text for _, _, text in tuples(sanitise(corpus(spark, enumerate(texts))).orderBy("doc_id"))]
     assert sanitised[:4] == [
-        "[REMOVED] the har* 🙂 is at [EMAIL]﻿ or [IP], once",
+        "[REMOVED] the har* 🙂 is at [EMAIL]\ufeff or [IP], once",
         "Ask [EMAIL] for the Har*, [REMOVED]",
         "call [PHONE][CARD] now",
         "",

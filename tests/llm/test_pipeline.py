@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, sample_t
     before, after = (sum(len(text.split()) for _, text in rows) for rows in (dissimilar, mixed))
     assert after == pytest.approx(before, rel=0.02)
     encode = library_encoder()
-    assert_same_rows(tokens.select(["doc_id", "token_ids", "round_trips"]), [(i, encode(text), True) for i, text in mixed])
+    expected = [(doc_id, encode(text), True) for doc_id, text in mixed]
+    assert_same_rows(tokens.select(["doc_id", "token_ids", "round_trips"]), expected)
 
 
 @pytest.mark.parametrize("name", STAGES)

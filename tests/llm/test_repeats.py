@@ -31,7 +31,8 @@ def tangled_rows(length):
     """Near copies, a passage and a shorter line in many surroundings, periodic texts, and the shortest repeat."""
     rng, page, passage, line = random.Random(1), prose(11, length), prose(12, length // 4), prose(13)[: length // 2]
     texts = [edited(rng, page, 3) for _ in range(40)]
-    texts += [f"{prose(100 + n, length // 5)} {rng.choice([passage, line])} {prose(200 + n, length // 5)}" for n in range(40)]
+    for seed in range(100, 140):
+        texts.append(f"{prose(seed, length // 5)} {rng.choice([passage, line])} {prose(100 + seed, length // 5)}")
     texts += ["z" * length, "y" * (length + 1), "<" + "ab" * 40_000 + ">", "x" + "é, " * length + "!"]
     for size in (length - 1, length):
         shared = "".join(rng.choices("0123456789", k=size))
@@ -54,7 +55,8 @@ def test_each_repeated_string_gives_one_maximal_repeat_with_all_its_occurrences(
             holders[suffix.before[:left], suffix.after[: 6 - left]].add(number)
 
     repeats = list(maximal_repeats(suffixes, 6))
-    assert Counter(frozenset(each.members) for each in repeats) == Counter({frozenset(s) for s in holders.values() if len(s) > 1})
+    expected = {frozenset(numbers) for numbers in holders.values() if len(numbers) > 1}
+    assert Counter(frozenset(repeat.members) for repeat in repeats) == Counter(expected)
     for members, left, right in repeats:
         for side, length in ((0, right), (1, left)):
             strings = [suffixes[number][side] for number in members]

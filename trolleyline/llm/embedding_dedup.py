@@ -53,10 +53,8 @@ def near_duplicate_vectors(
     """
     is_usable = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
-    content = "unhex(sha2(to_json(struct(label, embedding)), 256))"
-    rows = written(
-        vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", f"if({is_usable}, {content}, NULL) AS twin")
-    )
+    twin = f"if({is_usable}, unhex(sha2(to_json(struct(label, embedding)), 256)), NULL) AS twin"
+    rows = written(vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", twin))
     usable = rows.where("twin IS NOT NULL")
     points = written(
         usable.groupBy("twin").agg(

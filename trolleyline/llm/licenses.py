@@ -143,7 +143,9 @@ def _verify(candidates: DataFrame, files: DataFrame, templates: DataFrame) -> Da
     excerpts = f"""transform(
         filter(places, place -> slice(words, place.at + 1, size(place.entry.phrase)) = place.entry.phrase),
         place -> named_struct(
-            'at', place.at, 'template', place.entry.template, 'excerpt', slice(words, {first} + 1, {last} - {first})))"""
+            'at', place.at,
+            'template', place.entry.template,
+            'excerpt', slice(words, {first} + 1, {last} - {first})))"""
     has_phrases = """forall(phrases.phrase, phrase ->
         contains(concat_ws(' ', '', excerpt, ''), concat_ws(' ', '', phrase, '')))"""
     score = """aggregate(weights, 0D, (total, each) -> total + if(array_contains(excerpt, each.word), each.idf, 0))

@@ -151,7 +151,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(array_sort(array_distinct({matches}.label)), ',')"
 
     scanned = scan_licenses(read_corpus_table(spark, data_dir), BASE_PHRASES + TEMPLATES)
-    return scanned.selectExpr("*", f"filter(matches, match -> match.template < {len(BASE_PHRASES)}) AS base").selectExpr(
+    base = F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))
+    return scanned.withColumn("base", base).selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(base)) AS n_base",

@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, part_size: int
     return (
         texts.join(spans, "owner", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
-        .select("owner.doc_id", F.length("text").cast("bigint").alias("n_bytes"), "spans", _outside_spans().alias("kept"))
+        .select("owner.doc_id", F.expr("bigint(length(text)) AS n_bytes"), "spans", _outside_spans().alias("kept"))
     )
 
 
@@ -192,7 +192,7 @@ class _Index:
             chunks = (batch[rows].to_pydict().values() for batch in batches for rows in text_slices(batch["text"]))
             for _, rows in groupby((row for columns in chunks for row in zip(*columns)), itemgetter(0)):
                 _, digests, *columns = zip(*rows)
-                part = [Suffix(text[anchor:], text[:anchor][::-1], n_places) for anchor, n_places, text in zip(*columns)]
+                part = [Suffix(text[at:], text[:at][::-1], n_places) for at, n_places, text in zip(*columns)]
                 for number, *finding in self.report(part, self.min_length):
                     yield digests[number], *finding
 
