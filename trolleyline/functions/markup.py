@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
 
 from trolleyline.functions.text import WHITE_SPACE
 
@@ -31,6 +32,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""", re.ASCII)
 _CLASS_WORD = re.compile(f"[^{WHITE_SPACE}]+")
 _LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_NAMED_REFERENCE = re.compile(r"&([a-zA-Z][a-zA-Z0-9]*[;=]?)")
 
 
 def decode(text: str) -> str:
@@ -38,6 +40,13 @@ def decode(text: str) -> str:
     return unescape(_LONG_CHARACTER_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
+def decode_attribute(text: str) -> str:
+    """Decode as browsers do in attributes: a name that runs on into letters, digits or `=` is no entity."""
+    if "&" not in text:
+        return text
+    return decode(_NAMED_REFERENCE.sub(lambda found: found[0] if found[1] in html5 else f"&amp;{found[1]}", text))
+
+
 @dataclass(frozen=True)
 class Selector:
     """Which elements hold a field, and how its value is taken from them.
@@ -108,7 +117,7 @@ class Page:
         if text not in self._attributes:
             found = _ATTRIBUTE.findall(text)
             self._attributes[text] = {
-                name.lower(): decode(double or single or bare) for name, double, single, bare in found
+                name.lower(): decode_attribute(double or single or bare) for name, double, single, bare in found
             }
         return self._attributes[text]
 
