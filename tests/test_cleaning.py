@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, day, frame, instant, tuples
 from trolleyline.functions.prices import plain_price
 from trolleyline.functions.sizes import name_before_digits, plain_quantity, plain_unit
 from trolleyline.functions.text import WHITE_SPACE, collapse, composed, trigram_set, trim
-from trolleyline.operators.brands import MAX_PATTERN_BRAND_LENGTH, BrandDictionary, attribute_brands, dictionary_pattern
+from trolleyline.operators.brands import BrandDictionary, attribute_brands, dictionary_pattern
 from trolleyline.operators.cleaning import clean_records, with_pack_price, with_pack_size
 from trolleyline.plans.cleaning import clean_products_strict
 
@@ -87,9 +87,19 @@ def test_a_dictionary_too_large_to_collect_gives_the_same_results(spark):
 
 
 def test_a_very_long_brand_is_removed_whole(spark):
-    brand = "Oak" * MAX_PATTERN_BRAND_LENGTH + "!"
+    brand = "Oak" * 1000 + "!"
     names = frame(spark, "product_name string", [(f"{brand} Tea",), (f"{brand[:-1]}? Tea",)])
-    assert_same_rows(dictionary(spark, [brand, "Oak"]).remove_from(names), [("Tea",), ("? Tea",)])
+    for max_pattern_brands in (1, 2):
+        brands = dictionary(spark, [brand, "Oak"], max_pattern_brands=max_pattern_brands)
+        assert_same_rows(brands.remove_from(names), [("Tea",), ("? Tea",)])
+
+
+def test_long_nested_and_repeated_entries_need_no_join(spark, capsys):
+    brands = dictionary(spark, ["o" * length for length in range(1, 400, 2)] * 3, max_pattern_brands=200)
+    found = brands.split(frame(spark, "product_name string", [("o" * 300,)]))
+    assert tuples(found.select("brands")) == [(["o" * 299, "o"],)]
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
 
 
 def test_strict_cleaning_names_the_bad_price(spark):

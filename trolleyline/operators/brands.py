@@ -9,6 +9,7 @@ shuffled nor sent to Python. A larger one is never collected: it is joined to th
 
 from collections.abc import Sequence
 from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from trolleyline.operators.joins import join_totals
 from trolleyline.workspace import materialize
 
 MAX_PATTERN_BRANDS = 20_000
-MAX_PATTERN_BRAND_LENGTH = 100
+MAX_PATTERN_CHARACTERS = 500_000
+# Below this many forks the entries of a branch are listed plainly, as deep nesting overflows a matcher's stack.
+_MAX_FORKS = 50
 
 # For each of a name's `brands`, whether a letter stands directly before or after it. Where a gap is
 # empty, that neighbour belongs to the next brand.
@@ -28,8 +31,8 @@ _TOUCHES_LETTER = r"""transform(brands, (brand, i) -> concat(
     left(concat_ws('', gaps[i + 1], get(brands, i + 1)), 1)) RLIKE r'\p{L}')"""
 
 
-def _escaped(character: str) -> str:
-    return character if character.isalnum() or not character.isascii() else "\\" + character
+def _escaped(text: str) -> str:
+    return "".join(sign if sign.isalnum() or not sign.isascii() else "\\" + sign for sign in text)
 
 
 def dictionary_pattern(entries: Sequence[str]) -> str:
@@ -38,26 +41,28 @@ def dictionary_pattern(entries: Sequence[str]) -> str:
     return f"(?=[{first_characters}]){_prefix_tree(sorted(set(entries)))}" if entries else "(?!)"
 
 
-def _prefix_tree(entries: Sequence[str]) -> str:
+def _prefix_tree(entries: Sequence[str], forks: int = 0) -> str:
     """The sorted, distinct `entries` as nested alternatives, so that a shared prefix is tested only once."""
-    branches = [
-        _escaped(first) + _prefix_tree([entry[1:] for entry in group])
-        for first, group in groupby(filter(None, entries), key=lambda entry: entry[0])
-    ]
-    if "" in entries:
-        return f"(?:{'|'.join(branches)})?" if branches else ""
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+    shared = commonprefix(entries)
+    rests = [entry[len(shared) :] for entry in entries if entry != shared]
+    if not rests:
+        return _escaped(shared)
+    if forks < _MAX_FORKS:
+        branches = [_prefix_tree(list(group), forks + 1) for _, group in groupby(rests, key=lambda rest: rest[0])]
+    else:
+        branches = map(_escaped, sorted(rests, key=len, reverse=True))
+    return f"{_escaped(shared)}(?:{'|'.join(branches)}){'?' if shared in entries else ''}"
 
 
 class BrandDictionary:
     """The non-empty entries of a `brand` column, ready to be looked for in names."""
 
     def __init__(self, brands: DataFrame, max_pattern_brands: int = MAX_PATTERN_BRANDS):
-        self._entries = brands.select("brand").where("brand != ''")
-        short = self._entries.selectExpr(f"if(length(brand) <= {MAX_PATTERN_BRAND_LENGTH}, brand, NULL)")
-        entries = [brand for (brand,) in short.take(max_pattern_brands + 1)]
-        fits = len(entries) <= max_pattern_brands and None not in entries
-        self._pattern = dictionary_pattern(entries) if fits else None
+        self._entries = brands.select("brand").where("brand != ''").distinct()
+        fits = f"count(*) <= {max_pattern_brands:d} AND coalesce(sum(length(brand)), 0) <= {MAX_PATTERN_CHARACTERS}"
+        enough_to_tell = self._entries.limit(max_pattern_brands + 1)
+        entries = enough_to_tell.selectExpr(f"if({fits}, collect_list(brand), NULL)").first()[0]
+        self._pattern = None if entries is None else dictionary_pattern(entries)
 
     def remove_from(self, rows: DataFrame, column: str = "product_name") -> DataFrame:
         """Take the brands out of a column and tidy the white space that remains."""
@@ -82,7 +87,6 @@ class BrandDictionary:
         An entry's key is its longest prefix whose length is a power of two, so a position has only a few
         keys to try. A key tells which widths are worth looking up in full.
         """
-        entries = self._entries.distinct()
         widths = self._entries.selectExpr(
             "left(brand, shiftleft(1, length(bin(length(brand))) - 1)) AS key", "length(brand) AS width"
         ).distinct()
@@ -97,7 +101,7 @@ class BrandDictionary:
             .selectExpr("name_id", "start", "left(text, width) AS brand")
         )
         return (
-            join_totals(guesses, entries, "brand", "semi")
+            join_totals(guesses, self._entries, "brand", "semi")
             .groupBy("name_id", "start")
             .agg(F.expr("max(length(brand)) AS width"))
             .groupBy("name_id")
