@@ -53,6 +53,11 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def table_rows(data_dir: str) -> dict[str, list[tuple]]:
+    """All input tables of a folder, as `write_tables` takes them."""
+    return {name: tuples(pq.read_table(f"{data_dir}/{name}.parquet")) for name in SCHEMAS}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:

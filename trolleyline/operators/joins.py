@@ -9,6 +9,8 @@ from trolleyline.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SLICE = 1_000
+# The most 64-bit words of a filter of keys. It lets through a tenth of other keys when it holds 14 million.
+FILTER_WORDS = 2**21
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -21,6 +23,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
+def thinned_to_keys(wide: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of `wide` whose key `wanted` has, and a few others, found without shuffling `wide`.
+
+    A join on the key then moves little more than the rows that it keeps. The keys are broadcast as a Bloom
+    filter with one hash, which has at most FILTER_WORDS rows however many keys there are.
+    """
+    word, bit = f"pmod(shiftright(xxhash64({key}), 6), {FILTER_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    words = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
+    return wide.join(F.broadcast(words), F.expr(f"{word} = filter_word AND ({bit} & filter_bits) != 0"), "semi")
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate on its grouping key, such that the rows of a hot key are split over tasks.
 

@@ -29,6 +29,11 @@ class Files:
     def exists(self, address: str) -> bool:
         return self._system.exists(self._path(address))
 
+    def names(self, address: str) -> list[str]:
+        """The names of the visible files and folders in a folder, sorted; none if it does not exist."""
+        entries = self._system.listStatus(self._path(address)) if self.exists(address) else ()
+        return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
+
     def check_replaceable(self, address: str) -> None:
         """Refuse to let a write replace a folder that holds anything but the part files of an earlier write."""
         everything, parts = (
@@ -55,15 +60,24 @@ class Files:
         finally:
             stream.close()
 
+    def read_text(self, address: str) -> str:
+        stream = self._system.open(self._path(address))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def has_content(self, address: str) -> bool:
         return self.exists(address) and self._system.getFileStatus(self._path(address)).getLen() > 0
 
     @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
+    def staging_folder(self, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
         """A new hidden folder under `parent`, which is removed again when the block ends."""
-        address = f"{parent}/_staging-{uuid4().hex}"
+        address, keep = f"{parent}/_staging-{uuid4().hex}", keep_on_failure
         self.make_folder(address)
         try:
             yield address
+            keep = False
         finally:
-            self._system.delete(self._path(address), True)
+            if not keep:
+                self._system.delete(self._path(address), True)

@@ -61,28 +61,39 @@ class LakeTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return self
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> "LakeTable":
-        """Add the rows whose key is not stored yet, so that a rerun adds nothing."""
-        self._writer(rows.join(self.read(), list(key), "anti")).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame) -> "LakeTable":
+        """Add the rows as new files."""
+        self._writer(rows).mode("append").parquet(self.path)
         return self
 
-    def merge(self, merged_partitions: Callable[["LakeTable"], DataFrame]) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> "LakeTable":
+        """Add the rows whose key their partition does not hold yet, so that a rerun adds nothing."""
+        stored = self.read_partitions_of(rows) if self.partition_by else self.read()
+        return self.append(rows.join(stored, list(key), "anti"))
+
+    def merge(self, merged_partitions: Callable[["LakeTable"], DataFrame], covering: Column | None = None) -> None:
         """Replace partitions by new contents that are computed from the stored ones.
 
-        Those contents cannot be computed again once some partitions are replaced, so they are saved in
+        Stored partitions that meet the condition `covering` and get no new contents are emptied.
+
+        The contents cannot be computed again once some partitions are replaced, so they are saved in
         full first. A merge that stopped while replacing is finished from that copy by the next one.
         """
         files, unfinished = Files(self.spark, self.path), f"{self.path}.unfinished"
         saved = LakeTable(self.spark, f"{self.path}.merged", self.schema)
+        partition_columns = StructType([self.schema[name] for name in self.partition_by])
+        covered = LakeTable(self.spark, f"{self.path}.covered", partition_columns)
 
         def finish() -> None:
-            self.replace(saved.read())
+            self.replace(saved.read(), covered.read() if covered.path in files.read_text(unfinished) else None)
             files.write_text(unfinished, "")
 
         if files.has_content(unfinished):
             finish()
-        saved.replace(merged_partitions(self))
-        files.write_text(unfinished, saved.path)
+        copies = [saved.replace(merged_partitions(self))]
+        if covering is not None and self.exists():
+            copies.append(covered.replace(self.read().where(covering).select(*self.partition_by).distinct()))
+        files.write_text(unfinished, "\n".join(copy.path for copy in copies))
         finish()
 
     def _scan(self, *more: str) -> DataFrame:

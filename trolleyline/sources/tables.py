@@ -1,9 +1,11 @@
 """The input tables and their declared schemas. A table NAME is the Parquet file or folder NAME.parquet."""
 
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +46,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def of_runs(rows: DataFrame, retailers: Sequence[str] | None, dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """The rows of some retailers and scrape dates, by filters that reach the scan. None stands for all."""
+    for column, values in (("retailer", retailers), ("scrape_date", dates)):
+        if values is not None:
+            rows = rows.where(F.col(column).isin(*values))
+    return rows
+
+
+def of_days(rows: DataFrame, days: Sequence[tuple[str, dt.date]]) -> DataFrame:
+    """The rows of just these pairs of retailer and scrape date."""
+    narrowed = of_runs(rows, sorted({retailer for retailer, _ in days}), sorted({day for _, day in days}))
+    return narrowed.where(F.concat_ws("/", "retailer", "scrape_date").isin([f"{shop}/{day}" for shop, day in days]))
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A few rows as a DataFrame. Sent as Arrow they become part of the plan, and no Python task has to make them."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
