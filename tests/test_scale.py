@@ -8,17 +8,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, day, frame, run_sql, tuples
+from tests.support import assert_same_rows, day, frame, instant, run_sql, tuples
 from trolleyline.cli import jobs
 from trolleyline.operators.brands import BrandDictionary
 from trolleyline.operators.categories import closest_categories
-from trolleyline.operators.comparison import goods_keys
+from trolleyline.operators.comparison import goods_keys, rival_prices
 from trolleyline.operators.components import connected_components
-from trolleyline.operators.joins import broadcast_if_small, join_totals, sliced_join
-from trolleyline.operators.page_quality import repeated_pages
+from trolleyline.operators.joins import broadcast_if_small, join_totals, sliced_join, thinned_to_keys
+from trolleyline.operators.page_quality import repeated_pages, with_html
 from trolleyline.operators.similarity import MAX_PAIRED_WORDS, match_clusters, similar_by_words
 from trolleyline.plans import cleaning, history, inflation, lake, statements
 from trolleyline.sources.tables import read_table, spread
+from trolleyline.streaming.alerts import LAST_PRICES, Arrivals
 from trolleyline.workspace import materialize, shared_folder
 
 
@@ -78,6 +79,7 @@ def test_a_table_is_broadcast_only_if_it_is_small(as_if_large, plan_of, monkeypa
         "lake_partition_reload",
         "price_outliers",
         "product_match_clusters",
+        "rival_price_as_of",
         "shrinkflation_cases",
         "similar_product_pairs",
         "stream_late_tally",
@@ -151,6 +153,83 @@ def test_the_original_of_a_page_need_not_be_where_its_names_first_appeared(spark
     assert_same_rows(repeats, [(4, 30, 4), (5, 30, 3)])
 
 
+@pytest.fixture
+def largest_join(spark):
+    """Gives the most rows that any join has made since the test began, in intermediate steps too."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def each(items):
+        return [items.apply(number) for number in range(items.size())]
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return [execution.executionId() for execution in each(store.executionsList().takeRight(50))]
+
+    def sizes(execution):
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString("; ")))
+        joins = (node for node in each(store.planGraph(execution).allNodes()) if "Join" in node.name())
+        for metric in (metric for join in joins for metric in each(join.metrics())):
+            if metric.name() == "number of output rows":
+                yield int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+
+    before = max(executions(), default=-1)
+    return lambda: max(size for execution in executions() if execution > before for size in sizes(execution))
+
+
+def test_a_staple_in_every_category_does_not_pair_them_all(spark, largest_join):
+    goods = [(n, name) for n in range(400) for name in ("milk", f"tea {n}", f"jam {n // 2}")]
+    rows = [(shop, f"c{n}", name, "g") for shop in "ab" for n, name in goods]
+    keys = frame(spark, "retailer string, category string, match_name string, base_unit string", rows)
+    closest = closest_categories(keys, widespread=1).select("category", "rival_category", "shared_goods")
+    assert_same_rows(closest, [(f"c{n}", f"c{n}", 3) for n in range(400)] * 2)
+    assert largest_join() <= 2 * len(rows)
+
+
+def test_a_long_history_of_changing_prices_meets_one_rival_price_per_alert(spark, largest_join):
+    rows = [(0, "ab"[shop], shop, day(on), 1.0 + on % 2, instant()) for shop in (0, 1) for on in range(700)]
+    columns = "product_id bigint, match_name string, base_unit string, quantity double, brand string"
+    keys = frame(spark, columns, [(shop, "tea", "g", 1.0, None) for shop in (0, 1)])
+    result = rival_prices(frame(spark, "price_history", rows), keys).select("scrape_date", "rival_date")
+    assert_same_rows(result, [(day(on), day(on)) for on in range(1, 700)] * 2)
+    assert largest_join() <= len(rows)
+
+
+def test_the_late_sightings_of_a_promoted_product_are_not_paired_with_its_days(spark, largest_join):
+    on_time = [(on, "a", 1, day(on), 1.0, instant(on)) for on in range(300)]
+    late = [(1000 + on, "a", 1, day(-1), 1.0, instant(on)) for on in range(300)]
+    arrivals = Arrivals.of(frame(spark, "price_history", on_time + late), frame(spark, LAST_PRICES, []))
+    lateness = arrivals.lateness().select("sighting_id", "days_behind")
+    assert_same_rows(lateness, [(1000 + on, on + 1) for on in range(300)])
+    assert largest_join() == len(late)
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [-1, 100_000])
+def test_originals_are_found_in_one_huge_crawl(as_if_large, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("trolleyline.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    draw = random.Random(7)
+    pages = [{"promoted", *map(str, draw.sample(range(60), 3))} for _ in range(600)]
+    records = [(n, "a", day(0), "tea", n, name) for n, names in enumerate(pages) for name in names]
+    columns = "page_id bigint, retailer string, scrape_date date, category string, page_no int, product_name string"
+    originals = ((n, [k for k in range(n) if len(pages[k] & names) >= 3]) for n, names in enumerate(pages))
+    repeats = repeated_pages(frame(as_if_large, columns, records)).select("page_id", "original_page_id")
+    assert_same_rows(repeats, [(n, earlier[0]) for n, earlier in originals if earlier])
+
+
+def test_a_filter_of_keys_keeps_all_that_are_wanted_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("trolleyline.operators.joins.FILTER_WORDS", 16)
+    kept = {key for (key,) in tuples(thinned_to_keys(spark.range(10_000), spark.range(0, 10_000, 100), "id"))}
+    assert set(range(0, 10_000, 100)) < kept and len(kept) < 1_500
+
+
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_html_is_filtered_before_it_crosses_an_exchange(request, sample_dir, plan_of, session):
+    session = request.getfixturevalue(session)
+    fetches = read_table(session, sample_dir, "listing_pages")
+    tree = plan_of(with_html(fetches.select("page_id").limit(3), fetches)).split("\n\n")[0]
+    above_scan = re.findall(r"Exchange|\w+Join \w+ \w*", tree[: tree.index("Scan parquet")])
+    assert above_scan[-1] == "BroadcastHashJoin LeftSemi BuildRight"
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide

@@ -4,55 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
-from trolleyline.operators.joins import sliced_join
+from trolleyline.operators.joins import join_totals, sliced_join
 from trolleyline.workspace import materialize
 
 AISLE = ["retailer", "category"]
 
-# Staples are the most widespread goods, if they are in more categories than this. Which goods count as
-# staples decides only how the closest categories are found, never which they are.
+# Staples are the goods that are in more categories than this. Which goods count as staples decides only
+# how the closest categories are found, never which they are.
 WIDESPREAD_GOODS = 50
-MAX_STAPLES = 1_000
+
+# The least of these is the closest partner.
+_PARTNER = "struct(-shared_goods AS distance, rival_goods, rival_category, shared_goods)"
 
 
 def closest_categories(keys: DataFrame, widespread: int = WIDESPREAD_GOODS) -> DataFrame:
     """For each category and rival, the rival's category that shares the most goods with it.
 
-    Pairing categories through each of their goods would pair all with all through goods that are
-    everywhere. So only rare goods pair categories. The widespread goods of a category are its `staples`.
-    Among a rival's categories with the same staples and no rare goods in common, the smallest wins
-    anyway, so that one stands for them all. Both kinds of candidates are then scored exactly.
+    Pairing categories through each of their goods would pair all with all through goods that are everywhere.
+    So only rare goods pair categories, and a staple just names the smallest category of each rival that has it.
+    What these candidates share is a bound: only a category with that many staples in common can still win.
     """
     stocked = materialize(keys.selectExpr(*AISLE, "concat_ws('/', match_name, base_unit) AS item").distinct())
-    staples = (
-        stocked.groupBy("item")
-        .count()
-        .where(f"count > {widespread:d}")
-        .orderBy(F.desc("count"), "item")
-        .limit(MAX_STAPLES)
-        .selectExpr("item", "item AS staple")
-    )
-    stocked = stocked.join(F.broadcast(staples), "item", "left")
+    staples = stocked.groupBy("item").count().where(f"count > {widespread:d}")
+    stocked = join_totals(stocked, staples.selectExpr("item", "struct(count, item) AS staple"), "item", "left")
     aisles = materialize(
-        stocked.groupBy(*AISLE).agg(*exprs("count(*) AS goods", "sort_array(collect_list(staple)) AS staples"))
-    )
-    rival_aisles = aisles.toDF("rival", "rival_category", "rival_goods", "rival_staples")
-
-    rare = stocked.where("staple IS NULL").select("item", *AISLE)
-    rivals = rare.toDF("item", "rival", "rival_category")
-    by_rare_goods = sliced_join(rare, rivals, ["item"], "rival_category", ["rival"], "rival != retailer").selectExpr(
-        *AISLE, "rival", "rival_category", "1 AS rare_goods"
+        stocked.groupBy(*AISLE).agg(*exprs("count(*) AS goods", "sort_array(collect_list(staple)).item AS staples"))
     )
-    by_staples = _closest_by_staples(aisles.where("size(staples) > 0")).selectExpr("*", "0 AS rare_goods")
+    partners = materialize(_best_candidates(stocked.where("staple IS NULL").select("item", *AISLE), aisles))
+    contested = partners.where("size(staples) >= greatest(partner.shared_goods, 2)")
+    if not contested.isEmpty():
+        partners = partners.unionByName(_closest_by_staples(contested, aisles))
     return (
-        by_rare_goods.unionByName(by_staples)
-        .groupBy(*AISLE, "rival", "rival_category")
-        .agg(F.expr("sum(rare_goods) AS rare_goods"))
-        .join(aisles, AISLE)
-        .join(rival_aisles, ["rival", "rival_category"])
-        .selectExpr("*", "rare_goods + size(array_intersect(staples, rival_staples)) AS shared_goods")
-        .groupBy(*AISLE, "rival", "goods")
-        .agg(F.expr("min(struct(-shared_goods, rival_goods, rival_category, shared_goods)) AS best"))
+        partners.groupBy(*AISLE, "rival", "goods")
+        .agg(F.expr("min(partner) AS best"))
         .selectExpr(
             *AISLE,
             "rival",
@@ -64,17 +48,57 @@ def closest_categories(keys: DataFrame, widespread: int = WIDESPREAD_GOODS) -> D
     )
 
 
-def _closest_by_staples(aisles: DataFrame) -> DataFrame:
-    """Each category's best partner at each rival if only staples counted, found once per distinct set of them."""
-    sets = aisles.groupBy("retailer", "staples").agg(F.expr("min(struct(goods, category)) AS smallest"))
-    members = sets.selectExpr("explode(staples) AS item", "retailer", "smallest")
-    rivals = members.toDF("item", "rival", "rival_smallest")
-    best = (
-        sliced_join(members, rivals, ["item"], "rival_smallest", ["rival"], "rival != retailer")
-        .groupBy("retailer", "smallest", "rival", "rival_smallest")
-        .count()
-        .groupBy("retailer", "smallest", "rival")
-        .agg(F.expr("min(struct(-count, rival_smallest)).rival_smallest.category AS rival_category"))
+def _best_candidates(rare: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Each category's best `partner` at each rival, of those that its rare goods and its staples name."""
+    rivals = rare.toDF("item", "rival", "rival_category")
+    by_rare_goods = sliced_join(rare, rivals, ["item"], "rival_category", ["rival"], "rival != retailer")
+    staples = aisles.selectExpr(*AISLE, "goods", "explode(staples) AS item")
+    smallest = staples.groupBy("item", F.expr("retailer AS rival")).agg(
+        F.expr("min(struct(goods, category)).category AS rival_category")
+    )
+    pair = [*AISLE, "rival", "rival_category"]
+    return (
+        by_rare_goods.selectExpr(*pair, "1 AS rare_goods")
+        .union(staples.join(smallest, "item").where("rival != retailer").selectExpr(*pair, "0"))
+        .groupBy(*pair)
+        .agg(F.expr("sum(rare_goods) AS rare_goods"))
+        .join(aisles, AISLE)
+        .join(aisles.toDF("rival", "rival_category", "rival_goods", "rival_staples"), ["rival", "rival_category"])
+        .selectExpr("*", "rare_goods + size(array_intersect(staples, rival_staples)) AS shared_goods")
+        .groupBy(*aisles.columns, "rival")
+        .agg(F.expr(f"min({_PARTNER}) AS partner"))
+    )
+
+
+def _closest_by_staples(contested: DataFrame, aisles: DataFrame) -> DataFrame:
+    """The best `partner` if only staples counted, searched once per distinct set of them.
+
+    A partner that needs k of a set's staples has one of any that remain when k - 1 are left out. So the k - 1
+    most widespread are never looked up.
+    """
+    set_id = "unhex(sha2(to_json(staples), 256))"
+    contested = contested.selectExpr("*", f"{set_id} AS set_id")
+    questions = materialize(
+        contested.groupBy("set_id", "rival").agg(
+            *exprs("first(staples) AS staples", "int(greatest(min(partner.shared_goods), 2)) AS needed")
+        )
+    )
+    # Of a rival's categories with the same staples the smallest wins, so it stands for them all.
+    sets = materialize(
+        aisles.groupBy("retailer", "staples")
+        .agg(F.expr("min(struct(goods AS rival_goods, category AS rival_category)) AS smallest"))
+        .selectExpr("retailer AS rival", "smallest.*", "staples AS rival_staples")
+    )
+    probes = questions.selectExpr("set_id", "rival", "explode(slice(staples, 1, size(staples) - needed + 1)) AS item")
+    holders = sets.selectExpr("rival", "rival_category", "explode(rival_staples) AS item")
+    answers = (
+        sliced_join(probes, holders, ["rival", "item"], "rival_category")
+        .drop("item")
+        .distinct()
+        .join(questions, ["set_id", "rival"])
+        .join(sets, ["rival", "rival_category"])
+        .selectExpr("*", "bigint(size(array_intersect(staples, rival_staples))) AS shared_goods")
+        .groupBy("set_id", "rival")
+        .agg(F.expr(f"min({_PARTNER}) AS partner"))
     )
-    partners = sets.join(best, ["retailer", "smallest"])
-    return aisles.join(partners, ["retailer", "staples"]).select(*AISLE, "rival", "rival_category")
+    return join_totals(contested.drop("partner"), answers, ["set_id", "rival"]).drop("set_id")

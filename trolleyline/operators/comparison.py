@@ -10,7 +10,7 @@ from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.brands import BrandDictionary, attribute_brands
 from trolleyline.operators.cleaning import with_pack_size
 from trolleyline.operators.history import PRODUCT_DAY, daily_prices, period_prices, price_ends, with_previous_price
-from trolleyline.operators.joins import join_totals, sliced_join
+from trolleyline.operators.joins import sliced_join
 from trolleyline.workspace import concurrently, materialize
 
 GOODS = ["match_name", "base_unit"]
@@ -98,32 +98,29 @@ def rival_prices(
 ) -> DataFrame:
     """Each price alert with what every rival last charged for the same goods.
 
-    The question is answered once for each goods and date, however many alerts ask it. The dates asked
-    about, which the calendar bounds, are handed to the products, so daily prices join on product_id
-    alone and only those that answer a question go on.
+    A rival's lowest unit price of a day stands until its next one, or until it is too old. Alerts meet those
+    offers on the goods and a short span of days, so each sees a few offers per rival however long the history is.
     """
     keys, daily = concurrently(
         sightings.sparkSession, lambda: materialize(keys), lambda: materialize(daily_prices(sightings))
     )
     alerts = _with_goods(with_previous_price(daily).where(moved_by(threshold)), keys)
-    alerts = materialize(alerts.selectExpr(*PRODUCT_DAY, *GOODS, "price / quantity AS unit_price"))
-    questions = alerts.groupBy(*GOODS).agg(F.expr("collect_set(scrape_date) AS dates"))
-    answers = (
-        daily.toDF("rival", "product_id", "rival_date", "price")
-        .join(join_totals(keys, questions, GOODS).hint("merge"), "product_id")
-        .selectExpr(
-            *GOODS, "rival", "rival_date", "price / quantity AS rival_unit_price", "explode(dates) AS scrape_date"
-        )
-        .where(f"datediff(scrape_date, rival_date) BETWEEN 0 AND {max_age_days:d}")
-        .groupBy(*GOODS, "scrape_date", "rival")
-        .agg(
-            F.expr("max(rival_date) AS rival_date"),
-            F.expr("max_by(rival_unit_price, struct(rival_date, -rival_unit_price)) AS rival_unit_price"),
-        )
+    span_days = max_age_days // 2 + 1
+    alerts = alerts.selectExpr(
+        *PRODUCT_DAY, *GOODS, "price / quantity AS unit_price", f"{_span('scrape_date', span_days)} AS span"
+    )
+    next_date = "lead(rival_date) OVER (PARTITION BY match_name, base_unit, rival ORDER BY rival_date)"
+    spans = f"sequence({_span('rival_date', span_days)}, {_span('stands_until', span_days)})"
+    offers = (
+        _with_goods(daily.toDF("rival", "product_id", "rival_date", "price"), keys)
+        .groupBy(*GOODS, "rival", "rival_date")
+        .agg(F.expr("min(price / quantity) AS rival_unit_price"))
+        .selectExpr("*", f"least(date_sub({next_date}, 1), date_add(rival_date, {max_age_days:d})) AS stands_until")
+        .selectExpr("*", f"explode({spans}) AS span")
     )
     return (
-        alerts.join(answers, [*GOODS, "scrape_date"])
-        .where("rival != retailer")
+        alerts.join(offers.hint("merge"), [*GOODS, "span"])
+        .where("rival != retailer AND scrape_date BETWEEN rival_date AND stands_until")
         .selectExpr(
             *PRODUCT_DAY,
             "rival",

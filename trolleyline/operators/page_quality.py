@@ -8,7 +8,7 @@ from trolleyline.functions.counts import grouped_count
 from trolleyline.functions.text import NOT_AVAILABLE, collapse, is_missing
 from trolleyline.operators.elements import PageColumn
 from trolleyline.operators.intake import CRAWL, PAGE, Intake
-from trolleyline.operators.joins import join_totals
+from trolleyline.operators.joins import join_totals, sliced_join, thinned_to_keys
 from trolleyline.operators.records import with_record_count
 from trolleyline.sources.specs import Specs
 from trolleyline.workspace import materialize
@@ -40,6 +40,12 @@ def problem_pages(pages: DataFrame, specs: Specs) -> DataFrame:
     return _pages_with_problem(pages, specs, "if(is_whole, NULL, 'cut_short')")
 
 
+def with_html(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add the `html` of a few pages. That of the other fetches is dropped where it is scanned."""
+    pages = materialize(pages)
+    return pages.join(thinned_to_keys(fetches.select("page_id", "html"), pages, "page_id").hint("merge"), "page_id")
+
+
 def misaligned_pages(pages: DataFrame) -> DataFrame:
     """The pages whose `fields`, to be paired by position, differ in length."""
     lengths = (f"bigint(array_size(fields.{role})) AS {role}s" for role in ("name", "price", "weight"))
@@ -142,19 +148,25 @@ def repeated_pages(records: DataFrame) -> DataFrame:
 
 def _search_originals(pages: DataFrame, originals: DataFrame) -> DataFrame:
     """Look only among pages that hold one of a page's rarest names: an original cannot miss them all."""
-    page_columns = ["page_id", *PAGE, "needed", "rarest_first"]
-    probes = pages.selectExpr(*page_columns, "explode(slice(rarest_first, 1, size(rarest_first) - needed + 1)) AS name")
-    first_of_each_set = (
+    pages = pages.select("page_id", *PAGE, "needed", "rarest_first")
+    rarest = "slice(rarest_first, 1, size(rarest_first) - needed + 1)"
+    probes = pages.selectExpr("page_id", *PAGE, f"explode({rarest}) AS name")
+    first_of_each_set = materialize(
         join_totals(originals, pages.select(*CRAWL).distinct(), CRAWL, "semi")
         .groupBy(*CRAWL, "name_set")
         .agg(F.expr("min(struct(original_page_no, original_page_id)) AS original"))
-        .selectExpr(*CRAWL, "original.*", "name_set", "explode(name_set) AS name")
+        .select(*CRAWL, "original.*", "name_set")
     )
+    holders = first_of_each_set.selectExpr("* EXCEPT (name_set)", "explode(name_set) AS name")
+    pairs = sliced_join(probes, holders, [*CRAWL, "name"], "original_page_id").where("original_page_no < page_no")
     return (
-        probes.join(first_of_each_set, [*CRAWL, "name"])
+        pairs.select("page_id", "original_page_id")
+        .distinct()
+        .join(pages, "page_id")
+        .join(first_of_each_set.drop(*CRAWL), "original_page_id")
         .selectExpr("*", "bigint(size(array_intersect(rarest_first, name_set))) AS shared_names")
-        .where("original_page_no < page_no AND shared_names >= needed")
-        .groupBy(*page_columns)
+        .where("shared_names >= needed")
+        .groupBy(*pages.columns)
         .agg(F.expr("min(struct(original_page_no, original_page_id, shared_names)) AS original"))
-        .select(*page_columns, "original.*")
+        .select(*pages.columns, "original.*")
     )

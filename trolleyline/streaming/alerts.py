@@ -15,7 +15,7 @@ from trolleyline.functions.dates import utc_date
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.history import PRODUCT, PRODUCT_DAY
-from trolleyline.operators.joins import broadcast_if_small
+from trolleyline.operators.joins import broadcast_if_small, join_totals
 from trolleyline.sources.tables import SCHEMAS
 from trolleyline.streaming.batches import BatchLog, CarriedState, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
@@ -77,17 +77,16 @@ class Arrivals:
         return priced.join(overtaken, PRODUCT_DAY).where(f"{ARRIVAL} > overtaken").drop("overtaken")
 
     def lateness(self) -> DataFrame:
-        """Each late sighting with its `deliveries`, and the `days_behind` its product's newest date when it came."""
-        columns = self.sightings.columns
-        steps = self.days.where("is_accepted").selectExpr(*PRODUCT, "scrape_date AS newer_date", "first")
-        return (
-            self.late()
-            .groupBy(*columns)
-            .agg(F.expr("count(*) AS deliveries"))
-            .join(steps.hint("merge"), PRODUCT)
-            .where(f"newer_date > scrape_date AND first < {ARRIVAL}")
-            .groupBy(*columns, "deliveries")
-            .agg(F.expr("datediff(max(newer_date), scrape_date) AS days_behind"))
+        """Each late sighting with its `deliveries`, and the `days_behind` its product's newest date when it came.
+
+        A product's accepted dates are one row, which the calendar bounds, so the join makes no more rows than it gets.
+        """
+        steps = self.days.where("is_accepted").groupBy(*PRODUCT)
+        steps = steps.agg(F.expr("collect_list(struct(scrape_date, first)) AS steps"))
+        late = self.late().groupBy(*self.sightings.columns).agg(F.expr("count(*) AS deliveries"))
+        newest_date = f"array_max(filter(steps, step -> step.first < {ARRIVAL}).scrape_date)"
+        return join_totals(late, steps.hint("merge"), PRODUCT).selectExpr(
+            *late.columns, f"datediff({newest_date}, scrape_date) AS days_behind"
         )
 
 
