@@ -1,5 +1,6 @@
 """The jobs that SQL cannot state, done the slow and obvious way on one machine, with the standard HTML parser."""
 
+import datetime as dt
 import datetime as dt
 import re
 from collections import Counter, defaultdict
@@ -125,11 +126,12 @@ def split_csv(text):
 class BruteForce:
     """Each public method gives the rows that the job of the same name should return."""
 
-    def __init__(self, data_dir):
+    def __init__(self, data_dir, landed_by=dt.date.max):
         self._data_dir = data_dir
         self._specs = {spec["retailer"]: spec for spec in read_rows(data_dir, "retailer_specs")}
         self._requested = {(row["retailer"], row["category"]) for row in read_rows(data_dir, "requested_categories")}
-        self._pages = [SimpleNamespace(**row) for row in read_rows(data_dir, "listing_pages")]
+        fetches = read_rows(data_dir, "listing_pages")
+        self._pages = [SimpleNamespace(**row) for row in fetches if row["fetched_at"].date() <= landed_by]
         self._pages.sort(key=lambda page: (page.fetched_at, page.page_id))
         for page in self._pages:
             page.category, page.page_no = address(page.url)
@@ -296,15 +298,12 @@ class BruteForce:
 
     def selector_coverage(self):
         found = defaultdict(list)
-        for page in (page for page in self._pages if page.root and page.spec):
+        for page in (page for page in self._used if page.spec["assembly"] == "tile"):
             for tile in page.root.find(page.spec["tile_sel"]):
-                nested = {
-                    element for inner in tile.find(page.spec["tile_sel"]) for element in (inner, *inner.descendants())
-                }
                 for role in (role for role in ROLES[1:4] if page.spec[f"{role}_sel"]):
                     selector = page.spec[f"{role}_sel"]
-                    values = [element.value(selector) for element in tile.find(selector) if element not in nested]
-                    found[page.retailer, page.scrape_date, role].append(any(value is not None for value in values))
+                    first = next((element.value(selector) for element in tile.find(selector)), None)
+                    found[page.retailer, page.scrape_date, role].append(first is not None)
         return [(*key, len(tiles), sum(tiles), sum(tiles) / len(tiles)) for key, tiles in found.items()]
 
     def site_headings_links(self):
@@ -406,6 +405,20 @@ class BruteForce:
                 if round(abs(price / previous_price - 1), 6) >= 0.1:
                     yield *product, date, price, before, previous_price
 
+    def scheduled_day_refresh(self):
+        revisions, previous = Counter(), defaultdict(set)
+        for landed_date in sorted({page.fetched_at.date() for page in self._pages}):
+            seen = BruteForce(self._data_dir, landed_date)
+            new = Counter(page.crawl[:2] for page in seen._pages if page.spec and page.fetched_at.date() == landed_date)
+            lake = seen.all_retailers_to_lake()
+            for run, fetches in new.items():
+                records = {row[:2] for row in lake if row[2:4] == run}
+                used = sum(page.crawl[:2] == run for page in seen._used)
+                revisions[run] += 1
+                changes = len(records - previous[run]), len(previous[run] - records)
+                yield *run, landed_date, revisions[run], fetches, used, len(records), *changes
+                previous[run] = records
+
     def stream_pages_to_lake(self):
         for page in (page for page in self._pages if page.root and page.spec and page.category):
             for number, *fields in self._records(page):

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.brute_force import split_csv
-from tests.support import assert_same_rows, csv_lines, day, frame, instant, tuples
+from tests.support import assert_same_rows, csv_lines, data_files, day, frame, instant, tuples
 from trolleyline.functions.csv_text import csv_fields, csv_records, quotes_closed
 from trolleyline.plans.exports import csv_exports_ingest, dated_snapshot_export
 from trolleyline.sources.exports import dated_key, read_export, save_snapshot, write_export
@@ -104,6 +104,15 @@ def test_exporting_again_after_a_rerun_replaces_the_keys(spark, tables, target):
     assert csv_lines(f"{target}/shop/raw/shop_20240101.csv")[1:] == [['B,\n"b"', "£2", "", "jam"]]
 
 
+def test_exporting_one_day_touches_no_other_key(spark, tables, target):
+    data_dir = tables(raw_products=[(on, "shop", day(on), instant(on), "tea", "A", "£1", None) for on in (0, 1)])
+    dated_snapshot_export(spark, data_dir, target, formats=["csv"])
+    before = data_files(target)
+    saved = dated_snapshot_export(spark, data_dir, target, formats=["csv"], dates=[day(1)])
+    assert tuples(saved.select("object_key")) == [("shop/raw/shop_20240102.csv",)]
+    assert {path.parent.name for path in before - data_files(target)} == {"shop_20240102.csv"}
+
+
 def test_ingest_quarantines_with_reasons_and_a_rerun_adds_nothing(spark, tables, target):
     # Deliberately corrupted files, made up for the test.
     uploads = [

@@ -188,3 +188,72 @@ def test_selectors_are_proposed_for_a_shop_without_a_spec(spark, shop):
             ("weight", "u", "token", "net", None, 8, None),
         ],
     )
+
+
+def test_over_a_thousand_retailers_run_at_once(spark, shop):
+    specs = [(f"shop {number}", *SPECS[0][1:]) for number in range(1001)]
+    data_dir = shop(fetch(1, "shop 1000", listing(tile("A"))), specs=specs, requested=[("shop 1000", "tea")])
+    assert tuples(extraction.all_retailers_to_lake(spark, data_dir).select("retailer")) == [("shop 1000",)]
+
+
+def brand_panel(brand):
+    return f'<span class="align-left text-capitalize"> Brand</span><h6 class="facet-checkbox">{brand} (1)</h6>'
+
+
+def test_rerunning_one_date_changes_neither_the_clean_rows_nor_the_brands(spark, shop, target):
+    data_dir = shop(
+        fetch(1, "ashvane", listing(tile("Elm Tea")) + brand_panel("Oak")),
+        fetch(2, "ashvane", listing(tile("Oak Jam")) + brand_panel("Elm"), on=1),
+    )
+    extraction.pages_to_clean_products(spark, data_dir, target)
+    other_day = data_files(f"{target}/clean_products/scrape_date={day(1)}")
+    clean = extraction.pages_to_clean_products(spark, data_dir, target, dates=[day(0)])
+    assert_same_rows(clean.select("product_name"), [("Tea",), ("Jam",)])
+    assert_same_rows(spark.read.parquet(f"{target}/brands"), [("Oak",), ("Elm",), ("Gianni's",)])
+    assert other_day and other_day < data_files(target)
+
+
+def test_facets_can_be_read_from_some_categories(spark, shop):
+    data_dir = shop(fetch(1, "ashvane", brand_panel("Oak")), fetch(2, "ashvane", brand_panel("Elm"), "jam"))
+    assert tuples(extraction.facet_counts(spark, data_dir, categories=["jam"]).select("label")) == [("Elm",)]
+    labels = extraction.facet_dictionary_build(spark, data_dir, categories=["jam"]).select("label")
+    assert_same_rows(labels, [("Elm",), ("Gianni's",)])
+
+
+def test_coverage_counts_the_tiles_that_give_records_and_credits_an_outer_tile(spark, shop):
+    nested = listing(f'<li class="tile-box wide">{tile("A")}</li>')
+    data_dir = shop(fetch(1, "brackmoor", listing('<li class="tile-box wide">')), fetch(2, "brackmoor", nested))
+    coverage = inspection.selector_coverage(spark, data_dir).drop("retailer", "scrape_date")
+    assert_same_rows(coverage, [("name", 2, 2, 1.0), ("price", 2, 2, 1.0)])
+
+
+@pytest.mark.parametrize("job", [extraction.category_error_policy, inspection.page_errors])
+def test_running_one_retailer_and_day_leaves_the_files_of_the_others(spark, shop, target, job):
+    runs = [(retailer, on) for retailer in ("brackmoor", "corvelle") for on in (0, 1)]
+    data_dir = shop(*(fetch(number, retailer, tile("A"), on=on) for number, (retailer, on) in enumerate(runs)))
+    assert job(spark, data_dir, target).count() == 4
+    before = data_files(target)
+    one_run = job(spark, data_dir, target, retailers=["corvelle"], dates=[day(1)])
+    assert tuples(one_run.select("retailer", "scrape_date")) == [("corvelle", day(1))]
+    replaced = {path.parts[-3:-1] for path in before - data_files(target)}
+    assert replaced == {("retailer=corvelle", f"scrape_date={day(1)}")}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        extraction.tile_pages_to_csv,
+        extraction.long_pages_to_csv,
+        crawls.page_intake,
+        crawls.missing_pages,
+        inspection.category_completeness,
+    ],
+)
+def test_a_page_job_can_run_one_day(spark, awkward_dir, job):
+    assert set(tuples(job(spark, awkward_dir, dates=[day(900)]).select("scrape_date"))) == {(day(900),)}
+
+
+def test_the_choice_of_runs_reaches_the_scan(spark, awkward_dir, capsys):
+    inspection.selector_matches(spark, awkward_dir, ["corvelle"], [day(1)]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(retailer,corvelle)" in plan and f"EqualTo(scrape_date,{day(1)})" in plan

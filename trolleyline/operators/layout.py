@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
 from trolleyline.functions.markup import Page
-from trolleyline.functions.selectors import selector_accepts
 from trolleyline.functions.text import collapse
 from trolleyline.operators.elements import PageColumn, read_pages
 from trolleyline.sources.specs import RetailerSpec, Specs
@@ -63,21 +62,19 @@ def layout_changes(pages: DataFrame, threshold: float = DRIFT_THRESHOLD) -> Data
     )
 
 
-def tile_coverage(elements: DataFrame, specs: Specs) -> DataFrame:
+def tile_coverage(pages: DataFrame, specs: Specs) -> DataFrame:
     """For each run and field selector, the share of tiles in which it finds its field.
 
-    `elements` is an element table with each page's retailer and scrape_date. A share that falls from
-    one day to the next names the selector that a redesign broke.
+    `pages` come with the `fields` that their records are made of. A share that falls from one day to the
+    next names the selector that a redesign broke.
     """
-    roles = ", ".join(f"'{role}', spec.{role}_sel" for role in ("name", "price", "weight"))
-    accepted = selector_accepts(*exprs("wanted", "tag", "class_attr"))
-    has_value = F.expr("wanted.attr_name IS NULL OR map_contains_key(attrs, lower(wanted.attr_name))")
+    lists = ", ".join(f"'{role}', fields.{role}" for role in ("name", "price", "weight"))
     return (
-        specs.attach(elements.where("scope_id IS NOT NULL AND class_attr IS NOT NULL"))
-        .selectExpr("* EXCEPT (spec)", f"stack(3, {roles}) AS (selector, wanted)")
-        .where("wanted IS NOT NULL")
-        .groupBy("retailer", "scrape_date", "selector", "page_id", "scope_id")
-        .agg(F.bool_or(F.expr("node_id > scope_id") & accepted & has_value).alias("found"))
+        specs.attach(pages)
+        .where("spec.assembly = 'tile'")
+        .selectExpr("retailer", "scrape_date", f"stack(3, {lists}) AS (selector, found)")
+        .where("array_size(found) > 0")
         .groupBy("retailer", "scrape_date", "selector")
-        .agg(*exprs("count(*) AS tiles", "count_if(found) AS tiles_with_field", "avg(int(found)) AS coverage"))
+        .agg(*exprs("sum(size(found)) AS tiles", "sum(size(array_compact(found))) AS tiles_with_field"))
+        .selectExpr("*", "tiles_with_field / tiles AS coverage")
     )

@@ -1,16 +1,18 @@
-"""Jobs that account for a run's pages: what was asked for, what landed, and what is used."""
+"""Jobs that account for a run's pages: what was asked for, what landed, and what is used.
+
+Here and in the other page jobs, `retailers` and `dates` narrow a job to some runs. By default it reads all.
+"""
 
 import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trolleyline.functions.urls import url_category
 from trolleyline.operators.elements import PageColumn
 from trolleyline.operators.intake import CRAWL, Intake, with_address
 from trolleyline.sources.specs import read_specs
-from trolleyline.sources.tables import SCHEMAS, read_table, small_table, spread
+from trolleyline.sources.tables import SCHEMAS, of_runs, read_table, small_table, spread
 
 
 def read_intake(
@@ -33,10 +35,7 @@ def read_intake(
         rows = [(spec.retailer, category) for spec in specs for category in categories]
         requested = small_table(spark, rows, SCHEMAS["requested_categories"])
         pages = pages.where(url_category("url").isin(*categories))
-    if retailers is not None:
-        pages, requested = (table.where(F.col("retailer").isin(*retailers)) for table in (pages, requested))
-    if dates is not None:
-        pages = pages.where(F.col("scrape_date").isin(*dates))
+    pages, requested = of_runs(pages, retailers, dates), of_runs(requested, retailers)
     return Intake.of(spread(pages), specs, requested, *columns, first_pages_only=first_pages_only)
 
 
@@ -45,22 +44,42 @@ def page_url_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_address(read_table(spark, data_dir, "listing_pages")).select("page_id", "category", "page_no")
 
 
-def declared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_counts(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """How many pages or products each crawl's first page says there are; 1 where it does not say."""
-    crawls = read_intake(spark, data_dir, first_pages_only=True).crawls()
+    crawls = read_intake(spark, data_dir, retailers=retailers, dates=dates, first_pages_only=True).crawls()
     return crawls.select(*CRAWL, "first_page_id", "declared_count", "defaulted", "last_page")
 
 
-def page_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_intake(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """Every landed fetch as used, or with the reason why a run leaves it out."""
-    return read_intake(spark, data_dir, first_pages_only=True).statuses()
+    return read_intake(spark, data_dir, retailers=retailers, dates=dates, first_pages_only=True).statuses()
 
 
-def crawl_url_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_url_plan(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """The address of every page that each run should fetch."""
-    return read_intake(spark, data_dir, first_pages_only=True).planned_pages()
+    return read_intake(spark, data_dir, retailers=retailers, dates=dates, first_pages_only=True).planned_pages()
 
 
-def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_pages(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """The planned pages that failed or were never fetched, as a list to fetch again."""
-    return read_intake(spark, data_dir, first_pages_only=True).missing_pages()
+    return read_intake(spark, data_dir, retailers=retailers, dates=dates, first_pages_only=True).missing_pages()

@@ -1,5 +1,6 @@
 """Jobs that hand records over as dated files, and that take such files in."""
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -23,7 +24,7 @@ from trolleyline.sources.exports import (
 )
 from trolleyline.sources.files import folder_of
 from trolleyline.sources.lake import RUN_PARTITIONS, store
-from trolleyline.sources.tables import read_table, small_table, spread
+from trolleyline.sources.tables import of_runs, read_table, small_table, spread
 from trolleyline.workspace import concurrently, materialize
 
 
@@ -33,10 +34,16 @@ def dated_snapshot_export(
     target: str | None = None,
     folder: str = "/{retailer}/raw/",
     formats: Sequence[str] = ("csv", "PARQUET"),
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
-    """Save each retailer's last run of each day under a dated key in each format, and count what is read back."""
+    """Save each retailer's last run of each day under a dated key in each format, and count what is read back.
+
+    With `retailers` or `dates`, only those runs are read and no other key is touched.
+    """
     formats = list(dict.fromkeys(map(known_format, formats)))
-    target, records = output_folder(spark, target), read_table(spark, data_dir, "raw_products")
+    target = output_folder(spark, target)
+    records = of_runs(read_table(spark, data_dir, "raw_products"), retailers, dates)
     days = [tuple(day) for day in records.select(*RUN_PARTITIONS).distinct().collect()]
     snapshots = of_newest_runs(records)
     exports = (partial(_export_days, snapshots, days, target, folder, file_format) for file_format in formats)

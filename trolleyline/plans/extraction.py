@@ -16,6 +16,7 @@ from trolleyline.plans.crawls import read_intake
 from trolleyline.plans.outputs import output_folder, report
 from trolleyline.sources.exports import dated_key, save_snapshots, write_export
 from trolleyline.sources.lake import RUN_PARTITIONS, store
+from trolleyline.sources.tables import of_runs
 from trolleyline.workspace import concurrently, materialize
 
 RECORD = ["page_id", "record_no", *CRAWL, *RAW_FIELDS]
@@ -65,9 +66,10 @@ def tile_pages_to_csv(
     target: str | None = None,
     retailer: str = "brackmoor",
     categories: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Take name and price from every tile of a paged shop, write products.csv, and report the counts."""
-    intake = read_intake(spark, data_dir, FIELDS, retailers=[retailer], categories=categories)
+    intake = read_intake(spark, data_dir, FIELDS, retailers=[retailer], categories=categories, dates=dates)
     records = _export_all_categories(intake, ["product_name", "price"], output_folder(spark, target))
     return records.drop("retailer", "weight")
 
@@ -78,21 +80,38 @@ def long_pages_to_csv(
     target: str | None = None,
     retailer: str = "corvelle",
     categories: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Take every tile from pages that show a whole category, and write products.csv and its completeness."""
     target = output_folder(spark, target)
-    intake = read_intake(spark, data_dir, FIELDS, retailers=[retailer], categories=categories)
+    intake = read_intake(spark, data_dir, FIELDS, retailers=[retailer], categories=categories, dates=dates)
     records = _export_all_categories(intake, RAW_FIELDS, target)
-    store(completeness(intake, records), f"{target}/completeness")
+    store(completeness(intake, records), f"{target}/completeness", RUN_PARTITIONS, covering=intake.fetches)
     return records.drop("retailer")
 
 
+def _facet_pages(
+    spark: SparkSession,
+    data_dir: str,
+    retailer: str,
+    panel: FacetPanel,
+    categories: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    narrowing = {"retailers": [retailer], "categories": categories, "dates": dates}
+    return read_intake(spark, data_dir, panel.column(), **narrowing, first_pages_only=True).used_pages()
+
+
 def facet_counts(
-    spark: SparkSession, data_dir: str, retailer: str = "ashvane", panel: FacetPanel = FacetPanel()
+    spark: SparkSession,
+    data_dir: str,
+    retailer: str = "ashvane",
+    panel: FacetPanel = FacetPanel(),
+    categories: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """How many products the shop's filter panels list per brand and sub-category, by category and day."""
-    intake = read_intake(spark, data_dir, panel.column(), retailers=[retailer], first_pages_only=True)
-    return facet_rows(intake.used_pages())
+    return facet_rows(_facet_pages(spark, data_dir, retailer, panel, categories, dates))
 
 
 def facet_dictionary_build(
@@ -101,14 +120,15 @@ def facet_dictionary_build(
     target: str | None = None,
     retailer: str = "ashvane",
     panel: FacetPanel = FacetPanel(),
+    categories: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Collect a shop's brands and sub-categories from its filter panels.
 
     Writes `brands` and `sub_categories`, and lists pages without a brand heading in `pages_without_marker`.
     """
     target = output_folder(spark, target)
-    intake = read_intake(spark, data_dir, panel.column(), retailers=[retailer], first_pages_only=True)
-    pages = materialize(intake.used_pages())
+    pages = materialize(_facet_pages(spark, data_dir, retailer, panel, categories, dates))
     labels = materialize(facet_dictionary(pages, panel))
     concurrently(
         spark,
@@ -129,12 +149,14 @@ def pages_to_clean_products(
 ) -> DataFrame:
     """Extract and clean one shop's records, removing the brands that its own filter panels list.
 
-    Writes that dictionary to `brands`, and `clean_products` by date; a rerun replaces its dates.
+    Writes that dictionary to `brands`, and `clean_products` by date; a rerun replaces its dates. The
+    dictionary always comes from all dates, so a date is cleaned alike whichever others run with it.
     """
     target = output_folder(spark, target)
     intake = read_intake(spark, data_dir, FIELDS, panel.column(), retailers=[retailer], dates=dates)
     pages = materialize(intake.used_pages())
-    brands = facet_dictionary(pages, panel).where("kind = 'brand'").selectExpr("label AS brand")
+    facet_pages = pages if dates is None else _facet_pages(spark, data_dir, retailer, panel)
+    brands = facet_dictionary(facet_pages, panel).where("kind = 'brand'").selectExpr("label AS brand")
     dictionary = BrandDictionary(store(brands, f"{target}/brands").read())
     clean = clean_records(records_of(intake, pages).drop("retailer"), dictionary)
     return store(clean, f"{target}/clean_products", ["scrape_date"], covering=intake.fetches).read()
@@ -162,21 +184,28 @@ def all_retailers_to_lake(
     return lake.read()
 
 
-def category_error_policy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def category_error_policy(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """Publish each run unless a category could not be opened and its retailer's rule is to fail then.
 
     Writes the published runs to `products` and the categories that could not be opened to `broken_categories`.
     """
     target, run = output_folder(spark, target), list(RUN_PARTITIONS)
-    intake = read_intake(spark, data_dir, FIELDS)
+    intake = read_intake(spark, data_dir, FIELDS, retailers=retailers, dates=dates)
+    broken = intake.crawls().where("broken").select(*CRAWL)
     records, statuses, _ = concurrently(
         spark,
         lambda: materialize(records_of(intake)),
         lambda: materialize(run_statuses(intake)),
-        lambda: store(intake.crawls().where("broken").select(*CRAWL), f"{target}/broken_categories"),
+        lambda: store(broken, f"{target}/broken_categories", run, covering=intake.fetches),
     )
     sound = records.join(broadcast_if_small(statuses.where("status = 'failed'").select(run)), run, "anti")
-    published = store(sound, f"{target}/products", run, covering=statuses).read()
+    published = of_runs(store(sound, f"{target}/products", run, covering=statuses).read(), retailers, dates)
     return (
         statuses.join(records.groupBy(*run).count().toDF(*run, "extracted"), run, "left")
         .join(published.groupBy(*run).count().toDF(*run, "published"), run, "left")

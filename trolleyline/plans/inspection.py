@@ -1,43 +1,79 @@
 """Jobs that look at the pages themselves: their elements, their selectors, and what is wrong with them."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trolleyline.operators.elements import element_table, headings_and_links, try_selectors
 from trolleyline.operators.induction import propose_selectors
 from trolleyline.operators.layout import DRIFT_THRESHOLD, layout_changes, tile_coverage
-from trolleyline.operators.page_quality import IS_WHOLE, completeness, misaligned_pages, problem_pages, repeated_pages
+from trolleyline.operators.page_quality import (
+    IS_WHOLE,
+    completeness,
+    misaligned_pages,
+    problem_pages,
+    repeated_pages,
+    with_html,
+)
 from trolleyline.operators.records import FIELDS, assemble_records
 from trolleyline.plans.crawls import read_intake
 from trolleyline.plans.extraction import records_of
 from trolleyline.plans.outputs import output_folder
-from trolleyline.sources.lake import store
+from trolleyline.sources.lake import RUN_PARTITIONS, store
 from trolleyline.sources.specs import read_specs
-from trolleyline.sources.tables import read_table, spread
+from trolleyline.sources.tables import of_runs, read_table, spread
 
 
-def _landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "listing_pages").where("html IS NOT NULL"))
+def _landed_pages(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    return spread(of_runs(read_table(spark, data_dir, "listing_pages"), retailers, dates).where("html IS NOT NULL"))
 
 
-def html_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_elements(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """Every element of every landed page as a row, so that selectors can be tried without parsing again."""
-    return element_table(_landed_pages(spark, data_dir), read_specs(spark, data_dir)).drop("retailer", "scrape_date")
+    elements = element_table(_landed_pages(spark, data_dir, retailers, dates), read_specs(spark, data_dir))
+    return elements.drop("retailer", "scrape_date")
 
 
-def selector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def selector_matches(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """How often each of a retailer's selectors matches on each of its pages, with the first and last value."""
-    return try_selectors(_landed_pages(spark, data_dir), read_specs(spark, data_dir))
+    return try_selectors(_landed_pages(spark, data_dir, retailers, dates), read_specs(spark, data_dir))
 
 
-def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def selector_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """The share of each run's tiles in which each field selector finds its field."""
-    specs = read_specs(spark, data_dir)
-    return tile_coverage(element_table(_landed_pages(spark, data_dir), specs), specs)
+    intake = read_intake(spark, data_dir, FIELDS, retailers=retailers, dates=dates)
+    return tile_coverage(intake.used_pages(), intake.specs)
 
 
-def selector_induction(spark: SparkSession, data_dir: str) -> DataFrame:
+def selector_induction(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """Propose tile, name, price and weight selectors for each retailer and day, and compare them with its spec."""
-    return propose_selectors(_landed_pages(spark, data_dir), read_specs(spark, data_dir))
+    return propose_selectors(_landed_pages(spark, data_dir, retailers, dates), read_specs(spark, data_dir))
 
 
 def site_headings_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,28 +86,50 @@ def layout_drift(spark: SparkSession, data_dir: str, threshold: float = DRIFT_TH
     return layout_changes(_landed_pages(spark, data_dir), threshold)
 
 
-def category_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_completeness(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """The products found in each one-page category against the total that its page declares."""
-    unpaged = [spec.retailer for spec in read_specs(spark, data_dir) if not spec.paged]
-    intake = read_intake(spark, data_dir, FIELDS, retailers=unpaged)
+    unpaged = [spec.retailer for spec in read_specs(spark, data_dir, retailers) if not spec.paged]
+    intake = read_intake(spark, data_dir, FIELDS, retailers=unpaged, dates=dates)
     return completeness(intake, records_of(intake))
 
 
-def page_errors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def page_errors(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """Write used pages that failed extraction, held no products or came cut off to `quarantine`, with their HTML."""
-    intake = read_intake(spark, data_dir, FIELDS, IS_WHOLE)
-    html = read_table(spark, data_dir, "listing_pages").select("page_id", "html")
-    quarantined = problem_pages(intake.used_pages(), intake.specs).join(html, "page_id")
-    return store(quarantined, f"{output_folder(spark, target)}/quarantine").read().drop("html")
-
-
-def zip_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    intake = read_intake(spark, data_dir, FIELDS, IS_WHOLE, retailers=retailers, dates=dates)
+    fetches = of_runs(read_table(spark, data_dir, "listing_pages"), retailers, dates)
+    pages = with_html(problem_pages(intake.used_pages(), intake.specs), fetches)
+    quarantine = store(pages, f"{output_folder(spark, target)}/quarantine", RUN_PARTITIONS, covering=intake.fetches)
+    return of_runs(quarantine.read(), retailers, dates).drop("html")
+
+
+def zip_misalignment(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """Pages on which pairing by position loses records or gives products another's price or weight."""
-    positional = [spec.retailer for spec in read_specs(spark, data_dir) if spec.assembly == "zip"]
-    return misaligned_pages(read_intake(spark, data_dir, FIELDS, retailers=positional).used_pages())
+    positional = [spec.retailer for spec in read_specs(spark, data_dir, retailers) if spec.assembly == "zip"]
+    return misaligned_pages(read_intake(spark, data_dir, FIELDS, retailers=positional, dates=dates).used_pages())
 
 
-def repeated_page_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_page_content(
+    spark: SparkSession,
+    data_dir: str,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """Pages on which a shop served an earlier page's products again."""
-    intake = read_intake(spark, data_dir, FIELDS)
+    intake = read_intake(spark, data_dir, FIELDS, retailers=retailers, dates=dates)
     return repeated_pages(assemble_records(intake.used_pages(), intake.specs))

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from trolleyline.functions.markup import Selector
 from trolleyline.sources.tables import SCHEMAS, read_table
 
-# Specs are settings that travel with every task. More retailers than this are run in groups.
-MAX_SPECS = 1_000
-
 _SPEC_CHOICES = {
     "assembly": ("zip", "tile"),
     "count_rule": ("first_digits", "last_whole"),
@@ -76,8 +73,6 @@ class Specs:
         faults = [f"{spec.retailer}: {fault}" for spec in specs for fault in spec.faults()]
         if len(self.by_retailer) < len(specs):
             faults.append("a retailer has more than one spec")
-        if len(specs) > MAX_SPECS:
-            faults.append(f"a run takes at most {MAX_SPECS} retailers; name them in groups with `retailers`")
         if faults:
             raise ValueError("Invalid retailer specs: " + "; ".join(faults))
 
@@ -86,8 +81,8 @@ class Specs:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Specs":
-        """The specs in a table of the `retailer_specs` schema."""
-        rows = (row.asDict(recursive=True) for row in table.take(MAX_SPECS + 1))
+        """The specs in a table of the `retailer_specs` schema. They are hand-kept settings, not data."""
+        rows = (row.asDict(recursive=True) for row in table.collect())
         return cls(
             RetailerSpec(**{name: Selector(**cell) if isinstance(cell, dict) else cell for name, cell in row.items()})
             for row in rows
