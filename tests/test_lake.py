@@ -5,7 +5,18 @@ from unittest import mock
 import pytest
 
 from tests.brute_force import BruteForce
-from tests.support import Stop, assert_same_rows, data_files, day, frame, instant, run_sql, stopping_at, tuples
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    data_files,
+    day,
+    frame,
+    instant,
+    run_sql,
+    stopping_at,
+    table_rows,
+    tuples,
+)
 from trolleyline.operators.catalog import upsert_catalog
 from trolleyline.plans import history, lake, statements
 from trolleyline.plans.daily_run import daily_run_to_alerts
@@ -59,6 +70,23 @@ def test_merging_again_with_other_increments_leaves_no_trace(spark, awkward_dir,
     assert_same_rows(merge(everything, target), run_sql(awkward_dir, statements.statement(name)))
 
 
+def test_increments_may_be_cut_inside_an_instant_stop_halfway_and_come_again(spark, target):
+    first, second = (frame(spark, "price_history", [(n, "a", n, day(0), 1.0, instant())]) for n in (1, 2))
+    lake.merge_sightings(first, target)
+    with stopping_at("/daily_prices"):
+        lake.merge_sightings(second, target)
+    for increment in (second, first):
+        assert_same_rows(lake.merge_sightings(increment, target).select("product_id", "sightings"), [(1, 1), (2, 1)])
+
+
+def test_a_quarter_is_emptied_even_if_its_merge_stopped(spark, target):
+    lake.merge_price_periods(sightings(spark, (0, 1.0), (100, 2.0), (200, 1.0)), target)
+    with stopping_at("/price_periods"):
+        lake.merge_price_periods(sightings(spark, (100, 1.0)), target)
+    lake.merge_price_periods(sightings(spark, (400, 1.0)), target)
+    assert tuples(spark.read.parquet(f"{target}/price_periods").select("priced_days")) == [(4,)]
+
+
 def test_late_prices_join_and_split_periods(spark, target):
     def merge(*days_and_prices):
         return lake.merge_price_periods(
@@ -67,6 +95,7 @@ def test_late_prices_join_and_split_periods(spark, target):
 
     assert merge((0, 1.0), (100, 2.0), (200, 1.0)).count() == 3
     assert tuples(merge((100, 1.0))) == [(day(0), None, 3)]
+    assert tuples(spark.read.parquet(f"{target}/price_periods").select("product_id", "priced_days")) == [(1, 3)]
     assert_same_rows(merge((50, 3.0)), [(day(0), day(50), 1), (day(50), day(100), 1), (day(100), None, 2)])
     closed = {path for path in data_files(f"{target}/price_periods") if "=2024" in str(path)}
     assert merge((400, 5.0)).count() == 4
@@ -78,7 +107,7 @@ def test_a_merge_that_stopped_while_replacing_is_finished_by_the_next(spark, tar
     table.replace(frame(spark, "total bigint, part string", [(1, "a"), (1, "b")]))
     replace = LakeTable.replace
 
-    def replace_half(self, rows):
+    def replace_half(self, rows, covering=None):
         if self is not table:
             return replace(self, rows)
         replace(self, rows.where("part = 'a'"))
@@ -125,7 +154,19 @@ def test_catalog_upsert_gives_lasting_ids(spark, tables, target):
     assert len({row[0] for row in again}) == 6
 
 
-@pytest.mark.parametrize("taken", [[], [5, -5], [2**63 - 1, 0]])
+def test_rows_added_to_the_catalog_between_runs_keep_their_own_ids(spark, tables, target):
+    catalog = [(number, "a", "tea", f"Tea {number}", None, None) for number in range(5000)]
+    records = [record(number, name=f"New {number}") for number in range(50)]
+
+    def names_after_a_run(listed):
+        merged = lake.catalog_upsert(spark, tables(product_catalog=listed, raw_products=records), target)
+        return tuples(merged.select("product_id", "product_name"))
+
+    first = names_after_a_run(catalog[:1])
+    assert_same_rows(names_after_a_run(catalog), first + [(row[0], row[3]) for row in catalog[1:]])
+
+
+@pytest.mark.parametrize("taken", [[], [5, -5], [2**63 - 1, 0], [-(2**63), 0]])
 def test_new_ids_are_unique_and_unused(spark, taken):
     catalog = frame(spark, "product_catalog", [(number, "a", "tea", None, None, None) for number in taken])
     records = frame(spark, "raw_products", [record(number, name=f"Tea {number}") for number in range(9000)])
@@ -151,6 +192,13 @@ def test_daily_runs_with_a_stop_give_the_same_alerts_as_one_run(spark, awkward_d
     )
 
 
+def test_late_retailers_and_retries_give_the_alerts_of_one_run(spark, awkward_dir, tables, target):
+    inputs = table_rows(awkward_dir)
+    early = [page for page in inputs["listing_pages"] if page[1] != "corvelle" and (page[2] > day(900) or page[0] % 2)]
+    daily_run_to_alerts(spark, tables(**inputs | {"listing_pages": early}), target)
+    assert_same_rows(daily_run_to_alerts(spark, awkward_dir, target), BruteForce(awkward_dir).daily_run_to_alerts())
+
+
 def test_notifications_enter_the_outbox_once(spark, tables, target):
     prices = [(on, "a", 1, day(on), price, instant(on)) for on, price in enumerate([1.0, 2.0, 1.0])]
     watches = [(watch_id, 5, 1, None, day(0), None) for watch_id in (1, 2)]

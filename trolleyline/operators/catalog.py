@@ -10,6 +10,10 @@ from trolleyline.workspace import materialize
 
 # New products are numbered in this many interleaved sequences, so that no task numbers them all.
 ID_SEQUENCES = 4_096
+# Their ids go down from here, far from those that a hand-kept catalog grows into.
+FIRST_NEW_ID = -(10**12)
+
+_SEEN_IN = "max_by(category, struct(scrape_date, run_at, record_id)) AS seen_in"
 
 
 def with_department(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -28,14 +32,21 @@ def nameless_records(records: DataFrame) -> DataFrame:
     return records.where(is_missing(collapse("product_name")))
 
 
+def refreshed_catalog(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every row of `catalog`, in the category that `stored` has for the same product, and the other stored rows."""
+    moves = with_identity(stored).selectExpr("product_id", "identity", "category AS stored_category")
+    listed = with_identity(catalog).join(moves, ["product_id", "identity"], "left")
+    listed = listed.withColumn("category", F.coalesce("stored_category", "category")).select(catalog.columns)
+    return listed.union(stored.join(catalog, "product_id", "anti").select(catalog.columns))
+
+
 def upsert_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
     """The catalog with unseen products added and moved ones in their newest category, each with its `outcome`.
 
-    New ids go on from the greatest one, or down from the smallest if there is more room there. They
-    depend only on the inputs, so a retried task gives the same ones.
+    New ids go down from FIRST_NEW_ID or the smallest id below it, or up from the greatest if there is no room
+    there. They depend only on the inputs, so a retried task gives the same ones.
     """
-    seen_in = F.expr("max_by(category, struct(scrape_date, run_at, record_id)) AS seen_in")
-    newest = materialize(with_identity(records).groupBy("identity").agg(seen_in))
+    newest = materialize(with_identity(records).groupBy("identity").agg(F.expr(_SEEN_IN)))
     newest = newest.where(~is_missing("identity.product_name"))
     catalog = with_identity(catalog)
     kept = catalog.join(newest, "identity", "left").selectExpr(
@@ -49,10 +60,10 @@ def upsert_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
         "if(seen_in != category, 'updated', 'unchanged') AS outcome",
     )
     low, high = catalog.selectExpr("coalesce(min(product_id), 0)", "coalesce(max(product_id), 0)").first()
-    start, step = (high, 1) if high < max(2**62, -low) else (low, -1)
+    start, step = (min(low, FIRST_NEW_ID), -1) if -low < max(2**62, high) else (max(high, -FIRST_NEW_ID), 1)
     place = f"(row_number() OVER (PARTITION BY sequence ORDER BY identity) - 1L) * {ID_SEQUENCES} + sequence + 1"
     added = (
-        newest.join(catalog.select("identity").distinct(), "identity", "anti")
+        _unlisted(newest, catalog)
         .selectExpr("*", f"pmod(xxhash64(identity), {ID_SEQUENCES}) AS sequence")
         .selectExpr(f"{start}L + {step} * ({place}) AS product_id", "identity", "seen_in")
         .selectExpr("product_id", "identity.*", "seen_in AS category", "'inserted' AS outcome")
@@ -60,6 +71,18 @@ def upsert_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
     return kept.unionByName(added, allowMissingColumns=True)
 
 
+def new_listings(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The products in `records` that the catalog lacks, with their newest category and median `seen_price`."""
+    seen = with_identity(with_pack_price(records)).groupBy("identity")
+    seen = materialize(seen.agg(F.expr(_SEEN_IN), F.expr("median(pounds) FILTER (WHERE pounds > 0) AS seen_price")))
+    return _unlisted(seen, with_identity(catalog)).selectExpr("identity.*", "seen_in AS category", "seen_price")
+
+
+def _unlisted(seen: DataFrame, catalog: DataFrame) -> DataFrame:
+    named = seen.where(~is_missing("identity.product_name"))
+    return named.join(catalog.select("identity").distinct(), "identity", "anti")
+
+
 def match_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each record's price in `pounds` and its `product_id`, or the `reason` why it gives no sighting."""
     named = with_identity(catalog.where("product_name IS NOT NULL"))

@@ -7,42 +7,17 @@ from trolleyline.functions import exprs
 from trolleyline.functions.dates import utc_date
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.history import BY_DATE, PRODUCT, PRODUCT_DAY, daily_prices, with_previous_price
-from trolleyline.operators.joins import join_totals
 
 
-def update_daily_table(days: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The daily rows after more sightings; both come with their `month`.
-
-    Each row remembers when its last sighting landed. Increments come in that order, so what landed no
-    later than the last sighting of its retailer and month has been counted, and is passed over.
-    """
-    counted = days.groupBy("retailer", "month").agg(F.expr("max(landed_at) AS counted_until"))
-    fresh = (
-        join_totals(sightings.distinct(), counted, ["retailer", "month"], "left")
-        .where("counted_until IS NULL OR landed_at > counted_until")
-        .withColumn("landed_date", utc_date("landed_at"))
-        .selectExpr(
-            *PRODUCT_DAY,
-            f"if({IS_PRICED}, price, NULL) AS price",
-            f"if({IS_PRICED}, price, NULL) AS high_price",
-            "1L AS sightings",
-            "bigint(landed_date > scrape_date) AS late_sightings",
-            "landed_at",
-            "month",
-        )
-    )
-    return (
-        days.unionByName(fresh)
-        .groupBy(*PRODUCT_DAY, "month")
-        .agg(
-            *exprs(
-                "min(price) AS price",
-                "max(high_price) AS high_price",
-                "sum(sightings) AS sightings",
-                "sum(late_sightings) AS late_sightings",
-                "max(landed_at) AS landed_at",
-            )
-        )
+def daily_table(sightings: DataFrame) -> DataFrame:
+    """One row per product and day from distinct sightings; both come with their `month`."""
+    return sightings.groupBy(*PRODUCT_DAY, "month").agg(
+        *exprs(
+            f"min(price) FILTER (WHERE {IS_PRICED}) AS price",
+            f"max(price) FILTER (WHERE {IS_PRICED}) AS high_price",
+            "count(*) AS sightings",
+        ),
+        F.count_if(utc_date("landed_at") > F.col("scrape_date")).alias("late_sightings"),
     )
 
 

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from trolleyline.operators.alerts import ALERT_THRESHOLD, alerts_on_new_prices
 from trolleyline.operators.catalog import match_records
 from trolleyline.operators.history import PRODUCT_DAY
+from trolleyline.operators.intake import Intake
 from trolleyline.operators.records import FIELDS
-from trolleyline.plans.crawls import read_intake
 from trolleyline.plans.extraction import records_of
 from trolleyline.plans.outputs import output_folder
-from trolleyline.sources.lake import LakeTable, store
-from trolleyline.sources.tables import read_table
+from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable, store
+from trolleyline.sources.specs import read_specs
+from trolleyline.sources.tables import of_days, of_runs, read_table, spread
 from trolleyline.workspace import concurrently, materialize
 
 PRICE_COLUMNS = "retailer string, product_id bigint, scrape_date date, price double"
 ALERT_COLUMNS = f"{PRICE_COLUMNS}, previous_date date, previous_price double"
-BY_DAY = ["scrape_date"]
+FINISHED_COLUMNS = "retailer string, scrape_date date, fetches bigint, fetch_digest bigint"
 
 
 def daily_run_to_alerts(
@@ -28,34 +29,40 @@ def daily_run_to_alerts(
     until: dt.date | None = None,
     threshold: float = ALERT_THRESHOLD,
 ) -> DataFrame:
-    """Run all dates that are not done yet, up to `until`, and return the outbox of price alerts.
+    """Run every retailer and date with pages that are not done yet, up to `until`, and return the outbox of alerts.
 
     Records that are priced and in the catalog add to `daily_prices`, which carries on the price history;
-    the others go to `set_aside`. Each output is replaced date by date, and a date enters `finished_dates`
-    last, so a run that stopped anywhere is simply started again.
+    the others go to `set_aside`. A date that gets late pages is run again, and the retailer's later alerts are
+    renewed from the stored prices. Each output is replaced run by run, and `finished_runs` notes the fetches of
+    a run last, so a job that stopped anywhere is simply started again.
     """
-    target = output_folder(spark, target)
-    stored_prices = LakeTable.declare(spark, f"{target}/daily_prices", PRICE_COLUMNS, BY_DAY)
-    outbox = LakeTable.declare(spark, f"{target}/outbox", ALERT_COLUMNS, BY_DAY)
-    finished = LakeTable.declare(spark, f"{target}/finished_dates", "scrape_date date")
-
-    unfinished = read_table(spark, data_dir, "listing_pages").select(BY_DAY).distinct().subtract(finished.read())
-    dates = [day for (day,) in unfinished.collect() if until is None or day <= until]
-    if not dates:
+    target, pages = output_folder(spark, target), read_table(spark, data_dir, "listing_pages")
+    stored_prices = LakeTable.declare(spark, f"{target}/daily_prices", PRICE_COLUMNS, RUN_PARTITIONS)
+    outbox = LakeTable.declare(spark, f"{target}/outbox", ALERT_COLUMNS, RUN_PARTITIONS)
+    finished = LakeTable.declare(spark, f"{target}/finished_runs", FINISHED_COLUMNS)
+
+    landed = pages.where(F.col("scrape_date") <= (until or dt.date.max)).groupBy(*RUN_PARTITIONS)
+    landed = landed.agg(F.expr("count(*) AS fetches"), F.expr("bit_xor(xxhash64(page_id)) AS fetch_digest"))
+    due = materialize(landed.subtract(finished.read()))
+    days = [tuple(day) for day in due.select(*RUN_PARTITIONS).collect()]
+    if not days:
         return outbox.read()
 
-    intake = read_intake(spark, data_dir, FIELDS, dates=dates)
-    records = materialize(match_records(records_of(intake), read_table(spark, data_dir, "product_catalog")))
-    prices = materialize(records.where("reason IS NULL").groupBy(*PRODUCT_DAY).agg(F.expr("min(pounds) AS price")))
-    of_other_runs = stored_prices.read().where(~F.col("scrape_date").isin(dates))
-    known = read_table(spark, data_dir, "price_history").select(*prices.columns).union(of_other_runs)
-    alerts = alerts_on_new_prices(prices, known, min(dates), threshold)
-    days = intake.fetches.select(BY_DAY).distinct()
+    requested, catalog = (read_table(spark, data_dir, name) for name in ("requested_categories", "product_catalog"))
+    intake = Intake.of(spread(of_days(pages, days)), read_specs(spark, data_dir), requested, FIELDS)
+    records = materialize(match_records(records_of(intake), catalog))
+    prices = records.where("reason IS NULL").groupBy(*PRODUCT_DAY).agg(F.expr("min(pounds) AS price"))
     concurrently(
         spark,
-        lambda: store(records.where("reason IS NOT NULL"), f"{target}/set_aside", BY_DAY, covering=days),
-        lambda: stored_prices.replace(prices, covering=days),
-        lambda: outbox.replace(alerts, covering=days),
+        lambda: store(records.where("reason IS NOT NULL"), f"{target}/set_aside", RUN_PARTITIONS, covering=due),
+        lambda: stored_prices.replace(prices, covering=due),
     )
-    finished.append_new(days, BY_DAY)
+
+    retailers, since = sorted({retailer for retailer, _ in days}), min(day for _, day in days)
+    scraped = of_runs(stored_prices.read(), retailers)
+    known = of_runs(read_table(spark, data_dir, "price_history"), retailers).select(*scraped.columns).union(scraped)
+    renewed = scraped.where(F.col("scrape_date") >= since)
+    runs = renewed.select(*RUN_PARTITIONS).union(due.select(*RUN_PARTITIONS))
+    outbox.replace(materialize(alerts_on_new_prices(renewed, known, since, threshold)), covering=runs)
+    finished.append(due)
     return outbox.read()

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trolleyline.functions.prices import IS_PRICED
-from trolleyline.operators.catalog import nameless_records, upsert_catalog
+from trolleyline.operators.catalog import nameless_records, refreshed_catalog, upsert_catalog
 from trolleyline.operators.cleaning import RUN, clean_records
-from trolleyline.operators.increments import update_daily_table, update_price_periods
+from trolleyline.operators.increments import daily_table, update_price_periods
 from trolleyline.operators.joins import broadcast_if_small
 from trolleyline.operators.runs import newest_runs, of_newest_runs
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable, store
-from trolleyline.sources.tables import read_table, spread
+from trolleyline.sources.tables import SCHEMAS, read_table, spread
 from trolleyline.streaming.backfill import INCREMENTS, in_increments
 from trolleyline.workspace import concurrently, materialize
 
@@ -57,18 +57,21 @@ def lake_sql_report(spark: SparkSession, data_dir: str, target: str | None = Non
 def merge_sightings(increment: DataFrame, target: str) -> DataFrame:
     """Merge sightings into the months of `daily_prices` that they belong to, and return the table.
 
-    Increments must come in the order of `landed_at`. They may overlap or come again.
+    Each sighting_id enters `counted` once, and the months that the increment touches are summed up from there.
+    So increments may be cut anywhere and come in any order, and one that stopped halfway is simply merged again.
     """
+    spark, by_month = increment.sparkSession, ["retailer", "month"]
+    counted = LakeTable.declare(spark, f"{target}/counted", f"{SCHEMAS['price_history']}, month date", by_month)
     table = LakeTable.declare(
-        increment.sparkSession,
+        spark,
         f"{target}/daily_prices",
         "retailer string, product_id bigint, scrape_date date, price double, high_price double, sightings bigint, "
-        "late_sightings bigint, landed_at timestamp, month date",
-        ["retailer", "month"],
+        "late_sightings bigint, month date",
+        by_month,
     )
     increment = increment.selectExpr("*", "trunc(scrape_date, 'month') AS month")
-    table.merge(lambda stored: update_daily_table(stored.read_partitions_of(increment), increment))
-    return table.read().drop("landed_at", "month")
+    counted.append_new(increment.distinct(), ["sighting_id"])
+    return table.replace(daily_table(counted.read_partitions_of(increment))).read().drop("month")
 
 
 def late_sightings_merge(
@@ -97,18 +100,15 @@ def merge_price_periods(increment: DataFrame, target: str) -> DataFrame:
     )
     prices = increment.where(IS_PRICED)
     first_quarter = prices.selectExpr("trunc(min(scrape_date), 'quarter')").first()[0]
+    may_change = F.col("ends_in") >= first_quarter
 
     def merged(table: LakeTable) -> DataFrame:
-        stored = table.read().where(F.col("ends_in") >= first_quarter)
-        periods = update_price_periods(stored.where("product_id IS NOT NULL").drop("ends_in"), prices)
-        ends_in = "trunc(coalesce(valid_to, DATE'9999-12-31'), 'quarter') AS ends_in"
-        # A quarter whose periods were all joined to later ones is still replaced, by a row without a product.
-        quarters = stored.select("ends_in").distinct()
-        return periods.selectExpr("*", ends_in).unionByName(quarters, allowMissingColumns=True)
+        periods = update_price_periods(table.read().where(may_change).drop("ends_in"), prices)
+        return periods.selectExpr("*", "trunc(coalesce(valid_to, DATE'9999-12-31'), 'quarter') AS ends_in")
 
     if first_quarter:
-        table.merge(merged)
-    return table.read().where("product_id IS NOT NULL").drop("days", "ends_in")
+        table.merge(merged, covering=may_change)
+    return table.read().drop("days", "ends_in")
 
 
 def price_periods_merge(
@@ -124,7 +124,7 @@ def price_periods_merge(
 def catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add unseen products to the stored `catalog` and move known ones to their newest category.
 
-    The first run starts from the input catalog and later ones from the stored copy, so ids last.
+    Every run takes in the whole input catalog, and keeps the products and ids that earlier runs added.
     Records without a usable name go to `set_aside`.
     """
     target, records = output_folder(spark, target), read_table(spark, data_dir, "raw_products")
@@ -136,8 +136,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None
     )
 
     def merged(table: LakeTable) -> DataFrame:
-        catalog = table.read() if table.exists() else read_table(spark, data_dir, "product_catalog")
-        return upsert_catalog(catalog, records)
+        return upsert_catalog(refreshed_catalog(table.read(), read_table(spark, data_dir, "product_catalog")), records)
 
     concurrently(spark, lambda: table.merge(merged), lambda: store(nameless_records(records), f"{target}/set_aside"))
     return table.read()
