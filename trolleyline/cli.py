@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from trolleyline import plans
 from trolleyline.session import build_session
+from trolleyline.sources.compaction import compact_lake
 
 # The job parameters that can be set from the command line, and how each is read.
 OPTIONS = {
@@ -27,7 +28,15 @@ OPTIONS = {
     "threshold": {"type": float, "help": "the smallest change that is reported"},
     "places": {"type": int, "help": "the length of each list"},
     "days_ahead": {"type": int, "help": "how far to forecast"},
-    "increments": {"type": int, "help": "in how many parts the history is merged"},
+    "landing": {"help": "folder whose new Parquet files are read in place of the input table"},
+    "increments": {"type": int, "help": "in how many parts the table is taken in"},
+    "hashed_terms": {"type": int, "help": "the width of the vector into which a model hashes its terms"},
+    "model": {"help": "folder of a saved model to apply"},
+    "department_model": {"help": "folder of a saved department model to apply"},
+    "price_model": {"help": "folder of a saved shelf price model to apply"},
+    "origins": {"nargs": "+", "type": dt.date.fromisoformat, "help": "the days from which to forecast"},
+    "target_bytes": {"type": int, "help": "the size that files should have"},
+    "partition_by": {"nargs": "+", "help": "the lake's partition columns, in order"},
     "fail_on_bad_price": {"action": "store_true", "help": "fail instead of quarantining"},
 }
 
@@ -47,14 +56,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job."""
+    """One command per job, and one to compact a lake."""
     parser = argparse.ArgumentParser("trolleyline", description="Grocery price analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((jobs() | {"compact_lake": compact_lake}).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--data", required=True, help="folder of the input tables, or of the lake to compact")
         command.add_argument("--result", help="new folder to write the result to as Parquet; otherwise some is shown")
         for parameter in inspect.signature(job).parameters:
             if parameter in OPTIONS:
