@@ -33,6 +33,12 @@ def _count_text(page: Page, spec: RetailerSpec) -> str | None:
 
 COUNT_TEXT = PageColumn("count_text string", _count_text)
 
+# What is kept of every fetch, beside the columns that a job reads off its page.
+FETCH_COLUMNS = (
+    "page_id bigint, retailer string, scrape_date date, category string, page_no int, fetched_at timestamp, "
+    f"landed boolean, {COUNT_TEXT.definition}"
+)
+
 
 def with_address(pages: DataFrame) -> DataFrame:
     """Add the `category` and `page_no` that each url names."""

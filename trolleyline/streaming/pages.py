@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from trolleyline.functions import exprs
 from trolleyline.functions.dates import utc_date
 from trolleyline.operators.elements import PageColumn, read_pages
-from trolleyline.operators.intake import COUNT_TEXT, CRAWL, PAGE, only_requested, read_fetches, with_declared_count
+from trolleyline.operators.intake import (
+    COUNT_TEXT,
+    CRAWL,
+    FETCH_COLUMNS,
+    PAGE,
+    only_requested,
+    read_fetches,
+    with_declared_count,
+)
 from trolleyline.operators.joins import join_totals
 from trolleyline.operators.records import FIELDS, assemble_records, with_record_count
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable
 from trolleyline.sources.specs import Specs
-from trolleyline.streaming.batches import BatchLog, landed, run_batches, with_state_partitions
+from trolleyline.streaming.batches import BatchLog, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
 
-# Fetch health keeps a few rows of state per retailer, however many pages there are.
-HEALTH_STATE_PARTITIONS = 4
-
 HAS_NAMES = PageColumn("has_names boolean", lambda page, spec: bool(spec and page.find(spec.name_sel)))
 
 
@@ -52,41 +57,34 @@ def load_pages(spark: SparkSession, landing: str, target: str, specs: Specs) ->
 def watch_fetch_health(spark: SparkSession, landing: str, target: str, specs: Specs) -> DataFrame:
     """Keep `health` up to date and return it: failed and nameless fetches per retailer and sliding hour.
 
-    A window's row is rewritten whenever it changes, so trouble shows before the window ends. Fetches may
-    come an hour late; after that the watermark lets go of the window's state.
+    Each batch adds its counts to the `counts` log, and the days that it touches are summed up again from there.
+    So trouble shows before a window ends, no window is held in memory, and no fetch is too late to count.
     """
-    key = ["retailer", "window_start"]
-    health = LakeTable.declare(
-        spark,
-        f"{target}/health",
-        "retailer string, window_start timestamp, fetches bigint, failed bigint, nameless bigint, unhealthy boolean, "
-        "window_date date",
-        ["window_date"],
-    )
-    pages = landed(with_state_partitions(spark, HEALTH_STATE_PARTITIONS), landing, "listing_pages")
-    windows = (
-        read_pages(pages.select("retailer", "fetched_at", "html"), specs, HAS_NAMES)
-        .withWatermark("fetched_at", "1 hour")
-        .groupBy("retailer", F.window("fetched_at", "60 minutes", "15 minutes"))
-        .agg(
-            *exprs(
-                "count(*) AS fetches", "count_if(has_names IS NULL) AS failed", "count_if(NOT has_names) AS nameless"
+    window = "retailer string, window_start timestamp, fetches bigint, failed bigint, nameless bigint"
+    log = BatchLog(spark, f"{target}/counts", f"{window}, window_date date", ["window_date"])
+    columns = f"{window}, unhealthy boolean, window_date date"
+    health = LakeTable.declare(spark, f"{target}/health", columns, ["window_date"])
+
+    def count(pages: DataFrame, batch_id: int) -> None:
+        counts = materialize(
+            read_pages(pages.select("retailer", "fetched_at", "html"), specs, HAS_NAMES)
+            .groupBy("retailer", F.window("fetched_at", "60 minutes", "15 minutes")["start"].alias("window_start"))
+            .agg(
+                F.expr("count(*) AS fetches"),
+                F.expr("count_if(has_names IS NULL) AS failed"),
+                F.expr("count_if(NOT has_names) AS nameless"),
             )
+            .withColumn("window_date", utc_date("window_start"))
         )
-        .selectExpr(
-            "* EXCEPT (window)", "window.start AS window_start", "5 * (failed + nameless) >= fetches AS unhealthy"
+        log.add(counts, batch_id)
+        health.replace(
+            log.table.read_partitions_of(counts)
+            .groupBy("retailer", "window_start", "window_date")
+            .agg(*(F.sum(name).alias(name) for name in ("fetches", "failed", "nameless")))
+            .selectExpr("*", "5 * (failed + nameless) >= fetches AS unhealthy")
         )
-        .withColumn("window_date", utc_date("window_start"))
-    )
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        if not changed.isEmpty():
-            health.merge(
-                lambda table: table.read_partitions_of(changed).join(changed, key, "anti").unionByName(changed)
-            )
-
-    run_batches(windows, target, upsert, mode="update")
+    run_batches(landed(spark, landing, "listing_pages"), target, count)
     return health.read().drop("window_date")
 
 
@@ -123,13 +121,7 @@ def follow_crawls(spark: SparkSession, landing: str, target: str, specs: Specs,
     Each page is parsed once into a line of the `fetches` log. The runs that a batch touches are then
     summed up again from that log, as a refetched first page can change what complete means.
     """
-    log = BatchLog(
-        spark,
-        f"{target}/fetches",
-        "page_id bigint, retailer string, scrape_date date, category string, page_no int, fetched_at timestamp, "
-        "landed boolean, count_text string",
-        RUN_PARTITIONS,
-    )
+    log = BatchLog(spark, f"{target}/fetches", FETCH_COLUMNS, RUN_PARTITIONS)
     progress = LakeTable.declare(
         spark,
         f"{target}/progress",
