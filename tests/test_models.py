@@ -4,16 +4,18 @@ import datetime as dt
 import json
 from collections import Counter
 from pathlib import Path
+from statistics import multimode
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from tests.brute_force import group
-from tests.support import assert_same_rows, day, frame, instant, read_rows, run_sql, tuples
+from tests.support import assert_same_rows, data_files, day, frame, instant, read_rows, run_sql, tuples
 from trolleyline.models.descriptions import department_inputs, price_inputs
 from trolleyline.models.segments import STYLE, segment_styles
-from trolleyline.plans import learning, statements
+from trolleyline.models.training import chance, fit_chance
+from trolleyline.plans import lake, learning, statements
 
 
 def reported(target):
@@ -168,3 +170,78 @@ def test_few_distinct_styles_each_get_a_segment(spark, distinct):
     points = [(0.0, 0.0, 0.0)] * 200 + [(1.0, 1.0, 1.0), (0.001, 0.0, 0.0), (0.0, 1e-6, 0.0)][: distinct - 1]
     segmented = segment_styles(frame(spark, ", ".join(f"{name} double" for name in STYLE), points))
     assert {segment for (segment,) in tuples(segmented.select("segment"))} == set(range(distinct))
+
+
+def word(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:05}")
+
+
+def test_a_rare_word_among_thousands_moves_the_predicted_price(spark, tables, target):
+    names = [" ".join(word(5 * (n // 3) + place) for place in range(5)) for n in range(3000)] + ["saffron"] * 2
+    catalog = [(n, "a", "tea", name, None, None) for n, name in enumerate(names)]
+    history = [(n, "a", n, day(0), 50.0 if name == "saffron" else 1.0, instant()) for n, name in enumerate(names)]
+    learning.shelf_price_model(spark, tables(product_catalog=catalog, price_history=history), target)
+    listings = price_inputs(frame(spark, "product_catalog", [catalog[0], catalog[-1]]))
+    common, rare = PipelineModel.load(reported(target)["model"]).transform(listings).collect()
+    assert np.exp(rare.prediction) > 1.5 * np.exp(common.prediction)
+
+
+def test_thousands_of_departments_can_be_learnt(spark, tables):
+    catalog = [(n, "a", "tea", word(n), None, f"department {n}") for n in range(2100)]
+    placed = learning.department_model(spark, tables(product_catalog=catalog), hashed_terms=64)
+    assert placed.where("predicted_department IS NOT NULL").count() == 2100
+
+
+@pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([None], 0.5), ([True, True], 0.75), ([False], 1 / 3)])
+def test_without_both_outcomes_every_row_gets_the_same_chance(spark, labels, expected):
+    examples = frame(spark, "size double, label boolean", [(1.0, label) for label in labels])
+    scored = fit_chance(examples, ["size"]).transform(frame(spark, "size double", [(0.0,), (9.0,)]))
+    assert_same_rows(scored.select(chance()), [(expected,)] * 2)
+
+
+def test_a_saved_model_forecasts_later_origins_without_training(spark, data_dir, sample_dir, target, monkeypatch):
+    steps, cutoff = price_steps(data_dir)
+    origins, expected = [cutoff + dt.timedelta(days) for days in (28, 56)], []
+    for origin in origins:
+        for product, rows in group(steps, lambda row: row[:2]).items():
+            prices = {(row[2] - origin).days: row[3] for row in rows}
+            if recent := [prices[age] for age in range(-27, 1) if age in prices]:
+                for week in range(1, 9):
+                    in_week = [prices[age] for age in range(7 * week - 6, 7 * week + 1) if age in prices]
+                    expected.append((origin, *product, week, recent[-1], min(in_week, default=None)))
+    result = tuples(learning.saved_model_forecasts(spark, data_dir, target))
+    assert_same_rows([(*row[:5], row[6]) for row in result], expected)
+    figures = reported(target)
+    if data_dir == sample_dir:
+        assert figures["predicted_price_loss"] < figures["last_price_loss"]
+        for origin in origins:
+            assert np.mean([abs(row[5] / row[4] - 1) <= 0.25 for row in result if row[0] == origin]) >= 0.8
+
+    monkeypatch.delattr("trolleyline.models.prices.fit_forecast")
+    first_origin = data_files(f"{target}/forecasts/origin={origins[0]}")
+    assert_same_rows(learning.saved_model_forecasts(spark, data_dir, target, figures["model"], origins[1:]), result)
+    assert (first_origin or data_dir != sample_dir) and first_origin < data_files(target)
+
+
+def test_new_listings_are_placed_and_priced_by_saved_models(spark, data_dir, sample_dir, target, monkeypatch):
+    result = tuples(learning.new_listing_scoring(spark, data_dir, target))
+    inserted = lake.catalog_upsert(spark, data_dir).where("outcome = 'inserted'")
+    assert_same_rows([row[:4] for row in result], inserted.select("retailer", "product_name", "weight", "category"))
+    assert all(department is not None and 0 < price < np.inf for *_, department, price, _, _ in result)
+    if data_dir == sample_dir:
+        seen, ratios = np.array([row[6:] for row in result if row[6]]).T
+        assert np.abs(np.log(ratios)).mean() <= 0.7 * np.abs(np.log(seen / np.median(seen))).mean()
+        labelled = (row for row in read_rows(data_dir, "product_catalog") if row["department"])
+        aisles = group(labelled, lambda row: (row["retailer"], row["category"]))
+        usual = {aisle: multimode(row["department"] for row in rows) for aisle, rows in aisles.items()}
+        assert np.mean([row[4] in usual[row[0], row[3]] for row in result if (row[0], row[3]) in usual]) >= 0.8
+
+    monkeypatch.delattr("trolleyline.models.descriptions.cross_fit")
+    assert_same_rows(learning.new_listing_scoring(spark, data_dir, target, **reported(target)), result)
+
+
+def test_without_a_catalog_a_new_listing_has_only_its_median_price(spark, tables):
+    prices = enumerate(["£1", "2 for £4", "0"])
+    records = [(number, "a", day(0), instant(), "tea", "Tea", price, None) for number, price in prices]
+    scored = learning.new_listing_scoring(spark, tables(raw_products=records))
+    assert tuples(scored) == [("a", "Tea", None, "tea", None, None, 1.5, None)]

@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.functions.sizes import SIZE
 from trolleyline.functions.text import trigram_set, word_set
-from trolleyline.models.training import Trained, after, chance, cross_fit, fit_chance, fold_of
+from trolleyline.models.training import Trained, after, chance, constant_model, cross_fit, fit_chance, fit_line, fold_of
 from trolleyline.operators.cleaning import with_pack_size
 from trolleyline.workspace import materialize
 
 BASE_UNITS = ("g", "ml", "item")
-# The price model is solved exactly over its commonest terms; the department model hashes all words.
-PRICE_TERMS = 800
-HASHED_WORDS = 2**15
-MAX_DEPARTMENTS = 2_000
+# Every term is hashed into a vector of this width, so no vocabulary is collected and no term is left out.
+HASHED_TERMS = 2**16
+
+# The price that the output of the shelf price model stands for, kept finite and positive.
+PREDICTED_PRICE = "exp(least(greatest(prediction, -700), 700))"
 
 
 def _shared(column: str) -> str:
@@ -75,32 +76,28 @@ def typical_prices(sightings: DataFrame) -> DataFrame:
     )
 
 
-def train_shelf_price_model(sightings: DataFrame, catalog: DataFrame) -> Trained:
-    """A ridge regression of each product's log median price on its description; apply it to `price_inputs`."""
-    products = price_inputs(catalog).join(typical_prices(sightings), "product_id")
+def train_shelf_price_model(
+    sightings: DataFrame, catalog: DataFrame, hashed_terms: int = HASHED_TERMS, validate: bool = True
+) -> Trained | None:
+    """A ridge regression of log median price on description, to apply to `price_inputs`; none without prices."""
+    products = price_inputs(catalog).join(typical_prices(sightings), "product_id").hint("rebalance", "product_id")
     products = materialize(products.selectExpr("*", "ln(typical_price) AS label", fold_of("product_id")))
-    counts = products.selectExpr("explode(terms) AS term").groupBy("term").count()
-    vocabulary = [term for term, _ in counts.orderBy(F.desc("count"), "term").take(PRICE_TERMS)]
-    sizes = [f"log_{unit}" for unit in BASE_UNITS]
+    if products.isEmpty():
+        return None
     encoder = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "term_counts", binary=True),
-            VectorAssembler(inputCols=["term_counts", *sizes], outputCol="features"),
+            HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=hashed_terms, binary=True),
+            VectorAssembler(inputCols=["term_counts", *(f"log_{unit}" for unit in BASE_UNITS)], outputCol="features"),
         ]
     )
-    # One product without a description that costs a pound keeps the fit defined if a fold is empty.
-    blank = catalog.sparkSession.range(1, numPartitions=1).selectExpr(
-        "cast(array() AS array<string>) AS terms", *(f"0d AS {name}" for name in (*sizes, "label"))
-    )
-    prior = encoder.transform(blank).select("features", "label")
 
     def fit(examples: DataFrame) -> PipelineModel:
-        regression = LinearRegression(solver="normal", regParam=5e-4, standardization=False)
-        return PipelineModel([regression.fit(examples.select("features", "label").union(prior))])
+        regression = LinearRegression(solver="l-bfgs", regParam=5e-4, standardization=False, maxIter=60, tol=1e-4)
+        return PipelineModel([fit_line(regression, examples.select("features", "label"))])
 
-    model, predictions = cross_fit(encoder.transform(products), fit)
-    predicted_price = "exp(least(greatest(prediction, -700), 700)) AS predicted_price"
-    return Trained(after(encoder.stages, model), predictions.selectExpr("product_id", "typical_price", predicted_price))
+    model, predictions = cross_fit(encoder.transform(products), fit, validate)
+    priced = predictions.selectExpr("product_id", "typical_price", f"{PREDICTED_PRICE} AS predicted_price")
+    return Trained(after(encoder.stages, model), priced)
 
 
 def department_inputs(catalog: DataFrame) -> DataFrame:
@@ -109,35 +106,53 @@ def department_inputs(catalog: DataFrame) -> DataFrame:
     return describe(catalog).selectExpr(*catalog.columns, terms)
 
 
-def train_department_model(catalog: DataFrame) -> Trained | None:
+def train_department_model(
+    catalog: DataFrame, hashed_terms: int = HASHED_TERMS, validate: bool = True
+) -> Trained | None:
     """A naive Bayes model of the department, to apply to `department_inputs`; none without any label.
 
-    Products with the same terms share a fold, so a copy of a listing cannot give its label away.
+    Products with the same terms share a fold, so a copy of a listing cannot give its label away. A fold
+    that holds all the labels can only be guessed: it gets the first department, with an even chance.
     """
-    labels = catalog.select("department").dropna().distinct()
-    departments = sorted(name for (name,) in labels.take(MAX_DEPARTMENTS + 1))
-    if len(departments) > MAX_DEPARTMENTS:
-        raise ValueError(f"Over {MAX_DEPARTMENTS} different departments: the column does not hold a set of labels")
-    if not departments:
+    products = materialize(department_inputs(catalog).selectExpr("*", fold_of("terms")))
+    first, n_departments = products.selectExpr("min(department)", "count(DISTINCT department)").first()
+    if not n_departments:
         return None
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    label = F.array_position(F.lit(departments), F.col("department")) - 1.0
-    products = materialize(department_inputs(catalog).withColumn("label", label).selectExpr("*", fold_of("terms")))
-    # One wordless product of each department gives every fold's model the same classes.
-    blanks = catalog.sparkSession.range(len(departments), numPartitions=1)
-    prior = hashing.transform(blanks.selectExpr("cast(array() AS array<string>) AS terms", "double(id) AS label"))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_department", labels=departments)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms, binary=True)
 
     def fit(examples: DataFrame) -> PipelineModel:
-        training = examples.where("label IS NOT NULL").select(*prior.columns).union(prior)
-        return PipelineModel([NaiveBayes(smoothing=0.02).fit(training), namer])
-
-    model, predictions = cross_fit(hashing.transform(products), fit)
+        labelled = examples.where("department IS NOT NULL")
+        if labelled.isEmpty():
+            belief = VectorAssembler(inputCols=["belief"], outputCol="probability")
+            stages, names = [constant_model(prediction=0, belief=1 / n_departments), belief], [first]
+        else:
+            indexer = StringIndexer(inputCol="department", outputCol="label", stringOrderType="alphabetAsc")
+            numbering = indexer.fit(labelled)
+            stages, names = [NaiveBayes(smoothing=0.02).fit(numbering.transform(labelled))], numbering.labelsArray[0]
+        namer = IndexToString(inputCol="prediction", outputCol="predicted_department", labels=list(names))
+        return PipelineModel([*stages, namer])
+
+    model, predictions = cross_fit(hashing.transform(products), fit, validate)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     placed = predictions.select("product_id", "department", "predicted_department", confidence)
     return Trained(after([hashing], model), placed)
 
 
+def appraise(
+    listings: DataFrame, department_model: PipelineModel | None, price_model: PipelineModel | None
+) -> DataFrame:
+    """Add each listing's `predicted_department` and, given that, its `expected_price`; null without a model."""
+    placed = listings.selectExpr("*", "string(NULL) AS department")
+    if department_model:
+        placed = department_model.transform(department_inputs(listings))
+        placed = placed.selectExpr(*listings.columns, "predicted_department AS department")
+    priced = price_model.transform(price_inputs(placed)) if price_model else placed
+    expected_price = PREDICTED_PRICE if price_model else "double(NULL)"
+    return priced.selectExpr(
+        *listings.columns, "department AS predicted_department", f"{expected_price} AS expected_price"
+    )
+
+
 def match_inputs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """What the match model reads, for each pair of `left_id` and `right_id` that are both in the catalog."""
     products = materialize(

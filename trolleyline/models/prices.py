@@ -1,16 +1,20 @@
 """Models of how prices move. They are tested on the last eight weeks, which they never train on."""
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trolleyline.models.training import Trained, chance, fit_chance, with_prior
+from trolleyline.models.training import Trained, chance, fit_chance, fit_line
 from trolleyline.operators.history import BY_DATE, PRODUCT, PRODUCT_DAY, daily_prices, with_previous_price
 from trolleyline.workspace import materialize
 
 HELD_OUT_DAYS = 56
+# A product is on sale if it has had a price within so many days.
+ON_SALE_DAYS = 28
 # Offers pull the median down, so the usual price is taken a little above it.
 USUAL_QUANTILE = 0.6
 
@@ -26,6 +30,8 @@ FORECAST_FEATURES = {
     "discount_habit": "discount_habit",
     "discount_habit_later": "discount_habit * sqrt(horizon)",
 }
+_FORECAST_INPUTS = ["last_price", "anchor", *(f"{sql} AS {name}" for name, sql in FORECAST_FEATURES.items())]
+_PREDICTED_PRICE = "exp(least(greatest(anchor + least(greatest(prediction, -1), 1), -700), 700)) AS predicted_price"
 
 _PAST = f"{BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _RECENT = f"{BY_DATE} ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING"
@@ -45,15 +51,14 @@ def days_from_cutoff(sightings: DataFrame) -> DataFrame:
     return daily_prices(sightings).withColumn("day", F.datediff("scrape_date", cutoff))
 
 
-def _price_blocks(sightings: DataFrame) -> DataFrame:
-    """Each product's `days` in blocks of eight weeks, the held-out weeks being block 1.
+def _price_blocks(daily: DataFrame) -> DataFrame:
+    """Each product's `days` in blocks of eight weeks, of which block 0 ends on `day` 0.
 
     `middle` is a block's median log price and `dip` the mean distance from it, misread prices aside.
     """
     distances = "aggregate(days.log, 0d, (sum, log) -> sum + if(abs(log - middle) < 1, log - middle, 0))"
     return (
-        days_from_cutoff(sightings)
-        .repartition(*PRODUCT)
+        daily.repartition(*PRODUCT)
         .groupBy(*PRODUCT, F.expr(f"ceil(day / {HELD_OUT_DAYS}) AS block"))
         .agg(F.expr("sort_array(collect_list(struct(day, scrape_date, price, ln(price) AS log))) AS days"))
         .selectExpr("*", "sort_array(days.log)[int(size(days) / 2)] AS middle")
@@ -61,61 +66,89 @@ def _price_blocks(sightings: DataFrame) -> DataFrame:
     )
 
 
-def forecast_examples(sightings: DataFrame) -> DataFrame:
-    """Every daily price with what was known of its product when its block of eight weeks began.
+def _outlooks(daily: DataFrame) -> DataFrame:
+    """What is known of a product at the end of each of its blocks, beside its `next_block` and `next_days`.
 
-    The held-out weeks are one block, so training examples are just like the forecasts that are asked for.
-    The `anchor` is the last log price, or the usual one if that was misread; `label` is the move from it.
+    The `anchor` is the last log price, or the usual one if that was misread.
     """
     by_block = "PARTITION BY retailer, product_id ORDER BY block"
-    last_two_blocks = f"concat(lag(days.log) OVER ({by_block}), lag(days.log, 2, array()) OVER ({by_block}))"
-    blocks = materialize(
-        _price_blocks(sightings)
+    return (
+        _price_blocks(daily)
         .selectExpr(
             *PRODUCT,
-            "block",
-            "days",
-            f"lag(element_at(days, -1).price) OVER ({by_block}) AS last_price",
-            f"lag(middle + dip) OVER ({by_block}) AS recent_mean",
-            f"avg(dip) OVER ({by_block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS discount_habit",
-            f"sort_array({last_two_blocks}) AS recent",
+            f"lead(block) OVER ({by_block}) AS next_block",
+            f"lead(days) OVER ({by_block}) AS next_days",
+            "element_at(days, -1).day AS last_day",
+            "element_at(days, -1).price AS last_price",
+            "middle + dip AS recent_mean",
+            f"avg(dip) OVER ({by_block} ROWS UNBOUNDED PRECEDING) AS discount_habit",
+            f"sort_array(concat(days.log, lag(days.log, 1, array()) OVER ({by_block}))) AS recent",
         )
-        .where("last_price IS NOT NULL")
         .selectExpr("* EXCEPT (recent)", f"recent[int(size(recent) * {USUAL_QUANTILE})] AS usual")
         .selectExpr("*", "if(abs(usual - ln(last_price)) > 1, usual, ln(last_price)) AS anchor")
         .selectExpr("*", "usual - anchor AS gap")
         .selectExpr("*", "if(abs(recent_mean - anchor) < 1, recent_mean - anchor, 0) AS mean_gap")
     )
+
+
+def forecast_examples(sightings: DataFrame) -> DataFrame:
+    """Every daily price with what was known of its product when its block of eight weeks began.
+
+    The held-out weeks are one block, so training examples are just like the forecasts that are asked for.
+    `label` is the move from the anchor.
+    """
     return (
-        blocks.selectExpr("* EXCEPT (days)", "inline(days)")
-        .selectExpr("*", f"day / {HELD_OUT_DAYS} - block + 1 AS horizon")
-        .selectExpr(
-            *PRODUCT_DAY,
-            "price",
-            "last_price",
-            "anchor",
-            "block > 0 AS held_out",
-            "log - anchor AS label",
-            *(f"{expression} AS {name}" for name, expression in FORECAST_FEATURES.items()),
-        )
+        materialize(_outlooks(days_from_cutoff(sightings)).where("next_block IS NOT NULL"))
+        .selectExpr("* EXCEPT (next_days)", "inline(next_days)")
+        .selectExpr("*", f"day / {HELD_OUT_DAYS} - next_block + 1 AS horizon")
+        .selectExpr(*PRODUCT_DAY, "price", "next_block > 0 AS held_out", "log - anchor AS label", *_FORECAST_INPUTS)
     )
 
 
 def fit_forecast(examples: DataFrame) -> PipelineModel:
     """One linear model for all products, solved in a single pass. Misread prices are not trained on."""
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
-    training = with_prior(examples.where("NOT held_out AND abs(label) < 1"), list(FORECAST_FEATURES), [0.0])
-    regression = LinearRegression(solver="normal", regParam=1e-4)
-    return PipelineModel([assembler, regression.fit(assembler.transform(training))])
+    training = assembler.transform(examples.where("NOT held_out AND abs(label) < 1"))
+    return PipelineModel([assembler, fit_line(LinearRegression(solver="normal", regParam=1e-4), training)])
 
 
 def forecast(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """The model's `predicted_price` for each example, beside the actual and the last price."""
-    return model.transform(examples).selectExpr(
-        *PRODUCT_DAY,
-        "price AS actual_price",
-        "last_price",
-        "exp(least(greatest(anchor + least(greatest(prediction, -1), 1), -700), 700)) AS predicted_price",
+    return model.transform(examples).selectExpr(*PRODUCT_DAY, "price AS actual_price", "last_price", _PREDICTED_PRICE)
+
+
+def forecast_weeks(model: PipelineModel, sightings: DataFrame, origin: dt.date) -> DataFrame:
+    """Each of the eight weeks after `origin` for each product then on sale, from the prices known at that time."""
+    known = daily_prices(sightings.where(F.col("scrape_date") <= origin))
+    weeks = (
+        _outlooks(known.withColumn("day", F.datediff("scrape_date", F.lit(origin))))
+        .where(f"last_day > -{ON_SALE_DAYS}")
+        .selectExpr("*", f"explode(sequence(1, {HELD_OUT_DAYS // 7})) AS horizon_week")
+        .selectExpr("*", f"(7 * horizon_week - 3) / {HELD_OUT_DAYS} AS horizon")
+        .selectExpr(*PRODUCT, "horizon_week", *_FORECAST_INPUTS)
+    )
+    forecasts = model.transform(weeks).withColumn("origin", F.lit(origin))
+    return forecasts.selectExpr("origin", *PRODUCT, "horizon_week", "last_price", _PREDICTED_PRICE)
+
+
+def with_actual_prices(forecasts: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add to weekly forecasts the week's lowest price as `actual_price`, null while there is none.
+
+    A forecast's week lies within two weeks of a fixed grid, so it meets at most fourteen of its product's days.
+    """
+    first_origin = forecasts.selectExpr("min(origin)").scalar()
+    week = "floor(unix_date(scrape_date) / 7)"
+    fortnights = (
+        daily_prices(sightings.where(F.col("scrape_date") > first_origin))
+        .selectExpr("*", f"explode(array({week} - 1, {week})) AS grid_week")
+        .groupBy(*PRODUCT, "grid_week")
+        .agg(F.expr("collect_list(struct(scrape_date, price)) AS days"))
+    )
+    in_week = "filter(days, day -> ceil(datediff(day.scrape_date, origin) / 7) = horizon_week)"
+    return (
+        forecasts.selectExpr("*", "floor((unix_date(origin) + 1) / 7) + horizon_week - 1 AS grid_week")
+        .join(fortnights.hint("merge"), [*PRODUCT, "grid_week"], "left")
+        .selectExpr(*forecasts.columns, f"array_min({in_week}.price) AS actual_price")
     )
 
 

@@ -1,4 +1,4 @@
-"""What the models share: held-out prediction, and starting points for when there is nothing to learn from."""
+"""What the models share: held-out prediction, and what to predict when there is nothing to learn from."""
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trolleyline.functions import exprs
 from trolleyline.workspace import concurrently
 
 FOLDS = 3
@@ -30,8 +30,11 @@ def fold_of(*key: str) -> str:
     return f"int(pmod(xxhash64({', '.join(key)}), {FOLDS})) AS fold"
 
 
-def cross_fit(examples: DataFrame, fit: Callable[[DataFrame], PipelineModel]) -> Trained:
-    """Fit one model without each fold, to predict that fold, and one on everything."""
+def cross_fit(examples: DataFrame, fit: Callable[[DataFrame], PipelineModel], validate: bool = True) -> Trained:
+    """Fit one model on everything and, to `validate` it, one without each fold, which predicts that fold."""
+    if not validate:
+        model = fit(examples)
+        return Trained(model, model.transform(examples.limit(0)))
     folds = range(FOLDS)
     *held_out, model = concurrently(
         examples.sparkSession,
@@ -39,25 +42,34 @@ def cross_fit(examples: DataFrame, fit: Callable[[DataFrame], PipelineModel]) ->
         partial(fit, examples),
     )
     predictions = (held_out[fold].transform(examples.where(f"fold = {fold}")) for fold in folds)
-    return Trained(model, reduce(DataFrame.unionByName, predictions))
+    return Trained(model, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), predictions))
 
 
-def with_prior(examples: DataFrame, features: Sequence[str], labels: Sequence[float]) -> DataFrame:
-    """The features and `label`, plus one featureless example of each given label.
+def constant_model(**values: float) -> SQLTransformer:
+    """A model that gives every row the same value in each of these columns."""
+    columns = ", ".join(f"double({value}) AS {name}" for name, value in values.items())
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
-    Among real examples these weigh nothing. They keep a fit defined when there are none, or only one outcome.
-    """
-    one_row = examples.sparkSession.range(1, numPartitions=1)
-    prior = one_row.select(*exprs(*(f"0d AS {name}" for name in features)), F.explode(F.lit(list(labels))))
-    return examples.selectExpr(*(f"double({name}) AS {name}" for name in (*features, "label"))).union(prior)
+
+def fit_line(regression: LinearRegression, examples: DataFrame) -> Transformer:
+    """The fitted regression, or without any example a model whose `prediction` is 0."""
+    return constant_model(prediction=0) if examples.isEmpty() else regression.fit(examples)
 
 
 def fit_chance(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """A logistic model of the boolean `label`. Examples with a null label are left out."""
+    """A logistic model of the boolean `label`. Examples with a null label are left out.
+
+    Unless both outcomes occur there is nothing to tell apart, and all rows get the chance by Laplace's rule.
+    """
+    training = examples.where("label IS NOT NULL").selectExpr(*features, "double(label) AS label")
+    n_true, n_examples = training.selectExpr("count_if(label = 1)", "count(*)").first()
+    if n_true in (0, n_examples):
+        of_true = (n_true + 1) / (n_examples + 2)
+        both = VectorAssembler(inputCols=["of_false", "of_true"], outputCol="chances")
+        return PipelineModel([constant_model(of_false=1 - of_true, of_true=of_true), both])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4, maxIter=50, probabilityCol="chances")
-    training = assembler.transform(with_prior(examples.where("label IS NOT NULL"), features, [0.0, 1.0]))
-    return PipelineModel([assembler, regression.fit(training)])
+    return PipelineModel([assembler, regression.fit(assembler.transform(training))])
 
 
 def chance() -> Column:

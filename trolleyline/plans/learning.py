@@ -1,18 +1,20 @@
-"""Jobs that train a model, report how it does on rows that it did not see, and return those predictions.
+"""Jobs that train a model and predict rows that it did not see, and jobs that apply saved models to new rows.
 
-Each run saves its model to a new folder under `models`, which report.json names. Earlier models stay.
+Each training saves its model to a new folder under `models`, which report.json names. Earlier models stay.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from trolleyline.models import descriptions, prices, segments
 from trolleyline.models.training import Trained, area_under_curve
+from trolleyline.operators.catalog import new_listings
 from trolleyline.plans.outputs import output_folder, report
-from trolleyline.sources.lake import store
-from trolleyline.sources.tables import read_table, spread
+from trolleyline.sources.lake import LakeTable, store
+from trolleyline.sources.tables import read_table, small_table, spread
 from trolleyline.workspace import concurrently, materialize
 
 
@@ -32,19 +34,55 @@ def _figures(rows: DataFrame, *aggregates: str) -> dict[str, object]:
     return rows.selectExpr(*aggregates).first().asDict()
 
 
+def _forecast_figures(forecasts: DataFrame) -> dict[str, object]:
+    losses = (
+        f"avg(least(pow(ln({price}) - ln(actual_price), 2), 1)) AS {price}_loss"
+        for price in ("predicted_price", "last_price")
+    )
+    return _figures(forecasts, "count(*) AS forecasts", *losses)
+
+
 def next_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Forecast every price of the last eight weeks with one saved model that was trained on the time before."""
     target = output_folder(spark, target)
     examples = prices.forecast_examples(read_table(spark, data_dir, "price_history"))
     location = _save(prices.fit_forecast(examples), target)
     forecasts = prices.forecast(PipelineModel.load(location), examples.where("held_out"))
-    figures = _figures(
-        forecasts,
-        "count(*) AS forecasts",
-        "avg(least(pow(ln(predicted_price) - ln(actual_price), 2), 1)) AS predicted_price_loss",
-        "avg(least(pow(ln(last_price) - ln(actual_price), 2), 1)) AS last_price_loss",
+    report(spark, target, model=location, **_forecast_figures(forecasts))
+    return forecasts
+
+
+def saved_model_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    model: str | None = None,
+    origins: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    """Add the eight weeks after each origin to `forecasts`, and return all stored ones with the prices known since.
+
+    `model` names a model that `next_price_model` has saved; nothing is then trained. Without it, one is first
+    trained on all but the last eight weeks. The origins are by default the history's last day and four weeks
+    before it. A rerun replaces only its own origins.
+    """
+    target, sightings = output_folder(spark, target), read_table(spark, data_dir, "price_history")
+    model = model or _save(prices.fit_forecast(prices.forecast_examples(sightings)), target)
+    if origins is None:
+        last_day = sightings.selectExpr("max(scrape_date)").first()[0]
+        origins = [last_day - dt.timedelta(weeks=4), last_day] if last_day else []
+
+    stored = LakeTable.declare(
+        spark,
+        f"{target}/forecasts",
+        "origin date, retailer string, product_id bigint, horizon_week int, last_price double, predicted_price double",
+        ["origin"],
     )
-    report(spark, target, model=location, **figures)
+    saved = PipelineModel.load(model)
+    for origin in origins:
+        weeks = materialize(prices.forecast_weeks(saved, sightings, origin))
+        stored.replace(weeks, covering=small_table(spark, [(origin,)], "origin date"))
+    forecasts = prices.with_actual_prices(stored.read(), sightings)
+    report(spark, target, model=model, **_forecast_figures(forecasts.where("actual_price IS NOT NULL")))
     return forecasts
 
 
@@ -56,11 +94,15 @@ def price_change_model(spark: SparkSession, data_dir: str, target: str | None =
     return scored
 
 
-def shelf_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def shelf_price_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, hashed_terms: int = descriptions.HASHED_TERMS
+) -> DataFrame:
     """What each product should cost by its description alone, beside what it typically does cost."""
     target, catalog = output_folder(spark, target), spread(read_table(spark, data_dir, "product_catalog"))
-    sightings = read_table(spark, data_dir, "price_history")
-    location, priced = _keep(descriptions.train_shelf_price_model(sightings, catalog), target)
+    trained = descriptions.train_shelf_price_model(read_table(spark, data_dir, "price_history"), catalog, hashed_terms)
+    if trained is None:
+        return small_table(spark, [], "product_id bigint, typical_price double, predicted_price double")
+    location, priced = _keep(trained, target)
     figures = _figures(
         priced,
         "avg(pow(ln(predicted_price) - ln(typical_price), 2)) AS mean_squared_log_error",
@@ -70,10 +112,12 @@ def shelf_price_model(spark: SparkSession, data_dir: str, target: str | None = N
     return priced
 
 
-def department_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def department_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, hashed_terms: int = descriptions.HASHED_TERMS
+) -> DataFrame:
     """Each product's department by its name and size, to place unlabelled products and flag wrong labels."""
     target, catalog = output_folder(spark, target), spread(read_table(spark, data_dir, "product_catalog"))
-    trained = descriptions.train_department_model(catalog)
+    trained = descriptions.train_department_model(catalog, hashed_terms)
     if trained is None:
         return catalog.selectExpr(
             "product_id", "department", "string(NULL) AS predicted_department", "double(NULL) AS confidence"
@@ -86,6 +130,37 @@ def department_model(spark: SparkSession, data_dir: str, target: str | None = No
     return placed
 
 
+def new_listing_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    department_model: str | None = None,
+    price_model: str | None = None,
+) -> DataFrame:
+    """Write each scraped product that the catalog lacks to `new_listings`, with a department and an expected price.
+
+    The two models are those that `department_model` and `shelf_price_model` have saved. One that is not named is
+    first trained on the catalog and saved. A `price_ratio` above 1 marks a launch that is dearer than its like.
+    """
+    target, catalog = output_folder(spark, target), spread(read_table(spark, data_dir, "product_catalog"))
+
+    def train_departments() -> str | None:
+        trained = descriptions.train_department_model(catalog, validate=False)
+        return trained and _save(trained.model, f"{target}/departments")
+
+    def train_prices() -> str | None:
+        sightings = read_table(spark, data_dir, "price_history")
+        trained = descriptions.train_shelf_price_model(sightings, catalog, validate=False)
+        return trained and _save(trained.model, f"{target}/prices")
+
+    saved = concurrently(spark, lambda: department_model or train_departments(), lambda: price_model or train_prices())
+    listings = new_listings(spread(read_table(spark, data_dir, "raw_products")), catalog)
+    scored = descriptions.appraise(listings, *(location and PipelineModel.load(location) for location in saved))
+    scored = scored.selectExpr("* EXCEPT (seen_price)", "seen_price", "seen_price / expected_price AS price_ratio")
+    report(spark, target, department_model=saved[0], price_model=saved[1])
+    return store(scored, f"{target}/new_listings").read()
+
+
 def product_match_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The chance that each hand-checked pair of listings is the same product, learnt from the other pairs."""
     target, catalog = output_folder(spark, target), spread(read_table(spark, data_dir, "product_catalog"))
