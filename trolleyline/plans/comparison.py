@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trolleyline.operators import categories, comparison, similarity
+from trolleyline.operators import categories, comparison, dynamics, similarity
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.sources.tables import read_table, spread
 
@@ -55,6 +55,11 @@ def rival_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.rival_prices(read_table(spark, data_dir, "price_history"), _keys(spark, data_dir))
 
 
+def price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how soon, each rival follows a retailer's price rises and cuts on the same goods."""
+    return dynamics.price_leads(read_table(spark, data_dir, "price_history"), _keys(spark, data_dir))
+
+
 def shrinkflation_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hidden inflation: products replaced by a smaller pack at a higher unit price."""
     return comparison.shrunk_packs(read_table(spark, data_dir, "price_history"), _keys(spark, data_dir))

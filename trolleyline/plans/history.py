@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trolleyline.operators import alerts, forecasts, history, outliers
+from trolleyline.operators import alerts, dynamics, forecasts, history, outliers
 from trolleyline.operators.alerts import ALERT_THRESHOLD
 from trolleyline.operators.history import PRODUCT_DAY
 from trolleyline.plans.outputs import output_folder
@@ -46,6 +46,12 @@ def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.promotions(read_table(spark, data_dir, "price_history"))
 
 
+def price_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long prices hold, by retailer and department, counting those that have not changed yet."""
+    sightings, catalog = (read_table(spark, data_dir, name) for name in ("price_history", "product_catalog"))
+    return dynamics.survival_curves(sightings, catalog)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misread prices: impossible ones, and those five times above or below the product's median."""
     return outliers.suspect_sightings(read_table(spark, data_dir, "price_history"))
