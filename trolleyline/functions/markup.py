@@ -32,7 +32,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""", re.ASCII)
 _CLASS_WORD = re.compile(f"[^{WHITE_SPACE}]+")
 _LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_NAMED_REFERENCE = re.compile(r"&([a-zA-Z][a-zA-Z0-9]*[;=]?)")
+_ENTITY_NAME = re.compile(r"&([a-zA-Z][a-zA-Z0-9]*[;=]?)")
 
 
 def decode(text: str) -> str:
@@ -44,7 +44,7 @@ def decode_attribute(text: str) -> str:
     """Decode as browsers do in attributes: a name that runs on into letters, digits or `=` is no entity."""
     if "&" not in text:
         return text
-    return decode(_NAMED_REFERENCE.sub(lambda found: found[0] if found[1] in html5 else f"&amp;{found[1]}", text))
+    return decode(_ENTITY_NAME.sub(lambda found: found[0] if found[1] in html5 else f"&amp;{found[1]}", text))
 
 
 @dataclass(frozen=True)
