@@ -3,8 +3,12 @@
 Each stage is a function of a session, its documents and the data folder. All but the last return rows of their
 input with all their columns, whatever those are called. A null text counts as empty, a null source is a source of
 its own, a null id comes after all others, and no documents in give none out.
+
+From the command line: `python corpus_pipeline.py DATA_FOLDER NEW_TARGET_FOLDER`, or the same under spark-submit.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from trolleyline.llm.corpus import keep_only, whole_text, written
 from trolleyline.llm.exact_dedup import exact_duplicates
 from trolleyline.llm.queries import spread_documents, standard_mix, toxicity_model
 from trolleyline.llm.simhash import near_duplicates
+from trolleyline.session import build_session
 from trolleyline.workspace import new_folder
 
 
@@ -69,3 +74,10 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"{target}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="data", help="folder of the documents and labels tables")
+    parser.add_argument("target", help="new folder for the result of each stage")
+    run(build_session(), **vars(parser.parse_args()))
