@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from tests.llm.support import ODD_ROWS, corpus, id_order, prose
 from tests.support import assert_same_rows, tuples
-from trolleyline.llm.exact_dedup import RECORD_OVERHEAD, Directory, HashIndex, exact_duplicates
+from trolleyline.llm.exact_dedup import KEY_OVERHEAD, Directory, HashIndex, exact_duplicates
 from trolleyline.llm.queries import exact_duplicate_groups
 
 
@@ -58,7 +58,7 @@ def test_the_directory_doubles_only_when_a_bucket_has_all_its_bits():
 
 def test_buckets_split_until_they_fit_and_many_copies_travel_as_few_records(spark, target):
     rows = [(number, "copy" if number % 3 else f"{number:04}") for number in range(900)]
-    HashIndex.build(corpus(spark, rows), target, bucket_bytes=20 * (RECORD_OVERHEAD + 4))
+    HashIndex.build(corpus(spark, rows), target, bucket_bytes=20 * (KEY_OVERHEAD + 4))
 
     buckets = pq.read_table(f"{target}/buckets")
     assert buckets.num_rows <= 300 + 3

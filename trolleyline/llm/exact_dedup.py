@@ -6,12 +6,13 @@ The index is three tables in one folder:
   reads together share a record, so a text that makes up much of the corpus reaches its owner once per batch.
 - `directory`: the bucket of every key prefix. Overfull buckets are split by one more bit, and the directory
   doubles whenever such a bucket already uses all of its bits.
-- `buckets`: the group of every record. One task owns each bucket, that is, one range of keys. It chains the
-  records of a key and compares their bytes, so colliding keys never merge different texts.
+- `buckets`: every record's place in the chain of its key. One task owns each bucket, that is, one range of keys.
+  It compares the bytes of a record with those in the chain, so colliding keys never merge different texts.
 """
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,24 +25,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trolleyline.llm.corpus import keyed_texts, shuffle_partitions, written
+from trolleyline.operators.joins import join_totals
 from trolleyline.sources.files import literal_path
 from trolleyline.workspace import materialize, new_folder
 
 WHITE_SPACE = b" \t\n\v\f\r"
 KEY_BITS = 63
 
-# The distinct text that one owner holds in memory, and what a record costs it beside its text.
+# The distinct text that one owner holds in memory, and what a key costs it beside its text.
 BUCKET_BYTES = 48 << 20
-RECORD_OVERHEAD = 500
+KEY_OVERHEAD = 250
 
 # Bounds the directory, which is broadcast. Past 400 TB of distinct text, buckets grow instead of splitting.
 MAX_DEPTH = 23
 
+_SUMMARY = "n_docs bigint, best_length int, best_id bigint"
 _RECORDS = (
-    "key bigint, content binary, n_bytes bigint, text_sha256 string, n_docs bigint, best_length int, best_id bigint, "
+    f"key bigint, content binary, n_bytes bigint, text_sha256 string, {_SUMMARY}, "
     "docs array<struct<doc_id: bigint, text_hash: bigint>>"
 )
-_GROUPS = "bucket int, key bigint, record bigint, holds_keeper boolean, keep_id bigint, group_size bigint"
+_ENTRIES = f"bucket int, key bigint, chain_place int, record bigint, {_SUMMARY}"
 
 
 def hash_key(content: bytes) -> int:
@@ -112,7 +115,7 @@ class HashIndex:
 
         routed = directory.route(records.select("key", "content", "record", "n_docs", "best_length", "best_id"))
         owned = routed.repartitionById(int(directory.buckets()[-1]) + 1, "bucket")
-        written(_map_batches(owned, _resolve_bucket, _GROUPS), f"{folder}/buckets")
+        written(_map_batches(owned, _fill_bucket, _ENTRIES), f"{folder}/buckets")
         return cls(spark, folder, key_of)
 
     def documents(self) -> DataFrame:
@@ -123,8 +126,9 @@ class HashIndex:
         is `kept`. `text_sha256` is the digest of the text without its white space.
         """
         members = self._table("records").select("record", "text_sha256", F.posexplode("docs").alias("place", "doc"))
-        return members.join(self._table("buckets"), "record").selectExpr(
-            "doc.doc_id", "keep_id", "group_size", "holds_keeper AND place = 0 AS kept", "text_sha256", "doc.text_hash"
+        kept = "record = keep_record AND place = 0 AS kept"
+        return members.join(_with_groups(self._table("buckets")), "record").selectExpr(
+            "doc.doc_id", "keep_id", "group_size", kept, "text_sha256", "doc.text_hash"
         )
 
     def lookup(self, text: str) -> DataFrame:
@@ -134,15 +138,25 @@ class HashIndex:
         bucket = directory.where(F.col("slot") == (key * directory.count()) >> KEY_BITS).first().bucket
         chain = self._table("buckets").where((F.col("bucket") == bucket) & (F.col("key") == key))
         equal = self._table("records").where((F.col("key") == key) & (F.col("content") == F.lit(content)))
-        return chain.where("holds_keeper").join(equal, "record", "semi").select("keep_id", "group_size")
+        groups = _with_groups(chain).where("record = keep_record")
+        return groups.join(equal, "record", "semi").select("keep_id", "group_size")
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(literal_path(f"{self.folder}/{name}"))
 
 
+def _with_groups(entries: DataFrame) -> DataFrame:
+    """Add to each record the size and the best document of all records at its place in its chain."""
+    group, best = ["key", "chain_place"], "min(struct(-best_length, best_id IS NULL, best_id, record))"
+    groups = entries.groupBy(group).agg(F.sum("n_docs").alias("group_size"), F.expr(f"{best} AS best"))
+    return join_totals(entries, groups, group).selectExpr(
+        "record", "group_size", "best.best_id AS keep_id", "best.record AS keep_record"
+    )
+
+
 def _grow_directory(records: DataFrame, bucket_bytes: int) -> Directory:
     """Start with about a bucket per shuffle task, and split until each bucket fits or holds a single key."""
-    keys = materialize(records.groupBy("key").agg((F.max("n_bytes") + RECORD_OVERHEAD).alias("load")))
+    keys = materialize(records.groupBy("key").agg((F.max("n_bytes") + KEY_OVERHEAD).alias("load")))
     directory = Directory(min(shuffle_partitions(records.sparkSession).bit_length() - 1, MAX_DEPTH))
     while True:
         loads = directory.route(keys).groupBy("bucket").agg(F.sum("load").alias("load"), F.count("*").alias("n_keys"))
@@ -164,53 +178,49 @@ def _map_batches(
     return rows.mapInArrow(run, columns)
 
 
-def _chained(entries: Iterable[tuple[int, bytes, dict]]) -> Iterator[tuple[int, bytes, list[dict]]]:
-    """Gather the members of each distinct content. Contents that share a key are chained and compared."""
-    chains: dict[int, list[tuple[bytes, list[dict]]]] = {}
-    for key, content, member in entries:
-        chain = chains.setdefault(key, [])
-        for stored, members in chain:
-            if stored == content:
-                members.append(member)
-                break
-        else:
-            chain.append((content, [member]))
-    return ((key, content, members) for key in sorted(chains) for content, members in chains[key])
+class _Chains(dict[int, list[bytes]]):
+    """The distinct contents of each key."""
 
+    def place(self, key: int, content: bytes) -> int:
+        """Where these very bytes stand in their key's chain. New ones are added at its end."""
+        chain = self.setdefault(key, [])
+        if content not in chain:
+            chain.append(content)
+        return chain.index(content)
 
-def _precedence(length: int, doc_id: int | None) -> tuple:
-    return -length, doc_id is None, doc_id or 0
 
+def _precedence(row: dict) -> tuple:
+    doc = row["doc"]
+    return -row["length"], doc["doc_id"] is None, doc["doc_id"] or 0, doc["text_hash"]
 
-def _make_records(key_of: Callable[[bytes], int], batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
-    """One record per distinct content of a batch, with its best document first."""
 
-    def entry(row: dict) -> tuple[int, bytes, dict]:
-        content = row.pop("text").translate(None, WHITE_SPACE)
-        return key_of(content), content, row
-
-    def record(key: int, content: bytes, rows: list[dict]) -> dict:
-        rows.sort(key=lambda row: (*_precedence(row["length"], row["doc"]["doc_id"]), row["doc"]["text_hash"]))
-        return {
-            "key": key,
-            "content": content,
-            "n_bytes": len(content),
-            "text_sha256": hashlib.sha256(content).hexdigest(),
-            "n_docs": len(rows),
-            "best_length": rows[0]["length"],
-            "best_id": rows[0]["doc"]["doc_id"],
-            "docs": [row["doc"] for row in rows],
-        }
+def _record(key: int, content: bytes, rows: list[dict]) -> dict:
+    rows = sorted(rows, key=_precedence)
+    return {
+        "key": key,
+        "content": content,
+        "n_bytes": len(content),
+        "text_sha256": hashlib.sha256(content).hexdigest(),
+        "n_docs": len(rows),
+        "best_length": rows[0]["length"],
+        "best_id": rows[0]["doc"]["doc_id"],
+        "docs": [row["doc"] for row in rows],
+    }
 
+
+def _make_records(key_of: Callable[[bytes], int], batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
+    """One record per distinct content of a batch, with its best document first."""
     for batch in batches:
-        yield [record(*group) for group in _chained(map(entry, batch))]
+        chains, copies = _Chains(), defaultdict(list)
+        for row in batch:
+            content = row.pop("text").translate(None, WHITE_SPACE)
+            key = key_of(content)
+            copies[key, chains.place(key, content)].append(row)
+        yield [_record(key, chains[key][place], rows) for (key, place), rows in copies.items()]
 
 
-def _resolve_bucket(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
-    """An owner's work: group the records of its bucket, holding each distinct content once."""
-    resolved = []
-    for _, _, records in _chained((row["key"], row.pop("content"), row) for batch in batches for row in batch):
-        best = min(records, key=lambda row: (*_precedence(row["best_length"], row["best_id"]), row["record"]))
-        group = {"keep_id": best["best_id"], "group_size": sum(row["n_docs"] for row in records)}
-        resolved += [row | group | {"holds_keeper": row is best} for row in records]
-    yield resolved
+def _fill_bucket(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
+    """An owner's work. It holds each distinct content of its bucket once, and passes the records on as they come."""
+    chains = _Chains()
+    for batch in batches:
+        yield [record | {"chain_place": chains.place(record["key"], record["content"])} for record in batch]
