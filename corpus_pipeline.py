@@ -78,6 +78,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("sf_dir", metavar="data", help="folder of the documents and labels tables")
+    parser.add_argument("data", help="folder of the documents and labels tables")
     parser.add_argument("target", help="new folder for the result of each stage")
-    run(build_session(), **vars(parser.parse_args()))
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.target)
