@@ -69,7 +69,8 @@ class ByteBpe:
         def encode(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._encode(texts[rows]) for rows in text_slices(texts, _ENCODED_BYTES)])
 
-        return encode(F.make_valid_utf8(text))
+        # Without this mark Spark encodes a text again for every Python function that is applied to its ids.
+        return encode.asNondeterministic()(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that some ids stand for; null if the list is null or holds an id that is no token's."""
