@@ -241,9 +241,9 @@ def _with_bytes(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
 
     suffix = F.struct("seed", "digest", "anchor", "n_places").alias("suffix")
     wanted = F.collect_list(F.struct(suffix, "example.start", "example.length")).alias("wanted")
-    requests = texts.join(suffixes.groupBy("example.owner").agg(wanted), "owner").select("text", "wanted")
+    requests = texts.join(suffixes.groupBy("example.owner").agg(wanted), "owner").dropDuplicates(["owner"])
     columns = "suffix struct<seed: bigint, digest: binary, anchor: int, n_places: bigint>, text binary"
-    return requests.mapInArrow(fetch, columns).select("suffix.*", "text")
+    return requests.select("text", "wanted").mapInArrow(fetch, columns).select("suffix.*", "text")
 
 
 def _each_copy(found: DataFrame) -> DataFrame:
