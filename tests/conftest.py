@@ -14,6 +14,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "2g",
+        # Tests run many small plans once each, on which full compilation and long plan descriptions are wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC and not a whole hour from it, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
