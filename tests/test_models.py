@@ -223,12 +223,14 @@ def test_a_saved_model_forecasts_later_origins_without_training(spark, data_dir,
     assert (first_origin or data_dir != sample_dir) and first_origin < data_files(target)
 
 
-def test_new_listings_are_placed_and_priced_by_saved_models(spark, data_dir, sample_dir, target, monkeypatch):
+@pytest.mark.parametrize("folder", ["awkward_dir", "larger_dir"])
+def test_new_listings_are_placed_and_priced_by_saved_models(spark, request, folder, target, monkeypatch):
+    data_dir = request.getfixturevalue(folder)
     result = tuples(learning.new_listing_scoring(spark, data_dir, target))
     inserted = lake.catalog_upsert(spark, data_dir).where("outcome = 'inserted'")
     assert_same_rows([row[:4] for row in result], inserted.select("retailer", "product_name", "weight", "category"))
     assert all(department is not None and 0 < price < np.inf for *_, department, price, _, _ in result)
-    if data_dir == sample_dir:
+    if folder == "larger_dir":
         seen, ratios = np.array([row[6:] for row in result if row[6]]).T
         assert np.abs(np.log(ratios)).mean() <= 0.7 * np.abs(np.log(seen / np.median(seen))).mean()
         labelled = (row for row in read_rows(data_dir, "product_catalog") if row["department"])

@@ -15,7 +15,9 @@ from trolleyline.models.training import Trained, after, chance, constant_model,
 from trolleyline.operators.cleaning import with_pack_size
 from trolleyline.workspace import materialize
 
-BASE_UNITS = ("g", "ml", "item")
+# An ordinary pack in each base unit. Sizes count from it: otherwise size and unit are nearly the same feature,
+# and the price model needs ten times the steps to tell them apart.
+USUAL_PACKS = {"g": 500, "ml": 500, "item": 6}
 # Every term is hashed into a vector of this width, so no vocabulary is collected and no term is left out.
 HASHED_TERMS = 2**16
 
@@ -45,7 +47,7 @@ def describe(catalog: DataFrame) -> DataFrame:
 
 
 def price_inputs(catalog: DataFrame) -> DataFrame:
-    """What the shelf price model reads: `terms` from every text column, and the log quantity per base unit.
+    """What the shelf price model reads: `terms` from every text column, and the log size per base unit.
 
     Where no size could be read, words with digits, such as "x6", stand in for it.
     """
@@ -60,7 +62,10 @@ def price_inputs(catalog: DataFrame) -> DataFrame:
         .selectExpr(
             *catalog.columns,
             f"{terms} AS terms",
-            *(f"if(base_unit = '{unit}', least(ln(quantity), 20), 0) AS log_{unit}" for unit in BASE_UNITS),
+            *(
+                f"if(base_unit = '{unit}', least(ln(quantity / {usual}), 20), 0) AS log_{unit}"
+                for unit, usual in USUAL_PACKS.items()
+            ),
         )
     )
 
@@ -87,12 +92,12 @@ def train_shelf_price_model(
     encoder = PipelineModel(
         [
             HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=hashed_terms, binary=True),
-            VectorAssembler(inputCols=["term_counts", *(f"log_{unit}" for unit in BASE_UNITS)], outputCol="features"),
+            VectorAssembler(inputCols=["term_counts", *(f"log_{unit}" for unit in USUAL_PACKS)], outputCol="features"),
         ]
     )
 
     def fit(examples: DataFrame) -> PipelineModel:
-        regression = LinearRegression(solver="l-bfgs", regParam=5e-4, standardization=False, maxIter=60, tol=1e-4)
+        regression = LinearRegression(solver="l-bfgs", regParam=5e-4, standardization=False, maxIter=20)
         return PipelineModel([fit_line(regression, examples.select("features", "label"))])
 
     model, predictions = cross_fit(encoder.transform(products), fit, validate)
