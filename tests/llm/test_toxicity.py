@@ -62,11 +62,10 @@ def test_without_toxic_examples_nothing_is_rejected(spark, rows, labels):
     assert all(0 <= score < THRESHOLD for score in applied(spark, model.score, ["1d10t", "", None]))
 
 
-def test_the_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, sample_dir, tmp_path):
+def test_the_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, larger_dir, tmp_path):
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 3 == 1
 
-    larger_dir = sample_dir.replace("sf0.01", "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(larger_dir, "labels")}
     flipped = [(doc_id, toxic ^ is_held_out(doc_id)) for doc_id, toxic in truth.items()]
     frame(spark, LABELS, flipped).write.parquet(f"{tmp_path}/labels.parquet")
