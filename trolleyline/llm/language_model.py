@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.llm.corpus import whole_text, written
-from trolleyline.llm.ngram_counts import BLOCK_BYTES, Block, count_ngrams, tokenise
+from trolleyline.llm.ngram_counts import BLOCK_BYTES, Block, count_ngrams, map_answered_blocks, tokenise
 
 ORDER = 3
 # One in so many training texts is deleted from the counts while the weights are learned.
@@ -81,8 +81,7 @@ def score_documents(
     events = written(_deleted_events(blocks.where("is_deleted"), totals.where("is_deleted"), order, retained))
     weights = _learn_weights(events, order)
 
-    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block.unpack(stored)
+    def score(block: Block, answers: pa.Table) -> pa.Table:
         counts = block.token_counts(answers, "totals", order)
         probabilities = np.concatenate(
             [(weights[buckets] * each).sum(axis=1) for buckets, each in _estimates(block, counts, whole)]
@@ -99,7 +98,7 @@ def score_documents(
             }
         )
 
-    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+    scores = map_answered_blocks(blocks, totals, score, _SCORES)
     return ScoredCorpus(scores, whole, weights.reshape(order + 1, _FREQUENCY_CLASSES, order + 1))
 
 
@@ -141,15 +140,14 @@ def _deleted_events(blocks: DataFrame, totals: DataFrame, order: int, retained:
     """The deleted part's n-grams: each one's `bucket`, its count `n` in a block, and its estimates p0, p1 and so on."""
     names = [f"p{n}" for n in range(order + 1)]
 
-    def events(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block.unpack(stored)
+    def events(block: Block, answers: pa.Table) -> pa.Table:
         chunks = _estimates(block, block.token_counts(answers, "retained", order), retained)
         buckets, estimates = map(np.concatenate, zip(*((each, p.astype(np.float32)) for each, p in chunks)))
         _, firsts, repeats = np.unique(block.keys(order), return_index=True, return_counts=True)
         return pa.table([buckets[firsts], repeats, *estimates[firsts].T.copy()], ["bucket", "n", *names])
 
     columns = ", ".join(["bucket int", "n bigint", *(f"{name} float" for name in names)])
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(events, columns)
+    return map_answered_blocks(blocks, totals, events, columns)
 
 
 def _learn_weights(events: DataFrame, order: int) -> np.ndarray:

@@ -7,7 +7,7 @@ frequent it is. Both messages are packed arrays, at a quarter of the size of a r
 N-grams are known by 64-bit hashes. Among 10**12 of them, one in twenty million shares its key with another.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,9 +30,9 @@ _BLOCKS = (
     "is_deleted boolean, doc_ids array<bigint>, is_training array<boolean>, lengths binary, words binary, "
     "tokens binary, n_tokens bigint, training_documents bigint, training_tokens bigint"
 )
-_REQUESTS = "shard bigint, block bigint, is_deleted boolean, keys binary, counts binary"
+_REQUESTS = "shard int, block int, is_deleted boolean, keys binary, counts binary"
 _ANSWERS = (
-    "shard bigint, block bigint, is_deleted boolean, totals binary, retained binary, "
+    "shard int, block int, is_deleted boolean, totals binary, retained binary, "
     "distinct_totals bigint, distinct_retained bigint"
 )
 
@@ -141,7 +141,11 @@ def tokenise(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                 for rows in text_slices(part["text"], block_bytes):
                     yield Block.of_texts(part[rows]).pack(is_deleted)
 
-    return written(texts.mapInArrow(make_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+    blocks = written(texts.mapInArrow(make_blocks, _BLOCKS).withColumn("row_id", F.monotonically_increasing_id()))
+    # A row id has the task in its high bits and the place in that task in its low ones. Numbers lie closer together.
+    task, place = "shiftright(row_id, 33)", f"(row_id & {2**33 - 1})"
+    per_task = blocks.selectExpr(f"coalesce(max({place}), 0) + 1").first()[0]
+    return blocks.selectExpr("* EXCEPT (row_id)", f"int({task} * {per_task} + {place}) AS block")
 
 
 def count_ngrams(blocks: DataFrame, n: int) -> DataFrame:
@@ -159,7 +163,7 @@ def count_ngrams(blocks: DataFrame, n: int) -> DataFrame:
             block = Block.unpack(stored)
             keys, places = block.distinct_keys(n)
             counts = np.bincount(places[np.repeat(block.is_training, block.lengths)], minlength=len(keys))
-            shards = (keys // keys_per_shard).view(np.int64)
+            shards = (keys // keys_per_shard).astype(np.int32)
             firsts = np.flatnonzero(np.diff(shards, prepend=-1))
             ranges = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
             yield pa.record_batch(
@@ -172,8 +176,21 @@ def count_ngrams(blocks: DataFrame, n: int) -> DataFrame:
                 }
             )
 
-    answers = blocks.mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(_answer, _ANSWERS)
-    return settled(answers.withColumn("n", F.lit(n)))
+    requests = blocks.mapInArrow(ask, _REQUESTS).repartitionById(n_shards, "shard")
+    return settled(requests.groupBy("shard").applyInArrow(_answer, _ANSWERS).withColumn("n", F.lit(n)))
+
+
+def map_answered_blocks(
+    blocks: DataFrame, answers: DataFrame, function: Callable[[Block, pa.Table], pa.Table], columns: str
+) -> DataFrame:
+    """Apply `function` to each block and the answers to it. Blocks are dealt out by number, one to a task."""
+
+    def apply(stored: pa.Table, own_answers: pa.Table) -> pa.Table:
+        return function(Block.unpack(stored), own_answers)
+
+    n_tasks = blocks.selectExpr("coalesce(max(block) - min(block), 0) + 1").first()[0]
+    blocks, answers = (rows.repartitionById(n_tasks, "block").groupBy("block") for rows in (blocks, answers))
+    return blocks.cogroup(answers).applyInArrow(apply, columns)
 
 
 def _gaps(ascending: np.ndarray) -> np.ndarray:
