@@ -10,7 +10,6 @@ From the command line: `python corpus_pipeline.py DATA_FOLDER NEW_TARGET_FOLDER`
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trolleyline.llm.byte_bpe import ByteBpe
 from trolleyline.llm.corpus import keep_only, whole_text, written
@@ -43,14 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row its doc_id, source, `token_ids`, n_tokens, and whether the ids decode to its text again."""
-    tokenizer = ByteBpe.load()
-    encoded = docs.select("doc_id", "source", "text", tokenizer.encode(whole_text()).alias("token_ids"))
-    return encoded.select(
-        "doc_id",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == whole_text().cast("binary")).alias("round_trips"),
+    return ByteBpe.load().round_trip(docs.select("doc_id", "source", whole_text().alias("text"))).selectExpr(
+        "doc_id", "source", "ids AS token_ids", "bigint(size(ids)) AS n_tokens", "decoded = binary(text) AS round_trips"
     )
 
 

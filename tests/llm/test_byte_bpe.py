@@ -66,7 +66,14 @@ def test_a_very_long_piece_round_trips(spark):
     assert tuples(corpus(spark, [(1, text)]).select(tokenizer.decode(tokenizer.encode("text")))) == [(text.encode(),)]
 
 
+def test_the_round_trip_in_one_pass_agrees_with_its_two_steps(spark):
+    tokenizer, docs = ByteBpe(BYTES | {b"th": 256}), corpus(spark, ODD_ROWS)
+    stepwise = docs.withColumn("ids", tokenizer.encode("text")).withColumn("decoded", tokenizer.decode("ids"))
+    assert_same_rows(tokenizer.round_trip(stepwise), stepwise)
+
+
 def test_an_empty_corpus(spark):
+    assert tuples(ByteBpe(BYTES).round_trip(corpus(spark, []))) == []
     assert tuples(corpus(spark, []).select(ByteBpe(BYTES).encode("text"))) == []
 
 

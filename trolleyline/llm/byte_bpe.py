@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding as column functions, for vocabularies in tiktoken's rank format.
+"""Byte-level BPE encoding and decoding, for vocabularies in tiktoken's rank format.
 
 A task splits some megabytes of text into pieces and encodes each distinct piece once. Pieces of similar length
 are the rows of one padded matrix. In each step every row merges its leftmost pair of lowest rank, the matrix is
@@ -9,7 +9,7 @@ Nothing is shuffled, and every row is encoded on its own, whatever its other col
 import base64
 import heapq
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import chain
 from pathlib import Path
 
@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trolleyline.llm.arrays import HashTable, list_array, offsets_of, slices_by_size, text_slices
 
@@ -82,6 +83,23 @@ class ByteBpe:
 
         return decode(ids)
 
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """Add the `ids` of each row's `text` and their `decoded` bytes, replacing any columns of those names.
+
+        This takes one pass and far less memory than `decode` on top of `encode`. With `packed`, the ids are one
+        binary of little-endian 32-bit integers, as training jobs map them into memory.
+        """
+        rows = docs.drop("ids", "decoded").withColumn("text", F.make_valid_utf8("text"))
+        added = StructType.fromDDL(f"ids {'binary' if packed else 'array<int>'}, decoded binary")
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in (batch[part] for batch in batches for part in text_slices(batch["text"], _ENCODED_BYTES)):
+                ids = self._encode(chunk["text"])
+                chunk = chunk.append_column("ids", _packed(ids) if packed else ids)
+                yield chunk.append_column("decoded", self._decode(ids))
+
+        return rows.mapInArrow(there_and_back, StructType([*rows.schema, *added]))
+
     def _decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
@@ -138,6 +156,10 @@ class ByteBpe:
         return self._merges.get((left.astype(np.int64) << 32 | right).view(np.uint64))
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
 def _merge_from_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one long piece. `ends` and `starts` link each token's start with its end, both ways."""
     ends, starts = list(range(1, len(piece) + 2)), list(range(-1, len(piece)))

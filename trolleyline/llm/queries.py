@@ -3,10 +3,8 @@
 The tables are `documents` (doc_id, text, source), `labels` (doc_id, toxic) and `embeddings` (vec_id, embedding, label).
 """
 
-import hashlib
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,18 +78,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    tokenizer = ByteBpe.load(ranks_path)
-    encoded = spread_documents(spark, data_dir).select("doc_id", tokenizer.encode(whole_text()).alias("ids"))
-    return encoded.select(
+    texts = spread_documents(spark, data_dir).select("doc_id", "text")
+    return ByteBpe.load(ranks_path).round_trip(texts, packed=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
