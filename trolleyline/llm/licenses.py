@@ -22,7 +22,7 @@ from trolleyline.llm.license_templates import TEMPLATES, Template
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# How many words of each template are indexed.
+# The most words of a template that are indexed. Each must have at least half the IDF of the rarest.
 RARE_WORDS = 3
 # By how many words insertions and omissions may shift the rest of a template against its indexed phrase.
 SLACK = 8
@@ -111,7 +111,10 @@ def _rare_postings(wordings: DataFrame, idf: DataFrame) -> DataFrame:
         .withColumn("phrase_rank", F.rank().over(of_template.orderBy(F.desc("phrase_idf"), "phrase_start")))
         .withColumn("word_rank", F.rank().over(of_template.orderBy("phrase_rank", F.desc("idf"), "offset")))
         .where(f"phrase_rank = 1 AND word_rank <= {RARE_WORDS}")
-        .select("word", "offset", F.struct("template", "length", "phrase_start", "phrase").alias("entry"))
+        .withColumn("highest_idf", F.max("idf").over(of_template))
+        .where("2 * idf >= highest_idf")
+        .withColumn("n_postings", F.count("*").over(of_template))
+        .selectExpr("word", "offset", "struct(template, length, phrase_start, phrase, n_postings) AS entry")
     )
 
 
@@ -121,7 +124,7 @@ def _intersect(files: DataFrame, postings: DataFrame) -> DataFrame:
     return (
         hits.groupBy("doc", "entry", F.expr("position - offset AS at"))
         .agg(F.collect_set("offset").alias("offsets"))
-        .where(f"at >= 0 AND size(offsets) = least(size(entry.phrase), {RARE_WORDS})")
+        .where("at >= 0 AND size(offsets) = entry.n_postings")
     )
 
 
