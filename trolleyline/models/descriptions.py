@@ -20,6 +20,8 @@ from trolleyline.workspace import materialize
 USUAL_PACKS = {"g": 500, "ml": 500, "item": 6}
 # Every term is hashed into a vector of this width, so no vocabulary is collected and no term is left out.
 HASHED_TERMS = 2**16
+# Every task returns such a vector in each step of a fit, so it should have many products to show for it.
+PRODUCTS_PER_TASK = 100_000
 
 # The price that the output of the shelf price model stands for, kept finite and positive.
 PREDICTED_PRICE = "exp(least(greatest(prediction, -700), 700))"
@@ -85,9 +87,10 @@ def train_shelf_price_model(
     sightings: DataFrame, catalog: DataFrame, hashed_terms: int = HASHED_TERMS, validate: bool = True
 ) -> Trained | None:
     """A ridge regression of log median price on description, to apply to `price_inputs`; none without prices."""
-    products = price_inputs(catalog).join(typical_prices(sightings), "product_id").hint("rebalance", "product_id")
+    products = price_inputs(catalog).join(typical_prices(sightings), "product_id")
     products = materialize(products.selectExpr("*", "ln(typical_price) AS label", fold_of("product_id")))
-    if products.isEmpty():
+    n_products = products.count()
+    if not n_products:
         return None
     encoder = PipelineModel(
         [
@@ -98,7 +101,8 @@ def train_shelf_price_model(
 
     def fit(examples: DataFrame) -> PipelineModel:
         regression = LinearRegression(solver="l-bfgs", regParam=5e-4, standardization=False, maxIter=20)
-        return PipelineModel([fit_line(regression, examples.select("features", "label"))])
+        training = examples.select("features", "label").coalesce(n_products // PRODUCTS_PER_TASK + 1)
+        return PipelineModel([fit_line(regression, training)])
 
     model, predictions = cross_fit(encoder.transform(products), fit, validate)
     priced = predictions.selectExpr("product_id", "typical_price", f"{PREDICTED_PRICE} AS predicted_price")
