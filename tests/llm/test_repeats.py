@@ -70,6 +70,15 @@ def test_removal_agrees_with_brute_force(spark, length, part_size):
     assert_same_rows(remove_repeats(corpus(spark, rows), length, part_size), brute_force(rows, length))
 
 
+def test_a_row_that_is_repeated_over_several_tasks_loses_no_more_than_once(spark):
+    skewed = spark.newSession()
+    skewed.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    skewed.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    text = prose(1, 300)
+    rows = [(1, text)] * 1_000 + [(2, f"{prose(2, 90)} {text[:700]}"), (3, prose(3, 200))]
+    assert_same_rows(remove_repeats(corpus(skewed, rows)), brute_force(rows, 400))
+
+
 def test_an_empty_corpus(spark):
     assert tuples(remove_repeats(corpus(spark, []))) == tuples(repeat_groups(corpus(spark, []))) == []
 

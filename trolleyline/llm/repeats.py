@@ -16,7 +16,7 @@ in 150, and still no repeat is missed:
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -229,21 +229,28 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _with_bytes(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the `text` of each suffix's segment from its example."""
+    """Fetch the `text` of each suffix's segment from its example.
+
+    The merge join brings repeated rows one after the other, and a task fetches from the first only. Where Spark
+    splits them over tasks, each task gives the segment. That changes no finding, as it repeats in any case.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners = [None]
         for rows in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            owners = [owners[-1], *rows["owner"].to_pylist()]
+            rows = rows.filter(pa.array([earlier != owner for earlier, owner in pairwise(owners)], pa.bool_()))
             wanted, whole = rows["wanted"].flatten(), rows["text"].to_pylist()
             places = (each.to_numpy().tolist() for each in (wanted.field("start"), wanted.field("length")))
-            owners = np.repeat(np.arange(len(rows)), rows["wanted"].value_lengths().to_numpy())
-            segments = [whole[row][start : start + length] for row, start, length in zip(owners, *places)]
+            holders = np.repeat(np.arange(len(rows)), rows["wanted"].value_lengths().to_numpy())
+            segments = [whole[row][start : start + length] for row, start, length in zip(holders, *places)]
             yield pa.record_batch([wanted.field("suffix"), pa.array(segments, pa.binary())], ["suffix", "text"])
 
     suffix = F.struct("seed", "digest", "anchor", "n_places").alias("suffix")
     wanted = F.collect_list(F.struct(suffix, "example.start", "example.length")).alias("wanted")
-    requests = texts.join(suffixes.groupBy("example.owner").agg(wanted), "owner").dropDuplicates(["owner"])
+    requests = texts.join(suffixes.groupBy("example.owner").agg(wanted).hint("merge"), "owner")
     columns = "suffix struct<seed: bigint, digest: binary, anchor: int, n_places: bigint>, text binary"
-    return requests.select("text", "wanted").mapInArrow(fetch, columns).select("suffix.*", "text")
+    return requests.mapInArrow(fetch, columns).select("suffix.*", "text")
 
 
 def _each_copy(found: DataFrame) -> DataFrame:
