@@ -79,6 +79,13 @@ def test_a_row_that_is_repeated_over_several_tasks_loses_no_more_than_once(spark
     assert_same_rows(remove_repeats(corpus(skewed, rows)), brute_force(rows, 400))
 
 
+def test_a_span_may_begin_and_end_inside_a_character(spark):
+    passage = "0123456789"
+    result = remove_repeats(corpus(spark, [(1, f"é{passage}ä"), (2, f"©{passage}ö")]), 12)
+    span = [{"start": 1, "end": 13}]
+    assert_same_rows(result, [(1, 14, span, b"\xc3\xa4"), (2, 14, span, b"\xc2\xb6")])
+
+
 def test_an_empty_corpus(spark):
     assert tuples(remove_repeats(corpus(spark, []))) == tuples(repeat_groups(corpus(spark, []))) == []
 

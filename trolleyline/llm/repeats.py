@@ -54,10 +54,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, part_size: int
     texts = _texts(docs)
     found = _Index.of(min_length, part_size, _covered_stretches).search(texts)
     stretches = found.selectExpr("owner", "start", "end + (copies - 1) * stride AS end")
-    spans = _merged(stretches, "owner").groupBy("owner")
-    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     return (
-        texts.join(spans, "owner", "left")
+        texts.join(_spans(stretches), "owner", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("owner.doc_id", F.expr("bigint(length(text)) AS n_bytes"), "spans", _outside_spans().alias("kept"))
     )
@@ -77,8 +75,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, part_size: int
     layout = F.struct(F.count("*").alias("n_occurrences"), F.expr("bit_xor(xxhash64(owner, start - first.start))"))
     pieces = join_totals(places, firsts, "repeat").groupBy("repeat", "first").agg(layout.alias("layout"))
     pieces = pieces.selectExpr("repeat", "layout", "first.owner", "first.start", "first.start + first.length AS end")
-    repeats = _merged(pieces, "owner", "layout", more=[F.expr("min_by(repeat, struct(start, repeat)) AS repeat")])
-    repeats = repeats.selectExpr("repeat", "end - start AS length", "layout.n_occurrences")
+    repeats = _joined_up(pieces).selectExpr("repeat", "end - start AS length", "layout.n_occurrences")
     return (
         places.drop("length")
         .join(repeats, "repeat")
@@ -258,25 +255,39 @@ def _each_copy(found: DataFrame) -> DataFrame:
     return shifted.selectExpr("owner", "start + shift AS start", "end + shift AS end", "repeat")
 
 
-def _merged(stretches: DataFrame, *keys: str, more: list[Column] | None = None) -> DataFrame:
-    """Join up the stretches (start, end) of each key that overlap or touch."""
-    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """Join up the pieces of one owner and layout that overlap or touch, under the name of the first."""
+    in_order = Window.partitionBy("owner", "layout").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    name = F.expr("min_by(repeat, struct(start, repeat)) AS repeat")
     return (
-        stretches.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+        pieces.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("island", F.count_if("opens").over(in_order))
-        .groupBy(*keys, "island")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *(more or []))
+        .groupBy("owner", "layout", "island")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), name)
     )
 
 
-def _outside_spans() -> Column:
-    @F.arrow_udf("binary")
-    def outside_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        def kept(text: bytes, removed: list[dict]) -> bytes:
-            starts, ends = [0, *(span["end"] for span in removed)], [*(span["start"] for span in removed), len(text)]
-            return b"".join(text[start:end] for start, end in zip(starts, ends))
+def _spans(stretches: DataFrame) -> DataFrame:
+    """Each owner's `spans`: the maximal runs that its stretches cover. Its length bounds the distinct stretches.
+
+    With starts and ends sorted each on their own, a run ends wherever an end comes before the next start.
+    """
+    distinct = F.collect_set(F.struct("start", "end"))
+    return (
+        stretches.groupBy("owner")
+        .agg(F.sort_array(distinct["start"]).alias("starts"), F.sort_array(distinct["end"]).alias("ends"))
+        .selectExpr(
+            "owner",
+            """zip_with(filter(starts, (start, place) -> place = 0 OR start > ends[place - 1]),
+                        filter(ends, (stop, place) -> place = size(ends) - 1 OR stop < starts[place + 1]),
+                        (start, stop) -> named_struct('start', start, 'end', stop)) AS spans""",
+        )
+    )
 
-        return pa.array((kept(text.as_py(), removed.as_py()) for text, removed in zip(texts, spans)), pa.binary())
 
-    return outside_spans("text", "spans")
+def _outside_spans() -> Column:
+    """The bytes of `text` between its `spans`. As strings they are joined in one pass, and no byte is changed."""
+    return F.expr("""binary(concat_ws('', zip_with(
+        array_prepend(spans.end, 0), array_append(spans.start, length(text)),
+        (start, stop) -> string(substring(text, start + 1, stop - start)))))""")
