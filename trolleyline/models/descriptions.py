@@ -87,24 +87,28 @@ def train_shelf_price_model(
     sightings: DataFrame, catalog: DataFrame, hashed_terms: int = HASHED_TERMS, validate: bool = True
 ) -> Trained | None:
     """A ridge regression of log median price on description, to apply to `price_inputs`; none without prices."""
-    products = price_inputs(catalog).join(typical_prices(sightings), "product_id")
-    products = materialize(products.selectExpr("*", "ln(typical_price) AS label", fold_of("product_id")))
-    n_products = products.count()
-    if not n_products:
-        return None
     encoder = PipelineModel(
         [
             HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=hashed_terms, binary=True),
             VectorAssembler(inputCols=["term_counts", *(f"log_{unit}" for unit in USUAL_PACKS)], outputCol="features"),
         ]
     )
+    products = encoder.transform(price_inputs(catalog).join(typical_prices(sightings), "product_id"))
+    # The assembler names every slot of the vector in the column's metadata, which each task of a fit would be sent.
+    products = products.withMetadata("features", {}).selectExpr(
+        "product_id", "typical_price", "features", "ln(typical_price) AS label", fold_of("product_id")
+    )
+    products = materialize(products)
+    n_products = products.count()
+    if not n_products:
+        return None
 
     def fit(examples: DataFrame) -> PipelineModel:
         regression = LinearRegression(solver="l-bfgs", regParam=5e-4, standardization=False, maxIter=20)
         training = examples.select("features", "label").coalesce(n_products // PRODUCTS_PER_TASK + 1)
         return PipelineModel([fit_line(regression, training)])
 
-    model, predictions = cross_fit(encoder.transform(products), fit, validate)
+    model, predictions = cross_fit(products, fit, validate)
     priced = predictions.selectExpr("product_id", "typical_price", f"{PREDICTED_PRICE} AS predicted_price")
     return Trained(after(encoder.stages, model), priced)
 
