@@ -203,6 +203,14 @@ def test_the_late_sightings_of_a_promoted_product_are_not_paired_with_its_days(s
     assert largest_join() == len(late)
 
 
+def test_a_small_batch_windows_only_its_own_products_and_hands_on_the_others(spark):
+    known = [("a", product, day(0), 1.0) for product in range(500)]
+    batch = [(1, "a", 0, day(1), 2.0, instant(1)), (2, "a", 1, day(1), None, instant(1))]
+    arrivals = Arrivals.of(frame(spark, "price_history", batch), frame(spark, LAST_PRICES, known))
+    assert_same_rows(arrivals.days.select("product_id", "scrape_date"), [(0, day(0)), (0, day(1))])
+    assert_same_rows(arrivals.last_prices(), [("a", 0, day(1), 2.0), *known[1:]])
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [-1, 100_000])
 def test_originals_are_found_in_one_huge_crawl(as_if_large, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr("trolleyline.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)

@@ -27,10 +27,14 @@ VERDICTS = ("accepted", "repeated", "late", "unpriced")
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A batch of sightings judged against the last prices, with one row in `days` per product and date."""
+    """A batch of sightings judged against the last prices, with one row in `days` per product of it and date.
+
+    The last prices of the products that are `absent` from the batch are handed on without entering its windows.
+    """
 
     sightings: DataFrame
     days: DataFrame
+    absent: DataFrame
 
     @classmethod
     def of(cls, sightings: DataFrame, last_prices: DataFrame, changes_only: bool = False) -> "Arrivals":
@@ -42,11 +46,12 @@ class Arrivals:
         """
         by_product = "PARTITION BY retailer, product_id"
         preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        priced = sightings.where(IS_PRICED)
+        present = last_prices.join(priced.select(*PRODUCT).distinct(), PRODUCT, "semi")
         # A remembered price has no instant of arrival, which orders it before everything in the batch.
-        remembered = last_prices.selectExpr("*", "timestamp(NULL) AS landed_at", "bigint(NULL) AS sighting_id")
+        remembered = present.selectExpr("*", "timestamp(NULL) AS landed_at", "bigint(NULL) AS sighting_id")
         days = (
-            sightings.where(IS_PRICED)
-            .unionByName(remembered)
+            priced.unionByName(remembered)
             .groupBy(*PRODUCT_DAY)
             .agg(*exprs(f"min({ARRIVAL}) AS first", f"max({ARRIVAL}) AS last"))
             .selectExpr(
@@ -58,11 +63,12 @@ class Arrivals:
         )
         if changes_only:
             days = days.where("first.price != previous.price OR overtaken IS NULL OR last > overtaken")
-        return cls(sightings, materialize(days))
+        days = materialize(days)
+        return cls(sightings, days, last_prices.join(days.where("overtaken IS NULL"), PRODUCT, "anti"))
 
     def last_prices(self) -> DataFrame:
         """The state after this batch."""
-        return self.days.where("overtaken IS NULL").selectExpr(*PRODUCT_DAY, "first.price")
+        return self.days.where("overtaken IS NULL").selectExpr(*PRODUCT_DAY, "first.price").unionByName(self.absent)
 
     def accepted(self) -> DataFrame:
         """The accepted sightings, each with the date and price of the one before."""
