@@ -83,41 +83,63 @@ def _values_with_roles(pages: DataFrame) -> DataFrame:
     """Each text and attribute of each classed element, with the `role` that it plays in a product box, if any.
 
     The class attribute, which is no value of any field, stands for the element itself: that of a box
-    gets the role `tile`.
+    gets the role `tile`. Boxes are found in each page's arrays, so no element is shuffled.
     """
-    after = "PARTITION BY page_id ORDER BY node DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    before = "PARTITION BY page_id ORDER BY node ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def holds(condition: str) -> str:
-        return f"coalesce(min(if({condition}, node, NULL)) OVER ({after}) <= last, false)"
 
     def judged(entry: Column) -> Column:
         looks = (F.when(entry["value"].rlike(pattern), role) for role, pattern in FIELD_LOOKS.items())
         look = F.when(~entry["key"].eqNullSafe("class"), F.coalesce(*looks))
         return F.struct(entry["key"].alias("attr_name"), entry["value"].alias("value"), look.alias("look"))
 
-    entries = F.expr("array_append(map_entries(attrs), struct(string(NULL) AS key, array_join(texts, '') AS value))")
-    holds_name, holds_price = (holds(f"array_contains(entries.look, '{role}')") for role in ("name", "price"))
+    def with_entries(element: Column) -> Column:
+        text = F.struct(F.lit(None).cast("string").alias("key"), F.array_join(element["texts"], "").alias("value"))
+        entries = F.transform(F.array_append(F.map_entries(element["attrs"]), text), judged)
+        return element.withField("entries", entries).dropFields("attrs", "texts")
+
+    holds_name, holds_price = (
+        _holding(f"transform(elements, element -> array_contains(element.entries.look, '{role}'))")
+        for role in ("name", "price")
+    )
     return (
         read_pages(pages.select("page_id", "retailer", "scrape_date", "html"), None, CLASSED_ELEMENTS)
-        .selectExpr("* EXCEPT (elements)", "inline(elements)")
-        .withColumn("entries", F.transform(entries, judged))
-        .selectExpr("* EXCEPT (attrs, texts)", f"{holds_name} AND {holds_price} AS holds_product")
-        .selectExpr("*", f"holds_product AND NOT {holds('holds_product')} AS is_box")
-        .selectExpr("*", f"max(if(is_box, last, NULL)) OVER ({before}) >= node AS in_box")
-        .selectExpr("* EXCEPT (entries)", "inline(entries)")
+        .withColumn("elements", F.transform("elements", with_entries))
+        .selectExpr("*", f"zip_with({holds_name}, {holds_price}, (name, price) -> name AND price) AS holders")
+        .selectExpr("*", f"zip_with(holders, {_holding('holders')}, (holds, deeper) -> holds AND NOT deeper) AS is_box")
+        .selectExpr("*", f"{_inside('is_box')} AS in_box")
+        .selectExpr("page_id", "retailer", "scrape_date", "inline(arrays_zip(elements, is_box, in_box))")
+        .selectExpr("* EXCEPT (elements)", "elements.tag", "elements.class_attr", "inline(elements.entries)")
         .selectExpr("*", "CASE WHEN is_box AND attr_name = 'class' THEN 'tile' WHEN in_box THEN look END AS role")
     )
 
 
+def _places(marks: str) -> str:
+    return f"array_compact(transform({marks}, (marked, place) -> if(marked, place, NULL)))"
+
+
+def _holding(marks: str) -> str:
+    """For each of a page's `elements`, whether the next marked one is its descendant. This takes linear time."""
+    next_marked = f"""flatten(zip_with({_places(marks)}, array_prepend({_places(marks)}, 0),
+        (place, earlier) -> array_repeat(elements[place].node, coalesce(place - earlier, 0))))"""
+    return f"zip_with(elements, {next_marked}, (element, node) -> coalesce(node <= element.last, false))"
+
+
+def _inside(marks: str) -> str:
+    """For each of a page's `elements`, whether the marked one before it is its ancestor. Marked ones do not nest."""
+    reaches = f"""flatten(zip_with(
+        array_prepend({_places(marks)}, -1), array_append({_places(marks)}, size(elements) - 1),
+        (place, later) -> array_repeat(get(elements, place).last, later - place)))"""
+    return f"zip_with(elements, {reaches}, (element, reach) -> element.node <= reach)"
+
+
 def _tally_roles(values: DataFrame) -> DataFrame:
     """The `count` of each role in each place, and the `evidence` that this is where the role is played.
 
     For names that is the length of a page's distinct ones, which rules out labels that every tile
     repeats and texts that are cut short. For other roles it is the count.
     """
+    name_on_page = exprs("if(role = 'name', value, NULL) AS name", "if(role = 'name', page_id, NULL) AS page_id")
     return (
-        values.groupBy("page_id", *_PLACE, "class_attr", "role", F.expr("if(role = 'name', value, NULL) AS name"))
+        values.groupBy(*_PLACE, "class_attr", "role", *name_on_page)
         .count()
         .groupBy(*_PLACE, "class_attr", "role")
         .agg(*exprs("sum(count) AS count", "sum(coalesce(length(name), count)) AS evidence"))
