@@ -62,8 +62,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:
         database.execute("SET enable_progress_bar = false")
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
