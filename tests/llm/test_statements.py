@@ -1,15 +1,11 @@
-import duckdb
 import pyarrow.parquet as pq
 
 from tests.llm.test_embedding_dedup import COLUMNS, clustered_rows
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, run_sql
 from trolleyline.llm import queries, statements
 
 
-def assert_agrees(result, data_dir, table, sql):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = database.sql(sql).to_arrow_table()
+def assert_agrees(result, expected):
     assert result.columns == expected.column_names
     assert not all(expected["kept"].to_pylist())
     assert_same_rows(result, expected)
@@ -17,7 +13,7 @@ def assert_agrees(result, data_dir, table, sql):
 
 def test_exact_duplicate_groups_agree_with_their_sql(spark, sample_dir):
     result = queries.exact_duplicate_groups(spark, sample_dir)
-    assert_agrees(result, sample_dir, "documents", statements.EXACT_DUPLICATE_GROUPS)
+    assert_agrees(result, run_sql(sample_dir, statements.EXACT_DUPLICATE_GROUPS))
 
 
 def test_embedding_components_agree_with_their_sql(spark, tmp_path):
@@ -25,4 +21,4 @@ def test_embedding_components_agree_with_their_sql(spark, tmp_path):
     rows = clustered_rows(64) + [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable, 1_000)]
     pq.write_table(arrow_table(COLUMNS, rows), tmp_path / "embeddings.parquet")
     result = queries.embedding_components(spark, str(tmp_path))
-    assert_agrees(result, tmp_path, "embeddings", statements.EMBEDDING_COMPONENTS)
+    assert_agrees(result, run_sql(str(tmp_path), statements.EMBEDDING_COMPONENTS))
