@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 import regex
 
 from tests.llm.support import ODD_ROWS, corpus, prose
@@ -58,7 +59,7 @@ def plain_term_spans(rows):
     def discloses(entity, term):
         mutual_information = math.log(together[entity, term] * len(rows) / (n_term[term] * n_entity[entity]))
         information = -math.log(n_entity[entity] / len(rows))
-        return together[entity, term] > 1 and mutual_information >= MAX_DISCLOSURE * information
+        return mutual_information >= MAX_DISCLOSURE * information
 
     for (doc_id, text), held in zip(rows, entities):
         masked = [match.span() for _, match in mentions(text)]
@@ -89,14 +90,23 @@ def test_revealing_words_are_generalised_or_removed(spark):
     ]
     sanitised = [text for _, _, text in tuples(sanitise(corpus(spark, enumerate(texts))).orderBy("doc_id"))]
     assert sanitised[:4] == [
-        "[REMOVED] the har* 🙂 is at [EMAIL]\ufeff or [IP], once",
-        "Ask [EMAIL] for the Har*, [REMOVED]",
-        "call [PHONE][CARD] now",
+        "[REMOVED] the har* 🙂 is at [EMAIL]\ufeff [REMOVED] [IP], once",
+        "[REMOVED] [EMAIL] for the Har*, [REMOVED]",
+        "[REMOVED] [PHONE][CARD] [REMOVED]",
         "",
     ]
     assert sanitised[4:] == texts[4:]
 
 
+@pytest.mark.parametrize("n_rows", [1, 3])
+def test_a_name_and_an_entity_of_a_single_document(spark, n_rows):
+    # The names, the address and the card number are made up.
+    private = [(1, "write to Quillfeather at qf@mail.example"), (2, "Harbottle is at 4111 1111 1111 1111")]
+    others = [(number, "the harbour is at hand, write to it") for number in range(3, 60)]
+    result = sanitise(corpus(spark, private * n_rows + others)).select("doc_id", "text")
+    assert_same_rows(result, [(1, "write to [REMOVED] at [EMAIL]"), (2, "Har* is at [CARD]")] * n_rows + others)
+
+
 def test_copies_of_a_long_text_full_of_entities(spark):
     text = " ".join(f"é user{number}@mail.example" for number in range(20_000)) + " " + "a" * 200_000
     result = tuples(sanitise(corpus(spark, [(1, text), (2, text), (3, "é aaa")])).where("doc_id < 3"))

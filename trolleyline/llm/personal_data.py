@@ -5,6 +5,7 @@ is not enough if the words around it give it away to anyone who has seen them to
 -log p(e) of information, and a term t discloses log p(e | t) - log p(e) of it, both estimated from the documents of
 the whole corpus. Where the disclosed share reaches a threshold, the term is generalised to its first letters, or
 removed if even those disclose too much. Documents without an entity have nothing to protect and stay as they are.
+A word that stands in one document only discloses all of that document's entities, be it a name or just a rare word.
 
 Only the texts that hold an entity are stored and shuffled; of the others, only counts of terms are.
 """
@@ -20,8 +21,6 @@ from trolleyline.operators.joins import join_totals
 
 # The share of an entity's information that a term must not disclose.
 MAX_DISCLOSURE = 0.9
-# The documents that must have both a term and an entity. One alone is no evidence that they belong together.
-MIN_SUPPORT = 2
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
@@ -72,13 +71,13 @@ _ENTITY_HINT = "[0-9@]"
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, replacement: string>>"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_support: int = MIN_SUPPORT) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """One row per input row: doc_id, the `spans` that were replaced, and the sanitised `text`.
 
     A span has `start` and `end` in code points, the end excluded, a `kind` and a `replacement`. Spans of different
     kinds may overlap. Of each kind the leftmost matches count, and one that fails its check is not tried again.
-    A null text gives an empty one. Repeated rows each count as a document of the corpus in the frequency of terms,
-    but once as evidence about an entity. They, and rows with a null id, get the result of their text.
+    A null text gives an empty one. Repeated rows each count as a document of the corpus, for terms and entities
+    alike. They, and rows with a null id, get the result of their text.
     """
     texts = keyed_texts(docs)
     has_entity = F.when(F.col("text").rlike(_ENTITY_HINT), reduce(Column.__or__, map(_has_valid_match, DETECTORS)))
@@ -86,7 +85,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_suppor
     exposed = written(texts.where(has_entity).groupBy("doc", "text").agg(F.count("*").cast("int").alias("n_rows")))
 
     mentions = written(_mentions(exposed))
-    revealing = written(_revealing_terms(texts, exposed, mentions, max_disclosure, min_support))
+    revealing = written(_revealing_terms(texts, exposed, mentions, max_disclosure))
     spans = _spans_by_document(mentions.drop("entity").unionByName(_term_spans(exposed, revealing)))
     sanitised = exposed.join(spans, "doc").select("doc.doc_id", "n_rows", "spans", _rewritten().alias("text"))
 
@@ -145,18 +144,17 @@ def _with_terms(texts: DataFrame, *carried: str) -> DataFrame:
     return texts.select(*carried, words.alias("words")).select(*carried, F.explode(terms).alias("term"))
 
 
-def _revealing_terms(
-    texts: DataFrame, exposed: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int
-) -> DataFrame:
+def _revealing_terms(texts: DataFrame, exposed: DataFrame, mentions: DataFrame, max_disclosure: float) -> DataFrame:
     """Each `doc` with each `term` of it that discloses too much of one of its entities."""
     n_docs = texts.count()
-    holders = mentions.select("doc", "entity").distinct()
+    holders = mentions.select("doc", "entity").distinct().join(exposed.select("doc", "n_rows"), "doc")
     # Entities that are in just the same documents are disclosed alike, so they are counted as one `company`.
     company = F.expr("struct(count(*), bit_xor(xxhash64(doc)), bit_xor(xxhash64(0, doc))) AS company")
-    counts = holders.groupBy("entity").agg(F.count("*").alias("count"), company)
-    supported = counts.where(F.col("count").between(min_support, n_docs - 1))
+    counts = holders.groupBy("entity").agg(F.sum("n_rows").alias("count"), company)
+    # An entity that is in every document holds no information to disclose.
+    informative = counts.where(F.col("count") < n_docs)
     # log p(e | t) - log p(e) >= -share * log p(e) is p(e | t) >= p(e) ** (1 - share).
-    entities = supported.withColumn("certainty", F.pow(F.col("count") / max(n_docs, 1), 1 - max_disclosure))
+    entities = informative.withColumn("certainty", F.pow(F.col("count") / max(n_docs, 1), 1 - max_disclosure))
     # A term in more documents than this cannot reach that certainty, even if it stands beside every mention.
     widest = F.max(F.col("count") / F.col("certainty")) + 1
     protected = written(
@@ -166,12 +164,12 @@ def _revealing_terms(
     )
 
     frequencies = _with_terms(texts).groupBy("term").agg(F.count("*").alias("n_term"))
-    terms = _with_terms(exposed.join(protected, "doc"), "doc", "widest")
-    rare = join_totals(terms, frequencies.where(F.col("n_term") >= min_support), "term").where("n_term <= widest")
+    terms = _with_terms(exposed.join(protected, "doc"), "doc", "n_rows", "widest")
+    rare = join_totals(terms, frequencies, "term").where("n_term <= widest")
     entities_of = protected.select("doc", F.inline("entities"))
-    together = written(rare.select("doc", "term", "n_term").join(entities_of, "doc"))
+    together = written(rare.select("doc", "n_rows", "term", "n_term").join(entities_of, "doc"))
 
-    discloses = F.expr(f"count(*) >= greatest(max(certainty * n_term), {min_support}) AS discloses")
+    discloses = F.expr("sum(n_rows) >= max(certainty * n_term) AS discloses")
     counted = together.groupBy("company", "term").agg(discloses)
     return join_totals(together, counted.where("discloses"), ["company", "term"]).select("doc", "term").distinct()
 
