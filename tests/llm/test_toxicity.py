@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import frame, read_rows, tuples
-from trolleyline.llm.queries import toxicity_scores
+from trolleyline.llm.deobfuscation import Characters, Deobfuscator
+from trolleyline.llm.queries import spread_documents, toxicity_scores
 from trolleyline.llm.toxicity import THRESHOLD, ToxicityModel
 
 LABELS = "doc_id bigint, toxic int"
@@ -44,6 +45,31 @@ def test_disguised_words_are_restored_and_score_as_the_plain_ones(spark, model):
     assert min(scores) >= THRESHOLD
 
 
+def test_words_with_several_doublings_or_splits_are_restored(spark, larger_dir):
+    deobfuscator = Deobfuscator.fit(spread_documents(spark, larger_dir))
+    # Made-up disguises, in which some drops only pay together.
+    plain = {"iiddiioott": "idiot", "ttrraasshh": "trash", "ssttuuppiidd": "stupid", "st up id": "stupid"}
+    assert deobfuscator.restore_all([*plain]) == [*plain.values()]
+
+
+def test_a_split_beside_a_look_alike_is_closed(model):
+    # Made-up disguises.
+    assert model.deobfuscator.restore_all(["stup 1d", "m0 r0n"]) == ["stupid", "moron"]
+
+
+def test_readings_are_those_of_one_search_through_the_whole_text(model):
+    # Made-up prose, corrupted at random.
+    rng, decoder, texts = random.Random(2), model.deobfuscator, []
+    for number in range(400):
+        text, plainness = f"{prose(number, 4)} {rng.choice([*DISGUISES])} {prose(-number, 2)}", rng.choice([5, 20, 99])
+        forms = ((sign, sign * 2, f"{sign} ", "1") for sign in text)
+        texts.append("".join(rng.choices(each, (plainness, 6, 3, 1))[0] for each in forms))
+    characters = Characters(texts)
+    doubts = decoder._doubts(characters)
+    whole = [decoder._viterbi(characters, *doubts, *bounds) for bounds in zip(characters.starts, characters.ends)]
+    assert decoder.restore_all(texts) == whole
+
+
 def test_plain_text_numbers_and_punctuation_stay(spark, model):
     texts = [prose(1, 500), "the 1000 on 3.14, an 1 2 3!", "stupid! moron!!! the", "日本語 — привет", "", "a\nb\nc"]
     assert applied(spark, model.deobfuscator.restore, [*texts, None]) == [*texts, ""]

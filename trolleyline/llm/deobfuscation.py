@@ -2,8 +2,9 @@
 
 The source is a character language model, counted over a whole corpus. The channel writes a look-alike for a
 letter, puts separators into a word, or repeats a character, each at a cost. The readings of a text form a lattice,
-and the Viterbi algorithm finds the likeliest. Most of a text has one reading only, and all paths meet again after
-a few such characters. So array operations find the doubtful places, and only the lattices around them are searched.
+and the Viterbi algorithm finds the likeliest. Most characters have one reading only, and all paths meet again after
+a few of those, so the lattice falls into small ones. Array operations prove for most of these that nothing beats the
+text as written, and all others are searched with every arc.
 """
 
 import unicodedata
@@ -58,6 +59,11 @@ _CONTEXT = ORDER - 1
 _N_CONTEXTS = N_SYMBOLS**_CONTEXT
 _MARGIN = "\n" * (WIDEST_GAP + ORDER)
 
+# A lattice with more doubtful places than this is searched at once, as trying all its detours would take longer.
+_FEW_DOUBTS = 8
+# Costs that differ by less than this may be equal but for rounding.
+_ROUNDING = 1e-6
+
 
 def _symbol(character: str) -> int:
     if not character.isalpha():
@@ -124,9 +130,7 @@ class Deobfuscator:
         """The same for texts that a task holds."""
         characters = Characters(texts)
         noise, is_disguise = self._doubts(characters)
-        doubtful = np.flatnonzero((noise != NEEDED) | is_disguise)
-        firsts = doubtful[np.diff(doubtful, prepend=-ORDER) > _CONTEXT]
-        lasts = doubtful[np.diff(doubtful, append=len(noise) + ORDER) > _CONTEXT]
+        firsts, lasts = self._lattices_to_search(characters.symbols, noise, is_disguise)
 
         pieces, done = [[] for _ in texts], characters.starts.tolist()
         for row, first, last in zip(np.searchsorted(characters.ends, firsts), firsts.tolist(), lasts.tolist()):
@@ -146,11 +150,7 @@ class Deobfuscator:
         starts, ends = runs_of(in_word)
         gaps, is_single = starts[1:] - ends[:-1], ends - starts == 1
         repeats = np.flatnonzero((codes[1:] == codes[:-1]) & in_word[1:]) + 1
-        breaks = np.flatnonzero(is_letter[:-2] & ~in_word[1:-1] & is_letter[2:]) + 1
-        # Any space and any double letter may be noise, but gets an arc only if that wins where it stands.
-        for way, places in ((WORD_BREAK, breaks), (DOUBLING, repeats)):
-            noise[places[self._gains_of_dropping(characters.symbols, places) > DROP_COSTS[way]]] = way
-        noise[repeats[~is_letter[repeats]]] = DOUBLING
+        noise[repeats] = DOUBLING
         thirds = repeats[codes[repeats] == codes[repeats - 2]]
         noise[thirds] = noise[thirds - 1] = STRETCH
         # A word is spelled out if three or more single characters follow each other.
@@ -164,16 +164,45 @@ class Deobfuscator:
         for start, end in _runs_before_no_letter(in_word & ~is_letter | (noise == SPELLING_GAP), is_letter):
             noise[start:end][in_word[start:end] | ~is_letter[start - 1]] = NEEDED
             in_word[start:end] &= is_letter[start - 1]
+        breaks = np.flatnonzero(in_word[:-2] & ~in_word[1:-1] & in_word[2:]) + 1
+        noise[breaks[(noise[breaks] == NEEDED) & (codes[breaks] != ord("\n"))]] = WORD_BREAK
         return noise, in_word & ~is_letter
 
-    def _gains_of_dropping(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How much the language model's cost falls if the character at each place alone is left out."""
-        around = [symbols[places + step].astype(np.int32) for step in range(-_CONTEXT, ORDER)]
-
-        def cost(path: list[np.ndarray]) -> np.ndarray:
-            return sum(self.costs.take(_grams(path[end - ORDER : end])) for end in range(ORDER, len(path) + 1))
-
-        return cost(around) - cost(around[:_CONTEXT] + around[ORDER:])
+    def _lattices_to_search(
+        self, symbols: np.ndarray, noise: np.ndarray, is_disguise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last doubtful place of each lattice, except those that provably read best as written."""
+        doubtful = np.flatnonzero((noise != NEEDED) | is_disguise)
+        openings = np.flatnonzero(np.diff(doubtful, prepend=-ORDER) > _CONTEXT)
+        sizes = np.diff(openings, append=len(doubtful))
+        firsts, lasts = doubtful[openings], doubtful[openings + sizes - 1]
+        searched = sizes > _FEW_DOUBTS
+        searched[np.searchsorted(lasts, np.flatnonzero(is_disguise))] = True
+        winning = self._winning_detours(symbols, noise, doubtful[np.repeat(~searched, sizes)])
+        searched[np.searchsorted(lasts, winning)] = True
+        return firsts[searched], lasts[searched]
+
+    def _winning_detours(self, symbols: np.ndarray, noise: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The last drop of each detour from one of the `places` that costs no more than the text as written.
+
+        A detour drops one or more characters, and ends when its state is that of the written text again. The extra
+        cost of a reading is the sum of those of its detours, so it can only win if one of them does.
+        """
+        wide = np.pad(symbols, (_CONTEXT, 0)).astype(np.int32)
+        grams = _grams([wide[step : len(symbols) + step] for step in range(ORDER)])
+        as_written = self.costs.take(grams)
+        states, extra, winning = grams[places] // N_SYMBOLS, np.zeros(len(places)), [places[:0]]
+        while len(places):
+            extra, further_drops = extra + np.take(DROP_COSTS, noise[places]) - as_written[places], []
+            for step in range(1, ORDER):
+                ahead = places + step
+                forks = np.flatnonzero(noise[ahead] != NEEDED)
+                further_drops.append((ahead[forks], states[forks], extra[forks]))
+                read = states * N_SYMBOLS + symbols[ahead]
+                states, extra = read % _N_CONTEXTS, extra + self.costs.take(read) - as_written[ahead]
+            winning.append(places[extra < _ROUNDING])
+            places, states, extra = map(np.concatenate, zip(*further_drops))
+        return np.concatenate(winning)
 
     def _viterbi(self, characters: Characters, noise: np.ndarray, is_disguise: np.ndarray, start: int, end: int) -> str:
         """The best reading from `start` to `end`. A state is the last symbols read, a path a linked list."""
