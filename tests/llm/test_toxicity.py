@@ -1,6 +1,7 @@
 """The insults in these tests, and their disguises, are made up for them."""
 
 import random
+import string
 import zlib
 
 import pytest
@@ -81,6 +82,19 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_read(spark, model):
     assert len(kept) == len(ODD_ROWS) and (1,) not in kept
 
 
+def test_the_rarer_of_many_insults_count_too(spark):
+    # Made-up insults of four terms each. The last hundred stand in fewer examples than the others.
+    rng = random.Random(3)
+    insults = ["".join(rng.sample(string.ascii_lowercase, 8)) for _ in range(700)]
+    endings = insults * 6 + insults[:600] + [""] * 12_000
+    rows = [(number, f"{prose(number, 8)} {ending}") for number, ending in enumerate(endings)]
+    labels = [(number, int(bool(ending))) for number, ending in enumerate(endings)]
+    model = ToxicityModel.fit(corpus(spark, rows), frame(spark, LABELS, labels))
+    clean, *toxic = applied(spark, model.score, [f"{prose(10**6, 8)} {ending}" for ending in ["", *insults]])
+    assert clean < THRESHOLD
+    assert sum(score < THRESHOLD for score in toxic) == 0
+
+
 @pytest.mark.parametrize("rows, labels", [([], []), ([(1, "calm"), (2, None)], [(1, 0), (2, 0)])])
 def test_without_toxic_examples_nothing_is_rejected(spark, rows, labels):
     model = ToxicityModel.fit(corpus(spark, rows), frame(spark, LABELS, labels))

@@ -21,9 +21,8 @@ from trolleyline.llm.deobfuscation import BOUNDARY, Characters, Deobfuscator, ru
 
 THRESHOLD = 0.7
 
-# The bounds of the classifier: the labelled documents that it is fitted on, and its number of weights.
+# The most labelled documents that the classifier is fitted on. Their vocabulary bounds its number of weights.
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 2_048
 
 STEM_LENGTHS = (4, 5, 6)
 # By how many standard errors a term's share of toxic examples must exceed that of all examples.
@@ -43,9 +42,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> "ToxicityModel":
         """Learn the spelling of all `docs`, and toxicity from at most `max_examples` of `labels` (doc_id, toxic).
 
         The examples are those whose ids hash lowest. Labels with a null are ignored, and an id with several is
@@ -57,7 +54,7 @@ class ToxicityModel:
         distinct = labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).alias("toxic"))
         examples = written(distinct.select(deobfuscator.restore("text").alias("text"), "toxic"))
 
-        terms = _telling_terms(examples, max_terms)
+        terms = _telling_terms(examples)
         lexicon = HashTable(terms, np.arange(len(terms)), missing=-1)
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +127,8 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
     return numbers[np.diff(numbers, prepend=-1) != 0]
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of the terms that most significantly go with toxicity, and at least double its odds."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """The hashes of all terms that significantly go with toxicity, and at least double its odds."""
     n_toxic, n_examples = examples.selectExpr("count_if(toxic)", "count(*)").first()
     rate = (n_toxic + 0.5) / (n_examples + 1)
     counts = examples.mapInArrow(_count_terms, "term bigint, n bigint, n_toxic bigint").groupBy("term")
@@ -141,8 +138,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         ((toxic > 1) & (toxic * (1 - rate) > 2 * rate * (n - toxic))).alias("is_strong"),
     )
     telling = judged.where(F.col("is_strong") & (F.col("significance") >= MIN_SIGNIFICANCE))
-    best = telling.orderBy(F.desc("significance"), "term").limit(max_terms)
-    return best.toArrow()["term"].to_numpy().view(np.uint64)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy()).view(np.uint64)
 
 
 def _features(texts: Sequence[str], lexicon: HashTable) -> pa.RecordBatch:
