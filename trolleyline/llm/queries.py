@@ -1,6 +1,7 @@
 """Each corpus operator as a job on the whole tables of a data folder, with a compact, comparable result.
 
-The tables are `documents` (doc_id, text, source), `labels` (doc_id, toxic) and `embeddings` (vec_id, embedding, label).
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic) and `embeddings`
+(vec_id, embedding, label).
 """
 
 from functools import partial
@@ -8,17 +9,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trolleyline.llm import personal_data, toxicity
+from trolleyline.llm import personal_data, quality, toxicity
 from trolleyline.llm.byte_bpe import ByteBpe
 from trolleyline.llm.corpus import whole_text
+from trolleyline.llm.decision_lists import DecisionList
 from trolleyline.llm.embedding_dedup import near_duplicate_vectors
 from trolleyline.llm.exact_dedup import exact_duplicates
 from trolleyline.llm.language_model import score_documents
 from trolleyline.llm.license_templates import TEMPLATES, Template
 from trolleyline.llm.licenses import scan_licenses
+from trolleyline.llm.manifest import Manifest
 from trolleyline.llm.mixing import Mix, cyclic_weights, mix_sources
 from trolleyline.llm.repeats import remove_repeats
 from trolleyline.llm.simhash import near_duplicates
+from trolleyline.llm.spelling import variant_groups, word_occurrences
 from trolleyline.sources.tables import spread
 
 # The weights that the sources get in turn.
@@ -156,6 +160,41 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main statistics, whether it fails a fixed rule, whether it is kept, and the rule that decides."""
+    docs = spread_documents(spark, data_dir)
+    rules = quality.learn_rules(docs, read_corpus_table(spark, data_dir, "labels"))
+    return quality.judge(docs, rules).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~DecisionList(quality.BASE_RULES, default=True).verdict()).alias("base_failed"),
+        "kept",
+        "rule",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents with the much commoner word one edit away, and where following those ends."""
+    return variant_groups(word_occurrences(spread_documents(spark, data_dir)))
+
+
+def verified_copy(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of `docs`, the digest of its proof, and the verdict on its received copy."""
+    return Manifest.build(docs).verify(received).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        "sha2(array_join(proof.siblings, ''), 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether the CRC-32 of a row's id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
