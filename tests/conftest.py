@@ -11,6 +11,9 @@ from trolleyline.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A second file system that needs no server: the tests' folders, seen through a mount table.
+        "spark.hadoop.fs.viewfs.mounttable.tests.link./mount": tmp_path_factory.getbasetemp().as_uri(),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
@@ -59,6 +62,21 @@ def target(tmp_path):
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def mounted(tmp_path_factory):
+    """The address of a test's folder on the second file system."""
+    return lambda folder: f"viewfs://tests/mount/{os.path.relpath(folder, tmp_path_factory.getbasetemp())}"
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Writes the given input tables and returns their folder."""

@@ -2,7 +2,9 @@
 
 import csv
 import datetime as dt
+import itertools
 import math
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trolleyline.sources.files import Files
 from trolleyline.sources.lake import LakeTable
 from trolleyline.sources.tables import SCHEMAS
 
@@ -73,8 +76,31 @@ def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 
 def data_files(folder: str) -> set[Path]:
-    """The part files below a folder. Every write gives its files new names."""
-    return set(Path(folder).rglob("part-*"))
+    """The part files that readers see below a folder. Every write gives its files new names."""
+    found = Path(folder).rglob("part-*")
+    return {path for path in found if not any(part.startswith("_") for part in path.relative_to(folder).parts)}
+
+
+def file_versions(folder: str) -> dict[Path, tuple[int, int]]:
+    """Every file below a folder, the hidden ones too, with its size and time."""
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, keeping their sizes and times, so that only opening them can tell."""
+    originals = [(path, path.read_bytes(), path.stat()) for path in paths]
+
+    def overwrite(content_for):
+        for path, content, status in originals:
+            path.write_bytes(content_for(content))
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    overwrite(lambda content: bytes(len(content)))
+    try:
+        yield
+    finally:
+        overwrite(lambda content: content)
 
 
 def csv_lines(folder: str) -> list[list[str]]:
@@ -94,20 +120,39 @@ class Stop(Exception):
 @contextmanager
 def stopping_at(output: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the job inside to be stopped just before, or just after, it writes the table whose path ends so."""
-    replace = LakeTable.replace
 
-    def replace_or_stop(table, *arguments, **options):
-        if after_writing or not table.path.endswith(output):
-            replace(table, *arguments, **options)
-        if table.path.endswith(output):
-            raise Stop("stopped by the test")
-        return table
+    def or_stop(write):
+        def write_or_stop(table, *arguments, **options):
+            if after_writing or not table.path.endswith(output):
+                write(table, *arguments, **options)
+            if table.path.endswith(output):
+                raise Stop("stopped by the test")
+            return table
 
-    with mock.patch.object(LakeTable, "replace", replace_or_stop):
+        return write_or_stop
+
+    with mock.patch.multiple(LakeTable, replace=or_stop(LakeTable.replace), append_once=or_stop(LakeTable.append_once)):
         with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
             yield
 
 
+@contextmanager
+def stopping_after_moves(n_moves: int) -> Iterator[list[Stop]]:
+    """Let the job inside move so many files or folders and stop it at the next. The list then holds the stop."""
+    move, made, stops = Files.move, itertools.count(), []
+
+    def move_or_stop(*arguments):
+        if next(made) >= n_moves:
+            raise Stop("stopped by the test")
+        move(*arguments)
+
+    with mock.patch.object(Files, "move", move_or_stop):
+        try:
+            yield stops
+        except Stop as stop:
+            stops.append(stop)
+
+
 def _order(row: tuple) -> tuple:
     """Sorts by the exact values first, so that rounding cannot move a row."""
     exact = [

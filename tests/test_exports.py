@@ -8,9 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.brute_force import split_csv
-from tests.support import assert_same_rows, csv_lines, data_files, day, frame, instant, tuples
+from tests.support import assert_same_rows, csv_lines, data_files, day, frame, instant, run_sql, tuples
 from trolleyline.functions.csv_text import csv_fields, csv_records, quotes_closed
+from trolleyline.plans import statements
 from trolleyline.plans.exports import csv_exports_ingest, dated_snapshot_export
+from trolleyline.plans.lake import lake_partition_reload, price_periods_merge
 from trolleyline.sources.exports import dated_key, read_export, save_snapshot, write_export
 
 
@@ -136,3 +138,10 @@ def test_an_unreadable_newer_upload_takes_the_older_one_out_of_the_lake(spark, t
     assert csv_exports_ingest(
         spark, tables(export_files=[upload, (2, upload[1], instant(1), None)]), target
     ).count() == 0
+
+
+@pytest.mark.parametrize("job", [dated_snapshot_export, lake_partition_reload, price_periods_merge])
+def test_a_job_runs_and_runs_again_on_another_file_system(spark, awkward_dir, target, mounted, job):
+    expected = run_sql(awkward_dir, statements.statement(job.__name__))
+    for _ in range(2):
+        assert_same_rows(job(spark, mounted(awkward_dir), mounted(target)), expected)

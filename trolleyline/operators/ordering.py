@@ -16,7 +16,9 @@ from trolleyline.workspace import materialize, shared_folder
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
     """Add each row's `position` from 0 in the given order, among the rows that equal it in the columns `within`.
 
     A window would sort each group in one task. Here all rows are sorted in ranges, and a row's position is its place
@@ -30,7 +32,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequen
     stretches = numbered.groupBy("_group", "_range").agg(*exprs("max(_row) + 1 AS _end", "count(*) AS _size"))
     so_far = F.sum("_size").over(Window.partitionBy("_group").orderBy("_range"))
     shifts = broadcast_if_small(stretches.select("_group", "_range", (so_far - F.col("_end")).alias("_shift")))
-    return numbered.join(shifts, ["_group", "_range"]).select(*rows.columns, F.expr("_row + _shift AS position"))
+    return numbered.join(shifts, ["_group", "_range"]).select(*rows.columns, F.expr("_row + _shift").alias(name))
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:

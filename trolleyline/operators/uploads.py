@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trolleyline.functions import exprs
 from trolleyline.functions.csv_text import csv_fields, csv_records, quotes_closed
 
 UPLOAD_COLUMNS = ["product_name", "price", "weight", "category"]
@@ -12,7 +13,8 @@ DATED_NAME = r"(?:^|/)([^/]+)_(?!0000)([0-9]{8})\.csv\z"
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload: what its name says, its `header`, and its `records` after the header.
 
-    A record has its `fields`, or, if it is bad, its `fault` and its `text`.
+    A record has its `fields`, or, if it is bad, its `fault` and its `text`. A large upload may come as several rows
+    that each have its header and say how many `records_before` theirs it holds.
     """
 
     def parse(text: Column) -> Column:
@@ -44,6 +46,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
                     ELSE 'bad_header' END AS status""",
             "header",
             f"{judged} AS records",
+            "records_before" if "records_before" in uploads.columns else "0L AS records_before",
         )
     )
 
@@ -59,17 +62,16 @@ def with_key_status(files: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
-def audit_uploads(files: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Each parsed file's status and its numbers of good and bad records. Only the counts are shuffled."""
-    counted = files.selectExpr(
-        "file_id",
-        "retailer",
-        "scrape_date",
-        "status",
-        "size(filter(records, record -> record.fault IS NULL)) AS good",
-        "size(records) AS total",
+def count_records(files: DataFrame) -> DataFrame:
+    """Each parsed file's `good` and `total` records. Only the counts are shuffled."""
+    return files.groupBy("file_id", "retailer", "scrape_date", "status").agg(
+        *exprs("sum(size(filter(records, record -> record.fault IS NULL))) AS good", "sum(size(records)) AS total")
     )
-    return with_key_status(counted, uploads).selectExpr(
+
+
+def audit_uploads(files: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each parsed file's status and its numbers of good and bad records."""
+    return with_key_status(count_records(files), uploads).selectExpr(
         "file_id",
         "retailer",
         "scrape_date",
@@ -96,7 +98,40 @@ def bad_records(files: DataFrame) -> DataFrame:
     """The bad records of loaded files as they were written, with the reason."""
     return (
         files.where("status = 'loaded'")
-        .selectExpr("file_id", "posexplode(records) AS (position, record)")
+        .selectExpr("file_id", "records_before", "posexplode(records) AS (position, record)")
         .where("record.fault IS NOT NULL")
-        .selectExpr("file_id", "position + 1 AS record_no", "record.fault AS reason", "record.text")
+        .selectExpr("file_id", "records_before + position + 1 AS record_no", "record.fault AS reason", "record.text")
+    )
+
+
+def ledger_entries(uploads: DataFrame, counts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What each of a bounded batch of `uploads` adds and withdraws, by its record `counts` and the `ledger` so far.
+
+    An upload withdraws the one before it under its key, and `stands` unless a later one does the same. One that comes
+    after a later upload of its key is 'replaced' from the start, and changes nothing.
+    """
+    batch, day = uploads.join(counts, "file_id"), ["retailer", "scrape_date"]
+    earlier = ledger.join(batch, "object_key", "semi").groupBy("object_key")
+    days = ledger.join(batch, day, "semi").groupBy(day).agg(F.expr("sum(added - withdrawn) AS day_so_far"))
+    of_key = "PARTITION BY object_key, is_overtaken ORDER BY uploaded_at, file_id"
+    just_before = f"lag(struct(uploaded_at, file_id, added)) OVER ({of_key})"
+    day_in_batch = "sum(added - withdrawn) OVER (PARTITION BY retailer, scrape_date ORDER BY uploaded_at, file_id)"
+    status = "CASE WHEN scrape_date IS NULL THEN 'bad_key' WHEN is_overtaken THEN 'replaced' ELSE status END"
+    return (
+        batch.join(earlier.agg(F.expr("max(struct(uploaded_at, file_id, added)) AS stored")), "object_key", "left")
+        .join(days, day, "left")
+        .selectExpr("*", "(struct(uploaded_at, file_id, 0L AS added) < stored) IS TRUE AS is_overtaken")
+        .withColumn("status", F.expr(status))
+        .selectExpr("*", "if(status = 'loaded', good, 0) AS added")
+        .selectExpr(
+            "*",
+            f"if(is_overtaken, NULL, nvl({just_before}, stored)) AS previous",
+            f"NOT is_overtaken AND lead(file_id) OVER ({of_key}) IS NULL AS stands",
+        )
+        .selectExpr("*", "previous.file_id AS replaces_id", "nvl(previous.added, 0) AS withdrawn")
+        .selectExpr(
+            "*",
+            "withdrawn > 0 AND replaces_id <=> stored.file_id AS withdraws_stored",
+            f"if(scrape_date IS NULL, NULL, nvl(day_so_far, 0) + {day_in_batch}) AS day_records",
+        )
     )

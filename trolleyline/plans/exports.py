@@ -11,19 +11,15 @@ from trolleyline.functions import exprs
 from trolleyline.functions.prices import plain_price, price_per_unit
 from trolleyline.functions.sizes import plain_quantity
 from trolleyline.operators.cleaning import RAW_FIELDS
+from trolleyline.operators.offers import MAX_LOST_SHARE
 from trolleyline.operators.runs import of_newest_runs
 from trolleyline.operators.uploads import audit_uploads, bad_records, good_records, parse_uploads, with_key_status
 from trolleyline.plans.outputs import output_folder
-from trolleyline.sources.exports import (
-    dated_key,
-    known_format,
-    read_export,
-    read_uploaded_files,
-    save_snapshots,
-    write_export,
-)
-from trolleyline.sources.files import folder_of
+from trolleyline.sources.csv_files import PART_BYTES, as_uploads, read_csv_files
+from trolleyline.sources.exports import dated_key, known_format, read_export, save_snapshots, write_export
+from trolleyline.sources.files import file_versions, folder_of
 from trolleyline.sources.lake import RUN_PARTITIONS, store
+from trolleyline.sources.run_exports import publish_runs
 from trolleyline.sources.tables import of_runs, read_table, small_table, spread
 from trolleyline.workspace import concurrently, materialize
 
@@ -70,6 +66,22 @@ def _export_days(snapshots: DataFrame, days: list[tuple], target: str, folder: s
     return saved.join(counts, same_name & F.expr("endswith(location, '/' || object_key)")).drop("location")
 
 
+def guarded_run_publish(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    max_lost_share: float = MAX_LOST_SHARE,
+    retailers: Sequence[str] | None = None,
+    dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    """Let each new run replace its day's CSV in `exports` unless it lost too many categories, and return the `journal`.
+
+    Runs that are held go to `held_runs`. An export changes only when its successor has been read back and found right.
+    """
+    records = of_runs(read_table(spark, data_dir, "raw_products"), retailers, dates)
+    return publish_runs(records, output_folder(spark, target), max_lost_share)
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all raw records with their unit price to products.csv, and return what a reader gets back."""
     records = spread(read_table(spark, data_dir, "raw_products").drop("run_at"))
@@ -77,33 +89,44 @@ def csv_round_trip(spark: SparkSession, data_dir: str, target: str | None = None
     return read_export(spark, [write_export(records, f"{output_folder(spark, target)}/products.csv")], records.schema)
 
 
-def _uploads(spark: SparkSession, data_dir: str, uploads_dir: str | None) -> DataFrame:
-    return read_uploaded_files(spark, uploads_dir) if uploads_dir else read_table(spark, data_dir, "export_files")
+def _uploads(spark: SparkSession, data_dir: str, folder: str | None, part_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The uploads parsed, and the list of them."""
+    if folder:
+        parts = as_uploads(read_csv_files(spark, [folder], part_bytes))
+        return parse_uploads(parts), as_uploads(file_versions(spark, folder))
+    uploads = read_table(spark, data_dir, "export_files")
+    return parse_uploads(spread(uploads)), uploads
 
 
-def csv_exports_audit(spark: SparkSession, data_dir: str, uploads_dir: str | None = None) -> DataFrame:
+def csv_exports_audit(
+    spark: SparkSession, data_dir: str, uploads_dir: str | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Check every uploaded CSV object: its dated name, whether it was replaced, its header and its records.
 
     The objects are the rows of `export_files`, or the files under `uploads_dir` if that is given.
     """
-    uploads = _uploads(spark, data_dir, uploads_dir)
-    return audit_uploads(parse_uploads(spread(uploads)), uploads)
+    return audit_uploads(*_uploads(spark, data_dir, uploads_dir, part_bytes))
 
 
 def csv_exports_ingest(
-    spark: SparkSession, data_dir: str, target: str | None = None, uploads_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    uploads_dir: str | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Load uploaded CSV objects into the lake `products`; what is bad goes to `bad_files` and `bad_records`.
 
     The objects are the rows of `export_files`, or the files under `uploads_dir` if that is given.
     """
-    target, uploads = output_folder(spark, target), _uploads(spark, data_dir, uploads_dir)
-    files = materialize(with_key_status(parse_uploads(spread(uploads)), uploads))
+    target = output_folder(spark, target)
+    files = materialize(with_key_status(*_uploads(spark, data_dir, uploads_dir, part_bytes)))
     unusable = files.where("status NOT IN ('loaded', 'replaced')")
+    reasons = unusable.selectExpr("file_id", "object_key", "status AS reason").distinct()
     lake, *_ = concurrently(
         spark,
         lambda: store(good_records(files), f"{target}/products", RUN_PARTITIONS, covering=files),
-        lambda: store(unusable.selectExpr("file_id", "object_key", "status AS reason"), f"{target}/bad_files"),
+        lambda: store(reasons, f"{target}/bad_files"),
         lambda: store(bad_records(files), f"{target}/bad_records"),
     )
     return lake.read()

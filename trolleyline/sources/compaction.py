@@ -1,85 +1,89 @@
-"""Merging the small files that incremental loads leave in a partitioned Parquet lake."""
+"""Merging the small files that incremental loads leave in a partitioned Parquet lake, and clustering their rows."""
 
-import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trolleyline.operators.joins import broadcast_if_small
-from trolleyline.sources.files import Files, literal_path
-from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable
+from trolleyline.functions import exprs
+from trolleyline.operators.joins import MAX_BROADCAST_ROWS
+from trolleyline.operators.ordering import with_position
+from trolleyline.sources.files import FILE_VERSION, folder_of, literal_path
+from trolleyline.sources.lake import RUN_PARTITIONS, SORTED_FILE_OPTIONS, partition_files
+from trolleyline.sources.publishing import check_same_rows, publishing
+from trolleyline.sources.tables import small_table
 from trolleyline.workspace import materialize
 
 TARGET_BYTES = 128 << 20
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def compact_lake(
-    spark: SparkSession, lake_dir: str, target_bytes: int = TARGET_BYTES, partition_by: Sequence[str] = RUN_PARTITIONS
+    spark: SparkSession,
+    lake_dir: str,
+    target_bytes: int = TARGET_BYTES,
+    partition_by: Sequence[str] = RUN_PARTITIONS,
+    cluster_by: Sequence[str] = (),
+    rewrite_all: bool = False,
 ) -> DataFrame:
     """Rewrite the partitions of a lake that have more files than their size needs, and report on every partition.
 
-    Their rows are first copied, and the copy is checked against them. It is kept until the new files have passed
-    the same check, and a run after a stop first puts back from it whatever is missing. Nothing else may write to
-    the lake meanwhile.
+    The new files are checked against the old ones and only then published, so neither a bad write nor a stop changes
+    a row. With `cluster_by`, each new file holds one range of those columns in order, and filters on them skip most
+    files and row groups; `rewrite_all` does that for partitions with few files too. No load may run meanwhile, and if
+    one is noticed the job fails and changes nothing.
     """
     lake_dir, partition = lake_dir.rstrip("/"), list(partition_by)
-    files, unfinished = Files(spark, lake_dir), f"{lake_dir}/_compacting"
-    if files.exists(f"{lake_dir}/_spark_metadata"):
-        raise ValueError(f"A stream keeps its own list of the files in {lake_dir}, so they cannot be replaced")
-    if files.has_content(unfinished):
-        _restore(spark, lake_dir, partition, **json.loads(files.read_text(unfinished)))
-        files.write_text(unfinished, "")
-
-    before = _file_counts(spark, lake_dir, partition, "before")
-    allowed = before.selectExpr("*", f"ceil(bytes_before / {target_bytes:d}) AS allowance")
-    crowded = broadcast_if_small(allowed.where("files_before > allowance"))
-    if not crowded.isEmpty():
-        lake = LakeTable(spark, lake_dir, _schema(spark, lake_dir, partition), partition)
-        with files.staging_folder(lake_dir, keep_on_failure=True) as staging:
-            copy = LakeTable(spark, f"{staging}/rows", lake.schema).replace(lake.read_partitions_of(crowded))
-            _check(copy.read(), lake.read_partitions_of(crowded))
-            files.write_text(unfinished, json.dumps({"copy": copy.path, "schema": lake.schema.jsonValue()}))
-            _overwrite(lake, copy.read().join(crowded, partition), crowded.selectExpr("sum(allowance)").first()[0])
-            _check(lake.read_partitions_of(crowded), copy.read())
-            files.write_text(unfinished, "")
-    return before.join(_file_counts(spark, lake_dir, partition, "after"), partition)
-
-
-def _file_counts(spark: SparkSession, lake_dir: str, partition: list[str], when: str) -> DataFrame:
-    """Each partition's files and bytes, from the listing alone. Partition values stay text, so "007" is not 7."""
-    columns = ", ".join([_FILE_COLUMNS, *(f"{name} string" for name in partition)])
-    listing = spark.read.load(literal_path(lake_dir), "binaryFile", columns).drop("modificationTime", "content")
-    if unnamed := set(listing.columns) - {"path", "length", *partition}:
-        raise ValueError(f"{lake_dir} is also partitioned by {', '.join(sorted(unnamed))}")
-    counts = listing.fillna("", partition).groupBy(partition)
-    return materialize(counts.agg(F.count("*").alias(f"files_{when}"), F.sum("length").alias(f"bytes_{when}")))
-
-
-def _schema(spark: SparkSession, lake_dir: str, partition: list[str]) -> StructType:
-    stored = spark.read.parquet(literal_path(lake_dir), mergeSchema=True).drop(*partition).schema
-    return StructType([*stored, *(StructField(name, StringType()) for name in partition)])
-
-
-def _overwrite(lake: LakeTable, rows: DataFrame, n_files: int) -> None:
-    """Each row falls to one of its partition's `allowance` of files, and one task writes all rows of a file."""
-    file = F.pmod(F.xxhash64(F.to_json(F.struct(*lake.schema.names))), "allowance")
-    dealt = rows.repartition(n_files, *lake.partition_by, file).select(*lake.schema.names)
-    writer = dealt.write.partitionBy(*lake.partition_by).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-    writer.parquet(lake.path, "overwrite")
-
-
-def _check(written: DataFrame, original: DataFrame) -> None:
-    """Compare the number of rows and the sum of their hashes, which cover the partition values too."""
-    digest = "count(*)", "sum(cast(xxhash64(to_json(struct(*))) AS decimal(38, 0)))"
-    if written.selectExpr(*digest).first() != original.selectExpr(*digest).first():
-        raise OSError("The rewritten partitions do not hold the rows of the old ones")
-
-
-def _restore(spark: SparkSession, lake_dir: str, partition: list[str], copy: str, schema: dict) -> None:
-    lake = LakeTable(spark, lake_dir, StructType.fromJson(schema), partition)
-    rows = LakeTable(spark, copy, lake.schema).read()
-    lake.append(rows.exceptAll(lake.read_partitions_of(rows)))
+    with publishing(spark, lake_dir) as publication:
+        if publication.files.exists(f"{lake_dir}/_spark_metadata"):
+            raise ValueError(f"A stream keeps its own list of the files in {lake_dir}, so they cannot be replaced")
+        before = materialize(_folders(spark, lake_dir, partition))
+        allowed = before.selectExpr("*", f"ceil(bytes / {target_bytes:d}) AS allowance")
+        crowded = allowed if rewrite_all else allowed.where("files > allowance")
+        if folders := crowded.select("folder", "_folder_id", "allowance").collect():
+            old = spark.read.parquet(*(literal_path(folder) for folder, _, _ in folders), mergeSchema=True)
+            old, staged = old.select("*", _folder_id("_metadata.file_path")), publication.new_folder()
+            _rewrite(old, {folder_id: allowance for _, folder_id, allowance in folders}, cluster_by, staged)
+            check_same_rows(spark.read.schema(old.schema).parquet(literal_path(staged)), old)
+            if not crowded.join(_folders(spark, lake_dir, partition), ["folder", "versions"], "anti").isEmpty():
+                raise OSError(f"Files came or went in {lake_dir} while it was being compacted")
+            for folder, folder_id, _ in folders:
+                live = "/".join([lake_dir, *folder.split("/")[-len(partition) :]])
+                publication.withdraw(live)
+                if publication.files.exists(rewritten := f"{staged}/_folder_id={folder_id}"):
+                    publication.replace(live, rewritten)
+    after = _folders(spark, lake_dir, partition).selectExpr("folder", "files AS files_after", "bytes AS bytes_after")
+    report = before.selectExpr("folder", *partition, "files AS files_before", "bytes AS bytes_before")
+    return materialize(report.join(after, "folder", "left").drop("folder").fillna(0))
+
+
+def _folder_id(file_path: str) -> Column:
+    """Folders are known by their addresses, as other writers spell the same partition values differently."""
+    name_length = F.length(F.substring_index(file_path, "/", -1))
+    return F.xxhash64(F.left(file_path, F.length(file_path) - name_length)).alias("_folder_id")
+
+
+def _folders(spark: SparkSession, lake_dir: str, partition: list[str]) -> DataFrame:
+    """Each partition's folder, files and bytes. Partition values stay text, so "007" is not 7."""
+    files = partition_files(spark, lake_dir, StructType([StructField(name, StringType()) for name in partition]))
+    return files.groupBy(*partition, folder_of("file_path").alias("folder"), _folder_id("file_path")).agg(
+        *exprs("count(*) AS files", "sum(file_size) AS bytes"), F.bit_xor(F.xxhash64(*FILE_VERSION)).alias("versions")
+    )
+
+
+def _rewrite(rows: DataFrame, allowances: dict[int, int], cluster_by: Sequence[str], staged: str) -> None:
+    """Each row falls to one of its folder's allowance of files, and each file has a task of its own."""
+    *firsts, n_files = accumulate(allowances.values(), initial=0)
+    columns = "_folder_id bigint, _allowance int, _first_file int"
+    folders = small_table(rows.sparkSession, zip(allowances, allowances.values(), firsts), columns)
+    placed, file = rows, F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns))), "_allowance")
+    if cluster_by and n_files > len(allowances):
+        placed = with_position(rows, cluster_by, ["_folder_id"], "_place")
+        file = F.expr("_place * _allowance DIV _rows")
+        folders = folders.join(rows.groupBy("_folder_id").agg(F.expr("count(*) AS _rows")), "_folder_id")
+    task = F.col("_first_file") + F.when(F.col("_allowance") > 1, file).otherwise(0).cast("int")
+    placed = placed.join(folders.hint("broadcast" if len(allowances) <= MAX_BROADCAST_ROWS else "merge"), "_folder_id")
+    dealt = placed.repartitionById(n_files, task).select(*rows.columns)
+    writer = dealt.sortWithinPartitions("_folder_id", *cluster_by).write.partitionBy("_folder_id")
+    writer.options(maxRecordsPerFile=0, **SORTED_FILE_OPTIONS if cluster_by else {}).parquet(staged)

@@ -1,19 +1,23 @@
 """Handing data over: lossless CSV, and snapshots under dated keys as CSV or Parquet.
 
-Every export is a folder of part files, so that no task has to hold a whole snapshot.
+Every export is a folder of part files, so that no task has to hold a whole snapshot. It is staged and then published,
+so a failed write leaves what was there. One that replaces another must first read back as the rows that were given.
 """
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import partial
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trolleyline.sources.files import Files, literal_path
+from trolleyline.sources.publishing import Publication, check_same_rows, publishing
 from trolleyline.workspace import concurrently
 
-# By default Spark trims values, escapes with backslashes and guesses line ends; each of these changes data.
+# By default Spark trims values, escapes with backslashes, guesses line ends and drops microseconds. Each changes data.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -23,6 +27,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "parquet": {}}
 
@@ -36,9 +42,14 @@ def known_format(file_format: str) -> str:
 
 def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> str:
     """Write `rows`, replacing an earlier export, and return the path. No rows still leave the columns."""
-    file_format = known_format(file_format)
-    Files(rows.sparkSession, path).check_replaceable(path)
-    rows.write.save(path, file_format, "overwrite", **FORMAT_OPTIONS[file_format])
+    spark, file_format = rows.sparkSession, known_format(file_format)
+    folder, name = Files(spark, path).full_address(path).rsplit("/", 1)
+    with publishing(spark, folder) as publication:
+        publication.files.check_replaceable(path)
+        staged = _stage(publication, rows, file_format)
+        if publication.files.exists(path):
+            check_same_rows(read_export(spark, [staged], rows.schema, file_format), _as_read_back(rows, file_format))
+        publication.replace(f"{folder}/{name}", staged)
     return path
 
 
@@ -50,20 +61,6 @@ def read_export(
     return spark.read.load([literal_path(path) for path in paths], file_format, schema, **FORMAT_OPTIONS[file_format])
 
 
-def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, at any depth, as rows of the `export_files` table.
-
-    Each part of a dated snapshot is an object of its own, whose key ends in the snapshot's name.
-    """
-    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup="true")
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "regexp_replace(path, '([^/]+[.]csv)/(part-[^/]+)$', '$2/$1') AS object_key",
-        "modificationTime AS uploaded_at",
-        "try_validate_utf8(string(content)) AS csv_text",
-    )
-
-
 def dated_key(prefix: str, day: dt.date, folder: str | None = None, file_format: str = "csv") -> str:
     """The key `folder/prefix_YYYYMMDD.format`. It cannot lead out of the target that it is put under."""
     name = f"{prefix}_{day.isoformat().replace('-', '')}.{known_format(file_format)}"
@@ -92,28 +89,55 @@ def save_snapshots(
     keys: Mapping[tuple[str, dt.date], str],
     file_format: str = "csv",
 ) -> list[str]:
-    """Save the `columns` of each retailer and scrape_date under its key, and return where they went.
-
-    A job for each key would read the input once for each key. Instead one partitioned write stages
-    all snapshots, and each is moved to its key. Only a key that is taken, or that has no rows, needs
-    a write of its own.
-    """
+    """Save the `columns` of each retailer and scrape_date under its key, all or none, and return where they went."""
     spark, file_format = rows.sparkSession, known_format(file_format)
-    files, snapshot = Files(spark, target), rows.select(*columns)
-    with files.staging_folder(target) as staging:
-        labelled = rows.selectExpr(*columns, "concat(hex(retailer), '_', scrape_date) AS snapshot")
-        labelled.hint("rebalance", "snapshot").write.save(
-            staging, file_format, "append", partitionBy="snapshot", **FORMAT_OPTIONS[file_format]
-        )
-
-        def publish(retailer: str, day: dt.date, location: str) -> str:
-            staged = f"{staging}/snapshot={retailer.encode().hex().upper()}_{day}"
-            if not files.exists(staged):
-                write_export(snapshot.limit(0), location, file_format)
-            elif files.exists(location):
-                write_export(read_export(spark, [staged], snapshot.schema, file_format), location, file_format)
-            else:
-                files.move(staged, location)
-            return location
-
-        return concurrently(spark, *(partial(publish, *run, f"{target}/{key}") for run, key in keys.items()))
+    locations = {sha256(f"{shop}/{day}".encode()).hexdigest(): f"{target}/{key}" for (shop, day), key in keys.items()}
+    with publishing(spark, target) as publication:
+        exports = StagedExports(publication, rows.select(*columns, label("retailer", "scrape_date")), file_format)
+        if any(map(publication.files.exists, locations.values())):
+            exports.check()
+        exports.publish(locations)
+    return list(locations.values())
+
+
+def label(*values: Column | str) -> Column:
+    """A `label` for the rows that share these values, which can name a folder whatever signs they hold."""
+    return F.sha2(F.concat_ws("/", *values), 256).alias("label")
+
+
+class StagedExports:
+    """An export of the rows of each `label`, all written by one job. A job for each would read the input as often."""
+
+    def __init__(self, publication: Publication, rows: DataFrame, file_format: str = "csv"):
+        self._publication, self._rows, self._format = publication, rows, known_format(file_format)
+        self._folder = _stage(publication, rows.hint("rebalance", "label"), self._format, partitionBy="label")
+
+    def read(self) -> DataFrame:
+        """What a reader gets back, with the labels."""
+        return read_export(self._rows.sparkSession, [self._folder], self._rows.schema, self._format)
+
+    def check(self) -> None:
+        """Fail unless every export reads back as its rows."""
+        check_same_rows(self.read(), _as_read_back(self._rows, self._format))
+
+    def publish(self, locations: Mapping[str, str]) -> None:
+        """Have the publication put the export of each label at its location. One without rows has just the columns."""
+        publication = self._publication
+
+        def put(name: str, location: str) -> None:
+            publication.files.check_replaceable(location)
+            if not publication.files.exists(staged := f"{self._folder}/label={name}"):
+                staged = _stage(publication, self._rows.drop("label").limit(0), self._format)
+            publication.replace(location, staged)
+
+        concurrently(self._rows.sparkSession, *(partial(put, *export) for export in locations.items()))
+
+
+def _stage(publication: Publication, rows: DataFrame, file_format: str, **layout: str) -> str:
+    rows.write.save(folder := publication.new_folder(), file_format, **layout, **FORMAT_OPTIONS[file_format])
+    return folder
+
+
+def _as_read_back(rows: DataFrame, file_format: str) -> DataFrame:
+    emptied = {name: F.nullif(rows[at], F.lit("")) for at, (name, kind) in enumerate(rows.dtypes) if kind == "string"}
+    return rows.withColumns(emptied) if file_format == "csv" else rows

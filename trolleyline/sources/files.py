@@ -1,17 +1,27 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import datetime as dt
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What tells one version of a file from another, under the names that Spark's `_metadata` column has for it.
+FILE_VERSION = ["file_path", "file_size", "file_modification_time"]
+FILE_VERSION_COLUMNS = "file_path string, file_size bigint, file_modification_time timestamp"
+
+
+def address_of(file_path: Column | str) -> Column:
+    """The address in a `_metadata.file_path`, which Spark gives percent-encoded."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
 
 def folder_of(file_path: Column | str) -> Column:
-    """The address of the folder in a `_metadata.file_path`, which Spark gives percent-encoded."""
-    return F.url_decode(F.replace(F.regexp_replace(file_path, "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    """The address of the folder in a `_metadata.file_path`."""
+    return address_of(F.regexp_replace(file_path, "/[^/]*$", ""))
 
 
 def literal_path(address: str) -> str:
@@ -19,6 +29,12 @@ def literal_path(address: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", address)
 
 
+def file_versions(spark: SparkSession, address: str) -> DataFrame:
+    """The FILE_VERSION of each visible file at or below an address that is not empty. No file is opened."""
+    listing = spark.read.load(literal_path(address), "binaryFile", recursiveFileLookup="true")
+    return listing.select(*(f"_metadata.{name}" for name in FILE_VERSION))
+
+
 class Files:
     """The file system that holds `address`, such as `file:`, `hdfs:` or `s3a:`."""
 
@@ -29,10 +45,32 @@ class Files:
     def exists(self, address: str) -> bool:
         return self._system.exists(self._path(address))
 
-    def names(self, address: str) -> list[str]:
-        """The names of the visible files and folders in a folder, sorted; none if it does not exist."""
+    def is_folder(self, address: str) -> bool:
+        return self._system.getFileStatus(self._path(address)).isDirectory()
+
+    def names(self, address: str, hidden: bool = False) -> list[str]:
+        """The names in a folder that readers see, or the `hidden` ones too, sorted; none if it does not exist."""
         entries = self._system.listStatus(self._path(address)) if self.exists(address) else ()
-        return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
+        return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._" or hidden)
+
+    def subfolders(self, address: str, depth: int) -> list[str]:
+        """What to append to an address to reach each visible folder that lies `depth` levels below it."""
+        found = [""]
+        for _ in range(depth):
+            found = [f"{parent}/{name}" for parent in found for name in self.names(address + parent)]
+        return found
+
+    def full_address(self, address: str) -> str:
+        """The address with its scheme, from the root of the file system, and without a closing slash."""
+        return self._system.makeQualified(self._path(address)).toString()
+
+    def size(self, address: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(address)).getLength()
+
+    def modified_at(self, address: str) -> dt.datetime:
+        milliseconds = self._system.getFileStatus(self._path(address)).getModificationTime()
+        return dt.datetime.fromtimestamp(milliseconds / 1000, dt.UTC)
 
     def check_replaceable(self, address: str) -> None:
         """Refuse to let a write replace a folder that holds anything but the part files of an earlier write."""
@@ -71,13 +109,12 @@ class Files:
         return self.exists(address) and self._system.getFileStatus(self._path(address)).getLen() > 0
 
     @contextmanager
-    def staging_folder(self, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
-        """A new hidden folder under `parent`, which is removed again when the block ends."""
-        address, keep = f"{parent}/_staging-{uuid4().hex}", keep_on_failure
+    def staging_folder(self, parent: str, is_needed: Callable[[], bool] = lambda: False) -> Iterator[str]:
+        """A new hidden folder under `parent`, which is removed when the block ends unless it then `is_needed`."""
+        address = f"{parent}/_staging-{uuid4().hex}"
         self.make_folder(address)
         try:
             yield address
-            keep = False
         finally:
-            if not keep:
+            if not is_needed():
                 self._system.delete(self._path(address), True)

@@ -1,31 +1,46 @@
 """Partitioned Parquet tables whose writes can be repeated without harm."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trolleyline.sources.exports import write_export
-from trolleyline.sources.files import Files, folder_of, literal_path
+from trolleyline.sources.files import FILE_VERSION, Files, folder_of, literal_path
+from trolleyline.sources.publishing import Publication, finish_publishing, publishing, was_published
 
 RUN_PARTITIONS = ("retailer", "scrape_date")
 
+# Readers skip by row groups, so sorted files get smaller ones than Parquet's usual 128 MB.
+SORTED_FILE_OPTIONS = {"parquet.block.size": str(16 << 20)}
+
 
 @dataclass(frozen=True)
 class LakeTable:
-    """A Parquet folder with a declared schema, so that partition types are never guessed."""
+    """A Parquet folder with a declared schema, so that partition types are never guessed.
+
+    Each file is sorted by the columns `cluster_by`, so that a filter on them skips most of its row groups.
+    A publication in the folder that stopped halfway is finished before the table is read or written.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
 
     @classmethod
-    def declare(cls, spark: SparkSession, path: str, columns: str, partition_by: Sequence[str] = ()) -> "LakeTable":
+    def declare(
+        cls,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ) -> "LakeTable":
         """The table at `path` with the given column definitions."""
-        return cls(spark, path, StructType.fromDDL(columns), partition_by)
+        return cls(spark, path, StructType.fromDDL(columns), partition_by, cluster_by)
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> "LakeTable":
@@ -38,11 +53,11 @@ class LakeTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none, but with all columns, before the first write."""
-        return self._scan().selectExpr(*self.schema.names) if self.exists() else self._no_rows()
+        return self._scan().selectExpr(*self.schema.names) if self.exists() else no_rows(self.spark, self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that `rows` fall into."""
-        return self.read().where(self._in_partitions_of(rows)) if self.exists() else self._no_rows()
+        return self.read().where(in_partitions_of(rows, self.partition_by)) if self.exists() else self.read()
 
     def register(self, view: str) -> None:
         """Make the table available to SQL. Filters on partition columns skip whole folders."""
@@ -71,6 +86,23 @@ class LakeTable:
         stored = self.read_partitions_of(rows) if self.partition_by else self.read()
         return self.append(rows.join(stored, list(key), "anti"))
 
+    def append_once(self, rows: DataFrame, load: str) -> "LakeTable":
+        """Add all of the rows or none, unless a load of this name was added before. That outlasts a compaction."""
+        if not was_published(self.spark, self.path, load):
+            with publishing(self.spark, self.path, load) as publication:
+                self.append_in(publication, rows)
+        return self
+
+    def append_in(self, publication: Publication, rows: DataFrame) -> None:
+        """Write the rows as new files, which join the table when the publication is committed."""
+        publication.add(self.path, self._staged(publication, rows), len(self.partition_by))
+
+    def replace_in(self, publication: Publication, rows: DataFrame, covering: DataFrame | None = None) -> None:
+        """As `replace`, but the table changes only when the publication is committed."""
+        publication.replace(self.path, self._staged(publication, rows), len(self.partition_by))
+        if covering is not None and self.exists():
+            self._withdraw(publication, self._with_file_paths(covering))
+
     def merge(self, merged_partitions: Callable[["LakeTable"], DataFrame], covering: Column | None = None) -> None:
         """Replace partitions by new contents that are computed from the stored ones.
 
@@ -97,35 +129,65 @@ class LakeTable:
         finish()
 
     def _scan(self, *more: str) -> DataFrame:
+        finish_publishing(self.spark, self.path)
         rows = self.spark.read.schema(self.schema).parquet(literal_path(self.path)).selectExpr("*", *more)
         # A folder name cannot tell empty text from null, and partition values are never null here.
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
-    def _no_rows(self) -> DataFrame:
-        columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        return self.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
-
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        """Collects one name for each folder, which is less than Spark itself lists to read them."""
-        folder = F.concat_ws("/", *(name for name in self.partition_by if name in rows.columns))
-        return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])
+    def _with_file_paths(self, covering: DataFrame) -> DataFrame:
+        return self._scan("_metadata.file_path").where(in_partitions_of(covering, self.partition_by))
 
     def _empty_partitions_without(self, rows: DataFrame, covering: DataFrame) -> None:
         partition = list(self.partition_by)
-        stored = self._scan("_metadata.file_path").where(self._in_partitions_of(covering))
+        stored = self._with_file_paths(covering)
         refilled = rows.select(partition).distinct()
         stale = stored.select(*partition, "file_path").distinct().join(refilled, partition, "anti")
-        for (folder,) in stale.select(folder_of("file_path")).distinct().collect():
-            write_export(self._no_rows().drop(*partition), folder, "parquet")
+        with publishing(self.spark, self.path) as publication:
+            self._withdraw(publication, stale)
+
+    def _withdraw(self, publication: Publication, stored: DataFrame) -> None:
+        for (folder,) in stored.select("file_path").distinct().select(folder_of("file_path")).distinct().collect():
+            publication.withdraw("/".join([self.path, *folder.split("/")[-len(self.partition_by) :]]))
+
+    def _staged(self, publication: Publication, rows: DataFrame) -> str:
+        return replace(self, path=publication.new_folder()).append(rows).path
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        finish_publishing(self.spark, self.path)
         rows = rows.selectExpr(*self.schema.names)
-        if not self.partition_by:
-            return rows.write
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        if self.partition_by:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        writer = rows.write.options(**SORTED_FILE_OPTIONS if self.cluster_by else {})
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), covering: DataFrame | None = None) -> LakeTable:
     """Write `rows` as a table, replacing what an earlier run wrote; see `LakeTable.replace`."""
     return LakeTable.like(rows, path, partition_by).replace(rows, covering)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+
+
+def partition_files(spark: SparkSession, lake_dir: str, partition_columns: StructType) -> DataFrame:
+    """The partition values and the FILE_VERSION of each data file of a lake, from the listing alone."""
+    stated = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
+    listing = spark.read.load(literal_path(lake_dir), "binaryFile", StructType([*stated, *partition_columns]))
+    if unnamed := set(listing.columns) - {*stated.names, *partition_columns.names}:
+        raise ValueError(f"{lake_dir} is also partitioned by {', '.join(sorted(unnamed))}")
+    return listing.select(*partition_columns.names, *(f"_metadata.{name}" for name in FILE_VERSION)).fillna("")
+
+
+def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter that prunes a lake to the partitions that `rows` fall into, by the partition columns that they have.
+
+    Collects one name for each folder, which is less than Spark itself lists to read them.
+    """
+    folder = F.concat_ws("/", *(name for name in partition_by if name in rows.columns))
+    return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])
