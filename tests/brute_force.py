@@ -447,6 +447,9 @@ class BruteForce:
 
     @cached_property
     def _uploads(self):
+        return self._judge_uploads(on_arrival=False)
+
+    def _judge_uploads(self, on_arrival):
         uploads = sorted(
             read_rows(self._data_dir, "export_files"), key=lambda row: (row["uploaded_at"], row["file_id"])
         )
@@ -461,7 +464,7 @@ class BruteForce:
             header = ",".join(sorted(records[0] or [])) if records else ""
             faults = {
                 "bad_key": run[0] is None,
-                "replaced": newest[row["object_key"]] is not row,
+                "replaced": newest[row["object_key"]] is not row and not on_arrival,
                 "unreadable": row["csv_text"] is None,
                 "empty": not records,
                 "bad_header": header not in ("category,price,product_name", "category,price,product_name,weight"),
@@ -479,3 +482,12 @@ class BruteForce:
         for *file, _, good, _ in self._uploads:
             for record in good:
                 yield *file, *(record.get(name) or None for name in ("product_name", "price", "weight", "category"))
+
+    def upload_ledger(self):
+        keys = {row["file_id"]: row["object_key"] for row in read_rows(self._data_dir, "export_files")}
+        standing, day_records = {}, {}
+        for file_id, retailer, on, status, good, _ in self._judge_uploads(on_arrival=True):
+            replaces_id, withdrawn = standing.get(keys[file_id], (None, 0))
+            standing[keys[file_id]] = file_id, len(good)
+            day_records[retailer, on] = day_records.get((retailer, on), 0) + len(good) - withdrawn
+            yield file_id, retailer, on, status, len(good), replaces_id, withdrawn, on and day_records[retailer, on]

@@ -2,12 +2,26 @@ import math
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stop, assert_same_rows, data_files, day, frame, instant, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    day,
+    file_versions,
+    frame,
+    instant,
+    run_sql,
+    stopping_after_moves,
+    stopping_at,
+    tuples,
+)
 from trolleyline.cli import main
+from trolleyline.plans import statements, streams
 from trolleyline.sources import compaction
-from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable
+from trolleyline.sources.lake import RUN_PARTITIONS, SORTED_FILE_OPTIONS, LakeTable
 
 LOADS = [
     [(n, shop, day(0), instant(), "tea", [None, " Tea\n"][n % 2], "", None) for n in range(load, 40) for shop in shops]
@@ -36,25 +50,71 @@ def test_only_crowded_partitions_are_rewritten_and_no_record_changes(spark, lake
     assert quiet < data_files(lake.path) and not list(Path(lake.path).glob("_staging*"))
 
 
-def test_rows_lost_in_a_stop_are_put_back_by_the_next_run(spark, lake, monkeypatch):
-    def lose_rows(table, rows, _):
-        table.replace(rows.where("retailer = '007' AND record_id < 9"))
-        raise Stop
-
-    with mock.patch.object(compaction, "_overwrite", lose_rows), pytest.raises(Stop):
+@pytest.mark.parametrize("n_moves", [0, 1, 2, 5])
+def test_a_run_after_a_stop_leaves_every_record_once(spark, lake, monkeypatch, n_moves):
+    with stopping_after_moves(n_moves) as stops:
         compaction.compact_lake(spark, lake.path)
+    lake.append(frame(spark, "raw_products", LOADS[-1]))
     monkeypatch.setattr("trolleyline.cli.build_session", lambda: spark)
     main(["compact_lake", "--data", lake.path])
-    assert_same_rows(lake.read(), RECORDS)
-    assert len(data_files(f"{lake.path}/retailer=007")) == 1
+    assert stops and len(data_files(f"{lake.path}/retailer=007")) == 1
+    assert_same_rows(lake.read(), RECORDS + LOADS[-1])
 
 
-def test_old_files_stay_if_the_copy_differs(spark, lake):
-    before, replace = data_files(lake.path), LakeTable.replace
-    with mock.patch.object(LakeTable, "replace", lambda table, rows: replace(table, rows.distinct())):
+@pytest.mark.parametrize("spoil", [lambda rows: rows.distinct(), lambda rows: rows.replace(" Tea\n", "Tea")])
+def test_old_files_stay_if_the_new_ones_differ(spark, lake, spoil):
+    before, rewrite = file_versions(lake.path), compaction._rewrite
+    with mock.patch.object(compaction, "_rewrite", lambda rows, *rest: rewrite(spoil(rows), *rest)):
         with pytest.raises(OSError, match="do not hold the rows"):
             compaction.compact_lake(spark, lake.path)
-    assert before <= data_files(lake.path)
+    assert file_versions(lake.path) == before
+
+
+def test_a_load_during_a_compaction_is_not_lost(spark, lake):
+    def load_meanwhile(*_):
+        lake.append(frame(spark, "raw_products", LOADS[-1]))
+
+    with mock.patch.object(compaction, "check_same_rows", load_meanwhile), pytest.raises(OSError, match="came or went"):
+        compaction.compact_lake(spark, lake.path)
+    assert_same_rows(lake.read(), RECORDS + LOADS[-1])
+
+
+def test_a_lake_by_another_writer_is_compacted_in_its_own_folders_on_any_file_system(spark, target, mounted):
+    records = [(number, "a b+é", day(0), instant(), "tea", None, None, None) for number in range(3)]
+    for record in records:
+        pq.write_to_dataset(arrow_table("raw_products", [record]), target, list(RUN_PARTITIONS))
+    folders = {path.parent for path in Path(target).rglob("*.parquet")}
+    report = compaction.compact_lake(spark, mounted(target))
+    assert tuples(report.select("files_before", "files_after")) == [(3, 1)]
+    assert {path.parent for path in data_files(target)} == folders
+    assert_same_rows(spark.read.parquet(target).select("record_id"), [(0,), (1,), (2,)])
+
+
+def test_after_clustering_a_category_lies_in_few_row_groups_and_a_hot_one_fills_no_file(spark, target, monkeypatch):
+    monkeypatch.setitem(SORTED_FILE_OPTIONS, "parquet.block.size", "20000")
+    records = spark.range(60_000).selectExpr(
+        "id", "'shop' AS retailer", "if(id % 3 = 0, 'hot', 'c' || id % 200) AS category", "sha1(string(id)) AS name"
+    )
+    records.repartition(3).write.partitionBy("retailer").parquet(target)
+    size = sum(path.stat().st_size for path in data_files(target))
+    compaction.compact_lake(spark, target, size // 6 + 1, ["retailer"], cluster_by=["category"], rewrite_all=True)
+
+    footers = [pq.read_metadata(path) for path in data_files(target)]
+    ranges = [footer.row_group(n).column(1).statistics for footer in footers for n in range(footer.num_row_groups)]
+    assert [footer.num_rows for footer in footers] == [10_000] * 6
+    assert len(ranges) > 60 and sum(group.min <= "c50" <= group.max for group in ranges) <= 2
+    assert_same_rows(spark.read.parquet(target).select(records.columns), records)
+
+
+def test_the_lake_of_a_stream_can_be_compacted_between_a_stop_and_the_replay(spark, awkward_dir, target):
+    with stopping_at("/quarantine"):
+        streams.stream_clean_products(spark, awkward_dir, target)
+    compaction.compact_lake(spark, f"{target}/clean", rewrite_all=True)
+    expected = run_sql(awkward_dir, statements.statement("stream_clean_products"))
+    assert_same_rows(streams.stream_clean_products(spark, awkward_dir, target), expected)
+    report = compaction.compact_lake(spark, f"{target}/clean")
+    assert tuples(report.selectExpr("max(files_before) > 1", "max(files_after)")) == [(True, 1)]
+    assert_same_rows(streams.stream_clean_products(spark, awkward_dir, target), expected)
 
 
 def test_a_lake_with_other_partitions_is_refused(spark, lake):

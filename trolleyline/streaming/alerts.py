@@ -2,7 +2,8 @@
 
 Sightings arrive in the order of `landed_at`, then `sighting_id`. A priced one is accepted if its date
 is later than that of any of its product that arrived before. So a day's first price stands, and one
-with an older date is late. The state is each product's last accepted date and price.
+with an older date is late. The state is each product's last accepted date and price, and a batch touches that of
+its own products only.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,8 @@ from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.history import PRODUCT, PRODUCT_DAY
 from trolleyline.operators.joins import broadcast_if_small, join_totals
 from trolleyline.sources.tables import SCHEMAS
-from trolleyline.streaming.batches import BatchLog, CarriedState, landed, run_batches
+from trolleyline.streaming.batches import BatchLog, Landing, landed, run_batches
+from trolleyline.streaming.state import KeyedState
 from trolleyline.workspace import concurrently, materialize
 
 LAST_PRICES = "retailer string, product_id bigint, scrape_date date, price double"
@@ -27,14 +29,10 @@ VERDICTS = ("accepted", "repeated", "late", "unpriced")
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A batch of sightings judged against the last prices, with one row in `days` per product of it and date.
-
-    The last prices of the products that are `absent` from the batch are handed on without entering its windows.
-    """
+    """A batch of sightings judged against its products' last prices, with one row in `days` per product and date."""
 
     sightings: DataFrame
     days: DataFrame
-    absent: DataFrame
 
     @classmethod
     def of(cls, sightings: DataFrame, last_prices: DataFrame, changes_only: bool = False) -> "Arrivals":
@@ -47,9 +45,8 @@ class Arrivals:
         by_product = "PARTITION BY retailer, product_id"
         preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         priced = sightings.where(IS_PRICED)
-        present = last_prices.join(priced.select(*PRODUCT).distinct(), PRODUCT, "semi")
         # A remembered price has no instant of arrival, which orders it before everything in the batch.
-        remembered = present.selectExpr("*", "timestamp(NULL) AS landed_at", "bigint(NULL) AS sighting_id")
+        remembered = last_prices.selectExpr("*", "timestamp(NULL) AS landed_at", "bigint(NULL) AS sighting_id")
         days = (
             priced.unionByName(remembered)
             .groupBy(*PRODUCT_DAY)
@@ -63,12 +60,11 @@ class Arrivals:
         )
         if changes_only:
             days = days.where("first.price != previous.price OR overtaken IS NULL OR last > overtaken")
-        days = materialize(days)
-        return cls(sightings, days, last_prices.join(days.where("overtaken IS NULL"), PRODUCT, "anti"))
+        return cls(sightings, materialize(days))
 
-    def last_prices(self) -> DataFrame:
-        """The state after this batch."""
-        return self.days.where("overtaken IS NULL").selectExpr(*PRODUCT_DAY, "first.price").unionByName(self.absent)
+    def new_last_prices(self) -> DataFrame:
+        """The last date and price of each product of which this batch brought a newer date."""
+        return self.days.where("overtaken IS NULL AND first.landed_at IS NOT NULL").select(*PRODUCT_DAY, "first.price")
 
     def accepted(self) -> DataFrame:
         """The accepted sightings, each with the date and price of the one before."""
@@ -96,9 +92,11 @@ class Arrivals:
         )
 
 
-def raise_alerts(spark: SparkSession, landing: str, target: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def raise_alerts(
+    spark: SparkSession, landing: Landing | str, target: str, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
     """Add new price alerts to `outbox`, count each retailer's late sightings in `dropped`, and return the outbox."""
-    state = CarriedState(spark, f"{target}/last_prices", LAST_PRICES)
+    state = KeyedState(spark, f"{target}/last_prices", LAST_PRICES, PRODUCT)
     dropped = BatchLog(spark, f"{target}/dropped", "retailer string, late bigint")
     outbox = BatchLog(
         spark,
@@ -108,22 +106,22 @@ def raise_alerts(spark: SparkSession, landing: str, target: str, threshold: floa
     )
 
     def alert(sightings: DataFrame, batch_id: int) -> None:
-        arrivals = Arrivals.of(sightings, state.before(batch_id), changes_only=True)
+        arrivals = Arrivals.of(sightings, state.before(batch_id, sightings.where(IS_PRICED)), changes_only=True)
         alerts = arrivals.accepted().where(moved_by(threshold))
         concurrently(
             spark,
             lambda: outbox.add(alerts.selectExpr("*", "price / previous_price - 1 AS relative_change"), batch_id),
             lambda: dropped.add(arrivals.late().groupBy("retailer").agg(F.expr("count(*) AS late")), batch_id),
-            lambda: state.save(arrivals.last_prices(), batch_id),
+            lambda: state.save(batch_id, arrivals.new_last_prices()),
         )
 
     run_batches(landed(spark, landing, "price_history"), target, alert)
     return outbox.read()
 
 
-def tally_verdicts(spark: SparkSession, landing: str, target: str) -> DataFrame:
+def tally_verdicts(spark: SparkSession, landing: Landing | str, target: str) -> DataFrame:
     """Add late sightings to `late` and the batch's counts to `counts`; return all verdicts by day of arrival."""
-    state = CarriedState(spark, f"{target}/last_prices", LAST_PRICES)
+    state = KeyedState(spark, f"{target}/last_prices", LAST_PRICES, PRODUCT)
     late = BatchLog(spark, f"{target}/late", f"{SCHEMAS['price_history']}, deliveries bigint, days_behind int")
     counts = BatchLog(
         spark, f"{target}/counts", "retailer string, landed_date date, priced bigint, unpriced bigint, accepted bigint"
@@ -133,7 +131,7 @@ def tally_verdicts(spark: SparkSession, landing: str, target: str) -> DataFrame:
         return rows.groupBy("retailer", utc_date("landed_at").alias("landed_date")).agg(*exprs(*aggregates))
 
     def tally(sightings: DataFrame, batch_id: int) -> None:
-        arrivals = Arrivals.of(sightings, state.before(batch_id))
+        arrivals = Arrivals.of(sightings, state.before(batch_id, sightings.where(IS_PRICED)))
         landings = by_day(
             sightings, f"count_if({IS_PRICED}) AS priced", f"count_if({IS_PRICED} IS NOT TRUE) AS unpriced"
         )
@@ -142,7 +140,7 @@ def tally_verdicts(spark: SparkSession, landing: str, target: str) -> DataFrame:
             spark,
             lambda: late.add(arrivals.lateness(), batch_id),
             lambda: counts.add(landings.unionByName(accepted, allowMissingColumns=True), batch_id),
-            lambda: state.save(arrivals.last_prices(), batch_id),
+            lambda: state.save(batch_id, arrivals.new_last_prices()),
         )
 
     run_batches(landed(spark, landing, "price_history"), target, tally)

@@ -19,13 +19,13 @@ from trolleyline.operators.joins import join_totals
 from trolleyline.operators.records import FIELDS, assemble_records, with_record_count
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable
 from trolleyline.sources.specs import Specs
-from trolleyline.streaming.batches import BatchLog, landed, run_batches
+from trolleyline.streaming.batches import BatchLog, Landing, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
 
 HAS_NAMES = PageColumn("has_names boolean", lambda page, spec: bool(spec and page.find(spec.name_sel)))
 
 
-def load_pages(spark: SparkSession, landing: str, target: str, specs: Specs) -> DataFrame:
+def load_pages(spark: SparkSession, landing: Landing | str, target: str, specs: Specs) -> DataFrame:
     """Add the records of every new page to `products`, list unusable pages in `errors`, and return the lake.
 
     Each page is judged alone, so refetches give records too; `fetched_at` and `page_no` let readers choose.
@@ -54,7 +54,7 @@ def load_pages(spark: SparkSession, landing: str, target: str, specs: Specs) ->
     return lake.read()
 
 
-def watch_fetch_health(spark: SparkSession, landing: str, target: str, specs: Specs) -> DataFrame:
+def watch_fetch_health(spark: SparkSession, landing: Landing | str, target: str, specs: Specs) -> DataFrame:
     """Keep `health` up to date and return it: failed and nameless fetches per retailer and sliding hour.
 
     Each batch adds its counts to the `counts` log, and the days that it touches are summed up again from there.
@@ -115,7 +115,9 @@ def crawl_progress(fetches: DataFrame, specs: Specs) -> DataFrame:
     )
 
 
-def follow_crawls(spark: SparkSession, landing: str, target: str, specs: Specs, requested: DataFrame) -> DataFrame:
+def follow_crawls(
+    spark: SparkSession, landing: Landing | str, target: str, specs: Specs, requested: DataFrame
+) -> DataFrame:
     """Keep `progress` up to date and return it. Pages may land in any order.
 
     Each page is parsed once into a line of the `fetches` log. The runs that a batch touches are then

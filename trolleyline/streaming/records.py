@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trolleyline.operators.brands import BrandDictionary
 from trolleyline.operators.cleaning import triage_records
 from trolleyline.sources.lake import RUN_PARTITIONS
-from trolleyline.streaming.batches import BatchLog, landed, run_batches
+from trolleyline.streaming.batches import BatchLog, Landing, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
 
 CLEAN_COLUMNS = (
@@ -16,10 +16,10 @@ QUARANTINE_COLUMNS = f"{CLEAN_COLUMNS}, reason string, raw_product_name string,
 
 
 def clean_landed_records(
-    spark: SparkSession, landing: str, target: str, brands: BrandDictionary
+    spark: SparkSession, landing: Landing | str, target: str, brands: BrandDictionary
 ) -> tuple[DataFrame, DataFrame]:
     """Send each new record to `clean`, or with its raw text and the reason to `quarantine`; return both."""
-    clean = BatchLog(spark, f"{target}/clean", CLEAN_COLUMNS, RUN_PARTITIONS)
+    clean = BatchLog(spark, f"{target}/clean", CLEAN_COLUMNS, RUN_PARTITIONS, cluster_by=["category"])
     quarantine = BatchLog(spark, f"{target}/quarantine", QUARANTINE_COLUMNS)
 
     def route(records: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from trolleyline.operators.records import FIELDS, assemble_records, with_record_
 from trolleyline.sources.exports import dated_key, save_snapshots
 from trolleyline.sources.lake import RUN_PARTITIONS, store
 from trolleyline.sources.specs import Specs
-from trolleyline.streaming.batches import BatchLog, landed, run_batches
+from trolleyline.streaming.batches import BatchLog, Landing, landed, run_batches
 from trolleyline.workspace import concurrently, materialize
 
 
@@ -37,7 +37,9 @@ def publish_days(intake: Intake, used_pages: DataFrame, target: str) -> None:
     )
 
 
-def refresh_days(spark: SparkSession, landing: str, target: str, specs: Specs, requested: DataFrame) -> DataFrame:
+def refresh_days(
+    spark: SparkSession, landing: Landing | str, target: str, specs: Specs, requested: DataFrame
+) -> DataFrame:
     """Rebuild the days that have got new pages, note in `ledger` what that changed, and return the ledger.
 
     Each page is parsed once into the `fetches` log. A day and its previous revision both follow from that log,
