@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def exprs(*expressions: str) -> list[Column]:
     """SQL expressions as columns, for the DataFrame methods that have no `selectExpr` form."""
     return [F.expr(expression) for expression in expressions]
+
+
+def sql_text(text: str) -> str:
+    """A text as an SQL literal, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -18,10 +18,10 @@ def moved_by(threshold: Column | float) -> Column:
     return F.expr("if(price = previous_price, 0, round(abs(price / previous_price - 1), 6))") >= threshold
 
 
-def price_alerts(sightings: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def price_alerts(daily: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The daily prices that moved by at least `threshold` from the last known one, however old."""
     return (
-        with_previous_price(daily_prices(sightings))
+        with_previous_price(daily)
         .where(moved_by(threshold))
         .selectExpr(
             "*",

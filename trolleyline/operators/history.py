@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
 from trolleyline.functions.prices import IS_PRICED
+from trolleyline.operators.joins import join_totals
 
 PRODUCT = ["retailer", "product_id"]
 PRODUCT_DAY = [*PRODUCT, "scrape_date"]
@@ -39,10 +40,10 @@ def with_previous_price(daily: DataFrame) -> DataFrame:
     )
 
 
-def summarize_history(sightings: DataFrame) -> DataFrame:
-    """Each product's first, last, lowest and highest daily price, and how often it rose and fell."""
+def summarize_history(daily: DataFrame) -> DataFrame:
+    """The first, last, lowest and highest of each product's daily prices, and how often they rose and fell."""
     return (
-        with_previous_price(daily_prices(sightings))
+        with_previous_price(daily)
         .groupBy(*PRODUCT)
         .agg(
             *exprs(
@@ -77,6 +78,44 @@ def price_ends(sightings: DataFrame) -> DataFrame:
     )
 
 
+def price_charts(daily: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each of the `periods` (product_id, active_from, active_to or null) with its chart of the lowest daily prices.
+
+    A chart opens at the last price before its period and steps wherever the price changes. A product's whole series
+    is one row, which the calendar bounds, so a much-watched product makes no more rows than it has periods.
+    """
+    is_step = "NOT (price <=> lag(price) OVER (PARTITION BY product_id ORDER BY scrape_date)) AS is_step"
+    series = (
+        daily.groupBy("product_id", "scrape_date")
+        .agg(F.expr("min(price) AS price"))
+        .selectExpr("*", is_step)
+        .groupBy("product_id")
+        .agg(
+            F.struct(
+                F.expr("collect_list(scrape_date) AS dates"),
+                F.expr("sort_array(collect_list(struct(scrape_date, price)) FILTER (WHERE is_step)) AS steps"),
+            ).alias("_series")
+        )
+    )
+    in_period = "{day} >= active_from AND {day} <= nvl(active_to, {day})"
+    return (
+        join_totals(periods, series.hint("merge"), "product_id", "left")
+        .selectExpr(
+            "*",
+            "try_element_at(filter(_series.steps, step -> step.scrape_date < active_from), -1).price AS opening_price",
+            f"filter(nvl(_series.steps, array()), step -> {in_period.format(day='step.scrape_date')}) AS _steps",
+        )
+        .selectExpr(
+            *periods.columns,
+            "opening_price",
+            f"bigint(size(filter(nvl(_series.dates, array()), day -> {in_period.format(day='day')}))) AS priced_days",
+            "_steps.scrape_date AS step_dates",
+            "_steps.price AS step_prices",
+            "nvl(try_element_at(_steps, -1).price, opening_price) AS closing_price",
+        )
+    )
+
+
 def find_gaps(sightings: DataFrame, longer_than_days: int = 14) -> DataFrame:
     """Long pauses between a product's sightings, with the days in them on which its shop was read."""
     seen = sightings.select(*PRODUCT_DAY).distinct()

@@ -1,4 +1,11 @@
-"""Jobs on each product's price history: summaries, alerts, episodes and forecasts."""
+"""Jobs on each product's price history: summaries, alerts, episodes and forecasts.
+
+Those that need only daily prices can read them from a `price_store` that `stored_daily_prices` wrote. They then read
+no sightings, and work on each product where it lies.
+"""
+
+import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +14,54 @@ from trolleyline.operators.alerts import ALERT_THRESHOLD
 from trolleyline.operators.history import PRODUCT_DAY
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.lake import LakeTable, store
-from trolleyline.sources.tables import read_table
+from trolleyline.sources.price_store import PriceStore
+from trolleyline.sources.tables import of_runs, read_table
+
+
+def _daily_prices(spark: SparkSession, data_dir: str, price_store: str | None) -> DataFrame:
+    prices = _prices(spark, data_dir, price_store)
+    return prices if price_store else history.daily_prices(prices)
+
+
+def _prices(spark: SparkSession, data_dir: str, price_store: str | None) -> DataFrame:
+    return PriceStore(spark, price_store).read() if price_store else read_table(spark, data_dir, "price_history")
+
+
+def stored_daily_prices(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    dates: Sequence[dt.date] | None = None,
+    compact: bool = False,
+) -> DataFrame:
+    """Store every product's lowest price of each day by product, for lookups and history jobs, and return the store.
+
+    With `dates`, the sightings of just those days are added to it, and `compact` then merges its files.
+    """
+    prices, sightings = PriceStore(spark, output_folder(spark, target)), read_table(spark, data_dir, "price_history")
+    prices = prices.build(sightings) if dates is None else prices.add(of_runs(sightings, None, dates))
+    return (prices.compact() if compact else prices).read()
+
+
+def look_up_charts(prices: PriceStore, periods: DataFrame) -> DataFrame:
+    """Add a price chart from the store to each row with a product_id, active_from and active_to, which may be null."""
+    return history.price_charts(prices.of_products(periods), periods)
 
 
-def price_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def watched_price_charts(
+    spark: SparkSession, data_dir: str, target: str | None = None, price_store: str | None = None
+) -> DataFrame:
+    """Each watch's price chart over its period, from a `price_store` or else from one that is built in `target`."""
+    prices = PriceStore(spark, price_store or output_folder(spark, target))
+    if not price_store:
+        prices.build(read_table(spark, data_dir, "price_history"))
+    watches = read_table(spark, data_dir, "price_watches").select("watch_id", "product_id", "active_from", "active_to")
+    return look_up_charts(prices, watches).drop("active_from", "active_to")
+
+
+def price_history_summary(spark: SparkSession, data_dir: str, price_store: str | None = None) -> DataFrame:
     """Each product's first, last, lowest and highest price, and how often it changed."""
-    return history.summarize_history(read_table(spark, data_dir, "price_history"))
+    return history.summarize_history(_daily_prices(spark, data_dir, price_store))
 
 
 def sighting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +70,14 @@ def sighting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None, threshold: float = ALERT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    threshold: float = ALERT_THRESHOLD,
+    price_store: str | None = None,
 ) -> DataFrame:
     """Write every move of at least `threshold` from a product's last known price to `alerts`."""
-    moves = alerts.price_alerts(read_table(spark, data_dir, "price_history"), threshold)
+    moves = alerts.price_alerts(_daily_prices(spark, data_dir, price_store), threshold)
     return store(moves, f"{output_folder(spark, target)}/alerts").read()
 
 
@@ -41,9 +94,9 @@ def out_of_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.unpriced_spells(read_table(spark, data_dir, "price_history"))
 
 
-def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_episodes(spark: SparkSession, data_dir: str, price_store: str | None = None) -> DataFrame:
     """Temporary offers: price drops of a tenth or more that are undone within six weeks."""
-    return history.promotions(read_table(spark, data_dir, "price_history"))
+    return history.promotions(_prices(spark, data_dir, price_store))
 
 
 def price_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +110,16 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.suspect_sightings(read_table(spark, data_dir, "price_history"))
 
 
-def weekly_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_price_panel(spark: SparkSession, data_dir: str, price_store: str | None = None) -> DataFrame:
     """A regular weekly price series per product, for charts and forecasts."""
-    return history.weekly_panel(read_table(spark, data_dir, "price_history"))
+    return history.weekly_panel(_prices(spark, data_dir, price_store))
 
 
-def price_trend_forecast(spark: SparkSession, data_dir: str, days_ahead: int = 30) -> DataFrame:
+def price_trend_forecast(
+    spark: SparkSession, data_dir: str, days_ahead: int = 30, price_store: str | None = None
+) -> DataFrame:
     """Each product's price some days ahead, from its own least-squares trend."""
-    return forecasts.trend_forecasts(read_table(spark, data_dir, "price_history"), days_ahead)
+    return forecasts.trend_forecasts(_prices(spark, data_dir, price_store), days_ahead)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
