@@ -11,6 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from trolleyline import plans
+from trolleyline.plans.lake import query_lakes
 from trolleyline.session import build_session
 from trolleyline.sources.compaction import compact_lake
 
@@ -37,6 +38,15 @@ OPTIONS = {
     "origins": {"nargs": "+", "type": dt.date.fromisoformat, "help": "the days from which to forecast"},
     "target_bytes": {"type": int, "help": "the size that files should have"},
     "partition_by": {"nargs": "+", "help": "the lake's partition columns, in order"},
+    "cluster_by": {"nargs": "+", "help": "the columns by which rows are ordered within a partition"},
+    "rewrite_all": {"action": "store_true", "help": "rewrite partitions with few files too"},
+    "max_lost_share": {"type": float, "help": "the share of a live run's categories that its successor may lack"},
+    "batch_bytes": {"type": int, "help": "about the most input that one batch takes"},
+    "batch_objects": {"type": int, "help": "the most uploaded objects that one batch takes"},
+    "part_bytes": {"type": int, "help": "the size above which a CSV file is read in parts"},
+    "price_store": {"help": "folder of stored daily prices to read in place of the sightings"},
+    "compact": {"action": "store_true", "help": "merge the files that additions have left"},
+    "sql": {"help": "the statement to answer; by default the statistics of all partitions"},
     "fail_on_bad_price": {"action": "store_true", "help": "fail instead of quarantining"},
 }
 
@@ -56,14 +66,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, and one to compact a lake."""
+    """One command per job, and those that work on stored lakes."""
     parser = argparse.ArgumentParser("trolleyline", description="Grocery price analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted((jobs() | {"compact_lake": compact_lake}).items()):
+    for name, job in sorted((jobs() | {"compact_lake": compact_lake, "query_lakes": query_lakes}).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="folder of the input tables, or of the lake to compact")
+        command.add_argument("--data", required=True, help="folder of the input tables, or of the stored lake or lakes")
         command.add_argument("--result", help="new folder to write the result to as Parquet; otherwise some is shown")
         for parameter in inspect.signature(job).parameters:
             if parameter in OPTIONS:

@@ -1,5 +1,7 @@
 """Jobs that keep stored tables up to date as runs and sightings come in, late, twice or out of order."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from trolleyline.operators.runs import newest_runs, of_newest_runs
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable, store
+from trolleyline.sources.named_lakes import NamedLake
 from trolleyline.sources.tables import SCHEMAS, read_table, spread
 from trolleyline.streaming.backfill import INCREMENTS, in_increments
 from trolleyline.workspace import concurrently, materialize
@@ -54,6 +57,45 @@ def lake_sql_report(spark: SparkSession, data_dir: str, target: str | None = Non
     return spark.sql(LAST_WEEK_REPORT, {"last_day": records.selectExpr("max(scrape_date)").first()[0]})
 
 
+def raw_lakes(spark: SparkSession, folder: str, prefix: str = "") -> tuple[NamedLake, NamedLake]:
+    """A folder's lakes `records`, by retailer and day, and `sightings`, by retailer and month, with `statistics`.
+
+    Their tables have the same names after the `prefix`.
+    """
+
+    def named(name: str, columns: str, period: str, unique_id: str, arrival: str) -> NamedLake:
+        measures = (
+            "count_if(price IS NULL) AS null_prices",
+            f"count(DISTINCT {unique_id}) AS distinct_ids",
+            f"max({arrival}) AS newest_at",
+        )
+        lake = LakeTable.declare(spark, f"{folder}/{name}", columns, ["retailer", period])
+        return NamedLake(lake, prefix + name, f"{folder}/statistics", measures)
+
+    return (
+        named("records", SCHEMAS["raw_products"], "scrape_date", "record_id", "run_at"),
+        named("sightings", f"{SCHEMAS['price_history']}, month date", "month", "sighting_id", "landed_at"),
+    )
+
+
+def lake_statistics(*lakes: NamedLake) -> DataFrame:
+    """The stored statistics of some `raw_lakes` as one table, by lake, retailer and period_start."""
+
+    def labelled(named: NamedLake) -> DataFrame:
+        by_period = named.statistics().withColumnRenamed(named.lake.partition_by[-1], "period_start")
+        return by_period.select(F.lit(named.lake.path.rsplit("/", 1)[-1]).alias("lake"), "*")
+
+    return reduce(DataFrame.unionByName, map(labelled, lakes))
+
+
+def query_lakes(spark: SparkSession, folder: str, sql: str = "TABLE lake_statistics") -> DataFrame:
+    """Attach a folder's lakes as the tables `records` and `sightings`, and answer SQL on them or `lake_statistics`."""
+    lakes = raw_lakes(spark, folder.rstrip("/"))
+    concurrently(spark, *(named.attach for named in lakes if named.lake.exists()))
+    lake_statistics(*lakes).createOrReplaceTempView("lake_statistics")
+    return spark.sql(sql)
+
+
 def merge_sightings(increment: DataFrame, target: str) -> DataFrame:
     """Merge sightings into the months of `daily_prices` that they belong to, and return the table.
 
