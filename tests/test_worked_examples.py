@@ -106,3 +106,28 @@ def test_a_brand_cuts_words_if_over_half_of_its_removals_do(spark, tables):
     data_dir = tables(product_catalog=catalog, brand_names=zip(["Oak", "Oak", "Elm", "Ash", "", None]))
     expected = [("Oak", 2, 2, 1, "sound"), ("Elm", 1, 3, 2, "cuts_words"), ("Ash", 1, 0, 0, "unused")]
     assert_same_rows(cleaning.brand_dictionary_audit(spark, data_dir), expected)
+
+
+def tea(product_id, weight, shop="a"):
+    return product_id, shop, "tea", "Tea", weight, None
+
+
+def test_a_second_choice_succeeds_no_product(spark, tables):
+    catalog = [tea(1, "100g"), tea(2, "100g"), tea(3, "50g"), tea(4, "100g"), tea(5, "12g"), tea(6, "25g")]
+    seen = [(1, 0, 1.0), (2, 0, 2.0), (2, 1, 2.0), (3, 5, 1.5), (4, 5, 1.0), (5, 6, 1.0), (6, 40, 1.0), (7, 0, 1.0)]
+    sightings = [(product, "a", product, day(on), price, instant()) for product, on, price in seen]
+    lineage = comparison.product_lineage(spark, tables(product_catalog=catalog, price_history=sightings))
+    alone = [("a", product, None, product, 1, 1.0) for product in (1, 2, 4, 5, 7)]
+    assert_same_rows(lineage, [*alone, ("a", 3, 2, 2, 2, 1.5), ("a", 6, 3, 2, 3, 2.0)])
+
+
+def test_a_shopping_list_is_bought_in_whole_packs_that_are_still_on_sale(spark, tables):
+    catalog = [tea(1, "250g"), tea(2, "100g", "b"), tea(3, "1kg", "b"), (4, "a", "jam", "Jam", "300g", None)]
+    seen = [("a", 1, 29, 2.0), ("b", 2, 1, 0.5), ("b", 3, 0, 0.1), ("a", 4, 29, 3.0)]
+    sightings = [(product, shop, product, day(on), price, instant()) for shop, product, on, price in seen]
+    watched = [(1, None), (1, day(29)), (4, None), (2, day(28)), (99, None)]
+    watches = [(number, 7, product, None, day(0), until) for number, (product, until) in enumerate(watched)]
+    data_dir = tables(product_catalog=catalog, price_history=sightings, price_watches=watches)
+    assert_same_rows(
+        comparison.shopping_list_comparison(spark, data_dir), [(7, "a", 2, 2, 5.0, 4.5, 1), (7, "b", 2, 1, 1.5, 1.5, 2)]
+    )

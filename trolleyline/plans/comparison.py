@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trolleyline.operators import categories, comparison, dynamics, similarity
+from trolleyline.operators import categories, comparison, dynamics, lineage, shopping, similarity
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.sources.tables import read_table, spread
 
@@ -63,3 +63,14 @@ def price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
 def shrinkflation_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hidden inflation: products replaced by a smaller pack at a higher unit price."""
     return comparison.shrunk_packs(read_table(spark, data_dir, "price_history"), _keys(spark, data_dir))
+
+
+def product_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product followed back through relistings and new pack sizes, with its unit price against the first."""
+    return lineage.lineages(read_table(spark, data_dir, "price_history"), _keys(spark, data_dir))
+
+
+def shopping_list_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's watched products priced as a shopping list at every supermarket, the best one first."""
+    watches, sightings = (read_table(spark, data_dir, name) for name in ("price_watches", "price_history"))
+    return shopping.price_shopping_lists(watches, sightings, _keys(spark, data_dir))
