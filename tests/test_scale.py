@@ -10,28 +10,23 @@ import pytest
 
 from tests.support import assert_same_rows, day, frame, instant, run_sql, tuples
 from trolleyline.cli import jobs
+from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.brands import BrandDictionary
 from trolleyline.operators.categories import closest_categories
 from trolleyline.operators.comparison import goods_keys, rival_prices
 from trolleyline.operators.components import connected_components
+from trolleyline.operators.history import PRODUCT
 from trolleyline.operators.joins import broadcast_if_small, join_totals, sliced_join, thinned_to_keys
+from trolleyline.operators.lineage import lineages
 from trolleyline.operators.page_quality import repeated_pages, with_html
 from trolleyline.operators.similarity import MAX_PAIRED_WORDS, match_clusters, similar_by_words
 from trolleyline.plans import cleaning, history, inflation, lake, statements
 from trolleyline.sources.tables import read_table, spread
 from trolleyline.streaming.alerts import LAST_PRICES, Arrivals
+from trolleyline.streaming.state import KeyedState
 from trolleyline.workspace import materialize, shared_folder
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
 def test_a_sliced_join_equals_the_plain_one_and_spreads_a_hot_key(spark, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr("trolleyline.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
@@ -203,12 +198,15 @@ def test_the_late_sightings_of_a_promoted_product_are_not_paired_with_its_days(s
     assert largest_join() == len(late)
 
 
-def test_a_small_batch_windows_only_its_own_products_and_hands_on_the_others(spark):
+def test_a_small_batch_windows_only_its_own_products_and_hands_on_the_others(spark, target):
     known = [("a", product, day(0), 1.0) for product in range(500)]
-    batch = [(1, "a", 0, day(1), 2.0, instant(1)), (2, "a", 1, day(1), None, instant(1))]
-    arrivals = Arrivals.of(frame(spark, "price_history", batch), frame(spark, LAST_PRICES, known))
+    state = KeyedState(spark, target, LAST_PRICES, PRODUCT)
+    state.save(0, frame(spark, LAST_PRICES, known))
+    batch = frame(spark, "price_history", [(1, "a", 0, day(1), 2.0, instant(1)), (2, "a", 1, day(1), None, instant(1))])
+    arrivals = Arrivals.of(batch, state.before(1, batch.where(IS_PRICED)))
     assert_same_rows(arrivals.days.select("product_id", "scrape_date"), [(0, day(0)), (0, day(1))])
-    assert_same_rows(arrivals.last_prices(), [("a", 0, day(1), 2.0), *known[1:]])
+    state.save(1, arrivals.new_last_prices())
+    assert_same_rows(state.before(2), [("a", 0, day(1), 2.0), *known[1:]])
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [-1, 100_000])
@@ -276,3 +274,36 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_huge_brand_list_in_shards_gives_the_names_of_a_plain_scan(spark, largest_join):
+    draw = random.Random(4)
+    brands = {"".join(draw.choices("abcdeé🙂 ", k=draw.randint(5, 12))) for _ in range(250_000)}
+    names = ["".join(draw.choices("abcdeé🙂 xyz", k=60)) for _ in range(2_000)] + ["", None]
+
+    def found_in(name):
+        found, start = [], 0
+        while start < len(name):
+            brand = next((name[start:end] for end in range(start + 12, start, -1) if name[start:end] in brands), "")
+            found, start = found + [brand] * bool(brand), start + max(len(brand), 1)
+        return found
+
+    dictionary = BrandDictionary(frame(spark, "brand_names", zip(brands)), shard_characters=700_000)
+    split = dictionary.split(frame(spark, "product_name string", zip(names))).select("product_name", "brands")
+    assert_same_rows(split, [(name, None if name is None else found_in(name)) for name in names])
+    assert len(brands) > 200_000 and largest_join() <= len(names)
+
+
+def test_a_long_lineage_is_followed_and_copies_of_a_product_are_not_paired(spark, largest_join):
+    lives = [(generation * 10 + copy, generation * 30) for generation in range(70) for copy in range(10)]
+    rows = [(0, "a", product, day(on), 1.0 + on, instant()) for product, on in lives]
+    sightings = frame(spark, "price_history", rows)
+    keys = sightings.selectExpr("product_id", "'tea' match_name", "'g' base_unit", "string(NULL) brand", "5D quantity")
+    expected = [
+        ("a", product, product - 10, 0, product // 10 + 1, 1.0 + on)
+        if product and not product % 10
+        else ("a", product, None, product, 1, 1.0)
+        for product, on in lives
+    ]
+    assert_same_rows(lineages(sightings, keys), expected)
+    assert largest_join() <= len(lives)

@@ -4,13 +4,17 @@ A name is scanned once from left to right, and at each position the longest entr
 is taken. Entries are literal and case-sensitive, and word boundaries play no part.
 
 A small dictionary becomes one regular expression shaped like a prefix tree, so names are neither
-shuffled nor sent to Python. A larger one is never collected: it is joined to the names instead.
+shuffled nor sent to Python. A larger one is never collected. It is cut into shards of bounded size, and the distinct
+names are run through an automaton of each shard, in time that does not grow with its entries.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import groupby
 from os.path import commonprefix
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,8 @@ from trolleyline.workspace import materialize
 
 MAX_PATTERN_BRANDS = 20_000
 MAX_PATTERN_CHARACTERS = 500_000
+# About the most characters of entries in one automaton, which takes some 50 bytes for each.
+SHARD_CHARACTERS = 4_000_000
 # Below this many forks the entries of a branch are listed plainly, as deep nesting overflows a matcher's stack.
 _MAX_FORKS = 50
 
@@ -57,7 +63,10 @@ def _prefix_tree(entries: Sequence[str], forks: int = 0) -> str:
 class BrandDictionary:
     """The non-empty entries of a `brand` column, ready to be looked for in names."""
 
-    def __init__(self, brands: DataFrame, max_pattern_brands: int = MAX_PATTERN_BRANDS):
+    def __init__(
+        self, brands: DataFrame, max_pattern_brands: int = MAX_PATTERN_BRANDS, shard_characters: int = SHARD_CHARACTERS
+    ):
+        self._shard_characters = shard_characters
         self._entries = brands.select("brand").where("brand != ''").distinct()
         fits = f"count(*) <= {max_pattern_brands:d} AND coalesce(sum(length(brand)), 0) <= {MAX_PATTERN_CHARACTERS}"
         enough_to_tell = self._entries.limit(max_pattern_brands + 1)
@@ -82,32 +91,57 @@ class BrandDictionary:
         return join_totals(rows, split.withColumnRenamed("name", column), column, "left")
 
     def _hits(self, names: DataFrame) -> DataFrame:
-        """For each name, the `start` and `width` of the longest entry at each position that has one.
+        """For each name with any, the `start` and `width` of the longest entry at each position that has one.
 
-        An entry's key is its longest prefix whose length is a power of two, so a position has only a few
-        keys to try. A key tells which widths are worth looking up in full.
+        A task holds one shard's automaton and streams a block of the names past it. There are as many blocks as
+        give the session's number of tasks. So a name is sent once to each shard, and only hits come back.
         """
-        widths = self._entries.selectExpr(
-            "left(brand, shiftleft(1, length(bin(length(brand))) - 1)) AS key", "length(brand) AS width"
-        ).distinct()
-        key_lengths = [length for (length,) in widths.selectExpr("length(key)").distinct().collect()]
-        guesses = (
-            names.selectExpr("*", "explode(sequence(1, greatest(length(name), 1))) AS start")
-            .withColumn("key_length", F.explode(F.lit(key_lengths)))
-            .selectExpr(
-                "name_id", "start", "substr(name, start, 2 * key_length) AS text", "left(text, key_length) AS key"
-            )
-            .join(widths, "key")
-            .selectExpr("name_id", "start", "left(text, width) AS brand")
+        n_shards = self._n_shards
+        n_blocks = -(-int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n_shards)
+        entries = self._entries.selectExpr(
+            f"pmod(xxhash64(brand), {n_shards}) AS shard",
+            f"explode(sequence(0, {n_blocks - 1})) AS block",
+            "binary(NULL) AS name_id",
+            "brand AS text",
+        )
+        texts = names.selectExpr(
+            f"explode(sequence(0, {n_shards - 1}))", f"pmod(xxhash64(name_id), {n_blocks})", "name_id", "name"
         )
         return (
-            join_totals(guesses, self._entries, "brand", "semi")
-            .groupBy("name_id", "start")
-            .agg(F.expr("max(length(brand)) AS width"))
+            entries.union(texts)
+            .repartitionById(n_shards * n_blocks, F.expr(f"int(shard * {n_blocks} + block)"))
+            .sortWithinPartitions(F.isnotnull("name_id"))
+            .select("name_id", F.make_valid_utf8("text").alias("text"))
+            .mapInArrow(_find_entries, "name_id binary, start int, width int")
             .groupBy("name_id")
-            .agg(F.expr("sort_array(collect_list(struct(start, width))) AS hits"))
+            .agg(F.expr("sort_array(collect_list(struct(start, -width AS longest_first, width))) AS hits"))
         )
 
+    @cached_property
+    def _n_shards(self) -> int:
+        return self._entries.selectExpr(f"nvl(sum(length(brand)), 0) DIV {self._shard_characters:d} + 1").first()[0]
+
+
+def _find_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build an Aho-Corasick automaton from the rows without a name_id, which come first, and run the rest through."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for batch in batches:
+        n_entries = batch["name_id"].null_count
+        for entry in batch["text"][:n_entries].to_pylist():
+            automaton.add_word(entry)
+        if n_entries == len(batch) or not len(automaton):
+            continue
+        automaton.make_automaton()
+        # Matches come in the order of their ends, so of those with one start the longest is the last.
+        longest = {
+            (row, end - width + 2): width
+            for row, name in enumerate(batch["text"][n_entries:].to_pylist(), n_entries)
+            for end, width in automaton.iter(name)
+        }
+        if longest:
+            rows, starts, widths = (pa.array(numbers, pa.int32()) for numbers in (*zip(*longest), longest.values()))
+            yield pa.record_batch([batch["name_id"].take(rows), starts, widths], ["name_id", "start", "width"])
+
 
 def _split_at_hits(names: DataFrame) -> DataFrame:
     """Take a name's hits from left to right, passing over those that start inside one already taken."""
