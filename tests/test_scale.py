@@ -16,7 +16,7 @@ from trolleyline.operators.categories import closest_categories
 from trolleyline.operators.comparison import goods_keys, rival_prices
 from trolleyline.operators.components import connected_components
 from trolleyline.operators.history import PRODUCT
-from trolleyline.operators.joins import broadcast_if_small, join_totals, sliced_join, thinned_to_keys
+from trolleyline.operators.joins import broadcast_if_small, join_totals, parted_by_keys, sliced_join, thinned_to_keys
 from trolleyline.operators.lineage import lineages
 from trolleyline.operators.page_quality import repeated_pages, with_html
 from trolleyline.operators.similarity import MAX_PAIRED_WORDS, match_clusters, similar_by_words
@@ -307,3 +307,9 @@ def test_a_long_lineage_is_followed_and_copies_of_a_product_are_not_paired(spark
     ]
     assert_same_rows(lineages(sightings, keys), expected)
     assert largest_join() <= len(lives)
+
+
+def test_rows_are_parted_by_keys_without_loss_even_by_a_tiny_filter(spark, monkeypatch):
+    monkeypatch.setattr("trolleyline.operators.joins.FILTER_WORDS", 1)
+    likely, others = (set(tuples(part)) for part in parted_by_keys(spark.range(500), spark.range(20), "id"))
+    assert likely > set(zip(range(20))) and others and likely ^ others == set(zip(range(500)))

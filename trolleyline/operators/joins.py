@@ -29,9 +29,15 @@ def thinned_to_keys(wide: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     A join on the key then moves little more than the rows that it keeps. The keys are broadcast as a Bloom
     filter with one hash, which has at most FILTER_WORDS rows however many keys there are.
     """
+    return parted_by_keys(wide, wanted, key)[0]
+
+
+def parted_by_keys(wide: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that `thinned_to_keys` gives, and all the others, which an outer join on the key can do without."""
     word, bit = f"pmod(shiftright(xxhash64({key}), 6), {FILTER_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
     words = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
-    return wide.join(F.broadcast(words), F.expr(f"{word} = filter_word AND ({bit} & filter_bits) != 0"), "semi")
+    may_match = F.expr(f"{word} = filter_word AND ({bit} & filter_bits) != 0")
+    return wide.join(F.broadcast(words), may_match, "semi"), wide.join(F.broadcast(words), may_match, "anti")
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
