@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, corpus, edited, prose
 from tests.support import assert_same_rows, tuples
-from trolleyline.llm.queries import repeated_bytes
+from trolleyline.llm.queries import repeated_bytes, repeated_passages
 from trolleyline.llm.repeats import remove_repeats, repeat_groups
 from trolleyline.llm.suffix_intervals import Suffix, intervals, maximal_repeats
 
@@ -119,7 +119,17 @@ def test_groups_are_complete_and_cover_what_is_removed(spark):
 
 def test_the_job_agrees_with_brute_force(spark, sample_dir, sample_texts):
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), spans, kept)
         for doc_id, size, spans, kept in brute_force(sample_texts, 400)
     ]
     assert_same_rows(repeated_bytes(spark, sample_dir), expected)
+
+
+def test_the_passages_of_the_job_are_equal_within_a_group_and_cover_what_is_removed(spark, sample_dir, sample_texts):
+    texts, groups, covered = dict(sample_texts), defaultdict(list), set()
+    for repeat, length, n_occurrences, doc_id, start in tuples(repeated_passages(spark, sample_dir)):
+        groups[repeat, n_occurrences].append(texts[doc_id].encode()[start : start + length])
+        covered.update((doc_id, byte) for byte in range(start, start + length))
+    assert all(len(set(strings)) == 1 < len(strings) == n for (_, n), strings in groups.items())
+    removed = brute_force(sample_texts, 400)
+    assert covered == {(i, byte) for i, _, spans, _ in removed for span in spans for byte in range(*span.values())}

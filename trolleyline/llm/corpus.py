@@ -6,12 +6,16 @@ empty result with the usual columns. Ids should be unique, but need not be: a do
 and the hash of its text, so rows with a null or repeated id still get the result of their own text.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trolleyline.operators.joins import broadcast_if_small
-from trolleyline.sources.files import literal_path
-from trolleyline.workspace import materialize, new_folder
+from trolleyline.sources.files import Files, literal_path
+from trolleyline.workspace import materialize, new_folder, shared_folder
 
 
 def whole_text() -> Column:
@@ -61,6 +65,13 @@ def written(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def step_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a `written` whose tables are removed when the block ends. What is to outlast it must be `settled`."""
+    with Files(spark, shared_folder(spark)).staging_folder(shared_folder(spark)) as staging:
+        yield lambda rows: written(rows, f"{staging}/{uuid4().hex}")
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` to the shared folder, and free the disk that their shuffles took on the executors."""
     checkpointed = materialize(rows)

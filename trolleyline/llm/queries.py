@@ -20,7 +20,7 @@ from trolleyline.llm.license_templates import TEMPLATES, Template
 from trolleyline.llm.licenses import scan_licenses
 from trolleyline.llm.manifest import Manifest
 from trolleyline.llm.mixing import Mix, cyclic_weights, mix_sources
-from trolleyline.llm.repeats import remove_repeats
+from trolleyline.llm.repeats import remove_repeats, repeat_groups
 from trolleyline.llm.simhash import near_duplicates
 from trolleyline.llm.spelling import variant_groups, word_occurrences
 from trolleyline.sources.tables import spread
@@ -70,16 +70,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and the digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, where, and the rest with its digest."""
     return remove_repeats(spread_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "spans",
+        "kept AS kept_bytes",
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of each maximal repeat of 400 bytes or more, with its length and number of occurrences."""
+    return repeat_groups(spread_documents(spark, data_dir))
+
+
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of the bytes that they decode to."""
     texts = spread_documents(spark, data_dir).select("doc_id", "text")
