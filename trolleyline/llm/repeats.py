@@ -26,15 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trolleyline.llm.arrays import GOLDEN, text_slices
-from trolleyline.llm.corpus import keyed_texts, settled, written
+from trolleyline.llm.corpus import keyed_texts, settled, step_tables
 from trolleyline.llm.suffix_intervals import Suffix, maximal_repeats
-from trolleyline.operators.joins import broadcast_if_small, join_totals
-from trolleyline.sources.files import Files
-from trolleyline.workspace import shared_folder
+from trolleyline.operators.joins import broadcast_if_small, join_totals, parted_by_keys, thinned_to_keys
 
 MIN_LENGTH = 400
 # The most suffixes of one seed that a task sorts.
-PART_SIZE = 4_096
+PART_SIZE = 512
 
 _WINDOWS_PER_STEP = 1 << 16
 _ROWS_PER_BATCH = 10_000
@@ -49,13 +47,15 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, part_size: int
     Texts are UTF-8 bytes, empty for null. A repeat may lie in the same text and overlap itself, but never crosses
     texts, and all its occurrences go. Each input row gives doc_id, n_bytes, the maximal removed `spans` (start and
     end, the end excluded) and the `kept` bytes, which may end inside a character. Repeated rows repeat each other,
-    and rows with a null id are texts like any other.
+    and rows with a null id are texts like any other. A very long text costs time and memory in step with its length.
     """
     texts = _texts(docs)
     found = _Index.of(min_length, part_size, _covered_stretches).search(texts)
-    stretches = found.selectExpr("owner", "start", "end + (copies - 1) * stride AS end")
+    spans = settled(_spans(found.selectExpr("owner", "start", "end + (copies - 1) * stride AS end")))
+    touched, untouched = parted_by_keys(texts, spans, "owner")
     return (
-        texts.join(_spans(stretches), "owner", "left")
+        touched.join(spans.hint("merge"), "owner", "left")
+        .unionByName(untouched, allowMissingColumns=True)
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("owner.doc_id", F.expr("bigint(length(text)) AS n_bytes"), "spans", _outside_spans().alias("kept"))
     )
@@ -68,7 +68,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, part_size: int
     occurrences and is a repeat of its own. `repeat` names it.
     """
     found = _Index.of(min_length, part_size, _occurrences).search(_texts(docs))
-    places = written(_each_copy(found).select("repeat", "owner", "start", F.expr("end - start AS length")).distinct())
+    places = settled(_each_copy(found).select("repeat", "owner", "start", F.expr("end - start AS length")).distinct())
 
     # A long repeat was found in overlapping pieces, one per anchor. Those whose places lie alike are joined up.
     firsts = places.groupBy("repeat").agg(F.min(F.struct("owner", "start", "length")).alias("first"))
@@ -126,8 +126,7 @@ class _Index:
         )
 
     def _search_denser(self, suffixes: DataFrame, texts: DataFrame) -> DataFrame:
-        owners = broadcast_if_small(suffixes.select("example.owner").distinct())
-        segments = _with_bytes(suffixes, texts.join(owners, "owner", "semi"))
+        segments = _with_bytes(suffixes, texts)
         # A segment that several places have goes in twice, so that it repeats itself.
         segments = segments.selectExpr("digest AS owner", "explode(array_repeat(text, if(n_places > 1, 2, 1))) AS text")
         found = replace(self, n_choices=max(self.n_choices // 6, 1)).search(settled(segments))
@@ -143,10 +142,10 @@ class _Index:
                 for rows, *values in (zip(*some) for some in batched(found, _ROWS_PER_BATCH)):
                     yield pa.record_batch([batch["owner"].take(pa.array(rows)), *map(pa.array, values, types)], names)
 
-        spark, owner_type = texts.sparkSession, texts.schema["owner"].dataType.simpleString()
+        owner_type = texts.schema["owner"].dataType.simpleString()
         columns = f"owner {owner_type}, start int, length int, anchor int, copies int, seed bigint, digest binary"
-        with Files(spark, shared_folder(spark)).staging_folder(shared_folder(spark)) as staging:
-            segments = written(texts.mapInArrow(cut, columns), f"{staging}/segments")
+        with step_tables(texts.sparkSession) as written:
+            segments = written(texts.mapInArrow(cut, columns))
             repeated = segments.groupBy("seed").agg(F.sum("copies").alias("n")).where("n > 1")
             return settled(join_totals(segments, repeated, "seed", "semi"))
 
@@ -221,12 +220,11 @@ def _occurrences(suffixes: list[Suffix], min_length: int) -> Iterator[Finding]:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """The texts as bytes. The hint keeps Spark from broadcasting them for their small compressed size."""
-    return keyed_texts(docs).selectExpr("doc AS owner", "binary(text) AS text").hint("merge")
+    return keyed_texts(docs).selectExpr("doc AS owner", "binary(text) AS text")
 
 
 def _with_bytes(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the `text` of each suffix's segment from its example.
+    """Fetch the `text` of each suffix's segment from its example. Hardly any other text is shuffled.
 
     The merge join brings repeated rows one after the other, and a task fetches from the first only. Where Spark
     splits them over tasks, each task gives the segment. That changes no finding, as it repeats in any case.
@@ -245,7 +243,8 @@ def _with_bytes(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
 
     suffix = F.struct("seed", "digest", "anchor", "n_places").alias("suffix")
     wanted = F.collect_list(F.struct(suffix, "example.start", "example.length")).alias("wanted")
-    requests = texts.join(suffixes.groupBy("example.owner").agg(wanted).hint("merge"), "owner")
+    examples = thinned_to_keys(texts, suffixes.select("example.owner"), "owner")
+    requests = examples.join(suffixes.groupBy("example.owner").agg(wanted).hint("merge"), "owner")
     columns = "suffix struct<seed: bigint, digest: binary, anchor: int, n_places: bigint>, text binary"
     return requests.mapInArrow(fetch, columns).select("suffix.*", "text")
 
