@@ -148,29 +148,6 @@ def test_the_original_of_a_page_need_not_be_where_its_names_first_appeared(spark
     assert_same_rows(repeats, [(4, 30, 4), (5, 30, 3)])
 
 
-@pytest.fixture
-def largest_join(spark):
-    """Gives the most rows that any join has made since the test began, in intermediate steps too."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def each(items):
-        return [items.apply(number) for number in range(items.size())]
-
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return [execution.executionId() for execution in each(store.executionsList().takeRight(50))]
-
-    def sizes(execution):
-        values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString("; ")))
-        joins = (node for node in each(store.planGraph(execution).allNodes()) if "Join" in node.name())
-        for metric in (metric for join in joins for metric in each(join.metrics())):
-            if metric.name() == "number of output rows":
-                yield int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
-
-    before = max(executions(), default=-1)
-    return lambda: max(size for execution in executions() if execution > before for size in sizes(execution))
-
-
 def test_a_staple_in_every_category_does_not_pair_them_all(spark, largest_join):
     goods = [(n, name) for n in range(400) for name in ("milk", f"tea {n}", f"jam {n // 2}")]
     rows = [(shop, f"c{n}", name, "g") for shop in "ab" for n, name in goods]
