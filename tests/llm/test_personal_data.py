@@ -1,17 +1,19 @@
 """All names, addresses and numbers in these tests are made up."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import regex
 
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows, tuples
-from trolleyline.llm.personal_data import MAX_DISCLOSURE, TERM, sanitise
+from trolleyline.llm.personal_data import MAX_DISCLOSURE, REACH, TERM, sanitise
 from trolleyline.llm.queries import personal_data_spans
 
 
@@ -54,9 +56,18 @@ def plain_term_spans(rows):
     terms = [{word.lower() for word in regex.findall(TERM, text)} for _, text in rows]
     entities = [{match[0].lower() for _, match in mentions(text)} for _, text in rows]
     n_term, n_entity = (Counter(item for items in sets for item in items) for sets in (terms, entities))
-    together = Counter((entity, term) for own, held in zip(terms, entities) for entity in held for term in own)
+    together = Counter()
+    for _, text in rows:
+        nearest = Counter()
+        for (_, entity), word in itertools.product(mentions(text), regex.finditer(TERM, text)):
+            pair = entity[0].lower(), word[0].lower()
+            gap = max(word.start() - entity.end(), entity.start() - word.end(), 0)
+            nearest[pair] = max(nearest[pair], 1 - gap / REACH)
+        together.update(nearest)
 
     def discloses(entity, term):
+        if not together[entity, term]:
+            return False
         mutual_information = math.log(together[entity, term] * len(rows) / (n_term[term] * n_entity[entity]))
         information = -math.log(n_entity[entity] / len(rows))
         return mutual_information >= MAX_DISCLOSURE * information
@@ -113,6 +124,24 @@ def test_copies_of_a_long_text_full_of_entities(spark):
     assert [(len(spans), sanitised) for _, spans, sanitised in result] == [(20_001, "é [EMAIL] " * 20_000 + "aaa*")] * 2
 
 
+def test_a_rare_word_far_from_an_entity_stays_unless_it_stands_beside_it_elsewhere(spark):
+    filler = "the harbour " * 50
+    texts = [f"Pellucid {filler}Quillfeather {filler}qf@mail.example", *["Quillfeather qf@mail.example"] * 3]
+    result = sanitise(corpus(spark, enumerate(texts + [f"{filler} quiet"] * 200))).where("doc_id = 0")
+    assert result.first().text == f"Pellucid {filler}Qui* {filler}[EMAIL]"
+
+
+def test_a_page_of_unrelated_addresses_makes_rows_in_step_with_its_size_and_none_stays_stored(spark, largest_join):
+    addresses = [f"someone{number}@mail.example" for number in range(10_000)]
+    texts = [" write to us today at ".join(addresses), *(f"write to us today at {address}" for address in addresses)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    stored_before = set(shared.rglob("*.parquet"))
+    result = sanitise(corpus(spark, enumerate(texts)))
+    assert result.where("doc_id = 0").first().text == " write to us today at ".join(["[EMAIL]"] * 10_000)
+    assert largest_join() < 40 * len(addresses)
+    assert set(shared.rglob("*.parquet")) <= stored_before
+
+
 def test_an_empty_corpus(spark):
     assert tuples(sanitise(corpus(spark, []))) == []
 

@@ -5,9 +5,13 @@ is not enough if the words around it give it away to anyone who has seen them to
 -log p(e) of information, and a term t discloses log p(e | t) - log p(e) of it, both estimated from the documents of
 the whole corpus. Where the disclosed share reaches a threshold, the term is generalised to its first letters, or
 removed if even those disclose too much. Documents without an entity have nothing to protect and stay as they are.
-A word that stands in one document only discloses all of that document's entities, be it a name or just a rare word.
 
-Only the texts that hold an entity are stored and shuffled; of the others, only counts of terms are.
+A document counts towards p(e | t) by how near to the entity the term stands in it, and beyond a paragraph's length not
+at all. So a rare name beside an address goes, a rare word far from it stays, and an entity meets only the words around
+it, however many others its document has.
+
+Only the texts that hold an entity are stored and shuffled; of the others, only counts of terms are. What was stored
+is removed before the result is returned.
 """
 
 from functools import reduce
@@ -16,11 +20,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trolleyline.llm.corpus import keyed_texts, written
-from trolleyline.operators.joins import join_totals
+from trolleyline.functions import exprs
+from trolleyline.llm.corpus import keyed_texts, settled, step_tables
+from trolleyline.operators.joins import join_totals, parted_by_keys
 
 # The share of an entity's information that a term must not disclose.
 MAX_DISCLOSURE = 0.9
+# The distance, in code points, over which the weight of standing near an entity falls from one to nothing.
+REACH = 400
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
@@ -68,30 +75,32 @@ KINDS = (*(detector.kind for detector in DETECTORS), TERM_KIND)
 
 # Every entity has one of these characters, and most texts have none.
 _ENTITY_HINT = "[0-9@]"
-_SPANS = "array<struct<start: bigint, end: bigint, kind: string, replacement: string>>"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, reach: int = REACH) -> DataFrame:
     """One row per input row: doc_id, the `spans` that were replaced, and the sanitised `text`.
 
     A span has `start` and `end` in code points, the end excluded, a `kind` and a `replacement`. Spans of different
     kinds may overlap. Of each kind the leftmost matches count, and one that fails its check is not tried again.
-    A null text gives an empty one. Repeated rows each count as a document of the corpus, for terms and entities
-    alike. They, and rows with a null id, get the result of their text.
+    A term that discloses an entity is replaced wherever it stands in the documents of that entity.
+
+    A null text gives an empty one, and a very long one costs in step with its length. Repeated rows each count as a
+    document of the corpus, for terms and entities alike. They, and rows with a null id, get the result of their text.
     """
     texts = keyed_texts(docs)
     has_entity = F.when(F.col("text").rlike(_ENTITY_HINT), reduce(Column.__or__, map(_has_valid_match, DETECTORS)))
-    has_entity = has_entity.otherwise(False)
-    exposed = written(texts.where(has_entity).groupBy("doc", "text").agg(F.count("*").cast("int").alias("n_rows")))
+    with step_tables(docs.sparkSession) as written:
+        exposed = written(texts.where(has_entity).groupBy("doc", "text").agg(F.count("*").alias("n_rows")))
+        mentions = written(_mentions(exposed))
+        holders = written(_holders(mentions.join(exposed.drop("text"), "doc"), texts.count(), max_disclosure))
+        rare = written(_rare_terms(exposed, holders, texts))
+        revealing = _revealing_terms(rare, mentions.join(holders, ["doc", "entity"]), holders, reach)
+        spans = settled(_spans_by_document(mentions.drop("entity").unionByName(_term_spans(rare, revealing))))
 
-    mentions = written(_mentions(exposed))
-    revealing = written(_revealing_terms(texts, exposed, mentions, max_disclosure))
-    spans = _spans_by_document(mentions.drop("entity").unionByName(_term_spans(exposed, revealing)))
-    sanitised = exposed.join(spans, "doc").select("doc.doc_id", "n_rows", "spans", _rewritten().alias("text"))
-
-    untouched = texts.where(~has_entity).selectExpr("doc.doc_id", f"cast(array() AS {_SPANS}) AS spans", "text")
-    each_row = sanitised.withColumn("n_rows", F.explode(F.array_repeat(F.lit(0), "n_rows"))).drop("n_rows")
-    return untouched.unionByName(each_row)
+    touched, untouched = parted_by_keys(texts, spans, "doc")
+    rows = touched.join(spans.hint("merge"), "doc", "left").unionByName(untouched, allowMissingColumns=True)
+    text = F.when(F.isnull("spans"), F.col("text")).otherwise(_rewritten())
+    return rows.withColumn("text", text).selectExpr("doc.doc_id", "coalesce(spans, array()) AS spans", "text")
 
 
 def _matches(pattern: str) -> str:
@@ -137,51 +146,67 @@ def _generalised(term: Column) -> Column:
     return F.concat(F.substring(term, 1, GENERALISED_LETTERS), F.lit("*"))
 
 
-def _with_terms(texts: DataFrame, *carried: str) -> DataFrame:
-    """A row for each distinct `term` of each text. Generalisations are terms too, so they are judged alike."""
-    words = F.array_distinct(F.transform(F.expr(_matches(TERM)), lambda word: F.lower(word)))
-    terms = F.concat("words", F.array_distinct(F.transform("words", _generalised)))
-    return texts.select(*carried, words.alias("words")).select(*carried, F.explode(terms).alias("term"))
-
-
-def _revealing_terms(texts: DataFrame, exposed: DataFrame, mentions: DataFrame, max_disclosure: float) -> DataFrame:
-    """Each `doc` with each `term` of it that discloses too much of one of its entities."""
-    n_docs = texts.count()
-    holders = mentions.select("doc", "entity").distinct().join(exposed.select("doc", "n_rows"), "doc")
-    # Entities that are in just the same documents are disclosed alike, so they are counted as one `company`.
-    company = F.expr("struct(count(*), bit_xor(xxhash64(doc)), bit_xor(xxhash64(0, doc))) AS company")
-    counts = holders.groupBy("entity").agg(F.sum("n_rows").alias("count"), company)
+def _holders(mentions: DataFrame, n_docs: int, max_disclosure: float) -> DataFrame:
+    """Each `doc` and `entity` of it, with the document's `n_rows`, and the `certainty` that no term may give of it."""
+    holders = mentions.select("doc", "entity", "n_rows").distinct()
+    counts = holders.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"))
     # An entity that is in every document holds no information to disclose.
-    informative = counts.where(F.col("count") < n_docs)
+    informative = counts.where(F.col("n_entity") < n_docs)
     # log p(e | t) - log p(e) >= -share * log p(e) is p(e | t) >= p(e) ** (1 - share).
-    entities = informative.withColumn("certainty", F.pow(F.col("count") / max(n_docs, 1), 1 - max_disclosure))
-    # A term in more documents than this cannot reach that certainty, even if it stands beside every mention.
-    widest = F.max(F.col("count") / F.col("certainty")) + 1
-    protected = written(
-        join_totals(holders, entities, "entity")
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("company", "certainty")).alias("entities"), widest.alias("widest"))
-    )
+    certainty = F.pow(F.col("n_entity") / max(n_docs, 1), 1 - max_disclosure)
+    return join_totals(holders, informative.withColumn("certainty", certainty), "entity")
+
 
-    frequencies = _with_terms(texts).groupBy("term").agg(F.count("*").alias("n_term"))
-    terms = _with_terms(exposed.join(protected, "doc"), "doc", "n_rows", "widest")
-    rare = join_totals(terms, frequencies, "term").where("n_term <= widest")
-    entities_of = protected.select("doc", F.inline("entities"))
-    together = written(rare.select("doc", "n_rows", "term", "n_term").join(entities_of, "doc"))
+def _rare_terms(exposed: DataFrame, holders: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each place of a `term` that is in few enough documents, `n_term`, to disclose an entity of its document.
 
-    discloses = F.expr("sum(n_rows) >= max(certainty * n_term) AS discloses")
-    counted = together.groupBy("company", "term").agg(discloses)
-    return join_totals(together, counted.where("discloses"), ["company", "term"]).select("doc", "term").distinct()
+    A word is two terms: itself, and its generalisation, which `is_wider` and is judged alike.
+    """
+    words = texts.select(F.array_distinct(F.transform(F.expr(_matches(TERM)), lambda word: F.lower(word))).alias("all"))
+    terms = words.select(F.explode(F.concat("all", F.array_distinct(F.transform("all", _generalised)))).alias("term"))
+    frequencies = terms.groupBy("term").agg(F.count("*").alias("n_term"))
+    # A term in more documents than this cannot reach the certainty, even if it stands beside every mention.
+    widest = holders.groupBy("doc").agg(F.expr("max(n_entity / certainty) + 1 AS widest"))
+
+    both = F.posexplode(F.array(F.lower("match"), _generalised(F.lower("match")))).alias("is_wider", "term")
+    places = _locate(exposed, {TERM_KIND: TERM}).drop("kind").join(widest, "doc").select("*", both)
+    return join_totals(places, frequencies, "term").where("n_term <= widest").drop("widest")
+
+
+def _revealing_terms(rare: DataFrame, mentions: DataFrame, holders: DataFrame, reach: int) -> DataFrame:
+    """Each `doc` with each `term` of it that discloses too much of one of its entities.
+
+    Terms and mentions meet on stretches of their document that are `reach` long, never on the whole document.
+    """
+
+    def by_stretch(spans: DataFrame, margin: int) -> DataFrame:
+        stretches = f"sequence((start - {margin}) DIV {reach}, (end + {margin}) DIV {reach})"
+        return spans.selectExpr("*", f"explode({stretches}) AS stretch")
+
+    around = by_stretch(mentions, reach).selectExpr(*holders.columns, "stretch", "struct(start, end) AS mention")
+    nearness = f"1 - greatest(start - mention.end, mention.start - end, 0) / {reach}"
+    disclosing = (
+        by_stretch(rare, 0)
+        .join(around, ["doc", "stretch"])
+        .where(f"{nearness} > 0")
+        .groupBy(*holders.columns, "term", "n_term")
+        .agg(F.expr(f"max({nearness}) AS nearness"))
+        .groupBy("term", "entity")
+        .agg(F.expr("sum(n_rows * nearness) >= max(certainty * n_term) AS discloses"))
+        .where("discloses")
+    )
+    # A term stands near an entity that it discloses in a good share of its documents, so this join stays as small.
+    candidates = rare.select("doc", "term").distinct().join(disclosing, "term")
+    return candidates.join(holders, ["doc", "entity"], "semi").select("doc", "term").distinct()
 
 
-def _term_spans(exposed: DataFrame, revealing: DataFrame) -> DataFrame:
+def _term_spans(rare: DataFrame, revealing: DataFrame) -> DataFrame:
     """The span of each revealing word, to be generalised or, if its generalisation is revealing too, removed."""
-    words = _locate(exposed.join(revealing, "doc", "semi"), {TERM_KIND: TERM}).withColumn("term", F.lower("match"))
-    too_narrow = revealing.select("doc", F.col("term").alias("wider"), F.lit(REMOVED).alias("removal"))
-    verdicts = revealing.withColumn("wider", _generalised(F.col("term"))).join(too_narrow, ["doc", "wider"], "left")
-    generalised = F.when(F.length("match") > GENERALISED_LETTERS, _generalised(F.col("match")))
-    replacement = F.coalesce("removal", generalised, F.lit(REMOVED))
-    return words.join(verdicts, ["doc", "term"]).select("doc", "start", "end", "kind", replacement.alias("replacement"))
+    words = rare.join(revealing, ["doc", "term"]).groupBy("doc", "start", "end", "match")
+    verdicts = words.agg(*exprs("min(is_wider) = 0 AS reveals", "max(is_wider) = 0 AS has_safe_form")).where("reveals")
+    can_generalise = F.col("has_safe_form") & (F.length("match") > GENERALISED_LETTERS)
+    replacement = F.when(can_generalise, _generalised(F.col("match"))).otherwise(REMOVED)
+    return verdicts.select("doc", "start", "end", F.lit(TERM_KIND).alias("kind"), replacement.alias("replacement"))
 
 
 def _spans_by_document(spans: DataFrame) -> DataFrame:
