@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tests.llm.support import corpus
-from tests.support import assert_same_rows, read_rows, tuples
-from trolleyline.llm.embedding_dedup import near_duplicate_vectors
+from tests.support import assert_same_rows, frame, read_rows, tuples
+from trolleyline.llm.embedding_dedup import SubspaceJoin, near_duplicate_vectors
 from trolleyline.llm.queries import embedding_components
 
 COLUMNS = "vec_id bigint, embedding array<float>, label int"
@@ -53,6 +53,24 @@ def test_no_vectors(spark):
     assert tuples(near_duplicate_vectors(corpus(spark, [], COLUMNS))) == []
 
 
-def test_the_job_agrees_with_brute_force(spark, sample_dir):
+def test_a_cosine_at_the_threshold_links_and_the_next_lower_one_does_not(spark):
+    vectors = corpus(spark, [(1, [1.0, 0.0], 1), (2, [4.0, 3.0], 1)], COLUMNS)
+    n_links = [near_duplicate_vectors(vectors, least).first().n_links for least in (0.8, math.nextafter(0.8, 1))]
+    assert n_links == [1, 0]
+
+
+@pytest.mark.parametrize(("min_cosine", "most_copies"), [(0.93, 63), (0.9999, 12)])
+def test_a_vector_is_copied_no_more_often_than_for_plain_pairs_of_slices(spark, min_cosine, most_copies):
+    vectors = np.random.default_rng(1).normal(size=(4_000, 64)).tolist()
+    points = frame(spark, "twin bigint, embedding array<float>", enumerate(vectors))
+    tiles = SubspaceJoin(min_cosine, 8, 16).tiles(points.selectExpr("*", "struct(64 AS dimensions) AS family"))
+    assert tiles.count() <= most_copies * len(vectors)
+
+
+def test_the_job_agrees_with_brute_force(spark, sample_dir, tmp_path):
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "embeddings")]
-    assert_same_rows(embedding_components(spark, sample_dir), brute_force(rows))
+    rows += [(10**6 + vec_id, *rest) for vec_id, *rest in clustered_rows(len(rows[0][1]))]
+    frame(spark, COLUMNS, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = list(brute_force(rows))
+    assert any(n_links for _, n_links, _, _ in expected)
+    assert_same_rows(embedding_components(spark, str(tmp_path)), expected)

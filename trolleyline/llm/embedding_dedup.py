@@ -2,9 +2,12 @@
 
 Unit vectors with a cosine of at least c are at most 2 - 2c apart in squared distance. Split their coordinates into
 blocks, and in some block they are within that block's proportional share of this budget. A seeded rotation first
-spreads the variance evenly over the blocks. Each block is range-joined on a grid: a vector has a home cell and
-visits the later cells within its budget. Candidates are verified on the original vectors in double precision, and
-a pair counts only in the first block that finds it.
+spreads the variance evenly over the blocks. Each block is range-joined, candidates are verified on the original vectors
+in double precision, and a pair counts only in the first block that finds it.
+
+A label's vectors reach the tasks in whichever of two ways copies them less often. Under a tight budget each block has
+a grid, in which a vector has a home cell and visits the later cells within its budget. Under a wide one a vector would
+visit most cells. Then the label is a single cell, and a task runs the range joins of all blocks on the same rows.
 
 No pair leaves a task: it returns each vector's number of links and a spanning forest. Equal vectors are joined as one,
 and a crowded cell is cut into slices whose pairs are tasks of their own, so that no task holds more than two slices.
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trolleyline.llm.corpus import written
+from trolleyline.llm.corpus import settled, shuffle_partitions, step_tables
 from trolleyline.operators.components import connected_components, merge_roots
 from trolleyline.operators.joins import broadcast_if_small, join_totals
 
@@ -36,6 +39,8 @@ _ROUNDING = 1e-9
 _ROWS_PER_STEP = 256
 _VALUES_PER_STEP = 1 << 20
 _CELL = ["family", "block", "cell"]
+_TILE = [*_CELL, "low_slice", "high_slice"]
+_ALL_BLOCKS = -1
 
 
 def near_duplicate_vectors(
@@ -54,98 +59,114 @@ def near_duplicate_vectors(
     is_usable = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
     twin = f"if({is_usable}, unhex(sha2(to_json(struct(label, embedding)), 256)), NULL) AS twin"
-    rows = written(vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", twin))
-    usable = rows.where("twin IS NOT NULL")
-    points = written(
-        usable.groupBy("twin").agg(
-            F.expr("first(struct(label, size(embedding) AS dimensions)) AS family"),
-            F.first("embedding").alias("embedding"),
-            F.min("vec_id").alias("node"),
-            F.count("*").alias("copies"),
+    with step_tables(vectors.sparkSession) as written:
+        rows = written(vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", twin))
+        usable = rows.where("twin IS NOT NULL")
+        points = written(
+            usable.groupBy("twin").agg(
+                F.expr("first(struct(label, size(embedding) AS dimensions)) AS family"),
+                F.first("embedding").alias("embedding"),
+                F.min("vec_id").alias("node"),
+                F.count("*").alias("copies"),
+            )
         )
-    )
-    found = written(_SubspaceJoin(min_cosine, block_dimensions, cell_size).links(points))
-
-    roots = connected_components(found.where("node != root").select("node", "root"))
-    degrees = found.groupBy("twin").agg(F.sum("n_links").alias("n_links"))
-    results = (
-        points.join(degrees, "twin", "left")
-        .join(roots, "node", "left")
-        .selectExpr("twin", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(parent, node) AS component_id")
-    )
-    alone = rows.where("twin IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    linked = join_totals(usable, results, "twin").select(alone.columns)
-    return linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
+        found = written(SubspaceJoin(min_cosine, block_dimensions, cell_size).links(points))
+
+        roots = connected_components(found.where("node != root").select("node", "root"))
+        degrees = found.groupBy("twin").agg(F.sum("n_links").alias("n_links"))
+        results = (
+            points.join(degrees, "twin", "left")
+            .join(roots, "node", "left")
+            .selectExpr("twin", "nvl(n_links, 0) + copies - 1 AS n_links", "nvl(parent, node) AS component_id")
+        )
+        alone = rows.where("twin IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+        linked = join_totals(usable, results, "twin").select(alone.columns)
+        return settled(linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id")))
 
 
 @dataclass(frozen=True)
-class _SubspaceJoin:
+class SubspaceJoin:
+    """The join of distinct points: each a `twin` with its `family`, `embedding`, `copies` and first id as `node`."""
+
     min_cosine: float
     block_dimensions: int
     cell_size: int
 
     def links(self, points: DataFrame) -> DataFrame:
         """Rows of twin, node, n_links and the `root` of the node in one task's forest."""
-        sizes = broadcast_if_small(points.groupBy("family").agg(F.count("*").alias("family_size")))
-        sized = points.join(sizes, "family")
-        schema = sized.selectExpr("*", "0 AS block", "0L AS cell", "true AS is_home").schema.toNullable()
-        placed = sized.mapInArrow(self._place, schema)
 
+        def join_tile(tile: pa.Table) -> pa.Table:
+            return self._join_tile(tile)
+
+        # Tiles are few bytes for the work that they make, so they are not merged into few tasks by their size.
+        tiles = self.tiles(points).repartition(shuffle_partitions(points.sparkSession), *_TILE)
+        return tiles.groupBy(_TILE).applyInArrow(join_tile, "twin binary, node bigint, n_links bigint, root bigint")
+
+    def tiles(self, points: DataFrame) -> DataFrame:
+        """A copy of each point for each tile that needs it: a cell, or a pair of its slices."""
         n_slices = F.ceil(F.count("*") / (4 * self.cell_size)).alias("n_slices")
-        crowded = broadcast_if_small(placed.groupBy(_CELL).agg(n_slices).where("n_slices > 1"))
-        tiles = (
-            placed.join(crowded, _CELL, "left")
-            .fillna({"n_slices": 1})
+        sizes = broadcast_if_small(points.groupBy("family").agg(F.count("*").alias("family_size"), n_slices))
+        sized = points.join(sizes, "family")
+        placed = whole = sized.selectExpr("*", f"{_ALL_BLOCKS} AS block", "0L AS cell", "true AS is_home")
+
+        # The grids take at least one copy for each block.
+        may_gain = f"n_slices > family.dimensions DIV {self.block_dimensions:d} AND n_slices > 1"
+        if not sizes.where(may_gain).isEmpty():
+            keys = self._on_grids(whole.where(may_gain), ["family"])
+            cells = settled(keys.groupBy(_CELL).agg(F.count("*").alias("cell_size"), n_slices))
+            copies = cells.groupBy("family").agg(F.expr("sum(cell_size * n_slices) AS on_grids")).join(sizes, "family")
+            gaining = broadcast_if_small(copies.where("on_grids < family_size * n_slices").select("family"))
+            crowded = broadcast_if_small(cells.where("n_slices > 1").join(gaining, "family").drop("cell_size"))
+            gridded = self._on_grids(whole.join(gaining, "family", "semi"), points.columns).join(crowded, _CELL, "left")
+            placed = whole.join(gaining, "family", "anti").unionByName(gridded, allowMissingColumns=True)
+        return (
+            placed.fillna({"n_slices": 1})
             .selectExpr("*", "pmod(xxhash64(twin), n_slices) AS slice", "explode(sequence(0, n_slices - 1)) AS other")
             .selectExpr("*", "least(slice, other) AS low_slice", "greatest(slice, other) AS high_slice")
             .drop("family_size", "n_slices", "other")
         )
 
-        def join_tile(tile: pa.Table) -> pa.Table:
-            return self._join_tile(tile)
-
-        columns = "twin binary, node bigint, n_links bigint, root bigint"
-        return tiles.groupBy(*_CELL, "low_slice", "high_slice").applyInArrow(join_tile, columns)
-
     def _blocks(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of the blocks, and each one's share of the squared distance that a link allows."""
         bounds = np.linspace(0, dimensions, max(dimensions // self.block_dimensions, 1) + 1).round().astype(int)
         return bounds, (2 - 2 * self.min_cosine + _ROUNDING) * np.diff(bounds) / dimensions
 
-    def _place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Repeat each point for its home cell and the cells that it visits, in each block."""
-        for batch in batches:
-            n_cuts = np.ceil(np.log2(np.maximum(batch["family_size"].to_numpy() / self.cell_size, 1))).astype(int)
-            grids = np.stack([batch["family"].field("dimensions").to_numpy(), n_cuts], axis=1)
-            for dimensions, cuts in np.unique(grids, axis=0):
-                points = batch.filter((grids == (dimensions, cuts)).all(axis=1))
-                rotated, (bounds, budgets) = _rotated(_matrix(points["embedding"])), self._blocks(dimensions)
-                for block, (first, end) in enumerate(pairwise(bounds)):
-                    rows, cells, is_home = _cells(rotated[:, first:end], cuts, dimensions**-0.5, budgets[block])
-                    for start in range(0, len(rows), len(batch)):
-                        some = slice(start, start + len(batch))
-                        added = [np.full(len(rows[some]), block, np.int32), cells[some], is_home[some]]
-                        names = [*batch.schema.names, "block", "cell", "is_home"]
-                        yield pa.record_batch([*points.take(rows[some]).columns, *added], names)
+    def _on_grids(self, points: DataFrame, carried: list[str]) -> DataFrame:
+        """The `carried` columns of each point for its home cell and the cells that it visits, in each block."""
+        schema = points.select(*carried, "block", "cell", "is_home").schema.toNullable()
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                n_cuts = np.ceil(np.log2(np.maximum(batch["family_size"].to_numpy() / self.cell_size, 1))).astype(int)
+                grids = np.stack([batch["family"].field("dimensions").to_numpy(), n_cuts], axis=1)
+                for dimensions, cuts in np.unique(grids, axis=0):
+                    alike = batch.filter((grids == (dimensions, cuts)).all(axis=1))
+                    rotated, (bounds, budgets) = _rotated(_matrix(alike["embedding"])), self._blocks(dimensions)
+                    for block, (first, end) in enumerate(pairwise(bounds)):
+                        rows, cells, is_home = _cells(rotated[:, first:end], cuts, dimensions**-0.5, budgets[block])
+                        for some in (slice(start, start + len(batch)) for start in range(0, len(rows), len(batch))):
+                            added = [np.full(len(rows[some]), block, np.int32), cells[some], is_home[some]]
+                            yield pa.record_batch(alike.select(carried).take(rows[some]).columns + added, schema.names)
+
+        return points.mapInArrow(place, schema)
 
     def _join_tile(self, tile: pa.Table) -> pa.Table:
-        """Verify the candidates of one cell, or of one pair of its slices."""
-        vectors, block = _matrix(tile["embedding"]), tile["block"][0].as_py()
+        """Range-join the tile's block, or each block, and verify the candidates."""
+        vectors, own_block = _matrix(tile["embedding"]), tile["block"][0].as_py()
         norms, rotated = np.linalg.norm(vectors, axis=1), _rotated(vectors)
         bounds, budgets = self._blocks(vectors.shape[1])
-        is_home, slices, copies = (tile[name].to_numpy() for name in ("is_home", "slice", "copies"))
-        both_slices = tile["low_slice"][0].as_py() + tile["high_slice"][0].as_py()
+        copies = tile["copies"].to_numpy()
 
         n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for found in _range_join(rotated[:, bounds[block] : bounds[block + 1]], is_home, budgets[block]):
-            found = found[:, slices[found].sum(axis=0) == both_slices]
-            for pairs in np.array_split(found, found.shape[1] * vectors.shape[1] // _VALUES_PER_STEP + 1, axis=1):
-                cosines = np.einsum("ij,ij->i", *vectors[pairs]) / norms[pairs].prod(axis=0)
-                pairs = pairs[:, cosines >= self.min_cosine]
-                distances = np.add.reduceat(np.subtract(*rotated[pairs]) ** 2, bounds[:-1], axis=1)
-                pairs = pairs[:, (distances <= budgets).argmax(axis=1) == block]
-                np.add.at(n_links, pairs, copies[pairs[::-1]])
-                roots = merge_roots(roots, pairs)
+        for block in range(len(budgets)) if own_block == _ALL_BLOCKS else [own_block]:
+            for found in _candidates(tile, rotated[:, bounds[block] : bounds[block + 1]], budgets[block]):
+                for pairs in np.array_split(found, found.shape[1] * vectors.shape[1] // _VALUES_PER_STEP + 1, axis=1):
+                    cosines = np.einsum("ij,ij->i", *vectors[pairs]) / norms[pairs].prod(axis=0)
+                    pairs = pairs[:, cosines >= self.min_cosine]
+                    distances = np.add.reduceat(np.subtract(*rotated[pairs]) ** 2, bounds[:-1], axis=1)
+                    pairs = pairs[:, (distances <= budgets).argmax(axis=1) == block]
+                    np.add.at(n_links, pairs, copies[pairs[::-1]])
+                    roots = merge_roots(roots, pairs)
         result = tile.select(["twin", "node"]).append_column("n_links", pa.array(n_links))
         return result.append_column("root", tile["node"].take(roots)).filter(n_links > 0)
 
@@ -182,15 +203,27 @@ def _cells(points: np.ndarray, n_cuts: int, spread: float, budget: float) -> tup
     return rows[is_later], cells[is_later], (cells == homes[rows])[is_later]
 
 
-def _range_join(points: np.ndarray, is_home: np.ndarray, budget: float) -> Iterator[np.ndarray]:
-    """Each pair within the squared distance of which at least one is at home, once, by a sweep along the last axis."""
-    order = np.argsort(points[:, -1])
-    points, is_home, budget = points[order], is_home[order], budget + _ROUNDING
-    halves, homes = (points**2).sum(axis=1) / 2, np.flatnonzero(is_home)
-    for start in range(0, len(homes), _ROWS_PER_STEP):
-        strip = homes[start : start + _ROWS_PER_STEP]
-        first, end = np.searchsorted(points[:, -1], points[strip[[0, -1]], -1] + np.array([-1, 1]) * budget**0.5)
-        closeness = points[strip] @ points[first:end].T - halves[first:end]
-        ones, others = np.divmod(np.flatnonzero(closeness >= (halves[strip] - budget / 2)[:, None]), end - first)
-        ones, others = strip[ones], others + first
-        yield order[np.stack([ones, others])[:, (ones < others) | ~is_home[others]]]
+def _candidates(tile: pa.Table, points: np.ndarray, budget: float) -> Iterator[np.ndarray]:
+    """Each close pair that is the tile's own, once: it spans the tile's slices, and at least one of it is at home."""
+    is_home, slices = tile["is_home"].to_numpy(), tile["slice"].to_numpy()
+    is_low, is_high = (slices == tile[name][0].as_py() for name in ("low_slice", "high_slice"))
+    if (is_low & is_high).any():
+        for pairs in _range_join(points, is_home, is_high, budget):
+            yield pairs[:, (pairs[0] < pairs[1]) | ~is_home[pairs[1]]]
+    else:
+        yield from _range_join(points, is_low & is_home, is_high, budget)
+        yield from _range_join(points, is_low & ~is_home, is_high & is_home, budget)
+
+
+def _range_join(points: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, budget: float) -> Iterator[np.ndarray]:
+    """Each left and right point within the squared distance, by a sweep along the last axis."""
+    order, budget, halves = np.argsort(points[:, -1]), budget + _ROUNDING, (points**2).sum(axis=1) / 2
+    lefts, rights = order[is_left[order]], order[is_right[order]]
+    # With two more coordinates on each side, a product is half of what a pair's squared distance leaves of the budget.
+    ones = np.ones(len(points))
+    asking, offered = np.c_[points, budget / 2 - halves, ones][lefts], np.c_[points, ones, -halves][rights]
+    along = points[rights, -1]
+    for strip in (slice(start, start + _ROWS_PER_STEP) for start in range(0, len(lefts), _ROWS_PER_STEP)):
+        first, end = np.searchsorted(along, points[lefts[strip][[0, -1]], -1] + np.array([-1, 1]) * budget**0.5)
+        left, right = np.divmod(np.flatnonzero(asking[strip] @ offered[first:end].T >= 0), max(end - first, 1))
+        yield np.stack([lefts[strip][left], rights[right + first]])
