@@ -1,11 +1,14 @@
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
 
 from tests.llm.support import ODD_ROWS, ascii_lower, corpus, prose
 from tests.support import assert_same_rows, tuples
 from trolleyline.llm.license_templates import TEMPLATES, Template
-from trolleyline.llm.licenses import WORD, scan_licenses
+from trolleyline.llm.licenses import MIN_SCORE, SLACK, WORD, scan_licenses
 from trolleyline.llm.queries import license_labels
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -49,6 +52,51 @@ def test_each_template_finds_its_own_wording_in_full(spark):
         assert [match["score"] for match in matches if match["template"] == number] == [1.0]
 
 
+def test_short_notices_are_told_apart(spark):
+    notices = {
+        "MIT License": {"mit"},
+        "Released under GPLv3": {"gpl-3"},
+        "LGPL v2.1 or AGPL version 3": {"lgpl-2.1", "agpl-3"},
+        "CC BY 3.0": {"cc-by"},
+        "CC BY-NC-ND 4.0": {"cc-by-nc-nd"},
+        "https://creativecommons.org/licenses/by-nc-sa/2.5/": {"cc-by-nc-sa"},
+        "SPDX-License-Identifier: MIT OR GPL-3.0": {"mit", "gpl-3"},
+        "Alumni of MIT or ISC, cc by post": set(),
+    }
+    assert [{match["label"] for match in found} for found in matches_of(spark, notices)] == list(notices.values())
+
+
+def plain_matches(texts):
+    """Every template tried at every word of every text."""
+    files = [re.findall(WORD, ascii_lower(text)) for text in texts]
+    n_files = Counter(word for words in files for word in set(words))
+
+    def weight(words):
+        return sum(1 + math.log((len(files) + 1) / (n_files[word] + 1)) for word in words)
+
+    for number, template in enumerate(TEMPLATES):
+        parts = [re.findall(WORD, ascii_lower(part)) for part in re.split(r"[][]", template.text)]
+        wording, phrases = sum(parts, []), [(len(sum(parts[:at], [])), parts[at]) for at in range(1, len(parts), 2)]
+        offset, telling = max(phrases, key=lambda phrase: round(weight(phrase[1]), 9))
+        for doc_id, words in enumerate(files):
+            for at in (at for at in range(len(words)) if words[at : at + len(telling)] == telling):
+                excerpt = words[max(at - offset - SLACK, 0) : at - offset + len(wording) + SLACK]
+                score = weight(set(wording) & set(excerpt)) / weight(set(wording))
+                if score >= MIN_SCORE and all(f" {' '.join(each)} " in f" {' '.join(excerpt)} " for _, each in phrases):
+                    yield doc_id, at, template.label, number, score
+
+
+def test_damaged_notices_get_the_matches_and_scores_of_a_plain_scan(spark):
+    # Notices with words left out and put in at random, made up for the test.
+    rng, texts = random.Random(6), []
+    for _ in range(400):
+        words = " ".join(template.text for template in rng.sample(TEMPLATES[:40] + TEMPLATES[-40:], 2)).split()
+        forms = ([word, "", f"{word} {prose(len(texts), 3)}"] for word in words)
+        texts.append(" ".join(rng.choices(each, [20, 2, 1])[0] for each in forms))
+    found = [(doc_id, *match.values()) for doc_id, matches in enumerate(matches_of(spark, texts)) for match in matches]
+    assert_same_rows(found, plain_matches(texts))
+
+
 def test_optional_words_may_change_but_key_phrases_may_not(spark):
     template = Template("own", "you may freely [redistribute this artefact] if you also [keep the notice] intact")
     whole, with_insertion, reworded, no_notice, far_notice, bare = matches_of(

@@ -14,6 +14,7 @@ def _gnu_templates(label: str, name: str, version: str) -> tuple[Template, ...]:
     return (
         Template(label, f"licensed under the [{name}, version {version}]"),
         Template(label, f"[{name} v{version}]"),
+        *(Template(label, f"[{label.partition('-')[0]}{form}{version}]") for form in ("v", " v", " version ")),
         Template(
             label,
             f"free software: you can redistribute it and/or modify it under the terms of the [{name}] as published by "
@@ -22,6 +23,18 @@ def _gnu_templates(label: str, name: str, version: str) -> tuple[Template, ...]:
     )
 
 
+def _creative_commons_templates(label: str, name: str) -> tuple[Template, ...]:
+    kind = label.removeprefix("cc-")
+    forms = f"CC {kind}", f"Creative Commons {name}", f"creativecommons.org/licenses/{kind}"
+    versions = "1.0", "2.0", "2.5", "3.0", "4.0"
+    return tuple(Template(label, f"[{form} {version}]") for form in forms for version in versions)
+
+
+def _spdx_templates(label: str, name: str) -> tuple[Template, ...]:
+    later = (Template(label, f"[SPDX-License-Identifier]: [{operator} {name}]") for operator in ("OR", "AND"))
+    return Template(label, f"[SPDX-License-Identifier: {name}]"), *later
+
+
 # Each label's identifier in the SPDX licence list.
 _SPDX_IDENTIFIERS = {
     "agpl-3": "AGPL-3.0",
@@ -45,14 +58,22 @@ TEMPLATES = (
     *_gnu_templates("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
     *_gnu_templates("lgpl-3", "GNU Lesser General Public License", "3"),
     *_gnu_templates("agpl-3", "GNU Affero General Public License", "3"),
-    *(Template(label, f"[SPDX-License-Identifier: {name}]") for label, name in _SPDX_IDENTIFIERS.items()),
-    Template("mit", "released [under the MIT License]"),
+    *_creative_commons_templates("cc-by", "Attribution"),
+    *_creative_commons_templates("cc-by-sa", "Attribution-ShareAlike"),
+    *_creative_commons_templates("cc-by-nd", "Attribution-NoDerivatives"),
+    *_creative_commons_templates("cc-by-nc", "Attribution-NonCommercial"),
+    *_creative_commons_templates("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    *_creative_commons_templates("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    *(template for label, name in _SPDX_IDENTIFIERS.items() for template in _spdx_templates(label, name)),
+    Template("mit", "[MIT License]"),
+    Template("mit", "[MIT Licence]"),
     Template(
         "mit",
         "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to [deal in the Software without restriction]',
     ),
     Template("apache-2", "Licensed under the [Apache License, Version 2].0"),
+    Template("apache-2", "[Apache License 2.0]"),
     Template("apache-2", "www.[apache.org/licenses/LICENSE-2.0]"),
     Template(
         "bsd",
@@ -73,12 +94,12 @@ TEMPLATES = (
     Template("mpl-2", "[Mozilla Public License Version 2.0]"),
     Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
     Template("cc0", "[CC0 1.0] Universal"),
-    Template("cc-by", "[Creative Commons Attribution 4.0] International License"),
-    Template("cc-by", "[CC BY 4.0]"),
     Template("cc-by-sa", "[Creative Commons Attribution-ShareAlike] License"),
     Template("cc-by-sa", "[CC BY-SA]"),
-    Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial] License"),
-    Template("cc-by-nc", "under [CC BY-NC]"),
+    Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial License]"),
+    Template("cc-by-nc", "[under CC BY-NC]"),
+    Template("cc-by-nc-sa", "[CC BY-NC-SA]"),
+    Template("cc-by-nc-nd", "[CC BY-NC-ND]"),
     Template("cc-by-nd", "[CC BY-ND]"),
     Template("all-rights-reserved", "[All rights reserved]"),
 )

@@ -44,6 +44,7 @@ def scan_licenses(
     `word`, from 0, at which its indexed key phrase starts, its `label`, the place of its `template` in the list,
     and a `score`: the IDF-weighted share of the template's words that stand there, at least `min_score`.
     Null and empty texts have no words and no matches. Repeated rows and null ids get the result of their text.
+    A very long text costs time and memory in step with its length.
     """
     parsed = [_parse(number, template) for number, template in enumerate(templates)]
     vocabulary = sorted({word for template in parsed for word in template["wording"]})
