@@ -1,23 +1,28 @@
 """The insults in these tests, and their disguises, are made up for them."""
 
+import itertools
+import math
 import random
+import re
 import string
 import zlib
 
+import numpy as np
 import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import frame, read_rows, tuples
-from trolleyline.llm.deobfuscation import Characters, Deobfuscator
+from trolleyline.llm import channel
+from trolleyline.llm.deobfuscation import Deobfuscator
 from trolleyline.llm.queries import spread_documents, toxicity_scores
 from trolleyline.llm.toxicity import THRESHOLD, ToxicityModel
 
 LABELS = "doc_id bigint, toxic int"
 DISGUISES = {
-    "idiot": ["1d10t", "I D I O T", "i.d.i.o.t", "idioooooot", "!d!ot", "1 d 1 0 t", "iiidd1000t"],
-    "moron": ["m0r0n", "m - o - r - o - n", "mooooron", "m*ron", "mo_ron"],
-    "stupid": ["$tup1d", "5 t u p i d", "stuupid", "stu pid", "s-t-u-p-1-d"],
-    "clown": ["c1own", "(lown", "cl0wwwwn"],
+    "idiot": ["1d10t", "I D I O T", "i.d.i.o.t", "idioooooot", "!d!ot", "1 d 1 0 t", "iiidd1000t", "id..iot"],
+    "moron": ["m0r0n", "m - o - r - o - n", "mooooron", "m*ron", "mo_ron", "m    o    r    o    n", "mmoorroonn"],
+    "stupid": ["$tup1d", "5 t u p i d", "stuupid", "stu pid", "s-t-u-p-1-d", "stu \r\n pid"],
+    "clown": ["c1own", "(lown", "cl0wwwwn", "c\nl\no\nw\nn"],
 }
 
 
@@ -58,21 +63,73 @@ def test_a_split_beside_a_look_alike_is_closed(model):
     assert model.deobfuscator.restore_all(["stup 1d", "m0 r0n"]) == ["stupid", "moron"]
 
 
-def test_readings_are_those_of_one_search_through_the_whole_text(model):
-    # Made-up prose, corrupted at random.
-    rng, decoder, texts = random.Random(2), model.deobfuscator, []
+def all_readings(text):
+    """Each reading of a text in which a letter follows every sign: its text, its symbols, and the channel's cost."""
+    runs = [match[0] for match in re.finditer(r"([a-z01*])\1*|[^a-z01*]+", text)]
+    shapes = "".join(str(min(len(run), 3)) if re.match("[a-z01*]", run) else " " for run in runs)
+
+    def lies_in(pattern, place):
+        return any(found.start() <= place < found.end() for found in re.finditer(pattern, shapes))
+
+    def of_character(sign):
+        looks = [(letter, letter, channel.LOOK_ALIKE_COST) for letter in channel.LOOK_ALIKES.get(sign, "")]
+        return [(sign, " ", channel.LITERAL_SIGN_COST), *looks] if looks else [(sign, sign, 0)]
+
+    choices = []
+    for place, run in enumerate(runs):
+        if shapes[place] == " ":
+            cost = channel.PATTERN_COST if lies_in(r"\b1( 1){2,}\b", place) else channel.WORD_BREAK_COST
+            choices.append([(run, " ", 0), ("", "", cost + channel.WIDTH_COST * math.log2(len(run)))])
+        else:
+            cost = channel.PATTERN_COST if lies_in("3|222+", place) else channel.DOUBLING_COST
+            choices += [of_character(run[0])] + [[*of_character(run[0]), ("", "", cost)]] * (min(len(run), 3) - 1)
+    for path in itertools.product(*choices):
+        read, symbols, costs = zip(*path)
+        yield "".join(read), "".join(symbols), sum(costs)
+
+
+def test_the_reading_is_the_likeliest_of_all(model):
+    def source_cost(symbols):
+        numbers = [" abcdefghijklmnopqrstuvwxyz".index(symbol) for symbol in f"   {symbols}   "]
+        return sum(table[tuple(numbers[start : start + 4])] for start in range(len(numbers) - 3))
+
+    # Made-up words, corrupted at random.
+    rng, texts, table = random.Random(4), [], model.deobfuscator.costs.reshape([channel.N_SYMBOLS] * 4).astype(float)
+    for word in rng.choices([*DISGUISES, "an on", "the", "ing"], k=300):
+        repeats = rng.choice([[1], [1, 2, 2], [1, 1, 1, 3, 7]])
+        gaps = rng.choice([[""], ["", "", " ", "..", "\n", " " * 9]])
+        letters = (rng.choice([letter] * 3 + [{"i": "1", "o": "0", "u": "*"}.get(letter, letter)]) for letter in word)
+        text = "".join(sign * rng.choice(repeats) + rng.choice(gaps) * sign.isalpha() for sign in letters)
+        texts.append(text.strip(" .\n"))
+    for text, restored in zip(texts, model.deobfuscator.restore_all(texts)):
+        costs = [(channel_cost + source_cost(symbols), read) for read, symbols, channel_cost in all_readings(text)]
+        assert min(cost for cost, read in costs if read == restored) == pytest.approx(min(costs)[0])
+
+
+def test_readings_are_those_of_one_search_through_each_whole_text(model):
+    def searched_whole(text):
+        lattice = channel.Lattice.of([text])
+        return lattice.read(np.array(model.deobfuscator._search(lattice, 0, len(lattice.kinds), state=0)))[0]
+
+    # Made-up prose, corrupted at random, and texts of nothing but signs and single letters.
+    rng, texts = random.Random(2), []
     for number in range(400):
         text, plainness = f"{prose(number, 4)} {rng.choice([*DISGUISES])} {prose(-number, 2)}", rng.choice([5, 20, 99])
-        forms = ((sign, sign * 2, f"{sign} ", "1") for sign in text)
-        texts.append("".join(rng.choices(each, (plainness, 6, 3, 1))[0] for each in forms))
-    characters = Characters(texts)
-    doubts = decoder._doubts(characters)
-    whole = [decoder._viterbi(characters, *doubts, *bounds) for bounds in zip(characters.starts, characters.ends)]
-    assert decoder.restore_all(texts) == whole
+        forms = ((sign, sign * 2, f"{sign} ", f"{sign}.\n", "1") for sign in text)
+        texts.append("".join(rng.choices(each, (plainness, 6, 3, 1, 1))[0] for each in forms))
+        texts += [rng.randbytes(20).hex(), "".join(rng.choices("qxz**1!( \n", k=rng.randrange(12)))]
+    assert model.deobfuscator.restore_all(texts) == [*map(searched_whole, texts)]
+
+
+def test_a_run_of_any_length_is_a_few_places(model):
+    texts = ["m" + "*" * 200_000 + "ron", ("\n" * 50_000).join("idiot")]
+    assert len(channel.Lattice.of(texts).kinds) < 50
+    assert model.deobfuscator.restore_all(texts) == ["moron", "idiot"]
 
 
 def test_plain_text_numbers_and_punctuation_stay(spark, model):
-    texts = [prose(1, 500), "the 1000 on 3.14, an 1 2 3!", "stupid! moron!!! the", "日本語 — привет", "", "a\nb\nc"]
+    texts = [prose(1, 500), "the 1000 on 3.14, an 1 2 3!", "stupid! moron!!! the", "日本語 — привет", ""]
+    texts += ["the\nan,\n\non", "an i", "d", "i", "o", "t on"]
     assert applied(spark, model.deobfuscator.restore, [*texts, None]) == [*texts, ""]
 
 

@@ -50,6 +50,18 @@ def keep_only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
+def labelled_sample(labels: DataFrame, column: str, max_ids: int) -> DataFrame:
+    """The `max_ids` labelled ids that hash lowest, to be broadcast, with the share of their labels that are true.
+
+    Labels with a null are ignored. Thinning first keeps the final choice small however many labels there are.
+    """
+    known = labels.select("doc_id", F.col(column).cast("boolean").cast("int")).dropna()
+    n_ids = known.select(F.approx_count_distinct("doc_id")).first()[0]
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+    likely = known.where(draw * n_ids < 2 * max_ids + 100).groupBy("doc_id").agg(F.avg(column).alias(column))
+    return F.broadcast(likely.orderBy(draw, "doc_id").limit(max_ids))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

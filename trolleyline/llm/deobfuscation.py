@@ -1,13 +1,11 @@
 """Restoring disguised words by noisy-channel decoding: "1d10t", "i d i o t" and "idiooot" become "idiot".
 
-The source is a character language model, counted over a whole corpus. The channel writes a look-alike for a
-letter, puts separators into a word, or repeats a character, each at a cost. The readings of a text form a lattice,
-and the Viterbi algorithm finds the likeliest. Most characters have one reading only, and all paths meet again after
-a few of those, so the lattice falls into small ones. Array operations prove for most of these that nothing beats the
-text as written, and all others are searched with every arc.
+The source is a character language model, counted over a whole corpus. The readings of a text form a lattice, see
+`channel`, and the Viterbi algorithm finds the likeliest. Most places have one reading only, and all paths meet again
+after a few of those, so the lattice falls into small stretches. Array operations prove for most of these that nothing
+beats the text as written. All others are searched with every arc, many at a time and in step.
 """
 
-import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,94 +14,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trolleyline.llm.arrays import offsets_of, text_slices
+from trolleyline.llm.arrays import slices_by_size, text_slices
+from trolleyline.llm.channel import ARC_SYMBOLS, DROP, MARGIN, N_SYMBOLS, ORDER, Characters, Lattice
 
-# The letters that each sign may stand for in leetspeak.
-LOOK_ALIKES = {
-    "0": "o",
-    "1": "il",
-    "2": "z",
-    "3": "e",
-    "4": "a",
-    "5": "s",
-    "6": "bg",
-    "7": "t",
-    "8": "b",
-    "9": "g",
-    "@": "a",
-    "$": "s",
-    "!": "il",
-    "|": "il",
-    "+": "t",
-    "(": "c",
-    "€": "e",
-    "*": "aeiou",
-}
-# At the end of a word these signs are punctuation.
-CLOSING_SIGNS = "!|+(*"
-
-# The channel: minus the natural logarithm of the chance of each change.
-LOOK_ALIKE_COST = 1.0
-# Taking a sign inside a word for itself, as the language model sees only a word boundary there.
-LITERAL_SIGN_COST = 5.0
-# The ways in which a character can be noise, and what it costs to leave it out.
-NEEDED, SPELLING_GAP, STRETCH, DOUBLING, WORD_BREAK = range(5)
-DROP_COSTS = (np.inf, 0.2, 0.2, 9.0, 11.0)
-# The most separators between two letters of a word that is spelled out.
-WIDEST_GAP = 3
-
-# The language model's symbols are the word boundary, a to z with accents removed, and any other letter.
-ORDER = 4
-BOUNDARY, OTHER_LETTER, N_SYMBOLS = 0, 27, 28
 _CONTEXT = ORDER - 1
 _N_CONTEXTS = N_SYMBOLS**_CONTEXT
-_MARGIN = "\n" * (WIDEST_GAP + ORDER)
 
-# A lattice with more doubtful places than this is searched at once, as trying all its detours would take longer.
+# A stretch with more doubtful places than this is searched at once, as trying all its detours would take longer.
 _FEW_DOUBTS = 8
+# The places of the stretches that are searched in step, and the fewest stretches for which arrays are faster.
+_PLACES_IN_STEP = 1 << 15
+_FEWEST_IN_STEP = 16
 # Costs that differ by less than this may be equal but for rounding.
 _ROUNDING = 1e-6
 
 
-def _symbol(character: str) -> int:
-    if not character.isalpha():
-        return BOUNDARY
-    base = unicodedata.normalize("NFKD", character)[0]
-    return ord(base) - ord("a") + 1 if "a" <= base <= "z" else OTHER_LETTER
-
-
-# By code point, for the basic multilingual plane. All higher ones count as its last, which is no letter.
-_SYMBOLS = np.array([_symbol(chr(code)) for code in range(1 << 16)], np.uint8)
-_IS_SIGN = np.isin(np.arange(1 << 16), [ord(sign) for sign in LOOK_ALIKES])
-
-# The arcs of the lattice at each sign: what is read, its symbol, and the channel's cost.
-_SIGN_ARCS = {
-    sign: [(sign, BOUNDARY, LITERAL_SIGN_COST), *((letter, _symbol(letter), LOOK_ALIKE_COST) for letter in letters)]
-    for sign, letters in LOOK_ALIKES.items()
-}
-
-
-class Characters:
-    """Some texts in lower case and end to end, with a margin of line breaks around each."""
-
-    def __init__(self, texts: Sequence[str | None]):
-        lowered = [(text or "").lower() for text in texts]
-        self.text = _MARGIN.join(["", *lowered, ""])
-        self.codes = np.frombuffer(self.text.encode("utf-32-le"), np.uint32)
-        self.symbols = _SYMBOLS.take(self.codes, mode="clip")
-        bounds = offsets_of([len(text) + len(_MARGIN) for text in lowered])
-        self.starts, self.ends = bounds[:-1] + len(_MARGIN), bounds[1:]
-
-
-def runs_of(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the true runs of a mask that is false at both ends."""
-    edges = np.flatnonzero(mask[1:] != mask[:-1]) + 1
-    return edges[::2], edges[1::2]
-
-
 @dataclass(frozen=True)
 class Deobfuscator:
-    """The decoder. `costs` holds minus the log probability of the last symbol of each n-gram after the others."""
+    """The decoder. `costs` holds minus the log probability of the last symbol of each n-gram after the others.
+
+    A state is the last symbols read. Of equally cheap ways into one, that from the lowest state and arc is taken.
+    """
 
     costs: np.ndarray
 
@@ -117,7 +48,7 @@ class Deobfuscator:
         return cls(-np.log(_witten_bell(counts.reshape((N_SYMBOLS,) * ORDER))).astype(np.float32).ravel())
 
     def restore(self, text: Column | str) -> Column:
-        """The likeliest reading of a text, in lower case; empty for null."""
+        """The likeliest reading of a text, in lower case; empty for null. Any text takes time in step with its size."""
 
         @F.arrow_udf("string")
         def restore(texts: pa.Array) -> pa.Array:
@@ -128,75 +59,47 @@ class Deobfuscator:
 
     def restore_all(self, texts: Sequence[str | None]) -> list[str]:
         """The same for texts that a task holds."""
-        characters = Characters(texts)
-        noise, is_disguise = self._doubts(characters)
-        firsts, lasts = self._lattices_to_search(characters.symbols, noise, is_disguise)
-
-        pieces, done = [[] for _ in texts], characters.starts.tolist()
-        for row, first, last in zip(np.searchsorted(characters.ends, firsts), firsts.tolist(), lasts.tolist()):
-            reading = self._viterbi(characters, noise, is_disguise, first, last + 1)
-            pieces[row] += characters.text[done[row] : first], reading
-            done[row] = last + 1
-        return ["".join(read) + characters.text[start:end] for read, start, end in zip(pieces, done, characters.ends)]
-
-    def _doubts(self, characters: Characters) -> tuple[np.ndarray, np.ndarray]:
-        """For each character, the way in which it may be noise, and whether it may stand for a letter."""
-        codes, is_letter = characters.codes, characters.symbols != BOUNDARY
-        in_word = is_letter | _IS_SIGN.take(codes, mode="clip")
-        noise = np.zeros(len(codes), np.uint8)
-        for start, end in _runs_before_no_letter(in_word & ~is_letter, is_letter):
-            in_word[start + len(characters.text[start:end].rstrip(CLOSING_SIGNS)) : end] = False
-
-        starts, ends = runs_of(in_word)
-        gaps, is_single = starts[1:] - ends[:-1], ends - starts == 1
-        repeats = np.flatnonzero((codes[1:] == codes[:-1]) & in_word[1:]) + 1
-        noise[repeats] = DOUBLING
-        thirds = repeats[codes[repeats] == codes[repeats - 2]]
-        noise[thirds] = noise[thirds - 1] = STRETCH
-        # A word is spelled out if three or more single characters follow each other.
-        parts_singles = np.pad(is_single[:-1] & is_single[1:] & (gaps <= WIDEST_GAP), 1)
-        is_spelled_out = parts_singles[1:-1] & (parts_singles[:-2] | parts_singles[2:])
-        for step in range(WIDEST_GAP):
-            noise[ends[:-1][is_spelled_out & (gaps > step)] + step] = SPELLING_GAP
-        noise[codes == ord("\n")] = NEEDED
-
-        # Signs that no letter follows are no noise. If none comes before them either, they are what they seem.
-        for start, end in _runs_before_no_letter(in_word & ~is_letter | (noise == SPELLING_GAP), is_letter):
-            noise[start:end][in_word[start:end] | ~is_letter[start - 1]] = NEEDED
-            in_word[start:end] &= is_letter[start - 1]
-        breaks = np.flatnonzero(in_word[:-2] & ~in_word[1:-1] & in_word[2:]) + 1
-        noise[breaks[(noise[breaks] == NEEDED) & (codes[breaks] != ord("\n"))]] = WORD_BREAK
-        return noise, in_word & ~is_letter
-
-    def _lattices_to_search(
-        self, symbols: np.ndarray, noise: np.ndarray, is_disguise: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last doubtful place of each lattice, except those that provably read best as written."""
-        doubtful = np.flatnonzero((noise != NEEDED) | is_disguise)
+        lattice = Lattice.of(texts)
+        symbols = np.pad(ARC_SYMBOLS[:, 0].take(lattice.kinds), (_CONTEXT, 0))
+        grams = _grams([symbols[step : len(symbols) - _CONTEXT + step] for step in range(ORDER)])
+        firsts, lengths = self._stretches_to_search(lattice, grams)
+        states, arcs = grams[firsts] // N_SYMBOLS, np.zeros(len(grams), np.int8)
+        for some in slices_by_size(lengths, _PLACES_IN_STEP):
+            if len(firsts[some]) >= _FEWEST_IN_STEP:
+                self._search_in_step(lattice, firsts[some], lengths[some], states[some], arcs)
+            else:
+                for first, length, state in zip(firsts[some], lengths[some], states[some].tolist()):
+                    arcs[first : first + length] = self._search(lattice, first, length, state)
+        return lattice.read(arcs)
+
+    def _stretches_to_search(self, lattice: Lattice, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first place and length of each stretch, longest first, but for those that read best as written."""
+        is_sign = lattice.kinds >= N_SYMBOLS
+        doubtful = np.flatnonzero((lattice.drop_costs < np.inf) | is_sign)
         openings = np.flatnonzero(np.diff(doubtful, prepend=-ORDER) > _CONTEXT)
         sizes = np.diff(openings, append=len(doubtful))
         firsts, lasts = doubtful[openings], doubtful[openings + sizes - 1]
         searched = sizes > _FEW_DOUBTS
-        searched[np.searchsorted(lasts, np.flatnonzero(is_disguise))] = True
-        winning = self._winning_detours(symbols, noise, doubtful[np.repeat(~searched, sizes)])
+        searched[np.searchsorted(lasts, np.flatnonzero(is_sign))] = True
+        winning = self._winning_detours(grams, lattice.drop_costs, doubtful[np.repeat(~searched, sizes)])
         searched[np.searchsorted(lasts, winning)] = True
-        return firsts[searched], lasts[searched]
+        firsts, lengths = firsts[searched], lasts[searched] - firsts[searched] + ORDER
+        longest_first = np.argsort(-lengths)
+        return firsts[longest_first], lengths[longest_first]
 
-    def _winning_detours(self, symbols: np.ndarray, noise: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _winning_detours(self, grams: np.ndarray, drop_costs: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The last drop of each detour from one of the `places` that costs no more than the text as written.
 
-        A detour drops one or more characters, and ends when its state is that of the written text again. The extra
+        A detour drops one or more places, and ends when its state is that of the written text again. The extra
         cost of a reading is the sum of those of its detours, so it can only win if one of them does.
         """
-        wide = np.pad(symbols, (_CONTEXT, 0)).astype(np.int32)
-        grams = _grams([wide[step : len(symbols) + step] for step in range(ORDER)])
-        as_written = self.costs.take(grams)
+        as_written, symbols, may_drop = self.costs.take(grams), grams % N_SYMBOLS, drop_costs < np.inf
         states, extra, winning = grams[places] // N_SYMBOLS, np.zeros(len(places)), [places[:0]]
         while len(places):
-            extra, further_drops = extra + np.take(DROP_COSTS, noise[places]) - as_written[places], []
+            extra, further_drops = extra + drop_costs[places] - as_written[places], []
             for step in range(1, ORDER):
                 ahead = places + step
-                forks = np.flatnonzero(noise[ahead] != NEEDED)
+                forks = np.flatnonzero(may_drop[ahead])
                 further_drops.append((ahead[forks], states[forks], extra[forks]))
                 read = states * N_SYMBOLS + symbols[ahead]
                 states, extra = read % _N_CONTEXTS, extra + self.costs.take(read) - as_written[ahead]
@@ -204,34 +107,62 @@ class Deobfuscator:
             places, states, extra = map(np.concatenate, zip(*further_drops))
         return np.concatenate(winning)
 
-    def _viterbi(self, characters: Characters, noise: np.ndarray, is_disguise: np.ndarray, start: int, end: int) -> str:
-        """The best reading from `start` to `end`. A state is the last symbols read, a path a linked list."""
-        costs, symbols = memoryview(self.costs), memoryview(characters.symbols)
-        paths = {_grams(symbols[start - _CONTEXT : start]): (0.0, None)}
-        for place in range(start, end + _CONTEXT):
-            character = characters.text[place]
-            arcs = _SIGN_ARCS[character] if is_disguise[place] else [(character, symbols[place], 0.0)]
+    def _search_in_step(
+        self, lattice: Lattice, firsts: np.ndarray, lengths: np.ndarray, states: np.ndarray, best_arcs: np.ndarray
+    ) -> None:
+        """Fill in the best arcs of many stretches, longest first. All paths lie in one array, by stretch and state."""
+        stretches, costs, trail = np.arange(len(firsts), dtype=np.int32), np.zeros(len(firsts)), []
+        n_going = np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()
+        for step, n in enumerate(n_going):
+            places = firsts[:n] + step
+            arc_costs, arc_symbols = lattice.arc_costs(places), ARC_SYMBOLS[lattice.kinds[places]]
+            parents, arcs = np.nonzero((arc_costs < np.inf).take(stretches[: np.searchsorted(stretches, n)], axis=0))
+            stretches, states, is_read = stretches.take(parents), states.take(parents), arcs != DROP
+            taken = stretches * (DROP + 1) + arcs
+            grams = states * N_SYMBOLS + arc_symbols.take(taken)
+            costs = costs.take(parents) + arc_costs.take(taken) + self.costs.take(grams) * is_read
+            states = np.where(is_read, grams % _N_CONTEXTS, states)
+            best = _cheapest_of_each(stretches * _N_CONTEXTS + states, costs)
+            stretches, states, costs = stretches.take(best), states.take(best), costs.take(best)
+            trail.append((parents.take(best).astype(np.int32), arcs.take(best).astype(np.int8)))
+
+        # A stretch ends with a single path, and those of the stretches that end at one step are its last.
+        paths = firsts[:0]
+        for step in reversed(range(len(trail))):
+            (parents, arcs), n = trail[step], n_going[step]
+            paths = np.concatenate([paths, np.arange(len(parents) - n + len(paths), len(parents))])
+            best_arcs[firsts[:n] + step], paths = arcs[paths], parents[paths]
+
+    def _search(self, lattice: Lattice, first: int, length: int, state: int) -> list[int]:
+        """The best arcs of one stretch. A path is a linked list, so those that lose are forgotten as it goes."""
+        costs, paths = memoryview(self.costs), {state: (0.0, None)}
+        for choices in lattice.arcs(first, first + length):
             extended = {}
-            if way := noise[place]:
-                extended = {state: (cost + DROP_COSTS[way], path) for state, (cost, path) in paths.items()}
-            for state, (cost, path) in paths.items():
-                for read, symbol, channel_cost in arcs:
-                    gram = state * N_SYMBOLS + symbol
-                    total, following = cost + channel_cost + costs[gram], gram % _N_CONTEXTS
+            for state, (cost, path) in sorted(paths.items()):
+                for arc, symbol, channel_cost in choices:
+                    total, following = cost + channel_cost, state
+                    if arc != DROP:
+                        gram = state * N_SYMBOLS + symbol
+                        total, following = total + costs[gram], gram % _N_CONTEXTS
                     if following not in extended or total < extended[following][0]:
-                        extended[following] = total, (read, path)
+                        extended[following] = total, (arc, path)
             paths = extended
 
-        backwards, (_, path) = [], min(paths.values(), key=lambda scored: scored[0])
+        backwards, ((_, path),) = [], paths.values()
         while path:
-            read, path = path
-            backwards.append(read)
-        return "".join(reversed(backwards[_CONTEXT:]))
+            arc, path = path
+            backwards.append(arc)
+        return backwards[::-1]
 
 
-def _runs_before_no_letter(mask: np.ndarray, is_letter: np.ndarray) -> Iterator[tuple[int, int]]:
-    starts, ends = runs_of(mask)
-    return zip(starts[~is_letter[ends]].tolist(), ends[~is_letter[ends]].tolist())
+def _cheapest_of_each(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The first of the cheapest entries of each key, in the order of the keys."""
+    # One sort of each key with its entry's number is several times faster than a stable argsort.
+    packed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+    order, firsts = packed & 0xFFFFFFFF, np.flatnonzero(np.diff(packed >> 32, prepend=-1))
+    costs = costs.take(order)
+    cheapest = np.flatnonzero(costs == np.repeat(np.minimum.reduceat(costs, firsts), np.diff(firsts, append=len(keys))))
+    return order.take(cheapest if len(cheapest) == len(firsts) else cheapest[np.searchsorted(cheapest, firsts)])
 
 
 def _grams(symbols: Sequence) -> int | np.ndarray:
@@ -247,7 +178,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (texts,) in (batch.columns for batch in batches):
         for rows in text_slices(texts):
             # Each text counts with the margin after it, so the counts do not depend on how rows are batched.
-            symbols = Characters(texts[rows].to_pylist()).symbols[len(_MARGIN) - _CONTEXT :].astype(np.int32)
+            symbols = Characters(texts[rows].to_pylist()).symbols[len(MARGIN) - _CONTEXT :].astype(np.int32)
             np.add.at(counts, _grams([symbols[step : len(symbols) - _CONTEXT + step] for step in range(ORDER)]), 1)
     seen = np.flatnonzero(counts)
     yield pa.record_batch([seen, counts[seen]], ["gram", "n"])

@@ -8,6 +8,7 @@ depends on the text alone, and scoring shuffles nothing.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.llm.arrays import GOLDEN, HashTable, list_array, text_slices
-from trolleyline.llm.corpus import whole_text, written
-from trolleyline.llm.deobfuscation import BOUNDARY, Characters, Deobfuscator, runs_of
+from trolleyline.llm.channel import BOUNDARY, Characters, runs_of
+from trolleyline.llm.corpus import labelled_sample, step_tables, whole_text
+from trolleyline.llm.deobfuscation import Deobfuscator
 
 THRESHOLD = 0.7
 
@@ -49,21 +51,16 @@ class ToxicityModel:
         toxic if any says so. Without a toxic example every score is low.
         """
         deobfuscator = Deobfuscator.fit(docs)
-        labelled = docs.select("doc_id", whole_text().alias("text")).join(_sample(labels, max_examples), "doc_id")
+        sample = labelled_sample(labels, "toxic", max_examples).withColumn("toxic", F.ceil("toxic"))
+        labelled = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
         # Copies are one example, or a much-copied text would make all its words look telling.
         distinct = labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).alias("toxic"))
-        examples = written(distinct.select(deobfuscator.restore("text").alias("text"), "toxic"))
-
-        terms = _telling_terms(examples)
-        lexicon = HashTable(terms, np.arange(len(terms)), missing=-1)
-
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in text_slices(batch["text"]):
-                    described = _features(batch["text"][rows].to_pylist(), lexicon)
-                    yield described.append_column("toxic", batch["toxic"][rows])
-
-        features = examples.mapInArrow(describe, "terms array<bigint>, length double, toxic boolean").toArrow()
+        with step_tables(docs.sparkSession) as written:
+            examples = written(distinct.select(deobfuscator.restore("text").alias("text"), "toxic"))
+            terms = _telling_terms(examples)
+            lexicon = HashTable(terms, np.arange(len(terms)), missing=-1)
+            columns = "terms array<bigint>, length double, toxic boolean"
+            features = examples.mapInArrow(partial(_describe, lexicon), columns).toArrow()
         return cls(deobfuscator, lexicon, _fit_weights(features, len(terms)))
 
     def score(self, text: Column | str) -> Column:
@@ -84,15 +81,6 @@ class ToxicityModel:
         return docs.where(self.score(whole_text()) < threshold)
 
 
-def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
-    known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
-    # Thinning first keeps the final choice small however many labels there are.
-    likely = known.where(draw * known.count() < 2 * max_examples + 100)
-    sample = likely.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(draw, "doc_id").limit(max_examples)
-    return F.broadcast(sample)
-
-
 def _terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the polynomial hash of every term of some texts, and each text's number of words."""
     characters = Characters(texts)
@@ -150,6 +138,12 @@ def _features(texts: Sequence[str], lexicon: HashTable) -> pa.RecordBatch:
     return pa.record_batch([lists, np.log1p(n_words / 100)], ["terms", "length"])
 
 
+def _describe(lexicon: HashTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            yield _features(batch["text"][rows].to_pylist(), lexicon).append_column("toxic", batch["toxic"][rows])
+
+
 class _Design:
     """Features as a sparse matrix with a column per weight."""
 
