@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows, tuples
+from trolleyline.llm import ngram_counts
 from trolleyline.llm.language_model import DELETE_ONE_IN, score_documents
 from trolleyline.llm.queries import language_model_scores
 
@@ -108,3 +109,25 @@ def test_the_job_agrees_with_brute_force(spark, sample_dir, sample_texts):
     result = tuples(language_model_scores(spark, sample_dir))
     assert_same_rows([row[:-1] for row in result], expected)
     assert sum(score - base_score for _, unseen, *_, base_score, score in result if unseen) > 0
+
+
+@pytest.mark.parametrize("n_shards", [4, 12], ids=["one level of relays", "two levels"])
+def test_relays_change_no_score(spark, monkeypatch, n_shards):
+    def scored():
+        return score_documents(corpus(spark, phrased_rows()), F.col("doc_id") % 5 != 0, order=2, block_bytes=5_000)
+
+    direct = scored()
+    monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(ngram_counts, "SHARD_TOKENS", direct.training.tokens // n_shards)
+    relayed = scored()
+    assert relayed.training == direct.training
+    assert_same_rows(relayed.scores, direct.scores)
+
+
+@pytest.mark.parametrize("n_shards", [2, 4_096, 4_097, 10**5, 10**7, 10**9])
+def test_no_sender_has_more_messages_in_a_larger_corpus(n_shards):
+    routes, draw = ngram_counts.Routes.to(n_shards), np.random.default_rng(1)
+    assert n_shards <= routes.fan_out**routes.n_levels < 1.1 * n_shards
+    for level in range(1, routes.n_levels + 1):
+        keys = np.unique(draw.integers(0, 2**64 // routes.fan_out ** (level - 1), 100_000, np.uint64))
+        assert len(routes.requests(level, 0, False, keys, keys % 2)) == routes.fan_out <= ngram_counts.MAX_FAN_OUT

@@ -62,7 +62,7 @@ def score_documents(
     null or empty text has. Each input row gives doc_id, is_training, n_tokens, n_known (tokens that training has
     seen), and two log10 probabilities: `score` under the model, and `unigram_score` under add-one word counts.
     Unknown words share one place in the vocabulary. Repeated rows count each time, and ids are only passed on.
-    Without training rows both scores are zero.
+    Without training rows both scores are zero. A very long text costs time and memory in step with its length.
     """
     is_training = F.coalesce(is_training, F.lit(False))
     # Going by the text keeps copies on one side, where they cannot make long contexts look more reliable.

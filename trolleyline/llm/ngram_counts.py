@@ -4,12 +4,17 @@ The corpus is tokenised once into blocks. A block sends its distinct n-grams, wi
 own their keys, and each shard answers with the totals in the same order. A word is thus sent once per block, however
 frequent it is. Both messages are packed arrays, at a quarter of the size of a row per n-gram.
 
+Blocks and shards both grow in number with the corpus, and messages from each to each would dwindle to single keys.
+So nobody writes to more than a fixed number of addresses. If there are more shards, an address is a relay for a range
+of them. It merges the requests of as many senders, asks as if it were a block itself, and hands back the answers.
+
 N-grams are known by 64-bit hashes. Among 10**12 of them, one in twenty million shares its key with another.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,8 @@ from trolleyline.llm.corpus import settled, shuffle_partitions, written
 # The text of one block and the tokens per shard. They bound the memory of a task.
 BLOCK_BYTES = 10 << 20
 SHARD_TOKENS = 1_500_000
+# The most messages of one sender, each then of some hundred keys. One level of relays serves 40 GB to 150 TB of text.
+MAX_FAN_OUT = 4_096
 
 _BLOCKS = (
     "is_deleted boolean, doc_ids array<bigint>, is_training array<boolean>, lengths binary, words binary, "
@@ -149,35 +156,73 @@ def tokenise(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 
 def count_ngrams(blocks: DataFrame, n: int) -> DataFrame:
-    """The shards' answers to each block about its n-grams.
+    """The answers to each block about its n-grams.
 
     `totals` counts all training documents, and `retained`, which only deleted blocks get, those that are not deleted.
     The sums of `distinct_totals` and `distinct_retained` are the numbers of n-grams that have such a count.
     """
     n_tokens = blocks.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
-    n_shards = max(shuffle_partitions(blocks.sparkSession), n_tokens // SHARD_TOKENS, 2)
-    keys_per_shard = np.uint64((1 << 64) // n_shards + 1)
+    routes = Routes.to(max(shuffle_partitions(blocks.sparkSession), n_tokens // SHARD_TOKENS, 2))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             block = Block.unpack(stored)
             keys, places = block.distinct_keys(n)
             counts = np.bincount(places[np.repeat(block.is_training, block.lengths)], minlength=len(keys))
-            shards = (keys // keys_per_shard).astype(np.int32)
-            firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-            ranges = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
-            yield pa.record_batch(
-                {
-                    "shard": shards[firsts],
-                    "block": pa.repeat(stored["block"][0], len(ranges)),
-                    "is_deleted": pa.repeat(stored["is_deleted"][0], len(ranges)),
-                    "keys": [pack(_gaps(keys[each])) for each in ranges],
-                    "counts": [pack(counts[each]) for each in ranges],
-                }
-            )
-
-    requests = blocks.mapInArrow(ask, _REQUESTS).repartitionById(n_shards, "shard")
-    return settled(requests.groupBy("shard").applyInArrow(_answer, _ANSWERS).withColumn("n", F.lit(n)))
+            yield routes.requests(1, stored["block"][0].as_py(), stored["is_deleted"][0].as_py(), keys, counts)
+
+    return settled(_answers(blocks.mapInArrow(ask, _REQUESTS), routes, 1).withColumn("n", F.lit(n)))
+
+
+@dataclass(frozen=True)
+class Routes:
+    """Ranges of keys on `n_levels` levels, each level `fan_out` times finer. Those of the last are the shards."""
+
+    fan_out: int
+    n_levels: int
+
+    @classmethod
+    def to(cls, n_shards: int) -> "Routes":
+        """The fewest levels that reach at least so many shards."""
+        n_levels = next(n_levels for n_levels in count(1) if MAX_FAN_OUT**n_levels >= n_shards)
+        return cls(min(math.ceil(n_shards ** (1 / n_levels)), MAX_FAN_OUT), n_levels)
+
+    def requests(
+        self, level: int, sender: int, is_deleted: bool, keys: np.ndarray, counts: np.ndarray
+    ) -> pa.RecordBatch:
+        """A message for each range of a level that has some of the sorted `keys`."""
+        width = ((1 << 64) // self.fan_out**self.n_levels + 1) * self.fan_out ** (self.n_levels - level)
+        addresses = (keys // np.uint64(width)).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(addresses, prepend=-1))
+        ranges = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
+        return pa.record_batch(
+            {
+                "shard": addresses[firsts],
+                "block": np.full(len(ranges), sender, np.int32),
+                "is_deleted": np.full(len(ranges), is_deleted),
+                "keys": [pack(_gaps(keys[each])) for each in ranges],
+                "counts": [pack(counts[each]) for each in ranges],
+            }
+        )
+
+
+def _answers(requests: DataFrame, routes: Routes, level: int) -> DataFrame:
+    """The answers to the requests of one level: from the shards, or else through relays from the next level."""
+    fan_out = routes.fan_out
+    if level == routes.n_levels:
+        return requests.repartitionById(fan_out**level, "shard").groupBy("shard").applyInArrow(_answer, _ANSWERS)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, asked, counts = _merged(received)
+        sender, is_deleted = received["relay"][0].as_py(), received["is_deleted"][0].as_py()
+        sums = np.bincount(np.concatenate(asked), counts)
+        return pa.table(routes.requests(level + 1, sender, is_deleted, keys, sums))
+
+    relay = ["range", "relay", "is_deleted"]
+    received = settled(requests.selectExpr("*", "shard AS range", f"int(block DIV {fan_out}) AS relay")).groupBy(relay)
+    answers = settled(_answers(received.applyInArrow(pass_on, _REQUESTS), routes, level + 1))
+    to_relays = answers.selectExpr("*", f"int(shard DIV {fan_out}) AS range", "block AS relay").groupBy(relay)
+    return received.cogroup(to_relays).applyInArrow(_hand_back, _ANSWERS)
 
 
 def map_answered_blocks(
@@ -197,23 +242,42 @@ def _gaps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """A shard's work: add up the counts of each key, and tell each block the sums for its own keys."""
-    keys = [np.cumsum(unpack(packed)) for packed in requests["keys"].to_pylist()]
-    sizes = [*map(len, keys)]
-    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
+def _merged(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The sorted distinct keys of some requests, the places in those that each asks for, and all their counts."""
+    each = [np.cumsum(unpack(packed)) for packed in requests["keys"].to_pylist()]
+    keys, places = np.unique(np.concatenate(each), return_inverse=True)
     counts = np.concatenate([*map(unpack, requests["counts"].to_pylist())]).astype(float)
-    is_deleted = requests["is_deleted"].to_numpy()
-    totals, retained = np.bincount(places, counts), np.bincount(places, counts * np.repeat(~is_deleted, sizes))
+    return keys, np.split(places, offsets_of([*map(len, each)])[1:-1]), counts
 
-    asked, is_first = np.split(places, np.cumsum(sizes)[:-1]), np.arange(len(sizes)) == 0
+
+def _answer(requests: pa.Table) -> pa.Table:
+    """A shard's work: add up the counts of each key, and tell each sender the sums for its own keys."""
+    _, asked, counts = _merged(requests)
+    places, is_retained = np.concatenate(asked), np.repeat(~requests["is_deleted"].to_numpy(), [*map(len, asked)])
+    sums = np.bincount(places, counts), np.bincount(places, counts * is_retained)
+    return _replies(requests, asked, *sums, n_distinct=[*map(np.count_nonzero, sums)])
+
+
+def _hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """A relay's second task: give each sender its part of the answers to the merged request."""
+    answers, names = answers.sort_by("shard"), ("totals", "retained")
+    parts = ([*map(unpack, answers[name].drop_null().to_pylist())] for name in names)
+    sums = (np.concatenate(each) if each else None for each in parts)
+    n_distinct = [pc.sum(answers[f"distinct_{name}"]).as_py() for name in names]
+    return _replies(requests, _merged(requests)[1], *sums, n_distinct=n_distinct)
+
+
+def _replies(
+    requests: pa.Table, asked: list[np.ndarray], totals: np.ndarray, retained: np.ndarray | None, n_distinct: list[int]
+) -> pa.Table:
+    is_first, is_deleted = np.arange(len(asked)) == 0, requests["is_deleted"].to_numpy()
     for_deleted = [pack(retained[own]) if deleted else None for own, deleted in zip(asked, is_deleted)]
     return pa.table(
         {
             **{name: requests[name] for name in ("shard", "block", "is_deleted")},
             "totals": [pack(totals[own]) for own in asked],
             "retained": pa.array(for_deleted, pa.binary()),
-            "distinct_totals": is_first * np.count_nonzero(totals),
-            "distinct_retained": is_first * np.count_nonzero(retained),
+            "distinct_totals": is_first * n_distinct[0],
+            "distinct_retained": is_first * n_distinct[1],
         }
     )
