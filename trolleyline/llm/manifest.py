@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trolleyline.functions import exprs
 from trolleyline.llm.corpus import settled, written
-from trolleyline.operators.joins import join_totals
+from trolleyline.operators.joins import broadcast_if_small, join_totals
 from trolleyline.operators.ordering import with_position
 from trolleyline.sources.files import Files, literal_path
 from trolleyline.workspace import materialize
@@ -98,7 +98,7 @@ class Manifest:
         """
         ids = F.col("doc_id").cast("bigint")
         leaves = materialize(docs.select(F.struct("source").alias("tree"), ids, leaf_digest(fields).alias("digest")))
-        widths = materialize(leaves.groupBy("tree").agg(F.count("*").alias("width")))
+        widths = broadcast_if_small(leaves.groupBy("tree").agg(F.count("*").alias("width")))
         n_sources, widest = widths.selectExpr("count(*)", "coalesce(max(width), 0)").first()
 
         leaves = with_position(leaves, [F.asc_nulls_last("doc_id"), "digest"], within=["tree"])
