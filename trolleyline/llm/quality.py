@@ -1,7 +1,7 @@
 """Quality filtering by readable rules on the statistics of a text: a few fixed ones, then ones learnt from labels.
 
 Words are runs of anything but ASCII white space. No statistic needs a word list, so the rules suit any language that
-parts its words by spaces. Judging a corpus takes one pass over it and no shuffle; see `decision_lists` for the learning.
+parts its words by spaces. Judging a corpus takes one pass and no shuffle; see `decision_lists` for the learning.
 """
 
 import string
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trolleyline.llm.corpus import whole_text
+from trolleyline.llm.corpus import labelled_sample, whole_text
 from trolleyline.llm.decision_lists import Condition, DecisionList, Rule
 
 # The most labelled documents that rules are learnt from. Only their statistics are collected.
@@ -101,10 +101,8 @@ def learn_rules(
     Texts with the same statistics are one example with their commoner label, so copies make no rule of their own.
     Without examples, all that passes the fixed rules is kept.
     """
-    known = labels.select("doc_id", F.col("quality").cast("boolean").cast("int")).dropna()
-    by_id = known.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    sample = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    labelled = text_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), keep=["quality"])
+    sample = labelled_sample(labels, "quality", max_examples)
+    labelled = text_statistics(docs.select("doc_id", "text").join(sample, "doc_id"), keep=["quality"])
     distinct = labelled.groupBy(*FEATURES).agg((F.avg("quality") >= 0.5).alias("is_good"))
     judged = distinct.withColumn("is_open", DecisionList(tuple(fixed), True).reason().isNull())
     table = judged.orderBy(F.xxhash64(*FEATURES)).limit(max_examples).toArrow()
