@@ -64,6 +64,7 @@ def mix_sources(
     """Plan a mix of `docs` (doc_id, text, source) that has `budget_share` times their words, if the caps allow.
 
     `weights` is a table of `source` and `weight`, or a function that makes it from the table of all sources.
+    A text is only counted, where it is read, so a very long one costs its length and is never shuffled.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     sizes = written(docs.select(F.col("doc_id").cast("bigint"), _origin(), _draw(seed), size.alias("size")))
