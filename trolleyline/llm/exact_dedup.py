@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trolleyline.llm.corpus import keyed_texts, shuffle_partitions, written
+from trolleyline.llm.corpus import keyed_texts, settled, shuffle_partitions, written
 from trolleyline.operators.joins import join_totals
-from trolleyline.sources.files import literal_path
-from trolleyline.workspace import materialize, new_folder
+from trolleyline.sources.files import Files, literal_path
+from trolleyline.workspace import materialize, new_folder, shared_folder
 
 WHITE_SPACE = b" \t\n\v\f\r"
 KEY_BITS = 63
@@ -53,8 +53,14 @@ def hash_key(content: bytes) -> int:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Group the documents whose texts are equal but for ASCII white space; see `HashIndex.documents`."""
-    return HashIndex.build(docs).documents()
+    """Group the documents whose texts are equal but for ASCII white space; see `HashIndex.documents`.
+
+    A very long text costs time and memory in step with its length. The index holds a copy of the corpus, so it is
+    removed again; `HashIndex.build` makes one that stays.
+    """
+    shared = shared_folder(docs.sparkSession)
+    with Files(docs.sparkSession, shared).staging_folder(shared) as folder:
+        return settled(HashIndex.build(docs, folder).documents())
 
 
 class Directory:
