@@ -131,7 +131,8 @@ def stopping_at(output: str, after_writing: bool = False) -> Iterator[None]:
 
         return write_or_stop
 
-    with mock.patch.multiple(LakeTable, replace=or_stop(LakeTable.replace), append_once=or_stop(LakeTable.append_once)):
+    writes = {name: or_stop(getattr(LakeTable, name)) for name in ("replace", "publish", "append_once")}
+    with mock.patch.multiple(LakeTable, **writes):
         with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
             yield
 

@@ -120,3 +120,13 @@ def test_the_lake_of_a_stream_can_be_compacted_between_a_stop_and_the_replay(spa
 def test_a_lake_with_other_partitions_is_refused(spark, lake):
     with pytest.raises(ValueError, match="also partitioned by scrape_date"):
         compaction.compact_lake(spark, lake.path, partition_by=["retailer"])
+
+
+def test_the_files_that_a_value_needs_are_those_whose_range_holds_it(spark, target):
+    table = LakeTable.declare(spark, target, "retailer string, category string", ["retailer"])
+    for categories in (["a", "c"], ["b", "b", None], ["c", "e"], ["d"]):
+        table.append(frame(spark, "retailer string, category string", [("007", name) for name in categories]))
+    assert_same_rows(
+        compaction.skipping_report(spark, target, partition_by=["retailer"]),
+        [("007", name, records, 4, opened) for name, records, opened in zip("abcde", [1, 2, 2, 1, 1], [1, 2, 2, 2, 1])],
+    )

@@ -46,7 +46,7 @@ def test_each_day_is_saved_as_dated_csv_and_a_rerun_replaces_only_its_day(spark,
     assert csv_lines(f"{target}/ashvane/ashvane_20240102.csv") == [HEADER, [" Mint, fresh", "£1.00", "500g", "tea"]]
     assert csv_lines(f"{target}/ashvane/ashvane_20240103.csv") == [HEADER]
     assert data_files(f"{target}/ashvane/ashvane_20240102.csv") == untouched
-    assert [path.name for path in Path(target).iterdir()] == ["ashvane"]
+    assert sorted(path.name for path in Path(target).iterdir()) == ["_journal", "_replaced", "ashvane"]
 
 
 def test_tile_job_reports_products_and_requested_categories(spark, shop, target):

@@ -13,6 +13,7 @@ from tests.support import (
     frame,
     instant,
     run_sql,
+    stopping_after_moves,
     stopping_at,
     table_rows,
     tuples,
@@ -70,21 +71,23 @@ def test_merging_again_with_other_increments_leaves_no_trace(spark, awkward_dir,
     assert_same_rows(merge(everything, target), run_sql(awkward_dir, statements.statement(name)))
 
 
-def test_increments_may_be_cut_inside_an_instant_stop_halfway_and_come_again(spark, target):
+@pytest.mark.parametrize("n_moves", [0, 2, 3])
+def test_increments_may_be_cut_inside_an_instant_stop_halfway_and_come_again(spark, target, n_moves):
     first, second = (frame(spark, "price_history", [(n, "a", n, day(0), 1.0, instant())]) for n in (1, 2))
     lake.merge_sightings(first, target)
-    with stopping_at("/daily_prices"):
+    with stopping_after_moves(n_moves) as stops:
         lake.merge_sightings(second, target)
+    assert stops
     for increment in (second, first):
         assert_same_rows(lake.merge_sightings(increment, target).select("product_id", "sightings"), [(1, 1), (2, 1)])
 
 
 def test_a_quarter_is_emptied_even_if_its_merge_stopped(spark, target):
     lake.merge_price_periods(sightings(spark, (0, 1.0), (100, 2.0), (200, 1.0)), target)
-    with stopping_at("/price_periods"):
+    with stopping_after_moves(1) as stops:
         lake.merge_price_periods(sightings(spark, (100, 1.0)), target)
     lake.merge_price_periods(sightings(spark, (400, 1.0)), target)
-    assert tuples(spark.read.parquet(f"{target}/price_periods").select("priced_days")) == [(4,)]
+    assert stops and tuples(spark.read.parquet(f"{target}/price_periods").select("priced_days")) == [(4,)]
 
 
 def test_late_prices_join_and_split_periods(spark, target):
@@ -102,21 +105,24 @@ def test_late_prices_join_and_split_periods(spark, target):
     assert closed and closed < data_files(f"{target}/price_periods")
 
 
-def test_a_merge_that_stopped_while_replacing_is_finished_by_the_next(spark, target):
-    table = LakeTable.declare(spark, f"{target}/counts", "total bigint, part string", ["part"])
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_merge_that_stopped_while_replacing_is_finished_by_the_next(spark, target, partition_by):
+    table = LakeTable.declare(spark, f"{target}/counts", "total bigint, part string", partition_by)
     table.replace(frame(spark, "total bigint, part string", [(1, "a"), (1, "b")]))
-    replace = LakeTable.replace
+    with stopping_after_moves(2) as stops:
+        table.publish(table.read().selectExpr("total + 10 AS total", "part"))
+    table.publish(table.read().selectExpr("total + 100 AS total", "part"))
+    assert stops
+    assert_same_rows(table.read(), [(111, "a"), (111, "b")])
 
-    def replace_half(self, rows, covering=None):
-        if self is not table:
-            return replace(self, rows)
-        replace(self, rows.where("part = 'a'"))
-        raise Stop
 
-    with mock.patch.object(LakeTable, "replace", replace_half), pytest.raises(Stop):
-        table.merge(lambda stored: stored.read().selectExpr("total + 10 AS total", "part"))
-    table.merge(lambda stored: stored.read().selectExpr("total + 100 AS total", "part"))
-    assert_same_rows(table.read(), [(111, "a"), (111, "b")])
+def test_a_run_that_was_written_wrong_replaces_nothing(spark, target):
+    lake.load_runs(frame(spark, "raw_products", [record(1)]), target)
+    before, append = data_files(target), LakeTable.append
+    with mock.patch.object(LakeTable, "append", lambda table, rows: append(table, rows.limit(1))):
+        with pytest.raises(OSError, match="do not hold the rows"):
+            lake.load_runs(frame(spark, "raw_products", [record(2, hour=1), record(3, hour=1)]), target)
+    assert data_files(target) == before
 
 
 def test_catalog_upsert_gives_lasting_ids(spark, tables, target):

@@ -122,7 +122,7 @@ def test_an_upload_under_the_same_name_withdraws_the_last_and_touches_no_other_d
     assert tuples(spark.read.parquet(f"{target}/bad_records").drop("file_id")) == [(2, "field_count", "short")]
 
 
-def test_stops_lose_and_repeat_nothing_and_an_idle_start_opens_no_upload(spark, tmp_path, target):
+def test_stops_and_compactions_lose_and_repeat_nothing_and_an_idle_start_opens_no_upload(spark, tmp_path, target):
     landing = tmp_path / "landing"
     landing.mkdir()
 
@@ -130,10 +130,12 @@ def test_stops_lose_and_repeat_nothing_and_an_idle_start_opens_no_upload(spark,
         row = file_id, "shop_20240101.csv", instant(hours=hour), HEADER + f"Tea,£{file_id},tea\n" * (file_id % 3)
         pq.write_table(arrow_table("export_files", [row]), landing / f"{file_id}.parquet")
 
-    for file_id, n_moves in enumerate([0, 2, 1, 3], 1):
+    for file_id, n_moves in enumerate([0, 4, 1, 3], 1):
         land(file_id, hour=file_id)
         with stopping_after_moves(n_moves) as stops:
             catch_up(spark, str(landing), target)
+        if n_moves:
+            compact_lake(spark, f"{target}/products", rewrite_all=True)
         assert stops and catch_up(spark, str(landing), target).count() == file_id
         assert tuples(lake_of(spark, target).select("file_id")) == [(file_id,)] * (file_id % 3)
 

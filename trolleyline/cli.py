@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from trolleyline import plans
 from trolleyline.plans.lake import query_lakes
 from trolleyline.session import build_session
-from trolleyline.sources.compaction import compact_lake
+from trolleyline.sources.compaction import compact_lake, skipping_report
+
+LAKE_COMMANDS = compact_lake, skipping_report, query_lakes
 
 # The job parameters that can be set from the command line, and how each is read.
 OPTIONS = {
@@ -39,6 +41,7 @@ OPTIONS = {
     "target_bytes": {"type": int, "help": "the size that files should have"},
     "partition_by": {"nargs": "+", "help": "the lake's partition columns, in order"},
     "cluster_by": {"nargs": "+", "help": "the columns by which rows are ordered within a partition"},
+    "column": {"help": "the column that readers filter on"},
     "rewrite_all": {"action": "store_true", "help": "rewrite partitions with few files too"},
     "max_lost_share": {"type": float, "help": "the share of a live run's categories that its successor may lack"},
     "batch_bytes": {"type": int, "help": "about the most input that one batch takes"},
@@ -69,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, and those that work on stored lakes."""
     parser = argparse.ArgumentParser("trolleyline", description="Grocery price analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted((jobs() | {"compact_lake": compact_lake, "query_lakes": query_lakes}).items()):
+    for name, job in sorted((jobs() | {each.__name__: each for each in LAKE_COMMANDS}).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)

@@ -7,18 +7,28 @@ from trolleyline.functions import exprs
 from trolleyline.functions.dates import utc_date
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.history import BY_DATE, PRODUCT, PRODUCT_DAY, daily_prices, with_previous_price
+from trolleyline.operators.joins import parted_by_keys
 
 
-def daily_table(sightings: DataFrame) -> DataFrame:
-    """One row per product and day from distinct sightings; both come with their `month`."""
-    return sightings.groupBy(*PRODUCT_DAY, "month").agg(
-        *exprs(
-            f"min(price) FILTER (WHERE {IS_PRICED}) AS price",
-            f"max(price) FILTER (WHERE {IS_PRICED}) AS high_price",
-            "count(*) AS sightings",
-        ),
-        F.count_if(utc_date("landed_at") > F.col("scrape_date")).alias("late_sightings"),
+def update_daily_table(days: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The rows per product and day after more distinct sightings; all come with their `month`.
+
+    Only the stored days that may get a sighting are regrouped.
+    """
+    price = f"if({IS_PRICED}, price, NULL)"
+    is_late = (utc_date("landed_at") > F.col("scrape_date")).cast("bigint").alias("late_sightings")
+    figures = exprs(f"{price} AS price", f"{price} AS high_price", "1L AS sightings")
+    touched, untouched = parted_by_keys(days, sightings, ", ".join(PRODUCT_DAY))
+    merged = (
+        sightings.select(*PRODUCT_DAY, "month", *figures, is_late)
+        .unionByName(touched)
+        .groupBy(*PRODUCT_DAY, "month")
+        .agg(
+            *exprs("min(price) AS price", "max(high_price) AS high_price"),
+            *exprs("sum(sightings) AS sightings", "sum(late_sightings) AS late_sightings"),
+        )
     )
+    return untouched.unionByName(merged)
 
 
 def price_periods(sightings: DataFrame) -> DataFrame:

@@ -110,15 +110,16 @@ def ledger_entries(uploads: DataFrame, counts: DataFrame, ledger: DataFrame) ->
     An upload withdraws the one before it under its key, and `stands` unless a later one does the same. One that comes
     after a later upload of its key is 'replaced' from the start, and changes nothing.
     """
-    batch, day = uploads.join(counts, "file_id"), ["retailer", "scrape_date"]
-    earlier = ledger.join(batch, "object_key", "semi").groupBy("object_key")
-    days = ledger.join(batch, day, "semi").groupBy(day).agg(F.expr("sum(added - withdrawn) AS day_so_far"))
+    day, uploads = ["retailer", "scrape_date"], F.broadcast(uploads)
+    earlier = ledger.join(uploads, "object_key", "semi").groupBy("object_key")
+    days = ledger.groupBy(day).agg(F.expr("sum(added - withdrawn) AS day_so_far"))
     of_key = "PARTITION BY object_key, is_overtaken ORDER BY uploaded_at, file_id"
     just_before = f"lag(struct(uploaded_at, file_id, added)) OVER ({of_key})"
     day_in_batch = "sum(added - withdrawn) OVER (PARTITION BY retailer, scrape_date ORDER BY uploaded_at, file_id)"
     status = "CASE WHEN scrape_date IS NULL THEN 'bad_key' WHEN is_overtaken THEN 'replaced' ELSE status END"
     return (
-        batch.join(earlier.agg(F.expr("max(struct(uploaded_at, file_id, added)) AS stored")), "object_key", "left")
+        counts.join(uploads, "file_id")
+        .join(earlier.agg(F.expr("max(struct(uploaded_at, file_id, added)) AS stored")), "object_key", "left")
         .join(days, day, "left")
         .selectExpr("*", "(struct(uploaded_at, file_id, 0L AS added) < stored) IS TRUE AS is_overtaken")
         .withColumn("status", F.expr(status))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.catalog import nameless_records, refreshed_catalog, upsert_catalog
 from trolleyline.operators.cleaning import RUN, clean_records
-from trolleyline.operators.increments import daily_table, update_price_periods
-from trolleyline.operators.joins import broadcast_if_small
+from trolleyline.operators.increments import update_daily_table, update_price_periods
+from trolleyline.operators.joins import broadcast_if_small, thinned_to_keys
 from trolleyline.operators.runs import newest_runs, of_newest_runs
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable, store
 from trolleyline.sources.named_lakes import NamedLake
+from trolleyline.sources.publishing import publishing
 from trolleyline.sources.tables import SCHEMAS, read_table, spread
 from trolleyline.streaming.backfill import INCREMENTS, in_increments
 from trolleyline.workspace import concurrently, materialize
@@ -34,11 +35,14 @@ GROUP BY retailer, scrape_date, category
 
 
 def load_runs(records: DataFrame, target: str) -> DataFrame:
-    """Let each run replace its partition of `products` unless a later run is there, and return the lake."""
+    """Let each run replace its partition of `products` unless a later run is there, and return the lake.
+
+    Once the lake holds anything, new files must read back as their records before any old ones go.
+    """
     lake = LakeTable.like(records, f"{target}/products", RUN_PARTITIONS)
     offered = materialize(newest_runs(records))
     winners = broadcast_if_small(newest_runs(lake.read_partitions_of(offered).select(*RUN).union(offered)))
-    return lake.replace(records.join(winners, RUN, "semi")).read()
+    return lake.publish(records.join(winners, RUN, "semi"), checked=lake.exists()).read()
 
 
 def lake_partition_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -99,11 +103,11 @@ def query_lakes(spark: SparkSession, folder: str, sql: str = "TABLE lake_statist
 def merge_sightings(increment: DataFrame, target: str) -> DataFrame:
     """Merge sightings into the months of `daily_prices` that they belong to, and return the table.
 
-    Each sighting_id enters `counted` once, and the months that the increment touches are summed up from there.
-    So increments may be cut anywhere and come in any order, and one that stopped halfway is simply merged again.
+    The sightings that `counted` lacks enter it and are added to their product-days, in one publication. So increments
+    may be cut anywhere and come in any order, and one that stopped halfway is simply merged again.
     """
     spark, by_month = increment.sparkSession, ["retailer", "month"]
-    counted = LakeTable.declare(spark, f"{target}/counted", f"{SCHEMAS['price_history']}, month date", by_month)
+    counted = LakeTable.declare(spark, f"{target}/counted", "sighting_id bigint, retailer string, month date", by_month)
     table = LakeTable.declare(
         spark,
         f"{target}/daily_prices",
@@ -112,8 +116,15 @@ def merge_sightings(increment: DataFrame, target: str) -> DataFrame:
         by_month,
     )
     increment = increment.selectExpr("*", "trunc(scrape_date, 'month') AS month")
-    counted.append_new(increment.distinct(), ["sighting_id"])
-    return table.replace(daily_table(counted.read_partitions_of(increment))).read().drop("month")
+    with publishing(spark, target) as publication:
+        known = thinned_to_keys(counted.read_partitions_of(increment), increment, "sighting_id")
+        new = materialize(increment.distinct().join(known, "sighting_id", "anti"))
+        concurrently(
+            spark,
+            lambda: counted.append_in(publication, new),
+            lambda: table.replace_in(publication, update_daily_table(table.read_partitions_of(new), new)),
+        )
+    return table.read().drop("month")
 
 
 def late_sightings_merge(
@@ -141,15 +152,11 @@ def merge_price_periods(increment: DataFrame, target: str) -> DataFrame:
         ["ends_in"],
     )
     prices = increment.where(IS_PRICED)
-    first_quarter = prices.selectExpr("trunc(min(scrape_date), 'quarter')").first()[0]
-    may_change = F.col("ends_in") >= first_quarter
-
-    def merged(table: LakeTable) -> DataFrame:
-        periods = update_price_periods(table.read().where(may_change).drop("ends_in"), prices)
-        return periods.selectExpr("*", "trunc(coalesce(valid_to, DATE'9999-12-31'), 'quarter') AS ends_in")
-
-    if first_quarter:
-        table.merge(merged, covering=may_change)
+    if first_quarter := prices.selectExpr("trunc(min(scrape_date), 'quarter')").first()[0]:
+        may_change = table.read().where(F.col("ends_in") >= first_quarter)
+        periods = update_price_periods(may_change.drop("ends_in"), prices)
+        ends_in = "trunc(coalesce(valid_to, DATE'9999-12-31'), 'quarter') AS ends_in"
+        table.publish(periods.selectExpr("*", ends_in), covering=may_change)
     return table.read().drop("days", "ends_in")
 
 
@@ -176,9 +183,10 @@ def catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None
         "product_id bigint, old_product_id bigint, retailer string, category string, product_name string, "
         "weight string, department string, outcome string",
     )
-
-    def merged(table: LakeTable) -> DataFrame:
-        return upsert_catalog(refreshed_catalog(table.read(), read_table(spark, data_dir, "product_catalog")), records)
-
-    concurrently(spark, lambda: table.merge(merged), lambda: store(nameless_records(records), f"{target}/set_aside"))
+    known = refreshed_catalog(table.read(), read_table(spark, data_dir, "product_catalog"))
+    concurrently(
+        spark,
+        lambda: table.publish(upsert_catalog(known, records)),
+        lambda: store(nameless_records(records), f"{target}/set_aside"),
+    )
     return table.read()

@@ -1 +1 @@
-"""Where data comes from and goes to: input tables, retailer specs, the lake and dated exports."""
+"""Where data comes from and goes to: input tables, retailer specs, lakes, the price store and dated exports."""

@@ -12,7 +12,7 @@ from trolleyline.operators.joins import MAX_BROADCAST_ROWS
 from trolleyline.operators.ordering import with_position
 from trolleyline.sources.files import FILE_VERSION, folder_of, literal_path
 from trolleyline.sources.lake import RUN_PARTITIONS, SORTED_FILE_OPTIONS, partition_files
-from trolleyline.sources.publishing import check_same_rows, publishing
+from trolleyline.sources.publishing import check_same_rows, finish_publishing, publishing
 from trolleyline.sources.tables import small_table
 from trolleyline.workspace import materialize
 
@@ -58,6 +58,32 @@ def compact_lake(
     return materialize(report.join(after, "folder", "left").drop("folder").fillna(0))
 
 
+def skipping_report(
+    spark: SparkSession, lake_dir: str, column: str = "category", partition_by: Sequence[str] = RUN_PARTITIONS
+) -> DataFrame:
+    """For each partition and value of a column: its `records`, and how many of the `files` a filter on it must open.
+
+    Those are the files whose range of the column holds the value. Where they are most files, clustering pays.
+    They are counted by a sweep over the partition's values, so no value is paired with a file. Nulls are left out.
+    """
+    finish_publishing(spark, lake_dir)
+    folders = materialize(_folders(spark, lake_dir, list(partition_by)))
+    reader = spark.read.schema(f"{column} string") if folders.isEmpty() else spark.read
+    rows = reader.parquet(literal_path(lake_dir)).select(F.col(column).alias("value"), "_metadata.file_path")
+    in_files = materialize(rows.dropna().groupBy("value", "file_path").count().select("*", _folder_id("file_path")))
+    ranges = in_files.groupBy("_folder_id", "file_path").agg(*exprs("min(value) AS low", "max(value) AS high"))
+    events = ranges.selectExpr("_folder_id", "stack(2, low, 1, 0, high, 0, 1) AS (value, begin, end)")
+    files_to_open = "sum(begins - ends) OVER (PARTITION BY _folder_id ORDER BY value) + ends AS files_to_open"
+    return (
+        events.unionByName(in_files.selectExpr("*", "0 AS begin", "0 AS end"), allowMissingColumns=True)
+        .groupBy("_folder_id", "value")
+        .agg(*exprs("sum(count) AS records", "sum(begin) AS begins", "sum(end) AS ends"))
+        .selectExpr("*", files_to_open)
+        .join(folders, "_folder_id")
+        .select(*partition_by, F.col("value").alias(column), "records", "files", "files_to_open")
+    )
+
+
 def _folder_id(file_path: str) -> Column:
     """Folders are known by their addresses, as other writers spell the same partition values differently."""
     name_length = F.length(F.substring_index(file_path, "/", -1))

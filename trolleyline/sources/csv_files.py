@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from trolleyline.functions import exprs
 from trolleyline.functions.csv_text import csv_records, quotes_closed
 from trolleyline.operators.joins import broadcast_if_small
-from trolleyline.sources.files import FILE_VERSION, FILE_VERSION_COLUMNS, Files, address_of, file_versions, literal_path
+from trolleyline.sources.files import (
+    FILE_VERSION,
+    FILE_VERSION_COLUMNS,
+    Files,
+    address_of,
+    count_files,
+    file_versions,
+    literal_path,
+)
 from trolleyline.sources.tables import small_table
 from trolleyline.workspace import materialize
 
@@ -35,9 +43,9 @@ _IN_FILE = "PARTITION BY file ORDER BY block, line"
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The FILE_VERSION of every visible file under a folder, the empty ones too, which Spark's readers pass over."""
     filled = file_versions(spark, folder)
-    if filled.count() == len(addresses := filled.inputFiles()):
+    if filled.count() == count_files(filled):
         return filled
-    listed = small_table(spark, [(address.replace(":///", ":/", 1),) for address in addresses], "file_path string")
+    listed = small_table(spark, [(path.replace(":///", ":/", 1),) for path in filled.inputFiles()], "file_path string")
     files, empty = Files(spark, folder), listed.join(filled, "file_path", "anti").collect()
     versions = [(address, 0, files.modified_at(unquote(address))) for (address,) in empty]
     return filled.union(small_table(spark, versions, FILE_VERSION_COLUMNS))

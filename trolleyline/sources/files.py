@@ -35,6 +35,11 @@ def file_versions(spark: SparkSession, address: str) -> DataFrame:
     return listing.select(*(f"_metadata.{name}" for name in FILE_VERSION))
 
 
+def count_files(scan: DataFrame) -> int:
+    """How many files a reader has listed, the empty ones too, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 class Files:
     """The file system that holds `address`, such as `file:`, `hdfs:` or `s3a:`."""
 
@@ -64,6 +69,11 @@ class Files:
         """The address with its scheme, from the root of the file system, and without a closing slash."""
         return self._system.makeQualified(self._path(address)).toString()
 
+    def parent(self, address: str) -> str | None:
+        """The full address of the folder that holds a file or folder; None for the root of the file system."""
+        parent = self._system.makeQualified(self._path(address)).getParent()
+        return None if parent is None else parent.toString().rstrip("/")
+
     def size(self, address: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._system.getContentSummary(self._path(address)).getLength()
@@ -105,9 +115,6 @@ class Files:
         finally:
             stream.close()
 
-    def has_content(self, address: str) -> bool:
-        return self.exists(address) and self._system.getFileStatus(self._path(address)).getLen() > 0
-
     @contextmanager
     def staging_folder(self, parent: str, is_needed: Callable[[], bool] = lambda: False) -> Iterator[str]:
         """A new hidden folder under `parent`, which is removed when the block ends unless it then `is_needed`."""

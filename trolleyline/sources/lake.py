@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trolleyline.sources.files import FILE_VERSION, Files, folder_of, literal_path
-from trolleyline.sources.publishing import Publication, finish_publishing, publishing, was_published
+from trolleyline.sources.files import FILE_VERSION, FILE_VERSION_COLUMNS, Files, count_files, folder_of, literal_path
+from trolleyline.sources.publishing import Publication, check_same_rows, finish_publishing, publishing, was_published
 
 RUN_PARTITIONS = ("retailer", "scrape_date")
 
@@ -49,6 +49,7 @@ class LakeTable:
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
+        finish_publishing(self.spark, self.path)
         return Files(self.spark, self.path).exists(self.path)
 
     def read(self) -> DataFrame:
@@ -93,43 +94,35 @@ class LakeTable:
                 self.append_in(publication, rows)
         return self
 
-    def append_in(self, publication: Publication, rows: DataFrame) -> None:
-        """Write the rows as new files, which join the table when the publication is committed."""
-        publication.add(self.path, self._staged(publication, rows), len(self.partition_by))
-
-    def replace_in(self, publication: Publication, rows: DataFrame, covering: DataFrame | None = None) -> None:
-        """As `replace`, but the table changes only when the publication is committed."""
-        publication.replace(self.path, self._staged(publication, rows), len(self.partition_by))
-        if covering is not None and self.exists():
-            self._withdraw(publication, self._with_file_paths(covering))
+    def publish(self, rows: DataFrame, covering: DataFrame | None = None, checked: bool = False) -> "LakeTable":
+        """As `replace`, but all partitions change or none, so `rows` may be computed from the stored ones.
 
-    def merge(self, merged_partitions: Callable[["LakeTable"], DataFrame], covering: Column | None = None) -> None:
-        """Replace partitions by new contents that are computed from the stored ones.
+        If they are to be `checked`, they are computed a second time, and the new files must read back as them.
+        """
+        files = Files(self.spark, self.path)
+        table = replace(self, path=files.full_address(self.path))
+        with publishing(self.spark, table.path if self.partition_by else files.parent(self.path)) as publication:
+            staged = table.replace_in(publication, rows, covering)
+            if checked:
+                check_same_rows(staged.read(), rows.selectExpr(*self.schema.names))
+        return self
 
-        Stored partitions that meet the condition `covering` and get no new contents are emptied.
+    def append_in(self, publication: Publication, rows: DataFrame) -> None:
+        """Write the rows as new files, which join the table when the publication is committed."""
+        publication.add(self.path, self._staged(publication, rows).path, len(self.partition_by))
 
-        The contents cannot be computed again once some partitions are replaced, so they are saved in
-        full first. A merge that stopped while replacing is finished from that copy by the next one.
-        """
-        files, unfinished = Files(self.spark, self.path), f"{self.path}.unfinished"
-        saved = LakeTable(self.spark, f"{self.path}.merged", self.schema)
-        partition_columns = StructType([self.schema[name] for name in self.partition_by])
-        covered = LakeTable(self.spark, f"{self.path}.covered", partition_columns)
-
-        def finish() -> None:
-            self.replace(saved.read(), covered.read() if covered.path in files.read_text(unfinished) else None)
-            files.write_text(unfinished, "")
-
-        if files.has_content(unfinished):
-            finish()
-        copies = [saved.replace(merged_partitions(self))]
-        if covering is not None and self.exists():
-            copies.append(covered.replace(self.read().where(covering).select(*self.partition_by).distinct()))
-        files.write_text(unfinished, "\n".join(copy.path for copy in copies))
-        finish()
+    def replace_in(self, publication: Publication, rows: DataFrame, covering: DataFrame | None = None) -> "LakeTable":
+        """As `replace`, but the table changes only when the publication is committed. Returns what was staged."""
+        if not self.partition_by:
+            publication.files.check_replaceable(self.path)
+        elif covering is not None and self.exists():
+            for folder in self._folders_of(self._with_file_paths(covering)):
+                publication.withdraw(folder)
+        staged = self._staged(publication, rows)
+        publication.replace(self.path, staged.path, len(self.partition_by))
+        return staged
 
     def _scan(self, *more: str) -> DataFrame:
-        finish_publishing(self.spark, self.path)
         rows = self.spark.read.schema(self.schema).parquet(literal_path(self.path)).selectExpr("*", *more)
         # A folder name cannot tell empty text from null, and partition values are never null here.
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
@@ -143,14 +136,17 @@ class LakeTable:
         refilled = rows.select(partition).distinct()
         stale = stored.select(*partition, "file_path").distinct().join(refilled, partition, "anti")
         with publishing(self.spark, self.path) as publication:
-            self._withdraw(publication, stale)
+            # A file without rows lets readers that know no schema find the columns, even if all partitions are emptied.
+            just_columns = no_rows(self.spark, self.schema).drop(*partition)
+            for folder in self._folders_of(stale):
+                publication.replace(folder, store(just_columns, publication.new_folder()).path)
 
-    def _withdraw(self, publication: Publication, stored: DataFrame) -> None:
-        for (folder,) in stored.select("file_path").distinct().select(folder_of("file_path")).distinct().collect():
-            publication.withdraw("/".join([self.path, *folder.split("/")[-len(self.partition_by) :]]))
+    def _folders_of(self, stored: DataFrame) -> list[str]:
+        folders = stored.select("file_path").distinct().select(folder_of("file_path")).distinct().collect()
+        return ["/".join([self.path, *folder.split("/")[-len(self.partition_by) :]]) for (folder,) in folders]
 
-    def _staged(self, publication: Publication, rows: DataFrame) -> str:
-        return replace(self, path=publication.new_folder()).append(rows).path
+    def _staged(self, publication: Publication, rows: DataFrame) -> "LakeTable":
+        return replace(self, path=publication.new_folder()).append(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         finish_publishing(self.spark, self.path)
@@ -179,6 +175,8 @@ def partition_files(spark: SparkSession, lake_dir: str, partition_columns: Struc
     """The partition values and the FILE_VERSION of each data file of a lake, from the listing alone."""
     stated = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
     listing = spark.read.load(literal_path(lake_dir), "binaryFile", StructType([*stated, *partition_columns]))
+    if not count_files(listing):
+        return no_rows(spark, StructType([*partition_columns, *StructType.fromDDL(FILE_VERSION_COLUMNS)]))
     if unnamed := set(listing.columns) - {*stated.names, *partition_columns.names}:
         raise ValueError(f"{lake_dir} is also partitioned by {', '.join(sorted(unnamed))}")
     return listing.select(*partition_columns.names, *(f"_metadata.{name}" for name in FILE_VERSION)).fillna("")

@@ -1,5 +1,5 @@
-"""Scheduled incremental jobs on Structured Streaming.
+"""Scheduled incremental jobs, all but the catch-up of uploads on Structured Streaming.
 
-Each job reads a landing folder of Parquet files. A start handles the files that are new and then stops,
+Each job reads a landing folder. A start handles the files that are new, in bounded batches, and then stops,
 and a start after a failure neither loses nor repeats anything.
 """

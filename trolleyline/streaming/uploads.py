@@ -6,6 +6,7 @@ objects, and uploading again under the same name is the usual case, so the ledge
 A batch changes the lake and the ledger in one publication: it is in both or in neither.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -112,7 +113,7 @@ class _Tables:
             )
 
 
-def _read_bundles(spark: SparkSession, file_paths: list[str]) -> DataFrame:
+def _read_bundles(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
     rows = spark.read.schema(SCHEMAS["export_files"]).parquet(*(literal_path(unquote(path)) for path in file_paths))
     return rows.select("*", "_metadata.file_path", "_metadata.file_size")
 
@@ -120,13 +121,14 @@ def _read_bundles(spark: SparkSession, file_paths: list[str]) -> DataFrame:
 def _texts(batch: DataFrame, part_bytes: int) -> DataFrame:
     """The objects of a batch with their text, read from just their files, of which this collects the addresses."""
     spark, uploads = batch.sparkSession, F.broadcast(batch.select(*_UPLOAD, "file_path"))
-    sources = batch.where("file_size > 0").selectExpr("file_path", _IS_BUNDLE).distinct().collect()
+    by_file = batch.where("file_size > 0").groupBy("file_path", F.expr(_IS_BUNDLE))
+    sources = by_file.agg(*(end(F.unix_micros("uploaded_at")) for end in (F.min, F.max))).collect()
     texts = [batch.where("file_size = 0").selectExpr(*_UPLOAD, "'' AS csv_text", "0L AS records_before")]
-    if bundles := [path for path, is_bundle in sources if is_bundle]:
-        span = batch.selectExpr("unix_micros(min(uploaded_at))", "unix_micros(max(uploaded_at))").first()
-        in_span = F.col("uploaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-        rows = _read_bundles(spark, bundles).where(in_span)
+    if bundles := [(path, first, last) for path, is_bundle, first, last in sources if is_bundle]:
+        paths, firsts, lasts = zip(*bundles)
+        in_span = f"uploaded_at BETWEEN timestamp_micros({min(firsts)}L) AND timestamp_micros({max(lasts)}L)"
+        rows = _read_bundles(spark, paths).where(in_span)
         texts.append(spread(rows).join(uploads, [*_UPLOAD, "file_path"]).selectExpr("*", "0L AS records_before"))
-    if loose := [unquote(path) for path, is_bundle in sources if not is_bundle]:
+    if loose := [unquote(path) for path, is_bundle, _, _ in sources if not is_bundle]:
         texts.append(read_csv_files(spark, loose, part_bytes).join(uploads, "file_path"))
     return reduce(DataFrame.union, (rows.select(texts[0].columns) for rows in texts))
