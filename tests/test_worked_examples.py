@@ -131,3 +131,13 @@ def test_a_shopping_list_is_bought_in_whole_packs_that_are_still_on_sale(spark,
     assert_same_rows(
         comparison.shopping_list_comparison(spark, data_dir), [(7, "a", 2, 2, 5.0, 4.5, 1), (7, "b", 2, 1, 1.5, 1.5, 2)]
     )
+
+
+def test_only_the_index_by_lineage_sees_a_pack_shrink(spark, tables):
+    seen = [(1, 20, 1.0), (2, 40, 1.0), (2, 70, 1.1)]
+    sightings = [(on, "a", product, day(on), price, instant()) for product, on, price in seen]
+    data_dir = tables(product_catalog=[tea(1, "100g"), tea(2, "80g")], price_history=sightings)
+    assert_same_rows(
+        comparison.lineage_price_index(spark, data_dir).drop("retailer"),
+        [(JANUARY, 0, 0, 100.0, 100.0), (FEBRUARY, 0, 1, 100.0, 125.0), (MARCH, 1, 0, 110.0, 137.5)],
+    )

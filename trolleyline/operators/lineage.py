@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trolleyline.operators.history import PRODUCT, price_ends
+from trolleyline.functions import exprs
+from trolleyline.operators.history import PRODUCT, period_prices, price_ends
 from trolleyline.operators.joins import sliced_join
 from trolleyline.operators.ordering import follow_to_roots
 from trolleyline.workspace import materialize
@@ -30,6 +31,37 @@ def lineages(sightings: DataFrame, keys: DataFrame, within_days: int = 35) -> Da
     )
 
 
+def index_across_successions(sightings: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each retailer's chained monthly index by product, beside the one that also follows products to their successors.
+
+    A monthly price is compared, per unit, with the one before it in its lineage. An index by product misses every rise
+    that came with a new id, so the gap between the two is the inflation that relistings and smaller packs hide.
+    """
+    keys = materialize(keys)
+    in_lineage = "PARTITION BY retailer, lineage_id ORDER BY generation, month_start"
+    so_far = "PARTITION BY retailer ORDER BY month_start"
+    return (
+        period_prices(sightings, "month")
+        .join(lineages(sightings, keys).join(keys.select("product_id", "quantity"), "product_id", "left"), PRODUCT)
+        .selectExpr("*", "ln(price) - ln(nvl(quantity, 1)) AS level")
+        .selectExpr(
+            "*",
+            f"level - lag(level) OVER ({in_lineage}) AS change",
+            f"generation != lag(generation) OVER ({in_lineage}) AS is_succession",
+        )
+        .groupBy("retailer", "month_start")
+        .agg(
+            *exprs("count_if(NOT is_succession) AS matched_products", "count_if(is_succession) AS successions"),
+            *exprs("nvl(avg(if(is_succession, NULL, change)), 0) AS by_product", "nvl(avg(change), 0) AS by_lineage"),
+        )
+        .selectExpr(
+            "* EXCEPT (by_product, by_lineage)",
+            f"100 * exp(sum(by_product) OVER ({so_far})) AS product_index",
+            f"100 * exp(sum(by_lineage) OVER ({so_far})) AS lineage_index",
+        )
+    )
+
+
 def successions(products: DataFrame, within_days: int = 35) -> DataFrame:
     """The retailer, product_id and predecessor_id of products that are each other's nearest possible neighbours.
 

@@ -70,6 +70,11 @@ def product_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.lineages(read_table(spark, data_dir, "price_history"), _keys(spark, data_dir))
 
 
+def lineage_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retailer's monthly index with and without the price changes that came with a new product id."""
+    return lineage.index_across_successions(read_table(spark, data_dir, "price_history"), _keys(spark, data_dir))
+
+
 def shopping_list_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's watched products priced as a shopping list at every supermarket, the best one first."""
     watches, sightings = (read_table(spark, data_dir, name) for name in ("price_watches", "price_history"))
