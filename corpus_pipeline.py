@@ -2,14 +2,17 @@
 
 Each stage is a function of a session, its documents and the data folder. All but the last return rows of their
 input with all their columns, whatever those are called. A null text counts as empty, a null source is a source of
-its own, a null id comes after all others, and no documents in give none out.
+its own, a null id comes after all others, and no documents in give none out. Repeated rows are copies, of which the
+second stage keeps one. Every stage reads a very long text whole, at a cost in step with its length.
 
-From the command line: `python corpus_pipeline.py DATA_FOLDER NEW_TARGET_FOLDER`, or the same under spark-submit.
+From the command line: `python corpus_pipeline.py DATA_FOLDER TARGET_FOLDER`, or the same under spark-submit.
 """
 
 import argparse
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trolleyline.llm.byte_bpe import ByteBpe
 from trolleyline.llm.corpus import keep_only, whole_text, written
@@ -17,6 +20,9 @@ from trolleyline.llm.exact_dedup import exact_duplicates
 from trolleyline.llm.queries import spread_documents, standard_mix, toxicity_model
 from trolleyline.llm.simhash import near_duplicates
 from trolleyline.session import build_session
+from trolleyline.sources.files import Files, file_versions, literal_path
+from trolleyline.sources.publishing import publishing
+from trolleyline.sources.tables import table_path
 from trolleyline.workspace import new_folder
 
 
@@ -59,19 +65,29 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
-    Each result is written as Parquet under the stage's name, in the new folder `target` or else in the shared folder,
-    and read from there by the next stage.
+    Each result is written as Parquet under the stage's name, in `target` or else in the shared folder, and read from
+    there by the next stage. It appears whole or not at all, with a mark of the files that it was made from. A run
+    into the same target passes over the stages whose input has not changed, so after a stop it goes on where it was.
     """
-    target = target or new_folder(spark, "corpus")
-    docs = spread_documents(spark, sf_dir)
+    target = target.rstrip("/") if target else new_folder(spark, "corpus")
+    files, docs = Files(spark, target), spread_documents(spark, sf_dir)
+    listing = DataFrame.union(*(file_versions(spark, table_path(sf_dir, name)) for name in ("documents", "labels")))
+    inputs = listing.select(F.bit_xor(F.xxhash64("*"))).first()[0]
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"{target}/{name}")
+        result, mark = f"{target}/{name}", f"_SUCCESS-{sha256(str(inputs).encode()).hexdigest()}"
+        with publishing(spark, target) as publication:
+            if not files.exists(f"{result}/{mark}"):
+                files.check_replaceable(result)
+                written(stage(spark, docs, sf_dir), staged := publication.new_folder())
+                files.write_text(f"{staged}/{mark}", "")
+                publication.replace(result, staged)
+        docs, inputs = spark.read.parquet(literal_path(result)), files.names(result, hidden=True)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder of the documents and labels tables")
-    parser.add_argument("target", help="new folder for the result of each stage")
+    parser.add_argument("target", help="folder for the result of each stage")
     arguments = parser.parse_args()
     run(build_session(), arguments.data, arguments.target)
