@@ -9,7 +9,7 @@ import corpus_pipeline
 from tests.llm import test_exact_dedup, test_simhash
 from tests.llm.support import ODD_ROWS, corpus, edited, prose
 from tests.llm.test_byte_bpe import library_encoder
-from tests.support import assert_same_rows, tuples
+from tests.support import Stop, assert_same_rows, tuples
 
 COLUMNS = "doc_id bigint, text string, source string"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -51,3 +51,30 @@ def test_one_of_each_family_of_near_copies_stays(spark, sample_dir):
     rows = [(5, page, "a"), (3, page.upper().replace("Ë", "ë").replace("Ñ", "ñ"), "b"), (9, edited(rng, page), "a")]
     docs = corpus(spark, [*rows, (7, prose(2), "a")], COLUMNS)
     assert_same_rows(corpus_pipeline.drop_near_copies(spark, docs, sample_dir).select("doc_id"), [(3,), (7,)])
+
+
+def test_a_run_goes_on_at_the_stage_that_stopped_and_starts_anew_on_other_documents(spark, tmp_path, monkeypatch):
+    def noting(name):
+        def stage(spark, docs, sf_dir):
+            called.append(name)
+            if called == list(STAGES)[:4] and not finished_once:
+                raise Stop
+            return docs.where(f"doc_id != {list(STAGES).index(name)}")
+
+        return name, stage
+
+    def run_on(n_documents=None):
+        if n_documents:
+            for table in ("documents", "labels"):
+                spark.range(n_documents).toDF("doc_id").write.parquet(f"{tmp_path}/{table}.parquet", "overwrite")
+        called.clear()
+        return sorted(tuples(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/target")))
+
+    called, finished_once = [], False
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(noting, STAGES)])
+    with pytest.raises(Stop):
+        run_on(6)
+    assert run_on() == [(5,)] and called == list(STAGES)[3:]
+    finished_once = True
+    assert run_on() == [(5,)] and called == []
+    assert run_on(7) == [(5,), (6,)] and called == list(STAGES)
