@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trolleyline.llm.arrays import slices_by_size, text_slices
+from trolleyline.llm.arrays import offsets_of, slices_by_size, text_slices
 from trolleyline.llm.channel import ARC_SYMBOLS, DROP, MARGIN, N_SYMBOLS, ORDER, Characters, Lattice
 
 _CONTEXT = ORDER - 1
@@ -22,9 +22,9 @@ _N_CONTEXTS = N_SYMBOLS**_CONTEXT
 
 # A stretch with more doubtful places than this is searched at once, as trying all its detours would take longer.
 _FEW_DOUBTS = 8
-# The places of the stretches that are searched in step, and the fewest stretches for which arrays are faster.
-_PLACES_IN_STEP = 1 << 15
-_FEWEST_IN_STEP = 16
+# The places of the stretches that are searched in step, and how many could be searched singly in the time of one step.
+_PLACES_IN_STEP = 1 << 16
+_PLACES_PER_STEP = 20
 # Costs that differ by less than this may be equal but for rounding.
 _ROUNDING = 1e-6
 
@@ -63,13 +63,15 @@ class Deobfuscator:
         symbols = np.pad(ARC_SYMBOLS[:, 0].take(lattice.kinds), (_CONTEXT, 0))
         grams = _grams([symbols[step : len(symbols) - _CONTEXT + step] for step in range(ORDER)])
         firsts, lengths = self._stretches_to_search(lattice, grams)
-        states, arcs = grams[firsts] // N_SYMBOLS, np.zeros(len(grams), np.int8)
+        stretches, arcs = (firsts, lengths, grams[firsts] // N_SYMBOLS), np.zeros(len(grams), np.int8)
         for some in slices_by_size(lengths, _PLACES_IN_STEP):
-            if len(firsts[some]) >= _FEWEST_IN_STEP:
-                self._search_in_step(lattice, firsts[some], lengths[some], states[some], arcs)
-            else:
-                for first, length, state in zip(firsts[some], lengths[some], states[some].tolist()):
-                    arcs[first : first + length] = self._search(lattice, first, length, state)
+            # A few very long stretches would make as many steps on tiny arrays, so they are searched one by one.
+            work = offsets_of(lengths[some]) + _PLACES_PER_STEP * np.append(lengths[some], 0)
+            rest = slice(some.start + work.argmin(), some.stop)
+            for first, length, state in zip(*(each[some.start : rest.start].tolist() for each in stretches)):
+                arcs[first : first + length] = self._search(lattice, first, length, state)
+            if rest.start < rest.stop:
+                self._search_in_step(lattice, *(each[rest] for each in stretches), arcs)
         return lattice.read(arcs)
 
     def _stretches_to_search(self, lattice: Lattice, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,9 +161,10 @@ def _cheapest_of_each(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The first of the cheapest entries of each key, in the order of the keys."""
     # One sort of each key with its entry's number is several times faster than a stable argsort.
     packed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
-    order, firsts = packed & 0xFFFFFFFF, np.flatnonzero(np.diff(packed >> 32, prepend=-1))
-    costs = costs.take(order)
-    cheapest = np.flatnonzero(costs == np.repeat(np.minimum.reduceat(costs, firsts), np.diff(firsts, append=len(keys))))
+    order, keys = packed & 0xFFFFFFFF, packed >> 32
+    bounds = np.concatenate([[True], keys[1:] != keys[:-1], [True]]).nonzero()[0]
+    costs, firsts = costs.take(order), bounds[:-1]
+    cheapest = (costs == np.minimum.reduceat(costs, firsts).repeat(bounds[1:] - firsts)).nonzero()[0]
     return order.take(cheapest if len(cheapest) == len(firsts) else cheapest[np.searchsorted(cheapest, firsts)])
 
 
