@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
 from trolleyline.llm.corpus import keyed_texts, settled, step_tables
-from trolleyline.operators.joins import join_totals, parted_by_keys
+from trolleyline.operators.joins import join_totals, parted_by_keys, thinned_to_keys
 
 # The share of an entity's information that a term must not disclose.
 MAX_DISCLOSURE = 0.9
@@ -160,17 +160,25 @@ def _holders(mentions: DataFrame, n_docs: int, max_disclosure: float) -> DataFra
 def _rare_terms(exposed: DataFrame, holders: DataFrame, texts: DataFrame) -> DataFrame:
     """Each place of a `term` that is in few enough documents, `n_term`, to disclose an entity of its document.
 
-    A word is two terms: itself, and its generalisation, which `is_wider` and is judged alike.
+    A word is two terms: itself, and its generalisation, which `is_wider` and is judged alike. Common terms are ruled
+    out by an aggregate first, so their many places are never shuffled by term.
     """
-    words = texts.select(F.array_distinct(F.transform(F.expr(_matches(TERM)), lambda word: F.lower(word))).alias("all"))
-    terms = words.select(F.explode(F.concat("all", F.array_distinct(F.transform("all", _generalised)))).alias("term"))
-    frequencies = terms.groupBy("term").agg(F.count("*").alias("n_term"))
     # A term in more documents than this cannot reach the certainty, even if it stands beside every mention.
     widest = holders.groupBy("doc").agg(F.expr("max(n_entity / certainty) + 1 AS widest"))
+    counted = texts.selectExpr("text", "1 AS n", "0D AS widest")
+    judged = _with_terms(counted.union(exposed.join(widest, "doc").selectExpr("text", "0", "widest"))).groupBy("term")
+    terms = settled(judged.agg(*exprs("sum(n) AS n_term", "max(widest) AS bound")).where("n_term <= bound"))
 
     both = F.posexplode(F.array(F.lower("match"), _generalised(F.lower("match")))).alias("is_wider", "term")
-    places = _locate(exposed, {TERM_KIND: TERM}).drop("kind").join(widest, "doc").select("*", both)
-    return join_totals(places, frequencies, "term").where("n_term <= widest").drop("widest")
+    places = thinned_to_keys(_locate(exposed, {TERM_KIND: TERM}).select("*", both), terms, "term")
+    return places.join(terms, "term").join(widest, "doc").where("n_term <= widest").drop("kind", "widest", "bound")
+
+
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """A row for each distinct `term` of each `text`, with the other columns."""
+    words = F.array_distinct(F.transform(F.array_distinct(F.expr(_matches(TERM))), lambda word: F.lower(word)))
+    terms = F.concat("words", F.array_distinct(F.transform("words", _generalised)))
+    return texts.withColumn("words", words).withColumn("term", F.explode(terms)).drop("text", "words")
 
 
 def _revealing_terms(rare: DataFrame, mentions: DataFrame, holders: DataFrame, reach: int) -> DataFrame:
