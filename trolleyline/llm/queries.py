@@ -190,7 +190,7 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verified_copy(docs: DataFrame, received: DataFrame) -> DataFrame:
-    """Each document's place in the manifest of `docs`, the digest of its proof, and the verdict on its received copy."""
+    """Each document's place in the manifest of `docs`, the digest of its proof, and the verdict on its copy."""
     return Manifest.build(docs).verify(received).selectExpr(
         "doc_id",
         "leaf",
