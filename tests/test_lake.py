@@ -6,7 +6,6 @@ import pytest
 
 from tests.brute_force import BruteForce
 from tests.support import (
-    Stop,
     assert_same_rows,
     data_files,
     day,

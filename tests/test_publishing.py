@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import (
@@ -24,6 +25,7 @@ from trolleyline.plans import statements
 from trolleyline.plans.exports import dated_snapshot_export
 from trolleyline.sources import exports
 from trolleyline.sources.exports import write_export
+from trolleyline.sources.files import Files
 from trolleyline.sources.lake import LakeTable
 from trolleyline.sources.publishing import check_same_rows, finish_publishing, publishing
 from trolleyline.sources.run_exports import publish_runs
@@ -88,6 +90,17 @@ def test_old_files_stay_if_the_staged_ones_have_vanished(spark, target):
     assert visible(target) == {"key/part-1"}
 
 
+def test_a_job_needs_no_rights_outside_its_root(spark, target):
+    def exists_if_allowed(files, address, exists=Files.exists):
+        if target not in address:
+            raise Py4JJavaError("refused", spark._jvm.java.nio.file.AccessDeniedException(address))
+        return exists(files, address)
+
+    with mock.patch.object(Files, "exists", exists_if_allowed):
+        publish_changes(spark, make_files(target, OLD))
+    assert visible(target) == NEW
+
+
 @pytest.mark.parametrize("address", ["{}", "{}/", "{}/../other", "{}-other/key"])
 def test_nothing_but_a_folder_under_the_root_can_be_taken_away(spark, target, address):
     with pytest.raises(ValueError, match="not under"), publishing(spark, target) as publication:

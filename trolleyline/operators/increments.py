@@ -13,12 +13,12 @@ from trolleyline.operators.joins import parted_by_keys
 def update_daily_table(days: DataFrame, sightings: DataFrame) -> DataFrame:
     """The rows per product and day after more distinct sightings; all come with their `month`.
 
-    Only the stored days that may get a sighting are regrouped.
+    Stored rows are regrouped only for the retailers and dates that get a sighting.
     """
     price = f"if({IS_PRICED}, price, NULL)"
     is_late = (utc_date("landed_at") > F.col("scrape_date")).cast("bigint").alias("late_sightings")
     figures = exprs(f"{price} AS price", f"{price} AS high_price", "1L AS sightings")
-    touched, untouched = parted_by_keys(days, sightings, ", ".join(PRODUCT_DAY))
+    touched, untouched = parted_by_keys(days, sightings, "retailer, scrape_date")
     merged = (
         sightings.select(*PRODUCT_DAY, "month", *figures, is_late)
         .unionByName(touched)

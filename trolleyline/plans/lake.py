@@ -9,7 +9,7 @@ from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.catalog import nameless_records, refreshed_catalog, upsert_catalog
 from trolleyline.operators.cleaning import RUN, clean_records
 from trolleyline.operators.increments import update_daily_table, update_price_periods
-from trolleyline.operators.joins import broadcast_if_small, thinned_to_keys
+from trolleyline.operators.joins import broadcast_if_small
 from trolleyline.operators.runs import newest_runs, of_newest_runs
 from trolleyline.plans.cleaning import read_brands
 from trolleyline.plans.outputs import output_folder
@@ -107,7 +107,8 @@ def merge_sightings(increment: DataFrame, target: str) -> DataFrame:
     may be cut anywhere and come in any order, and one that stopped halfway is simply merged again.
     """
     spark, by_month = increment.sparkSession, ["retailer", "month"]
-    counted = LakeTable.declare(spark, f"{target}/counted", "sighting_id bigint, retailer string, month date", by_month)
+    ids = "sighting_id bigint, landed_at timestamp, retailer string, month date"
+    counted = LakeTable.declare(spark, f"{target}/counted", ids, by_month)
     table = LakeTable.declare(
         spark,
         f"{target}/daily_prices",
@@ -116,8 +117,12 @@ def merge_sightings(increment: DataFrame, target: str) -> DataFrame:
         by_month,
     )
     increment = increment.selectExpr("*", "trunc(scrape_date, 'month') AS month")
+    # Copies are equal in all columns, so they are looked for only within the increment's months and instants.
+    ends = increment.select(*(end(value) for value in ("month", F.unix_micros("landed_at")) for end in (F.min, F.max)))
+    first_month, last_month, *instants = map(F.lit, ends.first())
+    in_span = F.col("landed_at").between(*(F.timestamp_micros(instant.cast("bigint")) for instant in instants))
     with publishing(spark, target) as publication:
-        known = thinned_to_keys(counted.read_partitions_of(increment), increment, "sighting_id")
+        known = counted.read().where(F.col("month").between(first_month, last_month) & in_span)
         new = materialize(increment.distinct().join(known, "sighting_id", "anti"))
         concurrently(
             spark,

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ class Files:
     def exists(self, address: str) -> bool:
         return self._system.exists(self._path(address))
 
+    def can_see(self, address: str) -> bool:
+        """Whether an address exists and this job may look there."""
+        try:
+            return self.exists(address)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in ("AccessDeniedException", "AccessControlException"):
+                return False
+            raise
+
     def is_folder(self, address: str) -> bool:
         return self._system.getFileStatus(self._path(address)).isDirectory()
 
