@@ -1,5 +1,6 @@
 """Stored tables under reruns, late data and stops."""
 
+import shutil
 from unittest import mock
 
 import pytest
@@ -212,6 +213,15 @@ def test_notifications_enter_the_outbox_once(spark, tables, target):
     assert_same_rows(outbox.select("scrape_date", "watches"), [(day(1), 2), (day(2), 2)])
 
 
+def test_what_a_killed_run_left_behind_does_not_enter_the_outbox(spark, tables, tmp_path, target):
+    prices = [(on, "a", 1, day(on), price, instant(on)) for on, price in enumerate([1.0, 2.0])]
+    data_dir = tables(price_history=prices, price_watches=[(1, 5, 1, None, day(0), None)])
+    expected = tuples(history.watch_notifications(spark, data_dir, str(tmp_path / "killed")))
+    # Where a finished task's files wait for the end of their job. Any later job that writes to the folder adopts them.
+    shutil.copytree(tmp_path / "killed/outbox", f"{target}/outbox/_temporary/0/task_202401010000_0001_m_000000")
+    assert_same_rows(history.watch_notifications(spark, data_dir, target), expected)
+
+
 def test_alert_threshold_is_a_parameter(spark, tables, target):
     data_dir = tables(
         price_history=[(on, "a", 1, day(on), price, instant(on)) for on, price in enumerate([1.0, 0.9, None, 1.8])]

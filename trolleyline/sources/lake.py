@@ -1,6 +1,7 @@
 """Partitioned Parquet tables whose writes can be repeated without harm."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -60,6 +61,13 @@ class LakeTable:
         """The stored rows of just those partitions that `rows` fall into."""
         return self.read().where(in_partitions_of(rows, self.partition_by)) if self.exists() else self.read()
 
+    def read_folders(self, folders: Sequence[str], base: str) -> DataFrame:
+        """The rows in some folders that are laid out below `base` as this table's are. No other folder is listed."""
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", base).parquet(*map(literal_path, folders))
+        return self._with_empty_values(rows).selectExpr(*self.schema.names)
+
     def register(self, view: str) -> None:
         """Make the table available to SQL. Filters on partition columns skip whole folders."""
         self.read().createOrReplaceTempView(view)
@@ -68,24 +76,30 @@ class LakeTable:
         """Replace the partitions that `rows` fall into and touch no other; without partitions, the table.
 
         A rerun may find nothing where the last run found rows. Such partitions are emptied if the
-        run's input is passed as `covering`, to say which partitions it answers for.
+        run's input is passed as `covering`, to say which partitions it answers for. A first write has nothing to
+        lose and goes straight to its place. Every later one is a publication, so all its partitions change or none.
         """
-        if not self.partition_by:
-            Files(self.spark, self.path).check_replaceable(self.path)
-        elif covering is not None and self.exists():
-            self._empty_partitions_without(rows, covering)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        if not self.exists():
+            return self.append(rows)
+        with self._publishing() as (table, publication):
+            table.replace_in(publication, rows, covering)
+            # A file without rows lets readers that know no schema find the columns, even if all partitions are emptied.
+            for folder in publication.withdrawn():
+                just_columns = no_rows(self.spark, self.schema).drop(*self.partition_by)
+                publication.replace(folder, store(just_columns, publication.new_folder()).path)
         return self
 
     def append(self, rows: DataFrame) -> "LakeTable":
-        """Add the rows as new files."""
+        """Add the rows as new files. Spark also adopts what the finished tasks of a killed write left behind."""
         self._writer(rows).mode("append").parquet(self.path)
         return self
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> "LakeTable":
-        """Add the rows whose key their partition does not hold yet, so that a rerun adds nothing."""
-        stored = self.read_partitions_of(rows) if self.partition_by else self.read()
-        return self.append(rows.join(stored, list(key), "anti"))
+        """Add all or none of the rows whose key their partition does not hold yet, so that a rerun adds nothing."""
+        with publishing(self.spark, self.path) as publication:
+            stored = self.read_partitions_of(rows) if self.partition_by else self.read()
+            self.append_in(publication, rows.join(stored, list(key), "anti"))
+        return self
 
     def append_once(self, rows: DataFrame, load: str) -> "LakeTable":
         """Add all of the rows or none, unless a load of this name was added before. That outlasts a compaction."""
@@ -95,13 +109,12 @@ class LakeTable:
         return self
 
     def publish(self, rows: DataFrame, covering: DataFrame | None = None, checked: bool = False) -> "LakeTable":
-        """As `replace`, but all partitions change or none, so `rows` may be computed from the stored ones.
+        """As `replace`, for rows computed from the stored ones: even a first write is all or nothing.
 
-        If they are to be `checked`, they are computed a second time, and the new files must read back as them.
+        Partitions that are left without rows go. If the rows are to be `checked`, they are computed a second time,
+        and the new files must read back as them.
         """
-        files = Files(self.spark, self.path)
-        table = replace(self, path=files.full_address(self.path))
-        with publishing(self.spark, table.path if self.partition_by else files.parent(self.path)) as publication:
+        with self._publishing() as (table, publication):
             staged = table.replace_in(publication, rows, covering)
             if checked:
                 check_same_rows(staged.read(), rows.selectExpr(*self.schema.names))
@@ -112,7 +125,7 @@ class LakeTable:
         publication.add(self.path, self._staged(publication, rows).path, len(self.partition_by))
 
     def replace_in(self, publication: Publication, rows: DataFrame, covering: DataFrame | None = None) -> "LakeTable":
-        """As `replace`, but the table changes only when the publication is committed. Returns what was staged."""
+        """As `publish`, but the table changes only when the publication is committed. Returns what was staged."""
         if not self.partition_by:
             publication.files.check_replaceable(self.path)
         elif covering is not None and self.exists():
@@ -122,25 +135,27 @@ class LakeTable:
         publication.replace(self.path, staged.path, len(self.partition_by))
         return staged
 
+    def journal_root(self) -> str:
+        """The folder whose journal has the table's replacements. Without partitions, the table's own folder moves."""
+        files = Files(self.spark, self.path)
+        return files.full_address(self.path) if self.partition_by else files.parent(self.path)
+
+    @contextmanager
+    def _publishing(self) -> Iterator[tuple["LakeTable", Publication]]:
+        with publishing(self.spark, self.journal_root()) as publication:
+            yield replace(self, path=publication.files.full_address(self.path)), publication
+
     def _scan(self, *more: str) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(literal_path(self.path)).selectExpr("*", *more)
-        # A folder name cannot tell empty text from null, and partition values are never null here.
+        return self._with_empty_values(rows)
+
+    def _with_empty_values(self, rows: DataFrame) -> DataFrame:
+        """A folder name cannot tell empty text from null, and partition values are never null here."""
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
     def _with_file_paths(self, covering: DataFrame) -> DataFrame:
         return self._scan("_metadata.file_path").where(in_partitions_of(covering, self.partition_by))
 
-    def _empty_partitions_without(self, rows: DataFrame, covering: DataFrame) -> None:
-        partition = list(self.partition_by)
-        stored = self._with_file_paths(covering)
-        refilled = rows.select(partition).distinct()
-        stale = stored.select(*partition, "file_path").distinct().join(refilled, partition, "anti")
-        with publishing(self.spark, self.path) as publication:
-            # A file without rows lets readers that know no schema find the columns, even if all partitions are emptied.
-            just_columns = no_rows(self.spark, self.schema).drop(*partition)
-            for folder in self._folders_of(stale):
-                publication.replace(folder, store(just_columns, publication.new_folder()).path)
-
     def _folders_of(self, stored: DataFrame) -> list[str]:
         folders = stored.select("file_path").distinct().select(folder_of("file_path")).distinct().collect()
         return ["/".join([self.path, *folder.split("/")[-len(self.partition_by) :]]) for (folder,) in folders]
