@@ -1,12 +1,13 @@
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, id_order
 from tests.support import assert_same_rows, read_rows, tuples
-from trolleyline.llm.manifest import Manifest, Parent
+from trolleyline.llm.manifest import Manifest, Parent, is_proven
 from trolleyline.llm.queries import verified_copy
 
 COLUMNS = "doc_id bigint, source string, lang string, n_chars bigint, text string"
@@ -114,7 +115,37 @@ def test_a_saved_manifest_finds_altered_lost_and_added_rows(spark, target):
     }
 
 
+def test_rows_with_their_proofs_are_checked_against_the_root_alone(spark, plan_of):
+    rows = documents({"a": 300, None: 1}) + [(doc_id, "odd", None, None, text) for doc_id, text in ODD_ROWS[:8]]
+    manifest = Manifest.build(docs := corpus(spark, rows, COLUMNS))
+    proofs, root = manifest.verify(docs).select("doc_id", "proof"), manifest.root()
+    received = [*filter(None, map(mishap, rows)), (999, "a", "en", 0, "comes without a proof")]
+    part = spark.createDataFrame(corpus(spark, received, COLUMNS).join(proofs, "doc_id", "left").toArrow())
+
+    verdicts = part.select("doc_id", is_proven(root), is_proven(digest("other")), is_proven(None))
+    assert_same_rows(verdicts, [(row[0], row in rows, False, False) for row in received])
+    assert "Exchange" not in plan_of(verdicts)
+
+
+def test_the_changes_between_releases_agree_with_comparing_their_rows(spark):
+    odd = [(doc_id, None, None, None, text) for doc_id, text in ODD_ROWS]
+    older = documents({"same": 600, "grown": 600, "troubled": 300, "gone": 2}) + odd
+    newer = [row if row[1] != "troubled" else mishap(row) for row in older if row[1] not in ("gone", None)]
+    newer = [*filter(None, newer), *dict.fromkeys(odd[1:]), (None, None, "en", 0, ""), (5000, "grown", "en", 0, "")]
+
+    lost, gained = (
+        {(row[1], row[0]) for row in Counter(one) - Counter(other)} for one, other in ((older, newer), (newer, older))
+    )
+    kinds = {"removed": lost - gained, "added": gained - lost, "altered": lost & gained}
+    before, after = (Manifest.build(corpus(spark, rows, COLUMNS)) for rows in (older, newer))
+    assert_same_rows(before.changes_to(after), [(*key, kind) for kind, keys in kinds.items() for key in keys])
+    assert all(kinds.values()) and tuples(after.changes_to(after)) == []
+    with pytest.raises(ValueError, match="different fields"):
+        before.changes_to(replace(after, fields=["text"]))
+
+
 def test_no_documents_have_no_root(spark):
     docs = corpus(spark, [], COLUMNS)
-    assert Manifest.build(docs).root() is None
+    manifest = Manifest.build(docs)
+    assert manifest.root() is None and tuples(manifest.changes_to(manifest)) == []
     assert tuples(verified_copy(docs, docs)) == []

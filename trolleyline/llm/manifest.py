@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trolleyline.functions import exprs
 from trolleyline.llm.corpus import settled, written
-from trolleyline.operators.joins import broadcast_if_small, join_totals
+from trolleyline.operators.joins import broadcast_if_small, join_totals, thinned_to_keys
 from trolleyline.operators.ordering import with_position
 from trolleyline.sources.files import Files, literal_path
 from trolleyline.workspace import materialize
@@ -35,6 +35,7 @@ FAN_OUT = 16
 
 # The lowest levels, which are not stored: a task builds them again from the leaves of a tile.
 _TILE_LEVELS = 2
+_DIGEST_LENGTH = 64
 
 _STEP = pa.struct({"slot": pa.int32(), "siblings": pa.string()})
 _VERDICTS = pa.schema(
@@ -56,6 +57,20 @@ def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     return F.sha2(F.concat(*framed), 256)
 
 
+def is_proven(root: str | None, proof: Column | str = "proof", fields: Sequence[str] = FIELDS) -> Column:
+    """Whether a row's own proof, as `Manifest.verify` gives it, leads from its fields to a trusted root.
+
+    This needs no manifest and no shuffle, so any part of a corpus can be handed on with its proofs and checked alone.
+    A null proof or root proves nothing.
+    """
+
+    def parent(child: Column, step: Column) -> Column:
+        cut, siblings = step["slot"] * _DIGEST_LENGTH, step["siblings"]
+        return F.sha2(F.concat(F.left(siblings, cut), child, F.substr(siblings, cut + 1)), 256)
+
+    return (F.aggregate(proof, leaf_digest(fields), parent) == root).eqNullSafe(True)
+
+
 class Parent:
     """A node with the hash state from before each of its children."""
 
@@ -142,6 +157,23 @@ class Manifest:
         """The doc_id and leaf of each distinct row of `received` that the manifest does not list as it is."""
         return self._leaves_of(received).join(self.leaves, "digest", "anti").selectExpr("doc_id", "digest AS leaf")
 
+    def changes_to(self, newer: "Manifest") -> DataFrame:
+        """Each source and doc_id that another release has `added`, `removed` or `altered`, as its `change`.
+
+        No text is needed, and the leaves of tiles whose digests agree are not shuffled. A document that went to
+        another source is removed and added, and so is a copy less or more of a repeated row. A source's null ids
+        count as one id.
+        """
+        if list(self.fields) != list(newer.fields):
+            raise ValueError("Manifests of different fields cannot be compared")
+        tiles = materialize(_surplus(self.source_levels[0], newer.source_levels[0], ["tree", "position", "digest"]))
+        tile = F.expr(f"position DIV {FAN_OUT**_TILE_LEVELS}")
+        in_tiles = (each.leaves.withColumn("position", tile) for each in (self, newer))
+        leaves = (thinned_to_keys(each, tiles, "tree, position") for each in in_tiles)
+        change = "CASE WHEN min(surplus) > 0 THEN 'added' WHEN max(surplus) < 0 THEN 'removed' ELSE 'altered' END"
+        documents = _surplus(*leaves, ["tree", "doc_id", "digest"]).selectExpr("tree.source", "doc_id", "surplus")
+        return documents.groupBy("source", "doc_id").agg(F.expr(f"{change} AS change"))
+
     def verify(self, received: DataFrame) -> DataFrame:
         """Check a copy of the corpus. Gives doc_id, leaf, subroot, root, proof, folded_root and verified for each leaf.
 
@@ -178,6 +210,12 @@ class Manifest:
         return _handed_down(tops, self.source_levels)
 
 
+def _surplus(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key that the two do not have equally often, with how many more rows the newer has as its `surplus`."""
+    signed = older.selectExpr(*key, "-1 AS sign").union(newer.selectExpr(*key, "1"))
+    return signed.groupBy(*key).agg(F.expr("sum(sign) AS surplus")).where("surplus != 0")
+
+
 def _parents(nodes: DataFrame) -> DataFrame:
     runs = nodes.groupBy("tree", F.expr(f"position DIV {FAN_OUT} AS position")).agg(
         *exprs("max(width) AS below", "sort_array(collect_list(struct(position, digest))).digest AS run")
