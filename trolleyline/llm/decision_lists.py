@@ -101,6 +101,10 @@ class DecisionList:
         """The rule that decides a row, as SQL; null for the default."""
         return self._first_of([str(rule) for rule in self.rules], F.lit(None).cast("string"))
 
+    def place(self) -> Column:
+        """The place, from 1, of the rule that decides a row. The default's comes after the last rule's."""
+        return self._first_of(range(1, len(self.rules) + 1), F.lit(len(self.rules) + 1))
+
     def _first_of(self, values: Sequence[object], otherwise: Column) -> Column:
         cases = F.when(F.lit(False), otherwise)
         for rule, value in zip(self.rules, values):

@@ -13,8 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trolleyline.functions import exprs
 from trolleyline.llm.corpus import labelled_sample, whole_text
 from trolleyline.llm.decision_lists import Condition, DecisionList, Rule
+from trolleyline.operators.joins import join_totals
+from trolleyline.sources.tables import small_table
 
 # The most labelled documents that rules are learnt from. Only their statistics are collected.
 MAX_EXAMPLES = 50_000
@@ -126,6 +129,27 @@ def keep_good(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return text_statistics(rows, keep=["row"]).where(rules.verdict()).select("row.*")
 
 
+def rule_report(docs: DataFrame, labels: DataFrame, rules: DecisionList) -> DataFrame:
+    """What each rule decides in the whole corpus, to be read before the rules are trusted with it.
+
+    Gives each `place` with its `rule`, null for the default, and its verdict `kept`; the `documents` that it decides
+    and their `words`; how many of those are `labelled`, and how many labels are `agreeing`. A rule that decides
+    nothing has zeros, as all have for no documents. Repeated rows count each, labels with a null are ignored, and
+    an id with several labels has the commoner one, in a tie good.
+    """
+    known = labels.selectExpr("doc_id", "int(boolean(quality)) AS quality").dropna()
+    known = known.groupBy("doc_id").agg(F.expr("avg(quality) >= 0.5 AS is_good"))
+    decided = text_statistics(docs).select("doc_id", "n_words", rules.place().alias("place"))
+    sums = "count(*) AS documents", "sum(n_words) AS words", "count(is_good) AS labelled", "count_if(is_good) AS good"
+    totals = join_totals(decided, known.hint("merge"), "doc_id", "left").groupBy("place").agg(*exprs(*sums))
+
+    rows = [(place, str(rule), rule.verdict) for place, rule in enumerate(rules.rules, 1)]
+    rows.append((len(rows) + 1, None, rules.default))
+    listed = small_table(docs.sparkSession, rows, "place int, rule string, kept boolean")
+    report = listed.join(totals, "place", "left").fillna(0)
+    return report.selectExpr("*", "if(kept, good, labelled - good) AS agreeing").drop("good")
+
+
 def _counts(text: bytes) -> tuple[int, ...]:
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
     uses = Counter(words)

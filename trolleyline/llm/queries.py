@@ -184,6 +184,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality rules in order, with how much each decides and how often a held-out third of the labels agrees."""
+    docs, labels = spread_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    held_out = _in_fold(1, of=3)
+    return quality.rule_report(docs, labels.where(held_out), quality.learn_rules(docs, labels.where(~held_out)))
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each long word of the documents with the much commoner word one edit away, and where following those ends."""
     return variant_groups(word_occurrences(spread_documents(spark, data_dir)))
