@@ -14,8 +14,9 @@ from trolleyline import plans
 from trolleyline.plans.lake import query_lakes
 from trolleyline.session import build_session
 from trolleyline.sources.compaction import compact_lake, skipping_report
+from trolleyline.sources.revisions import publication_history, undo_publication
 
-LAKE_COMMANDS = compact_lake, skipping_report, query_lakes
+LAKE_COMMANDS = compact_lake, skipping_report, query_lakes, publication_history, undo_publication
 
 # The job parameters that can be set from the command line, and how each is read.
 OPTIONS = {
@@ -43,6 +44,8 @@ OPTIONS = {
     "cluster_by": {"nargs": "+", "help": "the columns by which rows are ordered within a partition"},
     "column": {"help": "the column that readers filter on"},
     "rewrite_all": {"action": "store_true", "help": "rewrite partitions with few files too"},
+    "publication": {"required": True, "help": "the name of a publication, as publication_history gives it"},
+    "folders": {"nargs": "+", "help": "only these folders, such as retailer=shop/scrape_date=2025-03-04"},
     "max_lost_share": {"type": float, "help": "the share of a live run's categories that its successor may lack"},
     "batch_bytes": {"type": int, "help": "about the most input that one batch takes"},
     "batch_objects": {"type": int, "help": "the most uploaded objects that one batch takes"},

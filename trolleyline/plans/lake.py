@@ -16,6 +16,7 @@ from trolleyline.plans.outputs import output_folder
 from trolleyline.sources.lake import RUN_PARTITIONS, LakeTable, store
 from trolleyline.sources.named_lakes import NamedLake
 from trolleyline.sources.publishing import publishing
+from trolleyline.sources.revisions import changed_rows
 from trolleyline.sources.tables import SCHEMAS, read_table, spread
 from trolleyline.streaming.backfill import INCREMENTS, in_increments
 from trolleyline.workspace import concurrently, materialize
@@ -53,6 +54,16 @@ def lake_partition_reload(spark: SparkSession, data_dir: str, target: str | None
     return load_runs(records.join(first_runs, RUN, "anti"), target).select(*records.columns)
 
 
+def rerun_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Reload the lake, and list the records that same-day reruns lost or gained against the files that they replaced.
+
+    A repriced product is one record lost and one gained. `undo_publication` puts a day's earlier run back.
+    """
+    target = output_folder(spark, target)
+    lake = LakeTable.like(lake_partition_reload(spark, data_dir, target), f"{target}/products", RUN_PARTITIONS)
+    return changed_rows(lake, [*RUN_PARTITIONS, "category", "product_name", "price", "weight"])
+
+
 def lake_sql_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the clean lake, register it as the view `clean_lake`, and report on its last seven days in SQL."""
     records = read_table(spark, data_dir, "raw_products")
