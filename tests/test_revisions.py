@@ -69,9 +69,8 @@ def test_a_folder_without_a_finished_publication_has_no_history(spark, target):
 
 def test_changed_rows_count_copies_and_open_only_replaced_partitions(table):
     with unreadable(path for path in data_files(table.path) if not path.parent.name.startswith(("shop=a", "shop=b"))):
-        assert_same_rows(
-            changed_rows(table, ["shop", "name"]), [("a", "tea", 2, 1), ("b/é %", "jam", 1, 0), ("b/é %", "rice", 0, 1)]
-        )
+        changes = tuples(changed_rows(table, ["shop", "name"]))
+    assert_same_rows(changes, [("a", "tea", 2, 1), ("b/é %", "jam", 1, 0), ("b/é %", "rice", 0, 1)])
 
 
 def test_a_table_without_partitions_is_compared_and_put_back_apart_from_its_neighbours(spark, target, mounted):
