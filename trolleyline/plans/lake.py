@@ -41,9 +41,9 @@ def load_runs(records: DataFrame, target: str) -> DataFrame:
     Once the lake holds anything, new files must read back as their records before any old ones go.
     """
     lake = LakeTable.like(records, f"{target}/products", RUN_PARTITIONS)
-    offered = materialize(newest_runs(records))
+    offered, began = materialize(newest_runs(records)), lake.mark()
     winners = broadcast_if_small(newest_runs(lake.read_partitions_of(offered).select(*RUN).union(offered)))
-    return lake.publish(records.join(winners, RUN, "semi"), checked=lake.exists()).read()
+    return lake.publish(records.join(winners, RUN, "semi"), checked=lake.exists(), since=began).read()
 
 
 def lake_partition_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -169,10 +169,11 @@ def merge_price_periods(increment: DataFrame, target: str) -> DataFrame:
     )
     prices = increment.where(IS_PRICED)
     if first_quarter := prices.selectExpr("trunc(min(scrape_date), 'quarter')").first()[0]:
+        began = table.mark()
         may_change = table.read().where(F.col("ends_in") >= first_quarter)
         periods = update_price_periods(may_change.drop("ends_in"), prices)
         ends_in = "trunc(coalesce(valid_to, DATE'9999-12-31'), 'quarter') AS ends_in"
-        table.publish(periods.selectExpr("*", ends_in), covering=may_change)
+        table.publish(periods.selectExpr("*", ends_in), covering=may_change, since=began)
     return table.read().drop("days", "ends_in")
 
 
@@ -199,10 +200,11 @@ def catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None
         "product_id bigint, old_product_id bigint, retailer string, category string, product_name string, "
         "weight string, department string, outcome string",
     )
+    began = table.mark()
     known = refreshed_catalog(table.read(), read_table(spark, data_dir, "product_catalog"))
     concurrently(
         spark,
-        lambda: table.publish(upsert_catalog(known, records)),
+        lambda: table.publish(upsert_catalog(known, records), since=began),
         lambda: store(nameless_records(records), f"{target}/set_aside"),
     )
     return table.read()

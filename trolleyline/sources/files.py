@@ -68,6 +68,22 @@ class Files:
         entries = self._system.listStatus(self._path(address)) if self.exists(address) else ()
         return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._" or hidden)
 
+    def watch(self, address: str, pattern: str) -> Callable[[], list[str]]:
+        """Gives a function that tells which names of a pattern a folder has gained since. The folder must lose none.
+
+        Names are fetched one by one, so that is done only if their number has changed.
+        """
+        matching = self._path(f"{literal_path(address)}/{pattern}")
+        before = self._system.globStatus(matching) or ()
+
+        def gained() -> list[str]:
+            if len(now := self._system.globStatus(matching) or ()) == len(before):
+                return []
+            old, new = ({entry.getPath().getName() for entry in listing} for listing in (before, now))
+            return sorted(new - old)
+
+        return gained
+
     def subfolders(self, address: str, depth: int) -> list[str]:
         """What to append to an address to reach each visible folder that lies `depth` levels below it."""
         found = [""]

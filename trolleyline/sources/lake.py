@@ -1,7 +1,7 @@
 """Partitioned Parquet tables whose writes can be repeated without harm."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trolleyline.sources.files import FILE_VERSION, FILE_VERSION_COLUMNS, Files, count_files, folder_of, literal_path
-from trolleyline.sources.publishing import Publication, check_same_rows, finish_publishing, publishing, was_published
+from trolleyline.sources.publishing import (
+    ConflictError,
+    JournalMark,
+    Publication,
+    check_same_rows,
+    finish_publishing,
+    journal_mark,
+    publishing,
+    was_published,
+)
 
 RUN_PARTITIONS = ("retailer", "scrape_date")
 
@@ -99,22 +108,34 @@ class LakeTable:
         with publishing(self.spark, self.path) as publication:
             stored = self.read_partitions_of(rows) if self.partition_by else self.read()
             self.append_in(publication, rows.join(stored, list(key), "anti"))
+            publication.rely_on(self.path)
         return self
 
     def append_once(self, rows: DataFrame, load: str) -> "LakeTable":
         """Add all of the rows or none, unless a load of this name was added before. That outlasts a compaction."""
         if not was_published(self.spark, self.path, load):
-            with publishing(self.spark, self.path, load) as publication:
+            # A plain addition conflicts only by its name, and then another job has added these very rows.
+            with suppress(ConflictError), publishing(self.spark, self.path, load) as publication:
                 self.append_in(publication, rows)
         return self
 
-    def publish(self, rows: DataFrame, covering: DataFrame | None = None, checked: bool = False) -> "LakeTable":
+    def mark(self) -> JournalMark:
+        """The moment to give to `publish`, taken before the stored rows are read."""
+        return journal_mark(self.spark, self.journal_root())
+
+    def publish(
+        self,
+        rows: DataFrame,
+        covering: DataFrame | None = None,
+        checked: bool = False,
+        since: JournalMark | None = None,
+    ) -> "LakeTable":
         """As `replace`, for rows computed from the stored ones: even a first write is all or nothing.
 
         Partitions that are left without rows go. If the rows are to be `checked`, they are computed a second time,
-        and the new files must read back as them.
+        and the new files must read back as them. It fails if another job has changed those partitions `since` a mark.
         """
-        with self._publishing() as (table, publication):
+        with self._publishing(since) as (table, publication):
             staged = table.replace_in(publication, rows, covering)
             if checked:
                 check_same_rows(staged.read(), rows.selectExpr(*self.schema.names))
@@ -141,8 +162,8 @@ class LakeTable:
         return files.full_address(self.path) if self.partition_by else files.parent(self.path)
 
     @contextmanager
-    def _publishing(self) -> Iterator[tuple["LakeTable", Publication]]:
-        with publishing(self.spark, self.journal_root()) as publication:
+    def _publishing(self, since: JournalMark | None = None) -> Iterator[tuple["LakeTable", Publication]]:
+        with publishing(self.spark, self.journal_root(), since=since) as publication:
             yield replace(self, path=publication.files.full_address(self.path)), publication
 
     def _scan(self, *more: str) -> DataFrame:

@@ -6,6 +6,8 @@ there only the row groups whose range of ids holds them.
 
 Spark keeps a table's bucketing in the catalog, which need not outlive a session. So the store notes its layout in the
 name of a hidden file, and is declared to the catalog only for the moment in which it is opened or written.
+
+Loads may overlap with each other. If one overlaps with a compaction, whichever ends later fails and changes nothing.
 """
 
 import math
@@ -19,12 +21,14 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import sql_text
 from trolleyline.operators.history import PRODUCT_DAY, daily_prices
-from trolleyline.sources.files import Files
+from trolleyline.sources.files import Files, literal_path
 from trolleyline.sources.lake import SORTED_FILE_OPTIONS
-from trolleyline.sources.publishing import check_same_rows, finish_publishing, publishing
+from trolleyline.sources.publishing import Publication, check_same_rows, finish_publishing, publishing
 
 # A bucket is one task for every job, so there is one for this many sightings, and at least one per core.
 SIGHTINGS_PER_BUCKET = 20_000_000
+# Every load adds a file to each bucket, so after this many a compaction is due.
+MAX_LOADS = 32
 # The most products that a lookup names in its filter. More are joined, as they would reach most buckets anyway.
 MAX_NAMED_PRODUCTS = 1_000
 
@@ -41,21 +45,39 @@ class PriceStore:
 
     def build(self, sightings: DataFrame, buckets: int | None = None) -> "PriceStore":
         """Store the daily prices of the sightings in place of all that the store held."""
-        if buckets is None:
-            fewest = self._spark.sparkContext.defaultParallelism
-            most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-            buckets = min(max(math.ceil(sightings.count() / SIGHTINGS_PER_BUCKET), fewest), most)
-        return self._write(daily_prices(sightings), buckets, replaces=True)
+        with publishing(self._spark, self._folder) as publication:
+            self._replace(publication, daily_prices(sightings), buckets or self._buckets_for(sightings.count()))
+        return self
 
     def add(self, sightings: DataFrame) -> "PriceStore":
         """Take in more sightings, however late or repeated, without reading or rewriting the stored prices."""
-        loads = self._loads()
-        return self._write(daily_prices(sightings), loads[0], replaces=False) if loads else self.build(sightings)
+        with publishing(self._spark, self._folder) as publication:
+            if loads := self._loads():
+                # A replacement may change the number of buckets, and these files would then be in the wrong ones.
+                publication.rely_on(self._path, may_grow=True)
+                publication.add(self._path, self._stage(publication, daily_prices(sightings), loads[0]))
+            else:
+                self._replace(publication, daily_prices(sightings), self._buckets_for(sightings.count()))
+        return self
+
+    def compact(self, max_loads: int = 1) -> "PriceStore":
+        """Merge the loads into one file per bucket if there are more than `max_loads`. No price is shuffled for that.
+
+        Loads that have filled the buckets to over twice their size are merged in any case, into as many buckets as
+        they need. That is a shuffle, but one that comes only each time the store has doubled.
+        """
+        with publishing(self._spark, self._folder) as publication:
+            if len(loads := self._loads()) > 1:
+                n_prices = self._files_in(self._path).count()
+                is_outgrown = n_prices > 2 * SIGHTINGS_PER_BUCKET * loads[0]
+                buckets = self._buckets_for(n_prices) if is_outgrown else loads[0]
+                if len(loads) > max_loads or buckets > loads[0]:
+                    self._replace(publication, self.read(), buckets)
+        return self
 
-    def compact(self) -> "PriceStore":
-        """Merge what was added into one file per bucket. No price is shuffled for that."""
-        loads = self._loads()
-        return self._write(self.read(), loads[0], replaces=True) if len(loads) > 1 else self
+    def exists(self) -> bool:
+        """Whether anything was ever stored."""
+        return bool(self._loads())
 
     def read(self) -> DataFrame:
         """One row per retailer, product_id and scrape_date, with the lowest `price` that any load had for it."""
@@ -81,16 +103,27 @@ class PriceStore:
         finish_publishing(self._spark, self._folder)
         return [int(n) for n in re.findall(r"\b_buckets-(\d+)-", " ".join(self._files.names(self._path, hidden=True)))]
 
-    def _write(self, prices: DataFrame, buckets: int, replaces: bool) -> "PriceStore":
-        with publishing(self._spark, self._folder) as publication, self._table_name() as name:
-            staged = publication.new_folder()
+    def _buckets_for(self, n_rows: int) -> int:
+        fewest = self._spark.sparkContext.defaultParallelism
+        most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(max(math.ceil(n_rows / SIGHTINGS_PER_BUCKET), fewest), most)
+
+    def _files_in(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(_COLUMNS).parquet(literal_path(folder))
+
+    def _replace(self, publication: Publication, prices: DataFrame, buckets: int) -> None:
+        staged = self._stage(publication, prices, buckets)
+        if self.exists():
+            check_same_rows(self._files_in(staged), prices)
+        publication.replace(self._path, staged)
+
+    def _stage(self, publication: Publication, prices: DataFrame, buckets: int) -> str:
+        staged = publication.new_folder()
+        with self._table_name() as name:
             writer = prices.repartition(buckets, "product_id").write.bucketBy(buckets, "product_id").sortBy(*_ORDER)
             writer.saveAsTable(name, "parquet", path=self._files.full_address(staged), **SORTED_FILE_OPTIONS)
-            if replaces and self._loads():
-                check_same_rows(self._spark.table(name), prices)
-            self._files.write_text(f"{staged}/_buckets-{buckets}-{uuid4().hex}", "")
-            (publication.replace if replaces else publication.add)(self._path, staged)
-        return self
+        self._files.write_text(f"{staged}/_buckets-{buckets}-{uuid4().hex}", "")
+        return staged
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
