@@ -17,7 +17,7 @@ from tests.support import (
     unreadable,
 )
 from trolleyline.operators.alerts import price_alerts
-from trolleyline.plans import history, statements
+from trolleyline.plans import history, statements, streams
 from trolleyline.sources.lake import SORTED_FILE_OPTIONS
 from trolleyline.sources.price_store import PriceStore
 from trolleyline.sources.tables import read_table
@@ -61,6 +61,32 @@ def test_late_and_repeated_sightings_are_added_across_stops(spark, awkward_dir,
     assert_same_rows(store.read(), expected)
 
 
+def test_a_store_that_outgrows_its_buckets_gets_more(spark, target, monkeypatch, plan_of):
+    def load(first, last):
+        return frame(spark, "price_history", [(0, "a", n, day(0), 1.0 + n, instant()) for n in range(first, last)])
+
+    monkeypatch.setattr("trolleyline.sources.price_store.SIGHTINGS_PER_BUCKET", 100)
+    store = PriceStore(spark, target).build(load(0, 200), buckets=2).add(load(200, 400))
+    loaded = data_files(target)
+    store.compact(max_loads=10)
+    assert data_files(target) == loaded
+
+    store.add(load(400, 700)).compact(max_loads=10)
+    assert len(data_files(target)) == 7
+    store.add(load(700, 710))
+    assert "Exchange" not in plan_of(price_alerts(store.read()))
+    assert_same_rows(store.of_products(load(0, 710)), [("a", n, day(0), 1.0 + n) for n in range(710)])
+    assert tuples(store.of_products(load(77, 78))) == [("a", 77, day(0), 78.0)]
+
+
+def test_a_stream_keeps_a_compact_store_that_jobs_read_without_a_shuffle(spark, awkward_dir, target, mounted, plan_of):
+    streams.stream_daily_prices(spark, awkward_dir, mounted(target), increments=3, max_loads=2)
+    assert len(data_files(f"{target}/daily_prices")) == spark.sparkContext.defaultParallelism
+    alerts = history.price_change_alerts(spark, "no such folder", price_store=mounted(target))
+    assert "Exchange" not in plan_of(alerts)
+    assert_same_rows(alerts, run_sql(awkward_dir, statements.statement("price_change_alerts")))
+
+
 def test_a_lookup_of_one_product_opens_one_bucket_and_needs_few_of_its_row_groups(spark, target, monkeypatch, plan_of):
     monkeypatch.setitem(SORTED_FILE_OPTIONS, "parquet.block.size", "10000")
     sightings = spark.range(200_000).selectExpr(
