@@ -144,6 +144,28 @@ def test_the_changes_between_releases_agree_with_comparing_their_rows(spark):
         before.changes_to(replace(after, fields=["text"]))
 
 
+def test_a_revised_manifest_is_that_of_the_whole_new_corpus(spark, target):
+    older = documents({"a": 300, "b": 17, "gone": 1}) + [(doc_id, None, None, None, text) for doc_id, text in ODD_ROWS]
+    changed = [(3, "elsewhere", "en", 1, "x"), (1009, None, None, None, None), (None, "a", "en", 0, "")]
+    changed += [(-5000, "a", "en", 3, "new")] * 2
+    removed = [3, 1010, 1010, 7777, *(row[0] for row in older if row[1] == "gone")]
+    newer = [row for row in older if row[0] not in {*removed, *(row[0] for row in changed)}] + changed
+
+    Manifest.build(corpus(spark, older, COLUMNS)).save(target)
+    removed_ids = corpus(spark, zip(removed), "doc_id bigint")
+    revised = Manifest.load(spark, target).revised(corpus(spark, changed, COLUMNS), removed_ids)
+    verdicts = revised.verify(corpus(spark, newer, COLUMNS)).select("doc_id", "leaf", "subroot", "root", "verified")
+    assert_same_rows(verdicts, [(*verdict[:4], True) for verdict in brute_force(newer)])
+
+
+def test_a_revision_may_change_nothing_or_remove_everything(spark):
+    docs, nothing = corpus(spark, documents({"a": 20}), COLUMNS), corpus(spark, [], COLUMNS)
+    manifest = Manifest.build(docs)
+    emptied = manifest.revised(nothing, removed=docs)
+    assert emptied.root() is None
+    assert manifest.revised(nothing).root() == manifest.root() == emptied.revised(docs).root()
+
+
 def test_no_documents_have_no_root(spark):
     docs = corpus(spark, [], COLUMNS)
     manifest = Manifest.build(docs)

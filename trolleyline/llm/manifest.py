@@ -111,8 +111,25 @@ class Manifest:
         Null ids come last, rows with the same id in the order of their leaves, and repeated rows are a leaf each.
         A text is hashed where it is read, so a very long one costs its length and is never shuffled.
         """
-        ids = F.col("doc_id").cast("bigint")
-        leaves = materialize(docs.select(F.struct("source").alias("tree"), ids, leaf_digest(fields).alias("digest")))
+        return cls._over(_unplaced_leaves(docs, fields), fields)
+
+    def revised(self, changed: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """The manifest of the next release, from this one and the rows that differ. No other text is read.
+
+        Documents whose doc_id `removed` has go. Then the `changed` rows take the place of all documents with their
+        ids, in whatever source, or are added. Null ids count as one id, and unknown ones remove nothing. The result
+        is that of `build` on the whole new corpus, for the cost of ordering its digests.
+        """
+        ids = changed.select("doc_id")
+        ids = ids if removed is None else ids.union(removed.select("doc_id"))
+        outdated = broadcast_if_small(ids.selectExpr("bigint(doc_id) AS outdated_id").distinct())
+        staying = self.leaves.join(outdated, F.expr("doc_id <=> outdated_id"), "anti")
+        new = _unplaced_leaves(changed, self.fields)
+        return self._over(new.union(staying.select(new.columns)), self.fields)
+
+    @classmethod
+    def _over(cls, leaves: DataFrame, fields: Sequence[str]) -> "Manifest":
+        leaves = materialize(leaves)
         widths = broadcast_if_small(leaves.groupBy("tree").agg(F.count("*").alias("width")))
         n_sources, widest = widths.selectExpr("count(*)", "coalesce(max(width), 0)").first()
 
@@ -210,6 +227,11 @@ class Manifest:
         return _handed_down(tops, self.source_levels)
 
 
+def _unplaced_leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    ids = F.col("doc_id").cast("bigint")
+    return docs.select(F.struct("source").alias("tree"), ids, leaf_digest(fields).alias("digest"))
+
+
 def _surplus(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key that the two do not have equally often, with how many more rows the newer has as its `surplus`."""
     signed = older.selectExpr(*key, "-1 AS sign").union(newer.selectExpr(*key, "1"))
