@@ -9,7 +9,7 @@ from tests.llm.support import ODD_ROWS, ascii_lower, corpus
 from tests.support import assert_same_rows, frame, tuples
 from trolleyline.llm import spelling
 from trolleyline.llm.queries import spelling_variants
-from trolleyline.llm.spelling import variant_groups, word_occurrences
+from trolleyline.llm.spelling import respell, variant_groups, word_occurrences
 
 
 def words_of(text):
@@ -102,6 +102,32 @@ def test_the_realistic_documents_agree_with_brute_force(spark, sample_dir, sampl
     assert_same_rows(spelling_variants(spark, sample_dir), expected)
 
 
+def test_respelling_keeps_case_and_everything_that_is_no_variant(spark):
+    # The misspellings are made up for the test.
+    texts = {
+        "Grocary, GROCARY;\ngroCary2 🙂 xgrocaryx grocarys": "Grocery, GROCERY;\ngrocery2 🙂 xgrocaryx grocery",
+        "GroCery Éclairz éclairz": "GroCery Éclairz éclairs",
+        "grocary " * 50_000: "grocery " * 50_000,
+    }
+    roots = {"grocary": "grocery", "grocarys": "grocery", "grocery": "grocery", "éclairz": "éclairs"}
+    rows = [*ODD_ROWS, *((doc_id, text) for text in texts for doc_id in (1, 1, None))]
+    docs = corpus(spark, rows)
+    result = respell(docs, frame(spark, "word string, root string", roots.items()))
+    assert result.dtypes == docs.dtypes and tuples(result.select("doc", "row", "word").distinct()) == [("other",) * 3]
+    assert_same_rows(result.select("doc_id", "text"), [(doc_id, texts.get(text, text)) for doc_id, text in rows])
+
+
+def test_respelled_realistic_documents_hold_the_roots_of_their_words_and_the_same_signs(spark, sample_texts):
+    docs = corpus(spark, sample_texts)
+    roots = {word: root for word, _, root, *_ in brute_force(w for _, text in sample_texts for w in words_of(text))}
+    respelled = dict(tuples(respell(docs, variant_groups(word_occurrences(docs))).select("doc_id", "text")))
+    assert respelled != dict(sample_texts) and len(respelled) == len(sample_texts)
+    for doc_id, text in sample_texts:
+        assert words_of(respelled[doc_id]) == [roots.get(word, word) for word in words_of(text)]
+        assert re.split("[A-Za-zÀ-ÿ]+", respelled[doc_id] or "") == re.split("[A-Za-zÀ-ÿ]+", text or "")
+
+
 def test_no_documents_give_no_words(spark):
     groups = variant_groups(word_occurrences(corpus(spark, [])))
+    assert tuples(respell(corpus(spark, []), groups)) == []
     assert tuples(groups) == [] and groups.columns == ["word", "form", "root", "n", "n_near", "form_n"]

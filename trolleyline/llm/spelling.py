@@ -9,6 +9,7 @@ The filters that are broadcast at one time never exceed `filter_bytes`. A larger
 passes, and a length whose own filter would be too large is cut into shards by hash.
 """
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
 from trolleyline.llm.arrays import GOLDEN
-from trolleyline.llm.corpus import settled, shuffle_partitions, whole_text
+from trolleyline.llm.corpus import document_key, settled, shuffle_partitions, whole_text
+from trolleyline.operators.joins import join_totals, parted_by_keys, thinned_to_keys
 from trolleyline.operators.ordering import follow_to_roots
 
 # Latin letters with and without accents, as the inside of a character class.
@@ -57,7 +59,7 @@ def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str
 
     Null and empty texts have none, and the words of repeated rows occur again.
     """
-    runs = F.explode(F.regexp_extract_all(whole_text(), F.lit(f"[{letters}]{{{min_length:d},}}+"), 0))
+    runs = F.explode(F.regexp_extract_all(whole_text(), F.lit(_run_pattern(min_length, letters)), 0))
     return docs.select("doc_id", runs.alias("word")).withColumn("word", lower_ascii(F.col("word")))
 
 
@@ -96,6 +98,31 @@ def variant_groups(
     )
 
 
+def respell(docs: DataFrame, groups: DataFrame, min_length: int = MIN_LENGTH, letters: str = LETTERS) -> DataFrame:
+    """Every row of `docs`, with each variant in its text replaced by the root that `variant_groups` gave it.
+
+    A word in capitals, or with a capital first, stays so as far as A to Z go. All else stays as it is, null texts and
+    repeated rows included. Texts are joined with their own variants only, so a long one costs its length, and few
+    texts without any are shuffled.
+    """
+    pattern = _run_pattern(min_length, letters)
+    variants = groups.where("word != root").select("word", "root")
+    runs = F.explode(F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(pattern), 0)))
+    words = docs.select(document_key().alias("doc"), runs.alias("run")).withColumn("word", lower_ascii(F.col("run")))
+    found = thinned_to_keys(words, variants, "word").join(variants.hint("merge"), "word")
+    roots = settled(found.groupBy("doc").agg(F.expr("collect_set(struct(run, root)) AS roots")))
+
+    @F.arrow_udf("string")
+    def with_roots(texts: pa.Array, roots: pa.Array) -> pa.Array:
+        return pa.array((_with_roots(text.as_py(), pattern, own.as_py()) for text, own in zip(texts, roots)), "string")
+
+    rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    touched, untouched = parted_by_keys(rows, roots, "doc")
+    row = F.col("row").withField("text", with_roots("row.text", "roots")).alias("row")
+    rewritten = join_totals(touched, roots.hint("merge"), "doc", "left").select(row)
+    return rewritten.union(untouched.select("row")).select("row.*")
+
+
 def near_pairs(vocabulary: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Each pair of a `vocabulary` (word, n) that is one edit apart, once, as word, n, other and other_n.
 
@@ -118,6 +145,21 @@ def near_pairs(vocabulary: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataF
     return reduce(DataFrame.unionByName, pairs)
 
 
+def _run_pattern(min_length: int, letters: str) -> str:
+    return f"[{letters}]{{{min_length:d},}}+"
+
+
+def _with_roots(text: str | None, pattern: str, roots: list[dict[str, str]] | None) -> str | None:
+    spellings = {each["run"]: _cased_like(**each) for each in roots or ()}
+    return re.sub(pattern, lambda run: spellings.get(run[0], run[0]), text) if spellings else text
+
+
+def _cased_like(run: str, root: str) -> str:
+    """Bytes know no case beyond A to Z."""
+    model, word = run.encode(), root.encode()
+    return (word.upper() if model.isupper() else word.capitalize() if model[:1].isupper() else word).decode()
+
+
 class _Shard(NamedTuple):
     """The filter of one `part`, by hash, of the words of one `length`, and the letters of that length's words."""
 
