@@ -79,8 +79,8 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def largest_join(spark):
-    """Gives the most rows that any join has made since the test began, in intermediate steps too."""
+def row_counts(spark):
+    """Gives a metric of each step of some kind that has run since the test began, intermediate ones too."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def each(items):
@@ -90,15 +90,27 @@ def largest_join(spark):
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return [execution.executionId() for execution in each(store.executionsList().takeRight(50))]
 
-    def sizes(execution):
+    def sizes(execution, kind, name):
         values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString("; ")))
-        joins = (node for node in each(store.planGraph(execution).allNodes()) if "Join" in node.name())
-        for metric in (metric for join in joins for metric in each(join.metrics())):
-            if metric.name() == "number of output rows":
+        steps = (node for node in each(store.planGraph(execution).allNodes()) if kind in node.name())
+        for metric in (metric for step in steps for metric in each(step.metrics())):
+            if metric.name() == name:
                 yield int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
 
     before = max(executions(), default=-1)
-    return lambda: max(size for execution in executions() if execution > before for size in sizes(execution))
+    return lambda *metric: [size for run in executions() if run > before for size in sizes(run, *metric)]
+
+
+@pytest.fixture
+def largest_join(row_counts):
+    """Gives the most rows that any join has made since the test began, in intermediate steps too."""
+    return lambda: max(row_counts("Join", "number of output rows"))
+
+
+@pytest.fixture
+def shuffles(row_counts):
+    """Gives the number of rows of each shuffle since the test began."""
+    return lambda: row_counts("Exchange", "shuffle records written")
 
 
 @pytest.fixture

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
 from trolleyline.operators.history import PRODUCT, PRODUCT_DAY, daily_prices, price_ends, with_previous_price
-from trolleyline.operators.joins import sliced_join
+from trolleyline.operators.joins import sliced_join, thinned_to_keys
 from trolleyline.workspace import materialize
 
 ALERT_THRESHOLD = 0.1
 
+_MOVE = "if(price = previous_price, 0, round(abs(price / previous_price - 1), 6))"
+
 
 def moved_by(threshold: Column | float) -> Column:
     """Whether `price` is at least this share away from `previous_price`; six decimals let 1.00 to 0.90 count."""
-    return F.expr("if(price = previous_price, 0, round(abs(price / previous_price - 1), 6))") >= threshold
+    return F.expr(_MOVE) >= threshold
 
 
 def price_alerts(daily: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -43,18 +45,32 @@ def alerts_on_new_prices(new: DataFrame, known: DataFrame, since: dt.date, thres
 
 
 def notifications(sightings: DataFrame, watches: DataFrame) -> DataFrame:
-    """One row per subscriber and price change on which any of their watches fires."""
-    watches = materialize(
+    """One row per subscriber and price change on which any of their watches fires.
+
+    A subscriber's different watches of a product are one row, so notifications are written as they are made and
+    never grouped. Sightings are thinned by a filter: a join would send all those of a promoted product to one task.
+    """
+    subscriptions = materialize(
         watches.fillna(ALERT_THRESHOLD, ["threshold"])
         .groupBy("subscriber_id", "product_id", "threshold", "active_from", "active_to")
         .agg(*exprs("count(*) AS copies", "min(watch_id) AS watch_id"))
+        .groupBy("subscriber_id", "product_id")
+        .agg(F.expr("collect_list(struct(threshold, active_from, active_to, copies, watch_id)) AS own"))
     )
-    watched = daily_prices(sightings).join(watches.select("product_id").distinct(), "product_id", "semi")
-    changes = with_previous_price(watched).where("price != previous_price")
+    watched = daily_prices(thinned_to_keys(sightings, subscriptions, "product_id"))
+    changes = with_previous_price(watched).where("price != previous_price").selectExpr("*", f"{_MOVE} AS move")
+    fires = """watch -> move >= watch.threshold
+               AND scrape_date BETWEEN watch.active_from AND coalesce(watch.active_to, scrape_date)"""
     return (
-        sliced_join(changes, watches, ["product_id"], "watch_id")
-        .where("scrape_date BETWEEN active_from AND coalesce(active_to, scrape_date)")
-        .where(moved_by(F.col("threshold")))
-        .groupBy("subscriber_id", *PRODUCT_DAY, "price", "previous_price")
-        .agg(*exprs("sum(copies) AS watches", "min(watch_id) AS first_watch_id"))
+        sliced_join(changes, subscriptions, ["product_id"], "subscriber_id")
+        .where(f"exists(own, {fires})")
+        .selectExpr("*", f"filter(own, {fires}) AS fired")
+        .selectExpr(
+            "subscriber_id",
+            *PRODUCT_DAY,
+            "price",
+            "previous_price",
+            "aggregate(fired.copies, 0L, (total, copies) -> total + copies) AS watches",
+            "array_min(fired.watch_id) AS first_watch_id",
+        )
     )
