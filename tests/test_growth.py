@@ -27,3 +27,16 @@ def test_neither_the_sightings_nor_the_notifications_of_a_promoted_product_are_s
     ]
     assert_same_rows(due, expected)
     assert max(shuffles()) <= len(watches)
+
+
+def test_unlike_names_of_common_words_are_ruled_out_where_they_meet(spark, shuffles):
+    draw = random.Random(8)
+    sets = [set(draw.sample(range(30), 6)) for _ in range(1_500)]
+    catalog = [(n, "ab"[n % 2], "tea", " ".join(f"w{word}" for word in own), None, None) for n, own in enumerate(sets)]
+    expected = [
+        (i, j, len(a & b), len(a & b) / len(a | b))
+        for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
+        if (i + j) % 2 and 10 * len(a & b) >= 7 * len(a | b)
+    ]
+    assert_same_rows(similar_by_words(frame(spark, "product_catalog", catalog)), expected)
+    assert max(shuffles()) <= 3 * len(catalog)

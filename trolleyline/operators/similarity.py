@@ -75,6 +75,10 @@ def _prefix_candidates(listings: DataFrame, threshold: Fraction, block: Sequence
     smaller set of a pair must share more of its words, so it files itself under a shorter prefix than
     the larger one searches with. Equal sets of one word meet on that word. Listings that differ in the
     columns `block` get different signatures.
+
+    Names of common words meet in numbers that grow faster than the catalog, so such pairs must not be shuffled.
+    Each word sets one bit of its listing's `mask`. Two masks differ in no more bits than their sets do in words,
+    which rules out nearly all unlike pairs where they meet, and no similar one (Sandes et al. 2020).
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("The similarity threshold must be above one half and at most one")
@@ -83,7 +87,10 @@ def _prefix_candidates(listings: DataFrame, threshold: Fraction, block: Sequence
     ordered = materialize(
         words.join(broadcast_if_small(words.groupBy("word").count()), "word")
         .groupBy("listing", "retailer")
-        .agg(F.expr(f"sort_array(collect_list(struct(count, {word_id} AS id))).id AS ids"))
+        .agg(
+            F.expr(f"sort_array(collect_list(struct(count, {word_id} AS id))).id AS ids"),
+            F.expr(f"bit_or(shiftleft(1L, int({word_id} & 63))) AS mask"),
+        )
         .selectExpr("*", "size(ids) AS words")
     )
 
@@ -97,17 +104,22 @@ def _prefix_candidates(listings: DataFrame, threshold: Fraction, block: Sequence
                                   if(words = 1 OR words > {MAX_PAIRED_WORDS}, {singles}, array()))) AS signature"""
 
     searching = ordered.selectExpr(
-        "listing", "retailer", "words", signatures(threshold, f"{needed(threshold)} <= {MAX_PAIRED_WORDS}")
+        "listing", "retailer", "words", "mask", signatures(threshold, f"{needed(threshold)} <= {MAX_PAIRED_WORDS}")
     )
     filed = ordered.selectExpr(
         "listing AS rival_listing",
         "retailer AS rival",
         "words AS rival_words",
+        "mask AS rival_mask",
         signatures(2 * threshold / (1 + threshold), f"words <= {MAX_PAIRED_WORDS}"),
     )
     smaller_rival = f"""rival != retailer AND rival_words >= {needed(threshold)}
                         AND (rival_words < words OR rival_words = words AND rival < retailer)"""
-    return sliced_join(searching, filed, ["signature"], "rival_listing", ["rival", "rival_words"], smaller_rival)
+    unshared = (1 - threshold) / (1 + threshold)
+    met = sliced_join(searching, filed, ["signature"], "rival_listing", ["rival", "rival_words"], smaller_rival)
+    return met.where(
+        f"{unshared.denominator}L * bit_count(mask ^ rival_mask) <= {unshared.numerator}L * (words + rival_words)"
+    )
 
 
 def similar_by_words(catalog: DataFrame, threshold: Fraction = WORD_SIMILARITY) -> DataFrame:
