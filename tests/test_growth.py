@@ -40,3 +40,18 @@ def test_unlike_names_of_common_words_are_ruled_out_where_they_meet(spark, shuff
     ]
     assert_same_rows(similar_by_words(frame(spark, "product_catalog", catalog)), expected)
     assert max(shuffles()) <= 3 * len(catalog)
+
+
+@pytest.fixture
+def steady_rivals(spark):
+    """Sightings and keys of the same goods at three shops: two raise the price once, and one pauses meanwhile."""
+    rises, paused = {"a": 300, "b": 305, "c": 999}, range(286, 329)
+    days = [(n, shop, on) for n, shop in enumerate(rises) for on in range(700) if shop != "c" or on not in paused]
+    seen = [(0, shop, n, day(on), 1.0 + (on >= rises[shop]), instant()) for n, shop, on in days]
+    columns = "product_id bigint, match_name string, base_unit string, quantity double, brand string"
+    return frame(spark, "price_history", seen), frame(spark, columns, [(n, "tea", "g", 2.0, None) for n in range(3)])
+
+
+def test_days_without_a_move_stay_with_their_product_when_leads_are_counted(steady_rivals, shuffles):
+    assert_same_rows(price_leads(*steady_rivals), [("a", "b", "up", 1, 1, 1.0, 5.0), ("b", "c", "up", 1, 0, 0.0, None)])
+    assert sum(shuffles()) < 2.1 * steady_rivals[0].count()

@@ -7,9 +7,12 @@ from trolleyline.functions import exprs
 from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.catalog import with_department
 from trolleyline.operators.comparison import GOODS
-from trolleyline.operators.history import BY_DATE, daily_prices, with_previous_price
+from trolleyline.operators.history import BY_DATE, PRODUCT, daily_prices, with_previous_price
 from trolleyline.workspace import materialize
 
+# Moves meet in spans this many times as long as the wait for a follower, so that few of them reach into two.
+WAITS_PER_SPAN = 8
+
 
 def price_leads(
     sightings: DataFrame, keys: DataFrame, threshold: float = ALERT_THRESHOLD, within_days: int = 28
@@ -17,27 +20,49 @@ def price_leads(
     """For each retailer, rival and direction: how many price moves led the rival, and how often and soon it followed.
 
     A move leads a rival that has not moved the same goods that way on its day or `within_days` before, and prices
-    them within as many days after. A move meets only the rival's days in the spans around its own, so the work
-    grows in step with the history.
+    them within as many days after. Only moves and the ends of runs of priced days leave their product. A run has no
+    pause over `within_days`, so it gives a coming price from that long before its first day until its last. A move
+    meets only the rival's moves and runs that reach into its own span of days, so the work grows with the history.
     """
     direction = F.when(moved_by(threshold), F.expr("if(price > previous_price, 'up', 'down')"))
-    days = materialize(
+    run_start = f"max(if(opens, day, NULL)) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
+    marks = materialize(
         with_previous_price(daily_prices(sightings))
+        .selectExpr(
+            "*",
+            "unix_date(scrape_date) AS day",
+            f"nvl(datediff(scrape_date, previous_date) > {within_days:d}, true) AS opens",
+            f"nvl(datediff(lead(scrape_date) OVER ({BY_DATE}), scrape_date) > {within_days:d}, true) AS closes",
+        )
+        .withColumn("direction", direction)
+        .where("opens OR closes OR direction IS NOT NULL")
+        .selectExpr(*PRODUCT, "day", "direction", f"if(closes, {run_start}, NULL) AS since")
+        .where("since IS NOT NULL OR direction IS NOT NULL")
         .join(keys.select("product_id", *GOODS), "product_id")
-        .groupBy(*GOODS, "retailer", F.expr("unix_date(scrape_date) AS day"))
-        .agg(F.collect_set(direction).alias("directions"))
-        .selectExpr("*", f"floor(day / {within_days:d}) AS span")
+        .drop("product_id")
     )
+
+    def span(day: str) -> str:
+        return f"floor(({day}) / {WAITS_PER_SPAN * within_days:d})"
+
+    reach = f"sequence({span(f'nvl(since, day) - {within_days:d}')}, {span(f'day + {within_days:d}')})"
     rivals = (
-        days.selectExpr("* EXCEPT (span)", "explode(sequence(span - 1, span + 1)) AS span")
+        marks.selectExpr("*", f"explode({reach}) AS span")
         .groupBy(*GOODS, "span", F.expr("retailer AS rival"))
-        .agg(F.expr("collect_list(struct(day, directions)) AS priced"))
+        .agg(
+            *exprs(
+                "collect_set(struct(day, direction)) FILTER (WHERE direction IS NOT NULL) AS moves",
+                "collect_set(struct(since, day AS until)) FILTER (WHERE since IS NOT NULL) AS runs",
+            )
+        )
     )
-    like_moves = "filter(priced, other -> array_contains(other.directions, direction))"
+    like_moves = "filter(moves, other -> other.direction = direction)"
     return (
-        days.selectExpr("*", "explode(directions) AS direction")
+        marks.where("direction IS NOT NULL")
+        .selectExpr(*GOODS, "retailer", "day", "direction", f"{span('day')} AS span")
+        .distinct()
         .join(rivals.hint("merge"), [*GOODS, "span"])
-        .where(f"rival != retailer AND exists(priced, other -> other.day - day BETWEEN 1 AND {within_days:d})")
+        .where(f"rival != retailer AND exists(runs, run -> day >= run.since - {within_days:d} AND day < run.until)")
         .selectExpr("*", f"transform({like_moves}, other -> other.day - day) AS lags")
         .where(f"NOT exists(lags, lag -> lag BETWEEN -{within_days:d} AND 0)")
         .selectExpr("*", f"array_min(filter(lags, lag -> lag BETWEEN 1 AND {within_days:d})) AS lag")
