@@ -55,3 +55,15 @@ def steady_rivals(spark):
 def test_days_without_a_move_stay_with_their_product_when_leads_are_counted(steady_rivals, shuffles):
     assert_same_rows(price_leads(*steady_rivals), [("a", "b", "up", 1, 1, 1.0, 5.0), ("b", "c", "up", 1, 0, 0.0, None)])
     assert sum(shuffles()) < 2.1 * steady_rivals[0].count()
+
+
+@pytest.fixture
+def many_sightings(spark):
+    columns = ["'a' AS retailer", "id % 1000 AS product_id", "DATE'2024-01-01' AS scrape_date", "1D + id AS price"]
+    return spark.range(6_000_000).selectExpr(*columns)
+
+
+def test_a_streamed_store_has_a_bucket_for_each_million_sightings(spark, target, many_sightings):
+    store = PriceStore(spark, target).add(many_sightings)
+    assert len(data_files(target)) == 6
+    assert_same_rows(store.add(many_sightings.limit(9)).read(), [("a", n, day(0), 1.0 + n) for n in range(1000)])

@@ -25,8 +25,9 @@ from trolleyline.sources.files import Files, literal_path
 from trolleyline.sources.lake import SORTED_FILE_OPTIONS
 from trolleyline.sources.publishing import Publication, check_same_rows, finish_publishing, publishing
 
-# A bucket is one task for every job, so there is one for this many sightings, and at least one per core.
-SIGHTINGS_PER_BUCKET = 20_000_000
+# A bucket is one task for every job, which sorts or groups all of it in memory at up to 250 bytes a price. So there
+# is one for this many sightings, and at least one per core.
+SIGHTINGS_PER_BUCKET = 1_000_000
 # Every load adds a file to each bucket, so after this many a compaction is due.
 MAX_LOADS = 32
 # The most products that a lookup names in its filter. More are joined, as they would reach most buckets anyway.
