@@ -67,3 +67,24 @@ def test_a_streamed_store_has_a_bucket_for_each_million_sightings(spark, target,
     store = PriceStore(spark, target).add(many_sightings)
     assert len(data_files(target)) == 6
     assert_same_rows(store.add(many_sightings.limit(9)).read(), [("a", n, day(0), 1.0 + n) for n in range(1000)])
+
+
+def arriving(products, each):
+    """Sightings in order of arrival, some late and some delivered twice, and how far behind the late ones are."""
+    draw, seen, behind = random.Random(9), [], []
+    for product in range(products):
+        newest = 0
+        for n in range(each):
+            on, copies = n - draw.choice([0] * 19 + [4]), draw.choice([1] * 19 + [2])
+            seen += [(product * each + n, "a", product, day(on), 1.0 + on % 3, instant(n // 3))] * copies
+            behind += [(product * each + n, copies, newest - on)] * (on < newest)
+            newest = max(newest, on)
+    return seen, behind, [("a", product, day(0), 1.0) for product in range(products)]
+
+
+@pytest.mark.parametrize(("products", "each"), [(30, 100), (3, 1_000)])
+def test_lateness_is_exact_and_ordinary_sightings_are_shuffled_once(spark, shuffles, products, each):
+    seen, behind, known = arriving(products, each)
+    arrivals = Arrivals.of(frame(spark, "price_history", seen), frame(spark, LAST_PRICES, known))
+    assert_same_rows(arrivals.lateness().select("sighting_id", "deliveries", "days_behind"), behind)
+    assert sum(shuffles()) < (1.2 if each == 100 else 3) * len(seen)
