@@ -88,3 +88,9 @@ def test_lateness_is_exact_and_ordinary_sightings_are_shuffled_once(spark, shuff
     arrivals = Arrivals.of(frame(spark, "price_history", seen), frame(spark, LAST_PRICES, known))
     assert_same_rows(arrivals.lateness().select("sighting_id", "deliveries", "days_behind"), behind)
     assert sum(shuffles()) < (1.2 if each == 100 else 3) * len(seen)
+
+
+def test_only_prices_shortly_before_an_alert_are_shuffled_as_offers(steady_rivals, shuffles):
+    expected = [("a", 0, day(300), "b", 1.0, day(300), 0.5, 2.0), ("b", 1, day(305), "a", 1.0, day(305), 1.0, 1.0)]
+    assert_same_rows(rival_prices(*steady_rivals), expected)
+    assert sum(shuffles()) < 2.2 * steady_rivals[0].count()

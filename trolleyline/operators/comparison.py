@@ -9,9 +9,9 @@ from trolleyline.functions.text import composed, word_set
 from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.brands import BrandDictionary, attribute_brands
 from trolleyline.operators.cleaning import with_pack_size
-from trolleyline.operators.history import PRODUCT_DAY, daily_prices, period_prices, price_ends, with_previous_price
-from trolleyline.operators.joins import sliced_join
-from trolleyline.workspace import concurrently, materialize
+from trolleyline.operators.history import PRODUCT, PRODUCT_DAY, daily_prices, period_prices, price_ends, price_series
+from trolleyline.operators.joins import join_totals, sliced_join
+from trolleyline.workspace import materialize
 
 GOODS = ["match_name", "base_unit"]
 
@@ -100,21 +100,36 @@ def rival_prices(
 
     A rival's lowest unit price of a day stands until its next one, or until it is too old. Alerts meet those
     offers on the goods and a short span of days, so each sees a few offers per rival however long the history is.
+    A product's prices travel as one row, and only those shortly before another retailer's alert become offers.
     """
-    keys, daily = concurrently(
-        sightings.sparkSession, lambda: materialize(keys), lambda: materialize(daily_prices(sightings))
+    series = materialize(_with_goods(price_series(daily_prices(sightings)), keys).drop("brand"))
+    alerts = materialize(
+        series.selectExpr("*", "posexplode(days) AS (place, day)")
+        .selectExpr("* EXCEPT (days, prices)", "prices[place] AS price", "get(prices, place - 1) AS previous_price")
+        .where(moved_by(threshold))
+        .selectExpr(*PRODUCT, *GOODS, "day", "price / quantity AS unit_price")
     )
-    alerts = _with_goods(with_previous_price(daily).where(moved_by(threshold)), keys)
-    span_days = max_age_days // 2 + 1
-    alerts = alerts.selectExpr(
-        *PRODUCT_DAY, *GOODS, "price / quantity AS unit_price", f"{_span('scrape_date', span_days)} AS span"
+    alerted = alerts.groupBy(*GOODS).agg(F.expr("collect_set(struct(retailer, day)) AS alerted"))
+    asked_days = f"""flatten(transform(filter(alerted, alert -> alert.retailer != retailer),
+                                       alert -> sequence(alert.day - {max_age_days:d}, alert.day)))"""
+    candidates = (
+        join_totals(series, alerted.hint("merge"), GOODS)
+        .selectExpr("*", f"explode(array_intersect(days, {asked_days})) AS day")
+        .selectExpr(
+            *GOODS,
+            "retailer AS rival",
+            "date_from_unix_date(day) AS rival_date",
+            "prices[int(array_position(days, day)) - 1] / quantity AS unit_price",
+        )
     )
+    span_days = max_age_days // 2 + 1
+    alerts = alerts.selectExpr("* EXCEPT (day)", "date_from_unix_date(day) AS scrape_date")
+    alerts = alerts.selectExpr("*", f"{_span('scrape_date', span_days)} AS span")
     next_date = "lead(rival_date) OVER (PARTITION BY match_name, base_unit, rival ORDER BY rival_date)"
     spans = f"sequence({_span('rival_date', span_days)}, {_span('stands_until', span_days)})"
     offers = (
-        _with_goods(daily.toDF("rival", "product_id", "rival_date", "price"), keys)
-        .groupBy(*GOODS, "rival", "rival_date")
-        .agg(F.expr("min(price / quantity) AS rival_unit_price"))
+        candidates.groupBy(*GOODS, "rival", "rival_date")
+        .agg(F.expr("min(unit_price) AS rival_unit_price"))
         .selectExpr("*", f"least(date_sub({next_date}, 1), date_add(rival_date, {max_age_days:d})) AS stands_until")
         .selectExpr("*", f"explode({spans}) AS span")
     )

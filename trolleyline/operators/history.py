@@ -40,6 +40,19 @@ def with_previous_price(daily: DataFrame) -> DataFrame:
     )
 
 
+def price_series(daily: DataFrame) -> DataFrame:
+    """One row per product, which the calendar bounds: its `days` since 1970 in order, and their `prices`.
+
+    Such rows are joined and shuffled for a fraction of what their days cost one by one.
+    """
+    return (
+        daily.repartition("product_id")
+        .groupBy(*PRODUCT)
+        .agg(F.expr("sort_array(collect_list(struct(unix_date(scrape_date) AS day, price))) AS series"))
+        .selectExpr(*PRODUCT, "series.day AS days", "series.price AS prices")
+    )
+
+
 def summarize_history(daily: DataFrame) -> DataFrame:
     """The first, last, lowest and highest of each product's daily prices, and how often they rose and fell."""
     return (
