@@ -94,3 +94,9 @@ def test_only_prices_shortly_before_an_alert_are_shuffled_as_offers(steady_rival
     expected = [("a", 0, day(300), "b", 1.0, day(300), 0.5, 2.0), ("b", 1, day(305), "a", 1.0, day(305), 1.0, 1.0)]
     assert_same_rows(rival_prices(*steady_rivals), expected)
     assert sum(shuffles()) < 2.2 * steady_rivals[0].count()
+
+
+def test_training_and_all_origins_share_one_grouping_of_the_history(spark, tables, shuffles):
+    seen = [(0, "a", n, day(on), 1.0 + (n * on % 7 == 0), instant()) for n in range(10) for on in range(900)]
+    assert len(tuples(learning.saved_model_forecasts(spark, tables(price_history=seen)))) == 2 * 10 * 8
+    assert sum(shuffles()) < 2.5 * len(seen)

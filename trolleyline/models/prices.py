@@ -1,7 +1,10 @@
 """Models of how prices move. They are tested on the last eight weeks, which they never train on."""
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +21,10 @@ ON_SALE_DAYS = 28
 # Offers pull the median down, so the usual price is taken a little above it.
 USUAL_QUANTILE = 0.6
 
+_EPOCH = dt.date(1970, 1, 1)
+# The day number of a price without a date, which comes before all others.
+_UNDATED = -(2**31)
+
 # `gap` is ln(usual price / last price). Offers end, rises stay, and a gap beyond 1 is a misread price.
 FORECAST_FEATURES = {
     "horizon": "horizon",
@@ -51,57 +58,91 @@ def days_from_cutoff(sightings: DataFrame) -> DataFrame:
     return daily_prices(sightings).withColumn("day", F.datediff("scrape_date", cutoff))
 
 
-def _price_blocks(daily: DataFrame) -> DataFrame:
-    """Each product's `days` in blocks of eight weeks, of which block 0 ends on `day` 0.
-
-    `middle` is a block's median log price and `dip` the mean distance from it, misread prices aside.
-    """
-    distances = "aggregate(days.log, 0d, (sum, log) -> sum + if(abs(log - middle) < 1, log - middle, 0))"
-    return (
-        daily.repartition(*PRODUCT)
-        .groupBy(*PRODUCT, F.expr(f"ceil(day / {HELD_OUT_DAYS}) AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(day, scrape_date, price, ln(price) AS log))) AS days"))
-        .selectExpr("*", "sort_array(days.log)[int(size(days) / 2)] AS middle")
-        .selectExpr("*", f"{distances} / size(days) AS dip")
+def _quantiles(values: np.ndarray, groups: np.ndarray, share: float) -> np.ndarray:
+    """For each of the groups, which are numbered from 0, the value with that share of the group before it."""
+    sizes = np.bincount(groups)
+    return values[np.lexsort((values, groups))[np.cumsum(sizes) - sizes + (sizes * share + 1e-9).astype(int)]]
+
+
+def _block_figures(series: pa.RecordBatch, day_zero: int, known_only: bool) -> Iterator[pa.RecordBatch]:
+    """The rows of `_outlooks` for some products. A block's dip is the mean distance from its median log price."""
+    product = np.repeat(np.arange(len(series)), series["days"].value_lengths().to_numpy())
+    day = series["days"].flatten().fill_null(_UNDATED).to_numpy().astype(np.int64) - day_zero
+    price = series["prices"].flatten().to_numpy()
+    if known_only:
+        known = (day <= 0) & (day != _UNDATED - day_zero)
+        product, day, price = product[known], day[known], price[known]
+    if not len(day):
+        return
+    log, block = np.log(price), -(-day // HELD_OUT_DAYS)
+    opens = np.r_[True, (product[1:] != product[:-1]) | (block[1:] != block[:-1])]
+    number, starts = np.cumsum(opens) - 1, np.flatnonzero(opens)
+    ends, owner = np.r_[starts[1:], len(day)], product[starts]
+    has_next = np.r_[owner[1:] == owner[:-1], False]
+
+    middle = _quantiles(log, number, 0.5)
+    distance = log - middle[number]
+    dip = np.bincount(number, np.where(abs(distance) < 1, distance, 0)) / (ends - starts)
+    habit = np.concatenate([*map(np.cumsum, np.split(dip, np.flatnonzero(~has_next)[:-1] + 1))])
+    habit /= np.arange(len(owner)) - np.searchsorted(owner, owner) + 1
+    carried = has_next[number]
+    usual = _quantiles(np.r_[log, log[carried]], np.r_[number, number[carried] + 1], USUAL_QUANTILE)
+
+    kept = np.flatnonzero(~has_next if known_only else has_next)
+    figures = {
+        "last_day": day[ends - 1],
+        "last_price": price[ends - 1],
+        "recent_mean": middle + dip,
+        "discount_habit": habit,
+        "usual": usual,
+    }
+    following, offsets = pa.array(kept + 1, mask=~has_next[kept]), np.r_[starts, len(day)].astype(np.int32)
+    yield pa.record_batch(
+        {name: series[name].take(owner[kept]) for name in PRODUCT}
+        | {name: values[kept] for name, values in figures.items()}
+        | {"next_block": pa.array(block[starts]).take(following)}
+        | {"next_days": pa.ListArray.from_arrays(offsets, pa.array(day)).take(following)}
+        | {"next_prices": pa.ListArray.from_arrays(offsets, pa.array(price)).take(following)}
     )
 
 
-def _outlooks(daily: DataFrame) -> DataFrame:
-    """What is known of a product at the end of each of its blocks, beside its `next_block` and `next_days`.
+def _outlooks(series: DataFrame, day_zero: dt.date, known_only: bool) -> DataFrame:
+    """What is known of a product at the end of its blocks of eight weeks, of which block 0 ends on `day_zero`.
 
-    The `anchor` is the last log price, or the usual one if that was misread.
+    Either each block that has a `next_block`, with its `next_days` and `next_prices`, or with `known_only` the last
+    one through that day. The `anchor` is the last log price, or the usual one if that was misread.
     """
-    by_block = "PARTITION BY retailer, product_id ORDER BY block"
+
+    def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _block_figures(batch, (day_zero - _EPOCH).days, known_only)
+
+    columns = (
+        "retailer string, product_id bigint, last_day bigint, last_price double, recent_mean double, "
+        "discount_habit double, usual double, next_block bigint, next_days array<bigint>, next_prices array<double>"
+    )
     return (
-        _price_blocks(daily)
-        .selectExpr(
-            *PRODUCT,
-            f"lead(block) OVER ({by_block}) AS next_block",
-            f"lead(days) OVER ({by_block}) AS next_days",
-            "element_at(days, -1).day AS last_day",
-            "element_at(days, -1).price AS last_price",
-            "middle + dip AS recent_mean",
-            f"avg(dip) OVER ({by_block} ROWS UNBOUNDED PRECEDING) AS discount_habit",
-            f"sort_array(concat(days.log, lag(days.log, 1, array()) OVER ({by_block}))) AS recent",
-        )
-        .selectExpr("* EXCEPT (recent)", f"recent[int(size(recent) * {USUAL_QUANTILE})] AS usual")
+        series.mapInArrow(figures, columns)
         .selectExpr("*", "if(abs(usual - ln(last_price)) > 1, usual, ln(last_price)) AS anchor")
         .selectExpr("*", "usual - anchor AS gap")
         .selectExpr("*", "if(abs(recent_mean - anchor) < 1, recent_mean - anchor, 0) AS mean_gap")
     )
 
 
-def forecast_examples(sightings: DataFrame) -> DataFrame:
-    """Every daily price with what was known of its product when its block of eight weeks began.
+def forecast_examples(series: DataFrame, last_day: dt.date | None) -> DataFrame:
+    """Every daily price in a `price_series`, with what was known of its product when its block of eight weeks began.
 
-    The held-out weeks are one block, so training examples are just like the forecasts that are asked for.
-    `label` is the move from the anchor.
+    The held-out weeks, which end on `last_day`, are one block, so training examples are just like the forecasts that
+    are asked for. `label` is the move from the anchor.
     """
+    cutoff = (last_day or _EPOCH) - dt.timedelta(days=HELD_OUT_DAYS)
     return (
-        materialize(_outlooks(days_from_cutoff(sightings)).where("next_block IS NOT NULL"))
-        .selectExpr("* EXCEPT (next_days)", "inline(next_days)")
-        .selectExpr("*", f"day / {HELD_OUT_DAYS} - next_block + 1 AS horizon")
-        .selectExpr(*PRODUCT_DAY, "price", "next_block > 0 AS held_out", "log - anchor AS label", *_FORECAST_INPUTS)
+        materialize(_outlooks(series, cutoff, known_only=False))
+        .selectExpr("*", "posexplode(next_days) AS (place, day)")
+        .selectExpr("*", "next_prices[place] AS price", f"day / {HELD_OUT_DAYS} - next_block + 1 AS horizon")
+        .withColumn("scrape_date", F.date_add(F.lit(cutoff), F.expr("int(day)")))
+        .selectExpr("*", "next_block > 0 AS held_out", "ln(price) - anchor AS label")
+        .selectExpr(*PRODUCT_DAY, "price", "held_out", "label", *_FORECAST_INPUTS)
     )
 
 
@@ -117,11 +158,10 @@ def forecast(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).selectExpr(*PRODUCT_DAY, "price AS actual_price", "last_price", _PREDICTED_PRICE)
 
 
-def forecast_weeks(model: PipelineModel, sightings: DataFrame, origin: dt.date) -> DataFrame:
+def forecast_weeks(model: PipelineModel, series: DataFrame, origin: dt.date) -> DataFrame:
     """Each of the eight weeks after `origin` for each product then on sale, from the prices known at that time."""
-    known = daily_prices(sightings.where(F.col("scrape_date") <= origin))
     weeks = (
-        _outlooks(known.withColumn("day", F.datediff("scrape_date", F.lit(origin))))
+        _outlooks(series, origin, known_only=True)
         .where(f"last_day > -{ON_SALE_DAYS}")
         .selectExpr("*", f"explode(sequence(1, {HELD_OUT_DAYS // 7})) AS horizon_week")
         .selectExpr("*", f"(7 * horizon_week - 3) / {HELD_OUT_DAYS} AS horizon")

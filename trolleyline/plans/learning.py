@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trolleyline.models import descriptions, prices, segments
 from trolleyline.models.training import Trained, area_under_curve
 from trolleyline.operators.catalog import new_listings
+from trolleyline.operators.history import daily_prices, price_series
 from trolleyline.plans.outputs import output_folder, report
 from trolleyline.sources.lake import LakeTable, store
 from trolleyline.sources.tables import read_table, small_table, spread
@@ -34,6 +35,10 @@ def _figures(rows: DataFrame, *aggregates: str) -> dict[str, object]:
     return rows.selectExpr(*aggregates).first().asDict()
 
 
+def _last_day(sightings: DataFrame) -> dt.date | None:
+    return sightings.selectExpr("max(scrape_date)").first()[0]
+
+
 def _forecast_figures(forecasts: DataFrame) -> dict[str, object]:
     losses = (
         f"avg(least(pow(ln({price}) - ln(actual_price), 2), 1)) AS {price}_loss"
@@ -44,8 +49,8 @@ def _forecast_figures(forecasts: DataFrame) -> dict[str, object]:
 
 def next_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Forecast every price of the last eight weeks with one saved model that was trained on the time before."""
-    target = output_folder(spark, target)
-    examples = prices.forecast_examples(read_table(spark, data_dir, "price_history"))
+    target, sightings = output_folder(spark, target), read_table(spark, data_dir, "price_history")
+    examples = prices.forecast_examples(price_series(daily_prices(sightings)), _last_day(sightings))
     location = _save(prices.fit_forecast(examples), target)
     forecasts = prices.forecast(PipelineModel.load(location), examples.where("held_out"))
     report(spark, target, model=location, **_forecast_figures(forecasts))
@@ -66,9 +71,9 @@ def saved_model_forecasts(
     before it. A rerun replaces only its own origins.
     """
     target, sightings = output_folder(spark, target), read_table(spark, data_dir, "price_history")
-    model = model or _save(prices.fit_forecast(prices.forecast_examples(sightings)), target)
+    series, last_day = materialize(price_series(daily_prices(sightings))), _last_day(sightings)
+    model = model or _save(prices.fit_forecast(prices.forecast_examples(series, last_day)), target)
     if origins is None:
-        last_day = sightings.selectExpr("max(scrape_date)").first()[0]
         origins = [last_day - dt.timedelta(weeks=4), last_day] if last_day else []
 
     stored = LakeTable.declare(
@@ -79,7 +84,7 @@ def saved_model_forecasts(
     )
     saved = PipelineModel.load(model)
     for origin in origins:
-        weeks = materialize(prices.forecast_weeks(saved, sightings, origin))
+        weeks = materialize(prices.forecast_weeks(saved, series, origin))
         stored.replace(weeks, covering=small_table(spark, [(origin,)], "origin date"))
     forecasts = prices.with_actual_prices(stored.read(), sightings)
     report(spark, target, model=model, **_forecast_figures(forecasts.where("actual_price IS NOT NULL")))
