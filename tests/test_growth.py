@@ -100,3 +100,20 @@ def test_training_and_all_origins_share_one_grouping_of_the_history(spark, table
     seen = [(0, "a", n, day(on), 1.0 + (n * on % 7 == 0), instant()) for n in range(10) for on in range(900)]
     assert len(tuples(learning.saved_model_forecasts(spark, tables(price_history=seen)))) == 2 * 10 * 8
     assert sum(shuffles()) < 2.5 * len(seen)
+
+
+def test_a_built_store_has_a_bucket_for_each_million_sightings(spark, target, many_sightings):
+    store = PriceStore(spark, target).build(many_sightings)
+    assert len(data_files(target)) == 6
+    assert tuples(store.of_products(many_sightings.where("price = 78"))) == [("a", 77, day(0), 78.0)]
+
+
+def test_a_lookup_of_many_products_leaves_the_prices_in_their_buckets(spark, target, shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    seen = [(0, "a", n, day(on), 1.0 + n, instant()) for n in range(1_500) for on in range(4)]
+    store = PriceStore(session, target).build(frame(session, "price_history", seen), buckets=2)
+    shuffled = sum(shuffles())
+    found = store.of_products(session.range(1_200).toDF("product_id"))
+    assert_same_rows(found, [row[1:5] for row in seen if row[2] < 1_200])
+    assert sum(shuffles()) - shuffled < len(seen)

@@ -97,7 +97,10 @@ class PriceStore:
         named = [product_id for (product_id,) in ids.limit(MAX_NAMED_PRODUCTS + 1).collect()]
         if len(named) <= MAX_NAMED_PRODUCTS:
             return self.read().where(F.col("product_id").isin(named))
-        return self.read().join(ids, "product_id", "semi").select(*PRODUCT_DAY, "price")
+        prices = self.read()
+        # Dealt out like the buckets, the ids come to the prices. Otherwise Spark shuffles the whole store to them.
+        ids = ids.repartition(self._loads()[0], "product_id")
+        return prices.join(ids, "product_id", "semi").select(*PRODUCT_DAY, "price")
 
     def _loads(self) -> list[int]:
         """The number of buckets, once for each write whose files the store holds."""
