@@ -117,3 +117,11 @@ def test_a_lookup_of_many_products_leaves_the_prices_in_their_buckets(spark, tar
     found = store.of_products(session.range(1_200).toDF("product_id"))
     assert_same_rows(found, [row[1:5] for row in seen if row[2] < 1_200])
     assert sum(shuffles()) - shuffled < len(seen)
+
+
+def test_too_many_late_sightings_to_broadcast_cost_no_second_shuffle_of_the_batch(spark, shuffles, monkeypatch):
+    monkeypatch.setattr("trolleyline.operators.joins.MAX_BROADCAST_ROWS", -1)
+    seen, behind, known = arriving(30, 100)
+    arrivals = Arrivals.of(frame(spark, "price_history", seen), frame(spark, LAST_PRICES, known), changes_only=True)
+    assert_same_rows(arrivals.late().select("sighting_id"), [(n,) for n, copies, _ in behind for _ in range(copies)])
+    assert sum(shuffles()) < 1.2 * len(seen)
