@@ -125,3 +125,11 @@ def test_too_many_late_sightings_to_broadcast_cost_no_second_shuffle_of_the_batc
     arrivals = Arrivals.of(frame(spark, "price_history", seen), frame(spark, LAST_PRICES, known), changes_only=True)
     assert_same_rows(arrivals.late().select("sighting_id"), [(n,) for n, copies, _ in behind for _ in range(copies)])
     assert sum(shuffles()) < 1.2 * len(seen)
+
+
+def test_the_sums_of_a_trend_are_taken_after_the_last_shuffle(spark, plan_of):
+    seen = [(0, "a", 1, day(on), 1.0 + on, instant()) for on in range(3)]
+    forecasts = trend_forecasts(frame(spark, "price_history", seen))
+    steps = plan_of(forecasts)
+    assert steps.rindex("hashpartitioning") < steps.index("partial_regr_slope")
+    assert_same_rows(forecasts, [("a", 1, 3, day(2), 1.0, 3.0, 1.0, day(32), 33.0)])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
-from trolleyline.operators.history import PRODUCT, daily_prices
+from trolleyline.operators.history import BY_DATE, PRODUCT, daily_prices
 
 
 def _denoised(value: str) -> str:
@@ -13,14 +13,18 @@ def _denoised(value: str) -> str:
 
 
 def trend_forecasts(sightings: DataFrame, days_ahead: int = 30) -> DataFrame:
-    """Each product's least-squares line through its daily prices, carried on from its last date."""
+    """Each product's least-squares line through its daily prices, carried on from its last date.
+
+    Numbering the points brings each product's days together first. Otherwise every task would hold and shuffle
+    the sums of nearly every product, which are many times the size of the prices that they stand for.
+    """
     fits = (
         daily_prices(sightings)
-        .selectExpr("*", "double(unix_date(scrape_date)) AS day")
+        .selectExpr("*", "double(unix_date(scrape_date)) AS day", f"row_number() OVER ({BY_DATE}) AS point")
         .groupBy(*PRODUCT)
         .agg(
             *exprs(
-                "count(*) AS points",
+                "bigint(max(point)) AS points",
                 "max(scrape_date) AS last_date",
                 "regr_slope(price, day) AS slope",
                 "avg(price) + regr_slope(price, day) * (max(day) - avg(day)) AS fitted_price",
