@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, data_files, day, frame, instant, tuples
@@ -11,7 +12,7 @@ from trolleyline.operators.comparison import rival_prices
 from trolleyline.operators.dynamics import price_leads
 from trolleyline.operators.forecasts import trend_forecasts
 from trolleyline.operators.similarity import similar_by_words
-from trolleyline.plans import learning
+from trolleyline.plans import learning, streams
 from trolleyline.sources.price_store import PriceStore
 from trolleyline.streaming.alerts import LAST_PRICES, Arrivals
 
@@ -127,6 +128,33 @@ def test_too_many_late_sightings_to_broadcast_cost_no_second_shuffle_of_the_batc
     assert sum(shuffles()) < 1.2 * len(seen)
 
 
+def test_a_backlog_is_landed_compactly_and_without_a_sort(spark, tables, target, row_counts):
+    seen, settings = arriving(30, 100)[0], spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    landing = streams.SIGHTINGS.deliver(spark, tables(price_history=seen), target, start=lambda folder: folder)
+    assert row_counts("Sort", "spill size") == []
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings
+    files = sorted(data_files(landing))
+    assert [pq.read_metadata(path).row_group(0).column(0).compression for path in files] == ["ZSTD"] * 3
+    assert_same_rows(spark.read.parquet(*map(str, files)), frame(spark, "price_history", seen))
+
+
+def test_a_promoted_product_is_found_without_shuffling_a_count_of_every_other(spark, shuffles):
+    seen = [(n, "a", n if n % 40 else -1, day(0), 1.0, instant(seconds=n)) for n in range(40_000)]
+    arrivals = Arrivals.of(frame(spark, "price_history", seen), frame(spark, LAST_PRICES, []))
+    assert arrivals.promoted == [(-1, instant().timestamp(), instant(seconds=39_960).timestamp())]
+    assert sum(shuffles()) < 1.2 * len(seen)
+    assert arrivals.accepted().count() == 39_001
+
+
+def test_a_larger_batch_is_put_in_order_by_more_tasks(spark, shuffles, monkeypatch):
+    seen, behind, known = arriving(200, 10)
+    monkeypatch.setattr("trolleyline.streaming.alerts.SIGHTINGS_PER_TASK", len(seen) // 12 + 1, raising=False)
+    arrivals = Arrivals.of(frame(spark, "price_history", seen), frame(spark, LAST_PRICES, known))
+    assert arrivals.days.rdd.getNumPartitions() == 12
+    assert sum(size >= len(seen) for size in shuffles()) == 1
+    assert_same_rows(arrivals.lateness().select("sighting_id", "deliveries", "days_behind"), behind)
+
+
 def test_the_sums_of_a_trend_are_taken_after_the_last_shuffle(spark, plan_of):
     seen = [(0, "a", 1, day(on), 1.0 + on, instant()) for on in range(3)]
     forecasts = trend_forecasts(frame(spark, "price_history", seen))
