@@ -11,6 +11,7 @@ from trolleyline.operators.alerts import notifications
 from trolleyline.operators.comparison import rival_prices
 from trolleyline.operators.dynamics import price_leads
 from trolleyline.operators.forecasts import trend_forecasts
+from trolleyline.operators.history import daily_prices, find_gaps, gathered_by_product
 from trolleyline.operators.similarity import similar_by_words
 from trolleyline.plans import learning, streams
 from trolleyline.sources.price_store import PriceStore
@@ -161,3 +162,50 @@ def test_the_sums_of_a_trend_are_taken_after_the_last_shuffle(spark, plan_of):
     steps = plan_of(forecasts)
     assert steps.rindex("hashpartitioning") < steps.index("partial_regr_slope")
     assert_same_rows(forecasts, [("a", 1, 3, day(2), 1.0, 3.0, 1.0, day(32), 33.0)])
+
+
+def weekly_sightings(products=300, weeks=(*range(10), *range(13, 23))):
+    """Products that are seen once a week but for a pause of four, and cost one more every fifth week."""
+    return [(0, "a", n, day(7 * week), 1.0 + week // 5, instant()) for n in range(products) for week in weeks]
+
+
+def promoted_sightings():
+    """Product 0 of those on each of its days again, at a thousand higher prices."""
+    return [(*row[:4], row[4] + extra, row[5]) for row in weekly_sightings(1) for extra in range(1, 1_001)]
+
+
+def test_gaps_cost_one_shuffle_of_ordinary_sightings_and_none_of_promoted_ones(spark, shuffles):
+    seen = weekly_sightings()
+    gaps = find_gaps(frame(spark, "price_history", seen + promoted_sightings()))
+    assert_same_rows(gaps, [("a", n, day(63), day(91), 28, 0) for n in range(300)])
+    assert sum(shuffles()) < 1.2 * len(seen)
+
+
+def test_products_that_are_all_seen_many_times_a_day_are_gathered_as_days(spark, shuffles):
+    seen = [row for row in weekly_sightings() for _ in range(10)]
+    gathered = gathered_by_product(frame(spark, "price_history", seen).drop("sighting_id", "landed_at"), daily_prices)
+    assert_same_rows(gathered, [row[1:5] for row in weekly_sightings()])
+    assert sum(shuffles()) < 0.25 * len(seen)
+
+
+@pytest.mark.parametrize(("products", "tasks"), [(1, 1), (60, 2), (290, 6), (2_000, 16)])
+def test_a_longer_history_is_gathered_by_more_tasks(spark, monkeypatch, products, tasks):
+    monkeypatch.setattr("trolleyline.operators.history.MIN_ROWS_PER_TASK", 1_000)
+    seen = frame(spark, "price_history", weekly_sightings(products)).drop("sighting_id", "landed_at")
+    assert gathered_by_product(seen, daily_prices).rdd.getNumPartitions() == tasks
+
+
+def odd_sightings(copies):
+    """Made-up rows with null keys, dates and prices and one id, among ordinary products of another shop."""
+    prices = [(None, 9.0), (day(0), 1.0), (day(20), 3.0), (day(20), 2.0), (day(21), None), (day(23), 2.0)]
+    odd = [(0, *key, *price, None) for key in [("b", 1), ("b", None), (None, 1)] for price in prices]
+    return odd * copies + [(0, "b", 2, day(5), float("nan"), None)] + weekly_sightings(weeks=range(5))
+
+
+@pytest.mark.parametrize("copies", [1, 2, 100])
+def test_gaps_ignore_repeats_and_rows_without_a_shop_or_date(spark, copies):
+    seen = frame(spark, "price_history", odd_sightings(copies))
+    assert_same_rows(find_gaps(seen), [("b", product, day(0), day(20), 20, 1) for product in (1, None)])
+    every_step = find_gaps(seen, longer_than_days=-1).where("retailer = 'b' AND product_id = 1")
+    assert_same_rows(every_step.select("gap_days"), [(20,), (1,), (2,)])
+    assert tuples(find_gaps(seen.limit(0))) == []

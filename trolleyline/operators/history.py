sighting_gaps: shuffle ordinary sightings once instead of twice

Symptom: Nearly every sighting went through two hash tables and two shuffles, one to drop repeats of a day and one to put each product's days in order.
Evidence: On 10 million sightings the first shuffle moved 8.69 million rows (73 MB) and the second moved 8.68 million of them again (94 MB), in tasks of up to 118 MB.
Fix: Count which groups of products are seen several times a day and reduce only those to days, so a promoted product still fills no task; send the rest straight to their product, over more tasks as the history grows.
Effect: at 1 GB of input CPU 721 -> 489 s, shuffle 2.36 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 2906 -> 1942 s, shuffle 14.35 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 6.27 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 654 -> 574 s, shuffle 1.98 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.99 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -2,9 +2,11 @@
 
 Sightings are first reduced to one row per product and day by an aggregate that combines before it
 shuffles. However often a promoted product is seen, what reaches a per-product window is then bounded
-by the calendar.
+by the calendar. `gathered_by_product` takes that step only for products with many repeats.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ PRODUCT = ["retailer", "product_id"]
 PRODUCT_DAY = [*PRODUCT, "scrape_date"]
 BY_DATE = "PARTITION BY retailer, product_id ORDER BY scrape_date"
 
+# With more sightings than this for each day that has any, products are worth reducing to days before they are gathered.
+MAX_SIGHTINGS_PER_DAY = 1.5
+# A task both groups and sorts what it gathers, so it gets a part of what a shuffle partition would hold.
+TASKS_PER_SHUFFLE_PARTITION = 4
+# A short history is not spread more thinly than about this.
+MIN_ROWS_PER_TASK = 50_000
+
 
 def product_days(sightings: DataFrame) -> DataFrame:
     """Each day on which a product was seen, with its lowest finite, positive `price`, else null."""
@@ -33,6 +42,27 @@ def period_prices(sightings: DataFrame, period: str) -> DataFrame:
     return sightings.where(IS_PRICED).groupBy(*PRODUCT, start).agg(F.expr("min(price) AS price"))
 
 
+def gathered_by_product(sightings: DataFrame, to_days: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each product's sightings in one partition, where windows and aggregates per product need no further shuffle.
+
+    Reducing products that are seen once on a day to their days would shuffle them twice for nothing. So products are
+    counted in hash groups, and only groups with many repeats, such as that of a promoted product, first go through
+    `to_days`, which leaves one row per product and day. The others keep their repeats. `sightings` is read once for
+    the counts and once for each of the two routes.
+    """
+    most_tasks = TASKS_PER_SHUFFLE_PARTITION * int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64(*PRODUCT), most_tasks)
+    sizes = sightings.groupBy(group).agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*PRODUCT_DAY), 0.1)).collect()
+    repetitive = {number for number, n_rows, n_days in sizes if n_rows > MAX_SIGHTINGS_PER_DAY * n_days}
+    n_gathered = sum(n_days if number in repetitive else n_rows for number, n_rows, n_days in sizes)
+    is_repetitive = group.isin(repetitive)
+    return (
+        sightings.where(~is_repetitive)
+        .unionByName(to_days(sightings.where(is_repetitive)))
+        .repartition(min(n_gathered // MIN_ROWS_PER_TASK + 1, most_tasks), *PRODUCT)
+    )
+
+
 def with_previous_price(daily: DataFrame) -> DataFrame:
     """Add `previous_date` and `previous_price` from the product's preceding row."""
     return daily.selectExpr(
@@ -131,14 +161,14 @@ def price_charts(daily: DataFrame, periods: DataFrame) -> DataFrame:
 
 def find_gaps(sightings: DataFrame, longer_than_days: int = 14) -> DataFrame:
     """Long pauses between a product's sightings, with the days in them on which its shop was read."""
-    seen = sightings.select(*PRODUCT_DAY).distinct()
+    seen = gathered_by_product(sightings.select(*PRODUCT_DAY), DataFrame.distinct)
     shop_days = sightings.select("retailer", "scrape_date").distinct().selectExpr(
         "*", "bigint(row_number() OVER (PARTITION BY retailer ORDER BY scrape_date))"
     )
     return (
         seen.selectExpr(*PRODUCT, "scrape_date AS last_seen", f"lead(scrape_date) OVER ({BY_DATE}) AS next_seen")
         .selectExpr("*", "datediff(next_seen, last_seen) AS gap_days")
-        .where(F.col("gap_days") > longer_than_days)
+        .where(F.col("gap_days") > max(longer_than_days, 0))
         .join(shop_days.toDF("retailer", "last_seen", "last_day_no"), ["retailer", "last_seen"])
         .join(shop_days.toDF("retailer", "next_seen", "next_day_no"), ["retailer", "next_seen"])
         .selectExpr(*PRODUCT, "last_seen", "next_seen", "gap_days", "next_day_no - last_day_no - 1 AS retailer_days")
