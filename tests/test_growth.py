@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, data_files, day, frame, instant, tuples
 from trolleyline.operators.alerts import notifications
 from trolleyline.operators.comparison import rival_prices
-from trolleyline.operators.dynamics import price_leads
+from trolleyline.operators.dynamics import price_leads, survival_curves
 from trolleyline.operators.forecasts import trend_forecasts
 from trolleyline.operators.history import daily_prices, find_gaps, gathered_by_product
 from trolleyline.operators.similarity import similar_by_words
@@ -209,3 +209,22 @@ def test_gaps_ignore_repeats_and_rows_without_a_shop_or_date(spark, copies):
     every_step = find_gaps(seen, longer_than_days=-1).where("retailer = 'b' AND product_id = 1")
     assert_same_rows(every_step.select("gap_days"), [(20,), (1,), (2,)])
     assert tuples(find_gaps(seen.limit(0))) == []
+
+
+def test_survival_costs_one_shuffle_of_ordinary_sightings_and_none_of_promoted_ones(spark, shuffles):
+    seen = weekly_sightings(weeks=range(15))
+    history, catalog = frame(spark, "price_history", seen + seen[:15] * 1_000), frame(spark, "product_catalog", [])
+    expected = [("a", "unknown", 28, 600, 0, 300, 1.0), ("a", "unknown", 35, 300, 300, 0, 0.0)]
+    assert_same_rows(survival_curves(history, catalog), expected)
+    assert sum(shuffles()) < 1.4 * len(seen)
+
+
+@pytest.mark.parametrize("copies", [1, 2, 100])
+def test_survival_takes_a_days_lowest_price_and_keeps_null_keys(spark, copies):
+    seen = frame(spark, "price_history", odd_sightings(copies))
+    catalog = frame(spark, "product_catalog", [(1, "b", "tea", None, None, "drinks")] * 2)
+    groups = [("b", "drinks", 2), ("b", "unknown", 1), (None, "drinks", 2)]
+    censored = [(shop, department, 3, 2 * n, 0, n, 1.0) for shop, department, n in groups]
+    changed = [(shop, department, 20, n, n, 0, 0.0) for shop, department, n in groups]
+    assert_same_rows(survival_curves(seen, catalog), censored + changed)
+    assert tuples(survival_curves(seen.limit(0), catalog)) == []

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trolleyline.functions import exprs
+from trolleyline.functions.prices import IS_PRICED
 from trolleyline.operators.alerts import ALERT_THRESHOLD, moved_by
 from trolleyline.operators.catalog import with_department
 from trolleyline.operators.comparison import GOODS
-from trolleyline.operators.history import BY_DATE, PRODUCT, daily_prices, with_previous_price
+from trolleyline.operators.history import (
+    BY_DATE,
+    PRODUCT,
+    PRODUCT_DAY,
+    daily_prices,
+    gathered_by_product,
+    with_previous_price,
+)
 from trolleyline.workspace import materialize
 
 # Moves meet in spans this many times as long as the wait for a follower, so that few of them reach into two.
@@ -86,8 +94,9 @@ def survival_curves(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     last_day = f"max(scrape_date) OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     group = Window.partitionBy("retailer", "department")
+    priced = gathered_by_product(sightings.where(IS_PRICED).select(*PRODUCT_DAY, "price"), daily_prices)
     spells = (
-        with_previous_price(daily_prices(sightings))
+        with_previous_price(daily_prices(priced))
         .selectExpr("*", f"{last_day} AS last_day")
         .where("price != previous_price")
         .selectExpr("*", f"lead(scrape_date) OVER ({BY_DATE}) AS changed_on")
